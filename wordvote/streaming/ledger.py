@@ -1,0 +1,123 @@
+"""An idempotent ``foreachBatch`` sink that keeps several Parquet tables current together.
+
+Batch b is published as version b + 1 of the output, after the starting rows in version 0. A batch
+that is replayed after a stop finds its version committed and is skipped.
+
+A version normally holds only what its batch adds, so writing costs no more than the batch. Every
+8th version also takes in the 7 before it, every 64th the 63 before it, and so on, which keeps the
+number of folders that a reader opens logarithmic in the number of batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from wordvote.sources.tables import empty_table, write_tables
+from wordvote.sources.versions import claim, committed_versions, publish
+from wordvote.streaming.arrivals import start
+
+MERGE_EVERY = 8
+
+Merge = Callable[[DataFrame], DataFrame]
+Additions = Mapping[str, DataFrame]
+
+
+@dataclass(frozen=True)
+class Table:
+    """How the rows that batches add combine into a table; by default they are just appended.
+
+    A ``small`` table is rewritten whole in every version, where any Parquet reader can use it.
+    """
+
+    schema: str
+    merge: Merge = lambda rows: rows
+    small: bool = False
+
+
+def summed(*keys: str) -> Merge:
+    """Add up the other columns per key, and drop the keys whose first sum is 0."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in keys]
+        sums = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in values))
+        return sums.where(F.col(values[0]) != 0)
+
+    return merge
+
+
+class Ledger:
+    """The tables at a path, as of the last batch that was committed when this was opened."""
+
+    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table]) -> None:
+        self.spark, self.path, self.tables = spark, path, tables
+        self._folders = committed_versions(spark, path)
+
+    @property
+    def version(self) -> int:
+        """How many batches the tables reflect."""
+        return max(self._folders, default=0)
+
+    def read(self, name: str) -> DataFrame:
+        """A table's current rows."""
+        table = self.tables[name]
+        return self.parts(name) if table.small else table.merge(self.parts(name))
+
+    def parts(self, name: str, after: int = -1) -> DataFrame:
+        """A table's rows before merging, which are cheaper to search for a few keys."""
+        table = self.tables[name]
+        numbers = [self.version] if table.small else [n for n in live_versions(self.version) if n > after]
+        folders = [f"{self._folders[n]}/{name}" for n in numbers if n or n in self._folders]
+        if not folders:
+            return empty_table(self.spark, table.schema)
+        return self.spark.read.schema(table.schema).parquet(*folders)
+
+    def seed(self, starting_rows: Callable[[], Additions]) -> None:
+        """Write the rows that the tables start from, unless they have been started already."""
+        if not self._folders:
+            self._commit(0, starting_rows())
+
+    def follow(
+        self, stream: DataFrame, step: Callable[[DataFrame], Additions], every: str | None
+    ) -> StreamingQuery:
+        """Start a query that adds to the tables what ``step`` makes of each batch."""
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            if batch_id + 1 in self._folders:
+                # Spark must still run the batch to bring its own state up to date.
+                batch.write.format("noop").mode("append").save()
+                return
+            # The union moves the batch to the caller's session, where adaptive execution is on.
+            adaptive = empty_table(self.spark, batch.schema).unionByName(batch)
+            self._commit(batch_id + 1, step(adaptive))
+
+        claim(self.spark, self.path)
+        return start(self.spark, stream.writeStream.outputMode("update").foreachBatch(take), self.path, every)
+
+    def _commit(self, number: int, additions: Additions) -> None:
+        span = _span(number)
+
+        def rows_to_write(name: str, table: Table) -> DataFrame:
+            rows = self.parts(name, after=number - span)
+            if name in additions:
+                rows = rows.unionByName(additions[name], allowMissingColumns=True)
+            return table.merge(rows) if table.small or span > 1 else rows
+
+        tables = {name: rows_to_write(name, table) for name, table in self.tables.items()}
+        with publish(self.spark, self.path, overwrite=True, number=number) as folder:
+            write_tables(folder, **tables)
+        self._folders[number] = folder
+
+
+def live_versions(latest: int) -> list[int]:
+    """The versions that together hold everything up to ``latest``. No other is read again."""
+    return [0] if latest == 0 else [*live_versions(latest - _span(latest)), latest]
+
+
+def _span(number: int) -> int:
+    """How many batches a version holds: the greatest power of `MERGE_EVERY` in its number."""
+    return MERGE_EVERY * _span(number // MERGE_EVERY) if number and number % MERGE_EVERY == 0 else 1
