@@ -9,15 +9,21 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tests import brute_force
+from wordvote.operators.model import Model
 from wordvote.sources.tables import SCHEMAS
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows as sorted tuples."""
-    return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_sort_key)
+    return sorted(
+        map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_sort_key
+    )
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance=1e-9):
+def assert_rows(
+    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance=1e-9
+):
     """The same rows in any order, with floating-point values equal up to a relative tolerance."""
     actual = actual.collect() if isinstance(actual, DataFrame) else actual
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
@@ -27,12 +33,28 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def assert_model_of(model: Model, corpus: Iterable[tuple]) -> None:
+    """All three tables of a model are those that training on (doc_id, label, text) rows gives."""
+    expected = brute_force.train(corpus)
+    assert_rows(model.term_counts, brute_force.count_rows(expected))
+    assert_rows(model.class_totals, [(label, terms.total()) for label, terms in expected.items()])
+    assert_rows(model.vocabulary, [(term,) for term in set().union(*expected.values())])
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan that a frame was really run with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(statement: str, table_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over a folder of the standard tables."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(table_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            connection.read_parquet(
+                str(path / "*.parquet" if path.is_dir() else path)
+            ).create_view(name)
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 

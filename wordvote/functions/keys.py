@@ -29,7 +29,9 @@ def key_name(key: Column | str) -> Column:
 
 def label_problem(label: Column) -> Column:
     """Why a label could not be read back from a key; null if it can."""
-    return F.when(label.isNull(), "null_label").when(label.contains(KEY_SEPARATOR), "colon_in_label")
+    return F.when(label.isNull(), "null_label").when(
+        label.contains(KEY_SEPARATOR), "colon_in_label"
+    )
 
 
 def path_problem(path: Column) -> Column:

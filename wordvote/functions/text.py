@@ -18,6 +18,8 @@ LINE = r"[^\r\n]+"
 WORD_LINE = r"(?<![^\r\n])[a-zA-Z]++(?![^\r\n])"
 # Anything that `word_lines` cannot have written: a stray character or a misplaced space.
 NOT_WORD_LINES = r"[^a-zA-Z ]|\A |  |[^ ]\z"
+# A token and its space, repeated any number of times.
+RUN_OF_ONE_TOKEN = r"([^ ]++ )\1*+"
 
 REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
@@ -104,33 +106,21 @@ def hashed_words(text: Column | str, n_buckets: int) -> Column:
     )
 
 
-def term_frequencies(text: Column | str) -> Column:
+def term_frequencies(text: Column | str, value: Callable[[Column], Column] = lambda n: n) -> Column:
     """A text's distinct terms with their occurrences, as ``array<struct<term, value>>``.
 
     Measuring the runs of the sorted tokens within the row spares a shuffle of every token.
     """
-
-    def runs(tokens: Column) -> Column:
-        def end_of_run(token: Column, i: Column) -> Column:
-            return F.when(token == F.get(tokens, i + 1), 0).otherwise(i + 1)
-
-        def measure(ends: Column) -> Column:
-            return F.transform(
-                ends,
-                lambda end, i: F.struct(
-                    F.get(tokens, end - 1).alias("term"),
-                    (end - F.coalesce(F.get(ends, i - 1), F.lit(0))).cast("bigint").alias("value"),
-                ),
-            )
-
-        return bind(F.array_remove(F.transform(tokens, end_of_run), 0), measure)
-
-    return bind(F.sort_array(split_on_whitespace(text)), runs)
+    in_order = F.concat_ws(" ", F.sort_array(split_on_whitespace(text)), F.lit(""))
+    return F.transform(
+        F.regexp_extract_all(in_order, F.lit(RUN_OF_ONE_TOKEN), 0),
+        lambda run: F.struct(
+            F.substring_index(run, " ", 1).alias("term"),
+            value((F.length(run) / F.instr(run, " ")).cast("bigint")).alias("value"),
+        ),
+    )
 
 
 def damped_frequencies(text: Column | str) -> Column:
     """Like `term_frequencies`, with ln(1 + occurrences) as the value."""
-    return F.transform(
-        term_frequencies(text),
-        lambda entry: F.struct(entry["term"].alias("term"), F.log1p(entry["value"]).alias("value")),
-    )
+    return term_frequencies(text, F.log1p)

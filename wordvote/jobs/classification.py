@@ -48,6 +48,23 @@ def train_model(
     return save_counts(counts, model_path, model_format, overwrite=True)
 
 
+def classify_pack(
+    model: Model,
+    test_path: str,
+    predictions_path: str,
+    unseen: str = "laplace",
+    tokenizer: str = "whitespace",
+) -> DataFrame:
+    """Write a class for each document name of a pack as SequenceFiles, replacing earlier ones.
+
+    The returned predictions also carry the winning ``score``, for which the files have no place.
+    """
+    corpus = read_corpus_seq(model.term_counts.sparkSession, test_path)
+    predictions = materialize(classify_by_name(corpus, model, unseen=unseen, tokenizer=tokenizer))
+    write_predictions(predictions, predictions_path, "sequencefile", overwrite=True)
+    return predictions
+
+
 def train_and_classify(
     spark: SparkSession,
     training_path: str,
@@ -59,20 +76,17 @@ def train_and_classify(
     tokenizer: str = "whitespace",
     model_format: str = "parquet",
 ) -> Run:
-    """Train on one pack and write a class for each document name of another, as SequenceFiles.
+    """The main job: `train_model` on one pack, then `classify_pack` on another.
 
-    Scoring reads the model back, so it starts only when all three tables are committed. Earlier
-    output is replaced. ``unseen="inverted", tokenizer="space"`` is the legacy arithmetic. The
-    returned predictions also carry the winning ``score``, for which the files have no place.
+    Scoring reads the model back, so it starts only when all three tables are committed.
+    ``unseen="inverted", tokenizer="space"`` is the legacy arithmetic.
     """
     check_writable(spark, predictions_path, overwrite=True)
     progress = Progress()
     with progress.stage("train"):
         model = train_model(spark, training_path, model_path, model_format)
     with progress.stage("classify"):
-        corpus = read_corpus_seq(spark, test_path)
-        predictions = materialize(classify_by_name(corpus, model, unseen=unseen, tokenizer=tokenizer))
-        write_predictions(predictions, predictions_path, "sequencefile", overwrite=True)
+        predictions = classify_pack(model, test_path, predictions_path, unseen, tokenizer)
     return Run(predictions, progress)
 
 
@@ -146,7 +160,9 @@ def classify_folders(spark: SparkSession, root: str, output_path: str, resume: b
     for name, write in stages.items():
         path = f"{output_path}/{name}"
         if number not in committed_versions(spark, path):
-            with progress.stage(name), publish(spark, path, overwrite=True, number=number) as folder:
+            with progress.stage(name), publish(
+                spark, path, overwrite=True, number=number
+            ) as folder:
                 write(folder)
     return Run(read_predictions(spark, f"{output_path}/predictions"), progress)
 

@@ -19,6 +19,7 @@ from wordvote.operators.corpus import (
 from wordvote.operators.model import Model, add_counts, unusable_counts, usable_counts
 from wordvote.operators.vectors import number_vocabulary, term_vectors, training_terms
 from wordvote.session import side_by_side
+from wordvote.sources import storage
 from wordvote.sources.folders import list_documents, read_files
 from wordvote.sources.models import load_model, read_count_records, split_count_keys, write_model
 from wordvote.sources.packs import (
@@ -52,6 +53,7 @@ def pack_corpus(spark: SparkSession, root: str, packs_path: str) -> DataFrame:
 def write_packs_from_tree(spark: SparkSession, root: str, folder: str) -> None:
     """List a tree once, then read, clean and write each pack without shuffling any text."""
     listing = materialize(list_documents(spark, root).select("*", path_parts("file_path")[0]))
+    storage.make_folder(spark, folder)
 
     def write_pack(pack: str) -> None:
         files = read_files(listing.where(F.col("pack") == pack), root)
@@ -112,5 +114,7 @@ def export_term_vectors(
 ) -> DataFrame:
     """Write ``path/vocabulary``, the numbered training terms, and ``path/vectors`` over them."""
     with publish(training.sparkSession, path, overwrite) as folder:
-        numbered = write_parquet(number_vocabulary(training_terms(training)), f"{folder}/vocabulary")
+        numbered = write_parquet(
+            number_vocabulary(training_terms(training)), f"{folder}/vocabulary"
+        )
         return write_parquet(term_vectors(documents, numbered), f"{folder}/vectors")

@@ -50,7 +50,9 @@ def add_training_batch(model_path: str, batch: DataFrame, batch_id: str) -> Data
             .when(F.col("n_before") == F.col("n_after"), "unchanged")
             .otherwise("updated")
         )
-        counts = merged.select("label", "term", F.col("n_after").alias("n"), status.alias("merge_status"))
+        counts = merged.select(
+            "label", "term", F.col("n_after").alias("n"), status.alias("merge_status")
+        )
         this_batch = spark.sql("SELECT :id AS batch_id", {"id": batch_id})
         history["applied_batches"] = history["applied_batches"].unionByName(this_batch)
         with publish(spark, model_path, overwrite=True) as folder:
@@ -82,7 +84,9 @@ def update_model_from_changes(model_path: str, corpus: DataFrame, changes: DataF
         history["applied_changes"].unionByName(change_log.new_states(revised))
     )
     with publish(spark, model_path, overwrite=True) as folder:
-        write_model(usable_counts(merged.select("label", "term", F.col("n_after").alias("n"))), folder)
+        write_model(
+            usable_counts(merged.select("label", "term", F.col("n_after").alias("n"))), folder
+        )
         write_tables(folder, moved_counts=merged.where("n_before != n_after"), **history)
     return read_table(spark, f"{folder}/moved_counts", MOVED_COUNTS_SCHEMA)
 
@@ -90,7 +94,7 @@ def update_model_from_changes(model_path: str, corpus: DataFrame, changes: DataF
 def prune_model(
     term_counts: DataFrame, model_path: str, min_count: int = 5, overwrite: bool = False
 ) -> Model:
-    """Save stored counts as a smaller model, without the terms seen fewer than ``min_count`` times."""
+    """Save stored counts as a model without the terms seen fewer than ``min_count`` times."""
     kept = drop_rare_terms(add_counts(usable_counts(term_counts)), min_count)
     return save_counts(kept, model_path, overwrite=overwrite)
 
@@ -130,6 +134,8 @@ def _read_history(spark: SparkSession, model_path: str) -> dict[str, DataFrame]:
     folder = resolve(spark, model_path)
     present = storage.child_names(spark, folder)
     return {
-        name: read_table(spark, f"{folder}/{name}", schema) if name in present else empty_table(spark, schema)
+        name: read_table(
+            spark, f"{folder}/{name}", schema
+        ) if name in present else empty_table(spark, schema)
         for name, schema in HISTORY_SCHEMAS.items()
     }

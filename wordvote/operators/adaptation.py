@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 
 from wordvote.functions.arrays import constant_vector, plus, times
 from wordvote.functions.scores import posteriors
-from wordvote.operators.checkpoints import materialize, measure
+from wordvote.operators.checkpoints import materialize, materialize_all, measure
 from wordvote.operators.classification import NEGLIGIBLE_PROBABILITY, classify, naive_bayes
 from wordvote.operators.corpus import whitespace_tokens, with_terms
-from wordvote.operators.lookup import Lookup
-from wordvote.operators.model import Model, add_counts, class_priors, count_terms, vocabulary
-from wordvote.operators.ranking import number_rows
-from wordvote.operators.scorer import Scorer
+from wordvote.operators.lookup import Lookup, rows_with_keys
+from wordvote.operators.model import (
+    Model,
+    add_counts,
+    class_priors,
+    class_totals,
+    count_class_tokens,
+    count_terms,
+    vocabulary,
+)
+from wordvote.operators.scorer import Scorer, assign_slots
 from wordvote.operators.term_matrix import TermMatrix, sum_by_term, sum_vectors
 
 
@@ -40,9 +47,13 @@ def em_with_unlabelled(model: Model, unlabelled: DataFrame, iterations: int = 5)
         evidence = scorer.evidence(documents)
         beliefs = Lookup.of(
             evidence.select(
-                "doc_id", "length", F.col("classes.label").alias("labels"), posteriors("scores").alias("vector")
+                "doc_id",
+                "length",
+                F.col("classes.label").alias("labels"),
+                posteriors("scores").alias("vector"),
             ),
             "doc_id",
+            as_table=True,
         )
         expected = sum_by_term(beliefs.join_unskewed(documents), labelled_weights.n_slots)
         # The labelled weight is ln(n + 1), so this is ln(n + expected occurrences + 1).
@@ -58,7 +69,9 @@ def em_with_unlabelled(model: Model, unlabelled: DataFrame, iterations: int = 5)
 def _expected_classes(model: Model, beliefs: DataFrame) -> DataFrame:
     tokens = F.arrays_zip("labels", times("vector", F.col("length")))
     added = beliefs.select(F.inline(tokens).alias("label", "n_tokens"))
-    totals = added.unionByName(model.class_totals).groupBy("label").agg(F.sum("n_tokens").alias("n_tokens"))
+    totals = added.unionByName(model.class_totals).groupBy("label").agg(
+        F.sum("n_tokens").alias("n_tokens")
+    )
     totals, size = measure(totals, total_tokens=F.sum("n_tokens"))
     return totals.select(
         "label",
@@ -76,18 +89,34 @@ def self_training(
     the adopted class or else the last model's. Retraining only adds the counts of the newcomers.
     """
     waiting = materialize(unlabelled.select("doc_id", "text"))
+    # Only the counts of these documents' terms can matter or change; the rest is two constants.
+    counts = materialize(
+        rows_with_keys(model.term_counts, whitespace_tokens(waiting).select("term"))
+    )
+    totals = materialize(model.class_totals)
+    unlisted = model.stats["vocab_size"] - vocabulary(counts).count()
+
+    def predictions() -> DataFrame:
+        return classify(waiting, Model(counts, totals, vocabulary(counts), unlisted_terms=unlisted))
+
     results = []
     for iteration in range(1, iterations + 1):
-        sure = classify(waiting, model).where(F.col("margin") >= min_margin)
-        adopted = Lookup.of(sure.select("doc_id", "predicted"), "doc_id")
+        sure = predictions().where(F.col("margin") >= min_margin)
+        adopted = Lookup.of(sure.select("doc_id", "predicted"), "doc_id", as_table=True)
         if not adopted.n_rows:
             break
         results.append(adopted.frame.withColumn("adopted_round", F.lit(iteration)))
         newcomers = adopted.join_unskewed(waiting).withColumnRenamed("predicted", "label")
-        model = Model.from_counts(add_counts(model.term_counts, count_terms(newcomers)))
-        waiting = materialize(adopted.join_unskewed(waiting, "anti"))
+        all_tokens = totals.unionByName(count_class_tokens(newcomers))
+        counts, totals, waiting = materialize_all(
+            add_counts(counts, count_terms(newcomers)),
+            class_totals(all_tokens.withColumnRenamed("n_tokens", "n")),
+            adopted.join_unskewed(waiting, "anti"),
+        )
     never = F.lit(None).cast("int").alias("adopted_round")
-    return reduce(DataFrame.unionByName, results, classify(waiting, model).select("doc_id", never, "predicted"))
+    return reduce(
+        DataFrame.unionByName, results, predictions().select("doc_id", never, "predicted")
+    )
 
 
 def estimate_class_shares(model: Model, unlabelled: DataFrame, iterations: int = 20) -> DataFrame:
@@ -98,17 +127,17 @@ def estimate_class_shares(model: Model, unlabelled: DataFrame, iterations: int =
     """
     scored = naive_bayes(model).score(with_terms(unlabelled, "doc_id")).select("scores")
     scored, size = measure(scored, n_docs=F.count("*"))
-    classes, counted = measure(
-        number_rows(class_priors(model.class_totals), [], ["label"], "slot"), n_classes=F.count("*")
-    )
+    classes = assign_slots(class_priors(model.class_totals)).frame
     in_order = F.sort_array(F.collect_list(F.struct("slot", "prior")))["prior"]
     shares = priors = np.array(classes.agg(in_order).first()[0])
 
-    for _ in range(iterations if size["n_docs"] and counted["n_classes"] else 0):
+    for _ in range(iterations if size["n_docs"] and len(priors) else 0):
         with np.errstate(divide="ignore"):
             shift = constant_vector(np.log(shares / priors))
         shifted = scored.select(plus("scores", shift).alias("scores"))
         shares = sum_vectors(shifted, posteriors("scores"), len(priors)) / size["n_docs"]
 
     reported = constant_vector(np.where(shares < NEGLIGIBLE_PROBABILITY, 0.0, shares))
-    return classes.select("label", "prior", F.get(reported, F.col("slot").cast("int")).alias("class_share"))
+    return classes.select(
+        "label", "prior", F.get(reported, F.col("slot").cast("int")).alias("class_share")
+    )

@@ -56,7 +56,9 @@ def audit_packed_records(records: DataFrame) -> DataFrame:
         "repeated_key": F.col("n_rows") > 1,
         "shared_name": F.isnotnull("n_classes"),
     }
-    counts = {problem: F.when(applies, F.col("n_rows")) for problem, applies in key_problems.items()}
+    counts = {
+        problem: F.when(applies, F.col("n_rows")) for problem, applies in key_problems.items()
+    }
     counts |= {"empty_value": F.col("n_empty"), "unclean_value": F.col("n_unclean")}
     return (
         shared.join(keys, "left")
@@ -72,14 +74,23 @@ def corpus_profile(corpora: Mapping[str, DataFrame]) -> DataFrame:
     The median comes from a histogram of lengths, so the window never sees more rows than a class
     has different lengths, however many documents it has.
     """
-    named = (corpus.select(F.lit(name).alias("corpus"), "label", "text") for name, corpus in corpora.items())
+    named = (
+        corpus.select(F.lit(name).alias("corpus"), "label", "text")
+        for name, corpus in corpora.items()
+    )
     documents = reduce(DataFrame.unionByName, named)
     group = ["corpus", "label"]
 
-    histogram = documents.groupBy(*group, count_tokens("text").alias("length")).agg(F.count("*").alias("n"))
+    histogram = documents.groupBy(*group, count_tokens("text").alias("length")).agg(
+        F.count("*").alias("n")
+    )
     whole_class = Window.partitionBy(*group)
-    reaches_half = 2 * F.sum("n").over(whole_class.orderBy("length")) >= F.sum("n").over(whole_class)
-    terms = whitespace_tokens(documents).groupBy(*group).agg(F.count_distinct("term").alias("n_terms"))
+    reaches_half = 2 * F.sum("n").over(
+        whole_class.orderBy("length")
+    ) >= F.sum("n").over(whole_class)
+    terms = whitespace_tokens(documents).groupBy(*group).agg(
+        F.count_distinct("term").alias("n_terms")
+    )
     return (
         histogram.withColumn("reaches_half", reaches_half)
         .unionByName(terms, allowMissingColumns=True)

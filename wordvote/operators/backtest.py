@@ -17,7 +17,9 @@ from wordvote.operators.monitoring import distinct_documents, latest_label
 from wordvote.operators.scorer import Scorer
 
 
-def daily_retrain_backtest(training: DataFrame, incoming: DataFrame, reviews: DataFrame) -> DataFrame:
+def daily_retrain_backtest(
+    training: DataFrame, incoming: DataFrame, reviews: DataFrame
+) -> DataFrame:
     """Per ``queued_day``: documents added to training (``n_added``), classified, and right.
 
     A day's model knows the training corpus and every document that was queued and reviewed before
@@ -31,7 +33,9 @@ def daily_retrain_backtest(training: DataFrame, incoming: DataFrame, reviews: Da
         distinct_documents(incoming).select("doc_id", utc_day("queued_at").alias("day"), "text"),
         days=F.collect_set(F.unix_date("day")),
     )
-    all_days = F.transform(F.lit(sorted(seen["days"])).cast("array<int>"), lambda n: F.date_from_unix_date(n))
+    all_days = F.transform(
+        F.lit(sorted(seen["days"])).cast("array<int>"), lambda n: F.date_from_unix_date(n)
+    )
     verdicts = labelled(reviews).withColumn("review_day", utc_day("reviewed_at"))
     daily = verdicts.groupBy("doc_id", "review_day").agg(latest_label().alias("label"))
     histories = daily.groupBy("doc_id").agg(
@@ -40,13 +44,21 @@ def daily_retrain_backtest(training: DataFrame, incoming: DataFrame, reviews: Da
     reviewed = materialize(queue.join(histories, "doc_id"))
 
     moves = materialize(_count_moves(training, reviewed))
-    documents = with_terms(reviewed.withColumn("label", F.element_at("history.label", -1)), "doc_id", "day", "label")
-    scorer = Scorer.build(_daily_classes(moves, all_days), _daily_weights(moves, documents), by=["day"])
+    documents = with_terms(
+        reviewed.withColumn("label", F.element_at("history.label", -1)), "doc_id", "day", "label"
+    )
+    scorer = Scorer.build(
+        _daily_classes(moves, all_days), _daily_weights(moves, documents), by=["day"]
+    )
     accuracy = accuracy_by(scorer.predict(documents, keep_unscored=True), "day")
 
-    arrivals = reviewed.select(_first_day_trained(F.col("history")[0]).alias("since"), F.lit(1).alias("n"))
+    arrivals = reviewed.select(
+        _first_day_trained(F.col("history")[0]).alias("since"), F.lit(1).alias("n")
+    )
     nothing_yet = training.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("n"))
-    added = _as_of_each_day(arrivals.unionByName(nothing_yet, allowMissingColumns=True), [], all_days)
+    added = _as_of_each_day(
+        arrivals.unionByName(nothing_yet, allowMissingColumns=True), [], all_days
+    )
     return added.join(accuracy, "day", "left").select(
         F.col("day").alias("queued_day"),
         F.col("n").alias("n_added"),
@@ -83,7 +95,10 @@ def _daily_classes(moves: DataFrame, all_days: Column) -> DataFrame:
     totals = _as_of_each_day(moves, ["label"], all_days).where(F.col("n") > 0)
     prior = F.col("n") / F.sum("n").over(Window.partitionBy("day"))
     return totals.join(vocab_sizes, "day").select(
-        "day", "label", F.log(prior).alias("bias"), (-F.log(F.col("n") + F.col("vocab_size"))).alias("slope")
+        "day",
+        "label",
+        F.log(prior).alias("bias"),
+        (-F.log(F.col("n") + F.col("vocab_size"))).alias("slope"),
     )
 
 
@@ -94,7 +109,9 @@ def _daily_weights(moves: DataFrame, documents: DataFrame) -> DataFrame:
     spans = days_used.join_unskewed(moves).withColumns(
         {"n": F.sum("n").over(timeline), "until": F.lead("since").over(timeline)}
     )
-    in_span = F.filter("days", lambda day: _has_begun(day) & F.coalesce(day < F.col("until"), F.lit(True)))
+    in_span = F.filter(
+        "days", lambda day: _has_begun(day) & F.coalesce(day < F.col("until"), F.lit(True))
+    )
     return spans.where(F.col("n") > 0).select(
         F.explode(in_span).alias("day"), "term", "label", F.log1p("n").alias("weight")
     )

@@ -33,14 +33,19 @@ def roc_auc_by_class(scored: DataFrame, classes: DataFrame) -> DataFrame:
     """
     is_positive = F.col("label") == F.col("candidate")
     ranked = scored.select(
-        "label", "labels", leads("scores").alias("scores"), (F.size("labels") > 1).alias("has_rival")
+        "label",
+        "labels",
+        leads("scores").alias("scores"),
+        (F.size("labels") > 1).alias("has_rival"),
     )
     levels = (
         one_row_per_class(ranked)
         .groupBy("candidate", "has_rival", to_six_places("score").alias("lead"))
-        .agg(F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives"))
+        .agg(
+            F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives")
+        )
     )
-    swept = running_totals(levels, ["candidate"], ["lead"], negatives_so_far=F.col("negatives"))
+    swept = running_totals(levels, ["candidate"], ["lead"], {"negatives_so_far": "negatives"})
     beaten = F.col("positives") * (F.col("negatives_so_far") - F.col("negatives") / 2)
     n_positive, n_negative = F.zeroifnull(F.sum("positives")), F.zeroifnull(F.sum("negatives"))
     pairs_won = F.sum(F.when(F.col("has_rival"), beaten))
@@ -72,7 +77,7 @@ def reject_thresholds(predictions: DataFrame, percent_right: int = 95) -> DataFr
         F.count("*").alias("docs"), F.count_if(is_right()).alias("hits")
     )
     swept = running_totals(
-        levels, ["predicted"], [F.desc("margin")], n_accepted=F.col("docs"), n_right=F.col("hits")
+        levels, ["predicted"], [F.desc("margin")], {"n_accepted": "docs", "n_right": "hits"}
     )
 
     def if_good(column: str) -> Column:

@@ -78,7 +78,9 @@ def revisions(known: DataFrame, arriving: DataFrame) -> DataFrame:
             F.max_by(state, _stamp()).alias("new"),
         )
     )
-    signed = F.array(F.col("old").withField("sign", F.lit(-1)), F.col("new").withField("sign", F.lit(1)))
+    signed = F.array(
+        F.col("old").withField("sign", F.lit(-1)), F.col("new").withField("sign", F.lit(1))
+    )
     revised = per_document.where(~F.col("old.change_id").eqNullSafe(F.col("new.change_id")))
     return revised.select(F.inline(F.array_compact(signed)))
 

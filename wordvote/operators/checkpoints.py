@@ -5,24 +5,36 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
 
-from wordvote.session import shared_folder
+from wordvote.session import scratch_folder, shared_folder, side_by_side
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared checkpoint folder, cutting its lineage."""
-    shared_folder(frame.sparkSession)
+def materialize(frame: DataFrame, as_table: bool = False) -> DataFrame:
+    """Compute a frame once into the shared checkpoint folder, cutting its lineage.
+
+    A checkpoint inherits the optimizer's size estimate, which every join multiplies, so that a loop
+    soon spends its time on numbers with millions of digits. State that is carried from iteration to
+    iteration is therefore written ``as_table``, whose estimate is the size of its files.
+    """
+    spark = frame.sparkSession
+    if as_table:
+        folder = scratch_folder(spark)
+        frame.write.parquet(folder)
+        return spark.read.schema(frame.schema).parquet(folder)
+    shared_folder(spark)
     return frame.checkpoint()
 
 
-def measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize frames that do not depend on each other at the same time."""
+    shared_folder(frames[0].sparkSession)
+    return side_by_side(frames[0].sparkSession, (frame.checkpoint for frame in frames))
+
+
+def measure(
+    frame: DataFrame, as_table: bool = False, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize a frame and take the named aggregates over it in the same pass."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(frame.observe(observation, *named)), observation.get
-
-
-def with_row_ids(frame: DataFrame, name: str) -> DataFrame:
-    """Give every row a unique id that stays the same when tasks are run again."""
-    return materialize(frame.withColumn(name, F.monotonically_increasing_id()))
+    return materialize(frame.observe(observation, *named), as_table), observation.get

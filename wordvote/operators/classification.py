@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.functions.scores import TIE_TOLERANCE, best_label, best_positions, posteriors
-from wordvote.functions.text import TOKENIZERS, Tokenizer
-from wordvote.operators.checkpoints import with_row_ids
+from wordvote.functions.text import TOKENIZERS, Tokenizer, split_on_whitespace
 from wordvote.operators.corpus import with_terms
 from wordvote.operators.lookup import Lookup
 from wordvote.operators.model import Model, class_statistics
@@ -114,13 +113,34 @@ def classify_by_name(
     Records of one name are scored separately, never pooled, and the highest score of all wins.
     """
     split = named_tokenizer(tokenizer)
-    records = with_row_ids(corpus.select("doc_name", "text"), "record_id")
-    documents = with_terms(records, "record_id", "doc_name", tokenizer=split)
-    scored = naive_bayes(model, unseen).score(documents).withColumn("top", F.array_max("scores"))
-    contenders = one_row_per_class(scored).where(F.col("top") - F.col("score") <= TIE_TOLERANCE)
+    scored = score_named_records(corpus, naive_bayes(model, unseen), split)
+    candidates = one_row_per_class(scored.withColumn("top", F.array_max("scores")))
+    contenders = candidates.where(F.col("top") - F.col("score") <= TIE_TOLERANCE)
     return best_class(contenders, ["doc_name"])
 
 
+def score_named_records(
+    corpus: DataFrame, scorer: Scorer, tokenizer: Tokenizer = split_on_whitespace
+) -> DataFrame:
+    """The ``labels`` and ``scores`` of each distinct ``doc_name`` and text of a corpus without ids.
+
+    A digest of the text tells the records of one name apart. Exact copies are then added up like
+    one long document, which needs no pass to remove them, and scaled back to a single copy.
+    """
+    digest = F.unhex(F.sha2("text", 256))
+    documents = with_terms(
+        corpus.withColumn("digest", digest), "doc_name", "digest", tokenizer=tokenizer
+    )
+    evidence = scorer.evidence(documents.withColumn("n_tokens", F.size("terms")))
+    one_copy = F.zeroifnull(F.try_divide("n_tokens", "length"))
+    scores = F.zip_with(
+        "classes.bias", "scores", lambda bias, score: bias + (score - bias) * one_copy
+    )
+    return evidence.select(
+        "doc_name", F.col("classes.label").alias("labels"), scores.alias("scores")
+    )
+
+
 def classify_with_each(
     corpus: DataFrame, models: Mapping[str, Model], columns: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
@@ -144,7 +164,9 @@ def classify_with_each(
     )
     documents = with_terms(corpus, *columns).withColumn("model", F.explode(F.lit(list(models))))
     predictions = naive_bayes(family).predict(documents, keep_unscored=True)
-    picks = (F.max(F.when(F.col("model") == name, F.col("predicted"))).alias(name) for name in models)
+    picks = (
+        F.max(F.when(F.col("model") == name, F.col("predicted"))).alias(name) for name in models
+    )
     return predictions.groupBy(*columns).agg(*picks)
 
 

@@ -36,49 +36,64 @@ def discover_classes(
     group by, its size ``group_docs`` and its ``top_terms``. Only terms found in ``min_docs``
     documents count; a document without any belongs to no group and has nulls.
     """
-    documents, mean_length = _shared_terms(unlabelled, min_docs)
-    beliefs, n_groups = _seed_groups(documents, mean_length, n_groups, seed)
+    documents, usual_length = _shared_terms(unlabelled, min_docs)
+    beliefs, n_groups = _seed_groups(documents, usual_length, n_groups, seed)
     usable = documents.where(F.col("n_tokens") > 0)
     for _ in range(iterations if n_groups else 0):
         beliefs = _improve(usable, beliefs, n_groups)
 
     members = beliefs.frame.select(
-        "doc_id", best_position("vector").alias("group_id"), F.array_max("vector").alias("confidence")
+        "doc_id",
+        best_position("vector").alias("group_id"),
+        F.array_max("vector").alias("confidence"),
     )
     grouped = materialize(documents.join(members, "doc_id", "left"))
     groups = Lookup.of(_describe(grouped.where(F.isnotnull("group_id")), n_top_terms), "group_id")
-    return groups.join(grouped, "left").select("doc_id", "group_id", "confidence", "group_docs", "top_terms")
+    return groups.join(grouped, "left").select(
+        "doc_id", "group_id", "confidence", "group_docs", "top_terms"
+    )
 
 
 def _shared_terms(unlabelled: DataFrame, min_docs: int) -> tuple[DataFrame, float]:
-    """Documents with ``n_tokens`` and ``terms`` that also carry their ``background`` share."""
+    """Documents with ``n_tokens`` and ``terms`` that also carry their ``background`` share.
+
+    The second result is the usual length, a geometric mean that one huge document cannot move.
+    """
     counted = materialize(with_terms(unlabelled, "doc_id", tokenizer=term_frequencies))
     per_term = counted.select(F.inline("terms")).groupBy("term").agg(
         F.count("*").alias("n_docs"), F.sum("value").alias("n")
     )
     kept, size = measure(per_term.where(F.col("n_docs") >= min_docs), n_tokens=F.sum("n"))
-    shares = Lookup.of(kept.select("term", (F.col("n") / size["n_tokens"]).alias("background")), "term")
+    shares = Lookup.of(
+        kept.select("term", (F.col("n") / size["n_tokens"]).alias("background")), "term"
+    )
     documents, seen = measure(
         restrict_terms(counted, shares).withColumn("n_tokens", array_sum("terms.value")),
-        mean_length=F.avg("n_tokens"),
+        usual_length=F.floor(F.expm1(F.avg(F.log1p("n_tokens")))),
     )
-    return documents, seen["mean_length"] or 0.0
+    return documents, seen["usual_length"] or 0.0
 
 
-def _seed_groups(documents: DataFrame, mean_length: float, n_groups: int, seed: int) -> tuple[Lookup, int]:
+def _seed_groups(
+    documents: DataFrame, usual_length: float, n_groups: int, seed: int
+) -> tuple[Lookup, int]:
     """Start each group from one document, drawn by hash from the longer, distinct ones."""
-    long_enough = documents.where(F.col("n_tokens") >= max(mean_length, 1.0))
-    draws = long_enough.groupBy(F.xxhash64(F.lit(seed), F.sort_array("terms.term")).alias("draw")).agg(
+    long_enough = documents.where(F.col("n_tokens") >= max(usual_length, 1.0))
+    draws = long_enough.groupBy(
+        F.xxhash64(F.lit(seed), F.sort_array("terms.term")).alias("draw")
+    ).agg(
         F.min("doc_id").alias("doc_id"), F.min_by("n_tokens", "doc_id").alias("n_tokens")
     )
     seeds = number_rows(draws.orderBy("draw").limit(n_groups), [], ["draw"], "group_id")
     n_groups = seeds.count()
-    vector = F.transform(F.sequence(F.lit(0), F.lit(n_groups - 1)), lambda g: (g == F.col("group_id")).cast("double"))
+    vector = F.transform(
+        F.sequence(F.lit(0), F.lit(n_groups - 1)), lambda g: (g == F.col("group_id")).cast("double")
+    )
     return Lookup.of(seeds.select("doc_id", "n_tokens", vector.alias("vector")), "doc_id"), n_groups
 
 
 def _improve(documents: DataFrame, beliefs: Lookup, n_groups: int) -> Lookup:
-    """One iteration: the groups' term distributions from the beliefs, and new beliefs from those."""
+    """One iteration: term distributions from the beliefs, and new beliefs from those."""
     both = F.concat("vector", times("vector", F.col("n_tokens")))
     group_docs, group_tokens = np.split(sum_vectors(beliefs.frame, both, 2 * n_groups), 2)
 
@@ -93,10 +108,16 @@ def _improve(documents: DataFrame, beliefs: Lookup, n_groups: int) -> Lookup:
     )
     own_odds = (1 - BACKGROUND_SHARE) / BACKGROUND_SHARE
     weights = F.transform("sums", lambda lift: F.log1p(own_odds * lift))
-    matrix = TermMatrix.from_blocks(sum_by_term(weighted, n_groups).withColumn("weights", weights), n_groups)
+    matrix = TermMatrix.from_blocks(
+        sum_by_term(weighted, n_groups).withColumn("weights", weights), n_groups
+    )
 
-    scores = plus(constant_vector(np.log1p(group_docs)), "sums", EFFECTIVE_LENGTH / F.col("n_tokens"))
-    judged = matrix.product(documents).select("doc_id", "n_tokens", bind(scores, posteriors).alias("vector"))
+    scores = plus(
+        constant_vector(np.log1p(group_docs)), "sums", EFFECTIVE_LENGTH / F.col("n_tokens")
+    )
+    judged = matrix.product(documents).select(
+        "doc_id", "n_tokens", bind(scores, posteriors).alias("vector")
+    )
     return Lookup.of(judged, "doc_id")
 
 

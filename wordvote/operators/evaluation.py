@@ -52,7 +52,9 @@ def class_metrics_by_name(predictions: DataFrame, truth: DataFrame) -> DataFrame
     filed = pairs.select(
         "label", is_right().cast("int").alias("tp"), (~is_right()).cast("int").alias("fn")
     )
-    misses = pairs.groupBy("doc_name", "predicted").agg((~F.bool_or(is_right())).cast("int").alias("fp"))
+    misses = pairs.groupBy("doc_name", "predicted").agg(
+        (~F.bool_or(is_right())).cast("int").alias("fp")
+    )
     predicted = misses.select(F.col("predicted").alias("label"), "fp")
     return _metrics(filed.unionByName(predicted, allowMissingColumns=True))
 
@@ -71,7 +73,9 @@ def overall_metrics(predictions: DataFrame, model: Model) -> DataFrame:
         F.avg("class_precision").alias("macro_precision"),
         F.avg("class_recall").alias("macro_recall"),
         F.avg("f1").alias("macro_f1"),
-        (F.sum(F.when(F.col("is_guess"), filed).otherwise(0)) / F.sum(filed)).alias("baseline_accuracy"),
+        (F.sum(F.when(F.col("is_guess"), filed).otherwise(0)) / F.sum(filed)).alias(
+            "baseline_accuracy"
+        ),
     )
 
 
@@ -117,7 +121,9 @@ def bootstrap_macro_f1(
 
 def compare_models(corpus: DataFrame, stored: Model, fresh: Model) -> DataFrame:
     """Per label of a held-out corpus: which of two models is right, and how often they disagree."""
-    both = classify_with_each(labelled(corpus), {"stored": stored, "fresh": fresh}, ["doc_id", "label"])
+    both = classify_with_each(
+        labelled(corpus), {"stored": stored, "fresh": fresh}, ["doc_id", "label"]
+    )
     stored_right = F.col("stored").eqNullSafe(F.col("label"))
     fresh_right = F.col("fresh").eqNullSafe(F.col("label"))
     return both.groupBy("label").agg(

@@ -53,7 +53,9 @@ def rank_by_chi_square(holders: DataFrame, corpus: DataFrame, count: int) -> Dat
     observed = exact(F.col("n_docs")) * exact(F.lit(all_docs))
     excess = (observed - exact(F.col("class_docs")) * exact(F.col("term_docs"))).cast("double")
     chi2 = all_docs * excess * excess / (variance("class_docs") * variance("term_docs"))
-    tied = cells.where(excess > 0).select("label", "term", "n_docs", to_six_places(chi2).alias("chi2"))
+    tied = cells.where(excess > 0).select(
+        "label", "term", "n_docs", to_six_places(chi2).alias("chi2")
+    )
     ranked = top_per_group(tied, ["label"], [F.desc("chi2"), "term"], count, "term_rank")
     return ranked.select("label", "term_rank", "term", "n_docs", "chi2")
 
@@ -81,7 +83,9 @@ def class_divergence(model: Model) -> DataFrame:
         pick(-F.log("denominator"), 0.0).alias("slope"),
     )
     counts = model.term_counts.withColumn("is_overlap", both)
-    scorer = Scorer.build(classes, counts.withColumn("weight", pick(F.log1p("n"), 1.0)), ["is_overlap"])
+    scorer = Scorer.build(
+        classes, counts.withColumn("weight", pick(F.log1p("n"), 1.0)), ["is_overlap"]
+    )
 
     entry = F.struct("term", pick(F.col("n"), 1.0).alias("value"))
     scored = scorer.score(counts.select("is_overlap", "label", F.array(entry).alias("terms")))
@@ -108,17 +112,20 @@ def explain_predictions(corpus: DataFrame, model: Model, count: int = 3) -> Data
     evidence = scorer.evidence(with_terms(corpus, "doc_id")).where(F.size("classes") > 1)
     placed = evidence.withColumn("places", best_positions("scores", 2))
     first, second = (F.get("classes", F.col("places")[place]) for place in (0, 1))
-    contests = Lookup.of(placed.select("doc_id", first.alias("first"), second.alias("second")), "doc_id")
+    contests = Lookup.of(
+        placed.select("doc_id", first.alias("first"), second.alias("second")), "doc_id"
+    )
 
-    by_class = F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("by_class")
-    counts = Lookup.of(model.term_counts.repartition("term").groupBy("term").agg(by_class), "term")
+    per_term = model.term_counts.repartition("term").groupBy("term")
+    cells = per_term.agg(F.collect_list(F.struct("label", "n")).alias("cells"))
+    counts = Lookup.of(cells.select("term", "cells.label", "cells.n"), "term")
 
     def entries(documents: DataFrame) -> DataFrame:
         return documents.select("*", F.inline(term_frequencies("text"))).drop("text")
 
     def log_likelihood(place: str) -> Column:
-        n = F.zeroifnull(F.try_element_at("by_class", f"{place}.label"))
-        return F.log1p(n) + F.col(f"{place}.slope")
+        position = F.array_position("label", F.col(f"{place}.label")).cast("int") - 1
+        return F.log1p(F.zeroifnull(F.get("n", position))) + F.col(f"{place}.slope")
 
     texts = corpus.select("doc_id", "text")
     terms = counts.join(entries(contests.join_unskewed(texts)), "left", entries(probe_of(texts)))

@@ -25,8 +25,7 @@ from wordvote.operators.checkpoints import materialize, measure
 from wordvote.operators.corpus import labelled, with_terms
 from wordvote.operators.lookup import Lookup
 from wordvote.operators.model import class_sizes, vocabulary
-from wordvote.operators.ranking import number_rows
-from wordvote.operators.scorer import Scorer
+from wordvote.operators.scorer import Scorer, assign_slots
 from wordvote.operators.term_matrix import TermMatrix, restrict_terms, sum_by_term, sum_vectors
 
 log = logging.getLogger(__name__)
@@ -34,6 +33,8 @@ log = logging.getLogger(__name__)
 # Scales the intercepts' steps so that their curvature is close to that of a typical weight.
 _INTERCEPT_PACE = 3.0
 _FIRST_STEP = 0.5
+# The curvature of one document's loss, which outweighs the penalty's only in a tiny corpus.
+_DOCUMENT_CURVATURE = 0.1
 
 
 def classify_logistic(
@@ -50,8 +51,10 @@ def classify_logistic(
     proves the weights to be within the share ``tolerance`` of their own length from the best.
     """
     sizes, n_docs = class_sizes(training)
-    slots = Lookup.of(number_rows(sizes.frame.select("label"), [], ["label"], "slot"), "label")
-    examples = with_terms(slots.join(labelled(training)), "doc_id", "slot", tokenizer=damped_frequencies)
+    slots = assign_slots(sizes.frame.select("label"))
+    examples = with_terms(
+        slots.join(labelled(training)), "doc_id", "slot", tokenizer=damped_frequencies
+    )
     examples = materialize(_unit_length(examples))
 
     def weights_from(state: DataFrame, column: str) -> TermMatrix:
@@ -86,13 +89,18 @@ class _Descent:
         self.n_docs, self.n_classes, self.ridge = n_docs, n_classes, ridge
         zeros = constant_vector(np.zeros(n_classes))
         self.state = examples.select(
-            "doc_id", "slot", *(zeros.alias(name) for name in ("coefficients", "scores", "gradient"))
+            "doc_id",
+            "slot",
+            *(zeros.alias(name) for name in ("coefficients", "scores", "gradient")),
+        )
+        self.class_shares = self._mean(
+            self.state, F.transform(zeros, lambda _, slot: _is_own(slot))
         )
-        self.class_shares = self._mean(self.state, F.transform(zeros, lambda _, slot: _is_own(slot)))
         self.intercepts = np.log(self.class_shares)
         self.intercept_gradient = np.zeros(n_classes)
         self.squared_gradient = 0.0
-        self.length = _FIRST_STEP
+        stiffness = max(1.0, _DOCUMENT_CURVATURE / (max(n_docs, 1) * ridge))
+        self.length, self.intercept_pace = _FIRST_STEP / stiffness, _INTERCEPT_PACE * stiffness
         self.n_steps = 0
 
     def biases(self) -> np.ndarray:
@@ -102,22 +110,27 @@ class _Descent:
     def step(self) -> float:
         """Take one step; return the gradient's length before it relative to that of the weights."""
         beliefs = bind(plus("scores", constant_vector(self.biases())), posteriors)
-        state = self.state.withColumn("errors", F.transform(beliefs, lambda p, slot: p - _is_own(slot)))
+        state = self.state.withColumn(
+            "errors", F.transform(beliefs, lambda p, slot: p - _is_own(slot))
+        )
         mean_error = self._mean(state, "errors")
         centred = plus("errors", constant_vector(-mean_error))
         gradient = plus("coefficients", centred, 1 / (self.n_docs * self.ridge))
-        state = state.withColumns({"earlier": F.col("gradient"), "gradient": gradient}).drop("errors")
+        state = state.withColumns(
+            {"earlier": F.col("gradient"), "gradient": gradient}
+        ).drop("errors")
 
         # ``sums`` is what a whole step would take off the scores, and so gives inner products.
         effect = self.weights_from(state, "gradient").product(self.examples.drop("slot"))
         state, inner = measure(
             state.join(effect, "doc_id"),
+            as_table=True,
             squared=F.sum(dot("gradient", "sums")),
             overlap=F.sum(dot("earlier", "sums")),
             weights=F.sum(dot("coefficients", "scores")),
         )
         intercept_gradient = mean_error / self.ridge
-        intercept_move = _INTERCEPT_PACE * mean_error / self.class_shares
+        intercept_move = self.intercept_pace * mean_error / self.class_shares
         squared = max(inner["squared"] + intercept_move @ intercept_gradient, 0.0)
         self._adapt_length(squared, inner["overlap"] + intercept_move @ self.intercept_gradient)
 
@@ -153,7 +166,9 @@ def _unit_length(documents: DataFrame) -> DataFrame:
     def scaled(terms: Column) -> Column:
         return bind(
             F.sqrt(dot(terms["value"], terms["value"])),
-            lambda norm: F.transform(terms, lambda each: each.withField("value", each["value"] / norm)),
+            lambda norm: F.transform(
+                terms, lambda each: each.withField("value", each["value"] / norm)
+            ),
         )
 
     return documents.withColumn("terms", bind(F.col("terms"), scaled))

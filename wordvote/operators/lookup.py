@@ -1,6 +1,6 @@
 """Joining a large, skewed table to a keyed table of unknown size.
 
-Every broadcast in the library goes through `Lookup`, which knows the size of what it sends.
+Every broadcast in the library goes through this module, which knows the size of what it sends.
 """
 
 from __future__ import annotations
@@ -20,14 +20,14 @@ from wordvote.session import broadcast_budget
 # Share of the rows that is looked at to find hot keys. It steers the plan, never the result.
 PROBE_FRACTION = 0.01
 
-# Generous allowances for what Spark stores besides the bytes of the values.
-_ROW_BYTES = 24
+# Allowances for what Spark stores besides the bytes of the values.
+_ROW_BYTES = 16
 _FIELD_BYTES = 8
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A materialized table with one row per key, and its measured size."""
+    """A materialized table with one row per key, and upper bounds on its size."""
 
     frame: DataFrame
     keys: tuple[str, ...]
@@ -36,67 +36,98 @@ class Lookup:
     widest_values: int
 
     @classmethod
-    def of(cls, frame: DataFrame, *keys: str) -> Lookup:
+    def of(cls, frame: DataFrame, *keys: str, as_table: bool = False) -> Lookup:
         """Materialize and measure ``frame``, in which ``keys`` must be unique."""
-        value_bytes = _row_bytes(frame, [name for name in frame.columns if name not in keys])
+        values = [name for name in frame.columns if name not in keys]
         frame, size = measure(
             frame,
+            as_table,
             n_rows=F.count("*"),
-            n_bytes=F.sum(_row_bytes(frame, keys) + value_bytes),
-            widest_values=F.max(value_bytes),
+            n_bytes=F.sum(_row_bytes(frame, frame.columns)),
+            widest_values=F.max(_row_bytes(frame, values)),
         )
         return cls(frame, keys, size["n_rows"], size["n_bytes"] or 0, size["widest_values"] or 0)
 
+    def rearranged(self, frame: DataFrame, *keys: str) -> Lookup:
+        """A lookup over this table's values, regrouped or numbered, which at most doubles them.
+
+        While that bound is within the budget, nothing has to be materialized or measured again.
+        """
+        bounded = Lookup(frame, keys, self.n_rows, 2 * self.n_bytes, 2 * self.n_bytes)
+        return bounded if bounded.fits else Lookup.of(frame, *keys)
+
     @property
     def fits(self) -> bool:
         """Whether the whole table may be broadcast."""
         return self.n_bytes <= broadcast_budget(self.frame.sparkSession)
 
-    def join(self, facts: DataFrame, how: str = "inner", probe: DataFrame | None = None) -> DataFrame:
+    def join(
+        self, facts: DataFrame, how: str = "inner", probe: DataFrame | None = None
+    ) -> DataFrame:
         """Join ``facts``, on the left, to this table: ``inner``, ``left``, ``semi`` or ``anti``.
 
-        A table within the broadcast budget is broadcast whole. Of a larger one only the rows of
-        the hot keys are, so the facts with those keys never move; the other facts, among which no
-        key is common, go through a shuffle join. ``probe`` is a sample of the facts to find the
-        hot keys in, for callers that can draw one more cheaply than by computing all facts.
+        A table within the broadcast budget is broadcast whole, and a larger one is `split`.
+        ``probe`` is a sample of the facts to find the hot keys in, for callers that can draw one
+        more cheaply than by computing all facts.
         """
         if self.fits:
             return self.join_unskewed(facts, how)
-
-        keys = list(self.keys)
-        hot = self._hot_keys(probe_of(facts) if probe is None else probe)
-        hot_rows = self.frame.join(F.broadcast(hot), keys, "semi")
-        marked = facts.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), keys, "left")
-        # A null key matches nothing, so there is no reason to shuffle it either.
-        stays = reduce(operator.or_, map(F.isnull, keys), F.isnotnull("_hot"))
-        head = marked.where(stays).join(F.broadcast(hot_rows), keys, how)
-        tail = self.join_unskewed(marked.where(~stays), how)
-        return head.unionByName(tail).drop("_hot")
+        split = self.split(probe_of(facts) if probe is None else probe)
+        hot = split.join_hot(split.hot_facts(facts), how)
+        return hot.unionByName(self.join_unskewed(split.cold_facts(facts), how))
 
     def join_unskewed(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Like `join`, for facts known to have few rows per key, which need no probing."""
         table = F.broadcast(self.frame) if self.fits else self.frame.hint("merge")
         return facts.join(table, list(self.keys), how)
 
+    def split(self, probe: DataFrame) -> HotKeys:
+        """Find the keys whose share of the facts is at least their row's share of the budget.
+
+        Shares sum to 1, so the rows of all such keys together fit the budget. They are broadcast,
+        and the facts with those keys never move. Among the other facts no key is common, so a
+        shuffle join spreads them evenly.
+        """
+        counts, seen = measure(probe.groupBy(*self.keys).count(), total=F.sum("count"))
+        earned = F.col("count") / (seen["total"] or 1) * broadcast_budget(probe.sparkSession)
+        needed = _row_bytes(counts, self.keys) + self.widest_values
+        return HotKeys(materialize(counts.where(earned >= needed).drop("count")), self.frame)
+
     def narrowed_to(self, facts: DataFrame) -> Lookup:
         """Only the rows that a few ``facts`` need, so that joining them never shuffles the rest."""
         if self.fits:
             return self
         return Lookup.of(rows_with_keys(self.frame, facts.select(*self.keys)), *self.keys)
 
-    def _hot_keys(self, probe: DataFrame) -> DataFrame:
-        """The keys whose share of the facts is at least their row's share of the budget.
 
-        Shares sum to 1, so the rows of all such keys together fit the budget.
-        """
-        counts, seen = measure(probe.groupBy(*self.keys).count(), total=F.sum("count"))
-        earned = F.col("count") / (seen["total"] or 1) * broadcast_budget(probe.sparkSession)
-        needed = _row_bytes(counts, self.keys) + self.widest_values
-        return materialize(counts.where(earned >= needed).drop("count"))
+@dataclass(frozen=True)
+class HotKeys:
+    """The common ``keys`` of some facts, whose rows of ``table`` fit the broadcast budget."""
+
+    keys: DataFrame
+    table: DataFrame
+
+    def join_hot(self, facts: DataFrame, how: str) -> DataFrame:
+        """Join facts, where they are, to the table's rows for the hot keys."""
+        rows = self.table.join(F.broadcast(self.keys), self.keys.columns, "semi")
+        return facts.join(F.broadcast(rows), self.keys.columns, how)
+
+    def hot_facts(self, facts: DataFrame) -> DataFrame:
+        """The facts with a hot key, or with a null one, which there is no reason to shuffle."""
+        return self._marked(facts).where(F.col("_stays")).drop("_stays")
+
+    def cold_facts(self, facts: DataFrame) -> DataFrame:
+        """All other facts."""
+        return self._marked(facts).where(~F.col("_stays")).drop("_stays")
+
+    def _marked(self, facts: DataFrame) -> DataFrame:
+        marks = F.broadcast(self.keys.withColumn("_stays", F.lit(True)))
+        stays = reduce(operator.or_, map(F.isnull, self.keys.columns), F.isnotnull("_stays"))
+        return facts.join(marks, self.keys.columns, "left").withColumn("_stays", stays)
 
 
 def probe_of(frame: DataFrame) -> DataFrame:
-    """The rows in which `Lookup.join` looks for hot keys."""
+    """The rows in which to look for hot keys."""
     return frame.sample(fraction=PROBE_FRACTION, seed=0)
 
 
@@ -106,23 +137,23 @@ def rows_with_keys(frame: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _row_bytes(frame: DataFrame, names: Sequence[str]) -> Column:
-    sizes = (_value_bytes(F.col(name), frame.schema[name].dataType) for name in names)
-    return sum(sizes, F.lit(_ROW_BYTES).cast("bigint"))
+    sizes = (_value_bytes(f"`{name}`", frame.schema[name].dataType) for name in names)
+    return F.expr(" + ".join([f"{_ROW_BYTES}L", *sizes]))
 
 
-def _value_bytes(value: Column, kind: T.DataType) -> Column | int:
+def _value_bytes(value: str, kind: T.DataType) -> str:
+    """SQL for the bytes that a value takes in a row."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + 2 * _FIELD_BYTES
-    if isinstance(kind, T.StructType):
-        return sum((_value_bytes(value[f.name], f.dataType) for f in kind), 2 * _FIELD_BYTES)
-    if isinstance(kind, T.MapType):
-        key_bytes = _value_bytes(F.map_keys(value), T.ArrayType(kind.keyType))
-        return key_bytes + _value_bytes(F.map_values(value), T.ArrayType(kind.valueType))
-    if isinstance(kind, T.ArrayType):
-        element = kind.elementType
-        if isinstance(element, T.NumericType):
-            content = F.array_size(value) * _FIELD_BYTES
-        else:
-            content = F.aggregate(value, F.lit(0), lambda n, item: n + _value_bytes(item, element))
-        return F.coalesce(content, F.lit(0)) + 3 * _FIELD_BYTES
-    return _FIELD_BYTES
+        content = f"octet_length({value})"
+    elif isinstance(kind, T.StructType):
+        content = " + ".join(_value_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        content = f"(array_size({value}) + 1) * {_FIELD_BYTES}"
+    elif isinstance(kind, T.ArrayType):
+        item = _value_bytes("item", kind.elementType)
+        content = f"aggregate({value}, {_FIELD_BYTES}, (total, item) -> total + {item})"
+    elif isinstance(kind, T.AtomicType):
+        return str(_FIELD_BYTES)
+    else:
+        raise TypeError(f"cannot bound the size of a {kind.simpleString()}")
+    return f"zeroifnull({content}) + {2 * _FIELD_BYTES}"

@@ -32,8 +32,8 @@ class Model:
     class_totals: DataFrame
     vocabulary: DataFrame
     by: tuple[str, ...] = ()
-    # V, where it is kept up to date elsewhere and the vocabulary need not be counted.
-    known_vocab_size: int | None = None
+    # Terms that count in V but are not listed, in a model cut down to what some documents need.
+    unlisted_terms: int = 0
 
     @classmethod
     def from_counts(cls, term_counts: DataFrame, by: Sequence[str] = ()) -> Model:
@@ -44,10 +44,8 @@ class Model:
     @cached_property
     def stats(self) -> dict[str, int]:
         """The `model_stats` of a single model, computed once."""
-        if self.known_vocab_size is None:
-            return model_stats(self.class_totals, self.vocabulary).first().asDict()
-        total_tokens = self.class_totals.agg(F.sum("n_tokens")).first()[0] or 0
-        return {"total_tokens": total_tokens, "vocab_size": self.known_vocab_size}
+        listed = model_stats(self.class_totals, self.vocabulary).first()
+        return {**listed.asDict(), "vocab_size": listed.vocab_size + self.unlisted_terms}
 
     @cached_property
     def family_stats(self) -> Lookup:
@@ -71,7 +69,7 @@ def class_term_counts(tokens: DataFrame) -> DataFrame:
 
 
 def document_counts(corpus: DataFrame) -> DataFrame:
-    """Per class and term: occurrences ``n``, documents ``n_docs`` and summed ln(1 + n) ``damped``."""
+    """Per class and term: ``n``, ``n_docs``, and ``damped``, the documents' summed ln(1 + n)."""
     entries = labelled(corpus).select("label", F.inline(term_frequencies("text")))
     return entries.groupBy("label", "term").agg(
         F.sum("value").alias("n"),
@@ -82,7 +80,9 @@ def document_counts(corpus: DataFrame) -> DataFrame:
 
 def class_sizes(corpus: DataFrame) -> tuple[Lookup, int]:
     """The documents of each class (label, class_docs) and of all classes, empty ones included."""
-    sizes = Lookup.of(labelled(corpus).groupBy("label").agg(F.count("*").alias("class_docs")), "label")
+    sizes = Lookup.of(
+        labelled(corpus).groupBy("label").agg(F.count("*").alias("class_docs")), "label"
+    )
     return sizes, sizes.frame.agg(F.sum("class_docs")).first()[0] or 0
 
 

@@ -51,7 +51,9 @@ def unknown_term_rates(incoming: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return rates.withColumn("unknown_rate", F.try_divide("n_unknown", "n_tokens"))
 
 
-def review_queue(incoming: DataFrame, reviews: DataFrame, model: Model, count: int = 25) -> DataFrame:
+def review_queue(
+    incoming: DataFrame, reviews: DataFrame, model: Model, count: int = 25
+) -> DataFrame:
     """Per predicted class, the documents nobody has labelled yet that won by the least."""
     open_documents = distinct_documents(incoming).join(
         labelled(reviews).select("doc_id").distinct(), "doc_id", "anti"

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wordvote.operators.checkpoints import materialize, measure
@@ -13,9 +13,11 @@ from wordvote.operators.lookup import Lookup
 # A table of at most this many rows is ranked by a plain window in a single task.
 ONE_TASK_ROWS = 5_000
 
+Order = Sequence[Column | str]
+
 
 def top_per_group(
-    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+    frame: DataFrame, group: Sequence[str], order: Order, count: int, rank: str
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
@@ -35,43 +37,50 @@ def top_per_group(
 
 
 def running_totals(
-    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], **totals: Column
+    frame: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    totals: Mapping[str, Column | str],
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add the sums of the given integers over each row and those before it in its group.
 
-    Group columns must not be null and ``order`` must not tie within a group. The rows are cut into
-    ranges of equal size, whatever the sizes of the groups. Each range is summed by itself and then
-    shifted by the subtotals of the ranges before it.
-    """
-
-    def up_to(last: int, partition: Sequence[str], by: Sequence[Column | str]):
-        window = Window.partitionBy(*partition or [F.spark_partition_id()]).orderBy(*by)
-        return window.rowsBetween(Window.unboundedPreceding, last)
+    The rows are cut into ranges of equal size, whatever the sizes of the groups. Each range is
+    summed by itself and then shifted by the subtotals of the ranges before it.
 
-    frame, size = measure(frame, n_rows=F.count("*"))
-    if size["n_rows"] <= ONE_TASK_ROWS:
-        sums = {name: F.sum(value).over(up_to(0, group, order)) for name, value in totals.items()}
-        return frame.coalesce(1).withColumns(sums)
+    Group columns must not be null and ``order`` must not tie within a group. Give ``n_rows`` if
+    the frame is already materialized and counted.
+    """
+    if n_rows is None:
+        frame, size = measure(frame, n_rows=F.count("*"))
+        n_rows = size["n_rows"]
+    if n_rows <= ONE_TASK_ROWS:
+        so_far = _rows_up_to(0, group, order)
+        return frame.coalesce(1).withColumns({n: F.sum(v).over(so_far) for n, v in totals.items()})
 
     piece = [*group, "_range"]
     ranged = frame.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged)
-    subtotals = ranged.groupBy(*piece).agg(*(F.sum(v).alias(name) for name, v in totals.items()))
-    earlier = up_to(-1, group, ["_range"])
+    # One row per range, and one more for every group that begins within a range.
+    subtotals = ranged.groupBy(*piece).agg(*(F.sum(v).alias(n) for n, v in totals.items()))
+    earlier = _rows_up_to(-1, group, ["_range"])
     offsets = (subtotals if group else subtotals.repartition(1)).select(
         *piece, *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"_{name}") for name in totals)
     )
-    sums = {
-        name: F.col(f"_{name}") + F.sum(value).over(up_to(0, piece, order))
-        for name, value in totals.items()
-    }
-    shifted = Lookup.of(offsets, *piece).join(ranged).withColumns(sums)
-    return shifted.select(*frame.columns, *totals)
+    so_far = _rows_up_to(0, piece, order)
+    sums = {name: F.col(f"_{name}") + F.sum(value).over(so_far) for name, value in totals.items()}
+    return Lookup.of(offsets, *piece).join(ranged).withColumns(sums).select(*frame.columns, *totals)
 
 
 def number_rows(
-    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
+    frame: DataFrame, group: Sequence[str], order: Order, name: str, n_rows: int | None = None
 ) -> DataFrame:
     """Number the rows of each group from 0 without gaps."""
-    counted = running_totals(frame, group, order, **{name: F.lit(1)})
+    counted = running_totals(frame, group, order, {name: F.lit(1)}, n_rows)
     return counted.withColumn(name, F.col(name) - 1)
+
+
+def _rows_up_to(last: int, group: Sequence[str], order: Order) -> WindowSpec:
+    """Without a group this spans a partition; callers have then put their few rows into one."""
+    window = Window.partitionBy(*group or [F.spark_partition_id()]).orderBy(*order)
+    return window.rowsBetween(Window.unboundedPreceding, last)

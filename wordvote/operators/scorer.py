@@ -2,7 +2,7 @@
 
 Each classifier is linear in a document's term values and is stated as small formulas over tables::
 
-    score(document, class) = bias(class) + slope(class) * length + sum of value * weight(term, class)
+    score(class) = bias(class) + slope(class) * length + sum of value * weight(term, class)
 
 What a class gives to terms it never saw goes into its slope, so weights exist only for the pairs
 that occur in training and the weight table is no larger than the count table.
@@ -50,7 +50,7 @@ class Scorer:
         classes. With ``mass``, a document's length counts each term that many times, and unlisted
         terms not at all. ``shared`` is a weight that the term adds to every class.
         """
-        slots = _assign_slots(classes, by)
+        slots = assign_slots(classes, by)
         n_slots = slots.n_rows
         if by and n_slots:
             n_slots = slots.frame.agg(F.max("slot")).first()[0] + 1
@@ -67,7 +67,7 @@ class Scorer:
     @classmethod
     def from_matrix(cls, classes: DataFrame, matrix: TermMatrix) -> Scorer:
         """Build from a ready matrix whose slots are the classes in the order of their labels."""
-        return cls(_class_blocks(_assign_slots(classes, ()), ()), matrix)
+        return cls(_class_blocks(assign_slots(classes), ()), matrix)
 
     def narrowed_to(self, documents: DataFrame) -> Scorer:
         """A scorer for a small batch only, which scans a large model instead of shuffling it."""
@@ -121,8 +121,11 @@ class Scorer:
         )
 
 
-def _assign_slots(classes: DataFrame, by: Sequence[str]) -> Lookup:
-    return Lookup.of(number_rows(classes, by, ["label"], "slot"), *by, "label")
+def assign_slots(classes: DataFrame, by: Sequence[str] = ()) -> Lookup:
+    """The classes with their ``slot``: their number in the order of their labels."""
+    measured = Lookup.of(classes, *by, "label")
+    numbered = number_rows(measured.frame, by, ["label"], "slot", measured.n_rows)
+    return measured.rearranged(numbered, *by, "label")
 
 
 def _class_blocks(slots: Lookup, by: Sequence[str]) -> Lookup:
@@ -130,4 +133,4 @@ def _class_blocks(slots: Lookup, by: Sequence[str]) -> Lookup:
     blocks = slots.frame.groupBy(*by, block_of("slot").alias("block")).agg(
         F.sort_array(F.collect_list(F.struct("label", *fields))).alias("classes")
     )
-    return Lookup.of(blocks, *by, "block")
+    return slots.rearranged(blocks, *by, "block")

@@ -48,17 +48,25 @@ def approx_frequent_terms(
     half_error = max_error / 2
     listed, tracked = math.ceil(2 / half_error), math.ceil(7 / half_error)
     top = F.call_function("approx_top_k", F.col("term"), F.lit(listed), F.lit(tracked))
-    shards = materialize(_class_shards(corpus).agg(F.count("*").alias("n_tokens"), top.alias("top")))
+    shards = materialize(
+        _class_shards(corpus).agg(F.count("*").alias("n_tokens"), top.alias("top"))
+    )
 
-    totals = Lookup.of(shards.groupBy("label").agg(F.sum("n_tokens").alias("class_tokens")), "label")
+    totals = Lookup.of(
+        shards.groupBy("label").agg(F.sum("n_tokens").alias("class_tokens")), "label"
+    )
     counts = (
         shards.select("label", F.inline("top").alias("term", "n"))
         .groupBy("label", "term")
         .agg(F.sum("n").alias("approx_n"))
     )
-    return totals.join(counts).where(F.col("approx_n") >= (min_share - half_error) * F.col("class_tokens"))
+    return totals.join(counts).where(
+        F.col("approx_n") >= (min_share - half_error) * F.col("class_tokens")
+    )
 
 
 def _class_shards(corpus: DataFrame) -> GroupedData:
     shard = F.floor(F.spark_partition_id() / PARTITIONS_PER_SHARD).alias("shard")
-    return whitespace_tokens(labelled(corpus).select("label", "text", shard)).groupBy("label", "shard")
+    return whitespace_tokens(labelled(corpus).select("label", "text", shard)).groupBy(
+        "label", "shard"
+    )

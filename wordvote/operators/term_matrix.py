@@ -56,7 +56,7 @@ class TermMatrix:
     @classmethod
     def from_blocks(cls, blocks: DataFrame, n_slots: int) -> TermMatrix:
         """Take rows of ``term``, ``block`` and ``weights`` that have a weight for every slot."""
-        rows = blocks.select("term", "block", F.lit(-1).cast("bigint").alias("mask"), "weights")
+        rows = blocks.select("term", "block", _full_mask(), "weights")
         return cls(Lookup.of(rows, "term", "block"), n_slots)
 
     def narrowed_to(self, documents: DataFrame) -> TermMatrix:
@@ -68,15 +68,20 @@ class TermMatrix:
 
         The length is the sum of all the document's values. Empty documents get zeros.
         """
-        probe = None if self.rows.fits else _entries(probe_of(documents), self.n_slots)
-        matched = self.rows.join(_entries(documents, self.n_slots), "left", probe)
-        sums = _array_of(
-            f"sum(value * {_weight(place)}) FILTER (WHERE {_has_weight(place)})"
-            for place in _places(self.n_slots)
-        )
-        return matched.groupBy(*carried_columns(documents), "block").agg(
-            sums.alias("sums"), F.zeroifnull(F.sum("value")).alias("length")
+        keys = [*carried_columns(documents), "block"]
+        entries = _entries(documents, self.n_slots)
+        if self.rows.fits:
+            return self._add_up(self.rows.join(entries, "left"), keys, "value")
+
+        # Common terms, which are most of any text, are summed where the documents lie. Only the
+        # tokens of rare terms travel to their weights and back, to be added to those sums.
+        split = self.rows.split(_entries(probe_of(documents), self.n_slots))
+        common = self._add_up(split.join_hot(entries, "left"), keys, "value")
+        as_entries = common.select(
+            *keys, F.lit(1.0).alias("value"), _full_mask(), F.col("sums").alias("weights"), "length"
         )
+        rare = self.rows.join_unskewed(split.cold_facts(entries)).drop("term").repartition(*keys)
+        return self._add_up(as_entries.unionByName(rare, allowMissingColumns=True), keys, "length")
 
     def product(self, documents: DataFrame) -> DataFrame:
         """Like `multiply`, with one row per document and exactly one of the ``sums`` per slot."""
@@ -85,9 +90,20 @@ class TermMatrix:
 
     def beside(self, blocks: DataFrame) -> DataFrame:
         """Add to the rows of `sum_by_term` their ``weights``, with a 0 for every missing one."""
-        dense = _array_of(f"if({_has_weight(at)}, {_weight(at)}, 0D)" for at in _places(self.n_slots))
+        dense = _array_of(
+            f"if({_has_weight(at)}, {_weight(at)}, 0D)" for at in _places(self.n_slots)
+        )
         return self.rows.join_unskewed(blocks, "left").withColumn("weights", dense).drop("mask")
 
+    def _add_up(self, matched: DataFrame, keys: Sequence[str], length: str) -> DataFrame:
+        sums = _array_of(
+            f"sum(value * {_weight(place)}) FILTER (WHERE {_has_weight(place)})"
+            for place in _places(self.n_slots)
+        )
+        return matched.groupBy(*keys).agg(
+            sums.alias("sums"), F.zeroifnull(F.sum(length)).alias("length")
+        )
+
 
 def sum_by_term(documents: DataFrame, n_slots: int) -> DataFrame:
     """The transposed product: per ``term`` and ``block``, the ``sums`` of value times ``vector``.
@@ -158,6 +174,10 @@ def _places(n_slots: int) -> range:
     return range(min(max(n_slots, 1), BLOCK_SIZE))
 
 
+def _full_mask() -> Column:
+    return F.lit(-1).cast("bigint").alias("mask")
+
+
 def _has_weight(place: int) -> str:
     return f"(mask & shiftleft(1L, {place})) != 0"
 

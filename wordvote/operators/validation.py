@@ -6,7 +6,7 @@ scores with all of them in one plan.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from wordvote.operators.checkpoints import materialize
 from wordvote.operators.classification import UNSEEN_RULES, naive_bayes
 from wordvote.operators.corpus import labelled, whitespace_tokens, with_terms
 from wordvote.operators.evaluation import accuracy_by, is_right
-from wordvote.operators.lookup import Lookup, probe_of
+from wordvote.operators.lookup import Lookup, probe_of, rows_with_keys
 from wordvote.operators.model import Model, class_sizes, class_statistics, fit, over_classes
 from wordvote.operators.scorer import Scorer
 
@@ -29,7 +29,8 @@ PRIOR_KINDS = ("tokens", "documents")
 def cross_validate(corpus: DataFrame, n_folds: int = 5) -> DataFrame:
     """Per ``fold`` of ids: accuracy under a model of the other folds, and that model's V."""
     folded = labelled(corpus).withColumn("fold", F.pmod("doc_id", F.lit(n_folds)).cast("int"))
-    models = _fit_subsets(folded, "fold", {fold: F.col("fold") != fold for fold in range(n_folds)})
+    others = {fold: F.col("fold") != fold for fold in range(n_folds)}
+    models = _fit_subsets(folded, "fold", others, scores_the_rest=True)
     documents = with_terms(folded, "doc_id", "label", "fold")
     predictions = naive_bayes(models).predict(documents, keep_unscored=True)
     return _with_vocab_size(accuracy_by(predictions, "fold"), models)
@@ -45,7 +46,9 @@ def learning_curve(
     documents = _for_each(with_terms(labelled(held_out), "doc_id", "label"), train_percent=percents)
     predictions = naive_bayes(models).predict(documents, keep_unscored=True)
     accuracy = accuracy_by(_with_settings(predictions, train_percent=percents), "train_percent")
-    sizes = _count_subsets(training, [], subsets).toDF("train_percent", "n_train")
+    sizes = _count_subsets(training, [], subsets).select(
+        _one_row_each({key: F.col(str(key)) for key in subsets}).alias("train_percent", "n_train")
+    )
     curve = _with_vocab_size(sizes, models).join(accuracy, "train_percent")
     return curve.select("train_percent", "n_train", "vocab_size", "n_docs", "n_right", "accuracy")
 
@@ -68,13 +71,16 @@ def smoothing_sweep(
         F.log(alpha / (F.col("n_tokens") + alpha * F.col("vocab_size"))).alias("slope"),
         (F.log(F.col("class_docs") / n_docs) - F.log("prior")).alias("to_document_prior"),
     )
-    weights = _for_each(model.term_counts, alpha=alphas).withColumn("weight", F.log1p(F.col("n") / alpha))
+    needed = rows_with_keys(model.term_counts, whitespace_tokens(held_out).select("term"))
+    weights = _for_each(needed, alpha=alphas).withColumn("weight", F.log1p(F.col("n") / alpha))
     documents = _for_each(with_terms(labelled(held_out), "doc_id", "label"), alpha=alphas)
     evidence = Scorer.build(classes, weights, by=["alpha"]).evidence(documents)
 
     scores = {"tokens": F.col("scores"), "documents": plus("scores", "classes.to_document_prior")}
     winners = {kind: best_label("classes.label", scores[kind]) for kind in PRIOR_KINDS}
-    predictions = evidence.select("alpha", "label", _one_row_each(winners).alias("prior_kind", "predicted"))
+    predictions = evidence.select(
+        "alpha", "label", _one_row_each(winners).alias("prior_kind", "predicted")
+    )
     settings = _with_settings(predictions, alpha=alphas, prior_kind=PRIOR_KINDS)
     return accuracy_by(settings, "alpha", "prior_kind")
 
@@ -87,7 +93,9 @@ def compare_scoring_modes(corpus: DataFrame, model: Model) -> DataFrame:
     )
     documents = reduce(DataFrame.unionByName, tokenized)
     per_rule = (
-        naive_bayes(model, rule).predict(documents, keep_unscored=True).withColumn("unseen", F.lit(rule))
+        naive_bayes(model, rule).predict(documents, keep_unscored=True).withColumn(
+            "unseen", F.lit(rule)
+        )
         for rule in UNSEEN_RULES
     )
     is_default = (F.col("unseen") == "laplace") & (F.col("tokenizer") == "whitespace")
@@ -118,12 +126,16 @@ def leave_one_out(corpus: DataFrame) -> DataFrame:
     that class's size, N, and V by the terms that no other document has; each is corrected for.
     """
     model = fit(corpus)
-    documents = materialize(with_terms(labelled(corpus), "doc_id", "label", tokenizer=term_frequencies))
+    documents = materialize(
+        with_terms(labelled(corpus), "doc_id", "label", tokenizer=term_frequencies)
+    )
 
     def entries(rows: DataFrame) -> DataFrame:
         return rows.select("doc_id", "label", F.inline("terms"))
 
-    counts = Lookup.of(model.term_counts.withColumn("term_total", over_classes("n")), "label", "term")
+    counts = Lookup.of(
+        model.term_counts.withColumn("term_total", over_classes("n")), "label", "term"
+    )
     corrections = (
         counts.join(entries(documents), probe=entries(probe_of(documents)))
         .groupBy("doc_id")
@@ -146,21 +158,45 @@ def leave_one_out(corpus: DataFrame) -> DataFrame:
         return F.when(n_tokens > 0, F.log(prior) + weights - length * F.log(denominator))
 
     scored = evidence.withColumn("scores", F.zip_with("classes", "sums", score))
-    predictions = scored.select("doc_id", "label", best_label("classes.label", "scores").alias("predicted"))
+    predictions = scored.select(
+        "doc_id", "label", best_label("classes.label", "scores").alias("predicted")
+    )
     return predictions.withColumn("suspect", ~is_right())
 
 
-def _fit_subsets(corpus: DataFrame, name: str, subsets: Mapping[int, Column]) -> Model:
-    """A family of models, each trained on the documents that meet its condition."""
-    counts = _count_subsets(whitespace_tokens(corpus), ["label", "term"], subsets)
-    return Model.from_counts(counts.toDF("label", "term", name, "n").where("n > 0"), by=[name])
+def _fit_subsets(
+    corpus: DataFrame, name: str, subsets: Mapping[int, Column], scores_the_rest: bool = False
+) -> Model:
+    """A family of models, each trained on the documents that meet its condition.
+
+    A model that only ``scores_the_rest`` of the corpus keeps only the counts of terms found there.
+    """
+    wide = materialize(_count_subsets(whitespace_tokens(corpus), ["label", "term"], subsets))
+
+    def per_model(table: DataFrame, keys: list[str], count: Callable[[str], Column]) -> DataFrame:
+        counts = table.select(*keys, *(count(str(key)).alias(str(key)) for key in subsets))
+        each = _one_row_each({key: F.col(str(key)) for key in subsets})
+        return counts.select(*keys, each.alias(name, "n")).where(F.col("n") > 0)
+
+    def summed_by(key: str) -> DataFrame:
+        sums = wide.groupBy(key).agg(*(F.sum(str(each)).alias(str(each)) for each in subsets))
+        return per_model(sums, [key], F.col)
+
+    def if_in_the_rest(subset: str) -> Column:
+        return F.when(over_classes(subset) < over_classes("n"), F.col(subset))
+
+    return Model(
+        per_model(wide, ["label", "term"], if_in_the_rest if scores_the_rest else F.col),
+        summed_by("label").withColumnRenamed("n", "n_tokens"),
+        summed_by("term").drop("n"),
+        by=(name,),
+    )
 
 
-def _count_subsets(rows: DataFrame, group: Sequence[str], subsets: Mapping[int, Column]) -> DataFrame:
-    """Per group and subset, the rows in it. Rows are counted side by side, never copied."""
-    counts = {f"n_{key}": F.count_if(condition) for key, condition in subsets.items()}
-    wide = rows.groupBy(*group).agg(*(count.alias(name) for name, count in counts.items()))
-    return wide.select(*group, _one_row_each(dict(zip(subsets, map(F.col, counts)))))
+def _count_subsets(rows: DataFrame, group: list[str], subsets: Mapping[int, Column]) -> DataFrame:
+    """Per group: all rows ``n``, and those of each subset in a column named for its key."""
+    counts = (F.count_if(condition).alias(str(key)) for key, condition in subsets.items())
+    return rows.groupBy(*group).agg(F.count("*").alias("n"), *counts)
 
 
 def _with_vocab_size(frame: DataFrame, models: Model) -> DataFrame:

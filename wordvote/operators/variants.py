@@ -21,8 +21,8 @@ from wordvote.functions.text import (
     split_on_whitespace,
     words_and_pairs,
 )
-from wordvote.operators.checkpoints import materialize, measure, with_row_ids
-from wordvote.operators.classification import naive_bayes, one_row_per_class
+from wordvote.operators.checkpoints import materialize, measure
+from wordvote.operators.classification import naive_bayes, one_row_per_class, score_named_records
 from wordvote.operators.corpus import labelled, with_terms
 from wordvote.operators.inspection import rank_by_chi_square
 from wordvote.operators.lookup import rows_with_keys
@@ -95,7 +95,9 @@ def classify_complement(training: DataFrame, documents: DataFrame) -> DataFrame:
     term_total = over_classes("n")
     scorer = Scorer.build(
         classes,
-        model.term_counts.withColumn("weight", F.log1p(term_total) - F.log1p(term_total - F.col("n"))),
+        model.term_counts.withColumn(
+            "weight", F.log1p(term_total) - F.log1p(term_total - F.col("n"))
+        ),
         per_term=model.term_counts.groupBy("term").agg(
             F.lit(1.0).alias("mass"), (-F.log1p(F.sum("n"))).alias("shared")
         ),
@@ -139,7 +141,9 @@ def classify_multi_label(training: DataFrame, documents: DataFrame) -> DataFrame
     In ``training`` (label, doc_name, text) a document is a distinct name and text, and carries
     every label it is filed under. A name with several texts takes the best of them for each class.
     """
-    filed = labelled(training).groupBy("doc_name", "text").agg(F.collect_set("label").alias("labels"))
+    filed = labelled(training).groupBy("doc_name", "text").agg(
+        F.collect_set("label").alias("labels")
+    )
     # The extra null label counts each document once, however many classes it carries.
     with_total = F.explode(F.array_append("labels", F.lit(None).cast("string")))
     tokens = filed.select(F.explode(split_on_whitespace("text")).alias("term"), "labels")
@@ -169,8 +173,7 @@ def classify_multi_label(training: DataFrame, documents: DataFrame) -> DataFrame
         counts.withColumn("weight", F.log1p("n") - F.log1p(in_the_rest) + F.log1p("term_total")),
         per_term=counts.where(F.isnull("label")).select("term", (-F.log1p("n")).alias("shared")),
     )
-    records = with_row_ids(documents.select("doc_name", "text"), "record_id")
-    odds = one_row_per_class(scorer.score(with_terms(records, "record_id", "doc_name")))
+    odds = one_row_per_class(score_named_records(documents, scorer))
     return (
         odds.where(F.col("score") > TIE_TOLERANCE)
         .groupBy("doc_name", F.col("candidate").alias("label"))

@@ -23,7 +23,7 @@ def number_vocabulary(terms: DataFrame) -> DataFrame:
 
 
 def term_vectors(corpus: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Per document: ascending ``term_ids``, their ``term_counts``, and ``n_unknown`` other tokens."""
+    """Per document: ascending ``term_ids``, their ``term_counts``, and ``n_unknown`` tokens."""
 
     def entries(documents: DataFrame) -> DataFrame:
         return documents.select("doc_id", F.inline_outer(term_frequencies("text")))

@@ -54,19 +54,25 @@ def approx_frequent_terms(spark: SparkSession, table_dir: str) -> DataFrame:
     return sketches.approx_frequent_terms(Tables(spark, table_dir)["train_docs"])
 
 
-def write_corpus_seq(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_corpus_seq(
+    spark: SparkSession, table_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The training corpus exported as a pack of SequenceFiles and read back."""
     documents = Tables(spark, table_dir)["train_docs"]
     return exchange.export_corpus(documents, output_dir or scratch_folder(spark)).records
 
 
-def document_term_vectors(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
+def document_term_vectors(
+    spark: SparkSession, table_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The test documents as sparse count vectors over the numbered training vocabulary."""
     tables, output = Tables(spark, table_dir), output_dir or scratch_folder(spark)
     return exchange.export_term_vectors(tables["train_docs"], tables["test_docs"], output)
 
 
-def apply_corpus_changes(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
+def apply_corpus_changes(
+    spark: SparkSession, table_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A stored copy of the training corpus with its change log applied."""
     tables, output = Tables(spark, table_dir), output_dir or scratch_folder(spark)
     return maintenance.apply_corpus_changes(tables["train_docs"], tables["corpus_changes"], output)

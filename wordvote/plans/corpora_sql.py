@@ -29,7 +29,8 @@ WITH records AS (
         if(text = '', 'empty_value', NULL),
         if(NOT regexp_full_match(text, '([a-zA-Z]+ )*'), 'unclean_value', NULL),
         if(count(*) OVER (PARTITION BY pack, record_key) > 1, 'repeated_key', NULL),
-        if(count(DISTINCT label) OVER (PARTITION BY pack, doc_name, colons > 0) > 1, 'shared_name', NULL)
+        if(count(DISTINCT label) OVER (PARTITION BY pack, doc_name, colons > 0) > 1, 'shared_name',
+            NULL)
     ] AS problems
     FROM records
 )
@@ -60,7 +61,8 @@ SELECT doc_id,
     coalesce(list(term_id ORDER BY term_id) FILTER (term_id IS NOT NULL), []) AS term_ids,
     coalesce(list(tf ORDER BY term_id) FILTER (term_id IS NOT NULL), []) AS term_counts,
     coalesce(sum(tf) FILTER (term_id IS NULL), 0)::BIGINT AS n_unknown
-FROM test_docs LEFT JOIN ({sql.frequencies(sql.TEST)}) USING (doc_id) LEFT JOIN numbered USING (term)
+FROM test_docs LEFT JOIN ({sql.frequencies(sql.TEST)}) USING (doc_id)
+LEFT JOIN numbered USING (term)
 GROUP BY doc_id"""
 
 APPLY_CORPUS_CHANGES = f"SELECT doc_id, label, text FROM ({sql.CHANGED_CORPUS})"

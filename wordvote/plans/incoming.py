@@ -14,13 +14,17 @@ from wordvote.sources.tables import Tables
 def unknown_term_rates(spark: SparkSession, table_dir: str) -> DataFrame:
     """How much of each day's and feed's text the model does not know: a sign to retrain."""
     tables = Tables(spark, table_dir)
-    return monitoring.unknown_term_rates(tables["incoming_docs"], training_terms(tables["train_docs"]))
+    return monitoring.unknown_term_rates(
+        tables["incoming_docs"], training_terms(tables["train_docs"])
+    )
 
 
 def review_queue(spark: SparkSession, table_dir: str) -> DataFrame:
     """The 25 unlabelled documents of each class that the classifier is least sure of."""
     tables = Tables(spark, table_dir)
-    return monitoring.review_queue(tables["incoming_docs"], tables["label_reviews"], trained_model(tables))
+    return monitoring.review_queue(
+        tables["incoming_docs"], tables["label_reviews"], trained_model(tables)
+    )
 
 
 def approx_margin_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:

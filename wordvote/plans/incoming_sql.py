@@ -18,7 +18,8 @@ WITH unreviewed AS (
     SELECT predicted, doc_id, round(margin, 6) AS margin FROM ({sql.predictions(sql.INCOMING)})
     WHERE doc_id NOT IN (SELECT doc_id FROM label_reviews WHERE label IS NOT NULL)
 )
-SELECT predicted, row_number() OVER (PARTITION BY predicted ORDER BY margin, doc_id)::INT AS queue_rank,
+SELECT predicted, row_number() OVER (PARTITION BY predicted ORDER BY margin,
+    doc_id)::INT AS queue_rank,
     doc_id, margin
 FROM unreviewed QUALIFY queue_rank <= 25"""
 
@@ -43,7 +44,10 @@ SELECT label, prior, if(share < 1e-12, 0, share) AS class_share FROM shares_20""
 
 def _adapted_scores(i: int) -> str:
     return sql.scores(
-        f"FROM counts_{i}", "FROM queue", "FROM terms", "ln((coalesce(n, 0) + 1) / (nc + (FROM all_terms)))"
+        f"FROM counts_{i}",
+        "FROM queue",
+        "FROM terms",
+        "ln((coalesce(n, 0) + 1) / (nc + (FROM all_terms)))",
     )
 
 

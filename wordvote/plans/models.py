@@ -86,17 +86,25 @@ def save_model(spark: SparkSession, table_dir: str, output_dir: str | None = Non
 def prune_model(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored counts saved without their rare terms, with the probabilities that then hold."""
     stored = Tables(spark, table_dir)["stored_counts"]
-    return model.term_likelihoods(maintenance.prune_model(stored, output_dir or scratch_folder(spark)))
+    return model.term_likelihoods(
+        maintenance.prune_model(stored, output_dir or scratch_folder(spark))
+    )
 
 
-def add_training_batch(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
+def add_training_batch(
+    spark: SparkSession, table_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored counts, saved as a model, after the training documents have been merged in."""
     tables, model_path = Tables(spark, table_dir), output_dir or scratch_folder(spark)
     save_counts(stored_term_counts(tables), model_path)
-    return maintenance.add_training_batch(model_path, tables["train_docs"], tables.path("train_docs"))
+    return maintenance.add_training_batch(
+        model_path, tables["train_docs"], tables.path("train_docs")
+    )
 
 
-def update_model_from_changes(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
+def update_model_from_changes(
+    spark: SparkSession, table_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The counts that move when a saved model follows the change log of its training corpus."""
     tables, model_path = Tables(spark, table_dir), output_dir or scratch_folder(spark)
     corpus = tables["train_docs"]

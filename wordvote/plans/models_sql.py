@@ -6,7 +6,8 @@ _MODEL = f"WITH model AS ({sql.counts()}), sizes AS ({sql.classes('FROM model')}
 
 CLASS_TERM_COUNTS = f"SELECT label, term, n FROM ({sql.counts()})"
 
-CLASS_TOTALS = "SELECT label, sum(n)::BIGINT AS n_tokens FROM stored_counts WHERE n > 0 GROUP BY ALL"
+CLASS_TOTALS = """
+SELECT label, sum(n)::BIGINT AS n_tokens FROM stored_counts WHERE n > 0 GROUP BY ALL"""
 
 VOCABULARY = "SELECT DISTINCT term FROM stored_counts WHERE n > 0"
 
@@ -35,14 +36,16 @@ CHI_SQUARE_TERMS = f"""
 WITH holders AS (
     SELECT label, term, count(*)::HUGEINT AS a FROM ({sql.frequencies(sql.TRAINING)}) GROUP BY ALL
 ), sizes AS (
-    SELECT label, count(*) AS class_docs, sum(count(*)) OVER () AS t FROM ({sql.TRAINING}) GROUP BY label
+    SELECT label, count(*) AS class_docs, sum(count(*)) OVER () AS t FROM ({sql.TRAINING})
+    GROUP BY label
 ), tables AS (
     SELECT label, term, t, a, sum(a) OVER (PARTITION BY term) - a AS b, class_docs - a AS c,
         t - a - b - c AS d
     FROM holders JOIN sizes USING (label)
 ), tied AS (
     SELECT label, term, a::BIGINT AS n_docs,
-        round(t * (a * d - b * c) * (a * d - b * c) / ((a + b) * (c + d) * (a + c) * (b + d)), 6) AS chi2
+        round(t * (a * d - b * c) * (a * d - b * c) / ((a + b) * (c + d) * (a + c) * (b + d)),
+            6) AS chi2
     FROM tables WHERE a * d > b * c
 )
 SELECT label, row_number() OVER (PARTITION BY label ORDER BY chi2 DESC, term)::INT AS term_rank,
@@ -56,7 +59,8 @@ CLASS_DIVERGENCE = f"""{_MODEL}, dense AS (
 ), pairs AS (
     SELECT one.label, other.label AS other_label, count(one.n + other.n) AS shared_terms,
         fsum(one.p * ln(one.p / other.p)) AS total
-    FROM dense one JOIN dense other ON one.term = other.term AND one.label <> other.label GROUP BY ALL
+    FROM dense one JOIN dense other ON one.term = other.term AND one.label <> other.label
+    GROUP BY ALL
 )
 SELECT label, other_label, shared_terms, if(total < 1e-9, 0, total) AS divergence FROM pairs"""
 

@@ -26,7 +26,9 @@ def classify_held_out_documents(spark: SparkSession, table_dir: str) -> DataFram
     """The language of every fifth prose document, by a model of the other four fifths."""
     corpus = Tables(spark, table_dir)["documents"].withColumnRenamed("lang", "label")
     is_held_out = F.col("doc_id") % HELD_OUT_ONE_IN == 0
-    predictions = classification.classify(corpus.where(is_held_out), fit(corpus.where(~is_held_out)))
+    predictions = classification.classify(
+        corpus.where(is_held_out), fit(corpus.where(~is_held_out))
+    )
     return predictions.select("doc_id", "predicted")
 
 
@@ -38,7 +40,9 @@ def classify_table(spark: SparkSession, table_dir: str, output_dir: str | None =
     ).predictions
 
 
-def classify_with_stored_model(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
+def classify_with_stored_model(
+    spark: SparkSession, table_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The class of every test document, by the counts of earlier training runs."""
     tables, output = Tables(spark, table_dir), output_dir or scratch_folder(spark)
     return jobs.classify_with_stored_model(
@@ -57,7 +61,9 @@ def best_class(spark: SparkSession, table_dir: str) -> DataFrame:
     return classification.best_class(score_documents(spark, table_dir))
 
 
-def write_predictions(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_predictions(
+    spark: SparkSession, table_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The test documents' classes, written as SequenceFiles from id to class and read back."""
     tables, output = Tables(spark, table_dir), output_dir or scratch_folder(spark)
     predictions = classification.classify(tables["test_docs"], trained_model(tables))
@@ -76,7 +82,9 @@ def explain_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
     return inspection.explain_predictions(tables["test_docs"], trained_model(tables))
 
 
-def rescore_after_changes(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
+def rescore_after_changes(
+    spark: SparkSession, table_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every test document's class before and after the training corpus follows its change log."""
     tables, output = Tables(spark, table_dir), output_dir or scratch_folder(spark)
     predictions = maintenance.rescore_after_changes(

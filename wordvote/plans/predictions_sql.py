@@ -64,7 +64,9 @@ LEFT JOIN ({sql.predictions(sql.TEST, sql.counts(sql.CHANGED_CORPUS))}) later US
 
 CLASSIFY_WITH_BIGRAMS = _best(
     sql.scores(
-        sql.counts(sql.TRAINING, _WORDS_AND_PAIRS), sql.TEST, sql.frequencies(sql.TEST, _WORDS_AND_PAIRS)
+        sql.counts(sql.TRAINING, _WORDS_AND_PAIRS),
+        sql.TEST,
+        sql.frequencies(sql.TEST, _WORDS_AND_PAIRS),
     )
 )
 
@@ -99,7 +101,8 @@ CLASSIFY_COMPLEMENT = _best(
         sql.counts(),
         sql.TEST,
         f"""FROM ({sql.frequencies(sql.TEST)})
-        JOIN (SELECT term, sum(n) AS everywhere FROM ({sql.counts()}) GROUP BY term) USING (term)""",
+        JOIN (SELECT term, sum(n) AS everywhere FROM ({sql.counts()}) GROUP BY term)
+            USING (term)""",
         log_likelihood="-ln((everywhere - coalesce(n, 0) + 1) / (total - nc + v))",
         log_prior="0",
     )
@@ -130,13 +133,16 @@ WITH holders AS (
 
 CLASSIFY_MULTI_LABEL = f"""
 WITH filed AS MATERIALIZED (
-    SELECT variant, pack, doc_name, text, list(DISTINCT label) AS label, row_number() OVER () AS doc_id
-    FROM ({sql.UNPACKED_RECORDS}) WHERE contains(record_key, ':') GROUP BY variant, pack, doc_name, text
+    SELECT variant, pack, doc_name, text, list(DISTINCT label) AS label,
+        row_number() OVER () AS doc_id
+    FROM ({sql.UNPACKED_RECORDS}) WHERE contains(record_key, ':')
+    GROUP BY variant, pack, doc_name, text
 ), training AS ({sql.frequencies("FROM filed WHERE pack = 'training'")}
 ), cells AS (
     SELECT variant, candidate, term, sum(if(candidate IN label, tf, 0)) AS n,
         sum(if(candidate IN label, 0, tf)) AS m
-    FROM training JOIN (SELECT DISTINCT variant, unnest(label) AS candidate FROM training) USING (variant)
+    FROM training JOIN (SELECT DISTINCT variant, unnest(label) AS candidate FROM training)
+        USING (variant)
     GROUP BY ALL
 ), sizes AS (
     SELECT variant, candidate, sum(n) AS p, sum(m) AS r, count(*) AS v FROM cells
@@ -146,7 +152,8 @@ WITH filed AS MATERIALIZED (
         tf * (ln((coalesce(n, 0) + 1) / (p + v)) - ln((coalesce(m, 0) + 1) / (r + v)))
     ), 0) AS score
     FROM filed JOIN sizes USING (variant)
-    LEFT JOIN ({sql.frequencies("FROM filed")}) USING (doc_id) LEFT JOIN cells USING (candidate, term)
+    LEFT JOIN ({sql.frequencies("FROM filed")}) USING (doc_id)
+    LEFT JOIN cells USING (candidate, term)
     WHERE pack = 'test' GROUP BY doc_name, doc_id, candidate, p, r
 )
 SELECT doc_name, candidate AS label, max(score) AS log_odds FROM odds

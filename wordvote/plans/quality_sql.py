@@ -22,7 +22,8 @@ WITH judged AS MATERIALIZED ({sql.judged(sql.LABELLED_TEST, _PREDICTIONS)}
     SELECT (SELECT count(*) FROM judged WHERE label = name AND is_right) AS tp,
         (SELECT count(*) FROM judged WHERE predicted = name AND NOT is_right) AS fp,
         (SELECT count(*) FROM judged WHERE label = name AND NOT is_right) AS fn
-    FROM (SELECT label AS name FROM judged UNION SELECT predicted FROM judged) WHERE name IS NOT NULL
+    FROM (SELECT label AS name FROM judged UNION SELECT predicted FROM judged)
+    WHERE name IS NOT NULL
 )
 SELECT count(*) AS n_docs, avg(is_right::INT) AS accuracy,
     (SELECT avg(tp / greatest(tp + fp, 1)) FROM outcomes) AS macro_precision,
@@ -57,7 +58,8 @@ REJECT_THRESHOLDS = f"""
 WITH swept AS (
     SELECT predicted, round(margin, 6) AS level, count(*) OVER from_here AS accepted,
         sum((predicted = label)::INT) OVER from_here AS hits, 100 * hits >= 95 * accepted AS is_good
-    FROM ({_PREDICTIONS}) WINDOW from_here AS (PARTITION BY predicted ORDER BY round(margin, 6) DESC)
+    FROM ({_PREDICTIONS}) WINDOW from_here AS (PARTITION BY predicted ORDER BY round(margin,
+        6) DESC)
 )
 SELECT predicted, count(*) AS n_docs, min(level) FILTER (is_good) AS min_margin,
     coalesce(arg_min(accepted, level) FILTER (is_good), 0) AS n_accepted,
@@ -74,7 +76,8 @@ FROM ({_JUDGED}) s GROUP BY variant"""
 
 LEAVE_ONE_OUT = f"""
 WITH terms AS MATERIALIZED (
-    SELECT *, count(*) OVER (PARTITION BY term) = 1 AS is_private FROM ({sql.frequencies(sql.TRAINING)})
+    SELECT *, count(*) OVER (PARTITION BY term) = 1 AS is_private
+    FROM ({sql.frequencies(sql.TRAINING)})
 ), trained AS MATERIALIZED ({sql.counts()}
 ), sizes AS (
     SELECT d.variant, doc_id, d.label, coalesce(sum(tf), 0) AS length,
@@ -82,7 +85,8 @@ WITH terms AS MATERIALIZED (
     FROM ({sql.TRAINING}) d LEFT JOIN terms USING (doc_id) GROUP BY ALL
 ), others AS (
     SELECT variant, doc_id, s.label, c.label AS candidate, (c.label = s.label)::INT AS own,
-        nc - own * length AS class_left, total - length AS total_left, v - private_terms AS terms_left
+        nc - own * length AS class_left, total - length AS total_left,
+            v - private_terms AS terms_left
     FROM sizes s JOIN ({sql.classes("FROM trained")}) c USING (variant) WHERE class_left > 0
 ), class_scores AS (
     SELECT o.variant, doc_id, o.label, candidate, any_value(ln(class_left / total_left)) + coalesce(
@@ -101,7 +105,8 @@ WITH settings AS (SELECT unnest([5, 10, 25, 50, 100]) AS variant
     JOIN settings s ON (doc_id % 100 + 100) % 100 < s.variant
 ), trained AS MATERIALIZED ({sql.counts("FROM subsets")}
 ), tested AS (
-    SELECT * REPLACE (unnest((SELECT list(variant) FROM settings)) AS variant) FROM ({sql.LABELLED_TEST})
+    SELECT * REPLACE (unnest((SELECT list(variant) FROM settings)) AS variant)
+    FROM ({sql.LABELLED_TEST})
 )
 SELECT variant AS train_percent,
     (SELECT count(*) FROM subsets WHERE subsets.variant = s.variant) AS n_train,
@@ -125,7 +130,8 @@ WITH settings AS (
 ), trained AS (
     SELECT * REPLACE (unnest((SELECT list(variant) FROM settings)) AS variant) FROM ({sql.counts()})
 ), tested AS (
-    SELECT * REPLACE (unnest((SELECT list(variant) FROM settings)) AS variant) FROM ({sql.LABELLED_TEST})
+    SELECT * REPLACE (unnest((SELECT list(variant) FROM settings)) AS variant)
+    FROM ({sql.LABELLED_TEST})
 )
 SELECT variant.alpha AS alpha, variant.prior_kind AS prior_kind, {_ACCURACY}
 FROM settings LEFT JOIN ({sql.judged("FROM tested", sql.winners(_SMOOTHED_SCORES))}) USING (variant)
@@ -163,7 +169,8 @@ WITH queue AS (SELECT doc_id, text, {sql.utc_day("queued_at")} AS queued_day FRO
     SELECT variant, doc_id, arg_max(label, (reviewed_at, review_id)) AS label, text
     FROM reviewed JOIN settings ON queued_day < variant AND review_day < variant GROUP BY ALL
 ), corpora AS (
-    SELECT unnest((SELECT list(variant) FROM settings)) AS variant, doc_id, label, text FROM train_docs
+    SELECT unnest((SELECT list(variant) FROM settings)) AS variant, doc_id, label, text
+    FROM train_docs
     UNION ALL FROM added
 ), trained AS MATERIALIZED ({sql.counts("FROM corpora")}
 ), tested AS (

@@ -41,7 +41,8 @@ FROM packed_records"""
 FILE_LINES = r"""
 WITH split AS (
     SELECT *, string_split(file_path, '/') AS segments,
-        [line FOR line IN regexp_split_to_array(content::VARCHAR, '\\x0[AD]') IF line <> ''] AS lines
+        [line FOR line IN regexp_split_to_array(content::VARCHAR, '\\x0[AD]')
+            IF line <> ''] AS lines
     FROM corpus_files
 )
 SELECT *, segments[1] AS pack, segments[2] AS label, segments[3] AS doc_name,
@@ -114,7 +115,8 @@ def scores(
 def with_posteriors(class_scores: str) -> str:
     """Scores with the document's ``top`` score and the candidate's ``posterior``."""
     return f"""
-    SELECT *, exp(score - top) / sum(exp(score - top)) OVER (PARTITION BY variant, doc_id) AS posterior
+    SELECT *, exp(score - top) / sum(exp(score - top)) OVER (PARTITION BY variant,
+        doc_id) AS posterior
     FROM (SELECT *, max(score) OVER (PARTITION BY variant, doc_id) AS top FROM ({class_scores}))"""
 
 

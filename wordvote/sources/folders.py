@@ -61,7 +61,9 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
                 }
 
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = (row for batch in batches for each in batch.to_pylist() for row in contents(each))
+            found = (
+                row for batch in batches for each in batch.to_pylist() for row in contents(each)
+            )
             while rows := list(islice(found, _NAMES_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(rows)
 
@@ -74,7 +76,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """The ``file_path`` and ``content`` of the listed files. A file that cannot be read is an error.
+    """The ``file_path`` and ``content`` of the listed files. An unreadable file is an error.
 
     Files are dealt out by their path, so a large class folder is read by many tasks.
     """

@@ -1,22 +1,24 @@
 """Two-column DataFrames to and from Hadoop SequenceFiles.
 
-Spark has no DataFrame source for this format, so this is the library's only use of RDDs.
+Spark has no DataFrame source for this format, only ``sequenceFile`` and ``saveAsSequenceFile`` on
+RDDs. Their Python versions pickle every record through a Python worker, which costs several times
+the job itself for small records. So the Scala versions are called, and records stay in the JVM.
+The arguments that Scala would fill in implicitly are spelled out in `_Codec`.
+
 Compression follows the Hadoop settings of the session.
 """
 
 from __future__ import annotations
 
+from typing import Any, NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordvote.sources.versions import resolve
 
-OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
-TEXT = "org.apache.hadoop.io.Text"
-INT_WRITABLE = "org.apache.hadoop.io.IntWritable"
 INT_MAX = 2**31 - 1
-
 FILE_FORMATS = ("parquet", "sequencefile")
 
 
@@ -28,24 +30,67 @@ def is_sequence_file(file_format: str) -> bool:
 
 
 def read_pairs(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a SequenceFile, every part of a folder of them, or every match of a glob."""
-    pairs = spark.sparkContext.sequenceFile(resolve(spark, path))
-    return spark.createDataFrame(pairs, schema, verifySchema=False)
+    """Read a SequenceFile, every part of a folder of them, or every match of a glob.
+
+    A string in ``schema`` is read from ``Text`` and an integer from ``IntWritable``.
+    """
+    fields = T.StructType.fromDDL(schema)
+    key, value = (_codec(spark, field.dataType) for field in fields)
+    pairs = spark._jsc.sc().sequenceFile(
+        resolve(spark, path),
+        spark.sparkContext.defaultParallelism,
+        key.class_tag,
+        value.class_tag,
+        key.reader,
+        value.reader,
+    )
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.tuple(key.encoder, value.encoder)
+    frame = DataFrame(spark._jsparkSession.createDataset(pairs, encoder).toDF(), spark)
+    return frame.toDF(*fields.names).to(fields)
 
 
 def write_pairs(pairs: DataFrame, folder: str) -> None:
     """Write a text key with a text or 32-bit integer value into a new folder, part by part."""
-    key, value = pairs.columns
-    is_count = isinstance(pairs.schema[value].dataType, T.IntegralType)
-    if is_count:
-        message = F.format_string("count %d of '%s' does not fit 32 bits; use Parquet", value, key)
-        checked = F.when(F.abs(value) > INT_MAX, F.raise_error(message)).otherwise(F.col(value))
-        pairs = pairs.select(key, checked.cast("int").alias(value))
-    pairs.rdd.map(tuple).saveAsNewAPIHadoopFile(
-        folder,
-        OUTPUT_FORMAT,
-        keyClass=TEXT,
-        valueClass=INT_WRITABLE if is_count else TEXT,
-        # Only the marker of the whole output says "complete", never that of one of its parts.
-        conf={"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"},
+    spark = pairs.sparkSession
+    if isinstance(pairs.schema[1].dataType, T.IntegralType):
+        pairs = _with_32_bit_counts(pairs)
+    key, value = (_codec(spark, field.dataType) for field in pairs.schema)
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.tuple(key.encoder, value.encoder)
+    spark._jvm.org.apache.spark.rdd.RDD.rddToSequenceFileRDDFunctions(
+        getattr(pairs._jdf, "as")(encoder).rdd(),
+        key.class_tag,
+        value.class_tag,
+        key.writer,
+        value.writer,
+    ).saveAsSequenceFile(folder, spark._jvm.scala.Option.empty())
+
+
+def _with_32_bit_counts(pairs: DataFrame) -> DataFrame:
+    key, count = pairs.columns
+    message = F.format_string("count %d of '%s' does not fit 32 bits; use Parquet", count, key)
+    fits = F.col(count).between(-INT_MAX - 1, INT_MAX)
+    return pairs.select(
+        key, F.when(fits, F.col(count).cast("int")).otherwise(F.raise_error(message))
     )
+
+
+class _Codec(NamedTuple):
+    """How Spark's Scala API holds a column's values and turns them from and into Writables."""
+
+    class_tag: Any
+    encoder: Any
+    reader: Any
+    writer: Any
+
+
+def _codec(spark: SparkSession, kind: T.DataType) -> _Codec:
+    api = spark._jvm.org.apache.spark
+    if isinstance(kind, T.IntegralType):
+        encoder = api.sql.Encoders.scalaInt()
+        reader = api.WritableConverter.intWritableConverterFn()
+        writer = api.WritableFactory.intWritableFactory()
+    else:
+        encoder = api.sql.Encoders.STRING()
+        reader = api.WritableConverter.stringWritableConverterFn()
+        writer = api.WritableFactory.stringWritableFactory()
+    return _Codec(encoder.clsTag(), encoder, reader, writer)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -52,6 +52,20 @@ def resolve(spark: SparkSession, path: str) -> str:
     return path
 
 
+def unused_folders(spark: SparkSession, path: str, in_use: Callable[[int], list[int]]) -> list[str]:
+    """The superseded and abandoned version folders of an output, for its owner to clear away.
+
+    ``in_use`` says which versions readers need, given the latest. A folder newer than the latest
+    is not listed, because a run may still be writing it.
+    """
+    versions = committed_versions(spark, path)
+    latest = max(versions, default=-1)
+    needed = {versions.get(number) for number in in_use(latest)} if versions else set()
+    names = map(_VERSION_NAME.fullmatch, storage.child_names(spark, path))
+    older = (f"{path.rstrip('/')}/{name[0]}" for name in names if name and int(name[1]) <= latest)
+    return [folder for folder in older if folder not in needed]
+
+
 def check_writable(spark: SparkSession, path: str, overwrite: bool) -> None:
     """Raise `FileExistsError` unless `publish` could write to the path."""
     if not _is_output(spark, path) and storage.child_names(spark, path):

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wordvote.sources.tables import SCHEMAS
 
+CHECKPOINT = "_checkpoint"
+
 # Unless the session says otherwise, state lives in RocksDB: it grows with the stream, and Spark's
 # default store would keep all of it on the executors' heaps.
 STATE_SETTINGS = {
@@ -21,7 +23,9 @@ STATE_SETTINGS = {
 }
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the schema of a standard table."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # Spark would otherwise ignore a file that is stamped a week earlier than the newest.
@@ -44,14 +48,18 @@ def without_repeats(stream: DataFrame, *keys: str) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, path: str, every: str | None
+) -> StreamingQuery:
     """Start a query whose checkpoint lies inside its output, so the two cannot get out of step."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
     try:
         for name in unset:
             spark.conf.set(name, STATE_SETTINGS[name])
-        return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()
+        return writer.option(
+            "checkpointLocation", f"{path}/{CHECKPOINT}"
+        ).trigger(**trigger).start()
     finally:
         for name in unset:
             spark.conf.unset(name)

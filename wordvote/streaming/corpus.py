@@ -85,7 +85,9 @@ def stream_corpus_changes(
         return {"documents": change_log.new_states(signed), "class_totals": moved}
 
     def step(batch: DataFrame) -> Additions:
-        revised = change_log.revisions(ledger.parts("documents"), without_text(change_log.as_states(batch)))
+        revised = change_log.revisions(
+            ledger.parts("documents"), without_text(change_log.as_states(batch))
+        )
         return {**additions(revised), "rejected": change_log.rejected_changes(batch)}
 
     ledger = Ledger(changes.sparkSession, path, CHANGING_CORPUS_TABLES)

@@ -14,9 +14,16 @@ from wordvote.operators.checkpoints import materialize
 from wordvote.operators.classification import classify
 from wordvote.operators.corpus import labelled, unpack_records, whitespace_tokens
 from wordvote.operators.lookup import rows_with_keys
-from wordvote.operators.model import Model, add_counts, class_totals, count_terms, signed_term_counts
+from wordvote.operators.model import (
+    Model,
+    add_counts,
+    class_totals,
+    count_terms,
+    signed_term_counts,
+)
 from wordvote.sources.models import MODEL_SCHEMAS
 from wordvote.sources.packs import TRAINING_PACK
+from wordvote.sources.tables import empty_table
 from wordvote.streaming.ledger import Additions, Ledger, Table, summed
 
 MODEL_TABLES = {
@@ -38,7 +45,11 @@ LIVE_TABLES = {
 def read_model(spark: SparkSession, path: str) -> Model:
     """The current model of any job of this module."""
     ledger = Ledger(spark, path, MODEL_TABLES)
-    return Model(ledger.read("term_counts"), ledger.read("class_totals"), ledger.read("vocabulary").select("term"))
+    return Model(
+        ledger.read("term_counts"),
+        ledger.read("class_totals"),
+        ledger.read("vocabulary").select("term"),
+    )
 
 
 def stream_train(records: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -58,7 +69,11 @@ def stream_learn_from_reviews(
 
 
 def stream_classify_while_learning(
-    documents: DataFrame, reviews: DataFrame, training: DataFrame, path: str, every: str | None = None
+    documents: DataFrame,
+    reviews: DataFrame,
+    training: DataFrame,
+    path: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Classify each new document with the newest model, which reviews keep updating.
 
@@ -93,7 +108,9 @@ def _documents_with_latest_label(documents: DataFrame, reviews: DataFrame) -> Da
     irrelevant, keeps one row of state per document, and folds a much-reviewed one map-side.
     """
     deliveries = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    verdicts = labelled(reviews).select("doc_id", F.struct("reviewed_at", "review_id", "label").alias("review"))
+    verdicts = labelled(reviews).select(
+        "doc_id", F.struct("reviewed_at", "review_id", "label").alias("review")
+    )
     latest = (
         deliveries.unionByName(verdicts, allowMissingColumns=True)
         .groupBy("doc_id")
@@ -107,7 +124,9 @@ def _learn(ledger: Ledger, batch: DataFrame) -> Additions:
     reviewed = labelled(batch)
     counted = rows_with_keys(ledger.parts("counted_under"), reviewed.select("doc_id"))
     wanted = reviewed.select("doc_id", "label", F.lit(1).alias("sign"))
-    moves = summed("doc_id", "label")(wanted.unionByName(counted.withColumn("sign", -F.col("sign"))))
+    moves = summed("doc_id", "label")(
+        wanted.unionByName(counted.withColumn("sign", -F.col("sign")))
+    )
     moves = materialize(moves)
     counts = signed_term_counts(moves.join(reviewed.select("doc_id", "text"), "doc_id"))
     return {**_model_additions(counts), "counted_under": moves}
@@ -125,7 +144,9 @@ def _model_additions(term_counts: DataFrame) -> Additions:
 def _with_vocab_growth(ledger: Ledger, additions: Additions) -> Additions:
     """Add by how much V changes, looking only at the terms whose totals move."""
     moved = materialize(additions["vocabulary"])
-    before = rows_with_keys(ledger.parts("vocabulary"), moved.select("term")).withColumn("before", F.col("n"))
+    before = rows_with_keys(ledger.parts("vocabulary"), moved.select("term")).withColumn(
+        "before", F.col("n")
+    )
     totals = before.unionByName(moved, allowMissingColumns=True).groupBy("term").agg(
         F.sum("before").alias("before"), F.sum("n").alias("after")
     )
@@ -135,11 +156,13 @@ def _with_vocab_growth(ledger: Ledger, additions: Additions) -> Additions:
 
 def _model_for(ledger: Ledger, documents: DataFrame) -> Model:
     """The current model with only the counts that some documents need; the rest is just scanned."""
-    counts = rows_with_keys(ledger.parts("term_counts"), whitespace_tokens(documents).select("term"))
+    counts = rows_with_keys(
+        ledger.parts("term_counts"), whitespace_tokens(documents).select("term")
+    )
     size = ledger.read("vocab_size").first()
     return Model(
         add_counts(counts),
         ledger.read("class_totals"),
-        ledger.read("vocabulary"),
-        known_vocab_size=size.vocab_size if size else 0,
+        empty_table(ledger.spark, MODEL_SCHEMAS["vocabulary"]),
+        unlisted_terms=size.vocab_size if size else 0,
     )

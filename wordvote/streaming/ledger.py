@@ -70,7 +70,9 @@ class Ledger:
     def parts(self, name: str, after: int = -1) -> DataFrame:
         """A table's rows before merging, which are cheaper to search for a few keys."""
         table = self.tables[name]
-        numbers = [self.version] if table.small else [n for n in live_versions(self.version) if n > after]
+        numbers = [self.version] if table.small else [
+            n for n in live_versions(self.version) if n > after
+        ]
         folders = [f"{self._folders[n]}/{name}" for n in numbers if n or n in self._folders]
         if not folders:
             return empty_table(self.spark, table.schema)
@@ -96,7 +98,9 @@ class Ledger:
             self._commit(batch_id + 1, step(adaptive))
 
         claim(self.spark, self.path)
-        return start(self.spark, stream.writeStream.outputMode("update").foreachBatch(take), self.path, every)
+        return start(
+            self.spark, stream.writeStream.outputMode("update").foreachBatch(take), self.path, every
+        )
 
     def _commit(self, number: int, additions: Additions) -> None:
         span = _span(number)

@@ -39,7 +39,9 @@ def _merge_accuracy(rows: DataFrame) -> DataFrame:
     return days.withColumn("accuracy", F.col("n_right") / F.col("n_reviews"))
 
 
-PREDICTION_TABLES = {"predictions": Table("doc_id bigint, feed string, predicted string, score double")}
+PREDICTION_TABLES = {
+    "predictions": Table("doc_id bigint, feed string, predicted string, score double")
+}
 CLASS_MIX_TABLES = {
     "daily_counts": Table(
         "event_day date, predicted string, n_docs bigint, n_late bigint",
@@ -56,12 +58,16 @@ ACCURACY_TABLES = {
     "predictions": Table("doc_id bigint, queued_at timestamp, predicted string"),
     "early_reviews": Table("doc_id bigint, label string, reviewed_at timestamp"),
     "daily_accuracy": Table(
-        "review_day date, n_reviews bigint, n_right bigint, accuracy double", _merge_accuracy, small=True
+        "review_day date, n_reviews bigint, n_right bigint, accuracy double",
+        _merge_accuracy,
+        small=True,
     ),
 }
 
 
-def stream_classify(documents: DataFrame, model: Model, path: str, every: str | None = None) -> StreamingQuery:
+def stream_classify(
+    documents: DataFrame, model: Model, path: str, every: str | None = None
+) -> StreamingQuery:
     """Write each document's class and score exactly once."""
     scorer = naive_bayes(model)
 
@@ -99,7 +105,9 @@ def stream_class_mix(
         "doc_id",
         "text",
         utc_day(F.coalesce("published_at", "queued_at")).alias("event_day"),
-        (seconds_between("published_at", "queued_at") > late_after.total_seconds()).alias("is_late"),
+        (
+            seconds_between("published_at", "queued_at") > late_after.total_seconds()
+        ).alias("is_late"),
     )
     ledger = Ledger(documents.sparkSession, path, CLASS_MIX_TABLES)
     return ledger.follow(without_repeats(dated, "doc_id"), step, every)
@@ -133,7 +141,9 @@ def stream_new_terms(
 
 def read_new_terms(spark: SparkSession, path: str, min_docs: int = 3) -> DataFrame:
     """The terms that `stream_new_terms` has found in at least ``min_docs`` documents."""
-    return Ledger(spark, path, NEW_TERM_TABLES).read("unknown_terms").where(F.col("n_docs") >= min_docs)
+    return Ledger(spark, path, NEW_TERM_TABLES).read("unknown_terms").where(
+        F.col("n_docs") >= min_docs
+    )
 
 
 def stream_review_accuracy(
@@ -155,7 +165,9 @@ def stream_review_accuracy(
 
     def step(batch: DataFrame) -> Additions:
         batch = materialize(batch)
-        predicted = _predict(scorer, batch.where(F.isnull("review_id")), "doc_id", "queued_at", keep_unscored=True)
+        predicted = _predict(
+            scorer, batch.where(F.isnull("review_id")), "doc_id", "queued_at", keep_unscored=True
+        )
         predictions = Lookup.of(predicted.select("doc_id", "queued_at", "predicted"), "doc_id")
         new_reviews = batch.where(F.isnotnull("review_id")).select(*review_columns)
 
@@ -187,6 +199,8 @@ def read_review_accuracy(spark: SparkSession, path: str) -> DataFrame:
     return Ledger(spark, path, ACCURACY_TABLES).read("daily_accuracy")
 
 
-def _predict(scorer: Scorer, batch: DataFrame, *columns: str, keep_unscored: bool = False) -> DataFrame:
+def _predict(
+    scorer: Scorer, batch: DataFrame, *columns: str, keep_unscored: bool = False
+) -> DataFrame:
     documents = with_terms(batch, *columns)
     return scorer.narrowed_to(documents).predict(documents, keep_unscored)
