@@ -116,6 +116,12 @@ def audit_tree(spark: SparkSession, root: str, output: str) -> None:
     write_table(audit_corpus_files(files), output, overwrite=True)
 
 
+@command
+def import_tree(spark: SparkSession, root: str, output: str, overwrite: bool = False) -> None:
+    """Turn a tree into one Parquet table, with the text left uncleaned."""
+    write_table(folders.read_corpus_dir(spark, root), output, overwrite)
+
+
 @command
 def import_packs(spark: SparkSession, packs: str, output: str, overwrite: bool = False) -> None:
     """Turn every pack of a folder into one Parquet table."""

@@ -16,8 +16,8 @@ TOKEN_SEPARATOR = r"[ \t\n\r\f]"
 # A non-empty line, and a line made wholly of ASCII letters. Only CR and LF end a line.
 LINE = r"[^\r\n]+"
 WORD_LINE = r"(?<![^\r\n])[a-zA-Z]++(?![^\r\n])"
-# Anything that `word_lines` cannot have written: a stray character or a misplaced space.
-NOT_WORD_LINES = r"[^a-zA-Z ]|\A |  |[^ ]\z"
+# What `word_lines` writes: words of ASCII letters, each followed by one space.
+CLEANED_TEXT = r"\A(?:[a-zA-Z]++ )*+\z"
 # A token and its space, repeated any number of times.
 RUN_OF_ONE_TOKEN = r"([^ ]++ )\1*+"
 
@@ -54,7 +54,7 @@ def count_word_lines(text: Column | str) -> Column:
 
 def is_cleaned(text: Column | str) -> Column:
     """Whether a text has the form that `word_lines` gives."""
-    return ~_or_empty(text).rlike(NOT_WORD_LINES)
+    return _or_empty(text).rlike(CLEANED_TEXT)
 
 
 def split_on_whitespace(text: Column | str) -> Column:
@@ -98,29 +98,44 @@ def words_and_pairs(text: Column | str) -> Column:
     return bind(split_on_whitespace(text), with_pairs)
 
 
+def bucket_of(word: Column, n_buckets: int) -> Column:
+    """The term that stands for a word's hash bucket: the CRC-32 of its bytes modulo the buckets."""
+    return (F.crc32(word.cast("binary")) % n_buckets).cast("string")
+
+
 def hashed_words(text: Column | str, n_buckets: int) -> Column:
-    """Every word replaced by its bucket number: the CRC-32 of its bytes modulo ``n_buckets``."""
-    return F.transform(
-        split_on_whitespace(text),
-        lambda word: (F.crc32(word.cast("binary")) % n_buckets).cast("string"),
-    )
+    """Every word replaced by its bucket."""
+    return F.transform(split_on_whitespace(text), lambda word: bucket_of(word, n_buckets))
 
 
-def term_frequencies(text: Column | str, value: Callable[[Column], Column] = lambda n: n) -> Column:
-    """A text's distinct terms with their occurrences, as ``array<struct<term, value>>``.
+def token_runs(text: Column | str) -> Column:
+    """One string per distinct term, which repeats the term and a space once per occurrence.
 
-    Measuring the runs of the sorted tokens within the row spares a shuffle of every token.
+    Finding the runs of the sorted tokens within the row spares a shuffle of every token.
     """
     in_order = F.concat_ws(" ", F.sort_array(split_on_whitespace(text)), F.lit(""))
-    return F.transform(
-        F.regexp_extract_all(in_order, F.lit(RUN_OF_ONE_TOKEN), 0),
-        lambda run: F.struct(
-            F.substring_index(run, " ", 1).alias("term"),
-            value((F.length(run) / F.instr(run, " ")).cast("bigint")).alias("value"),
-        ),
-    )
+    return F.regexp_extract_all(in_order, F.lit(RUN_OF_ONE_TOKEN), 0)
+
+
+def run_term(run: Column | str) -> Column:
+    """The term of one of the `token_runs`."""
+    return F.substring_index(run, " ", 1)
+
+
+def run_length(run: Column | str) -> Column:
+    """The occurrences in one of the `token_runs`."""
+    return (F.length(run) / F.instr(run, " ")).cast("bigint")
+
+
+def term_frequencies(text: Column | str) -> Column:
+    """A text's distinct terms with their occurrences, as ``array<struct<term, value>>``."""
+    return F.transform(token_runs(text), lambda run: _entry(run, run_length(run)))
 
 
 def damped_frequencies(text: Column | str) -> Column:
     """Like `term_frequencies`, with ln(1 + occurrences) as the value."""
-    return term_frequencies(text, F.log1p)
+    return F.transform(token_runs(text), lambda run: _entry(run, F.log1p(run_length(run))))
+
+
+def _entry(run: Column, value: Column) -> Column:
+    return F.struct(run_term(run).alias("term"), value.alias("value"))

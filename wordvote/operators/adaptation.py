@@ -11,12 +11,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordvote.functions.arrays import constant_vector, plus, times
+from wordvote.functions.arrays import constant_vector, times
 from wordvote.functions.scores import posteriors
 from wordvote.operators.checkpoints import materialize, materialize_all, measure
 from wordvote.operators.classification import NEGLIGIBLE_PROBABILITY, classify, naive_bayes
 from wordvote.operators.corpus import whitespace_tokens, with_terms
-from wordvote.operators.lookup import Lookup, rows_with_keys
+from wordvote.operators.lookup import Lookup
 from wordvote.operators.model import (
     Model,
     add_counts,
@@ -24,10 +24,12 @@ from wordvote.operators.model import (
     class_totals,
     count_class_tokens,
     count_terms,
+    counts_needed_by,
     vocabulary,
 )
+from wordvote.operators.row_sums import sum_over_rows
 from wordvote.operators.scorer import Scorer, assign_slots
-from wordvote.operators.term_matrix import TermMatrix, sum_by_term, sum_vectors
+from wordvote.operators.term_matrix import TermMatrix, sum_by_term
 
 
 def em_with_unlabelled(model: Model, unlabelled: DataFrame, iterations: int = 5) -> DataFrame:
@@ -90,9 +92,7 @@ def self_training(
     """
     waiting = materialize(unlabelled.select("doc_id", "text"))
     # Only the counts of these documents' terms can matter or change; the rest is two constants.
-    counts = materialize(
-        rows_with_keys(model.term_counts, whitespace_tokens(waiting).select("term"))
-    )
+    counts = materialize(counts_needed_by(waiting, model.term_counts))
     totals = materialize(model.class_totals)
     unlisted = model.stats["vocab_size"] - vocabulary(counts).count()
 
@@ -131,11 +131,14 @@ def estimate_class_shares(model: Model, unlabelled: DataFrame, iterations: int =
     in_order = F.sort_array(F.collect_list(F.struct("slot", "prior")))["prior"]
     shares = priors = np.array(classes.agg(in_order).first()[0])
 
-    for _ in range(iterations if size["n_docs"] and len(priors) else 0):
+    def reweighted_posteriors(scores: np.ndarray) -> np.ndarray:
         with np.errstate(divide="ignore"):
-            shift = constant_vector(np.log(shares / priors))
-        shifted = scored.select(plus("scores", shift).alias("scores"))
-        shares = sum_vectors(shifted, posteriors("scores"), len(priors)) / size["n_docs"]
+            shifted = scores + np.log(shares / priors)
+        odds = np.exp(shifted - shifted.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    for _ in range(iterations if size["n_docs"] and len(priors) else 0):
+        shares = sum_over_rows(scored, reweighted_posteriors, len(priors)) / size["n_docs"]
 
     reported = constant_vector(np.where(shares < NEGLIGIBLE_PROBABILITY, 0.0, shares))
     return classes.select(

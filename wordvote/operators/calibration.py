@@ -10,15 +10,16 @@ import math
 from collections.abc import Callable
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordvote.functions.arrays import array_sum, dot
-from wordvote.functions.scores import gaps, leads, to_six_places
+from wordvote.functions.scores import leads, to_six_places
 from wordvote.operators.checkpoints import measure
 from wordvote.operators.classification import one_row_per_class
 from wordvote.operators.evaluation import is_right
 from wordvote.operators.ranking import running_totals
+from wordvote.operators.row_sums import sum_over_rows
 
 # A slope of the loss this small is floating-point noise.
 _FLAT = 1e-13
@@ -107,19 +108,28 @@ def fit_temperature(scored: DataFrame, highest: float = 1000.0) -> DataFrame:
     each step of the search is one aggregate over them.
     """
     own = (F.array_position("labels", F.col("label")) - 1).cast("int")
-    gapped = scored.where(own >= 0).select(own.alias("own"), gaps("scores").alias("gaps"))
     rows, size = measure(
-        gapped.select(
-            F.get("gaps", "own").alias("own_gap"),
-            # Without the winner's own 0, `log1p` keeps a loss that is far below 1e-16.
-            F.slice(F.sort_array("gaps", asc=False), 2, F.size("gaps")).alias("gaps"),
-        ),
-        n_docs=F.count("*"),
+        scored.where(own >= 0).select(own.alias("own"), "scores"), n_docs=F.count("*")
     )
+
+    def loss_at(sharpness: float) -> _Loss:
+        def losses(own: np.ndarray, scores: np.ndarray) -> np.ndarray:
+            each, best = np.arange(len(scores)), scores.argmax(axis=1)
+            gaps = scores - scores[each, best, None]
+            # Without the winner's own odds of 1, `log1p` keeps a loss that is far below 1e-16.
+            odds = np.exp(sharpness * gaps)
+            odds[each, best] = 0
+            others, own_gap = odds.sum(axis=1), gaps[each, own]
+            mean, square = ((odds * gaps**power).sum(axis=1) / (1 + others) for power in (1, 2))
+            loss = np.log1p(others) - sharpness * own_gap
+            return np.column_stack([loss, mean - own_gap, square - mean**2])
+
+        return _Loss(sharpness, *(sum_over_rows(rows, losses, 3) / size["n_docs"]).tolist())
+
     result = dict.fromkeys(("temperature", "loss_before", "loss_after"))
     if size["n_docs"]:
-        before = _loss_at(rows, 1.0)
-        best = _minimize(lambda sharpness: _loss_at(rows, sharpness), 1 / highest, before)
+        before = loss_at(1.0)
+        best = _minimize(loss_at, 1 / highest, before)
         result.update(
             temperature=1 / best.sharpness,
             loss_before=before.value,
@@ -131,23 +141,6 @@ def fit_temperature(scored: DataFrame, highest: float = 1000.0) -> DataFrame:
     )
 
 
-def _loss_at(rows: DataFrame, sharpness: float) -> _Loss:
-    with_odds = rows.withColumn("odds", F.transform("gaps", lambda gap: F.exp(gap * sharpness)))
-    sums = with_odds.select(
-        "own_gap",
-        array_sum("odds").alias("others"),
-        dot("odds", "gaps").alias("first"),
-        dot("odds", F.transform("gaps", lambda gap: gap * gap)).alias("second"),
-    )
-    mean_gap, mean_square = (F.col(name) / (1 + F.col("others")) for name in ("first", "second"))
-    means = sums.agg(
-        F.avg(F.log1p("others") - sharpness * F.col("own_gap")),
-        F.avg(mean_gap - F.col("own_gap")),
-        F.avg(mean_square - mean_gap * mean_gap),
-    )
-    return _Loss(sharpness, *means.first())
-
-
 def _minimize(loss_at: Callable[[float], _Loss], lowest: float, sharpest: _Loss) -> _Loss:
     """Newton's method on a convex loss, halving the bracket whenever a step would leave it."""
     if sharpest.slope <= _FLAT:

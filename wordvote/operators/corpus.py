@@ -20,8 +20,11 @@ from wordvote.functions.keys import (
 from wordvote.functions.text import (
     Tokenizer,
     decode_utf8,
+    run_length,
+    run_term,
     split_on_spaces,
     split_on_whitespace,
+    token_runs,
     word_lines,
 )
 
@@ -95,3 +98,14 @@ def token_table(corpus: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """One row per token of any tokenizer; positions count from 1."""
     tokens = corpus.select("*", F.posexplode(tokenizer("text")).alias("token_pos", "term"))
     return tokens.withColumn("token_pos", F.col("token_pos") + 1).drop("text")
+
+
+def frequency_table(corpus: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per document and distinct ``term``, with its ``occurrences``.
+
+    With ``keep_empty``, a document without tokens gives one row of nulls.
+    """
+    explode = F.explode_outer if keep_empty else F.explode
+    runs = corpus.withColumn("text", explode(token_runs("text")))
+    counted = runs.withColumns({"term": run_term("text"), "occurrences": run_length("text")})
+    return counted.drop("text")

@@ -104,10 +104,12 @@ def bootstrap_macro_f1(
     drawn = seeded.mapInArrow(resample, "label string, predicted string, draws array<bigint>")
     # Sample 0 is the documents themselves.
     samples = drawn.select("label", "predicted", F.posexplode("draws").alias("sample", "n_docs"))
+    # Decimals add up alike in any order, so a second run agrees to the last digit.
+    macro_f1 = F.avg(F.col("f1").cast("decimal(20, 18)")).cast("double")
     per_sample = (
         _metrics_from_cells(samples.where(F.col("n_docs") > 0), by=["sample"])
         .groupBy("sample")
-        .agg(F.avg("f1").alias("f1"), F.sum(F.col("tp") + F.col("fn")).alias("n_docs"))
+        .agg(macro_f1.alias("f1"), F.sum(F.col("tp") + F.col("fn")).alias("n_docs"))
     )
     is_original = F.col("sample") == 0
     resampled_f1 = F.when(~is_original, F.col("f1"))

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.functions.scores import best_positions, to_six_places
-from wordvote.functions.text import distinct_words, term_frequencies
+from wordvote.functions.text import distinct_words
 from wordvote.operators.classification import naive_bayes, one_row_per_class
-from wordvote.operators.corpus import with_terms
+from wordvote.operators.corpus import frequency_table, with_terms
 from wordvote.operators.lookup import Lookup, probe_of
 from wordvote.operators.model import Model, class_sizes, class_statistics, count_terms, over_classes
 from wordvote.operators.ranking import top_per_group
@@ -35,11 +35,6 @@ def distinctive_terms(model: Model, count: int = 20) -> DataFrame:
 def chi_square_terms(corpus: DataFrame, count: int = 100) -> DataFrame:
     """Each class's terms whose presence in a document is most strongly tied to it."""
     holders = count_terms(corpus, distinct_words).withColumnRenamed("n", "n_docs")
-    return rank_by_chi_square(holders, corpus, count)
-
-
-def rank_by_chi_square(holders: DataFrame, corpus: DataFrame, count: int) -> DataFrame:
-    """`chi_square_terms` from a table of how many documents (``n_docs``) of a class hold a term."""
     sizes, all_docs = class_sizes(corpus)
     cells = sizes.join(holders.withColumn("term_docs", over_classes("n_docs")))
 
@@ -120,16 +115,14 @@ def explain_predictions(corpus: DataFrame, model: Model, count: int = 3) -> Data
     cells = per_term.agg(F.collect_list(F.struct("label", "n")).alias("cells"))
     counts = Lookup.of(cells.select("term", "cells.label", "cells.n"), "term")
 
-    def entries(documents: DataFrame) -> DataFrame:
-        return documents.select("*", F.inline(term_frequencies("text"))).drop("text")
-
     def log_likelihood(place: str) -> Column:
         position = F.array_position("label", F.col(f"{place}.label")).cast("int") - 1
         return F.log1p(F.zeroifnull(F.get("n", position))) + F.col(f"{place}.slope")
 
     texts = corpus.select("doc_id", "text")
-    terms = counts.join(entries(contests.join_unskewed(texts)), "left", entries(probe_of(texts)))
-    weight = F.col("value") * (log_likelihood("first") - log_likelihood("second"))
+    contested = frequency_table(contests.join_unskewed(texts))
+    terms = counts.join(contested, "left", frequency_table(probe_of(texts)))
+    weight = F.col("occurrences") * (log_likelihood("first") - log_likelihood("second"))
     weighted = terms.select(
         "doc_id",
         F.col("first.label").alias("predicted"),

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,8 +132,16 @@ def probe_of(frame: DataFrame) -> DataFrame:
 
 
 def rows_with_keys(frame: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of a keyed table that match a row of ``wanted``; a plain scan if those are few."""
-    return Lookup.of(wanted.distinct(), *wanted.columns).join_unskewed(frame, "semi")
+    """The rows of a keyed table that match a row of ``wanted``; a plain scan if those are few.
+
+    The scan is also given the range of the first key, so where ids grow with time, a lookup of
+    recent ones skips the Parquet files of the past.
+    """
+    key, seen = wanted.columns[0], Observation()
+    distinct = wanted.distinct().observe(seen, F.min(key).alias("low"), F.max(key).alias("high"))
+    keys = Lookup.of(distinct, *wanted.columns)
+    in_range = F.col(key).between(F.lit(seen.get["low"]), F.lit(seen.get["high"]))
+    return keys.join_unskewed(frame.where(in_range), "semi")
 
 
 def _row_bytes(frame: DataFrame, names: Sequence[str]) -> Column:

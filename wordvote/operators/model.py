@@ -14,10 +14,10 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordvote.functions.text import Tokenizer, count_tokens, split_on_whitespace, term_frequencies
+from wordvote.functions.text import Tokenizer, count_tokens, split_on_whitespace
 from wordvote.operators.checkpoints import materialize
 from wordvote.operators.corpus import labelled, token_table
-from wordvote.operators.lookup import Lookup
+from wordvote.operators.lookup import Lookup, rows_with_keys
 
 
 @dataclass(frozen=True)
@@ -68,16 +68,6 @@ def class_term_counts(tokens: DataFrame) -> DataFrame:
     return labelled(tokens).groupBy("label", "term").agg(F.count("*").alias("n"))
 
 
-def document_counts(corpus: DataFrame) -> DataFrame:
-    """Per class and term: ``n``, ``n_docs``, and ``damped``, the documents' summed ln(1 + n)."""
-    entries = labelled(corpus).select("label", F.inline(term_frequencies("text")))
-    return entries.groupBy("label", "term").agg(
-        F.sum("value").alias("n"),
-        F.count("*").alias("n_docs"),
-        F.sum(F.log1p("value")).alias("damped"),
-    )
-
-
 def class_sizes(corpus: DataFrame) -> tuple[Lookup, int]:
     """The documents of each class (label, class_docs) and of all classes, empty ones included."""
     sizes = Lookup.of(
@@ -102,6 +92,11 @@ def vocabulary(term_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return term_counts.select(*by, "term").distinct()
 
 
+def counts_needed_by(corpus: DataFrame, term_counts: DataFrame) -> DataFrame:
+    """The counts of the terms that occur in a corpus, which are all that scoring it looks up."""
+    return rows_with_keys(term_counts, token_table(corpus, split_on_whitespace).select("term"))
+
+
 def over_classes(column: str) -> Column:
     """On a table with one row per class and term, the sum of a column over the row's term."""
     return F.sum(column).over(Window.partitionBy("term"))

@@ -1,0 +1,39 @@
+"""Sums of dense arithmetic over rows, for fits that pass over the same scores many times.
+
+Spark interprets lambdas over arrays element by element. NumPy on Arrow batches is tens of times
+faster, which matters where that arithmetic is all that a pass does.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def sum_over_rows(frame: DataFrame, function: Callable[..., np.ndarray], size: int) -> np.ndarray:
+    """The sum over all rows of ``size`` numbers that ``function`` makes of each.
+
+    ``function`` runs in the tasks. It is given each column of a batch as an array, a matrix for an
+    array column, and returns a matrix with one row per input row. It must not name anything of this
+    package, so that executors need no install.
+    """
+
+    def as_numpy(column: pa.Array) -> np.ndarray:
+        if pa.types.is_nested(column.type):
+            return column.flatten().to_numpy().reshape(len(column), -1)
+        return column.to_numpy()
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in filter(len, batches):
+            total += function(*map(as_numpy, batch.columns)).sum(axis=0)
+        yield pa.record_batch({"place": np.arange(size), "value": total})
+
+    sums = frame.mapInArrow(task, "place bigint, value double").groupBy("place").sum("value")
+    total = np.zeros(size)
+    for place, value in sums.collect():
+        total[place] = value
+    return total

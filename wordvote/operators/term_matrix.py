@@ -17,7 +17,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,16 +41,17 @@ class TermMatrix:
     def from_cells(cls, cells: DataFrame, n_slots: int, by: Sequence[str] = ()) -> TermMatrix:
         """Pack rows of ``term``, ``slot`` and ``weight``; one matrix per value of ``by``."""
         keys = [*by, "term", "block"]
-        # Shuffling first spares the building of partial lists, which would be no smaller.
-        rows = (
-            cells.withColumn("block", block_of("slot"))
-            .repartition(*keys)
-            .groupBy(*keys)
-            .agg(
-                F.expr(f"bit_or(shiftleft(1L, int(slot % {BLOCK_SIZE})))").alias("mask"),
-                F.sort_array(F.collect_list(F.struct("slot", "weight")))["weight"].alias("weights"),
-            )
+        # A window sorts once; grouping with `collect_list` would sort twice and then every list.
+        in_order = Window.partitionBy(*keys).orderBy("slot")
+        whole_row = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        mask = F.expr(f"bit_or(shiftleft(1L, int(slot % {BLOCK_SIZE})))")
+        packed = cells.withColumn("block", block_of("slot")).select(
+            *keys,
+            mask.over(whole_row).alias("mask"),
+            F.collect_list("weight").over(whole_row).alias("weights"),
+            F.row_number().over(in_order).alias("cell"),
         )
+        rows = packed.where(F.col("cell") == 1).drop("cell")
         return cls(Lookup.of(rows, *keys), n_slots)
 
     @classmethod

@@ -7,6 +7,7 @@ scores with all of them in one plan.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,15 @@ from wordvote.operators.checkpoints import materialize
 from wordvote.operators.classification import UNSEEN_RULES, naive_bayes
 from wordvote.operators.corpus import labelled, whitespace_tokens, with_terms
 from wordvote.operators.evaluation import accuracy_by, is_right
-from wordvote.operators.lookup import Lookup, probe_of, rows_with_keys
-from wordvote.operators.model import Model, class_sizes, class_statistics, fit, over_classes
+from wordvote.operators.lookup import Lookup, probe_of
+from wordvote.operators.model import (
+    Model,
+    class_sizes,
+    class_statistics,
+    counts_needed_by,
+    fit,
+    over_classes,
+)
 from wordvote.operators.scorer import Scorer
 
 PRIOR_KINDS = ("tokens", "documents")
@@ -43,6 +51,7 @@ def learning_curve(
     training = labelled(training)
     subsets = {percent: F.pmod("doc_id", F.lit(100)) < percent for percent in percents}
     models = _fit_subsets(training, "train_percent", subsets)
+    models = replace(models, term_counts=counts_needed_by(held_out, models.term_counts))
     documents = _for_each(with_terms(labelled(held_out), "doc_id", "label"), train_percent=percents)
     predictions = naive_bayes(models).predict(documents, keep_unscored=True)
     accuracy = accuracy_by(_with_settings(predictions, train_percent=percents), "train_percent")
@@ -71,7 +80,7 @@ def smoothing_sweep(
         F.log(alpha / (F.col("n_tokens") + alpha * F.col("vocab_size"))).alias("slope"),
         (F.log(F.col("class_docs") / n_docs) - F.log("prior")).alias("to_document_prior"),
     )
-    needed = rows_with_keys(model.term_counts, whitespace_tokens(held_out).select("term"))
+    needed = counts_needed_by(held_out, model.term_counts)
     weights = _for_each(needed, alpha=alphas).withColumn("weight", F.log1p(F.col("n") / alpha))
     documents = _for_each(with_terms(labelled(held_out), "doc_id", "label"), alpha=alphas)
     evidence = Scorer.build(classes, weights, by=["alpha"]).evidence(documents)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wordvote.functions.scores import TIE_TOLERANCE
 from wordvote.functions.text import (
-    Tokenizer,
+    bucket_of,
     damped_frequencies,
     distinct_words,
     hashed_words,
@@ -23,16 +23,16 @@ from wordvote.functions.text import (
 )
 from wordvote.operators.checkpoints import materialize, measure
 from wordvote.operators.classification import naive_bayes, one_row_per_class, score_named_records
-from wordvote.operators.corpus import labelled, with_terms
-from wordvote.operators.inspection import rank_by_chi_square
-from wordvote.operators.lookup import rows_with_keys
+from wordvote.operators.corpus import frequency_table, labelled, whitespace_tokens, with_terms
+from wordvote.operators.inspection import chi_square_terms
+from wordvote.operators.lookup import Lookup
 from wordvote.operators.model import (
     Model,
     class_sizes,
     class_statistics,
+    class_term_counts,
     class_totals,
     count_terms,
-    document_counts,
     fit,
     over_classes,
     vocabulary,
@@ -42,27 +42,31 @@ from wordvote.operators.scorer import Scorer
 
 def classify_with_bigrams(training: DataFrame, documents: DataFrame) -> DataFrame:
     """Count each pair of neighbouring words as one more token, so that phrases matter."""
-    return _fit_and_predict(training, documents, words_and_pairs)
+    scorer = naive_bayes(fit(training, words_and_pairs))
+    return scorer.predict(with_terms(documents, "doc_id", tokenizer=words_and_pairs))
 
 
 def classify_hashed_terms(
     training: DataFrame, documents: DataFrame, n_buckets: int = 2**18
 ) -> DataFrame:
     """Fold the vocabulary into hash buckets, which bounds the model however the corpus grows."""
-    return _fit_and_predict(training, documents, partial(hashed_words, n_buckets=n_buckets))
+    tokens = whitespace_tokens(training).withColumn("term", bucket_of(F.col("term"), n_buckets))
+    scorer = naive_bayes(Model.from_counts(class_term_counts(tokens)))
+    buckets = partial(hashed_words, n_buckets=n_buckets)
+    return scorer.predict(with_terms(documents, "doc_id", tokenizer=buckets))
 
 
 def classify_selected_terms(
     training: DataFrame, documents: DataFrame, terms_per_class: int = 100
 ) -> DataFrame:
     """Use only the terms that chi-square selects for some class, as if no others existed."""
-    counts = materialize(document_counts(training).drop("damped"))
-    selected = rank_by_chi_square(counts, training, terms_per_class).select("term")
-    model = Model.from_counts(rows_with_keys(counts, selected))
+    chosen = chi_square_terms(training, terms_per_class)
+    selected = Lookup.of(vocabulary(chosen), "term")
+    model = Model.from_counts(class_term_counts(selected.join(whitespace_tokens(training), "semi")))
     scorer = Scorer.build(
         _multinomial_classes(model),
         model.term_counts.withColumn("weight", F.log1p("n")),
-        per_term=model.vocabulary.withColumn("mass", F.lit(1.0)),
+        per_term=selected.frame.withColumn("mass", F.lit(1.0)),
     )
     return scorer.predict(with_terms(documents, "doc_id"))
 
@@ -70,7 +74,12 @@ def classify_selected_terms(
 def classify_tfidf(training: DataFrame, documents: DataFrame) -> DataFrame:
     """Count a term as ln(1 + occurrences) * ln((D + 1) / df), in training and in scoring."""
     idf = F.log((labelled(training).count() + 1) / over_classes("n_docs"))
-    weighted = document_counts(training).withColumn("idf", idf)
+    weighted = (
+        frequency_table(labelled(training))
+        .groupBy("label", "term")
+        .agg(F.count("*").alias("n_docs"), F.sum(F.log1p("occurrences")).alias("damped"))
+        .withColumn("idf", idf)
+    )
     model = Model.from_counts(
         weighted.select("label", "term", "idf", (F.col("damped") * F.col("idf")).alias("n"))
     )
@@ -181,11 +190,6 @@ def classify_multi_label(training: DataFrame, documents: DataFrame) -> DataFrame
     )
 
 
-def _fit_and_predict(training: DataFrame, documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    scorer = naive_bayes(fit(training, tokenizer))
-    return scorer.predict(with_terms(documents, "doc_id", tokenizer=tokenizer))
-
-
 def _multinomial_classes(model: Model) -> DataFrame:
     return class_statistics(model).select(
         "label", F.log("prior").alias("bias"), (-F.log("denominator")).alias("slope")

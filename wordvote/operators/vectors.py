@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordvote.functions.text import term_frequencies
-from wordvote.operators.corpus import labelled, whitespace_tokens
+from wordvote.operators.corpus import frequency_table, labelled, whitespace_tokens
 from wordvote.operators.lookup import Lookup, probe_of
 from wordvote.operators.model import vocabulary
 from wordvote.operators.ranking import number_rows
@@ -24,19 +23,17 @@ def number_vocabulary(terms: DataFrame) -> DataFrame:
 
 def term_vectors(corpus: DataFrame, numbered: DataFrame) -> DataFrame:
     """Per document: ascending ``term_ids``, their ``term_counts``, and ``n_unknown`` tokens."""
-
-    def entries(documents: DataFrame) -> DataFrame:
-        return documents.select("doc_id", F.inline_outer(term_frequencies("text")))
-
-    matched = Lookup.of(numbered, "term").join(entries(corpus), "left", entries(probe_of(corpus)))
+    entries = frequency_table(corpus.select("doc_id", "text"), keep_empty=True)
+    matched = Lookup.of(numbered, "term").join(entries, "left", frequency_table(probe_of(corpus)))
     is_known = F.isnotnull("term_id")
+    pairs = F.collect_list(F.when(is_known, F.struct("term_id", "occurrences")))
     vectors = matched.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.when(is_known, F.struct("term_id", "value")))).alias("known"),
-        F.zeroifnull(F.sum(F.when(~is_known, F.col("value")))).alias("n_unknown"),
+        F.sort_array(pairs).alias("known"),
+        F.zeroifnull(F.sum(F.when(~is_known, F.col("occurrences")))).alias("n_unknown"),
     )
     return vectors.select(
         "doc_id",
         F.col("known.term_id").alias("term_ids"),
-        F.col("known.value").alias("term_counts"),
+        F.col("known.occurrences").alias("term_counts"),
         "n_unknown",
     )

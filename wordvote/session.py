@@ -13,7 +13,9 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.wordvote.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 2**20
+# By default a broadcast may take this many bytes, and at most this share of any heap.
+MAX_BROADCAST_BYTES = 256 * 2**20
+MAX_BROADCAST_HEAP_SHARE = 1 / 16
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -58,7 +60,12 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def broadcast_budget(spark: SparkSession) -> int:
     """The most bytes that one table may hold and still be sent to every executor."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if (chosen := spark.conf.get(BROADCAST_SETTING, None)) is not None:
+        return int(chosen)
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    if not spark._jsc.isLocal():
+        heap = min(heap, spark._jsc.sc().executorMemory() * 2**20)
+    return min(MAX_BROADCAST_BYTES, int(heap * MAX_BROADCAST_HEAP_SHARE))
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -12,13 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordvote.operators.checkpoints import materialize
 from wordvote.operators.classification import classify
-from wordvote.operators.corpus import labelled, unpack_records, whitespace_tokens
+from wordvote.operators.corpus import labelled, unpack_records
 from wordvote.operators.lookup import rows_with_keys
 from wordvote.operators.model import (
     Model,
     add_counts,
     class_totals,
     count_terms,
+    counts_needed_by,
     signed_term_counts,
 )
 from wordvote.sources.models import MODEL_SCHEMAS
@@ -156,9 +157,7 @@ def _with_vocab_growth(ledger: Ledger, additions: Additions) -> Additions:
 
 def _model_for(ledger: Ledger, documents: DataFrame) -> Model:
     """The current model with only the counts that some documents need; the rest is just scanned."""
-    counts = rows_with_keys(
-        ledger.parts("term_counts"), whitespace_tokens(documents).select("term")
-    )
+    counts = counts_needed_by(documents, ledger.parts("term_counts"))
     size = ledger.read("vocab_size").first()
     return Model(
         add_counts(counts),

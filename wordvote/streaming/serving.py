@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordvote.functions.dates import seconds_between, utc_day
-from wordvote.functions.text import term_frequencies
 from wordvote.operators.checkpoints import materialize
 from wordvote.operators.classification import naive_bayes
-from wordvote.operators.corpus import labelled, with_terms
+from wordvote.operators.corpus import frequency_table, labelled, with_terms
 from wordvote.operators.evaluation import is_right
 from wordvote.operators.lookup import Lookup, rows_with_keys
 from wordvote.operators.model import Model
@@ -126,8 +125,9 @@ def stream_new_terms(
 
     def step(batch: DataFrame) -> Additions:
         day = utc_day("queued_at")
-        sightings = batch.select(
-            F.inline(term_frequencies("text")).alias("term", "n_tokens"),
+        sightings = frequency_table(batch).select(
+            "term",
+            F.col("occurrences").alias("n_tokens"),
             F.lit(1).alias("n_docs"),
             day.alias("first_day"),
             day.alias("last_day"),
