@@ -66,9 +66,7 @@ def test_packing_again_replaces_every_pack(spark, tmp_path, place):
 
 def test_a_read_error_leaves_no_pack(spark, table, tmp_path, place, monkeypatch):
     root = samples.write_tree(tmp_path / "tree", {"test/farm/a": b"rye\n"})
-    listing = table(
-        [("test/farm/a", 4), ("training/farm/vanished", 4)], "file_path string, n_bytes bigint"
-    )
+    listing = table([("test/farm/a",), ("training/farm/vanished",)], "file_path string")
     monkeypatch.setattr(exchange, "list_documents", lambda *_: listing)
     with pytest.raises(Exception, match="vanished"):
         exchange.pack_corpus(spark, root, place("packs"))
@@ -172,11 +170,15 @@ def test_a_batch_is_added_once_and_never_by_half(spark, table, market_model, pla
     assert_model_of(wordvote.load_model(spark, place("model")), MARKET_TRAINING + monday + tuesday)
 
 
-def test_an_updated_model_equals_a_retrained_one(spark, table, market_model, place, stopped_at):
+@pytest.mark.parametrize("budget", [0, 10**8])
+def test_an_updated_model_equals_a_retrained_one(
+    spark, table, market_model, place, stopped_at, broadcast_budget, budget
+):
     def update(changes):
         log = table(changes, SCHEMAS["corpus_changes"])
         return maintenance.update_model_from_changes(place("model"), table(MARKET_TRAINING), log)
 
+    broadcast_budget(budget)
     wordvote.save_model(market_model, place("model"))
     stopped_at("model", update, CHANGES)
     assert_model_of(wordvote.load_model(spark, place("model")), MARKET_TRAINING)

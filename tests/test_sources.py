@@ -74,7 +74,7 @@ def test_a_tree_is_read_with_exact_names_and_contents(spark, tmp_path):
 def test_a_missing_root_or_file_is_an_error(spark, table, tmp_path):
     with pytest.raises(FileNotFoundError):
         wordvote.read_corpus_dir(spark, str(tmp_path / "nowhere"))
-    listing = table([("p/c/gone", 1)], "file_path string, n_bytes bigint")
+    listing = table([("p/c/gone",)], "file_path string")
     with pytest.raises(Exception, match="gone"):
         folders.read_files(listing, str(tmp_path)).collect()
 

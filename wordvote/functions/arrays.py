@@ -37,5 +37,6 @@ def times(values: Column | str, factor: Column | float) -> Column:
 
 
 def constant_vector(values: Iterable[float]) -> Column:
-    """A literal array of doubles, which may be infinite."""
-    return F.lit([float(value) for value in values]).cast("array<double>")
+    """A literal array of doubles, passed to the JVM in one call and without loss."""
+    items = ", ".join(f"'{float(value)!r}'" for value in values)
+    return F.expr(f"array({items})").cast("array<double>")

@@ -6,6 +6,8 @@ been applied. A stop therefore leaves the earlier version whole, and repeating a
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,12 @@ from wordvote.operators.model import (
     count_terms,
     drop_rare_terms,
     fit,
-    merge_counts,
+    move_counts,
     signed_term_counts,
     usable_counts,
 )
 from wordvote.sources import storage
-from wordvote.sources.models import MODEL_SCHEMAS, load_model, save_counts, write_model
+from wordvote.sources.models import MODEL_SCHEMAS, load_model, save_counts
 from wordvote.sources.tables import empty_table, read_table, write_table, write_tables
 from wordvote.sources.versions import committed_versions, publish, resolve
 
@@ -44,20 +46,16 @@ def add_training_batch(model_path: str, batch: DataFrame, batch_id: str) -> Data
     spark = batch.sparkSession
     history = _read_history(spark, model_path)
     if history["applied_batches"].where(F.col("batch_id") == batch_id).isEmpty():
-        merged = merge_counts(load_model(spark, model_path).term_counts, count_terms(batch))
+        model, _ = move_counts(load_model(spark, model_path), count_terms(batch))
         status = (
             F.when(F.col("n_before") == 0, "inserted")
-            .when(F.col("n_before") == F.col("n_after"), "unchanged")
+            .when(F.col("n_before") == F.col("n"), "unchanged")
             .otherwise("updated")
         )
-        counts = merged.select(
-            "label", "term", F.col("n_after").alias("n"), status.alias("merge_status")
-        )
+        model = replace(model, term_counts=model.term_counts.withColumn("merge_status", status))
         this_batch = spark.sql("SELECT :id AS batch_id", {"id": batch_id})
         history["applied_batches"] = history["applied_batches"].unionByName(this_batch)
-        with publish(spark, model_path, overwrite=True) as folder:
-            write_model(counts, folder)
-            write_tables(folder, **history)
+        _publish_model(model_path, model, **history)
     else:
         log.info("batch %s is already part of %s", batch_id, model_path)
     schema = f"{MODEL_SCHEMAS['term_counts']}, merge_status string"
@@ -78,17 +76,13 @@ def update_model_from_changes(model_path: str, corpus: DataFrame, changes: DataF
     if revised.isEmpty():
         return empty_table(spark, MOVED_COUNTS_SCHEMA)
 
-    stored = load_model(spark, model_path).term_counts
-    merged = materialize(merge_counts(stored, signed_term_counts(revised)))
+    model, moved = move_counts(load_model(spark, model_path), signed_term_counts(revised))
     history["applied_changes"] = change_log.latest_states(
         history["applied_changes"].unionByName(change_log.new_states(revised))
     )
-    with publish(spark, model_path, overwrite=True) as folder:
-        write_model(
-            usable_counts(merged.select("label", "term", F.col("n_after").alias("n"))), folder
-        )
-        write_tables(folder, moved_counts=merged.where("n_before != n_after"), **history)
-    return read_table(spark, f"{folder}/moved_counts", MOVED_COUNTS_SCHEMA)
+    moved = moved.select("label", "term", "n_before", F.col("n").alias("n_after"))
+    _publish_model(model_path, model, moved_counts=moved, **history)
+    return read_table(spark, f"{model_path}/moved_counts", MOVED_COUNTS_SCHEMA)
 
 
 def prune_model(
@@ -130,12 +124,23 @@ def rescore_after_changes(
     return write_table(rescored, predictions_path, overwrite=True)
 
 
+def _publish_model(path: str, model: Model, **others: DataFrame) -> None:
+    with publish(model.term_counts.sparkSession, path, overwrite=True) as folder:
+        write_tables(
+            folder,
+            term_counts=model.term_counts.drop("n_before"),
+            class_totals=model.class_totals,
+            vocabulary=model.vocabulary,
+            **others,
+        )
+
+
 def _read_history(spark: SparkSession, model_path: str) -> dict[str, DataFrame]:
     folder = resolve(spark, model_path)
-    present = storage.child_names(spark, folder)
-    return {
-        name: read_table(
-            spark, f"{folder}/{name}", schema
-        ) if name in present else empty_table(spark, schema)
-        for name, schema in HISTORY_SCHEMAS.items()
-    }
+
+    def read(name: str, schema: str) -> DataFrame:
+        if storage.exists(spark, f"{folder}/{name}"):
+            return read_table(spark, f"{folder}/{name}", schema)
+        return empty_table(spark, schema)
+
+    return {name: read(name, schema) for name, schema in HISTORY_SCHEMAS.items()}

@@ -16,18 +16,18 @@ from wordvote.functions.scores import posteriors
 from wordvote.operators.checkpoints import materialize, materialize_all, measure
 from wordvote.operators.classification import NEGLIGIBLE_PROBABILITY, classify, naive_bayes
 from wordvote.operators.corpus import whitespace_tokens, with_terms
+from wordvote.operators.dense import sum_over_rows
 from wordvote.operators.lookup import Lookup
 from wordvote.operators.model import (
     Model,
+    add_class_totals,
     add_counts,
     class_priors,
-    class_totals,
     count_class_tokens,
     count_terms,
     counts_needed_by,
     vocabulary,
 )
-from wordvote.operators.row_sums import sum_over_rows
 from wordvote.operators.scorer import Scorer, assign_slots
 from wordvote.operators.term_matrix import TermMatrix, sum_by_term
 
@@ -71,9 +71,7 @@ def em_with_unlabelled(model: Model, unlabelled: DataFrame, iterations: int = 5)
 def _expected_classes(model: Model, beliefs: DataFrame) -> DataFrame:
     tokens = F.arrays_zip("labels", times("vector", F.col("length")))
     added = beliefs.select(F.inline(tokens).alias("label", "n_tokens"))
-    totals = added.unionByName(model.class_totals).groupBy("label").agg(
-        F.sum("n_tokens").alias("n_tokens")
-    )
+    totals = add_class_totals(model.class_totals, added)
     totals, size = measure(totals, total_tokens=F.sum("n_tokens"))
     return totals.select(
         "label",
@@ -107,16 +105,15 @@ def self_training(
             break
         results.append(adopted.frame.withColumn("adopted_round", F.lit(iteration)))
         newcomers = adopted.join_unskewed(waiting).withColumnRenamed("predicted", "label")
-        all_tokens = totals.unionByName(count_class_tokens(newcomers))
         counts, totals, waiting = materialize_all(
             add_counts(counts, count_terms(newcomers)),
-            class_totals(all_tokens.withColumnRenamed("n_tokens", "n")),
+            add_class_totals(totals, count_class_tokens(newcomers)),
             adopted.join_unskewed(waiting, "anti"),
         )
-    never = F.lit(None).cast("int").alias("adopted_round")
-    return reduce(
-        DataFrame.unionByName, results, predictions().select("doc_id", never, "predicted")
+    rest = predictions().select(
+        "doc_id", F.lit(None).cast("int").alias("adopted_round"), "predicted"
     )
+    return reduce(DataFrame.unionByName, results, rest)
 
 
 def estimate_class_shares(model: Model, unlabelled: DataFrame, iterations: int = 20) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Replaying nightly retraining over a queue of documents and their reviews."""
+"""Replaying nightly retraining over a queue of documents and their reviews.
+
+No model is trained twice. Each review becomes dated moves: rows that say by how much (``n``) a
+count changes ``since`` which day, null meaning from the start. Running sums over the moves give the
+counts of every day, and are spelled out only for the terms that the day's documents use.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordvote.functions.dates import utc_day
-from wordvote.operators.checkpoints import materialize, measure
+from wordvote.operators.checkpoints import materialize
 from wordvote.operators.corpus import labelled, whitespace_tokens, with_terms
 from wordvote.operators.evaluation import accuracy_by
 from wordvote.operators.lookup import Lookup
 from wordvote.operators.model import count_terms
-from wordvote.operators.monitoring import distinct_documents, latest_label
+from wordvote.operators.monitoring import distinct_documents
 from wordvote.operators.scorer import Scorer
 
 
@@ -24,62 +29,46 @@ def daily_retrain_backtest(
 
     A day's model knows the training corpus and every document that was queued and reviewed before
     the day began, under its latest label at that time. It is judged on that day's documents.
-
-    No model is trained twice. Each review becomes a dated move of counts, running sums give the
-    counts as of every day, and only for the terms that the day's documents use.
     """
-    # The list of days is bounded by the calendar, not by the data.
-    queue, seen = measure(
-        distinct_documents(incoming).select("doc_id", utc_day("queued_at").alias("day"), "text"),
-        days=F.collect_set(F.unix_date("day")),
-    )
-    all_days = F.transform(
-        F.lit(sorted(seen["days"])).cast("array<int>"), lambda n: F.date_from_unix_date(n)
-    )
-    verdicts = labelled(reviews).withColumn("review_day", utc_day("reviewed_at"))
-    daily = verdicts.groupBy("doc_id", "review_day").agg(latest_label().alias("label"))
-    histories = daily.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("review_day", "label"))).alias("history")
-    )
-    reviewed = materialize(queue.join(histories, "doc_id"))
+    queue = incoming.select("doc_id", utc_day("queued_at").alias("day"), "text")
+    days = materialize(queue.select("day").distinct())
+    # One array, whose length is bounded by the calendar and not by the data.
+    all_days = days.agg(F.collect_list("day")).scalar()
 
+    reviewed = materialize(distinct_documents(queue).join(_review_histories(reviews), "doc_id"))
     moves = materialize(_count_moves(training, reviewed))
-    documents = with_terms(
-        reviewed.withColumn("label", F.element_at("history.label", -1)), "doc_id", "day", "label"
-    )
-    scorer = Scorer.build(
-        _daily_classes(moves, all_days), _daily_weights(moves, documents), by=["day"]
-    )
-    accuracy = accuracy_by(scorer.predict(documents, keep_unscored=True), "day")
-
-    arrivals = reviewed.select(
-        _first_day_trained(F.col("history")[0]).alias("since"), F.lit(1).alias("n")
-    )
-    nothing_yet = training.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("n"))
-    added = _as_of_each_day(
-        arrivals.unionByName(nothing_yet, allowMissingColumns=True), [], all_days
-    )
-    return added.join(accuracy, "day", "left").select(
-        F.col("day").alias("queued_day"),
-        F.col("n").alias("n_added"),
-        F.zeroifnull("n_docs").alias("n_docs"),
-        F.zeroifnull("n_right").alias("n_right"),
+    judged = reviewed.withColumn("label", F.element_at("history.label", -1))
+    sizes = materialize(_daily_sizes(moves, reviewed, all_days))
+    classes, weights = _daily_classes(moves, sizes, all_days), _daily_weights(moves, judged)
+    documents = with_terms(judged, "doc_id", "day", "label")
+    predictions = Scorer.build(classes, weights, by=["day"]).predict(documents, keep_unscored=True)
+
+    report = days.join(sizes, "day", "left").join(accuracy_by(predictions, "day"), "day", "left")
+    counts = (F.zeroifnull(name).alias(name) for name in ("n_added", "n_docs", "n_right"))
+    return report.select(F.col("day").alias("queued_day"), *counts)
+
+
+def _review_histories(reviews: DataFrame) -> DataFrame:
+    """Per document, its ``history``: the label it had at the end of each day with a review."""
+    return (
+        labelled(reviews)
+        .groupBy("doc_id", utc_day("reviewed_at").alias("review_day"))
+        .agg(F.max_by("label", F.struct("reviewed_at", "review_id")).alias("label"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("review_day", "label"))).alias("history"))
     )
 
 
 def _first_day_trained(verdict: Column) -> Column:
-    return F.date_add(F.greatest(F.col("day"), verdict["review_day"]), 1)
+    return F.date_add(F.greatest(F.col("day"), verdict["review_day"]), 1).alias("since")
 
 
 def _count_moves(training: DataFrame, reviewed: DataFrame) -> DataFrame:
-    """By how much (``n``) each count moves ``since`` which day; null means from the start."""
-
     def moves_of(verdict: Column, i: Column) -> Column:
-        since = _first_day_trained(verdict).alias("since")
-        overruled = F.get("history", i - 1)["label"]
+        since, overruled = _first_day_trained(verdict), F.get("history", i - 1)
         return F.array(
             F.struct(since, verdict["label"].alias("label"), F.lit(1).alias("n")),
-            F.struct(since, overruled.alias("label"), F.lit(-1).alias("n")),
+            F.struct(since, overruled["label"].alias("label"), F.lit(-1).alias("n")),
         )
 
     moved = labelled(reviewed.select("text", F.inline(F.flatten(F.transform("history", moves_of)))))
@@ -87,14 +76,22 @@ def _count_moves(training: DataFrame, reviewed: DataFrame) -> DataFrame:
     return dated.unionByName(count_terms(training), allowMissingColumns=True)
 
 
-def _daily_classes(moves: DataFrame, all_days: Column) -> DataFrame:
+def _daily_sizes(moves: DataFrame, reviewed: DataFrame, all_days: Column) -> DataFrame:
+    """Per day, the terms (``vocab_size``) and the reviewed documents (``n_added``) trained on."""
     # A document changes class but never leaves, so a term stays from its first move on.
-    first_seen = F.when(F.count("since") == F.count("*"), F.min("since"))
-    new_terms = moves.groupBy("term").agg(first_seen.alias("since"), F.lit(1).alias("n"))
-    vocab_sizes = _as_of_each_day(new_terms, [], all_days).withColumnRenamed("n", "vocab_size")
-    totals = _as_of_each_day(moves, ["label"], all_days).where(F.col("n") > 0)
+    first_seen = F.when(F.count("since") == F.count("*"), F.min("since")).alias("since")
+    terms = moves.groupBy("term").agg(first_seen).select("since", F.lit("vocab_size").alias("size"))
+    documents = reviewed.select(_first_day_trained(F.col("history")[0]), F.lit("n_added"))
+    growth = terms.union(documents).groupBy("size", "since").agg(F.count("*").alias("n"))
+    sizes = _as_of_each_day(growth.withColumn("days", all_days), ["size"])
+    return sizes.groupBy("day").pivot("size", ["vocab_size", "n_added"]).sum("n")
+
+
+def _daily_classes(moves: DataFrame, sizes: DataFrame, all_days: Column) -> DataFrame:
+    class_moves = moves.groupBy("label", "since").agg(F.sum("n").alias("n"))
+    totals = _as_of_each_day(class_moves.withColumn("days", all_days), ["label"])
     prior = F.col("n") / F.sum("n").over(Window.partitionBy("day"))
-    return totals.join(vocab_sizes, "day").select(
+    return totals.join(sizes, "day").select(
         "day",
         "label",
         F.log(prior).alias("bias"),
@@ -102,27 +99,22 @@ def _daily_classes(moves: DataFrame, all_days: Column) -> DataFrame:
     )
 
 
-def _daily_weights(moves: DataFrame, documents: DataFrame) -> DataFrame:
-    uses = documents.select("day", F.explode("terms").alias("term")).distinct()
+def _daily_weights(moves: DataFrame, judged: DataFrame) -> DataFrame:
+    uses = whitespace_tokens(judged).select("term", "day").distinct()
     days_used = Lookup.of(uses.groupBy("term").agg(F.collect_list("day").alias("days")), "term")
-    timeline = Window.partitionBy("term", "label").orderBy("since")
-    spans = days_used.join_unskewed(moves).withColumns(
-        {"n": F.sum("n").over(timeline), "until": F.lead("since").over(timeline)}
-    )
-    in_span = F.filter(
-        "days", lambda day: _has_begun(day) & F.coalesce(day < F.col("until"), F.lit(True))
-    )
-    return spans.where(F.col("n") > 0).select(
-        F.explode(in_span).alias("day"), "term", "label", F.log1p("n").alias("weight")
-    )
+    counts = _as_of_each_day(days_used.join_unskewed(moves), ["term", "label"])
+    return counts.withColumn("weight", F.log1p("n"))
 
 
-def _as_of_each_day(moves: DataFrame, keys: Sequence[str], all_days: Column) -> DataFrame:
-    """Per key and ``day``, the sum ``n`` of the moves that have taken effect by then."""
-    steps = moves.groupBy(*keys, "since").agg(F.sum("n").alias("n"))
-    in_effect = steps.withColumn("day", F.explode(F.filter(all_days, lambda day: _has_begun(day))))
-    return in_effect.groupBy(*keys, "day").agg(F.sum("n").alias("n"))
+def _as_of_each_day(moves: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and ``day`` among its ``days``: the sum ``n`` of the moves so far, if positive."""
+    timeline = Window.partitionBy(*keys).orderBy("since")
+    spans = moves.withColumns(
+        {"n": F.sum("n").over(timeline), "until": F.lead("since").over(timeline)}
+    )
 
+    def is_in_span(day: Column) -> Column:
+        return F.coalesce((day >= F.col("since")) & (day < F.col("until")), F.lit(True))
 
-def _has_begun(day: Column) -> Column:
-    return F.coalesce(day >= F.col("since"), F.lit(True))
+    each_day = F.explode(F.filter("days", is_in_span))
+    return spans.where(F.col("n") > 0).select(*keys, each_day.alias("day"), "n")

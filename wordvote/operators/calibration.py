@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from wordvote.functions.scores import leads, to_six_places
 from wordvote.operators.checkpoints import measure
 from wordvote.operators.classification import one_row_per_class
+from wordvote.operators.dense import sum_over_rows
 from wordvote.operators.evaluation import is_right
 from wordvote.operators.ranking import running_totals
-from wordvote.operators.row_sums import sum_over_rows
 
 # A slope of the loss this small is floating-point noise.
 _FLAT = 1e-13

@@ -11,9 +11,10 @@ from wordvote.functions.scores import best_position, posteriors, to_six_places
 from wordvote.functions.text import term_frequencies
 from wordvote.operators.checkpoints import materialize, measure
 from wordvote.operators.corpus import with_terms
+from wordvote.operators.dense import sum_by_place
 from wordvote.operators.lookup import Lookup
 from wordvote.operators.ranking import number_rows, top_per_group
-from wordvote.operators.term_matrix import TermMatrix, restrict_terms, sum_by_term, sum_vectors
+from wordvote.operators.term_matrix import TermMatrix, restrict_terms, sum_by_term
 
 # Plain expectation-maximisation freezes at once on text: long documents are certain of their first
 # group, and rare terms keep them there. So every document is judged as if it had this many tokens,
@@ -95,7 +96,8 @@ def _seed_groups(
 def _improve(documents: DataFrame, beliefs: Lookup, n_groups: int) -> Lookup:
     """One iteration: term distributions from the beliefs, and new beliefs from those."""
     both = F.concat("vector", times("vector", F.col("n_tokens")))
-    group_docs, group_tokens = np.split(sum_vectors(beliefs.frame, both, 2 * n_groups), 2)
+    values = beliefs.frame.select(F.posexplode(both).alias("place", "value"))
+    group_docs, group_tokens = np.split(sum_by_place(values, 2 * n_groups), 2)
 
     def revalued(value) -> Column:
         return F.transform("terms", lambda each: F.struct(each["term"], value(each).alias("value")))

@@ -12,27 +12,26 @@ from the unpenalised intercepts and brings the number of iterations down to abou
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordvote.functions.arrays import bind, constant_vector, dot, plus
-from wordvote.functions.scores import posteriors
+from wordvote.functions.arrays import bind, constant_vector, dot
 from wordvote.functions.text import damped_frequencies
-from wordvote.operators.checkpoints import materialize, measure
+from wordvote.operators.checkpoints import materialize
 from wordvote.operators.corpus import labelled, with_terms
+from wordvote.operators.dense import map_rows, sum_by_place, sum_over_rows
 from wordvote.operators.lookup import Lookup
-from wordvote.operators.model import class_sizes, vocabulary
+from wordvote.operators.model import class_sizes
 from wordvote.operators.scorer import Scorer, assign_slots
-from wordvote.operators.term_matrix import TermMatrix, restrict_terms, sum_by_term, sum_vectors
+from wordvote.operators.term_matrix import TermMatrix, restrict_terms, sum_by_term
 
 log = logging.getLogger(__name__)
 
+_FIRST_STEP = 0.5
 # Scales the intercepts' steps so that their curvature is close to that of a typical weight.
 _INTERCEPT_PACE = 3.0
-_FIRST_STEP = 0.5
 # The curvature of one document's loss, which outweighs the penalty's only in a tiny corpus.
 _DOCUMENT_CURVATURE = 0.1
 
@@ -44,106 +43,105 @@ def classify_logistic(
     tolerance: float = 0.04,
     max_iterations: int = 200,
 ) -> DataFrame:
-    """Fit on a corpus (label, text) and predict for documents (doc_id, text).
+    """Fit on a corpus (doc_id, label, text) and predict for documents (doc_id, text).
 
     Features are ln(1 + occurrences) of the training terms, scaled to unit length. The fit minimises
-    the mean log loss plus ``penalty`` times the sum of squared weights, and stops when the gradient
-    proves the weights to be within the share ``tolerance`` of their own length from the best.
+    the mean log loss plus ``penalty`` times the sum of squared weights. It stops when the gradient
+    shows the weights to be off by at most the share ``tolerance`` of their length.
     """
     sizes, n_docs = class_sizes(training)
-    slots = assign_slots(sizes.frame.select("label"))
-    examples = with_terms(
-        slots.join(labelled(training)), "doc_id", "slot", tokenizer=damped_frequencies
-    )
+    slots = assign_slots(sizes.frame)
+    shares = slots.frame.select("slot", F.col("class_docs") / n_docs).toDF("place", "value")
+    examples = _features(slots.join(labelled(training)), "doc_id", "slot")
     examples = materialize(_unit_length(examples))
+    term_docs = materialize(examples.select(F.inline("terms")).groupBy("term").count())
 
-    def weights_from(state: DataFrame, column: str) -> TermMatrix:
-        vectors = Lookup.of(state.select("doc_id", F.col(column).alias("vector")), "doc_id")
-        blocks = sum_by_term(vectors.join_unskewed(examples), slots.n_rows)
-        return TermMatrix.from_blocks(blocks.withColumnRenamed("sums", "weights"), slots.n_rows)
-
-    descent = _Descent(examples, n_docs, slots.n_rows, 2 * penalty, weights_from)
+    shared = Lookup.of(term_docs.where(F.col("count") > 1).select("term"), "term")
+    class_shares = sum_by_place(shares, slots.n_rows)
+    descent = _Descent(_fold_private_terms(examples, shared), class_shares, n_docs, 2 * penalty)
     if n_docs and not any(descent.step() <= tolerance for _ in range(max_iterations)):
         log.warning("the logistic fit has not converged after %d iterations", max_iterations)
 
-    matrix = weights_from(descent.state, "coefficients")
-    bias = F.get(constant_vector(descent.biases()), F.col("slot").cast("int"))
+    matrix = _combine(examples, descent.advanced(), "coefficients", slots.n_rows)
+    bias = F.get(constant_vector(descent.biases), F.col("slot").cast("int"))
     classes = slots.frame.select("label", bias.alias("bias"), F.lit(0.0).alias("slope"))
-    known = Lookup.of(vocabulary(matrix.rows.frame), "term")
-    features = restrict_terms(with_terms(documents, "doc_id", tokenizer=damped_frequencies), known)
-    return Scorer.from_matrix(classes, matrix).predict(materialize(_unit_length(features)))
+    known = Lookup.of(term_docs.select("term"), "term")
+    features = _unit_length(restrict_terms(_features(documents, "doc_id"), known))
+    return Scorer.from_matrix(classes, matrix).predict(materialize(features))
 
 
 class _Descent:
-    """Gradient descent whose ``state`` holds each document's ``coefficients`` and ``scores``."""
-
-    def __init__(
-        self,
-        examples: DataFrame,
-        n_docs: int,
-        n_classes: int,
-        ridge: float,
-        weights_from: Callable[[DataFrame, str], TermMatrix],
-    ) -> None:
-        self.examples, self.weights_from = examples, weights_from
-        self.n_docs, self.n_classes, self.ridge = n_docs, n_classes, ridge
-        zeros = constant_vector(np.zeros(n_classes))
-        self.state = examples.select(
-            "doc_id",
-            "slot",
-            *(zeros.alias(name) for name in ("coefficients", "scores", "gradient")),
-        )
-        self.class_shares = self._mean(
-            self.state, F.transform(zeros, lambda _, slot: _is_own(slot))
-        )
-        self.intercepts = np.log(self.class_shares)
-        self.intercept_gradient = np.zeros(n_classes)
-        self.squared_gradient = 0.0
-        stiffness = max(1.0, _DOCUMENT_CURVATURE / (max(n_docs, 1) * ridge))
+    """Gradient descent over a table with one row per training document.
+
+    A row has the document's ``coefficients`` and ``scores``, the last ``gradient`` of the former,
+    and that gradient's ``effect`` on the latter through shared terms. The step along the gradient,
+    of size ``length``, is taken as the table is read, since its size is known only once written.
+    """
+
+    def __init__(self, examples: DataFrame, class_shares: np.ndarray, n_docs: int, ridge: float):
+        self.examples, self.class_shares = examples.select("doc_id", "terms"), class_shares
+        self.n_docs, self.n_classes, self.ridge = max(n_docs, 1), len(class_shares), ridge
+        stiffness = max(1.0, _DOCUMENT_CURVATURE / (self.n_docs * ridge))
         self.length, self.intercept_pace = _FIRST_STEP / stiffness, _INTERCEPT_PACE * stiffness
-        self.n_steps = 0
+        self.biases = np.log(class_shares)
+        self.mean_error = np.zeros(self.n_classes)
+        self.squared_gradient, self.n_steps = 0.0, 0
+
+        zeros = constant_vector(self.mean_error)
+        vectors = (zeros.alias(name) for name in ("coefficients", "scores", "gradient", "effect"))
+        self.state = examples.select("doc_id", "slot", "private", *vectors)
+
+    def advanced(self) -> DataFrame:
+        """The state after the pending step, with the new ``gradient`` and the ``earlier`` one."""
+        take_step, mean_error = self._pending_step(), self.mean_error
+        scale = self.n_docs * self.ridge
 
-    def biases(self) -> np.ndarray:
-        """What has to be added to the uncentred scores."""
-        return self.intercepts - self._mean(self.state, "scores")
+        def advance(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
+            coefficients, scores, earlier, errors = take_step(*columns)
+            return coefficients, scores, coefficients + (errors - mean_error) / scale, earlier
+
+        outputs = ["coefficients", "scores", "gradient", "earlier"]
+        return map_rows(self.state, advance, ["doc_id", "slot", "private"], outputs)
 
     def step(self) -> float:
-        """Take one step; return the gradient's length before it relative to that of the weights."""
-        beliefs = bind(plus("scores", constant_vector(self.biases())), posteriors)
-        state = self.state.withColumn(
-            "errors", F.transform(beliefs, lambda p, slot: p - _is_own(slot))
-        )
-        mean_error = self._mean(state, "errors")
-        centred = plus("errors", constant_vector(-mean_error))
-        gradient = plus("coefficients", centred, 1 / (self.n_docs * self.ridge))
-        state = state.withColumns(
-            {"earlier": F.col("gradient"), "gradient": gradient}
-        ).drop("errors")
-
-        # ``sums`` is what a whole step would take off the scores, and so gives inner products.
-        effect = self.weights_from(state, "gradient").product(self.examples.drop("slot"))
-        state, inner = measure(
-            state.join(effect, "doc_id"),
-            as_table=True,
-            squared=F.sum(dot("gradient", "sums")),
-            overlap=F.sum(dot("earlier", "sums")),
-            weights=F.sum(dot("coefficients", "scores")),
-        )
-        intercept_gradient = mean_error / self.ridge
-        intercept_move = self.intercept_pace * mean_error / self.class_shares
-        squared = max(inner["squared"] + intercept_move @ intercept_gradient, 0.0)
-        self._adapt_length(squared, inner["overlap"] + intercept_move @ self.intercept_gradient)
-
-        self.state = state.select(
-            "doc_id",
-            "slot",
-            "gradient",
-            plus("coefficients", "gradient", -self.length).alias("coefficients"),
-            plus("scores", "sums", -self.length).alias("scores"),
+        """Find the next gradient and step size; return the gradient's length over the weights'."""
+        take_step, earlier_error = self._pending_step(), self.mean_error
+        errors = sum_over_rows(self.state, lambda *columns: take_step(*columns)[-1], self.n_classes)
+        self.mean_error = errors / self.n_docs
+
+        state = materialize(self.advanced(), as_table=True)
+        effects = _combine(self.examples, state, "gradient", self.n_classes).product(self.examples)
+        state = materialize(
+            state.join(effects.select("doc_id", F.col("sums").alias("effect")), "doc_id")
         )
-        self.intercepts = self.intercepts - self.length * intercept_move
-        self.intercept_gradient, self.squared_gradient = intercept_gradient, squared
-        return (squared / max(inner["weights"], 1.0)) ** 0.5
+        self.state = state.drop("earlier")
+
+        def products(private, coefficients, scores, gradient, earlier, effect) -> np.ndarray:
+            effect = effect + private[:, None] * gradient
+            pairs = ((gradient, effect), (earlier, effect), (coefficients, scores))
+            return np.column_stack([*((a * b).sum(axis=1) for a, b in pairs), effect])
+
+        sums = sum_over_rows(state.drop("doc_id", "slot"), products, 3 + self.n_classes)
+        (squared, overlap, squared_weights), mean_effect = sums[:3], sums[3:] / self.n_docs
+        intercept_move = self.intercept_pace * self.mean_error / self.class_shares
+        squared = max(squared + intercept_move @ self.mean_error / self.ridge, 0.0)
+        self._adapt_length(squared, overlap + intercept_move @ earlier_error / self.ridge)
+        self.biases = self.biases - self.length * (intercept_move - mean_effect)
+        return (squared / max(squared_weights, 1.0)) ** 0.5
+
+    def _pending_step(self):
+        """A task function from the state's columns to what they are after the step, and errors."""
+        length, biases = self.length, self.biases
+
+        def take_step(doc_id, slot, private, coefficients, scores, gradient, effect):
+            scores = scores - length * (effect + private[:, None] * gradient)
+            logits = scores + biases
+            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+            errors = odds / odds.sum(axis=1, keepdims=True)
+            errors[np.arange(len(doc_id)), slot] -= 1
+            return coefficients - length * gradient, scores, gradient, errors
+
+        return take_step
 
     def _adapt_length(self, squared: float, overlap: float) -> None:
         progress = self.squared_gradient - overlap
@@ -151,24 +149,35 @@ class _Descent:
         if progress > 0 and change > 0:
             self.length *= progress / change
         # A slowly falling ceiling makes the descent converge even where those lengths would cycle.
-        self.length = float(min(self.length, 20 / (20 + self.n_steps)))
+        self.length = min(self.length, 20 / (20 + self.n_steps))
+        self.squared_gradient = squared
         self.n_steps += 1
 
-    def _mean(self, state: DataFrame, vector: Column | str) -> np.ndarray:
-        return sum_vectors(state, vector, self.n_classes) / max(self.n_docs, 1)
 
+def _combine(examples: DataFrame, state: DataFrame, column: str, n_classes: int) -> TermMatrix:
+    """The weights that the documents add up to, each multiplied by its vector in ``column``."""
+    vectors = Lookup.of(state.select("doc_id", F.col(column).alias("vector")), "doc_id")
+    blocks = sum_by_term(vectors.join_unskewed(examples), n_classes)
+    return TermMatrix.from_blocks(blocks.withColumnRenamed("sums", "weights"), n_classes)
+
+
+def _fold_private_terms(examples: DataFrame, shared: Lookup) -> DataFrame:
+    """Most terms are in one document and act on it alone, through their ``private`` squared sum."""
+    whole = examples.withColumn("private", _squared_length())
+    rest = restrict_terms(whole, shared).withColumn("private", F.col("private") - _squared_length())
+    return materialize(rest)
 
-def _is_own(slot: Column) -> Column:
-    return (slot == F.col("slot")).cast("double")
+
+def _features(corpus: DataFrame, *columns: str) -> DataFrame:
+    return with_terms(corpus, *columns, tokenizer=damped_frequencies)
+
+
+def _squared_length() -> Column:
+    return dot("terms.value", "terms.value")
 
 
 def _unit_length(documents: DataFrame) -> DataFrame:
-    def scaled(terms: Column) -> Column:
-        return bind(
-            F.sqrt(dot(terms["value"], terms["value"])),
-            lambda norm: F.transform(
-                terms, lambda each: each.withField("value", each["value"] / norm)
-            ),
-        )
+    def scaled(norm: Column) -> Column:
+        return F.transform("terms", lambda each: each.withField("value", each["value"] / norm))
 
-    return documents.withColumn("terms", bind(F.col("terms"), scaled))
+    return documents.withColumn("terms", bind(F.sqrt(_squared_length()), scaled))

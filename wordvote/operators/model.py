@@ -118,19 +118,43 @@ def add_counts(*term_counts: DataFrame) -> DataFrame:
     return rows.groupBy("label", "term").agg(F.sum("n").alias("n")).where(F.col("n") != 0)
 
 
+def add_class_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
+    """Add two tables of class totals. Classes that sum to 0 go."""
+    sums = totals.unionByName(more).groupBy("label").agg(F.sum("n_tokens").alias("n_tokens"))
+    return sums.where(F.col("n_tokens") != 0)
+
+
 def signed_term_counts(documents: DataFrame) -> DataFrame:
     """How counts move when documents are learned (``sign`` 1) or forgotten (``sign`` -1)."""
     signed = labelled(documents).select("label", "text", F.col("sign").alias("n"))
     return add_counts(token_table(signed, split_on_whitespace))
 
 
-def merge_counts(term_counts: DataFrame, moves: DataFrame) -> DataFrame:
-    """Every pair of either table, with its count ``n_before`` and ``n_after`` the moves."""
-    before = term_counts.select("label", "term", "n", F.col("n").alias("n_before"))
-    rows = before.unionByName(moves.select("label", "term", "n"), allowMissingColumns=True)
-    return rows.groupBy("label", "term").agg(
-        F.zeroifnull(F.sum("n_before")).alias("n_before"), F.sum("n").alias("n_after")
+def move_counts(model: Model, moves: DataFrame) -> tuple[Model, DataFrame]:
+    """Add signed counts to a model. Gives the new model and the counts that moved.
+
+    Both have ``n_before`` beside ``n``. If the moves have few terms, only the counts of those are
+    shuffled and the rest of the model is just passed through.
+    """
+    moves = materialize(moves.select("label", "term", "n", F.lit(0).alias("n_before")))
+    terms = Lookup.of(vocabulary(moves), "term")
+
+    def split(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        if not terms.fits:
+            return table, table.limit(0)
+        return terms.join(table, "semi"), terms.join(table, "anti")
+
+    counts = model.term_counts.select("label", "term", "n", F.col("n").alias("n_before"))
+    touched, untouched = split(counts)
+    _, other_terms = split(model.vocabulary)
+    sums = (F.sum(name).alias(name) for name in ("n", "n_before"))
+    merged = materialize(touched.unionByName(moves).groupBy("label", "term").agg(*sums))
+    updated = Model(
+        usable_counts(merged).unionByName(untouched),
+        add_class_totals(model.class_totals, class_totals(moves)),
+        vocabulary(usable_counts(merged)).unionByName(other_terms),
     )
+    return updated, merged.where(F.col("n") != F.col("n_before"))
 
 
 def drop_rare_terms(term_counts: DataFrame, min_count: int) -> DataFrame:

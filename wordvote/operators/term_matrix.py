@@ -16,7 +16,6 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,15 +117,6 @@ def sum_by_term(documents: DataFrame, n_slots: int) -> DataFrame:
     return entries.groupBy("term", "block").agg(sums.alias("sums"))
 
 
-def sum_vectors(frame: DataFrame, vector: Column | str, n_slots: int) -> np.ndarray:
-    """The sum of an array column over all rows: one number per slot, as in any single row."""
-    sums = frame.select(F.posexplode(vector).alias("slot", "value")).groupBy("slot").sum("value")
-    total = np.zeros(n_slots)
-    for slot, value in sums.collect():
-        total[slot] = value
-    return total
-
-
 def restrict_terms(documents: DataFrame, known: Lookup) -> DataFrame:
     """Keep the weighted terms that are ``known``, each extended by its columns in that table."""
     columns = carried_columns(documents)

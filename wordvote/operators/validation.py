@@ -102,9 +102,9 @@ def compare_scoring_modes(corpus: DataFrame, model: Model) -> DataFrame:
     )
     documents = reduce(DataFrame.unionByName, tokenized)
     per_rule = (
-        naive_bayes(model, rule).predict(documents, keep_unscored=True).withColumn(
-            "unseen", F.lit(rule)
-        )
+        naive_bayes(model, rule)
+        .predict(documents, keep_unscored=True)
+        .withColumn("unseen", F.lit(rule))
         for rule in UNSEEN_RULES
     )
     is_default = (F.col("unseen") == "laplace") & (F.col("tokenizer") == "whitespace")

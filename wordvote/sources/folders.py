@@ -10,6 +10,7 @@ The task functions are nested so that they are shipped by value and need no inst
 from __future__ import annotations
 
 import math
+import os
 import re
 from collections.abc import Iterator
 from itertools import islice
@@ -24,8 +25,7 @@ from wordvote.operators.checkpoints import measure
 from wordvote.operators.corpus import corpus_from_files
 from wordvote.sources import storage
 
-FILES_PER_TASK = 5_000
-BYTES_PER_TASK = 128 * 2**20
+FILES_PER_TASK = 20_000
 
 _NAMES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 16 * 2**20
@@ -42,37 +42,40 @@ def list_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below a root: ``file_path``, relative to the root, and ``n_bytes``."""
+    """The ``file_path`` of every file below a root, relative to it.
+
+    Class folders are listed in parallel. On a mounted file system their names are streamed, so a
+    folder may hold any number of files.
+    """
     file_system, base = open_tree(spark, root)
     if file_system.get_file_info(base).type != fs.FileType.Directory:
         raise FileNotFoundError(f"{root} is not a folder")
 
-    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
-        def contents(entry: dict) -> Iterator[dict]:
-            if not entry["is_folder"]:
-                yield entry
-                return
-            selector = fs.FileSelector(f"{base}/{entry['file_path']}", recursive=recursive)
-            for info in file_system.get_file_info(selector):
-                yield {
-                    "file_path": info.path[len(base) :].lstrip("/"),
-                    "n_bytes": info.size or 0,
-                    "is_folder": info.type == fs.FileType.Directory,
-                }
+    def children(folder: str) -> Iterator[tuple[str, bool]]:
+        if isinstance(file_system, fs.LocalFileSystem):
+            return ((entry.name, entry.is_dir()) for entry in os.scandir(folder))
+        infos = file_system.get_file_info(fs.FileSelector(folder))
+        return ((info.base_name, info.type == fs.FileType.Directory) for info in infos)
+
+    def walk(path: str, is_folder: bool, depth: float) -> Iterator[dict]:
+        if is_folder and depth > 0:
+            for name, child_is_folder in children(f"{base}/{path}"):
+                yield from walk(f"{path}/{name}".lstrip("/"), child_is_folder, depth - 1)
+        else:
+            yield {"path": path, "is_folder": is_folder}
 
+    def descend(entries: DataFrame, depth: float) -> DataFrame:
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = (
-                row for batch in batches for each in batch.to_pylist() for row in contents(each)
-            )
+            starts = (entry for batch in batches for entry in batch.to_pylist())
+            found = (row for entry in starts for row in walk(**entry, depth=depth))
             while rows := list(islice(found, _NAMES_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(rows)
 
-        return entries.mapInArrow(task, "file_path string, n_bytes bigint, is_folder boolean")
+        return entries.mapInArrow(task, "path string, is_folder boolean")
 
-    top = spark.sql("SELECT '' AS file_path, 0L AS n_bytes, true AS is_folder")
-    class_folders = opened(opened(top, recursive=False), recursive=False)
-    dealt_out = class_folders.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return opened(dealt_out, recursive=True).where(~F.col("is_folder")).drop("is_folder")
+    class_folders = descend(spark.sql("SELECT '' AS path, true AS is_folder"), depth=2)
+    dealt_out = class_folders.repartition(spark.sparkContext.defaultParallelism, "path")
+    return descend(dealt_out, math.inf).select(F.col("path").alias("file_path"))
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
@@ -82,12 +85,8 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
     """
     spark = listing.sparkSession
     file_system, base = open_tree(spark, root)
-    listing, size = measure(listing, n_files=F.count("*"), n_bytes=F.sum("n_bytes"))
-    n_tasks = max(
-        spark.sparkContext.defaultParallelism,
-        math.ceil(size["n_files"] / FILES_PER_TASK),
-        math.ceil((size["n_bytes"] or 0) / BYTES_PER_TASK),
-    )
+    paths, size = measure(listing.select("file_path"), n_files=F.count("*"))
+    n_tasks = max(spark.sparkContext.defaultParallelism, size["n_files"] // FILES_PER_TASK)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
@@ -102,8 +101,8 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
-    paths = listing.select("file_path").repartition(n_tasks, "file_path")
-    return paths.mapInArrow(task, "file_path string, content binary")
+    dealt_out = paths.repartition(n_tasks, "file_path")
+    return dealt_out.mapInArrow(task, "file_path string, content binary")
 
 
 def open_tree(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wordvote.session import is_single_machine
 from wordvote.sources.tables import SCHEMAS
 
 CHECKPOINT = "_checkpoint"
@@ -53,10 +54,14 @@ def start(
 ) -> StreamingQuery:
     """Start a query whose checkpoint lies inside its output, so the two cannot get out of step."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        # State partitions are never merged, and Spark's 200 would each open a store of their own.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         return writer.option(
             "checkpointLocation", f"{path}/{CHECKPOINT}"
         ).trigger(**trigger).start()
