@@ -16,7 +16,8 @@ from wordvote.sources.tables import CORPUS_SCHEMA
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # A task may fail once, as when its executor is lost.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -1,13 +1,16 @@
 """The command line, from a folder tree to metrics."""
 
+import inspect
 from pathlib import Path
 
 import pytest
 
+import wordvote
 from tests import samples
-from tests.comparing import rows_of
+from tests.comparing import assert_model_of, rows_of
 from wordvote import cli, commands
-from wordvote.sources.tables import read_table
+from wordvote.sources.tables import Tables, read_table
+from wordvote.sources.versions import STREAM_CHECKPOINT
 
 
 @pytest.fixture
@@ -42,6 +45,38 @@ def test_a_query_is_written_and_its_versions_are_listed(spark, run, odd_dir, tmp
         run("query", "no_such_query", odd_dir, tmp_path)
 
 
+def test_a_model_is_saved_maintained_and_used(spark, run, odd_dir, tmp_path):
+    training, test, changes = map(
+        Tables(spark, odd_dir).path, ("train_docs", "test_docs", "corpus_changes")
+    )
+    model, changed, out = tmp_path / "model", tmp_path / "changed", tmp_path / "out"
+    run("classify-table", training, test, model, out)
+    run("update-model", model, training, changes)
+    run("add-batch", model, test, "first")
+    run("apply-changes", training, changes, changed)
+    corpus = read_table(spark, f"{changed}/documents").collect() + read_table(spark, test).collect()
+    assert_model_of(wordvote.load_model(spark, str(model)), corpus)
+
+    run("prune", model, model, "--min-count", 2, "--overwrite")
+    run("classify", model, test, out)
+    assert rows_of(read_table(spark, str(out)), "doc_id") == rows_of(
+        read_table(spark, test), "doc_id"
+    )
+
+
+@pytest.mark.parametrize("command", [c for c in commands.COMMANDS if "stream" in c.__name__])
+def test_a_streaming_command_with_nothing_to_do_stops(
+    run, market_model, odd_dir, tmp_path, command
+):
+    (tmp_path / "inbox").mkdir()
+    wordvote.save_model(market_model, str(tmp_path / "model"))
+    paths = {"model": tmp_path / "model", "training": f"{odd_dir}/train_docs.parquet"}
+    _, *inputs, _, _ = inspect.signature(command).parameters
+    arguments = (paths.get(name, tmp_path / "inbox") for name in inputs)
+    run(command.__name__.replace("_", "-"), *arguments, tmp_path / "out")
+    assert (tmp_path / "out" / STREAM_CHECKPOINT).is_dir()
+
+
 @pytest.mark.parametrize("command", commands.COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit) as stop:

@@ -208,6 +208,14 @@ def test_pruning_twice_is_pruning_once(market_model, place):
     )
 
 
+def test_a_pruned_model_forgets_only_what_it_still_holds(spark, table, market_model, place):
+    maintenance.prune_model(market_model.term_counts, place("model"), min_count=3)
+    log = table([(1, 2, "delete", None, None, at(0))], SCHEMAS["corpus_changes"])
+    maintenance.update_model_from_changes(place("model"), table(MARKET_TRAINING), log)
+    remaining = [(1, "farm", "wheat " * 3), (2, "fuel", "oil " * 4 + "price " * 2)]
+    assert_model_of(wordvote.load_model(spark, place("model")), remaining)
+
+
 def test_rescoring_upserts_stored_predictions(table, place):
     stored = table([(2, "fuel"), (77, "farm")], "doc_id bigint, predicted string")
     wordvote.write_predictions(stored, place("predictions"))

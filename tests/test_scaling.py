@@ -4,6 +4,7 @@ import itertools
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import brute_force, samples
@@ -123,6 +124,20 @@ def test_training_and_scoring_stay_in_the_jvm_and_shuffle_once(spark, data_dir):
         assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_tasks_that_die_halfway_change_no_count(table):
+    def dies_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionResetError("lost for the test")
+
+    steady = table(samples.MARKET_TRAINING)
+    flaky = steady.mapInArrow(dies_on_first_attempt, steady.schema)
+    assert Lookup.of(flaky, "doc_id").n_rows == Lookup.of(
+        flaky, "doc_id", as_table=True
+    ).n_rows == 4
+    assert_rows(classify(flaky, fit(flaky)), classify(steady, fit(steady)).collect())
+
+
 def test_intermediate_results_are_files_in_the_shared_folder(spark):
     (file, *_) = materialize(spark.range(3), as_table=True).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file

@@ -10,11 +10,13 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
+import wordvote
 from tests import brute_force, samples
 from tests.comparing import assert_model_of, assert_rows, rows_of
 from tests.samples import MARKET_TRAINING, at
+from wordvote import commands
 from wordvote.sources import storage
 from wordvote.sources.tables import SCHEMAS, read_table
 from wordvote.sources.versions import unused_folders
@@ -110,6 +112,34 @@ def test_training_counts_each_record_once(spark, inbox, out, run_in_two, stop_af
     )
 
 
+def test_batch_and_streamed_output_are_never_mistaken_for_each_other(
+    spark, market_model, inbox, out, tmp_path
+):
+    records, saved = inbox("packed_records"), str(tmp_path / "saved")
+    records.deliver([("farm:a", "rye", "training")])
+    learning.stream_train(records.stream, out).awaitTermination()
+    with pytest.raises(AnalysisException, match="term_counts"):
+        wordvote.load_model(spark, out)
+    with pytest.raises(FileExistsError, match="streaming job"):
+        wordvote.save_model(market_model, out, overwrite=True)
+
+    commands.snapshot_model(spark, out, saved)
+    assert_model_of(wordvote.load_model(spark, saved), [(1, "farm", "rye")])
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        learning.stream_train(records.stream, saved)
+
+
+def test_copies_are_thinned_before_they_reach_state_on_disk(spark, market_model, inbox, out):
+    queue = inbox("incoming_docs")
+    queue.deliver([document(1, "zinc")] * 30_000)
+    query = serving.stream_new_terms(queue.stream, market_model.vocabulary, out)
+    query.awaitTermination()
+    (state,) = query.recentProgress[0]["stateOperators"]
+    assert state["customMetrics"]["numDroppedDuplicateRows"] < 10
+    assert "rocksdbPutCount" in state["customMetrics"]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_merging_versions_keeps_every_count(spark, inbox, out, monkeypatch):
     monkeypatch.setattr(ledger, "MERGE_EVERY", 2)
     records = inbox("packed_records")

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wordvote.jobs import classification, exchange, maintenance
 from wordvote.operators.audits import audit_corpus_files
 from wordvote.plans import corpora, incoming, models, predictions, quality
-from wordvote.sources import folders, storage, versions
-from wordvote.sources.models import load_model
+from wordvote.sources import folders, versions
+from wordvote.sources.models import load_model, save_model
 from wordvote.sources.tables import read_corpus, read_table, write_table
 from wordvote.streaming import corpus, learning, serving
-from wordvote.streaming.arrivals import CHECKPOINT, read_arrivals
+from wordvote.streaming.arrivals import read_arrivals
 from wordvote.streaming.ledger import live_versions
 
 FileFormat = Literal["parquet", "sequencefile"]
@@ -260,6 +260,12 @@ def stream_review_accuracy(
     serving.stream_review_accuracy(*inputs, output, every).awaitTermination()
 
 
+@command
+def snapshot_model(spark: SparkSession, streamed: str, model: str, overwrite: bool = False) -> None:
+    """Save the current state of a model that a stream is learning as an ordinary model."""
+    save_model(learning.read_model(spark, streamed), model, overwrite=overwrite)
+
+
 @command
 def current(spark: SparkSession, output: str) -> None:
     """Print the folder that holds the current version of an output."""
@@ -269,8 +275,7 @@ def current(spark: SparkSession, output: str) -> None:
 @command
 def unused(spark: SparkSession, output: str) -> None:
     """Print the folders of an output that will not be read again. Nothing is deleted."""
-    is_streamed = storage.exists(spark, f"{output}/{CHECKPOINT}")
-    in_use = live_versions if is_streamed else lambda latest: [latest]
+    in_use = live_versions if versions.is_streamed(spark, output) else lambda latest: [latest]
     for folder in versions.unused_folders(spark, output, in_use):
         print(folder)
 

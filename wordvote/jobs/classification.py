@@ -11,7 +11,7 @@ from wordvote.functions.keys import KEY_SEPARATOR
 from wordvote.jobs.exchange import write_packs_from_tree
 from wordvote.jobs.progress import Progress, log
 from wordvote.operators.checkpoints import materialize
-from wordvote.operators.classification import classify, classify_by_name
+from wordvote.operators.classification import check_scoring_mode, classify, classify_by_name
 from wordvote.operators.corpus import true_labels, unpack_records
 from wordvote.operators.evaluation import class_metrics_by_name
 from wordvote.operators.model import Model, add_counts, count_terms, unusable_counts, usable_counts
@@ -81,6 +81,7 @@ def train_and_classify(
     Scoring reads the model back, so it starts only when all three tables are committed.
     ``unseen="inverted", tokenizer="space"`` is the legacy arithmetic.
     """
+    check_scoring_mode(unseen, tokenizer)
     check_writable(spark, predictions_path, overwrite=True)
     progress = Progress()
     with progress.stage("train"):

@@ -20,14 +20,21 @@ UNSEEN_RULES = ("laplace", "inverted")
 NEGLIGIBLE_PROBABILITY = 1e-12
 
 
+def check_scoring_mode(unseen: str = "laplace", tokenizer: str = "whitespace") -> None:
+    """Raise `ValueError` for an unknown rule or tokenizer."""
+    if unseen not in UNSEEN_RULES:
+        raise ValueError(f"unseen must be one of {UNSEEN_RULES}, not {unseen!r}")
+    if tokenizer not in TOKENIZERS:
+        raise ValueError(f"tokenizer must be one of {tuple(TOKENIZERS)}, not {tokenizer!r}")
+
+
 def naive_bayes(model: Model, unseen: str = "laplace") -> Scorer:
     """The scorer of a model: ln(prior) plus ln(likelihood) for every token of a document.
 
     A term that a class never saw has the likelihood 1 / (Nc + V) under ``laplace``. The legacy
     rule ``inverted`` uses Nc + V, which rewards unknown words and exists to reproduce old results.
     """
-    if unseen not in UNSEEN_RULES:
-        raise ValueError(f"unseen must be one of {UNSEEN_RULES}, not {unseen!r}")
+    check_scoring_mode(unseen=unseen)
     keys = [*model.by, "label"]
     classes, counts = class_statistics(model), model.term_counts
     slope, weight = -F.log("denominator"), F.log1p("n")
@@ -44,8 +51,7 @@ def naive_bayes(model: Model, unseen: str = "laplace") -> Scorer:
 
 def named_tokenizer(name: str) -> Tokenizer:
     """The tokenizer for scoring: ``whitespace``, as in training, or the legacy ``space``."""
-    if name not in TOKENIZERS:
-        raise ValueError(f"tokenizer must be one of {tuple(TOKENIZERS)}, not {name!r}")
+    check_scoring_mode(tokenizer=name)
     return TOKENIZERS[name]
 
 

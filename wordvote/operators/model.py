@@ -149,9 +149,12 @@ def move_counts(model: Model, moves: DataFrame) -> tuple[Model, DataFrame]:
     _, other_terms = split(model.vocabulary)
     sums = (F.sum(name).alias(name) for name in ("n", "n_before"))
     merged = materialize(touched.unionByName(moves).groupBy("label", "term").agg(*sums))
+    # A pruned model may be asked to forget more than it still holds.
+    merged = merged.withColumn("n", F.greatest("n", F.lit(0)))
+    gained = merged.select("label", (F.col("n") - F.col("n_before")).alias("n_tokens"))
     updated = Model(
         usable_counts(merged).unionByName(untouched),
-        add_class_totals(model.class_totals, class_totals(moves)),
+        add_class_totals(model.class_totals, gained),
         vocabulary(usable_counts(merged)).unionByName(other_terms),
     )
     return updated, merged.where(F.col("n") != F.col("n_before"))

@@ -39,6 +39,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def jvm_class(spark: SparkSession, name: str) -> Any:
+    """A class of the session's JVM, for the few Java and Scala calls that PySpark does not wrap."""
+    return getattr(spark._jvm, name)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
     return spark.sparkContext.master.startswith("local")
@@ -67,7 +72,7 @@ def broadcast_budget(spark: SparkSession) -> int:
     """The most bytes that one table may hold and still be sent to every executor."""
     if (chosen := spark.conf.get(BROADCAST_SETTING, None)) is not None:
         return int(chosen)
-    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    heap = jvm_class(spark, "java.lang.Runtime").getRuntime().maxMemory()
     if not spark._jsc.isLocal():
         heap = min(heap, spark._jsc.sc().executorMemory() * 2**20)
     return min(MAX_BROADCAST_BYTES, int(heap * MAX_BROADCAST_HEAP_SHARE))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wordvote.session import jvm_class
 from wordvote.sources.versions import resolve
 
 INT_MAX = 2**31 - 1
@@ -44,7 +45,7 @@ def read_pairs(spark: SparkSession, path: str, schema: str) -> DataFrame:
         key.reader,
         value.reader,
     )
-    encoder = spark._jvm.org.apache.spark.sql.Encoders.tuple(key.encoder, value.encoder)
+    encoder = _api(spark, "sql.Encoders").tuple(key.encoder, value.encoder)
     frame = DataFrame(spark._jsparkSession.createDataset(pairs, encoder).toDF(), spark)
     return frame.toDF(*fields.names).to(fields)
 
@@ -55,14 +56,14 @@ def write_pairs(pairs: DataFrame, folder: str) -> None:
     if isinstance(pairs.schema[1].dataType, T.IntegralType):
         pairs = _with_32_bit_counts(pairs)
     key, value = (_codec(spark, field.dataType) for field in pairs.schema)
-    encoder = spark._jvm.org.apache.spark.sql.Encoders.tuple(key.encoder, value.encoder)
-    spark._jvm.org.apache.spark.rdd.RDD.rddToSequenceFileRDDFunctions(
+    encoder = _api(spark, "sql.Encoders").tuple(key.encoder, value.encoder)
+    _api(spark, "rdd.RDD").rddToSequenceFileRDDFunctions(
         getattr(pairs._jdf, "as")(encoder).rdd(),
         key.class_tag,
         value.class_tag,
         key.writer,
         value.writer,
-    ).saveAsSequenceFile(folder, spark._jvm.scala.Option.empty())
+    ).saveAsSequenceFile(folder, jvm_class(spark, "scala.Option").empty())
 
 
 def _with_32_bit_counts(pairs: DataFrame) -> DataFrame:
@@ -84,13 +85,16 @@ class _Codec(NamedTuple):
 
 
 def _codec(spark: SparkSession, kind: T.DataType) -> _Codec:
-    api = spark._jvm.org.apache.spark
     if isinstance(kind, T.IntegralType):
-        encoder = api.sql.Encoders.scalaInt()
-        reader = api.WritableConverter.intWritableConverterFn()
-        writer = api.WritableFactory.intWritableFactory()
+        encoder = _api(spark, "sql.Encoders").scalaInt()
+        reader = _api(spark, "WritableConverter").intWritableConverterFn()
+        writer = _api(spark, "WritableFactory").intWritableFactory()
     else:
-        encoder = api.sql.Encoders.STRING()
-        reader = api.WritableConverter.stringWritableConverterFn()
-        writer = api.WritableFactory.stringWritableFactory()
+        encoder = _api(spark, "sql.Encoders").STRING()
+        reader = _api(spark, "WritableConverter").stringWritableConverterFn()
+        writer = _api(spark, "WritableFactory").stringWritableFactory()
     return _Codec(encoder.clsTag(), encoder, reader, writer)
+
+
+def _api(spark: SparkSession, name: str) -> Any:
+    return jvm_class(spark, f"org.apache.spark.{name}")

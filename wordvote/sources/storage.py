@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from wordvote.session import jvm_class
+
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a small folder, sorted; none if it does not exist."""
@@ -48,5 +50,5 @@ def full_uri(spark: SparkSession, location: str) -> str:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = jvm_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -25,6 +25,7 @@ from pyspark.sql import SparkSession
 from wordvote.sources import storage
 
 MARKERS = "_committed"
+STREAM_CHECKPOINT = "_checkpoint"
 _VERSION_NAME = re.compile(r"v(\d{8,})-[0-9a-f]{8}")
 
 
@@ -52,6 +53,11 @@ def resolve(spark: SparkSession, path: str) -> str:
     return path
 
 
+def is_streamed(spark: SparkSession, path: str) -> bool:
+    """Whether an output belongs to a streaming job, which numbers the versions itself."""
+    return storage.exists(spark, f"{path}/{STREAM_CHECKPOINT}")
+
+
 def unused_folders(spark: SparkSession, path: str, in_use: Callable[[int], list[int]]) -> list[str]:
     """The superseded and abandoned version folders of an output, for its owner to clear away.
 
@@ -87,6 +93,8 @@ def publish(
     """Give a folder to write into, which becomes the current version if the block succeeds."""
     claim(spark, path, overwrite)
     if number is None:
+        if is_streamed(spark, path):
+            raise FileExistsError(f"{path} is the output of a streaming job")
         number = max(committed_versions(spark, path), default=0) + 1
     name = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
     yield f"{path.rstrip('/')}/{name}"

@@ -11,8 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wordvote.session import is_single_machine
 from wordvote.sources.tables import SCHEMAS
-
-CHECKPOINT = "_checkpoint"
+from wordvote.sources.versions import STREAM_CHECKPOINT
 
 # Unless the session says otherwise, state lives in RocksDB: it grows with the stream, and Spark's
 # default store would keep all of it on the executors' heaps.
@@ -62,9 +61,7 @@ def start(
     try:
         for name in unset:
             spark.conf.set(name, defaults[name])
-        return writer.option(
-            "checkpointLocation", f"{path}/{CHECKPOINT}"
-        ).trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{path}/{STREAM_CHECKPOINT}")
     finally:
         for name in unset:
             spark.conf.unset(name)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordvote.sources.tables import empty_table, write_tables
-from wordvote.sources.versions import claim, committed_versions, publish
+from wordvote.sources.versions import claim, committed_versions, is_streamed, publish
 from wordvote.streaming.arrivals import start
 
 MERGE_EVERY = 8
@@ -38,6 +38,10 @@ class Table:
     merge: Merge = lambda rows: rows
     small: bool = False
 
+    def folder(self, name: str) -> str:
+        """The table's folder in a version, named so that nobody takes a part for the whole."""
+        return name if self.small else f"{name}_added"
+
 
 def summed(*keys: str) -> Merge:
     """Add up the other columns per key, and drop the keys whose first sum is 0."""
@@ -70,10 +74,10 @@ class Ledger:
     def parts(self, name: str, after: int = -1) -> DataFrame:
         """A table's rows before merging, which are cheaper to search for a few keys."""
         table = self.tables[name]
-        numbers = [self.version] if table.small else [
-            n for n in live_versions(self.version) if n > after
-        ]
-        folders = [f"{self._folders[n]}/{name}" for n in numbers if n or n in self._folders]
+        numbers = [self.version] if table.small else live_versions(self.version)
+        # Only version 0 may be missing, where the tables started empty.
+        numbers = [n for n in numbers if (table.small or n > after) and (n or n in self._folders)]
+        folders = [f"{self._folders[n]}/{table.folder(name)}" for n in numbers]
         if not folders:
             return empty_table(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*folders)
@@ -97,10 +101,12 @@ class Ledger:
             adaptive = empty_table(self.spark, batch.schema).unionByName(batch)
             self._commit(batch_id + 1, step(adaptive))
 
+        if self.version and not is_streamed(self.spark, self.path):
+            # Spark would number its batches from 0 again, and they would be skipped as replays.
+            raise FileExistsError(f"{self.path} holds output but no checkpoint to resume from")
         claim(self.spark, self.path)
-        return start(
-            self.spark, stream.writeStream.outputMode("update").foreachBatch(take), self.path, every
-        )
+        writer = stream.writeStream.outputMode("update").foreachBatch(take)
+        return start(self.spark, writer, self.path, every)
 
     def _commit(self, number: int, additions: Additions) -> None:
         span = _span(number)
@@ -111,7 +117,9 @@ class Ledger:
                 rows = rows.unionByName(additions[name], allowMissingColumns=True)
             return table.merge(rows) if table.small or span > 1 else rows
 
-        tables = {name: rows_to_write(name, table) for name, table in self.tables.items()}
+        tables = {
+            table.folder(name): rows_to_write(name, table) for name, table in self.tables.items()
+        }
         with publish(self.spark, self.path, overwrite=True, number=number) as folder:
             write_tables(folder, **tables)
         self._folders[number] = folder
