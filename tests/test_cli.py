@@ -9,6 +9,8 @@ import wordvote
 from tests import samples
 from tests.comparing import assert_model_of, rows_of
 from wordvote import cli, commands
+from wordvote.plans.corpora import audit_corpus_files
+from wordvote.sources.packs import read_packs
 from wordvote.sources.tables import Tables, read_table
 from wordvote.sources.versions import STREAM_CHECKPOINT
 
@@ -22,7 +24,11 @@ def run(spark, monkeypatch):
 def test_pack_train_classify_and_evaluate(spark, run, tmp_path, capsys):
     root = samples.write_tree(tmp_path / "tree", samples.ODD_FILES)
     packs, model, predicted, metrics = (tmp_path / n for n in ("packs", "model", "out", "metrics"))
-    run("pack", root, packs)
+    run("pack", root, packs, "--only", "training", "test")
+    assert rows_of(read_packs(spark, str(packs)).select("pack").distinct()) == [
+        ("test",),
+        ("training",),
+    ]
     run("train", packs / "training", model, "--model-format", "sequencefile")
     run("classify-pack", model, packs / "test", predicted, "--model-format", "sequencefile")
     run("evaluate", predicted, packs / "test", metrics)
@@ -33,6 +39,16 @@ def test_pack_train_classify_and_evaluate(spark, run, tmp_path, capsys):
     assert "class_precision" in capsys.readouterr().out
 
 
+def test_a_tree_is_audited_and_converted(spark, run, odd_dir, tmp_path):
+    root = samples.write_tree(tmp_path / "tree", samples.ODD_FILES)
+    run("audit-tree", root, tmp_path / "audit")
+    assert rows_of(read_table(spark, f"{tmp_path}/audit")) == rows_of(
+        audit_corpus_files(spark, odd_dir)
+    )
+    run("import-tree", root, tmp_path / "corpus")
+    assert read_table(spark, f"{tmp_path}/corpus").count() == 9
+
+
 def test_a_query_is_written_and_its_versions_are_listed(spark, run, odd_dir, tmp_path, capsys):
     run("query", "vocabulary", odd_dir, tmp_path)
     run("query", "model_stats", odd_dir, tmp_path, "--overwrite")

@@ -11,7 +11,9 @@ import wordvote
 from tests import brute_force, samples
 from tests.comparing import assert_model_of, assert_rows, rows_of
 from wordvote.operators.classification import classify_by_name
-from wordvote.operators.corpus import with_terms
+from wordvote.operators.corpus import corpus_from_files, with_terms
+from wordvote.operators.model import add_counts, count_terms
+from wordvote.sources.tables import Tables
 
 NAMED = "label string, doc_name string, text string"
 
@@ -53,6 +55,28 @@ def test_likelihoods_and_unseen_weights(market_model):
     )
 
 
+def test_probabilities_sum_to_one_on_odd_text(spark, odd_dir):
+    model = wordvote.fit(Tables(spark, odd_dir)["train_docs"])
+    assert sum(
+        row.prior for row in wordvote.class_priors(model.class_totals).collect()
+    ) == pytest.approx(1)
+    seen = wordvote.term_likelihoods(model).groupBy("label").agg(F.sum("prob"), F.count("*"))
+    for _, total, n_seen, unseen, _ in seen.join(wordvote.unseen_weights(model), "label").collect():
+        assert total + (model.stats["vocab_size"] - n_seen) * unseen == pytest.approx(1)
+
+
+def test_counts_of_any_parts_add_up_to_those_of_the_whole(spark, odd_dir):
+    corpus = Tables(spark, odd_dir)["train_docs"]
+    parts = (corpus.where(F.pmod("doc_id", F.lit(3)) == i).repartition(i + 1) for i in range(3))
+    assert rows_of(add_counts(*map(count_terms, parts))) == rows_of(count_terms(corpus))
+
+
+def test_the_tokenizers_agree_on_cleaned_text(spark, odd_dir):
+    files = Tables(spark, odd_dir)["corpus_files"]
+    cleaned = wordvote.keep_word_lines(corpus_from_files(files)).where("text != ''")
+    assert rows_of(wordvote.space_tokens(cleaned)) == rows_of(wordvote.whitespace_tokens(cleaned))
+
+
 def test_likelihoods_agree_with_spark_ml(table, market_model):
     documents = with_terms(table(samples.MARKET_TRAINING), "label")
     vectorizer = CountVectorizer(inputCol="terms", outputCol="features").fit(documents)

@@ -11,6 +11,12 @@ from typing import Literal, get_args, get_origin
 from wordvote import commands
 from wordvote.session import build_session
 
+_SETTINGS_BY_TYPE = {
+    bool: {"action": "store_true"},
+    int: {"type": int},
+    Sequence[str]: {"nargs": "+"},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A failed stage raises, so the process exits with an error."""
@@ -42,8 +48,7 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     if get_origin(kind) is Literal:
         settings = {"choices": get_args(kind)}
     else:
-        by_type = {bool: {"action": "store_true"}, int: {"type": int}, list[str]: {"nargs": "+"}}
-        settings = by_type.get(kind, {})
+        settings = _SETTINGS_BY_TYPE.get(kind, {})
     if parameter.default is parameter.empty:
         parser.add_argument(parameter.name, **settings)
     else:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +32,9 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @command
-def pack(spark: SparkSession, root: str, packs: str) -> None:
+def pack(spark: SparkSession, root: str, packs: str, only: Sequence[str] = ()) -> None:
     """Pack a tree root/pack/class/name of one-word-per-line files into SequenceFiles."""
-    exchange.pack_corpus(spark, root, packs)
+    exchange.pack_corpus(spark, root, packs, only)
 
 
 @command
@@ -136,7 +136,7 @@ def export_corpus(spark: SparkSession, table: str, output: str, overwrite: bool
 
 @command
 def import_counts(
-    spark: SparkSession, counts: list[str], model: str, overwrite: bool = False
+    spark: SparkSession, counts: Sequence[str], model: str, overwrite: bool = False
 ) -> None:
     """Add up the term count SequenceFiles of earlier training runs into one Parquet model."""
     exchange.import_counts(spark, counts, model, overwrite)

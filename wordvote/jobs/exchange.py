@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -40,19 +41,25 @@ class Export(NamedTuple):
     rejected: DataFrame
 
 
-def pack_corpus(spark: SparkSession, root: str, packs_path: str) -> DataFrame:
+def pack_corpus(
+    spark: SparkSession, root: str, packs_path: str, only: Sequence[str] = ()
+) -> DataFrame:
     """Pack a tree of one-word-per-line files, replacing earlier packs, and return the records.
 
-    Each top-level folder becomes the pack ``packs_path/<its name>``. All appear together.
+    Each top-level folder, or ``only`` those named, becomes the pack ``packs_path/<its name>``.
+    All appear together.
     """
     with publish(spark, packs_path, overwrite=True) as folder:
-        write_packs_from_tree(spark, root, folder)
+        write_packs_from_tree(spark, root, folder, only)
     return read_packs(spark, packs_path)
 
 
-def write_packs_from_tree(spark: SparkSession, root: str, folder: str) -> None:
+def write_packs_from_tree(
+    spark: SparkSession, root: str, folder: str, only: Sequence[str] = ()
+) -> None:
     """List a tree once, then read, clean and write each pack without shuffling any text."""
-    listing = materialize(list_documents(spark, root).select("*", path_parts("file_path")[0]))
+    pack_of_file, _, _ = path_parts("file_path")
+    listing = materialize(list_documents(spark, root, only).select("file_path", pack_of_file))
     storage.make_folder(spark, folder)
 
     def write_pack(pack: str) -> None:
@@ -89,7 +96,7 @@ def export_corpus(
 
 
 def import_counts(
-    spark: SparkSession, count_paths: list[str], model_path: str, overwrite: bool = False
+    spark: SparkSession, count_paths: Sequence[str], model_path: str, overwrite: bool = False
 ) -> Model:
     """Add up the term count SequenceFiles of earlier training runs into one Parquet model.
 

@@ -12,9 +12,9 @@ from wordvote.session import scratch_folder, shared_folder, side_by_side
 def materialize(frame: DataFrame, as_table: bool = False) -> DataFrame:
     """Compute a frame once into the shared checkpoint folder, cutting its lineage.
 
-    A checkpoint inherits the optimizer's size estimate, which every join multiplies, so that a loop
-    soon spends its time on numbers with millions of digits. State that is carried from iteration to
-    iteration is therefore written ``as_table``, whose estimate is the size of its files.
+    A checkpoint inherits the optimizer's size estimate, which every join multiplies. A loop that
+    joins its state to something derived from it soon spends its time on estimates with millions of
+    digits, unless one step is written ``as_table``, whose estimate is the size of its files.
     """
     spark = frame.sparkSession
     if as_table:

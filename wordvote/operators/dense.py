@@ -45,7 +45,10 @@ def map_rows(
     keep: Sequence[str],
     outputs: Sequence[str],
 ) -> DataFrame:
-    """The columns to ``keep``, and the matrices that ``function`` returns as ``outputs``."""
+    """The columns to ``keep``, and the matrices that ``function`` returns as ``outputs``.
+
+    They are stored in single precision, which is ample for the state of a fit and half the bytes.
+    """
     apply = _on_batches(function)
 
     def task(batches: Batches) -> Batches:
@@ -53,19 +56,18 @@ def map_rows(
             result = batch.select(keep)
             for name, matrix in zip(outputs, apply(batch), strict=True):
                 offsets = np.arange(len(batch) + 1, dtype=np.int32) * matrix.shape[1]
-                result = result.append_column(
-                    name, pa.ListArray.from_arrays(offsets, matrix.ravel())
-                )
+                values = matrix.astype(np.float32).ravel()
+                result = result.append_column(name, pa.ListArray.from_arrays(offsets, values))
             yield result
 
-    vectors = [T.StructField(name, T.ArrayType(T.DoubleType())) for name in outputs]
+    vectors = [T.StructField(name, T.ArrayType(T.FloatType())) for name in outputs]
     return frame.mapInArrow(task, T.StructType([frame.schema[name] for name in keep] + vectors))
 
 
 def _on_batches(function: Callable) -> Callable:
     def as_numpy(column: pa.Array) -> np.ndarray:
         if pa.types.is_nested(column.type):
-            return column.flatten().to_numpy().reshape(len(column), -1)
+            return column.flatten().to_numpy().astype(float).reshape(len(column), -1)
         return column.to_numpy(zero_copy_only=False)
 
     return lambda batch: function(*map(as_numpy, batch.columns))

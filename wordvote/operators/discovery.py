@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +52,8 @@ def discover_classes(
     )
     grouped = materialize(documents.join(members, "doc_id", "left"))
     groups = Lookup.of(_describe(grouped.where(F.isnotnull("group_id")), n_top_terms), "group_id")
-    return groups.join(grouped, "left").select(
-        "doc_id", "group_id", "confidence", "group_docs", "top_terms"
-    )
+    described = groups.join(grouped, "left")
+    return described.select("doc_id", "group_id", "confidence", "group_docs", "top_terms")
 
 
 def _shared_terms(unlabelled: DataFrame, min_docs: int) -> tuple[DataFrame, float]:
@@ -61,13 +62,14 @@ def _shared_terms(unlabelled: DataFrame, min_docs: int) -> tuple[DataFrame, floa
     The second result is the usual length, a geometric mean that one huge document cannot move.
     """
     counted = materialize(with_terms(unlabelled, "doc_id", tokenizer=term_frequencies))
-    per_term = counted.select(F.inline("terms")).groupBy("term").agg(
-        F.count("*").alias("n_docs"), F.sum("value").alias("n")
+    per_term = (
+        counted.select(F.inline("terms"))
+        .groupBy("term")
+        .agg(F.count("*").alias("n_docs"), F.sum("value").alias("n"))
     )
     kept, size = measure(per_term.where(F.col("n_docs") >= min_docs), n_tokens=F.sum("n"))
-    shares = Lookup.of(
-        kept.select("term", (F.col("n") / size["n_tokens"]).alias("background")), "term"
-    )
+    background = (F.col("n") / size["n_tokens"]).alias("background")
+    shares = Lookup.of(kept.select("term", background), "term")
     documents, seen = measure(
         restrict_terms(counted, shares).withColumn("n_tokens", array_sum("terms.value")),
         usual_length=F.floor(F.expm1(F.avg(F.log1p("n_tokens")))),
@@ -80,16 +82,15 @@ def _seed_groups(
 ) -> tuple[Lookup, int]:
     """Start each group from one document, drawn by hash from the longer, distinct ones."""
     long_enough = documents.where(F.col("n_tokens") >= max(usual_length, 1.0))
-    draws = long_enough.groupBy(
-        F.xxhash64(F.lit(seed), F.sort_array("terms.term")).alias("draw")
-    ).agg(
-        F.min("doc_id").alias("doc_id"), F.min_by("n_tokens", "doc_id").alias("n_tokens")
+    draws = (
+        long_enough.withColumn("draw", F.xxhash64(F.lit(seed), F.sort_array("terms.term")))
+        .groupBy("draw")
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("n_tokens", "doc_id").alias("n_tokens"))
     )
     seeds = number_rows(draws.orderBy("draw").limit(n_groups), [], ["draw"], "group_id")
     n_groups = seeds.count()
-    vector = F.transform(
-        F.sequence(F.lit(0), F.lit(n_groups - 1)), lambda g: (g == F.col("group_id")).cast("double")
-    )
+    all_groups = F.sequence(F.lit(0), F.lit(n_groups - 1))
+    vector = F.transform(all_groups, lambda group: (group == F.col("group_id")).cast("double"))
     return Lookup.of(seeds.select("doc_id", "n_tokens", vector.alias("vector")), "doc_id"), n_groups
 
 
@@ -99,7 +100,7 @@ def _improve(documents: DataFrame, beliefs: Lookup, n_groups: int) -> Lookup:
     values = beliefs.frame.select(F.posexplode(both).alias("place", "value"))
     group_docs, group_tokens = np.split(sum_by_place(values, 2 * n_groups), 2)
 
-    def revalued(value) -> Column:
+    def revalued(value: Callable[[Column], Column]) -> Column:
         return F.transform("terms", lambda each: F.struct(each["term"], value(each).alias("value")))
 
     # Summing these gives each term's share within a group over its share of the background.
@@ -110,17 +111,12 @@ def _improve(documents: DataFrame, beliefs: Lookup, n_groups: int) -> Lookup:
     )
     own_odds = (1 - BACKGROUND_SHARE) / BACKGROUND_SHARE
     weights = F.transform("sums", lambda lift: F.log1p(own_odds * lift))
-    matrix = TermMatrix.from_blocks(
-        sum_by_term(weighted, n_groups).withColumn("weights", weights), n_groups
-    )
+    blocks = sum_by_term(weighted, n_groups).withColumn("weights", weights)
+    product = TermMatrix.from_blocks(blocks, n_groups).product(documents)
 
-    scores = plus(
-        constant_vector(np.log1p(group_docs)), "sums", EFFECTIVE_LENGTH / F.col("n_tokens")
-    )
-    judged = matrix.product(documents).select(
-        "doc_id", "n_tokens", bind(scores, posteriors).alias("vector")
-    )
-    return Lookup.of(judged, "doc_id")
+    log_sizes = constant_vector(np.log1p(group_docs))
+    vector = bind(plus(log_sizes, "sums", EFFECTIVE_LENGTH / F.col("n_tokens")), posteriors)
+    return Lookup.of(product.select("doc_id", "n_tokens", vector.alias("vector")), "doc_id")
 
 
 def _describe(grouped: DataFrame, n_top_terms: int) -> DataFrame:

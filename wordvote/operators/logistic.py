@@ -109,11 +109,10 @@ class _Descent:
         errors = sum_over_rows(self.state, lambda *columns: take_step(*columns)[-1], self.n_classes)
         self.mean_error = errors / self.n_docs
 
-        state = materialize(self.advanced(), as_table=True)
-        effects = _combine(self.examples, state, "gradient", self.n_classes).product(self.examples)
-        state = materialize(
-            state.join(effects.select("doc_id", F.col("sums").alias("effect")), "doc_id")
-        )
+        state = self.advanced()
+        product = _combine(self.examples, state, "gradient", self.n_classes).product(self.examples)
+        effects = product.select("doc_id", F.col("sums").cast("array<float>").alias("effect"))
+        state = materialize(state.join(effects.hint("merge"), "doc_id"))
         self.state = state.drop("earlier")
 
         def products(private, coefficients, scores, gradient, earlier, effect) -> np.ndarray:
@@ -156,8 +155,9 @@ class _Descent:
 
 def _combine(examples: DataFrame, state: DataFrame, column: str, n_classes: int) -> TermMatrix:
     """The weights that the documents add up to, each multiplied by its vector in ``column``."""
-    vectors = Lookup.of(state.select("doc_id", F.col(column).alias("vector")), "doc_id")
-    blocks = sum_by_term(vectors.join_unskewed(examples), n_classes)
+    vectors = state.select("doc_id", F.col(column).alias("vector"))
+    weighted = Lookup.of(vectors, "doc_id", as_table=True).join_unskewed(examples)
+    blocks = sum_by_term(weighted, n_classes)
     return TermMatrix.from_blocks(blocks.withColumnRenamed("sums", "weights"), n_classes)
 
 

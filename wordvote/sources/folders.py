@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
@@ -31,18 +31,18 @@ _NAMES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 16 * 2**20
 
 
-def read_corpus_dir(spark: SparkSession, root: str) -> DataFrame:
+def read_corpus_dir(spark: SparkSession, root: str, packs: Sequence[str] = ()) -> DataFrame:
     """The documents of a tree, uncleaned: pack, label, doc_name, n_bytes and text."""
-    return corpus_from_files(read_files(list_documents(spark, root), root))
+    return corpus_from_files(read_files(list_documents(spark, root, packs), root))
 
 
-def list_documents(spark: SparkSession, root: str) -> DataFrame:
+def list_documents(spark: SparkSession, root: str, packs: Sequence[str] = ()) -> DataFrame:
     """Like `list_files`, without the hidden files and those at the wrong depth or with a colon."""
-    return list_files(spark, root).where(path_problem(F.col("file_path")).isNull())
+    return list_files(spark, root, packs).where(path_problem(F.col("file_path")).isNull())
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path`` of every file below a root, relative to it.
+def list_files(spark: SparkSession, root: str, packs: Sequence[str] = ()) -> DataFrame:
+    """The ``file_path`` of every file below a root, or below those of its ``packs`` if given.
 
     Class folders are listed in parallel. On a mounted file system their names are streamed, so a
     folder may hold any number of files.
@@ -74,6 +74,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         return entries.mapInArrow(task, "path string, is_folder boolean")
 
     class_folders = descend(spark.sql("SELECT '' AS path, true AS is_folder"), depth=2)
+    if packs:
+        class_folders = class_folders.where(F.substring_index("path", "/", 1).isin(*packs))
     dealt_out = class_folders.repartition(spark.sparkContext.defaultParallelism, "path")
     return descend(dealt_out, math.inf).select(F.col("path").alias("file_path"))
 

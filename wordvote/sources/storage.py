@@ -37,8 +37,10 @@ def make_marker(spark: SparkSession, location: str) -> None:
 
 
 def files_and_bytes(spark: SparkSession, location: str) -> tuple[int, int]:
-    """How many files lie at or below a path, and their total size."""
+    """How many files lie at or below a path, and their total size; zeros for a glob."""
     file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return 0, 0
     summary = file_system.getContentSummary(path)
     return summary.getFileCount(), summary.getLength()
 

@@ -65,8 +65,9 @@ def read_corpus(spark: SparkSession, path: str, schema: str | None = None) -> Da
     A table too small to give each core a file split is dealt out by id, because tokenizing costs
     far more than reading. Any larger table is scanned as it lies.
     """
-    corpus = read_table(spark, path, schema)
-    n_files, n_bytes = storage.files_and_bytes(spark, resolve(spark, path))
+    folder = resolve(spark, path)
+    corpus = read_table(spark, folder, schema)
+    n_files, n_bytes = storage.files_and_bytes(spark, folder)
     n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // _TEXT_BYTES_PER_TASK)
     if n_tasks >= 2 * max(n_files, n_bytes // _SMALLEST_SPLIT_BYTES, 1):
         return corpus.repartition(n_tasks, "doc_id")
