@@ -100,7 +100,7 @@ def test_a_stopped_folder_run_resumes_where_it_was(spark, tmp_path, place, stopp
     assert_rows(resumed.predictions, FOLDER_PREDICTIONS)
 
     samples.write_tree(tmp_path / "tree", {"test/farm/new.txt": b"corn"})
-    again = classification.classify_folders(spark, root, place("out"))
+    again = classification.classify_folders(spark, root, place("out"), resume=True)
     assert list(again.progress.finished) == ["packs", "model", "predictions"]
     assert_rows(again.predictions, [*FOLDER_PREDICTIONS, ("farm", "new.txt", "farm")])
     assert read_packs(spark, place("out/packs")).count() == 10

@@ -15,6 +15,7 @@ from wordvote.operators.classification import classify, naive_bayes, score_docum
 from wordvote.operators.corpus import with_terms
 from wordvote.operators.lookup import Lookup
 from wordvote.operators.model import count_terms, fit
+from wordvote.operators.term_matrix import BLOCK_SIZE
 from wordvote.session import SHARED_FOLDER_SETTING, shared_folder
 from wordvote.sources.tables import Tables
 
@@ -124,6 +125,14 @@ def test_training_and_scoring_stay_in_the_jvm_and_shuffle_once(spark, data_dir):
         assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_a_full_block_generates_no_method_too_large_for_the_jit_compiler(table, capsys):
+    corpus = table(samples.topical_corpus([f"topic{i}x" for i in range(BLOCK_SIZE)], BLOCK_SIZE))
+    predictions = classify(corpus, fit(corpus), ["doc_id", "label"])
+    predictions.collect()
+    predictions.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_tasks_that_die_halfway_change_no_count(table):
     def dies_on_first_attempt(batches):
         yield from batches

@@ -138,7 +138,7 @@ def classify_folders(spark: SparkSession, root: str, output_path: str, resume: b
     """From a tree with the packs ``training`` and ``test`` to a class for every test file.
 
     Writes ``packs``, ``model`` and ``predictions`` below the output path. The stages of one run
-    share a version number, by which ``resume`` skips those that the last run has committed.
+    share a version number, by which ``resume`` skips those that an unfinished run has committed.
     """
     packs_path, model_path = f"{output_path}/packs", f"{output_path}/model"
 
@@ -156,15 +156,15 @@ def classify_folders(spark: SparkSession, root: str, output_path: str, resume: b
         "predictions": predict,
     }
     last_run = max(committed_versions(spark, packs_path), default=0)
-    number = last_run if resume and last_run else last_run + 1
+    is_unfinished = last_run not in (0, *committed_versions(spark, f"{output_path}/predictions"))
+    number = last_run if resume and is_unfinished else last_run + 1
     progress = Progress()
     for name, write in stages.items():
         path = f"{output_path}/{name}"
-        if number not in committed_versions(spark, path):
-            with progress.stage(name), publish(
-                spark, path, overwrite=True, number=number
-            ) as folder:
-                write(folder)
+        if number in committed_versions(spark, path):
+            continue
+        with progress.stage(name), publish(spark, path, overwrite=True, number=number) as folder:
+            write(folder)
     return Run(read_predictions(spark, f"{output_path}/predictions"), progress)
 
 

@@ -17,7 +17,7 @@ from wordvote.operators.checkpoints import materialize, materialize_all, measure
 from wordvote.operators.classification import NEGLIGIBLE_PROBABILITY, classify, naive_bayes
 from wordvote.operators.corpus import whitespace_tokens, with_terms
 from wordvote.operators.dense import sum_over_rows
-from wordvote.operators.lookup import Lookup
+from wordvote.operators.lookup import Lookup, rows_with_keys
 from wordvote.operators.model import (
     Model,
     add_class_totals,
@@ -29,7 +29,7 @@ from wordvote.operators.model import (
     vocabulary,
 )
 from wordvote.operators.scorer import Scorer, assign_slots
-from wordvote.operators.term_matrix import TermMatrix, sum_by_term
+from wordvote.operators.term_matrix import TermMatrix
 
 
 def em_with_unlabelled(model: Model, unlabelled: DataFrame, iterations: int = 5) -> DataFrame:
@@ -40,31 +40,31 @@ def em_with_unlabelled(model: Model, unlabelled: DataFrame, iterations: int = 5)
     """
     unlabelled = materialize(unlabelled.select("doc_id", "text"))
     documents = with_terms(unlabelled, "doc_id")
-    all_terms = model.vocabulary.select("term").union(whitespace_tokens(unlabelled).select("term"))
-    widened = Model(model.term_counts, materialize(model.class_totals), vocabulary(all_terms))
+    terms = materialize(vocabulary(whitespace_tokens(unlabelled)))
+    all_terms = vocabulary(terms.unionByName(model.vocabulary))
+    widened = Model(
+        rows_with_keys(model.term_counts, terms), materialize(model.class_totals), all_terms
+    )
     scorer = naive_bayes(widened)
-    labelled_weights = scorer.matrix
+
+    # Each term's labelled counts enter every iteration as one more document, of just that term.
+    log_counts = scorer.matrix.product(
+        terms.select(F.col("term").alias("word"), F.array("term").alias("terms"))
+    )
+    counts = F.transform("sums", F.expm1)
+    labelled = materialize(
+        log_counts.select(F.array("word").alias("terms"), counts.alias("vector"))
+    )
 
     for _ in range(iterations):
-        evidence = scorer.evidence(documents)
-        beliefs = Lookup.of(
-            evidence.select(
-                "doc_id",
-                "length",
-                F.col("classes.label").alias("labels"),
-                posteriors("scores").alias("vector"),
-            ),
-            "doc_id",
-            as_table=True,
-        )
-        expected = sum_by_term(beliefs.join_unskewed(documents), labelled_weights.n_slots)
-        # The labelled weight is ln(n + 1), so this is ln(n + expected occurrences + 1).
-        weights = F.zip_with("weights", "sums", lambda weight, extra: F.log(F.exp(weight) + extra))
-        blocks = labelled_weights.beside(expected).withColumn("weights", weights)
-        scorer = Scorer.from_matrix(
-            _expected_classes(widened, beliefs.frame),
-            TermMatrix.from_blocks(blocks, labelled_weights.n_slots),
+        evidence = scorer.evidence(documents).withColumn("vector", posteriors("scores"))
+        beliefs = evidence.select(
+            "doc_id", "length", F.col("classes.label").alias("labels"), "vector"
         )
+        beliefs = Lookup.of(beliefs, "doc_id")
+        weighted = beliefs.join_unskewed(documents).select("terms", "vector").unionByName(labelled)
+        matrix = TermMatrix.from_documents(weighted, scorer.matrix.n_slots, log1p=True)
+        scorer = Scorer.from_matrix(_expected_classes(widened, beliefs.frame), matrix)
     return scorer.predict(documents)
 
 
@@ -72,7 +72,7 @@ def _expected_classes(model: Model, beliefs: DataFrame) -> DataFrame:
     tokens = F.arrays_zip("labels", times("vector", F.col("length")))
     added = beliefs.select(F.inline(tokens).alias("label", "n_tokens"))
     totals = add_class_totals(model.class_totals, added)
-    totals, size = measure(totals, total_tokens=F.sum("n_tokens"))
+    totals, size = measure(totals, as_table=True, total_tokens=F.sum("n_tokens"))
     return totals.select(
         "label",
         F.log(F.col("n_tokens") / size["total_tokens"]).alias("bias"),

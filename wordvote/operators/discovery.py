@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.functions.arrays import array_sum, bind, constant_vector, plus, times
@@ -16,7 +14,7 @@ from wordvote.operators.corpus import with_terms
 from wordvote.operators.dense import sum_by_place
 from wordvote.operators.lookup import Lookup
 from wordvote.operators.ranking import number_rows, top_per_group
-from wordvote.operators.term_matrix import TermMatrix, restrict_terms, sum_by_term
+from wordvote.operators.term_matrix import TermMatrix, restrict_terms
 
 # Plain expectation-maximisation freezes at once on text: long documents are certain of their first
 # group, and rare terms keep them there. So every document is judged as if it had this many tokens,
@@ -100,19 +98,19 @@ def _improve(documents: DataFrame, beliefs: Lookup, n_groups: int) -> Lookup:
     values = beliefs.frame.select(F.posexplode(both).alias("place", "value"))
     group_docs, group_tokens = np.split(sum_by_place(values, 2 * n_groups), 2)
 
-    def revalued(value: Callable[[Column], Column]) -> Column:
-        return F.transform("terms", lambda each: F.struct(each["term"], value(each).alias("value")))
-
-    # Summing these gives each term's share within a group over its share of the background.
-    per_token = constant_vector(1 / np.maximum(group_tokens, np.finfo(float).eps))
+    # Up to a part common to all groups, the log of a term's mixed probability is ln(1 + own_odds *
+    # its share of the group / its share of the background), which is what these add up to.
+    own_odds = (1 - BACKGROUND_SHARE) / BACKGROUND_SHARE
+    per_token = constant_vector(own_odds / np.maximum(group_tokens, np.finfo(float).eps))
+    lifted = F.transform(
+        "terms",
+        lambda each: F.struct(each["term"], (each["value"] / each["background"]).alias("value")),
+    )
     weighted = beliefs.join_unskewed(documents.drop("n_tokens")).select(
-        revalued(lambda each: each["value"] / each["background"]).alias("terms"),
+        lifted.alias("terms"),
         F.zip_with("vector", per_token, lambda belief, scale: belief * scale).alias("vector"),
     )
-    own_odds = (1 - BACKGROUND_SHARE) / BACKGROUND_SHARE
-    weights = F.transform("sums", lambda lift: F.log1p(own_odds * lift))
-    blocks = sum_by_term(weighted, n_groups).withColumn("weights", weights)
-    product = TermMatrix.from_blocks(blocks, n_groups).product(documents)
+    product = TermMatrix.from_documents(weighted, n_groups, log1p=True).product(documents)
 
     log_sizes = constant_vector(np.log1p(group_docs))
     vector = bind(plus(log_sizes, "sums", EFFECTIVE_LENGTH / F.col("n_tokens")), posteriors)

@@ -25,7 +25,7 @@ from wordvote.operators.dense import map_rows, sum_by_place, sum_over_rows
 from wordvote.operators.lookup import Lookup
 from wordvote.operators.model import class_sizes
 from wordvote.operators.scorer import Scorer, assign_slots
-from wordvote.operators.term_matrix import TermMatrix, restrict_terms, sum_by_term
+from wordvote.operators.term_matrix import TermMatrix, restrict_terms
 
 log = logging.getLogger(__name__)
 
@@ -157,8 +157,7 @@ def _combine(examples: DataFrame, state: DataFrame, column: str, n_classes: int)
     """The weights that the documents add up to, each multiplied by its vector in ``column``."""
     vectors = state.select("doc_id", F.col(column).alias("vector"))
     weighted = Lookup.of(vectors, "doc_id", as_table=True).join_unskewed(examples)
-    blocks = sum_by_term(weighted, n_classes)
-    return TermMatrix.from_blocks(blocks.withColumnRenamed("sums", "weights"), n_classes)
+    return TermMatrix.from_documents(weighted, n_classes)
 
 
 def _fold_private_terms(examples: DataFrame, shared: Lookup) -> DataFrame:

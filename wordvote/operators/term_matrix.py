@@ -54,9 +54,16 @@ class TermMatrix:
         return cls(Lookup.of(rows, *keys), n_slots)
 
     @classmethod
-    def from_blocks(cls, blocks: DataFrame, n_slots: int) -> TermMatrix:
-        """Take rows of ``term``, ``block`` and ``weights`` that have a weight for every slot."""
-        rows = blocks.select("term", "block", _full_mask(), "weights")
+    def from_documents(cls, documents: DataFrame, n_slots: int, log1p: bool = False) -> TermMatrix:
+        """The transposed product: a term's weights are the sum of its values times ``vector``.
+
+        ``vector`` is a column of the documents with one number per slot. With ``log1p``, the
+        weights are ln(1 + that sum).
+        """
+        sums = (f"sum(value * get(vector, block * {BLOCK_SIZE} + {at}))" for at in _places(n_slots))
+        weights = _array_of(f"log1p({each})" if log1p else each for each in sums)
+        entries = _entries(documents.select("vector", "terms"), n_slots).where(F.isnotnull("term"))
+        rows = entries.groupBy("term", "block").agg(_full_mask(), weights.alias("weights"))
         return cls(Lookup.of(rows, "term", "block"), n_slots)
 
     def narrowed_to(self, documents: DataFrame) -> TermMatrix:
@@ -88,13 +95,6 @@ class TermMatrix:
         rows = join_blocks(self.multiply(documents), carried_columns(documents), self.n_slots)
         return rows.withColumn("sums", F.slice("sums", 1, self.n_slots))
 
-    def beside(self, blocks: DataFrame) -> DataFrame:
-        """Add to the rows of `sum_by_term` their ``weights``, with a 0 for every missing one."""
-        dense = _array_of(
-            f"if({_has_weight(at)}, {_weight(at)}, 0D)" for at in _places(self.n_slots)
-        )
-        return self.rows.join_unskewed(blocks, "left").withColumn("weights", dense).drop("mask")
-
     def _add_up(self, matched: DataFrame, keys: Sequence[str], length: str) -> DataFrame:
         sums = _array_of(
             f"sum(value * {_weight(place)}) FILTER (WHERE {_has_weight(place)})"
@@ -105,18 +105,6 @@ class TermMatrix:
         )
 
 
-def sum_by_term(documents: DataFrame, n_slots: int) -> DataFrame:
-    """The transposed product: per ``term`` and ``block``, the ``sums`` of value times ``vector``.
-
-    ``vector`` is a column of the documents with one number per slot.
-    """
-    sums = _array_of(
-        f"sum(value * get(vector, block * {BLOCK_SIZE} + {place}))" for place in _places(n_slots)
-    )
-    entries = _entries(documents.select("vector", "terms"), n_slots).where(F.isnotnull("term"))
-    return entries.groupBy("term", "block").agg(sums.alias("sums"))
-
-
 def restrict_terms(documents: DataFrame, known: Lookup) -> DataFrame:
     """Keep the weighted terms that are ``known``, each extended by its columns in that table."""
     columns = carried_columns(documents)
