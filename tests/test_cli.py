@@ -29,8 +29,8 @@ def test_pack_train_classify_and_evaluate(spark, run, tmp_path, capsys):
         ("test",),
         ("training",),
     ]
-    run("train", packs / "training", model, "--model-format", "sequencefile")
-    run("classify-pack", model, packs / "test", predicted, "--model-format", "sequencefile")
+    run("train", packs / "training", model)
+    run("classify-pack", model, packs / "test", predicted)
     run("evaluate", predicted, packs / "test", metrics)
     assert rows_of(read_table(spark, str(metrics)), "label", "tp", "fn") == [
         ("farm", 0, 1),
@@ -87,7 +87,8 @@ def test_a_streaming_command_with_nothing_to_do_stops(
     (tmp_path / "inbox").mkdir()
     wordvote.save_model(market_model, str(tmp_path / "model"))
     paths = {"model": tmp_path / "model", "training": f"{odd_dir}/train_docs.parquet"}
-    _, *inputs, _, _ = inspect.signature(command).parameters
+    parameters = inspect.signature(command).parameters.values()
+    _, *inputs, _ = (each.name for each in parameters if each.default is each.empty)
     arguments = (paths.get(name, tmp_path / "inbox") for name in inputs)
     run(command.__name__.replace("_", "-"), *arguments, tmp_path / "out")
     assert (tmp_path / "out" / STREAM_CHECKPOINT).is_dir()

@@ -106,7 +106,7 @@ def test_a_pack_may_have_any_name(spark, table, tmp_path):
 @pytest.mark.parametrize("rows", [[], [*samples.MARKET_TRAINING, (5, "", "k:1 k:2 : \U0001f33e")]])
 def test_a_saved_model_loads_unchanged(spark, table, tmp_path, file_format, rows):
     wordvote.save_model(wordvote.fit(table(rows)), str(tmp_path), file_format)
-    assert_model_of(wordvote.load_model(spark, str(tmp_path), file_format), rows)
+    assert_model_of(wordvote.load_model(spark, str(tmp_path)), rows)
 
 
 def test_model_files_hold_colon_keys_and_32_bit_counts(spark, market_model, tmp_path):
@@ -138,7 +138,7 @@ def test_what_only_parquet_can_hold_fails_clearly_elsewhere(
     with pytest.raises(Exception, match=complaint):
         wordvote.save_model(model, str(tmp_path / "files"), "sequencefile")
     with pytest.raises(FileNotFoundError):
-        wordvote.load_model(spark, str(tmp_path / "files"), "sequencefile")
+        wordvote.load_model(spark, str(tmp_path / "files"))
 
 
 @pytest.mark.parametrize("file_format", FORMATS)

@@ -140,6 +140,26 @@ def test_copies_are_thinned_before_they_reach_state_on_disk(spark, market_model,
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize(
+    ("within", "n_docs", "keys_kept"), [("1 day", 2, 2), ("1 millisecond", 3, 1)]
+)
+def test_keys_are_kept_only_as_long_as_repeats_may_come(
+    spark, market_model, inbox, out, within, n_docs, keys_kept
+):
+    queue = inbox("incoming_docs")
+    for rows in (
+        [document(1, "zinc")],
+        [document(2, "zinc", queued=-900)],
+        [],
+        [document(1, "zinc")],
+    ):
+        queue.deliver(rows)
+    query = serving.stream_new_terms(queue.stream, market_model.vocabulary, out, None, within)
+    query.awaitTermination()
+    assert rows_of(serving.read_new_terms(spark, out, 1), "term", "n_docs") == [("zinc", n_docs)]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == keys_kept
+
+
 def test_merging_versions_keeps_every_count(spark, inbox, out, monkeypatch):
     monkeypatch.setattr(ledger, "MERGE_EVERY", 2)
     records = inbox("packed_records")

@@ -39,7 +39,7 @@ def pack(spark: SparkSession, root: str, packs: str, only: Sequence[str] = ()) -
 
 @command
 def train(
-    spark: SparkSession, training_pack: str, model: str, model_format: FileFormat = "parquet"
+    spark: SparkSession, training_pack: str, model: str, model_format: FileFormat = "sequencefile"
 ) -> None:
     """Train on a pack and store the model."""
     classification.train_model(spark, training_pack, model, model_format)
@@ -69,11 +69,9 @@ def classify_pack(
     output: str,
     unseen: Unseen = "laplace",
     tokenizer: Tokenizer = "whitespace",
-    model_format: FileFormat = "parquet",
 ) -> None:
     """Write a class for each document name of a pack, with a stored model."""
-    stored = load_model(spark, model, model_format)
-    classification.classify_pack(stored, test_pack, output, unseen, tokenizer)
+    classification.classify_pack(load_model(spark, model), test_pack, output, unseen, tokenizer)
 
 
 @command
@@ -193,10 +191,8 @@ def stream_corpus_changes(
     spark: SparkSession, training: str, changes: str, output: str, every: str = ""
 ) -> None:
     """Keep the class sizes and priors of a corpus current while changes arrive."""
-    stream = read_arrivals(spark, changes, "corpus_changes")
-    corpus.stream_corpus_changes(
-        read_table(spark, training), stream, output, every
-    ).awaitTermination()
+    inputs = read_table(spark, training), read_arrivals(spark, changes, "corpus_changes")
+    corpus.stream_corpus_changes(*inputs, output, every).awaitTermination()
 
 
 @command
@@ -226,38 +222,59 @@ def stream_classify_while_learning(
 
 @command
 def stream_classify(
-    spark: SparkSession, model: str, documents: str, output: str, every: str = ""
+    spark: SparkSession,
+    model: str,
+    documents: str,
+    output: str,
+    every: str = "",
+    repeats_within: str = "",
 ) -> None:
     """Classify each arriving document once, with a saved model."""
     inputs = _documents(spark, documents), load_model(spark, model)
-    serving.stream_classify(*inputs, output, every).awaitTermination()
+    serving.stream_classify(*inputs, output, every, repeats_within).awaitTermination()
 
 
 @command
 def stream_class_mix(
-    spark: SparkSession, model: str, documents: str, output: str, every: str = ""
+    spark: SparkSession,
+    model: str,
+    documents: str,
+    output: str,
+    every: str = "",
+    repeats_within: str = "",
 ) -> None:
     """Keep daily counts of arriving documents by predicted class."""
     inputs = _documents(spark, documents), load_model(spark, model)
-    serving.stream_class_mix(*inputs, output, every).awaitTermination()
+    serving.stream_class_mix(*inputs, output, every, repeats_within).awaitTermination()
 
 
 @command
 def stream_new_terms(
-    spark: SparkSession, model: str, documents: str, output: str, every: str = ""
+    spark: SparkSession,
+    model: str,
+    documents: str,
+    output: str,
+    every: str = "",
+    repeats_within: str = "",
 ) -> None:
     """Keep count of the terms in arriving documents that a saved model does not know."""
     inputs = _documents(spark, documents), load_model(spark, model).vocabulary
-    serving.stream_new_terms(*inputs, output, every).awaitTermination()
+    serving.stream_new_terms(*inputs, output, every, repeats_within).awaitTermination()
 
 
 @command
 def stream_review_accuracy(
-    spark: SparkSession, model: str, documents: str, reviews: str, output: str, every: str = ""
+    spark: SparkSession,
+    model: str,
+    documents: str,
+    reviews: str,
+    output: str,
+    every: str = "",
+    repeats_within: str = "",
 ) -> None:
     """Keep the daily share of reviews that confirm a saved model."""
     inputs = _documents(spark, documents), _reviews(spark, reviews), load_model(spark, model)
-    serving.stream_review_accuracy(*inputs, output, every).awaitTermination()
+    serving.stream_review_accuracy(*inputs, output, every, repeats_within).awaitTermination()
 
 
 @command

@@ -85,9 +85,8 @@ def corpus_profile(corpora: Mapping[str, DataFrame]) -> DataFrame:
         F.count("*").alias("n")
     )
     whole_class = Window.partitionBy(*group)
-    reaches_half = 2 * F.sum("n").over(
-        whole_class.orderBy("length")
-    ) >= F.sum("n").over(whole_class)
+    up_to_here = F.sum("n").over(whole_class.orderBy("length"))
+    reaches_half = 2 * up_to_here >= F.sum("n").over(whole_class)
     terms = whitespace_tokens(documents).groupBy(*group).agg(
         F.count_distinct("term").alias("n_terms")
     )

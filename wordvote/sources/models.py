@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from wordvote.functions.keys import join_key, key_label, key_name, label_problem
 from wordvote.operators.model import Model, class_totals, vocabulary
 from wordvote.session import side_by_side
-from wordvote.sources.sequence_files import is_sequence_file, read_pairs, write_pairs
+from wordvote.sources.sequence_files import (
+    holds_sequence_files,
+    is_sequence_file,
+    read_pairs,
+    write_pairs,
+)
 from wordvote.sources.tables import write_parquet, write_tables
 from wordvote.sources.versions import publish, resolve
 
@@ -41,7 +46,7 @@ def save_counts(
     spark = term_counts.sparkSession
     with publish(spark, path, overwrite) as folder:
         write_model(term_counts, folder, file_format)
-    return load_model(spark, path, file_format)
+    return load_model(spark, path)
 
 
 def write_model(term_counts: DataFrame, folder: str, file_format: str = "parquet") -> None:
@@ -55,10 +60,10 @@ def write_model(term_counts: DataFrame, folder: str, file_format: str = "parquet
         write_tables(folder, class_totals=class_totals(counts), vocabulary=vocabulary(counts))
 
 
-def load_model(spark: SparkSession, path: str, file_format: str = "parquet") -> Model:
-    """Read the current version of a saved model."""
+def load_model(spark: SparkSession, path: str) -> Model:
+    """Read the current version of a saved model, in whichever format it is."""
     folder = resolve(spark, path)
-    if not is_sequence_file(file_format):
+    if not holds_sequence_files(spark, f"{folder}/class_totals"):
         tables = MODEL_SCHEMAS.items()
         return Model(*(spark.read.schema(ddl).parquet(f"{folder}/{name}") for name, ddl in tables))
     return Model(

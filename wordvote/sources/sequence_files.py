@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordvote.session import jvm_class
+from wordvote.sources import storage
 from wordvote.sources.versions import resolve
 
 INT_MAX = 2**31 - 1
@@ -30,6 +31,11 @@ def is_sequence_file(file_format: str) -> bool:
     return file_format == "sequencefile"
 
 
+def holds_sequence_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder's first part is named as Spark or MapReduce name that of SequenceFiles."""
+    return any(storage.exists(spark, f"{folder}/{part}") for part in ("part-00000", "part-r-00000"))
+
+
 def read_pairs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a SequenceFile, every part of a folder of them, or every match of a glob.
 

@@ -4,5 +4,5 @@ Each takes streaming DataFrames and an output path and returns the started query
 (a trigger interval such as ``"1 minute"``) it works off what has arrived and stops. Started again
 on the same path, it resumes without losing or doubling anything.
 
-None uses a watermark, because a row counts however late it comes.
+None has a watermark on event time, because a row counts however late it comes.
 """

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wordvote.session import is_single_machine
@@ -32,11 +33,14 @@ def read_arrivals(
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
-def without_repeats(stream: DataFrame, *keys: str) -> DataFrame:
+def without_repeats(stream: DataFrame, *keys: str, within: str | None = None) -> DataFrame:
     """Let the first row of each key through, however much later its copies come.
 
     Spark's streaming de-duplication has no map-side step, so all copies of a row would meet in one
     task. They are therefore thinned to one per Arrow batch before the shuffle.
+
+    If copies are known to come ``within`` a time, such as ``"14 days"``, keys are forgotten after
+    it and the state stays bounded. That time runs on the clock of arrival, so no row is ever late.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +49,12 @@ def without_repeats(stream: DataFrame, *keys: str) -> DataFrame:
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
+    thinned = stream.mapInArrow(thin, stream.schema)
+    if not within:
+        return thinned.dropDuplicates(list(keys))
+    stamped = thinned.withColumn("_arrived", F.current_timestamp())
+    expiring = stamped.withWatermark("_arrived", within)
+    return expiring.dropDuplicatesWithinWatermark(list(keys)).drop("_arrived")
 
 
 def start(

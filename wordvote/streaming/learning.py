@@ -125,10 +125,8 @@ def _learn(ledger: Ledger, batch: DataFrame) -> Additions:
     reviewed = labelled(batch)
     counted = rows_with_keys(ledger.parts("counted_under"), reviewed.select("doc_id"))
     wanted = reviewed.select("doc_id", "label", F.lit(1).alias("sign"))
-    moves = summed("doc_id", "label")(
-        wanted.unionByName(counted.withColumn("sign", -F.col("sign")))
-    )
-    moves = materialize(moves)
+    undone = counted.withColumn("sign", -F.col("sign"))
+    moves = materialize(summed("doc_id", "label")(wanted.unionByName(undone)))
     counts = signed_term_counts(moves.join(reviewed.select("doc_id", "text"), "doc_id"))
     return {**_model_additions(counts), "counted_under": moves}
 
@@ -145,11 +143,12 @@ def _model_additions(term_counts: DataFrame) -> Additions:
 def _with_vocab_growth(ledger: Ledger, additions: Additions) -> Additions:
     """Add by how much V changes, looking only at the terms whose totals move."""
     moved = materialize(additions["vocabulary"])
-    before = rows_with_keys(ledger.parts("vocabulary"), moved.select("term")).withColumn(
-        "before", F.col("n")
-    )
-    totals = before.unionByName(moved, allowMissingColumns=True).groupBy("term").agg(
-        F.sum("before").alias("before"), F.sum("n").alias("after")
+    totals = (
+        rows_with_keys(ledger.parts("vocabulary"), moved.select("term"))
+        .withColumn("before", F.col("n"))
+        .unionByName(moved, allowMissingColumns=True)
+        .groupBy("term")
+        .agg(F.sum("before").alias("before"), F.sum("n").alias("after"))
     )
     growth = F.count_if(F.col("after") > 0) - F.count_if(F.col("before") > 0)
     return {**additions, "vocabulary": moved, "vocab_size": totals.agg(growth.alias("vocab_size"))}

@@ -1,7 +1,7 @@
 """Classifying a stream with a fixed model, and monitoring the result.
 
 ``documents`` and ``reviews`` are streams of the standard tables ``incoming_docs`` and
-``label_reviews``. Repeated deliveries count once.
+``label_reviews``. Repeated deliveries count once; see `without_repeats` for ``repeats_within``.
 """
 
 from __future__ import annotations
@@ -65,7 +65,11 @@ ACCURACY_TABLES = {
 
 
 def stream_classify(
-    documents: DataFrame, model: Model, path: str, every: str | None = None
+    documents: DataFrame,
+    model: Model,
+    path: str,
+    every: str | None = None,
+    repeats_within: str | None = None,
 ) -> StreamingQuery:
     """Write each document's class and score exactly once."""
     scorer = naive_bayes(model)
@@ -74,7 +78,9 @@ def stream_classify(
         predictions = _predict(scorer, materialize(batch), "doc_id", "feed")
         return {"predictions": predictions.select("doc_id", "feed", "predicted", "score")}
 
-    stream = without_repeats(documents.select("doc_id", "feed", "text"), "doc_id")
+    stream = without_repeats(
+        documents.select("doc_id", "feed", "text"), "doc_id", within=repeats_within
+    )
     return Ledger(documents.sparkSession, path, PREDICTION_TABLES).follow(stream, step, every)
 
 
@@ -88,6 +94,7 @@ def stream_class_mix(
     model: Model,
     path: str,
     every: str | None = None,
+    repeats_within: str | None = None,
     late_after: timedelta = timedelta(hours=1),
 ) -> StreamingQuery:
     """Count documents per class and UTC day of publication, correcting past days for latecomers."""
@@ -100,16 +107,15 @@ def stream_class_mix(
         )
         return {"daily_counts": counts}
 
+    delay = seconds_between("published_at", "queued_at")
     dated = documents.select(
         "doc_id",
         "text",
         utc_day(F.coalesce("published_at", "queued_at")).alias("event_day"),
-        (
-            seconds_between("published_at", "queued_at") > late_after.total_seconds()
-        ).alias("is_late"),
+        (delay > late_after.total_seconds()).alias("is_late"),
     )
     ledger = Ledger(documents.sparkSession, path, CLASS_MIX_TABLES)
-    return ledger.follow(without_repeats(dated, "doc_id"), step, every)
+    return ledger.follow(without_repeats(dated, "doc_id", within=repeats_within), step, every)
 
 
 def read_class_mix(spark: SparkSession, path: str) -> DataFrame:
@@ -118,7 +124,11 @@ def read_class_mix(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_new_terms(
-    documents: DataFrame, vocabulary: DataFrame, path: str, every: str | None = None
+    documents: DataFrame,
+    vocabulary: DataFrame,
+    path: str,
+    every: str | None = None,
+    repeats_within: str | None = None,
 ) -> StreamingQuery:
     """Keep count of the terms that turn up in documents and are not in a vocabulary."""
     known = Lookup.of(vocabulary.select("term"), "term")
@@ -135,7 +145,9 @@ def stream_new_terms(
         terms = materialize(_merge_terms(sightings))
         return {"unknown_terms": known.narrowed_to(terms).join_unskewed(terms, "anti")}
 
-    stream = without_repeats(documents.select("doc_id", "queued_at", "text"), "doc_id")
+    stream = without_repeats(
+        documents.select("doc_id", "queued_at", "text"), "doc_id", within=repeats_within
+    )
     return Ledger(documents.sparkSession, path, NEW_TERM_TABLES).follow(stream, step, every)
 
 
@@ -152,9 +164,10 @@ def stream_review_accuracy(
     model: Model,
     path: str,
     every: str | None = None,
-    within: timedelta = timedelta(hours=72),
+    repeats_within: str | None = None,
+    reviewed_within: timedelta = timedelta(hours=72),
 ) -> StreamingQuery:
-    """Keep the daily share of reviews, made ``within`` a time of queueing, that confirm the model.
+    """Keep the daily share of reviews, made soon enough after queueing, that confirm the model.
 
     A review is counted in the batch that brings the later of it and its document. A stream-stream
     join would do the same, but would gather all reviews of one document in one task's state.
@@ -173,12 +186,12 @@ def stream_review_accuracy(
 
         earlier = rows_with_keys(ledger.parts("predictions"), new_reviews.select("doc_id"))
         now_due = predictions.join(ledger.parts("early_reviews"), "semi")
-        known = Lookup.of(earlier.unionByName(predictions.frame), "doc_id")
+        known = Lookup.of(earlier.unionByName(predictions.frame).distinct(), "doc_id")
         matched = known.join(new_reviews.unionByName(now_due), "left")
 
-        in_time = seconds_between("queued_at", "reviewed_at").between(0, within.total_seconds())
+        delay = seconds_between("queued_at", "reviewed_at")
         counts = (
-            matched.where(in_time)
+            matched.where(delay.between(0, reviewed_within.total_seconds()))
             .groupBy(utc_day("reviewed_at").alias("review_day"))
             .agg(F.count("*").alias("n_reviews"), F.count_if(is_right()).alias("n_right"))
         )
@@ -191,7 +204,9 @@ def stream_review_accuracy(
     both = documents.select("doc_id", "queued_at", "text").unionByName(
         labelled(reviews), allowMissingColumns=True
     )
-    return ledger.follow(without_repeats(both, "doc_id", "review_id"), step, every)
+    return ledger.follow(
+        without_repeats(both, "doc_id", "review_id", within=repeats_within), step, every
+    )
 
 
 def read_review_accuracy(spark: SparkSession, path: str) -> DataFrame:
