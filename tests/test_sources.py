@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 
 import wordvote
 from tests import samples
@@ -71,6 +72,14 @@ def test_a_tree_is_read_with_exact_names_and_contents(spark, tmp_path):
     )
 
 
+def test_a_tree_is_read_alike_on_a_file_system_that_is_not_mounted(spark, tmp_path, monkeypatch):
+    samples.write_tree(tmp_path / "bucket", samples.ODD_FILES)
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(folders, "open_tree", lambda _, root: (store, root))
+    files = folders.read_files(folders.list_files(spark, "bucket"), "bucket")
+    assert {path: bytes(content) for path, content in files.collect()} == samples.ODD_FILES
+
+
 def test_a_missing_root_or_file_is_an_error(spark, table, tmp_path):
     with pytest.raises(FileNotFoundError):
         wordvote.read_corpus_dir(spark, str(tmp_path / "nowhere"))
