@@ -65,9 +65,9 @@ def add_training_batch(model_path: str, batch: DataFrame, batch_id: str) -> Data
 def update_model_from_changes(model_path: str, corpus: DataFrame, changes: DataFrame) -> DataFrame:
     """Make a saved model learn and forget what a change log says, reading only changed documents.
 
-    ``corpus`` is what the model was first trained on. The model remembers the latest change of
-    each document since then, so logs may overlap or come out of order. Returns the counts that
-    this call moved, with ``n_before`` and ``n_after``.
+    ``corpus`` holds the documents as the model first learned them, added batches included. The
+    model remembers each one's latest change, so logs may overlap or come out of order. Returns the
+    counts that this call moved, with ``n_before`` and ``n_after``.
     """
     spark = corpus.sparkSession
     history = _read_history(spark, model_path)
@@ -88,7 +88,10 @@ def update_model_from_changes(model_path: str, corpus: DataFrame, changes: DataF
 def prune_model(
     term_counts: DataFrame, model_path: str, min_count: int = 5, overwrite: bool = False
 ) -> Model:
-    """Save stored counts as a model without the terms seen fewer than ``min_count`` times."""
+    """Save stored counts as a model without the terms seen fewer than ``min_count`` times.
+
+    The result is a new model: it has no record of the batches and changes behind the counts.
+    """
     kept = drop_rare_terms(add_counts(usable_counts(term_counts)), min_count)
     return save_counts(kept, model_path, overwrite=overwrite)
 
