@@ -5,6 +5,8 @@ There is deliberately no way to delete or rename anything here.
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 from wordvote.session import jvm_class
@@ -36,6 +38,13 @@ def make_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that does not exist yet."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def files_and_bytes(spark: SparkSession, location: str) -> tuple[int, int]:
     """How many files lie at or below a path, and their total size; zeros for a glob."""
     file_system, path = _locate(spark, location)
