@@ -1,0 +1,123 @@
+"""Rows of unequal length in flat NumPy arrays, which tasks process without a loop per row."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import chain, pairwise
+
+import numpy as np
+import pyarrow as pa
+from numpy.typing import DTypeLike
+
+
+@dataclass(frozen=True)
+class Ragged:
+    """Row ``i`` is ``values[offsets[i]:offsets[i + 1]]``; the offsets start at 0."""
+
+    values: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, rows: Sequence[Sequence], dtype: DTypeLike) -> Ragged:
+        """From Python lists."""
+        return cls(np.fromiter(chain.from_iterable(rows), dtype), offsets_of(list(map(len, rows))))
+
+    @classmethod
+    def stack(cls, rows: Sequence[np.ndarray]) -> Ragged:
+        """From one or more arrays of the same type."""
+        return cls(np.concatenate(rows), offsets_of(list(map(len, rows))))
+
+    @classmethod
+    def from_binary(cls, column: pa.Array | pa.ChunkedArray, dtype: DTypeLike = np.uint8) -> Ragged:
+        """View the bytes of a string or binary column as numbers. A null is an empty row."""
+        column = column.cast(pa.large_binary())
+        if isinstance(column, pa.ChunkedArray):
+            column = column.combine_chunks()
+        _, offsets, data = column.buffers()
+        ends = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+        values = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]].view(dtype)
+        return cls(values, (ends - ends[0]) // values.itemsize)
+
+    def to_binary(self) -> pa.Array:
+        """The bytes of each row, which Spark moves far faster than arrays of numbers."""
+        data = pa.py_buffer(np.ascontiguousarray(self.values).view(np.uint8))
+        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), data]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
+
+    def to_lists(self) -> pa.Array:
+        """The rows as a column of arrays."""
+        return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def __getitem__(self, row: int) -> np.ndarray:
+        return self.values[self.offsets[row] : self.offsets[row + 1]]
+
+    @property
+    def lengths(self) -> np.ndarray:
+        """The number of values in each row."""
+        return np.diff(self.offsets)
+
+    @property
+    def rows(self) -> np.ndarray:
+        """The row of each value."""
+        return np.repeat(np.arange(len(self)), self.lengths)
+
+    def holding(self, values: np.ndarray) -> Ragged:
+        """Other values in the same shape."""
+        return Ragged(values, self.offsets)
+
+    def take(self, rows: np.ndarray) -> Ragged:
+        """The given rows, in the given order."""
+        starts = self.offsets[rows]
+        lengths = self.offsets[1:][rows] - starts
+        return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
+
+    def ending_in(self, value: int) -> Ragged:
+        """Each row with one more value at its end."""
+        longer = np.insert(self.values, self.offsets[1:], value)
+        return Ragged(longer, self.offsets + np.arange(len(self.offsets)))
+
+    def where(self, keep: np.ndarray) -> Ragged:
+        """All rows, each with only the values for which ``keep`` is true."""
+        kept = np.flatnonzero(keep)
+        return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
+
+    def reduce(self, operation: np.ufunc = np.add) -> np.ndarray:
+        """One value per row, by default its sum; 0 for an empty row."""
+        filled = np.flatnonzero(self.lengths)
+        reduced = operation.reduceat(self.values, self.offsets[filled])
+        result = np.zeros((len(self), *reduced.shape[1:]), reduced.dtype)
+        result[filled] = reduced
+        return result
+
+    def distinct(self) -> Ragged:
+        """Each row as a set, in ascending order."""
+        values = self.values.copy()
+        for start, end in pairwise(self.offsets.tolist()):
+            values[start:end].sort()
+        is_new = np.append(first_of_runs(values), True)
+        is_new[self.offsets] = True
+        return self.holding(values).where(is_new[:-1])
+
+
+def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
+    """Where rows of the given lengths start, and where the last one ends."""
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, dtype=np.int64, out=offsets[1:])
+    return offsets
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """``start, start + 1, ..., start + length - 1`` for each pair, one range after the other."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def first_of_runs(*columns: np.ndarray) -> np.ndarray:
+    """Whether each position differs from the one before it in any of the columns."""
+    differs = np.ones(len(columns[0]), bool)
+    differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return differs

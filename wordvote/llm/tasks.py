@@ -1,0 +1,120 @@
+"""Running NumPy code in Spark tasks, on portions of bounded size.
+
+A task function takes Arrow data and returns a dictionary of equally long columns.
+"""
+
+from __future__ import annotations
+
+import io
+import math
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
+from pathlib import Path
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+import wordvote
+from wordvote.llm.ragged import Ragged, first_of_runs
+from wordvote.session import scratch_folder
+from wordvote.sources import storage
+
+Columns = Mapping[str, Any]
+Batches = Iterator[pa.RecordBatch]
+
+# Working arrays take some tens of bytes per byte of text, and at this size stay in the CPU's cache.
+PORTION_BYTES = 2**20
+
+_ARCHIVE = "wordvote-tasks.zip"
+
+
+def map_partitions(
+    frame: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Apply ``task`` to the stream of batches of each partition."""
+    as_table = _table_maker(frame.sparkSession, schema)
+
+    def run(batches: Batches) -> Batches:
+        for columns in task(batches):
+            yield from as_table(columns).to_batches()
+
+    return frame.mapInArrow(run, schema)
+
+
+def map_portions(
+    frame: DataFrame, task: Callable[[pa.RecordBatch], Columns], schema: str, by: str = "text"
+) -> DataFrame:
+    """Apply ``task`` to whole rows, about `PORTION_BYTES` of the column ``by`` at a time."""
+    return map_partitions(frame, lambda batches: map(task, portions(batches, by)), schema)
+
+
+def map_groups(
+    frame: DataFrame, keys: Sequence[str], task: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Apply ``task`` to each group of rows. The caller makes sure that no group is large."""
+    as_table = _table_maker(frame.sparkSession, schema)
+    return frame.groupBy(*keys).applyInArrow(lambda rows: as_table(task(rows)), schema)
+
+
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    task: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """Like `map_groups`, with the rows of two tables that have the same keys."""
+    as_table = _table_maker(left.sparkSession, schema)
+    together = left.groupBy(*keys).cogroup(right.groupBy(*keys))
+    return together.applyInArrow(lambda these, those: as_table(task(these, those)), schema)
+
+
+def portions(batches: Batches, by: str = "text", n_bytes: int = PORTION_BYTES) -> Batches:
+    """Cut batches so that each holds at most ``n_bytes`` of a column, besides its last row."""
+    for batch in batches:
+        starts = Ragged.from_binary(batch[by]).offsets[:-1]
+        cuts = np.flatnonzero(first_of_runs(starts // n_bytes))
+        for start, end in pairwise([*cuts, len(batch)]):
+            yield batch.slice(start, end - start)
+
+
+def parcels(key: str, keys: np.ndarray, /, **columns: np.ndarray) -> dict[str, Any]:
+    """One row per run of equal ``keys``, with the entries of that run as bytes.
+
+    Shuffling such rows costs a few bytes per entry, where a row per entry would cost dozens.
+    """
+    offsets = np.append(np.flatnonzero(first_of_runs(keys)), len(keys))
+    packed = {name: Ragged(values, offsets).to_binary() for name, values in columns.items()}
+    return {key: keys[offsets[:-1]], **packed}
+
+
+def n_parts(spark: SparkSession, total: int | None, per_part: int) -> int:
+    """How many parts keep each within ``per_part``; up to 16 times more if cores would idle."""
+    needed = (total or 1) / per_part
+    return max(math.ceil(needed), min(spark.sparkContext.defaultParallelism, int(16 * needed)))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let executors import this package, unless it was submitted as an archive already."""
+    root = Path(wordvote.__file__).parent
+    if not root.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in root.rglob("*.py"):
+            archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
+    location = f"{scratch_folder(spark)}/{_ARCHIVE}"
+    storage.write_file(spark, location, content.getvalue())
+    spark.sparkContext.addPyFile(location)
+
+
+def _table_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.Table]:
+    """Turns a task's columns into a table of the schema; no columns at all mean no rows."""
+    ship_package(spark)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return lambda columns: pa.table(dict(columns), fields) if columns else fields.empty_table()
