@@ -35,8 +35,8 @@ TEXT_BYTES_PER_SHARD = 2**25
 
 _N_CLASSES = 2
 # The first keeps rare buckets from learning single examples; the second is a share of the rate.
-_INITIAL_SQUARES = 1e-3
-_OUTPUT_RATE = 0.1
+_INITIAL_SQUARES = 0.1
+_OUTPUT_RATE = 0.003
 # The golden ratio in 32 bits, for multiplicative hashing.
 _FACTOR = np.uint32(0x9E3779B1)
 
@@ -56,7 +56,7 @@ class Settings:
     epochs: int = 3
     min_steps: int = 150
     batch_size: int = 16
-    learning_rate: float = 2.0
+    learning_rate: float = 30.0
     seed: int = 0
 
 
