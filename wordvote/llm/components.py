@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordvote.llm.tasks import Columns, map_groups
 from wordvote.operators.checkpoints import materialize, measure
 from wordvote.operators.lookup import Lookup
+from wordvote.tasks import Columns, map_groups
 
 EDGES_PER_BLOCK = 1_000_000
 

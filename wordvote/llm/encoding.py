@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from wordvote.llm.documents import or_empty
-from wordvote.llm.ragged import Ragged, offsets_of
 from wordvote.llm.words import hash_bytes
+from wordvote.ragged import Ragged, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordvote.llm.documents import texts_of, without
-from wordvote.llm.tasks import Batches, Columns, map_partitions
 from wordvote.llm.words import WHITESPACE
 from wordvote.operators.checkpoints import materialize, measure
+from wordvote.tasks import Batches, Columns, map_partitions
 
 COUNTERS = 4096
 

@@ -28,9 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.llm.documents import texts_of, with_first_of_equals, without
-from wordvote.llm.ragged import Ragged, offsets_of, ranges
 from wordvote.llm.set_groups import GROUP_SIZE, SETS, as_fraction, is_similar, link_sets
-from wordvote.llm.tasks import (
+from wordvote.llm.words import set_digests, shingle_sets
+from wordvote.operators.checkpoints import materialize, measure
+from wordvote.operators.lookup import Lookup
+from wordvote.ragged import Ragged, offsets_of, ranges
+from wordvote.tasks import (
     Batches,
     Columns,
     map_cogroups,
@@ -40,9 +43,6 @@ from wordvote.llm.tasks import (
     parcels,
     portions,
 )
-from wordvote.llm.words import set_digests, shingle_sets
-from wordvote.operators.checkpoints import materialize, measure
-from wordvote.operators.lookup import Lookup
 
 SHINGLES_PER_SHARD = 2**20
 

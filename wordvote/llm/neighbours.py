@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.llm.documents import one_row_per_id
-from wordvote.llm.tasks import Columns, map_cogroups, map_groups
 from wordvote.operators.checkpoints import materialize, measure
 from wordvote.operators.ranking import top_per_group
+from wordvote.tasks import Columns, map_cogroups, map_groups
 
 # A window reaches this many radii to either side, and a radius grows at most by this factor.
 WINDOW = 1.7

@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.llm.encoding import ID_TYPE, encodable, load_encoder
-from wordvote.llm.ragged import Ragged, offsets_of
-from wordvote.llm.tasks import Columns, map_groups, map_portions
 from wordvote.operators.checkpoints import measure
+from wordvote.ragged import Ragged, offsets_of
+from wordvote.tasks import Columns, map_groups, map_portions
 
 PIECES_PER_GROUP = 16_384
 

@@ -28,12 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.llm.documents import texts_of, with_first_of_equals
-from wordvote.llm.ragged import Ragged, first_of_runs, offsets_of, ranges
 from wordvote.llm.set_groups import GROUP_SIZE, SETS, as_fraction, link_sets
-from wordvote.llm.tasks import Columns, map_portions
 from wordvote.llm.words import Words, find_words, scramble, set_digests, shingles
 from wordvote.operators.checkpoints import materialize
 from wordvote.operators.lookup import Lookup
+from wordvote.ragged import Ragged, first_of_runs, offsets_of, ranges
+from wordvote.tasks import Columns, map_portions
 
 
 @dataclass(frozen=True)

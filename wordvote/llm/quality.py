@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.llm.documents import labelled_texts, texts_of
-from wordvote.llm.ragged import Ragged, offsets_of
-from wordvote.llm.tasks import Columns, map_groups, map_portions
 from wordvote.llm.words import find_words
 from wordvote.operators.checkpoints import materialize, measure
+from wordvote.ragged import Ragged, offsets_of
+from wordvote.tasks import Columns, map_groups, map_portions
 
 EXAMPLES_PER_SHARD = 4096
 TEXT_BYTES_PER_SHARD = 2**25

@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.llm.components import connected_components, smallest_reachable
-from wordvote.llm.ragged import Ragged, first_of_runs
-from wordvote.llm.tasks import Batches, Columns, map_groups, map_partitions, n_parts
 from wordvote.operators.checkpoints import materialize, measure
 from wordvote.operators.lookup import Lookup
+from wordvote.ragged import Ragged, first_of_runs
+from wordvote.tasks import Batches, Columns, map_groups, map_partitions, n_parts
 
 # What `link_sets` takes. ``tokens`` may leave out those that no other set has, which ``size`` still
 # counts. ``weight`` is the number of links that a link to this set counts for. Two sets are

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from wordvote.llm.documents import texts_of
 from wordvote.llm.encoding import encodable, load_encoder
-from wordvote.llm.ragged import offsets_of, ranges
-from wordvote.llm.tasks import Columns, map_portions
+from wordvote.ragged import offsets_of, ranges
+from wordvote.tasks import Columns, map_portions
 
 RULES = ("first", "last", "most")
 

@@ -31,13 +31,13 @@ from pyspark.sql import functions as F
 from wordvote.llm import dac
 from wordvote.llm.documents import texts_of
 from wordvote.llm.encoding import encodable, load_encoder
-from wordvote.llm.ragged import Ragged, first_of_runs, offsets_of
-from wordvote.llm.tasks import Batches, Columns, map_partitions, portions
 from wordvote.operators.lookup import Lookup
 from wordvote.operators.ranking import running_totals
+from wordvote.ragged import Ragged, first_of_runs, offsets_of
 from wordvote.sources import storage
 from wordvote.sources.folders import open_tree
 from wordvote.sources.versions import publish, resolve
+from wordvote.tasks import Batches, Columns, map_partitions, portions
 
 MAGIC = b"WVDAC\x00\x00\x01"
 SHARD_TOKENS = 2**24

@@ -37,8 +37,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.llm.documents import labelled_texts, texts_of, without
-from wordvote.llm.ragged import Ragged, first_of_runs
-from wordvote.llm.tasks import (
+from wordvote.llm.words import WHITESPACE, find_words, scramble
+from wordvote.operators.checkpoints import measure
+from wordvote.ragged import Ragged, first_of_runs
+from wordvote.tasks import (
     Batches,
     Columns,
     map_groups,
@@ -47,8 +49,6 @@ from wordvote.llm.tasks import (
     n_parts,
     parcels,
 )
-from wordvote.llm.words import WHITESPACE, find_words, scramble
-from wordvote.operators.checkpoints import measure
 
 TEXT_BYTES_PER_BUCKET = 2**23
 

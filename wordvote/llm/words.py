@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from wordvote.llm.ragged import Ragged, offsets_of, ranges
+from wordvote.ragged import Ragged, offsets_of, ranges
 
 WHITESPACE = " \t\n\v\f\r"
 
