@@ -9,6 +9,7 @@ passed whole texts. The strings of special tokens are ordinary text when a docum
 from __future__ import annotations
 
 import os
+import re
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -30,6 +31,11 @@ _MAX_IDS = 10_000_000
 
 # The last byte but one of every white-space character that takes several bytes in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+# Latin or Cyrillic letters and the punctuation after them, which are always split just so.
+_PLAIN_WORD = re.compile(r"( ?[A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\u024F\u0400-\u045F]+)([!-&(-/:-@]*)")
+# A byte-level vocabulary spells these bytes as the characters from U+0100 on, others as in Latin-1.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = [0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -58,13 +64,15 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
+        self._merge = self._tokenizer.model.tokenize
         self._by_word = _keeps_words_apart(self._tokenizer)
         self._forget(0, 0)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         if not self._by_word:
-            return self._ask_library(texts)
+            found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            return Ragged.of([encoding.ids for encoding in found], ID_TYPE)
         raw = Ragged.from_binary(texts)
         words = Ragged(raw.values, _word_bounds(raw))
         entries = self._entries_of(words)
@@ -94,10 +102,11 @@ class Encoder:
             self._forget(len(words), len(words.values))
 
         hashes = hash_bytes(words.values, words.offsets[:-1], words.offsets[1:])
-        entries = self._slots[hashes >> (64 - _SLOT_BITS)]
-        missing = np.flatnonzero(self._hashes[entries] != hashes)
+        entries = self._slots.take((hashes >> (64 - _SLOT_BITS)).view(np.int64)).astype(np.int64)
+        missing = np.flatnonzero(self._hashes.take(entries) != hashes)
         new, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
-        ids = self._ask_library(words.take(missing[first]).to_binary().cast(pa.string()))
+        unknown = words.take(missing[first]).to_binary().cast(pa.string())
+        ids = Ragged.of(list(map(self._encode_word, unknown.to_numpy(False))), ID_TYPE)
 
         rows = self._n_known + np.arange(len(new))
         used = self._known.offsets[self._n_known]
@@ -117,9 +126,15 @@ class Encoder:
         self._known = Ragged(np.empty(max(n_ids, _MAX_IDS), ID_TYPE), np.zeros(n_words + 1, int))
         self._n_known = 1
 
-    def _ask_library(self, texts: pa.Array) -> Ragged:
-        found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return Ragged.of([encoding.ids for encoding in found], ID_TYPE)
+    def _encode_word(self, word: str) -> list[int]:
+        """A plain word goes straight to the library's model, which takes a third of the time."""
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+        letters, punctuation = plain.groups()
+        tokens = self._merge(letters.encode().decode("latin-1").translate(_SPELLING))
+        if punctuation:
+            tokens += self._merge(punctuation)
+        return [token.id for token in tokens]
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
