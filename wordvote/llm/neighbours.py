@@ -131,32 +131,22 @@ class Block:
     def frequent(self, centres: np.ndarray, reaches: np.ndarray, threshold: int) -> np.ndarray:
         """Per query, a bitmap of the vectors that lie in at least ``threshold`` of its windows.
 
-        A window is the difference of two bitmaps that each hold a prefix of the sorted array. The
-        counters are kept as bit planes and start so that reaching the threshold overflows them.
+        Windows are wide, so it is cheaper to count the misses. The counters are kept as bit planes,
+        and start so that one miss too many overflows them.
         """
-        n_vectors, n_planes = len(self.ids), (threshold - 1).bit_length()
-        frequent = np.zeros((len(reaches), (n_vectors + 63) // 64), np.uint64)
-        start = 2**n_planes - threshold
-        planes = [~frequent if start >> bit & 1 else frequent.copy() for bit in range(n_planes)]
-        prefixes, spare = np.empty((n_vectors + 1, frequent.shape[1]), np.uint64), frequent.copy()
+        allowed = len(self.values) - threshold
+        out = np.zeros((len(reaches), _n_words(len(self.ids))), np.uint64)
+        planes = [out.copy() if allowed >> bit & 1 else ~out for bit in range(allowed.bit_length())]
+        spare = out.copy()
         for values, order, centre in zip(self.values, self.order, centres):
-            bounds = np.stack(
-                [values.searchsorted(centre - reaches), values.searchsorted(centre + reaches, "right")]
-            )
-            cuts, ends = np.unique(bounds, return_inverse=True)
-            steps = prefixes[: len(cuts) + 1]
-            steps.fill(0)
-            rows = np.repeat(np.arange(len(cuts)), np.diff(cuts, prepend=0))
-            members = order[: len(rows)].astype(np.int64)
-            np.add.at(steps.ravel(), rows * steps.shape[1] + members // 64, (1 << members % 64).view("u8"))
-            np.bitwise_or.accumulate(steps, axis=0, out=steps)
-            carry = steps[ends[0]] ^ steps[ends[1]]
+            lows = values.searchsorted(centre - reaches)
+            carry = _outside(order, lows, values.searchsorted(centre + reaches, side="right"))
             for plane in planes:
                 np.bitwise_and(plane, carry, out=spare)
                 plane ^= carry
                 carry, spare = spare, carry
-            frequent |= carry
-        return frequent
+            out |= carry
+        return ~out
 
     def nearest(
         self, query_ids: np.ndarray, queries: np.ndarray, k: int, threshold: int, seed: int
@@ -174,17 +164,18 @@ class Block:
         def verify(query: int, candidates: np.ndarray) -> float:
             """Take candidates in, and tell how far off the k-th best is."""
             new = candidates[self.ids[candidates] != query_ids[query]]
-            seen = np.append(rows[query], new)
-            products = np.append(scores[query], np.einsum("ij,j->i", self.vectors[new], queries[query]))
-            best = np.lexsort((seen, -products))[:k]
+            products = np.einsum("ij,j->i", self.vectors.take(new, axis=0), queries[query])
+            seen, products = np.append(rows[query], new), np.append(scores[query], products)
+            best = _largest(products, seen, k)
             rows[query], scores[query] = seen[best], products[best]
             return distance(scores[query][-1], query) if len(best) == k else math.inf
 
         # A few queries are answered exactly, and show the others at what radius to begin.
         probes, waiting = np.split(np.arange(len(queries)), [_N_PROBES])
-        usual = np.median([verify(query, np.arange(len(self.ids))) for query in probes])
+        reached = [verify(query, np.arange(len(self.ids))) for query in probes]
+        usual = np.quantile(reached, 0.8, method="lower")
         radii = np.full(len(waiting), np.clip(usual, _SMALLEST_RADIUS, _LARGEST_RADIUS))
-        verified = np.zeros((len(queries), (len(self.ids) + 63) // 64), np.uint64)
+        verified = np.zeros((len(queries), _n_words(len(self.ids))), np.uint64)
         while len(waiting):
             reaches = np.where(radii < _LARGEST_RADIUS, WINDOW * radii, np.inf).astype(np.float32)
             fresh = self.frequent(centres[:, waiting], reaches, threshold) & ~verified[waiting]
@@ -264,5 +255,32 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
 
 
+def _outside(order: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """For each window of a sorted array, a bitmap of the vectors that are not in it.
+
+    A window is the difference of two prefixes, and each prefix is built from the one before.
+    """
+    is_cut = np.zeros(len(order) + 1, bool)
+    is_cut[lows] = is_cut[highs] = True
+    cuts_so_far = np.cumsum(is_cut)
+    prefixes = np.zeros((cuts_so_far[-1] + 1, _n_words(len(order))), np.uint64)
+    bits = np.uint64(1) << (order & 63).astype(np.uint64)
+    np.add.at(prefixes.ravel(), cuts_so_far[:-1] * prefixes.shape[1] + (order >> 6), bits)
+    np.bitwise_or.accumulate(prefixes, axis=0, out=prefixes)
+    inside = prefixes.take(cuts_so_far[highs] - 1, axis=0)
+    inside ^= prefixes.take(cuts_so_far[lows] - 1, axis=0)
+    return np.invert(inside, out=inside)
+
+
+def _largest(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The places of the ``k`` highest scores in order; a tie goes to the smaller id."""
+    places = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -np.inf))
+    return places[np.lexsort((ids[places], -scores[places]))[:k]]
+
+
+def _n_words(n_bits: int) -> int:
+    return (n_bits + 63) // 64
+
+
 def _members(bitmap: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool))
