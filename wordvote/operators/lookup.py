@@ -134,10 +134,12 @@ def probe_of(frame: DataFrame) -> DataFrame:
 def rows_with_keys(frame: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of a keyed table that match a row of ``wanted``; a plain scan if those are few.
 
-    The scan is also given the range of the first key, so where ids grow with time, a lookup of
-    recent ones skips the Parquet files of the past.
+    If the first key is an integer, the scan is also given its range. So where ids grow with time, a
+    lookup of recent ones skips the Parquet files of the past.
     """
     key, seen = wanted.columns[0], Observation()
+    if not isinstance(wanted.schema[key].dataType, T.IntegralType):
+        return Lookup.of(wanted.distinct(), *wanted.columns).join_unskewed(frame, "semi")
     distinct = wanted.distinct().observe(seen, F.min(key).alias("low"), F.max(key).alias("high"))
     keys = Lookup.of(distinct, *wanted.columns)
     in_range = F.col(key).between(F.lit(seen.get["low"]), F.lit(seen.get["high"]))
