@@ -11,12 +11,13 @@ from pyspark.ml.linalg import Vectors
 
 from tests import brute_force, samples
 from tests.comparing import assert_rows, rows_of
-from wordvote.operators import sketches
+from wordvote.operators import shards, sketches
 from wordvote.operators.calibration import fit_temperature
 from wordvote.operators.discovery import discover_classes
 from wordvote.operators.evaluation import bootstrap_macro_f1
 from wordvote.operators.logistic import classify_logistic
 from wordvote.plans import corpora, incoming, quality
+from wordvote.plans.predictions import logistic_baseline
 
 SCORED = "label string, labels array<string>, scores array<double>"
 
@@ -178,12 +179,58 @@ def test_the_logistic_fit_matches_spark_ml(spark, table):
     assert classify_logistic(table([]), table(test)).isEmpty()
 
 
+def test_an_unfinished_logistic_fit_is_an_error(table):
+    corpus = table(samples.MARKET_TRAINING)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        classify_logistic(corpus, corpus, max_iterations=1)
+
+
+def test_the_logistic_baseline_is_close_to_a_fully_converged_fit(
+    spark, table_dir, stored_rows, monkeypatch
+):
+    training = [row for row in stored_rows("train_docs") if row[1] is not None]
+    test, labels = stored_rows("test_docs"), sorted({label for _, label, _ in training})
+    terms = {term: at for at, term in enumerate(set().union(*brute_force.train(training).values()))}
+
+    def features(rows):
+        counts = np.zeros((len(rows), len(terms)), np.float32)
+        for row, (*_, text) in zip(counts, rows):
+            np.add.at(row, [terms[term] for term in brute_force.tokens(text) if term in terms], 1)
+        damped = np.log1p(counts)
+        return damped / np.maximum(np.linalg.norm(damped, axis=1, keepdims=True), 1e-9)
+
+    def chances(logits):
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    # Nesterov's method on weights = examples.T @ unknowns[1:], with the intercepts in unknowns[0].
+    examples = features(training)
+    kernel, truth = examples @ examples.T, np.array([[row[1]] for row in training]) == labels
+    unknowns = ahead = np.zeros((len(training) + 1, len(labels)), np.float32)
+    for _ in range(700):
+        errors = (chances(kernel @ ahead[1:] + ahead[0]) - truth) / len(training)
+        gradient = np.vstack([errors.sum(axis=0), errors + 1e-4 * ahead[1:]])
+        unknowns, before = ahead - 3 * gradient, unknowns
+        ahead = unknowns + 0.966 * (unknowns - before)
+    assert np.abs(gradient).max() < 1e-6
+    targets = chances(features(test) @ (examples.T @ unknowns[1:]) + unknowns[0])
+
+    monkeypatch.setattr(shards, "ENTRIES_PER_SHARD", 400_000)
+    fitted = {row.doc_id: row for row in logistic_baseline(spark, table_dir).collect()}
+    close = [
+        chosen >= target.max() - 0.02 and abs(chosen - fitted[doc_id].confidence) <= 0.05
+        for (doc_id, *_), target in zip(test, targets)
+        for chosen in [target[labels.index(fitted[doc_id].predicted)]]
+    ]
+    assert np.mean(close) >= 0.95
+
+
 def test_discovered_groups_are_the_planted_topics(table):
     planted = samples.topical_corpus(["bank", "farm", "fuel"], 240, length=30)
     odd = [(-1, None, None), (-2, None, "unique"), (-3, None, "the " * 5000)]
-    found = {row.doc_id: row for row in discover_classes(table(planted + odd), 8, 4).collect()}
+    found = {row.doc_id: row for row in discover_classes(table(planted + odd), 8).collect()}
     assert len(found) == len(planted + odd)
-    assert found[-1].group_id is None and found[-2].group_id is None
+    assert [doc_id for doc_id, row in found.items() if row.group_id is None] == [-1]
 
     members = {}
     for doc_id, topic, _ in planted:

@@ -6,128 +6,138 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordvote.functions.arrays import array_sum, bind, constant_vector, plus, times
-from wordvote.functions.scores import best_position, posteriors, to_six_places
+from wordvote.functions.arrays import array_sum
+from wordvote.functions.scores import to_six_places
 from wordvote.functions.text import term_frequencies
-from wordvote.operators.checkpoints import materialize, measure
+from wordvote.operators.checkpoints import measure
 from wordvote.operators.corpus import with_terms
-from wordvote.operators.dense import sum_by_place
 from wordvote.operators.lookup import Lookup
-from wordvote.operators.ranking import number_rows, top_per_group
-from wordvote.operators.term_matrix import TermMatrix, restrict_terms
+from wordvote.operators.model import over_classes
+from wordvote.operators.ranking import top_per_group
+from wordvote.operators.shards import Arrays, Shard, Shards, softmax
+from wordvote.tasks import Columns
 
 # Plain expectation-maximisation freezes at once on text: long documents are certain of their first
-# group, and rare terms keep them there. So every document is judged as if it had this many tokens,
-EFFECTIVE_LENGTH = 10.0
+# group, and their own rare terms keep them there. So a document is compared with the groups as they
+# would be without it, and judged as if it had this many tokens,
+EFFECTIVE_LENGTH = 20.0
 # and this share of each group's distribution is that of the whole collection.
 BACKGROUND_SHARE = 0.7
+# Beliefs move all the way to their new values at first, and half of it after so many iterations.
+_HALF_PACE_AFTER = 20
 
 
 def discover_classes(
     unlabelled: DataFrame,
     n_groups: int = 48,
-    iterations: int = 8,
-    min_docs: int = 3,
+    tolerance: float = 0.02,
     n_top_terms: int = 10,
     seed: int = 0,
 ) -> DataFrame:
     """Sort documents (doc_id, text) into at most ``n_groups`` groups that could become classes.
 
     Gives per document its ``group_id`` and the ``confidence`` in it, and for people to name the
-    group by, its size ``group_docs`` and its ``top_terms``. Only terms found in ``min_docs``
-    documents count; a document without any belongs to no group and has nulls.
+    group by, its size ``group_docs`` and its ``top_terms``. Every term counts, and only a document
+    without tokens has nulls. The fit ends once an iteration moves no more than the share
+    ``tolerance`` of the documents, which its falling pace makes certain.
     """
-    documents, usual_length = _shared_terms(unlabelled, min_docs)
-    beliefs, n_groups = _seed_groups(documents, usual_length, n_groups, seed)
-    usable = documents.where(F.col("n_tokens") > 0)
-    for _ in range(iterations if n_groups else 0):
-        beliefs = _improve(usable, beliefs, n_groups)
-
-    members = beliefs.frame.select(
-        "doc_id",
-        best_position("vector").alias("group_id"),
-        F.array_max("vector").alias("confidence"),
-    )
-    grouped = materialize(documents.join(members, "doc_id", "left"))
-    groups = Lookup.of(_describe(grouped.where(F.isnotnull("group_id")), n_top_terms), "group_id")
-    described = groups.join(grouped, "left")
-    return described.select("doc_id", "group_id", "confidence", "group_docs", "top_terms")
-
-
-def _shared_terms(unlabelled: DataFrame, min_docs: int) -> tuple[DataFrame, float]:
-    """Documents with ``n_tokens`` and ``terms`` that also carry their ``background`` share.
-
-    The second result is the usual length, a geometric mean that one huge document cannot move.
-    """
-    counted = materialize(with_terms(unlabelled, "doc_id", tokenizer=term_frequencies))
-    per_term = (
-        counted.select(F.inline("terms"))
-        .groupBy("term")
-        .agg(F.count("*").alias("n_docs"), F.sum("value").alias("n"))
-    )
-    kept, size = measure(per_term.where(F.col("n_docs") >= min_docs), n_tokens=F.sum("n"))
-    background = (F.col("n") / size["n_tokens"]).alias("background")
-    shares = Lookup.of(kept.select("term", background), "term")
-    documents, seen = measure(
-        restrict_terms(counted, shares).withColumn("n_tokens", array_sum("terms.value")),
+    counted = with_terms(unlabelled, "doc_id", tokenizer=term_frequencies)
+    documents, corpus = measure(
+        counted.withColumn("n_tokens", array_sum("terms.value")),
+        n_entries=F.sum(F.size("terms")),
+        n_tokens=F.sum("n_tokens"),
         usual_length=F.floor(F.expm1(F.avg(F.log1p("n_tokens")))),
     )
-    return documents, seen["usual_length"] or 0.0
+    usable = documents.where(F.col("n_tokens") > 0)
+    shards = Shards(usable, corpus["n_entries"])
+    seeds = _seeds(usable.where(F.col("n_tokens") >= F.lit(corpus["usual_length"])), n_groups, seed)
+    mixture = _Mixture(*seeds, corpus["n_tokens"])
+    while corpus["n_tokens"] and mixture.step(shards) > tolerance:
+        pass
+
+    members = shards.read(mixture.result, "doc_id long, group_id int, confidence double")
+    grouped = Lookup.of(members, "doc_id").join_unskewed(documents, "left")
+    groups = _describe(grouped.where(F.isnotnull("group_id")), corpus["n_entries"], n_top_terms)
+    described = Lookup.of(groups, "group_id").join(grouped, "left")
+    return described.select("doc_id", "group_id", "confidence", "group_docs", "top_terms")
 
 
-def _seed_groups(
-    documents: DataFrame, usual_length: float, n_groups: int, seed: int
-) -> tuple[Lookup, int]:
-    """Start each group from one document, drawn by hash from the longer, distinct ones."""
-    long_enough = documents.where(F.col("n_tokens") >= max(usual_length, 1.0))
+class _Mixture:
+    """The groups' sizes, which tasks are sent; each document's ``beliefs`` lie in its shard."""
+
+    def __init__(self, seed_ids: np.ndarray, seed_lengths: np.ndarray, n_tokens: float):
+        self.seed_ids, self.group_tokens, self.n_tokens = seed_ids, seed_lengths, n_tokens
+        self.n_steps = 0
+
+    def step(self, shards: Shards) -> float:
+        """Improve all beliefs once, and return the share of them that moved."""
+        sums = shards.step(self._spread, self._update, 2 + len(self.seed_ids))
+        self.group_tokens = sums[2:]
+        self.n_steps += 1
+        return sums[0] / sums[1]
+
+    def result(self, shard: Shard) -> Columns:
+        """Each document's likeliest group."""
+        beliefs = shard.state["beliefs"]
+        return {
+            "doc_id": shard.state["doc_id"],
+            "group_id": beliefs.argmax(axis=1),
+            "confidence": beliefs.max(axis=1),
+        }
+
+    def _spread(self, shard: Shard) -> np.ndarray:
+        """The beliefs, at first only those of the seeds, and ones, which count the collection."""
+        beliefs = shard.state.get("beliefs", shard.state["doc_id"][:, None] == self.seed_ids)
+        return np.column_stack([beliefs, np.ones(len(shard), np.float32)])
+
+    def _update(
+        self, shard: Shard, per_term: np.ndarray, overall: np.ndarray
+    ) -> tuple[Arrays, np.ndarray]:
+        before, lengths = self._spread(shard)[:, :-1], shard.state["n_tokens"][:, None]
+        own = before * (self.n_steps > 0)
+        own_odds = (1 - BACKGROUND_SHARE) / BACKGROUND_SHARE
+        scale = own_odds * self.n_tokens / np.maximum(self.group_tokens - own * lengths, 1)
+        scale = scale.astype(np.float32)
+
+        def log_lifts(entries: slice) -> np.ndarray:
+            """The log of a term's mixed probability, but for a part common to all groups."""
+            rows, counts = shard.rows[entries], per_term[shard.places[entries]]
+            others = np.maximum(counts[:, :-1] - own[rows] * shard.values[entries, None], 0)
+            return np.log(1 + scale[rows] * others / counts[:, -1:])
+
+        evidence = shard.per_document(log_lifts) * EFFECTIVE_LENGTH / lengths
+        target = softmax(np.log1p(np.maximum(overall[:-1] - own, 0)) + evidence)
+        move = (target - before) / (1 + self.n_steps / _HALF_PACE_AFTER)
+        sums = [[np.abs(move).sum() / 2, len(shard)], ((before + move) * lengths).sum(axis=0)]
+        return {"beliefs": before + move}, np.concatenate(sums)
+
+
+def _seeds(documents: DataFrame, n_groups: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and lengths of one document per group, drawn by hash from the distinct ones."""
     draws = (
-        long_enough.withColumn("draw", F.xxhash64(F.lit(seed), F.sort_array("terms.term")))
+        documents.withColumn("draw", F.xxhash64(F.lit(seed), "terms.term"))
         .groupBy("draw")
         .agg(F.min("doc_id").alias("doc_id"), F.min_by("n_tokens", "doc_id").alias("n_tokens"))
     )
-    seeds = number_rows(draws.orderBy("draw").limit(n_groups), [], ["draw"], "group_id")
-    n_groups = seeds.count()
-    all_groups = F.sequence(F.lit(0), F.lit(n_groups - 1))
-    vector = F.transform(all_groups, lambda group: (group == F.col("group_id")).cast("double"))
-    return Lookup.of(seeds.select("doc_id", "n_tokens", vector.alias("vector")), "doc_id"), n_groups
-
-
-def _improve(documents: DataFrame, beliefs: Lookup, n_groups: int) -> Lookup:
-    """One iteration: term distributions from the beliefs, and new beliefs from those."""
-    both = F.concat("vector", times("vector", F.col("n_tokens")))
-    values = beliefs.frame.select(F.posexplode(both).alias("place", "value"))
-    group_docs, group_tokens = np.split(sum_by_place(values, 2 * n_groups), 2)
-
-    # Up to a part common to all groups, the log of a term's mixed probability is ln(1 + own_odds *
-    # its share of the group / its share of the background), which is what these add up to.
-    own_odds = (1 - BACKGROUND_SHARE) / BACKGROUND_SHARE
-    per_token = constant_vector(own_odds / np.maximum(group_tokens, np.finfo(float).eps))
-    lifted = F.transform(
-        "terms",
-        lambda each: F.struct(each["term"], (each["value"] / each["background"]).alias("value")),
-    )
-    weighted = beliefs.join_unskewed(documents.drop("n_tokens")).select(
-        lifted.alias("terms"),
-        F.zip_with("vector", per_token, lambda belief, scale: belief * scale).alias("vector"),
-    )
-    product = TermMatrix.from_documents(weighted, n_groups, log1p=True).product(documents)
+    drawn = draws.orderBy("draw").limit(n_groups).toArrow()
+    return drawn["doc_id"].to_numpy(), drawn["n_tokens"].to_numpy()
 
-    log_sizes = constant_vector(np.log1p(group_docs))
-    vector = bind(plus(log_sizes, "sums", EFFECTIVE_LENGTH / F.col("n_tokens")), posteriors)
-    return Lookup.of(product.select("doc_id", "n_tokens", vector.alias("vector")), "doc_id")
 
+def _describe(grouped: DataFrame, n_entries: int | None, n_top_terms: int) -> DataFrame:
+    """Per group: its size, and the terms that add most to its divergence from the collection.
 
-def _describe(grouped: DataFrame, n_top_terms: int) -> DataFrame:
-    """Per group: its size, and the terms that add most to its divergence from the background."""
+    A term counts once per document, so that one huge document cannot name its group.
+    """
     sizes = grouped.groupBy("group_id").agg(
-        F.count("*").alias("group_docs"), F.sum("n_tokens").alias("group_tokens")
+        F.count("*").alias("group_docs"), F.sum(F.size("terms")).alias("group_entries")
     )
     counts = (
-        grouped.select("group_id", F.inline("terms"))
-        .groupBy("group_id", "term", "background")
-        .agg(F.sum("value").alias("n"))
+        grouped.select("group_id", F.explode("terms.term").alias("term"))
+        .groupBy("group_id", "term")
+        .agg(F.count("*").alias("n"))
+        .withColumn("background", over_classes("n") / F.lit(n_entries))
     )
-    share = F.col("n") / F.col("group_tokens")
+    share = F.col("n") / F.col("group_entries")
     gain = to_six_places(share * F.log(share / F.col("background")))
     gains = Lookup.of(sizes, "group_id").join(counts).withColumn("gain", gain)
     top = top_per_group(gains, ["group_id"], [F.desc("gain"), "term"], n_top_terms, "place")

@@ -11,23 +11,21 @@ from the unpenalised intercepts and brings the number of iterations down to abou
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.functions.arrays import bind, constant_vector, dot
 from wordvote.functions.text import damped_frequencies
-from wordvote.operators.checkpoints import materialize
+from wordvote.operators.checkpoints import measure
 from wordvote.operators.corpus import labelled, with_terms
-from wordvote.operators.dense import map_rows, sum_by_place, sum_over_rows
+from wordvote.operators.dense import sum_by_place
 from wordvote.operators.lookup import Lookup
 from wordvote.operators.model import class_sizes
 from wordvote.operators.scorer import Scorer, assign_slots
+from wordvote.operators.shards import Arrays, Shard, Shards, softmax
 from wordvote.operators.term_matrix import TermMatrix, restrict_terms
-
-log = logging.getLogger(__name__)
+from wordvote.tasks import Columns
 
 _FIRST_STEP = 0.5
 # Scales the intercepts' steps so that their curvature is close to that of a typical weight.
@@ -41,106 +39,98 @@ def classify_logistic(
     documents: DataFrame,
     penalty: float = 5e-5,
     tolerance: float = 0.04,
-    max_iterations: int = 200,
+    max_iterations: int = 1000,
 ) -> DataFrame:
     """Fit on a corpus (doc_id, label, text) and predict for documents (doc_id, text).
 
     Features are ln(1 + occurrences) of the training terms, scaled to unit length. The fit minimises
     the mean log loss plus ``penalty`` times the sum of squared weights. It stops when the gradient
-    shows the weights to be off by at most the share ``tolerance`` of their length.
+    shows the weights to be off by at most the share ``tolerance`` of their length, and raises
+    `ArithmeticError` if that has not happened after ``max_iterations``.
     """
     sizes, n_docs = class_sizes(training)
     slots = assign_slots(sizes.frame)
     shares = slots.frame.select("slot", F.col("class_docs") / n_docs).toDF("place", "value")
-    examples = _features(slots.join(labelled(training)), "doc_id", "slot")
-    examples = materialize(_unit_length(examples))
-    term_docs = materialize(examples.select(F.inline("terms")).groupBy("term").count())
-
-    shared = Lookup.of(term_docs.where(F.col("count") > 1).select("term"), "term")
-    class_shares = sum_by_place(shares, slots.n_rows)
-    descent = _Descent(_fold_private_terms(examples, shared), class_shares, n_docs, 2 * penalty)
-    if n_docs and not any(descent.step() <= tolerance for _ in range(max_iterations)):
-        log.warning("the logistic fit has not converged after %d iterations", max_iterations)
-
-    matrix = _combine(examples, descent.advanced(), "coefficients", slots.n_rows)
+    examples, size = measure(
+        _unit_length(_features(slots.join(labelled(training)), "doc_id", "slot")),
+        n_entries=F.sum(F.size("terms") + 1),
+    )
+    shards = Shards(examples, size["n_entries"])
+    descent = _Descent(sum_by_place(shares, slots.n_rows), n_docs, 2 * penalty)
+    if n_docs and not any(descent.step(shards) <= tolerance for _ in range(max_iterations)):
+        raise ArithmeticError(f"the logistic fit has not converged in {max_iterations} iterations")
+
+    vectors = Lookup.of(shards.read(descent.result, "doc_id long, vector array<double>"), "doc_id")
+    matrix = TermMatrix.from_documents(vectors.join_unskewed(examples), slots.n_rows)
     bias = F.get(constant_vector(descent.biases), F.col("slot").cast("int"))
     classes = slots.frame.select("label", bias.alias("bias"), F.lit(0.0).alias("slope"))
-    known = Lookup.of(term_docs.select("term"), "term")
+    known = Lookup.of(matrix.rows.frame.where(F.col("block") == 0).select("term"), "term")
     features = _unit_length(restrict_terms(_features(documents, "doc_id"), known))
-    return Scorer.from_matrix(classes, matrix).predict(materialize(features))
+    return Scorer.from_matrix(classes, matrix).predict(features)
 
 
 class _Descent:
-    """Gradient descent over a table with one row per training document.
+    """Gradient descent. This object holds what is common to all documents, and is sent to tasks.
 
-    A row has the document's ``coefficients`` and ``scores``, the last ``gradient`` of the former,
-    and that gradient's ``effect`` on the latter through shared terms. The step along the gradient,
-    of size ``length``, is taken as the table is read, since its size is known only once written.
+    A shard's state has each document's ``coefficients`` and ``scores``, the last ``gradient`` of
+    the former, and that gradient's ``effect`` on the latter. The step along the gradient, of size
+    ``length``, is taken as the state is read, since its size is known only once that is written.
     """
 
-    def __init__(self, examples: DataFrame, class_shares: np.ndarray, n_docs: int, ridge: float):
-        self.examples, self.class_shares = examples.select("doc_id", "terms"), class_shares
-        self.n_docs, self.n_classes, self.ridge = max(n_docs, 1), len(class_shares), ridge
+    def __init__(self, class_shares: np.ndarray, n_docs: int, ridge: float):
+        self.class_shares, self.n_docs, self.ridge = class_shares, max(n_docs, 1), ridge
         stiffness = max(1.0, _DOCUMENT_CURVATURE / (self.n_docs * ridge))
         self.length, self.intercept_pace = _FIRST_STEP / stiffness, _INTERCEPT_PACE * stiffness
         self.biases = np.log(class_shares)
-        self.mean_error = np.zeros(self.n_classes)
+        self.mean_error = np.zeros(len(class_shares))
         self.squared_gradient, self.n_steps = 0.0, 0
 
-        zeros = constant_vector(self.mean_error)
-        vectors = (zeros.alias(name) for name in ("coefficients", "scores", "gradient", "effect"))
-        self.state = examples.select("doc_id", "slot", "private", *vectors)
-
-    def advanced(self) -> DataFrame:
-        """The state after the pending step, with the new ``gradient`` and the ``earlier`` one."""
-        take_step, mean_error = self._pending_step(), self.mean_error
-        scale = self.n_docs * self.ridge
-
-        def advance(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
-            coefficients, scores, earlier, errors = take_step(*columns)
-            return coefficients, scores, coefficients + (errors - mean_error) / scale, earlier
-
-        outputs = ["coefficients", "scores", "gradient", "earlier"]
-        return map_rows(self.state, advance, ["doc_id", "slot", "private"], outputs)
-
-    def step(self) -> float:
+    def step(self, shards: Shards) -> float:
         """Find the next gradient and step size; return the gradient's length over the weights'."""
-        take_step, earlier_error = self._pending_step(), self.mean_error
-        errors = sum_over_rows(self.state, lambda *columns: take_step(*columns)[-1], self.n_classes)
-        self.mean_error = errors / self.n_docs
-
-        state = self.advanced()
-        product = _combine(self.examples, state, "gradient", self.n_classes).product(self.examples)
-        effects = product.select("doc_id", F.col("sums").cast("array<float>").alias("effect"))
-        state = materialize(state.join(effects.hint("merge"), "doc_id"))
-        self.state = state.drop("earlier")
-
-        def products(private, coefficients, scores, gradient, earlier, effect) -> np.ndarray:
-            effect = effect + private[:, None] * gradient
-            pairs = ((gradient, effect), (earlier, effect), (coefficients, scores))
-            return np.column_stack([*((a * b).sum(axis=1) for a, b in pairs), effect])
-
-        sums = sum_over_rows(state.drop("doc_id", "slot"), products, 3 + self.n_classes)
-        (squared, overlap, squared_weights), mean_effect = sums[:3], sums[3:] / self.n_docs
+        sums = shards.step(self._spread, self._update, 3 + 2 * len(self.biases))
+        (squared, overlap, squared_weights), earlier_error = sums[:3], self.mean_error
+        self.mean_error, mean_effect = np.split(sums[3:] / self.n_docs, 2)
+
         intercept_move = self.intercept_pace * self.mean_error / self.class_shares
         squared = max(squared + intercept_move @ self.mean_error / self.ridge, 0.0)
         self._adapt_length(squared, overlap + intercept_move @ earlier_error / self.ridge)
         self.biases = self.biases - self.length * (intercept_move - mean_effect)
         return (squared / max(squared_weights, 1.0)) ** 0.5
 
-    def _pending_step(self):
-        """A task function from the state's columns to what they are after the step, and errors."""
-        length, biases = self.length, self.biases
-
-        def take_step(doc_id, slot, private, coefficients, scores, gradient, effect):
-            scores = scores - length * (effect + private[:, None] * gradient)
-            logits = scores + biases
-            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-            errors = odds / odds.sum(axis=1, keepdims=True)
-            errors[np.arange(len(doc_id)), slot] -= 1
-            return coefficients - length * gradient, scores, gradient, errors
-
-        return take_step
+    def result(self, shard: Shard) -> Columns:
+        """Each document's final coefficients."""
+        return {"doc_id": shard.state["doc_id"], "vector": list(self._advanced(shard)[0])}
+
+    def _advanced(self, shard: Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The coefficients, scores and errors after the pending step."""
+        coefficients = scores = np.zeros((len(shard), len(self.biases)))
+        if self.n_steps:
+            coefficients = shard.state["coefficients"] - self.length * shard.state["gradient"]
+            scores = shard.state["scores"] - self.length * shard.state["effect"]
+        errors = softmax(scores + self.biases)
+        errors[np.arange(len(shard)), shard.state["slot"]] -= 1
+        return coefficients.astype(float), scores, errors
+
+    def _spread(self, shard: Shard) -> np.ndarray:
+        """The gradient before it is centred, and ones, whose totals serve to centre its weights."""
+        coefficients, _, errors = self._advanced(shard)
+        uncentred = coefficients + errors / (self.n_docs * self.ridge)
+        return np.column_stack([uncentred, np.ones(len(shard))])
+
+    def _update(
+        self, shard: Shard, per_term: np.ndarray, overall: np.ndarray
+    ) -> tuple[Arrays, np.ndarray]:
+        coefficients, scores, errors = self._advanced(shard)
+        mean = overall[:-1] / overall[-1]
+        gradient = self._spread(shard)[:, :-1] - mean
+        weights = per_term[:, :-1] - per_term[:, -1:] * mean
+        effect = shard.per_document(lambda entries: weights[shard.places[entries]])
+
+        earlier = shard.state.get("gradient", 0)
+        pairs = (gradient, effect), (earlier, effect), (coefficients, scores)
+        sums = [[(a * b).sum() for a, b in pairs], errors.sum(axis=0), effect.sum(axis=0)]
+        state = dict(coefficients=coefficients, scores=scores, gradient=gradient, effect=effect)
+        return state, np.concatenate(sums)
 
     def _adapt_length(self, squared: float, overlap: float) -> None:
         progress = self.squared_gradient - overlap
@@ -153,30 +143,12 @@ class _Descent:
         self.n_steps += 1
 
 
-def _combine(examples: DataFrame, state: DataFrame, column: str, n_classes: int) -> TermMatrix:
-    """The weights that the documents add up to, each multiplied by its vector in ``column``."""
-    vectors = state.select("doc_id", F.col(column).alias("vector"))
-    weighted = Lookup.of(vectors, "doc_id", as_table=True).join_unskewed(examples)
-    return TermMatrix.from_documents(weighted, n_classes)
-
-
-def _fold_private_terms(examples: DataFrame, shared: Lookup) -> DataFrame:
-    """Most terms are in one document and act on it alone, through their ``private`` squared sum."""
-    whole = examples.withColumn("private", _squared_length())
-    rest = restrict_terms(whole, shared).withColumn("private", F.col("private") - _squared_length())
-    return materialize(rest)
-
-
 def _features(corpus: DataFrame, *columns: str) -> DataFrame:
     return with_terms(corpus, *columns, tokenizer=damped_frequencies)
 
 
-def _squared_length() -> Column:
-    return dot("terms.value", "terms.value")
-
-
 def _unit_length(documents: DataFrame) -> DataFrame:
     def scaled(norm: Column) -> Column:
         return F.transform("terms", lambda each: each.withField("value", each["value"] / norm))
 
-    return documents.withColumn("terms", bind(F.sqrt(_squared_length()), scaled))
+    return documents.withColumn("terms", bind(F.sqrt(dot("terms.value", "terms.value")), scaled))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -41,8 +42,9 @@ class Ragged:
 
     def to_binary(self) -> pa.Array:
         """The bytes of each row, which Spark moves far faster than arrays of numbers."""
-        data = pa.py_buffer(np.ascontiguousarray(self.values).view(np.uint8))
-        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), data]
+        value_bytes = self.values.itemsize * math.prod(self.values.shape[1:])
+        data = pa.py_buffer(self.values.ravel().view(np.uint8))
+        buffers = [None, pa.py_buffer(self.offsets * value_bytes), data]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
 
     def to_lists(self) -> pa.Array:
