@@ -8,6 +8,7 @@ from tests import samples
 from tests.comparing import assert_matches_sql
 from wordvote.commands import ready_made_queries
 from wordvote.plans import corpora_sql, incoming_sql, models_sql, predictions_sql, quality_sql
+from wordvote.session import BROADCAST_SETTING
 
 QUERIES = ready_made_queries()
 STATEMENTS = {
@@ -33,23 +34,34 @@ DEGENERATE = {
     "no_documents": ["estimate_class_shares", "overall_metrics", "roc_auc_by_class"],
     "no_rows": ["compare_scoring_modes", "cross_validate", "learning_curve", "smoothing_sweep"],
 }
+# Those that score documents are run again with a broadcast budget that no model fits.
+SCORING = [
+    name
+    for name in STATEMENTS
+    if QUERIES[name].__module__.endswith(("predictions", "quality", "incoming"))
+    or name == "class_divergence"
+]
 CASES = [(tables, name) for tables in ("sf0.01", "odd") for name in STATEMENTS]
 CASES += [(tables, name) for tables, names in DEGENERATE.items() for name in names]
+CASES += [("large_model", name) for name in SCORING]
 
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request, data_dir, odd_dir, tmp_path_factory):
     """The selected cases, run a few at a time because a query this small leaves most cores idle."""
-    folders = {"sf0.01": str(data_dir / "sf0.01"), "odd": odd_dir}
+    folders = {"sf0.01": str(data_dir / "sf0.01"), "odd": odd_dir, "large_model": odd_dir}
+    frugal = spark.newSession()
+    frugal.conf.set(BROADCAST_SETTING, 4_000)
     for name, tables in samples.degenerate_tables().items():
         folders[name] = samples.write_tables(tmp_path_factory.mktemp(name), tables)
 
     def compare(tables, name):
-        assert_matches_sql(QUERIES[name](spark, folders[tables]), STATEMENTS[name], folders[tables])
+        result = QUERIES[name](frugal if tables == "large_model" else spark, folders[tables])
+        assert_matches_sql(result, STATEMENTS[name], folders[tables])
 
     selected = {item.name for item in request.session.items}
     cases = [case for case in CASES if f"test_query_matches_its_sql[{'-'.join(case)}]" in selected]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(compare, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

@@ -1,6 +1,7 @@
 """The plans for large models, many classes and hot keys give the same results as the small ones."""
 
 import itertools
+import math
 import re
 
 import pytest
@@ -13,6 +14,7 @@ from wordvote.operators import ranking
 from wordvote.operators.checkpoints import materialize
 from wordvote.operators.classification import classify, naive_bayes, score_documents
 from wordvote.operators.corpus import with_terms
+from wordvote.operators.inspection import class_divergence
 from wordvote.operators.lookup import Lookup
 from wordvote.operators.model import count_terms, fit
 from wordvote.operators.term_matrix import BLOCK_SIZE
@@ -113,6 +115,39 @@ def test_a_large_model_is_joined_and_never_broadcast_whole(table, broadcast_budg
     assert_rows(narrowed, scorer.predict(few).collect())
 
 
+@pytest.mark.parametrize("budget", [0, 10**8])
+def test_terms_that_are_not_valid_text_are_looked_up_like_any(table, broadcast_budget, budget):
+    def corpus(rows):
+        raw = table(rows, "doc_id bigint, label string, text binary")
+        return raw.withColumn("text", F.col("text").cast("string"))
+
+    # The byte FF is corrupted on purpose. It sorts after the emoji, and its replacement before.
+    text = "a \U0001f33e ".encode() + b"\xffA"
+    scorer = naive_bayes(fit(corpus([(1, "odd", text), (2, "plain", b"a a a")])))
+    broadcast_budget(budget)
+    documents = with_terms(corpus([(1, None, text)]), "doc_id")
+    predictions = scorer.narrowed_to(documents).predict(documents)
+    assert_rows(predictions.select("predicted", "score"), [("odd", math.log(1 / 2 * (2 / 6) ** 3))])
+
+
+@pytest.mark.parametrize("budget", [0, 10**8])
+def test_a_repeated_id_never_changes_a_prediction(table, market_model, broadcast_budget, budget):
+    once = classify(table(samples.MARKET_TEST), market_model).collect()
+    broadcast_budget(budget)
+    assert_rows(classify(table(samples.MARKET_TEST * 3), market_model), once)
+    with pytest.raises(Exception, match='different texts share the key {"doc_id":1}'):
+        classify(table([(1, None, "wheat"), (1, None, "oil")]), market_model).collect()
+
+
+def test_a_class_is_summed_map_side_before_its_terms_meet(market_model, broadcast_budget):
+    broadcast_budget(600)
+    lines = final_plan(class_divergence(market_model)).splitlines()
+    by_class = [at for at, line in enumerate(lines) if re.search(r"ing\(is_overlap\S+ label", line)]
+    assert any("SortMergeJoin" in line for line in lines)
+    unsummed = [at for at in by_class if "partial_sum" not in lines[at + 1]]
+    assert by_class and not unsummed
+
+
 def test_training_and_scoring_stay_in_the_jvm_and_shuffle_once(spark, data_dir):
     tables = Tables(spark, str(data_dir / "sf0.001"))
     training = final_plan(count_terms(tables["train_docs"]))

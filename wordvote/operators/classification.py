@@ -66,8 +66,9 @@ def classify(
 ) -> DataFrame:
     """Each document's ``predicted`` class, with its ``score``, ``margin`` and ``confidence``.
 
-    ``columns`` are passed through and together must identify a document. Ties go to the smallest
-    label. An empty model gives no rows, or null predictions with ``keep_unscored``.
+    ``columns`` are passed through and together must identify a document: a repeated row gives one
+    prediction, and different texts under one id are an error. Ties go to the smallest label. An
+    empty model gives no rows, or null predictions with ``keep_unscored``.
     """
     documents = with_terms(corpus, *columns, tokenizer=named_tokenizer(tokenizer))
     return naive_bayes(model, unseen).predict(documents, keep_unscored)
@@ -130,21 +131,10 @@ def score_named_records(
 ) -> DataFrame:
     """The ``labels`` and ``scores`` of each distinct ``doc_name`` and text of a corpus without ids.
 
-    A digest of the text tells the records of one name apart. Exact copies are then added up like
-    one long document, which needs no pass to remove them, and scaled back to a single copy.
+    A digest of the text tells the records of one name apart.
     """
-    digest = F.unhex(F.sha2("text", 256))
-    documents = with_terms(
-        corpus.withColumn("digest", digest), "doc_name", "digest", tokenizer=tokenizer
-    )
-    evidence = scorer.evidence(documents.withColumn("n_tokens", F.size("terms")))
-    one_copy = F.zeroifnull(F.try_divide("n_tokens", "length"))
-    scores = F.zip_with(
-        "classes.bias", "scores", lambda bias, score: bias + (score - bias) * one_copy
-    )
-    return evidence.select(
-        "doc_name", F.col("classes.label").alias("labels"), scores.alias("scores")
-    )
+    keyed = corpus.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    return scorer.score(with_terms(keyed, "doc_name", "digest", tokenizer=tokenizer)).drop("digest")
 
 
 def classify_with_each(

@@ -83,7 +83,8 @@ def class_divergence(model: Model) -> DataFrame:
     )
 
     entry = F.struct("term", pick(F.col("n"), 1.0).alias("value"))
-    scored = scorer.score(counts.select("is_overlap", "label", F.array(entry).alias("terms")))
+    parts = counts.select("is_overlap", "label", F.array(entry).alias("terms"))
+    scored = scorer.score(parts, in_parts=True)
     own = F.element_at("scores", F.array_position("labels", F.col("label")).cast("int"))
     pairs = one_row_per_class(stats.join_unskewed(scored).withColumn("own", own))
     divergence = (F.col("own") - F.col("score")) / F.col("denominator")

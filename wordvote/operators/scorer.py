@@ -73,14 +73,15 @@ class Scorer:
         """A scorer for a small batch only, which scans a large model instead of shuffling it."""
         return replace(self, matrix=self.matrix.narrowed_to(documents))
 
-    def evidence(self, documents: DataFrame) -> DataFrame:
+    def evidence(self, documents: DataFrame, in_parts: bool = False) -> DataFrame:
         """Per document, its ``scores`` and their parts: ``classes``, ``sums`` and ``length``.
 
         ``classes`` holds the rows of the class table in the order of their labels and ``sums`` the
         summed weights in the same order. The arrays are empty if the classifier has no classes.
+        For ``in_parts``, see `TermMatrix.multiply`.
         """
         keys = carried_columns(documents)
-        blocks = self.matrix.multiply(documents)
+        blocks = self.matrix.multiply(documents, in_parts)
         rows = join_blocks(self.class_blocks.join(blocks, "left"), keys, self.matrix.n_slots)
 
         first_extra = self.matrix.n_slots - len(self.per_term)
@@ -99,10 +100,10 @@ class Scorer:
 
         return parts.withColumn("scores", F.zip_with("classes", "sums", score)).drop("shared")
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, in_parts: bool = False) -> DataFrame:
         """Per document, the class ``labels`` in ascending order and their ``scores``."""
-        labels = F.col("classes.label").alias("labels")
-        return self.evidence(documents).select(*carried_columns(documents), labels, "scores")
+        evidence, labels = self.evidence(documents, in_parts), F.col("classes.label").alias("labels")
+        return evidence.select(*carried_columns(documents), labels, "scores")
 
     def predict(self, documents: DataFrame, keep_unscored: bool = False) -> DataFrame:
         """Per document: ``predicted``, and its ``score``, ``margin`` and ``confidence``.

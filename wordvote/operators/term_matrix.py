@@ -6,8 +6,8 @@ feeds one running sum per class, all within whole-stage code generation. Those s
 before the shuffle, which moves one row per document. More classes take more such blocks.
 
 Documents are DataFrames with a column ``terms``: an array of tokens, or of ``struct<term, value>``
-for weighted terms. Their other columns are passed through and identify the document: rows that
-agree in all of them are added up as one.
+for weighted terms. Their other columns are passed through and identify the document. A row that
+is repeated counts once, and rows that differ only in their terms are an error.
 """
 
 from __future__ import annotations
@@ -44,10 +44,12 @@ class TermMatrix:
         in_order = Window.partitionBy(*keys).orderBy("slot")
         whole_row = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         mask = F.expr(f"bit_or(shiftleft(1L, int(slot % {BLOCK_SIZE})))")
+        # A list would skip a null, and every later class would read its neighbour's weight.
+        weight = F.coalesce("weight", F.raise_error("a weight is null; is a count negative?"))
         packed = cells.withColumn("block", block_of("slot")).select(
             *keys,
             mask.over(whole_row).alias("mask"),
-            F.collect_list("weight").over(whole_row).alias("weights"),
+            F.collect_list(weight).over(whole_row).alias("weights"),
             F.row_number().over(in_order).alias("cell"),
         )
         rows = packed.where(F.col("cell") == 1).drop("cell")
@@ -70,38 +72,59 @@ class TermMatrix:
         """The part of the matrix that a small batch of documents needs."""
         return replace(self, rows=self.rows.narrowed_to(_entries(documents, self.n_slots)))
 
-    def multiply(self, documents: DataFrame) -> DataFrame:
+    def multiply(self, documents: DataFrame, in_parts: bool = False) -> DataFrame:
         """Per document and ``block``: the ``sums`` of value times weight, and ``length``.
 
         The length is the sum of all the document's values. Empty documents get zeros.
+        ``in_parts`` is for a few huge documents that each come as many rows, to be added up.
         """
         keys = [*carried_columns(documents), "block"]
         entries = _entries(documents, self.n_slots)
         if self.rows.fits:
-            return self._add_up(self.rows.join(entries, "left"), keys, "value")
-
-        # Common terms, which are most of any text, are summed where the documents lie. Only the
-        # tokens of rare terms travel to their weights and back, to be added to those sums.
-        split = self.rows.split(_entries(probe_of(documents), self.n_slots))
-        common = self._add_up(split.join_hot(entries, "left"), keys, "value")
-        as_entries = common.select(
-            *keys, F.lit(1.0).alias("value"), _full_mask(), F.col("sums").alias("weights"), "length"
-        )
-        rare = self.rows.join_unskewed(split.cold_facts(entries)).drop("term").repartition(*keys)
-        return self._add_up(as_entries.unionByName(rare, allowMissingColumns=True), keys, "length")
+            sums = self._add_up(self.rows.join(entries, "left"), keys)
+        else:
+            sums = self._multiply_large(entries, probe_of(documents), keys, in_parts)
+        return (sums if in_parts else _one_copy(sums, keys)).select(*keys, "sums", "length")
 
     def product(self, documents: DataFrame) -> DataFrame:
         """Like `multiply`, with one row per document and exactly one of the ``sums`` per slot."""
         rows = join_blocks(self.multiply(documents), carried_columns(documents), self.n_slots)
         return rows.withColumn("sums", F.slice("sums", 1, self.n_slots))
 
-    def _add_up(self, matched: DataFrame, keys: Sequence[str], length: str) -> DataFrame:
+    def _multiply_large(
+        self, entries: DataFrame, probe: DataFrame, keys: Sequence[str], in_parts: bool
+    ) -> DataFrame:
+        """Common terms, which are most of any text, are summed where the documents lie.
+
+        Only rare terms travel to their weights, and come back once per document that has them.
+        """
+        split = self.rows.split(_entries(probe, self.n_slots))
+        common = self._add_up(split.join_hot(entries, "left"), keys)
+        common = common.withColumnRenamed("sums", "weights").select(
+            "*", F.lit(1.0).alias("value"), _full_mask()
+        )
+        counted = (
+            split.cold_facts(entries)
+            .repartition(*self.rows.keys)
+            .groupBy(*keys, "term")
+            .agg(F.sum("value").alias("value"))
+        )
+        rare = self.rows.join_unskewed(counted).drop("term")
+        # A task sees a small document once or twice, and its partial sums would be wider rows.
+        rare = rare if in_parts else rare.repartition(*keys)
+        return self._add_up(common.unionByName(rare, allowMissingColumns=True), keys)
+
+    def _add_up(self, matched: DataFrame, keys: Sequence[str]) -> DataFrame:
         sums = _array_of(
             f"sum(value * {_weight(place)}) FILTER (WHERE {_has_weight(place)})"
             for place in _places(self.n_slots)
         )
         return matched.groupBy(*keys).agg(
-            sums.alias("sums"), F.zeroifnull(F.sum(length)).alias("length")
+            sums.alias("sums"),
+            F.zeroifnull(F.sum("length")).alias("length"),
+            F.sum("_copies").alias("_copies"),
+            F.min("_lowest_hash").alias("_lowest_hash"),
+            F.max("_highest_hash").alias("_highest_hash"),
         )
 
 
@@ -172,12 +195,34 @@ def _array_of(sums: Iterable[str]) -> Column:
 
 
 def _entries(documents: DataFrame, n_slots: int) -> DataFrame:
-    """One row per document, block and term; a single null term stands for an empty document."""
+    """One row per document, block and term; a single null term stands for an empty document.
+
+    Entries carry a hash of all their row's terms, and the first of them counts the row.
+    """
     columns = [*carried_columns(documents), "block"]
     blocks = F.sequence(F.lit(0), F.lit(count_blocks(n_slots) - 1))
-    rows = documents.withColumn("block", F.explode(blocks))
+    rows = documents.withColumn("_hash", F.hash("terms")).withColumn("block", F.explode(blocks))
+    entries = rows.select("*", F.posexplode_outer("terms").alias("_place", "_entry"))
     if isinstance(documents.schema["terms"].dataType.elementType, T.StructType):
-        entries = rows.select(*columns, F.inline_outer("terms"))
-        return entries.withColumn("value", F.col("value").cast("double"))
-    entries = rows.select(*columns, F.explode_outer("terms").alias("term"))
-    return entries.withColumn("value", F.isnotnull("term").cast("double"))
+        term, value = "_entry.term", "double(_entry.value)"
+    else:
+        term, value = "_entry", "double(_entry IS NOT NULL)"
+    return entries.selectExpr(
+        *(f"`{name}`" for name in columns),
+        f"{term} AS term",
+        *(f"{value} AS {name}" for name in ("value", "length")),
+        "if(_place > 0, 0D, 1D) AS _copies",
+        *(f"_hash AS {name}" for name in ("_lowest_hash", "_highest_hash")),
+    )
+
+
+def _one_copy(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Scale what repeated rows have added up back to one row's."""
+    complaint = F.concat(F.lit("different texts share the key "), F.to_json(F.struct(*keys[:-1])))
+    checked = sums.where(F.assert_true(F.expr("_lowest_hash = _highest_hash"), complaint).isNull())
+    return checked.withColumns(
+        {
+            "sums": F.expr("if(_copies = 1, sums, transform(sums, total -> total / _copies))"),
+            "length": F.expr("length / _copies"),
+        }
+    )
