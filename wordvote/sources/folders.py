@@ -1,19 +1,26 @@
 """Folder trees of raw documents, laid out as ``root/pack/class/name``.
 
-The executors both list and read the tree. Spark's own file sources would hold the whole listing in
-one process, skip files of zero bytes, which are documents here, and fail on a colon in a name.
-The root may be on any file system that ``pyarrow.fs`` opens: a shared mount, HDFS, S3, GCS, Azure.
+Spark's own file sources would hold the whole listing in one process, skip files of zero bytes,
+which are documents here, and fail on a colon in a name. So the listing is a table, of which no
+process ever holds more than a page, and the executors read the files that it names. The root may be
+on any file system that ``pyarrow.fs`` opens: a shared mount, HDFS, S3, GCS, Azure.
+
+A store lists one folder only as one sequence of pages. For folders of many millions of files, pass
+a table of ``paths`` (``file_path``, below the root) such as the store's inventory instead.
 
 The task functions are nested so that they are shipped by value and need no install on executors.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import re
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,61 +30,94 @@ from pyspark.sql import functions as F
 from wordvote.functions.keys import path_problem
 from wordvote.operators.checkpoints import measure
 from wordvote.operators.corpus import corpus_from_files
+from wordvote.session import scratch_folder, side_by_side
 from wordvote.sources import storage
 
 FILES_PER_TASK = 20_000
+# How many files of a remote store one task waits for at a time.
+READS_AT_ONCE = 16
 
 _NAMES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 16 * 2**20
 
 
-def read_corpus_dir(spark: SparkSession, root: str, packs: Sequence[str] = ()) -> DataFrame:
+def read_corpus_dir(
+    spark: SparkSession, root: str, packs: Sequence[str] = (), paths: DataFrame | None = None
+) -> DataFrame:
     """The documents of a tree, uncleaned: pack, label, doc_name, n_bytes and text."""
-    return corpus_from_files(read_files(list_documents(spark, root, packs), root))
+    return corpus_from_files(read_files(list_documents(spark, root, packs, paths), root))
 
 
-def list_documents(spark: SparkSession, root: str, packs: Sequence[str] = ()) -> DataFrame:
+def list_documents(
+    spark: SparkSession, root: str, packs: Sequence[str] = (), paths: DataFrame | None = None
+) -> DataFrame:
     """Like `list_files`, without the hidden files and those at the wrong depth or with a colon."""
-    return list_files(spark, root, packs).where(path_problem(F.col("file_path")).isNull())
-
+    return list_files(spark, root, packs, paths).where(path_problem(F.col("file_path")).isNull())
 
-def list_files(spark: SparkSession, root: str, packs: Sequence[str] = ()) -> DataFrame:
-    """The ``file_path`` of every file below a root, or below those of its ``packs`` if given.
 
-    Class folders are listed in parallel. On a mounted file system their names are streamed, so a
-    folder may hold any number of files.
-    """
+def list_files(
+    spark: SparkSession, root: str, packs: Sequence[str] = (), paths: DataFrame | None = None
+) -> DataFrame:
+    """The ``file_path`` of every file below a root, or below those of its ``packs`` if given."""
+    if paths is not None:
+        return _within(paths.select("file_path").dropna().distinct(), packs)
     file_system, base = open_tree(spark, root)
     if file_system.get_file_info(base).type != fs.FileType.Directory:
         raise FileNotFoundError(f"{root} is not a folder")
+    if isinstance(file_system, fs.LocalFileSystem):
+        return _list_mounted(spark, base, packs)
+    return _list_remote(spark, root, packs)
+
 
-    def children(folder: str) -> Iterator[tuple[str, bool]]:
-        if isinstance(file_system, fs.LocalFileSystem):
-            return ((entry.name, entry.is_dir()) for entry in os.scandir(folder))
-        infos = file_system.get_file_info(fs.FileSelector(folder))
-        return ((info.base_name, info.type == fs.FileType.Directory) for info in infos)
+def _list_mounted(spark: SparkSession, base: str, packs: Sequence[str]) -> DataFrame:
+    """Executors stream the names of the class folders, each folder in one task."""
 
-    def walk(path: str, is_folder: bool, depth: float) -> Iterator[dict]:
+    def walk(file_path: str, is_folder: bool, depth: float) -> Iterator[dict]:
         if is_folder and depth > 0:
-            for name, child_is_folder in children(f"{base}/{path}"):
-                yield from walk(f"{path}/{name}".lstrip("/"), child_is_folder, depth - 1)
+            for child in os.scandir(f"{base}/{file_path}"):
+                yield from walk(f"{file_path}/{child.name}".lstrip("/"), child.is_dir(), depth - 1)
         else:
-            yield {"path": path, "is_folder": is_folder}
+            yield {"file_path": file_path, "is_folder": is_folder}
 
     def descend(entries: DataFrame, depth: float) -> DataFrame:
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = (entry for batch in batches for entry in batch.to_pylist())
             found = (row for entry in starts for row in walk(**entry, depth=depth))
-            while rows := list(islice(found, _NAMES_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(rows)
+            return map(pa.RecordBatch.from_pylist, batched(found, _NAMES_PER_BATCH))
+
+        return entries.mapInArrow(task, "file_path string, is_folder boolean")
+
+    top = spark.sql("SELECT '' AS file_path, true AS is_folder")
+    class_folders = _within(descend(top, depth=2), packs)
+    dealt_out = class_folders.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return descend(dealt_out, math.inf).select("file_path")
+
 
-        return entries.mapInArrow(task, "path string, is_folder boolean")
+def _list_remote(spark: SparkSession, root: str, packs: Sequence[str]) -> DataFrame:
+    """Hadoop's client can page a listing and Arrow's cannot. Each page is saved as it arrives."""
+    pages = scratch_folder(spark)
+    storage.make_folder(spark, pages)
 
-    class_folders = descend(spark.sql("SELECT '' AS path, true AS is_folder"), depth=2)
-    if packs:
-        class_folders = class_folders.where(F.substring_index("path", "/", 1).isin(*packs))
-    dealt_out = class_folders.repartition(spark.sparkContext.defaultParallelism, "path")
-    return descend(dealt_out, math.inf).select(F.col("path").alias("file_path"))
+    def walk(path: str, is_folder: bool, depth: float) -> Iterator[tuple[str, bool]]:
+        if is_folder and depth > 0:
+            for name, child_is_folder in storage.children(spark, f"{root}/{path}"):
+                if path or not packs or name in packs:
+                    yield from walk(f"{path}/{name}".lstrip("/"), child_is_folder, depth - 1)
+        else:
+            yield path, is_folder
+
+    def save(number: int, start: tuple[str, bool]) -> None:
+        lines = (json.dumps({"file_path": path}) for path, _ in walk(*start, math.inf))
+        for page, content in enumerate(map("\n".join, batched(lines, _NAMES_PER_BATCH))):
+            storage.write_file(spark, f"{pages}/{number}-{page}.json", content.encode())
+
+    for class_folders in batched(enumerate(walk("", True, depth=2)), _NAMES_PER_BATCH):
+        side_by_side(spark, (partial(save, *each) for each in class_folders))
+    return spark.read.schema("file_path string").json(pages)
+
+
+def _within(entries: DataFrame, packs: Sequence[str]) -> DataFrame:
+    return entries.where(F.substring_index("file_path", "/", 1).isin(*packs)) if packs else entries
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
@@ -90,11 +130,20 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
     paths, size = measure(listing.select("file_path"), n_files=F.count("*"))
     n_tasks = max(spark.sparkContext.defaultParallelism, size["n_files"] // FILES_PER_TASK)
 
+    def read(path: str) -> tuple[str, bytes]:
+        with file_system.open_input_stream(f"{base}/{path}", compression=None) as stream:
+            return path, stream.read()
+
+    def read_all(paths: Iterator[str]) -> Iterator[tuple[str, bytes]]:
+        with ThreadPoolExecutor(READS_AT_ONCE) as pool:
+            each = map if isinstance(file_system, fs.LocalFileSystem) else pool.map
+            for some in batched(paths, READS_AT_ONCE):
+                yield from each(read, some)
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
-        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
-            with file_system.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                content = stream.read()
+        wanted = (path for batch in batches for path in batch["file_path"].to_pylist())
+        for path, content in read_all(wanted):
             rows.append({"file_path": path, "content": content})
             n_bytes += len(path) + len(content)
             if n_bytes >= _BYTES_PER_BATCH:
