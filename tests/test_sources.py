@@ -1,13 +1,16 @@
 """Versioned output, folder trees, SequenceFiles, and stored models and predictions."""
 
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyarrow import fs
 
 import wordvote
 from tests import samples
 from tests.comparing import assert_model_of, assert_rows, rows_of
+from wordvote.jobs.classification import classify_with_stored_model
 from wordvote.operators.model import Model
 from wordvote.sources import folders, packs, versions
 from wordvote.sources.models import MODEL_SCHEMAS
@@ -73,11 +76,27 @@ def test_a_tree_is_read_with_exact_names_and_contents(spark, tmp_path):
 
 
 def test_a_tree_is_read_alike_on_a_file_system_that_is_not_mounted(spark, tmp_path, monkeypatch):
-    samples.write_tree(tmp_path / "bucket", samples.ODD_FILES)
+    root = samples.write_tree(tmp_path / "bucket", samples.ODD_FILES)
     store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    monkeypatch.setattr(folders, "open_tree", lambda _, root: (store, root))
-    files = folders.read_files(folders.list_files(spark, "bucket"), "bucket")
+    monkeypatch.setattr(folders, "open_tree", lambda *_: (store, "bucket"))
+    monkeypatch.setattr(folders, "_NAMES_PER_BATCH", 2)
+    listing = folders.list_files(spark, root)
+    assert len(listing.inputFiles()) > len(samples.ODD_FILES) / 2
+    files = folders.read_files(listing, root)
     assert {path: bytes(content) for path, content in files.collect()} == samples.ODD_FILES
+    in_pack = [(path,) for path in samples.ODD_FILES if path.startswith("test/")]
+    assert_rows(folders.list_files(spark, root, ["test"]), in_pack)
+
+
+def test_a_table_of_paths_replaces_the_listing_and_spreads_a_large_class(spark, table, tmp_path):
+    tree = {f"training/{'big' if i % 10 else 'small'}/{i}": b"x" * (i % 2) for i in range(800)}
+    root = samples.write_tree(tmp_path, {**tree, "training/big/unlisted": b"x"})
+    paths = table([(path,) for path in [*tree, *tree, None, "test/a/b"]], "file_path string")
+    corpus = wordvote.read_corpus_dir(spark, root, ["training"], paths)
+    rows = corpus.selectExpr("label", "doc_name", "text", "spark_partition_id() AS task").collect()
+    assert_rows([(f"training/{row[0]}/{row[1]}", row.text.encode()) for row in rows], tree.items())
+    per_task = Counter(row.task for row in rows if row.label == "big")
+    assert max(per_task.values()) <= 2 * 720 / spark.sparkContext.defaultParallelism
 
 
 def test_a_missing_root_or_file_is_an_error(spark, table, tmp_path):
@@ -118,6 +137,38 @@ def test_a_saved_model_loads_unchanged(spark, table, tmp_path, file_format, rows
     assert_model_of(wordvote.load_model(spark, str(tmp_path)), rows)
 
 
+@pytest.mark.parametrize("file_format", [*FORMATS, "flat"])
+def test_a_wrapped_count_is_ignored_in_every_format(spark, table, tmp_path, file_format):
+    counts = [*zip("abc", "xxx", (-5, 1, 90)), *zip("abc", "yyy", (100, 99, 10))]
+    stored, model = table(counts, MODEL_SCHEMAS["term_counts"]), str(tmp_path / "model")
+    if file_format == "flat":
+        stored.write.parquet(model)
+    else:
+        wordvote.save_model(Model.from_counts(stored), model, file_format)
+    write_table(table([(1, None, "x x x")]), str(tmp_path / "docs"))
+    plain, output = file_format == "flat", str(tmp_path / "out")
+    run = classify_with_stored_model(spark, model, str(tmp_path / "docs"), output, plain)
+    assert run.ignored_counts == 1 and (run.folder == output) == plain
+    assert pq.read_table(run.folder).to_pylist() == [{"doc_id": 1, "predicted": "c"}]
+
+
+def test_a_wrapped_class_total_is_rebuilt(spark, table, tmp_path):
+    records = {
+        "term_counts": [("a:x", 2**31 - 1), ("a:y", 2**31 - 1), ("a:z", 9), ("b:x", 50)],
+        "class_totals": [("a", 7), ("b", 50)],
+        "vocabulary": [(term, 1) for term in "xyz"],
+    }
+    for name, pairs in records.items():
+        write_pairs(table(pairs, "key string, n bigint"), str(tmp_path / name))
+    assert_rows(wordvote.load_model(spark, str(tmp_path)).class_totals, [("a", 2**32 + 7), ("b", 50)])
+
+
+def test_a_negative_count_cannot_reach_the_scores(table):
+    model = Model.from_counts(table([("a", "x", -5), ("b", "x", 9)], MODEL_SCHEMAS["term_counts"]))
+    with pytest.raises(Exception, match="a weight is null"):
+        wordvote.classify(table(samples.MARKET_TEST), model)
+
+
 def test_model_files_hold_colon_keys_and_32_bit_counts(spark, market_model, tmp_path):
     wordvote.save_model(market_model, str(tmp_path), "sequencefile")
     folder = Path(versions.resolve(spark, str(tmp_path)))

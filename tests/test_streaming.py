@@ -10,18 +10,18 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 
 import wordvote
 from tests import brute_force, samples
 from tests.comparing import assert_model_of, assert_rows, rows_of
 from tests.samples import MARKET_TRAINING, at
 from wordvote import commands
-from wordvote.sources import storage
+from wordvote.sources import storage, versions
 from wordvote.sources.tables import SCHEMAS, read_table
-from wordvote.sources.versions import unused_folders
-from wordvote.streaming import corpus, learning, ledger, serving
+from wordvote.streaming import corpus, learning, serving
 from wordvote.streaming.arrivals import read_arrivals
+from wordvote.streaming.ledger import Ledger
 
 MARCH_8, MARCH_9, MARCH_11 = date(2025, 3, 8), date(2025, 3, 9), date(2025, 3, 11)
 
@@ -83,6 +83,12 @@ def document(doc_id, text, queued=0, published=None, feed=None):
     return doc_id, feed, published, at(queued), text
 
 
+def in_files(spark, out, name):
+    """The rows of an output's current table, as any Parquet reader finds them."""
+    rows = pq.read_table(f"{versions.resolve(spark, out)}/{name}").to_pylist()
+    return [tuple(row.values()) for row in rows]
+
+
 def test_files_are_appended_once_however_old(spark, inbox, out):
     files = inbox("corpus_files")
     files.deliver([("training/farm/a", b"rye\n12\noats", at(0)), ("training/.x/a", b"x", at(0))])
@@ -118,8 +124,7 @@ def test_batch_and_streamed_output_are_never_mistaken_for_each_other(
     records, saved = inbox("packed_records"), str(tmp_path / "saved")
     records.deliver([("farm:a", "rye", "training")])
     learning.stream_train(records.stream, out).awaitTermination()
-    with pytest.raises(AnalysisException, match="term_counts"):
-        wordvote.load_model(spark, out)
+    assert_model_of(wordvote.load_model(spark, out), [(1, "farm", "rye")])
     with pytest.raises(FileExistsError, match="streaming job"):
         wordvote.save_model(market_model, out, overwrite=True)
 
@@ -161,20 +166,34 @@ def test_keys_are_kept_only_as_long_as_repeats_may_come(
 
 
 def test_merging_versions_keeps_every_count(spark, inbox, out, monkeypatch):
-    monkeypatch.setattr(ledger, "MERGE_EVERY", 2)
+    monkeypatch.setattr(versions, "MERGE_EVERY", 2)
     records = inbox("packed_records")
     rows = [(i, "farm", f"rye word{i}") for i in range(7)]
     for i, label, text in rows:
         records.deliver([(f"{label}:{i}", text, "training")])
     learning.stream_train(records.stream, out).awaitTermination()
-    assert ledger.live_versions(7) == [0, 4, 6, 7]
+    assert versions.live_versions(7) == [0, 4, 6, 7]
     model = learning.read_model(spark, out)
     assert_model_of(model, rows)
-    unused = unused_folders(spark, out, ledger.live_versions)
+    unused = versions.unused_folders(spark, out, versions.live_versions)
     assert len(unused) == 4
     assert not any(folder in file for folder in unused for file in model.term_counts.inputFiles())
 
 
+def test_a_model_can_be_used_while_its_stream_runs(spark, inbox, out, monkeypatch):
+    monkeypatch.setattr(versions, "MERGE_EVERY", 2)
+    records, rows = inbox("packed_records"), [(i, "farm", f"word{i}") for i in range(3)]
+    for i, label, text in rows:
+        records.deliver([(f"{label}:{i}", text, "training")])
+    query = learning.stream_train(records.stream, out, every="50 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert_model_of(wordvote.load_model(spark, out), rows)
+        assert_rows(in_files(spark, f"{out}/merged", "vocabulary"), [("word0",), ("word1",)])
+    finally:
+        query.stop()
+
+
 def test_a_late_older_change_undoes_nothing(spark, table, inbox, out, run_in_two):
     changes = inbox("corpus_changes")
     first = [
@@ -239,6 +258,7 @@ def test_new_terms_add_up_across_batches(spark, market_model, inbox, out, run_in
     known = market_model.vocabulary
     run_in_two(lambda: serving.stream_new_terms(queue.stream, known, out), {queue: (first, second)})
     assert_rows(serving.read_new_terms(spark, out), [("zinc", 3, 4, MARCH_8, MARCH_11)])
+    assert in_files(spark, out, "new_terms") == [("zinc", 3, 4, MARCH_8, MARCH_11)]
 
 
 def test_reviews_count_whichever_row_comes_first(spark, market_model, inbox, out, run_in_two):
@@ -256,6 +276,8 @@ def test_reviews_count_whichever_row_comes_first(spark, market_model, inbox, out
     assert_rows(
         serving.read_review_accuracy(spark, out), [(MARCH_8, 2, 1, 0.5), (MARCH_11, 1, 0, 0.0)]
     )
+    waiting = Ledger(spark, out, serving.ACCURACY_TABLES).read("early_reviews")
+    assert rows_of(waiting, "doc_id") == [(99,)]
 
 
 def test_counts_follow_the_latest_review(spark, inbox, out, run_in_two):
@@ -274,6 +296,11 @@ def test_counts_follow_the_latest_review(spark, inbox, out, run_in_two):
     assert_model_of(
         learning.read_model(spark, out), [(1, "a", "moved moved stays"), (4, "b", "late")]
     )
+    counts = [("a", "moved", 2), ("a", "stays", 1), ("b", "late", 1)]
+    assert_rows(in_files(spark, out, "term_counts"), counts)
+    assert_rows(in_files(spark, out, "class_totals"), [("a", 3), ("b", 1)])
+    assert_rows(in_files(spark, out, "vocabulary"), [(term,) for _, term, _ in counts])
+    assert not os.path.exists(f"{out}/{versions.STREAM_CHECKPOINT}/state")
 
 
 def test_later_documents_meet_the_model_that_reviews_have_taught(

@@ -16,7 +16,6 @@ from wordvote.sources.models import load_model, save_model
 from wordvote.sources.tables import read_corpus, read_table, write_table
 from wordvote.streaming import corpus, learning, serving
 from wordvote.streaming.arrivals import read_arrivals
-from wordvote.streaming.ledger import live_versions
 
 FileFormat = Literal["parquet", "sequencefile"]
 Unseen = Literal["laplace", "inverted"]
@@ -32,9 +31,14 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @command
-def pack(spark: SparkSession, root: str, packs: str, only: Sequence[str] = ()) -> None:
-    """Pack a tree root/pack/class/name of one-word-per-line files into SequenceFiles."""
-    exchange.pack_corpus(spark, root, packs, only)
+def pack(
+    spark: SparkSession, root: str, packs: str, only: Sequence[str] = (), paths: str = ""
+) -> None:
+    """Pack a tree root/pack/class/name of one-word-per-line files into SequenceFiles.
+
+    A Parquet table of paths (file_path, below the root) can stand in for listing the tree.
+    """
+    exchange.pack_corpus(spark, root, packs, only, read_table(spark, paths) if paths else None)
 
 
 @command
@@ -95,16 +99,19 @@ def classify_table(
     model: str,
     output: str,
     overwrite: bool = False,
+    plain: bool = False,
 ) -> None:
     """Train on a Parquet table, save the model and classify another table."""
     tables = read_table(spark, training), read_corpus(spark, documents)
-    classification.classify_table(*tables, model, output, overwrite)
+    print(classification.classify_table(*tables, model, output, overwrite, plain).folder)
 
 
 @command
-def classify(spark: SparkSession, model: str, documents: str, output: str) -> None:
+def classify(
+    spark: SparkSession, model: str, documents: str, output: str, plain: bool = False
+) -> None:
     """Classify a Parquet table with a saved model or a table of stored counts."""
-    classification.classify_with_stored_model(spark, model, documents, output)
+    print(classification.classify_with_stored_model(spark, model, documents, output, plain).folder)
 
 
 @command
@@ -115,9 +122,17 @@ def audit_tree(spark: SparkSession, root: str, output: str) -> None:
 
 
 @command
-def import_tree(spark: SparkSession, root: str, output: str, overwrite: bool = False) -> None:
+def import_tree(
+    spark: SparkSession,
+    root: str,
+    output: str,
+    paths: str = "",
+    overwrite: bool = False,
+    plain: bool = False,
+) -> None:
     """Turn a tree into one Parquet table, with the text left uncleaned."""
-    write_table(folders.read_corpus_dir(spark, root), output, overwrite)
+    listing = read_table(spark, paths) if paths else None
+    write_table(folders.read_corpus_dir(spark, root, paths=listing), output, overwrite, plain)
 
 
 @command
@@ -170,13 +185,18 @@ def prune(
 
 @command
 def query(
-    spark: SparkSession, name: str, table_dir: str, output: str, overwrite: bool = False
+    spark: SparkSession,
+    name: str,
+    table_dir: str,
+    output: str,
+    overwrite: bool = False,
+    plain: bool = False,
 ) -> None:
     """Write the result of a ready-made query over a folder of the standard tables."""
     known = ready_made_queries()
     if name not in known:
         raise SystemExit(f"no query is called {name}; choose from {', '.join(sorted(known))}")
-    write_table(known[name](spark, table_dir), output, overwrite)
+    write_table(known[name](spark, table_dir), output, overwrite, plain)
 
 
 @command
@@ -292,9 +312,10 @@ def current(spark: SparkSession, output: str) -> None:
 @command
 def unused(spark: SparkSession, output: str) -> None:
     """Print the folders of an output that will not be read again. Nothing is deleted."""
-    in_use = live_versions if versions.is_streamed(spark, output) else lambda latest: [latest]
-    for folder in versions.unused_folders(spark, output, in_use):
-        print(folder)
+    for path in (output, f"{output}/{versions.MERGED}"):
+        in_use = versions.live_versions if versions.is_streamed(spark, path) else lambda n: [n]
+        for folder in versions.unused_folders(spark, path, in_use):
+            print(folder)
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -14,7 +14,7 @@ from wordvote.operators.checkpoints import materialize
 from wordvote.operators.classification import check_scoring_mode, classify, classify_by_name
 from wordvote.operators.corpus import true_labels, unpack_records
 from wordvote.operators.evaluation import class_metrics_by_name
-from wordvote.operators.model import Model, add_counts, count_terms, unusable_counts, usable_counts
+from wordvote.operators.model import Model, count_terms
 from wordvote.sources import storage
 from wordvote.sources.models import load_model, save_counts, write_model
 from wordvote.sources.packs import (
@@ -25,14 +25,15 @@ from wordvote.sources.packs import (
     read_records,
 )
 from wordvote.sources.predictions import read_predictions, write_predictions
-from wordvote.sources.tables import read_corpus, read_table
+from wordvote.sources.tables import read_corpus, read_table, write_table
 from wordvote.sources.versions import check_writable, committed_versions, publish, resolve
 
 
 class Run(NamedTuple):
-    """What a classification job wrote, and how it went."""
+    """What a classification job wrote, the ``folder`` that holds those files, and how it went."""
 
     predictions: DataFrame
+    folder: str
     progress: Progress
     ignored_counts: int = 0
 
@@ -88,7 +89,7 @@ def train_and_classify(
         model = train_model(spark, training_path, model_path, model_format)
     with progress.stage("classify"):
         predictions = classify_pack(model, test_path, predictions_path, unseen, tokenizer)
-    return Run(predictions, progress)
+    return Run(predictions, resolve(spark, predictions_path), progress)
 
 
 def classify_table(
@@ -97,41 +98,47 @@ def classify_table(
     model_path: str,
     predictions_path: str,
     overwrite: bool = False,
+    plain: bool = False,
 ) -> Run:
-    """Train on a table (label, text), save the model and classify a table (doc_id, text)."""
-    check_writable(training.sparkSession, predictions_path, overwrite)
+    """Train on a table (label, text), save the model and classify a table (doc_id, text).
+
+    For ``plain``, see `write_table`.
+    """
+    check_writable(training.sparkSession, predictions_path, overwrite and not plain)
     progress = Progress()
     with progress.stage("train"):
         model = save_counts(count_terms(training), model_path, overwrite=overwrite)
     with progress.stage("classify"):
         predictions = classify(documents, model).select("doc_id", "predicted")
-        predictions = write_predictions(predictions, predictions_path, overwrite=overwrite)
-    return Run(predictions, progress)
+        predictions = write_table(predictions, predictions_path, overwrite, plain)
+    return Run(predictions, resolve(training.sparkSession, predictions_path), progress)
 
 
 def classify_with_stored_model(
-    spark: SparkSession, model_path: str, documents_path: str, predictions_path: str
+    spark: SparkSession,
+    model_path: str,
+    documents_path: str,
+    predictions_path: str,
+    plain: bool = False,
 ) -> Run:
     """Classify a table without training, replacing earlier predictions.
 
-    ``model_path`` is a saved Parquet model, or any table of (label, term, n) whose rows add up to
-    one. Counts that are not positive are ignored, and the run says how many there were.
+    ``model_path`` is a saved or streamed model, or any table of (label, term, n) whose rows add up
+    to one. Counts that are not positive are ignored, and the run says how many there were.
     """
     progress = Progress()
     with progress.stage("load"):
-        folder = resolve(spark, model_path)
-        if storage.exists(spark, f"{folder}/term_counts"):
-            model, ignored = load_model(spark, folder), 0
+        has_tables = storage.exists(spark, f"{resolve(spark, model_path)}/class_totals")
+        if has_tables:
+            model = load_model(spark, model_path)
         else:
-            stored = read_table(spark, folder)
-            model = Model.from_counts(add_counts(usable_counts(stored)))
-            ignored = unusable_counts(stored).count()
-        log.info("ignored %d count rows that are not positive", ignored)
+            model = Model.from_stored(read_table(spark, model_path))
+        log.info("ignored %d count rows that are not positive", model.ignored_counts)
     with progress.stage("classify"):
         documents = read_corpus(spark, documents_path)
         predictions = classify(documents, model).select("doc_id", "predicted")
-        predictions = write_predictions(predictions, predictions_path, overwrite=True)
-    return Run(predictions, progress, ignored)
+        predictions = write_table(predictions, predictions_path, overwrite=True, plain=plain)
+    return Run(predictions, resolve(spark, predictions_path), progress, model.ignored_counts)
 
 
 def classify_folders(spark: SparkSession, root: str, output_path: str, resume: bool = False) -> Run:
@@ -165,7 +172,8 @@ def classify_folders(spark: SparkSession, root: str, output_path: str, resume: b
             continue
         with progress.stage(name), publish(spark, path, overwrite=True, number=number) as folder:
             write(folder)
-    return Run(read_predictions(spark, f"{output_path}/predictions"), progress)
+    folder = resolve(spark, f"{output_path}/predictions")
+    return Run(read_predictions(spark, folder), folder, progress)
 
 
 def evaluate_predictions(spark: SparkSession, predictions_path: str, test_path: str) -> DataFrame:

@@ -22,7 +22,12 @@ from wordvote.operators.vectors import number_vocabulary, term_vectors, training
 from wordvote.session import side_by_side
 from wordvote.sources import storage
 from wordvote.sources.folders import list_documents, read_files
-from wordvote.sources.models import load_model, read_count_records, split_count_keys, write_model
+from wordvote.sources.models import (
+    read_count_records,
+    read_model_tables,
+    split_count_keys,
+    write_model,
+)
 from wordvote.sources.packs import (
     pack_folder,
     pack_names,
@@ -42,24 +47,32 @@ class Export(NamedTuple):
 
 
 def pack_corpus(
-    spark: SparkSession, root: str, packs_path: str, only: Sequence[str] = ()
+    spark: SparkSession,
+    root: str,
+    packs_path: str,
+    only: Sequence[str] = (),
+    paths: DataFrame | None = None,
 ) -> DataFrame:
     """Pack a tree of one-word-per-line files, replacing earlier packs, and return the records.
 
     Each top-level folder, or ``only`` those named, becomes the pack ``packs_path/<its name>``.
-    All appear together.
+    All appear together. A table of ``paths`` spares listing the tree.
     """
     with publish(spark, packs_path, overwrite=True) as folder:
-        write_packs_from_tree(spark, root, folder, only)
+        write_packs_from_tree(spark, root, folder, only, paths)
     return read_packs(spark, packs_path)
 
 
 def write_packs_from_tree(
-    spark: SparkSession, root: str, folder: str, only: Sequence[str] = ()
+    spark: SparkSession,
+    root: str,
+    folder: str,
+    only: Sequence[str] = (),
+    paths: DataFrame | None = None,
 ) -> None:
     """List a tree once, then read, clean and write each pack without shuffling any text."""
     pack_of_file, _, _ = path_parts("file_path")
-    listing = materialize(list_documents(spark, root, only).select("file_path", pack_of_file))
+    listing = materialize(list_documents(spark, root, only, paths).select("*", pack_of_file))
     storage.make_folder(spark, folder)
 
     def write_pack(pack: str) -> None:
@@ -105,7 +118,7 @@ def import_counts(
     """
     parts = (read_count_records(spark, path) for path in count_paths)
     with publish(spark, model_path, overwrite) as folder:
-        records = materialize(reduce(DataFrame.unionByName, parts))
+        records = reduce(DataFrame.unionByName, parts)
         side_by_side(
             spark,
             [
@@ -113,7 +126,7 @@ def import_counts(
                 partial(write_parquet, unusable_counts(records), f"{folder}/rejected"),
             ],
         )
-    return load_model(spark, model_path)
+    return read_model_tables(spark, folder)
 
 
 def export_term_vectors(

@@ -8,7 +8,7 @@ Priors are shares of tokens, not of documents, which is why Spark ML's classifie
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +34,8 @@ class Model:
     by: tuple[str, ...] = ()
     # Terms that count in V but are not listed, in a model cut down to what some documents need.
     unlisted_terms: int = 0
+    # How many of the stored rows that the model was made from were left out as not positive.
+    ignored_counts: int = 0
 
     @classmethod
     def from_counts(cls, term_counts: DataFrame, by: Sequence[str] = ()) -> Model:
@@ -41,6 +43,12 @@ class Model:
         counts = materialize(term_counts)
         return cls(counts, class_totals(counts, by), vocabulary(counts, by), tuple(by))
 
+    @classmethod
+    def from_stored(cls, rows: DataFrame) -> Model:
+        """The model that stored rows (label, term, n) add up to, without the `unusable_counts`."""
+        model = cls.from_counts(add_counts(usable_counts(rows)))
+        return replace(model, ignored_counts=unusable_counts(rows).count())
+
     @cached_property
     def stats(self) -> dict[str, int]:
         """The `model_stats` of a single model, computed once."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordvote.functions.keys import join_key, key_label, key_name, label_problem
-from wordvote.operators.model import Model, class_totals, vocabulary
+from wordvote.operators.model import Model, add_counts, class_totals, vocabulary
 from wordvote.session import side_by_side
 from wordvote.sources.sequence_files import (
     holds_sequence_files,
@@ -20,8 +20,8 @@ from wordvote.sources.sequence_files import (
     read_pairs,
     write_pairs,
 )
-from wordvote.sources.tables import write_parquet, write_tables
-from wordvote.sources.versions import publish, resolve
+from wordvote.sources.tables import added_rows, write_parquet, write_tables
+from wordvote.sources.versions import is_streamed, publish, resolve
 
 MODEL_SCHEMAS = {
     "term_counts": "label string, term string, n bigint",
@@ -46,7 +46,7 @@ def save_counts(
     spark = term_counts.sparkSession
     with publish(spark, path, overwrite) as folder:
         write_model(term_counts, folder, file_format)
-    return load_model(spark, path)
+    return read_model_tables(spark, folder)
 
 
 def write_model(term_counts: DataFrame, folder: str, file_format: str = "parquet") -> None:
@@ -61,8 +61,21 @@ def write_model(term_counts: DataFrame, folder: str, file_format: str = "parquet
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
-    """Read the current version of a saved model, in whichever format it is."""
-    folder = resolve(spark, path)
+    """Read the current version of a saved or streamed model, in whichever format it is.
+
+    Programs with 32-bit counts let them wrap. Counts that are not positive are therefore left out
+    and reported in ``ignored_counts``. If there are any, or a class total is not the sum of its
+    counts, the totals and the vocabulary are rebuilt from the counts that remain.
+    """
+    if is_streamed(spark, path):
+        parts = added_rows(spark, path, "term_counts", MODEL_SCHEMAS["term_counts"])
+        return Model.from_counts(add_counts(parts))
+    model = read_model_tables(spark, resolve(spark, path))
+    return model if _is_sound(model) else Model.from_stored(model.term_counts)
+
+
+def read_model_tables(spark: SparkSession, folder: str) -> Model:
+    """The three tables in a folder as they are, for a model that this library has just written."""
     if not holds_sequence_files(spark, f"{folder}/class_totals"):
         tables = MODEL_SCHEMAS.items()
         return Model(*(spark.read.schema(ddl).parquet(f"{folder}/{name}") for name, ddl in tables))
@@ -85,6 +98,13 @@ def split_count_keys(records: DataFrame) -> DataFrame:
     )
 
 
+def _is_sound(model: Model) -> bool:
+    counts = model.term_counts.select("label", F.zeroifnull("n").alias("n"))
+    classes = counts.unionByName(model.class_totals, allowMissingColumns=True).groupBy("label")
+    agrees = (F.min("n") > 0) & (F.sum("n") == F.sum("n_tokens"))
+    return classes.agg(agrees.alias("agrees")).where("agrees IS NOT TRUE").isEmpty()
+
+
 def _as_records(model: Model) -> dict[str, DataFrame]:
     message = F.format_string("label '%s' cannot be part of a key; use Parquet", "label")
     keyable = label_problem(F.col("label")).isNull()

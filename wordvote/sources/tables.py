@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from wordvote.session import side_by_side
 from wordvote.sources import storage
-from wordvote.sources.versions import publish, resolve
+from wordvote.sources.versions import ADDED, committed_versions, live_versions, publish, resolve
 
 CORPUS_SCHEMA = "doc_id bigint, label string, text string"
 
@@ -74,8 +74,25 @@ def read_corpus(spark: SparkSession, path: str, schema: str | None = None) -> Da
     return corpus
 
 
-def write_table(frame: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
-    """Publish a frame as a Parquet table and return it as read back."""
+def added_rows(spark: SparkSession, path: str, name: str, schema: str) -> DataFrame:
+    """All that the batches of a streaming job have added to one of its tables, not yet merged."""
+    folders = committed_versions(spark, path)
+    if not folders:
+        raise FileNotFoundError(f"{path} holds no complete output")
+    live = (folders[number] for number in live_versions(max(folders)) if number or 0 in folders)
+    return spark.read.schema(schema).parquet(*(f"{folder}/{name}{ADDED}" for folder in live))
+
+
+def write_table(
+    frame: DataFrame, path: str, overwrite: bool = False, plain: bool = False
+) -> DataFrame:
+    """Publish a frame as a Parquet table and return it as read back.
+
+    A ``plain`` table has no versions, so any Parquet reader can open its path. It cannot be
+    replaced, and the path must be new.
+    """
+    if plain:
+        return write_parquet(frame, path)
     with publish(frame.sparkSession, path, overwrite) as folder:
         return write_parquet(frame, folder)
 

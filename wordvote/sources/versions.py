@@ -11,6 +11,11 @@ marker file::
 
 Readers follow the highest marker. So several tables change together, a job may read the output it
 is replacing, and a reader in mid-scan is never cut off. An output has one writer at a time.
+
+A streaming job commits a version per batch, whose large tables hold only what the batch adds. Every
+8th version also takes in the 7 before it, every 64th the 63 before it, and so on, which keeps the
+number of folders that a reader opens logarithmic in the number of batches. The job also publishes
+its results whole, as the output ``merged`` within its own and under the same version numbers.
 """
 
 from __future__ import annotations
@@ -26,6 +31,10 @@ from wordvote.sources import storage
 
 MARKERS = "_committed"
 STREAM_CHECKPOINT = "_checkpoint"
+MERGED = "merged"
+# Ends the folder name of a table that is stored in parts, so that nobody takes one for the whole.
+ADDED = "_added"
+MERGE_EVERY = 8
 _VERSION_NAME = re.compile(r"v(\d{8,})-[0-9a-f]{8}")
 
 
@@ -49,7 +58,8 @@ def resolve(spark: SparkSession, path: str) -> str:
             versions = committed_versions(spark, output)
             if not versions:
                 raise FileNotFoundError(f"{output} holds no complete output")
-            return versions[max(versions)] + part
+            merged = committed_versions(spark, f"{output}/{MERGED}")
+            return (versions | merged)[max(versions)] + part
     return path
 
 
@@ -58,6 +68,17 @@ def is_streamed(spark: SparkSession, path: str) -> bool:
     return storage.exists(spark, f"{path}/{STREAM_CHECKPOINT}")
 
 
+def live_versions(latest: int) -> list[int]:
+    """The versions of a streamed output that hold all up to ``latest``. No other is read again."""
+    return [0] if latest == 0 else [*live_versions(latest - batches_in(latest)), latest]
+
+
+def batches_in(number: int) -> int:
+    """How many batches a version holds: the greatest power of `MERGE_EVERY` in its number."""
+    takes_in_others = number and number % MERGE_EVERY == 0
+    return MERGE_EVERY * batches_in(number // MERGE_EVERY) if takes_in_others else 1
+
+
 def unused_folders(spark: SparkSession, path: str, in_use: Callable[[int], list[int]]) -> list[str]:
     """The superseded and abandoned version folders of an output, for its owner to clear away.
 

@@ -40,7 +40,8 @@ def without_repeats(stream: DataFrame, *keys: str, within: str | None = None) ->
     task. They are therefore thinned to one per Arrow batch before the shuffle.
 
     If copies are known to come ``within`` a time, such as ``"14 days"``, keys are forgotten after
-    it and the state stays bounded. That time runs on the clock of arrival, so no row is ever late.
+    it and the state stays bounded. That time runs on the clock of arrival, so no row is ever late,
+    but a copy that does come later counts again.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

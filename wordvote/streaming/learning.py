@@ -1,11 +1,17 @@
 """Models that keep learning from a stream.
 
 All three tables of such a model are sums, its vocabulary included, which here carries each term's
-total. A batch adds signed counts to them in one commit, and whatever sums to 0 is gone.
+total. A batch adds signed counts to them in one commit, and whatever sums to 0 is gone. A run
+ends by writing them whole, as an ordinary saved model.
+
+None of these jobs keeps anything in Spark's state store. Texts and latest reviews lie in tables
+that are sorted by document, in which a batch looks up only the documents that it concerns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +40,12 @@ MODEL_TABLES = {
 }
 REVIEW_TABLES = {
     **MODEL_TABLES,
-    "counted_under": Table("doc_id bigint, label string, sign bigint", summed("doc_id", "label")),
+    "documents": Table("doc_id bigint, text string", sorted_by="doc_id"),
+    "reviews": Table(
+        "doc_id bigint, review struct<reviewed_at: timestamp, review_id: bigint, label: string>",
+        lambda rows: rows.groupBy("doc_id").agg(F.max("review").alias("review")),
+        sorted_by="doc_id",
+    ),
 }
 LIVE_TABLES = {
     **REVIEW_TABLES,
@@ -57,7 +68,7 @@ def stream_train(records: DataFrame, path: str, every: str | None = None) -> Str
     """Add packed records of the training pack to a model as they arrive. Repeats count again."""
     corpus = unpack_records(records.where(F.col("pack") == TRAINING_PACK)).select("label", "text")
     ledger = Ledger(records.sparkSession, path, MODEL_TABLES)
-    return ledger.follow(corpus, lambda batch: _model_additions(count_terms(batch)), every)
+    return _follow(ledger, corpus, lambda batch: _model_additions(count_terms(batch)), every)
 
 
 def stream_learn_from_reviews(
@@ -65,8 +76,8 @@ def stream_learn_from_reviews(
 ) -> StreamingQuery:
     """Count each document under its latest review, and move its counts when that is overruled."""
     ledger = Ledger(documents.sparkSession, path, REVIEW_TABLES)
-    stream = _documents_with_latest_label(documents, reviews)
-    return ledger.follow(stream, lambda batch: _learn(ledger, materialize(batch)), every)
+    stream = _deliveries_and_reviews(documents, reviews)
+    return _follow(ledger, stream, lambda batch: _learn(ledger, _news(ledger, batch)), every)
 
 
 def stream_classify_while_learning(
@@ -85,16 +96,15 @@ def stream_classify_while_learning(
     ledger = Ledger(documents.sparkSession, path, LIVE_TABLES)
 
     def step(batch: DataFrame) -> Additions:
-        batch = materialize(batch)
-        classified = rows_with_keys(ledger.parts("predictions"), batch.select("doc_id"))
-        new = materialize(batch.join(classified, "doc_id", "anti"))
+        news = _news(ledger, batch)
+        new = news.where(F.isnotnull("text")).select("doc_id", "text")
         predictions = classify(new, _model_for(ledger, new), keep_unscored=True).select(
             "doc_id", "predicted", "score", F.lit(ledger.version).alias("model_version")
         )
-        return {**_with_vocab_growth(ledger, _learn(ledger, batch)), "predictions": predictions}
+        return {**_with_vocab_growth(ledger, _learn(ledger, news)), "predictions": predictions}
 
     ledger.seed(lambda: _with_vocab_growth(ledger, _model_additions(count_terms(training))))
-    return ledger.follow(_documents_with_latest_label(documents, reviews), step, every)
+    return _follow(ledger, _deliveries_and_reviews(documents, reviews), step, every)
 
 
 def read_live_predictions(spark: SparkSession, path: str) -> DataFrame:
@@ -102,33 +112,69 @@ def read_live_predictions(spark: SparkSession, path: str) -> DataFrame:
     return Ledger(spark, path, LIVE_TABLES).read("predictions")
 
 
-def _documents_with_latest_label(documents: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Emit (doc_id, text, label) whenever a document that has arrived gets a delivery or review.
+def _follow(
+    ledger: Ledger, stream: DataFrame, step: Callable[[DataFrame], Additions], every: str | None
+) -> StreamingQuery:
+    def whole_model() -> Additions:
+        model = read_model(ledger.spark, ledger.path)
+        return {name: getattr(model, name) for name in MODEL_TABLES}
 
-    The two streams meet in an aggregation, not a join. Taking maxima makes order and repeats
-    irrelevant, keeps one row of state per document, and folds a much-reviewed one map-side.
-    """
+    return ledger.follow(stream, step, every, whole_model)
+
+
+def _deliveries_and_reviews(documents: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One stream of doc_id and either a ``text`` or a ``review``."""
     deliveries = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     verdicts = labelled(reviews).select(
         "doc_id", F.struct("reviewed_at", "review_id", "label").alias("review")
     )
-    latest = (
-        deliveries.unionByName(verdicts, allowMissingColumns=True)
+    return deliveries.unionByName(verdicts, allowMissingColumns=True)
+
+
+def _news(ledger: Ledger, batch: DataFrame) -> DataFrame:
+    """What a batch changes, per document: a ``text`` not stored yet, a ``review`` later than any
+    stored, and the classes that it is counted under ``before`` and ``after``. Each may be null.
+
+    Taking maxima makes order and repeats irrelevant, and folds a much-reviewed document map-side.
+    """
+    arrived = materialize(
+        batch.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("review").alias("review"))
+    )
+    history = ledger.parts("reviews").withColumnRenamed("review", "earlier").unionByName(
+        ledger.parts("documents").select("doc_id", F.lit(True).alias("stored")),
+        allowMissingColumns=True,
+    )
+    known = (
+        rows_with_keys(history, arrived.select("doc_id"))
         .groupBy("doc_id")
-        .agg(F.max("text").alias("text"), F.max("review").alias("review"))
+        .agg(F.max("stored").alias("stored"), F.max("earlier").alias("earlier"))
     )
-    return latest.where(F.isnotnull("text")).select("doc_id", "text", "review.label")
-
-
-def _learn(ledger: Ledger, batch: DataFrame) -> Additions:
-    """The moves that take each document from the class it is counted under to its latest."""
-    reviewed = labelled(batch)
-    counted = rows_with_keys(ledger.parts("counted_under"), reviewed.select("doc_id"))
-    wanted = reviewed.select("doc_id", "label", F.lit(1).alias("sign"))
-    undone = counted.withColumn("sign", -F.col("sign"))
-    moves = materialize(summed("doc_id", "label")(wanted.unionByName(undone)))
-    counts = signed_term_counts(moves.join(reviewed.select("doc_id", "text"), "doc_id"))
-    return {**_model_additions(counts), "counted_under": moves}
+    is_stored, latest = F.isnotnull("stored"), F.greatest("review", "earlier")
+    news = arrived.join(known, "doc_id", "left").select(
+        "doc_id",
+        F.when(~is_stored, F.col("text")).alias("text"),
+        F.nullif(latest, "earlier").alias("review"),
+        F.when(is_stored, F.col("earlier.label")).alias("before"),
+        F.when(is_stored | F.isnotnull("text"), latest["label"]).alias("after"),
+    )
+    return materialize(news)
+
+
+def _learn(ledger: Ledger, news: DataFrame) -> Additions:
+    """Store the news, and move the counts of each document whose class they change."""
+    moving = news.where("before IS DISTINCT FROM after")
+    of_old = moving.where(F.isnull("text")).drop("text")
+    old_texts = rows_with_keys(ledger.parts("documents"), of_old.select("doc_id"))
+    moves = (
+        moving.where(F.isnotnull("text"))
+        .unionByName(of_old.join(old_texts, "doc_id"))
+        .selectExpr("text", "stack(2, before, -1, after, 1) AS (label, sign)")
+    )
+    return {
+        **_model_additions(signed_term_counts(moves)),
+        "documents": news.where(F.isnotnull("text")).select("doc_id", "text"),
+        "reviews": news.where(F.isnotnull("review")).select("doc_id", "review"),
+    }
 
 
 def _model_additions(term_counts: DataFrame) -> Additions:

@@ -3,9 +3,8 @@
 Batch b is published as version b + 1 of the output, after the starting rows in version 0. A batch
 that is replayed after a stop finds its version committed and is skipped.
 
-A version normally holds only what its batch adds, so writing costs no more than the batch. Every
-8th version also takes in the 7 before it, every 64th the 63 before it, and so on, which keeps the
-number of folders that a reader opens logarithmic in the number of batches.
+A version holds only what its batch adds, so writing costs no more than the batch. The tables that
+others read are also written whole, as `wordvote.sources.versions` describes.
 """
 
 from __future__ import annotations
@@ -18,11 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordvote.sources.tables import empty_table, write_tables
-from wordvote.sources.versions import claim, committed_versions, is_streamed, publish
+from wordvote.sources.versions import (
+    ADDED,
+    MERGED,
+    batches_in,
+    claim,
+    committed_versions,
+    is_streamed,
+    live_versions,
+    publish,
+)
 from wordvote.streaming.arrivals import start
 
-MERGE_EVERY = 8
-
 Merge = Callable[[DataFrame], DataFrame]
 Additions = Mapping[str, DataFrame]
 
@@ -31,16 +37,18 @@ Additions = Mapping[str, DataFrame]
 class Table:
     """How the rows that batches add combine into a table; by default they are just appended.
 
-    A ``small`` table is rewritten whole in every version, where any Parquet reader can use it.
+    A ``small`` table is rewritten whole in every version, where any Parquet reader can use it. Files
+    are ``sorted_by`` a key if rows are looked up by it, so that a lookup can skip most of them.
     """
 
     schema: str
     merge: Merge = lambda rows: rows
     small: bool = False
+    sorted_by: str | None = None
 
     def folder(self, name: str) -> str:
-        """The table's folder in a version, named so that nobody takes a part for the whole."""
-        return name if self.small else f"{name}_added"
+        """The table's folder in a version."""
+        return name if self.small else name + ADDED
 
 
 def summed(*keys: str) -> Merge:
@@ -88,9 +96,17 @@ class Ledger:
             self._commit(0, starting_rows())
 
     def follow(
-        self, stream: DataFrame, step: Callable[[DataFrame], Additions], every: str | None
+        self,
+        stream: DataFrame,
+        step: Callable[[DataFrame], Additions],
+        every: str | None,
+        results: Callable[[], Additions] | None = None,
     ) -> StreamingQuery:
-        """Start a query that adds to the tables what ``step`` makes of each batch."""
+        """Run a query that adds to the tables what ``step`` makes of each batch.
+
+        Without ``every``, it works off what has arrived, writes the ``results`` whole and only then
+        returns. Otherwise it keeps running, and writes them whenever versions are merged.
+        """
 
         def take(batch: DataFrame, batch_id: int) -> None:
             if batch_id + 1 in self._folders:
@@ -100,22 +116,36 @@ class Ledger:
             # The union moves the batch to the caller's session, where adaptive execution is on.
             adaptive = empty_table(self.spark, batch.schema).unionByName(batch)
             self._commit(batch_id + 1, step(adaptive))
+            if results and every and batches_in(self.version) > 1:
+                self._write_whole(results)
 
         if self.version and not is_streamed(self.spark, self.path):
             # Spark would number its batches from 0 again, and they would be skipped as replays.
             raise FileExistsError(f"{self.path} holds output but no checkpoint to resume from")
         claim(self.spark, self.path)
         writer = stream.writeStream.outputMode("update").foreachBatch(take)
-        return start(self.spark, writer, self.path, every)
+        query = start(self.spark, writer, self.path, every)
+        if not every:
+            query.awaitTermination()
+            if results:
+                self._write_whole(results)
+        return query
+
+    def _write_whole(self, results: Callable[[], Additions]) -> None:
+        path = f"{self.path}/{MERGED}"
+        if self.version not in committed_versions(self.spark, path):
+            with publish(self.spark, path, overwrite=True, number=self.version) as folder:
+                write_tables(folder, **results())
 
     def _commit(self, number: int, additions: Additions) -> None:
-        span = _span(number)
+        span = batches_in(number)
 
         def rows_to_write(name: str, table: Table) -> DataFrame:
             rows = self.parts(name, after=number - span)
             if name in additions:
                 rows = rows.unionByName(additions[name], allowMissingColumns=True)
-            return table.merge(rows) if table.small or span > 1 else rows
+            rows = table.merge(rows) if table.small or span > 1 else rows
+            return rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows
 
         tables = {
             table.folder(name): rows_to_write(name, table) for name, table in self.tables.items()
@@ -123,13 +153,3 @@ class Ledger:
         with publish(self.spark, self.path, overwrite=True, number=number) as folder:
             write_tables(folder, **tables)
         self._folders[number] = folder
-
-
-def live_versions(latest: int) -> list[int]:
-    """The versions that together hold everything up to ``latest``. No other is read again."""
-    return [0] if latest == 0 else [*live_versions(latest - _span(latest)), latest]
-
-
-def _span(number: int) -> int:
-    """How many batches a version holds: the greatest power of `MERGE_EVERY` in its number."""
-    return MERGE_EVERY * _span(number // MERGE_EVERY) if number and number % MERGE_EVERY == 0 else 1

@@ -54,8 +54,13 @@ NEW_TERM_TABLES = {
     )
 }
 ACCURACY_TABLES = {
-    "predictions": Table("doc_id bigint, queued_at timestamp, predicted string"),
-    "early_reviews": Table("doc_id bigint, label string, reviewed_at timestamp"),
+    "predictions": Table("doc_id bigint, queued_at timestamp, predicted string", sorted_by="doc_id"),
+    # Reviews that wait for their document. Once matched they are cancelled, and go at a merge.
+    "early_reviews": Table(
+        "doc_id bigint, label string, reviewed_at timestamp, n bigint",
+        summed("doc_id", "label", "reviewed_at"),
+        sorted_by="doc_id",
+    ),
     "daily_accuracy": Table(
         "review_day date, n_reviews bigint, n_right bigint, accuracy double",
         _merge_accuracy,
@@ -129,8 +134,12 @@ def stream_new_terms(
     path: str,
     every: str | None = None,
     repeats_within: str | None = None,
+    min_docs: int = 3,
 ) -> StreamingQuery:
-    """Keep count of the terms that turn up in documents and are not in a vocabulary."""
+    """Keep count of the terms that turn up in documents and are not in a vocabulary.
+
+    Those in at least ``min_docs`` documents are written as the table ``path/new_terms``.
+    """
     known = Lookup.of(vocabulary.select("term"), "term")
 
     def step(batch: DataFrame) -> Additions:
@@ -148,7 +157,10 @@ def stream_new_terms(
     stream = without_repeats(
         documents.select("doc_id", "queued_at", "text"), "doc_id", within=repeats_within
     )
-    return Ledger(documents.sparkSession, path, NEW_TERM_TABLES).follow(stream, step, every)
+    spark = documents.sparkSession
+    return Ledger(spark, path, NEW_TERM_TABLES).follow(
+        stream, step, every, lambda: {"new_terms": read_new_terms(spark, path, min_docs)}
+    )
 
 
 def read_new_terms(spark: SparkSession, path: str, min_docs: int = 3) -> DataFrame:
@@ -182,10 +194,12 @@ def stream_review_accuracy(
             scorer, batch.where(F.isnull("review_id")), "doc_id", "queued_at", keep_unscored=True
         )
         predictions = Lookup.of(predicted.select("doc_id", "queued_at", "predicted"), "doc_id")
-        new_reviews = batch.where(F.isnotnull("review_id")).select(*review_columns)
+        new_reviews = batch.where(F.isnotnull("review_id"))
+        new_reviews = new_reviews.select(*review_columns, F.lit(1).cast("bigint").alias("n"))
 
         earlier = rows_with_keys(ledger.parts("predictions"), new_reviews.select("doc_id"))
-        now_due = predictions.join(ledger.parts("early_reviews"), "semi")
+        waited = rows_with_keys(ledger.parts("early_reviews"), predictions.frame.select("doc_id"))
+        now_due = summed(*review_columns)(waited)
         known = Lookup.of(earlier.unionByName(predictions.frame).distinct(), "doc_id")
         matched = known.join(new_reviews.unionByName(now_due), "left")
 
@@ -193,11 +207,15 @@ def stream_review_accuracy(
         counts = (
             matched.where(delay.between(0, reviewed_within.total_seconds()))
             .groupBy(utc_day("reviewed_at").alias("review_day"))
-            .agg(F.count("*").alias("n_reviews"), F.count_if(is_right()).alias("n_right"))
+            .agg(
+                F.sum("n").alias("n_reviews"),
+                F.sum(F.when(is_right(), F.col("n")).otherwise(0)).alias("n_right"),
+            )
         )
+        waiting = matched.where(F.isnull("queued_at")).select(*review_columns, "n")
         return {
             "predictions": predictions.frame,
-            "early_reviews": matched.where(F.isnull("queued_at")).select(*review_columns),
+            "early_reviews": waiting.unionByName(now_due.withColumn("n", -F.col("n"))),
             "daily_accuracy": counts,
         }
 
