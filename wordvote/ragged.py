@@ -24,11 +24,6 @@ class Ragged:
         """From Python lists."""
         return cls(np.fromiter(chain.from_iterable(rows), dtype), offsets_of(list(map(len, rows))))
 
-    @classmethod
-    def stack(cls, rows: Sequence[np.ndarray]) -> Ragged:
-        """From one or more arrays of the same type."""
-        return cls(np.concatenate(rows), offsets_of(list(map(len, rows))))
-
     @classmethod
     def from_binary(cls, column: pa.Array | pa.ChunkedArray, dtype: DTypeLike = np.uint8) -> Ragged:
         """View the bytes of a string or binary column as numbers. A null is an empty row."""

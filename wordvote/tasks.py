@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import io
 import math
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
@@ -31,6 +32,7 @@ Batches = Iterator[pa.RecordBatch]
 PORTION_BYTES = 2**20
 
 _ARCHIVE = "wordvote-tasks.zip"
+_SHIPPING = threading.Lock()
 
 
 def map_partitions(
@@ -102,15 +104,16 @@ def n_parts(spark: SparkSession, total: int | None, per_part: int) -> int:
 def ship_package(spark: SparkSession) -> None:
     """Let executors import this package, unless it was submitted as an archive already."""
     root = Path(wordvote.__file__).parent
-    if not root.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in root.rglob("*.py"):
-            archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-    location = f"{scratch_folder(spark)}/{_ARCHIVE}"
-    storage.write_file(spark, location, content.getvalue())
-    spark.sparkContext.addPyFile(location)
+    with _SHIPPING:
+        if not root.is_dir() or any(_ARCHIVE in name for name in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in root.rglob("*.py"):
+                archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
+        location = f"{scratch_folder(spark)}/{_ARCHIVE}"
+        storage.write_file(spark, location, content.getvalue())
+        spark.sparkContext.addPyFile(location)
 
 
 def _table_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.Table]:
