@@ -160,7 +160,8 @@ def test_a_wrapped_class_total_is_rebuilt(spark, table, tmp_path):
     }
     for name, pairs in records.items():
         write_pairs(table(pairs, "key string, n bigint"), str(tmp_path / name))
-    assert_rows(wordvote.load_model(spark, str(tmp_path)).class_totals, [("a", 2**32 + 7), ("b", 50)])
+    model = wordvote.load_model(spark, str(tmp_path))
+    assert_rows(model.class_totals, [("a", 2**32 + 7), ("b", 50)])
 
 
 def test_a_negative_count_cannot_reach_the_scores(table):

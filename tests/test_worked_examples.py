@@ -56,7 +56,7 @@ def belief_in_a(iterations):
 
 example(
     "classify_with_bigrams: order matters, also across lines",
-    [(1, "b", log(1 / 2 * (2 / 7) ** 3)), (2, "a", log(1 / 2 * (2 / 7) ** 3)), (3, "a", log(1 / 2))],
+    [(1, "b", log((2 / 7) ** 3 / 2)), (2, "a", log((2 / 7) ** 3 / 2)), (3, "a", log(1 / 2))],
     train_docs=[(1, "a", "x\ny"), (2, "b", "y x")],
     test_docs=unlabelled("y x", "x y", None),
 )
@@ -219,7 +219,11 @@ example(
 example("leave_one_out: no class remains", [(1, "a", None, True)], train_docs=X_AND_Y[:1])
 example(
     "learning_curve: 5 is not below 5, and -1 is 99",
-    [(5, 1, 1, 3, 1, 1 / 3), *((n, 2, 2, 3, 2, 2 / 3) for n in (10, 25, 50)), (100, 3, 3, 3, 3, 1.0)],
+    [
+        (5, 1, 1, 3, 1, 1 / 3),
+        *((percent, 2, 2, 3, 2, 2 / 3) for percent in (10, 25, 50)),
+        (100, 3, 3, 3, 3, 1.0),
+    ],
     train_docs=[(4, "a", "x"), (5, "b", "y"), (-1, "c", "z")],
     test_docs=[(1, "a", "x"), (2, "b", "y"), (3, "c", "z"), (4, None, "x")],
 )
@@ -279,7 +283,10 @@ example(
         *(("farm", i, i, log6(39 / 11)) for i in range(2, 26)),
         ("fuel", 1, 30, log6(4 / 3)),
     ],
-    incoming_docs=[*(queued(i, "wheat") for i in range(1, 28)), queued(30, None), queued(40, "corn")],
+    incoming_docs=[
+        *(queued(i, "wheat") for i in range(1, 28)),
+        *(queued(30, None), queued(40, "corn")),
+    ],
     label_reviews=[(1, 1, "farm", at(1)), (2, 2, None, at(1))],
 )
 example(

@@ -102,7 +102,8 @@ class Scorer:
 
     def score(self, documents: DataFrame, in_parts: bool = False) -> DataFrame:
         """Per document, the class ``labels`` in ascending order and their ``scores``."""
-        evidence, labels = self.evidence(documents, in_parts), F.col("classes.label").alias("labels")
+        evidence = self.evidence(documents, in_parts)
+        labels = F.col("classes.label").alias("labels")
         return evidence.select(*carried_columns(documents), labels, "scores")
 
     def predict(self, documents: DataFrame, keep_unscored: bool = False) -> DataFrame:

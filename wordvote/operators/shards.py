@@ -26,6 +26,7 @@ from wordvote.tasks import Columns, map_cogroups, map_groups, n_parts, parcels
 ENTRIES_PER_SHARD = 2**20
 
 _ENTRIES_AT_ONCE = 2**13
+_PARCEL = "terms binary, sums binary"
 # Stands for a term that every document has once.
 _EVERY_DOCUMENT = 0
 
@@ -92,13 +93,9 @@ class Shards:
         """
         shards = self._together()
         send = partial(_send, spread=spread, n_buckets=self._count)
-        sent = map_groups(shards, ["shard"], send, "bucket int, terms binary, sums binary, shard int")
-        totals = map_groups(
-            sent.repartitionById(self._count, "bucket"),
-            ["bucket"],
-            _add_up,
-            "shard int, terms binary, sums binary",
-        )
+        sent = map_groups(shards, ["shard"], send, f"bucket int, {_PARCEL}, shard int")
+        buckets = sent.repartitionById(self._count, "bucket")
+        totals = map_groups(buckets, ["bucket"], _add_up, f"shard int, {_PARCEL}")
         updated = map_cogroups(
             shards,
             totals.repartitionById(self._count, "shard"),

@@ -37,8 +37,8 @@ Additions = Mapping[str, DataFrame]
 class Table:
     """How the rows that batches add combine into a table; by default they are just appended.
 
-    A ``small`` table is rewritten whole in every version, where any Parquet reader can use it. Files
-    are ``sorted_by`` a key if rows are looked up by it, so that a lookup can skip most of them.
+    A ``small`` table is rewritten whole in every version, where any Parquet reader can use it.
+    Files are ``sorted_by`` a key if rows are looked up by it, so that a lookup can skip most rows.
     """
 
     schema: str

@@ -54,7 +54,9 @@ NEW_TERM_TABLES = {
     )
 }
 ACCURACY_TABLES = {
-    "predictions": Table("doc_id bigint, queued_at timestamp, predicted string", sorted_by="doc_id"),
+    "predictions": Table(
+        "doc_id bigint, queued_at timestamp, predicted string", sorted_by="doc_id"
+    ),
     # Reviews that wait for their document. Once matched they are cancelled, and go at a merge.
     "early_reviews": Table(
         "doc_id bigint, label string, reviewed_at timestamp, n bigint",
