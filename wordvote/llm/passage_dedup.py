@@ -95,11 +95,15 @@ def repeated_paragraphs(texts: DataFrame, settings: Settings) -> DataFrame:
     paragraphs = with_first_of_equals(signed, "set_id", ["digest"])
 
     distinct = paragraphs.where(F.col("set_id") == F.col("first_id"))
-    span = F.struct("first", "stop", "set_id").alias("span")
+    place = ["doc_id", "first", "stop", "set_id"]
+    # Grouped by their fullest bucket, the members of a large cluster fill a few groups.
+    family = F.max(F.struct("n_rows", "key"))["key"].alias("family")
     colliding = (
-        _colliding(distinct.select("doc_id", span, F.explode("bands").alias("key")))
+        _colliding(distinct.select(*place, F.explode("bands").alias("key")))
+        .groupBy(*place)
+        .agg(family)
         .groupBy("doc_id")
-        .agg(F.collect_set("span").alias("spans"))
+        .agg(F.collect_list(F.struct("first", "stop", "set_id", "family")).alias("spans"))
     )
     sets = map_portions(
         Lookup.of(colliding, "doc_id").join_unskewed(texts),
@@ -142,9 +146,9 @@ def band_keys(sets: Ragged, n_bands: int, n_rows: int) -> Ragged:
 
 
 def _colliding(keyed: DataFrame) -> DataFrame:
-    """The rows whose ``key`` another row has too."""
-    shared = keyed.groupBy("key").count().where(F.col("count") > 1).select("key")
-    return Lookup.of(shared, "key").join(keyed, "semi")
+    """The rows whose ``key`` another row has too, with the ``n_rows`` that have it."""
+    buckets = keyed.groupBy("key").agg(F.count("*").alias("n_rows"))
+    return Lookup.of(buckets.where(F.col("n_rows") > 1), "key").join(keyed)
 
 
 def _after_first_document(keyed: DataFrame) -> DataFrame:
@@ -184,7 +188,7 @@ def _paragraph_sets(batch: pa.RecordBatch, width: int, shape: tuple[int, int]) -
         "set_id": batch["spans"].flatten().field("set_id"),
         "size": sets.lengths,
         "weight": np.ones(len(sets), np.int64),
-        "family": sets.reduce(np.minimum).view(np.int64),
+        "family": batch["spans"].flatten().field("family"),
         "tokens": sets.to_binary(),
         "probes": bands,
         "marks": bands,

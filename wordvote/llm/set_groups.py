@@ -1,6 +1,6 @@
 """Exact Jaccard similarity between sets, through a token-group matrix (Li, Yu and Koudas, 2021).
 
-Sets with the same smallest token are likely to be similar and form a group; large families are
+Sets of one family, which the caller expects to be similar, form a group; large families are
 split. A group stores the union of its tokens and one bit per member and token. A set cannot share
 more with any member of a group than with the group's union, so a group is opened only for the sets
 that this bound lets through. Their exact overlaps with all its members are one matrix product.
@@ -30,7 +30,7 @@ from wordvote.tasks import Batches, Columns, map_groups, map_partitions, n_parts
 # What `link_sets` takes. ``tokens`` may leave out those that no other set has, which ``size`` still
 # counts. ``weight`` is the number of links that a link to this set counts for. Two sets are
 # compared at least when one of the ``probes`` of one is among the ``marks`` of the other. All three
-# hold 64-bit hashes, and ``family`` is the smallest of the tokens.
+# hold 64-bit hashes. The choice of ``family`` changes only the speed.
 SETS = "set_id long, size long, weight long, family long, tokens binary, probes binary, marks binary"
 
 GROUP_SIZE = 512
