@@ -24,7 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.llm.documents import texts_of, with_first_of_equals
@@ -131,7 +131,19 @@ def repeated_passages(texts: DataFrame, settings: Settings) -> DataFrame:
         partial(_colliding_runs, length=length),
         "doc_id long, first int, key long",
     )
-    return _after_first_document(runs).withColumn("stop", F.col("first") + length)
+    repeats = _after_first_document(runs).groupBy("doc_id")
+
+    def apart_from(step: int) -> Column:
+        """The runs that do not touch the one before (-1) or after (1) them."""
+        return F.filter(
+            "runs", lambda at, i: F.nvl(F.abs(F.get("runs", i + step) - at) > length, F.lit(True))
+        )
+
+    return (
+        repeats.agg(F.sort_array(F.collect_list("first")).alias("runs"))
+        .select("doc_id", F.inline(F.arrays_zip(apart_from(-1), apart_from(1))).alias("first", "last"))
+        .select("doc_id", "first", (F.col("last") + length).alias("stop"))
+    )
 
 
 def band_keys(sets: Ragged, n_bands: int, n_rows: int) -> Ragged:
@@ -152,11 +164,15 @@ def _colliding(keyed: DataFrame) -> DataFrame:
 
 
 def _after_first_document(keyed: DataFrame) -> DataFrame:
-    """The rows whose ``key`` a document with a smaller id has too."""
+    """The rows whose ``key`` a document with a smaller id has too.
+
+    Most keys here have an owner, so the two sides are alike in size. Both are materialized, which
+    lets adaptive execution split the partition of a key that very many documents have.
+    """
     keyed = materialize(keyed, as_table=True)
     seen = keyed.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    owners = Lookup.of(seen.where(F.col("owner") < F.col("last")).drop("last"), "key")
-    return owners.join(keyed).where(F.col("doc_id") > F.col("owner")).drop("key", "owner")
+    owners = materialize(seen.where(F.col("owner") < F.col("last")).drop("last"))
+    return keyed.join(owners, "key").where(F.col("doc_id") > F.col("owner")).drop("key", "owner")
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
