@@ -215,17 +215,17 @@ def _with_prefixes(batch: pa.RecordBatch, threshold: Fraction) -> Columns:
 
     A set overlaps a similar one in at least t of its size, and one that is no smaller in at least
     2t / (1 + t). The rarest shingle of an overlap is followed by all the others, so it is among the
-    probes of the larger set and the marks of the smaller.
+    probes of the larger set and the marks of the smaller. The family is the MinHash of the other,
+    commoner shingles, which near copies share whatever their edits.
     """
     tokens, sizes = Ragged.from_binary(batch["tokens"], np.int64), batch["size"].to_numpy()
     n_from_here = np.repeat(tokens.lengths, tokens.lengths) - ranges(0, tokens.lengths)
 
-    def prefix(share: Fraction) -> pa.Array:
-        needed = np.repeat(sizes, tokens.lengths) * share.numerator
-        return tokens.where(n_from_here * share.denominator >= needed).to_binary()
+    def in_prefix(share: Fraction) -> np.ndarray:
+        return n_from_here * share.denominator >= np.repeat(sizes, tokens.lengths) * share.numerator
 
     return dict(zip(batch.column_names, batch.columns)) | {
-        "family": tokens.reduce(np.minimum),
-        "probes": prefix(threshold),
-        "marks": prefix(2 * threshold / (1 + threshold)),
+        "family": tokens.where(~in_prefix(threshold) | (n_from_here == 1)).reduce(np.minimum),
+        "probes": tokens.where(in_prefix(threshold)).to_binary(),
+        "marks": tokens.where(in_prefix(2 * threshold / (1 + threshold))).to_binary(),
     }
