@@ -13,13 +13,12 @@ VECTORS = "vec_id long, embedding array<double>, score string, block string"
 
 
 def brute_force(vectors, query_ids, k):
-    return [
-        (query, rank, vec_id, -negated)
-        for query in query_ids
-        for others in [[i for i in vectors if i != query and len(vectors[i]) == len(vectors[query])]]
-        for scores in [sorted((-float(np.dot(vectors[i], vectors[query])), i) for i in others)]
-        for rank, (negated, vec_id) in enumerate(scores[:k], 1)
-    ]
+    rows = []
+    for query in query_ids:
+        others = [i for i in vectors if i != query and len(vectors[i]) == len(vectors[query])]
+        best = sorted((-float(np.dot(vectors[i], vectors[query])), i) for i in others)[:k]
+        rows += [(query, rank, i, -negated) for rank, (negated, i) in enumerate(best, 1)]
+    return rows
 
 
 def recall_of(result, vectors, k):
@@ -42,7 +41,8 @@ def test_recall_over_many_blocks(table, shape):
     else:
         points[::3] = points[0]
     frame = table(list(enumerate(points.tolist())), VECTORS)
-    found = search(build_index(frame, block_size=800), frame.where("vec_id % 20 = 0"), 10, batch_size=90)
+    index = build_index(frame, block_size=800)
+    found = search(index, frame.where("vec_id % 20 = 0"), 10, batch_size=90)
     assert recall_of(found.collect(), dict(enumerate(points)), 10) >= 0.95
 
 
@@ -60,19 +60,23 @@ def test_collisions_are_counted_exactly():
 
 def test_most_vectors_are_never_verified():
     rng = np.random.default_rng(2)
-    points = rng.normal(size=(100, 32))[rng.integers(100, size=4000)] + 0.3 * rng.normal(size=(4000, 32))
+    centres = rng.normal(size=(100, 32))[rng.integers(100, size=4000)]
+    points = centres + 0.3 * rng.normal(size=centres.shape)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     block = Block.of(np.arange(4000), points, n_projections=128, seed=0)
-    *_, n_verified = block.nearest(np.arange(800), points[:800], 10, enough_collisions(128, 0.95), 0)
+    threshold = enough_collisions(128, recall=0.95)
+    *_, n_verified = block.nearest(np.arange(800), points[:800], 10, threshold, seed=0)
     assert n_verified < 0.05 * 800 * 4000
 
 
 def test_odd_vectors_take_no_part(table):
-    usable = {1: [1.0, 0.0], 2: [2.0, 0.0], 3: [2.0, 5.0], 4: [-1e-200, 0.0], 5: [1.0], 6: [3.0], 7: [1.0] * 3}
+    usable = {1: [1.0, 0.0], 2: [2.0, 0.0], 3: [2.0, 5.0], 4: [-1e-200, 0.0]}
+    usable |= {5: [1.0], 6: [3.0], 7: [1.0] * 3}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
-    rows = [*usable.items(), *enumerate(unusable, 10), (None, [9.0, 9.0]), (3, [1.0, 9.0]), (1, None)]
-    frame = table(rows * 2, VECTORS)
-    assert_rows(search(build_index(frame), frame, 20), brute_force(usable, usable, 20))
+    odd_ids = [(None, [9.0, 9.0]), (3, [1.0, 9.0]), (1, None)]
+    frame = table([*usable.items(), *enumerate(unusable, 10), *odd_ids] * 5, VECTORS)
+    found = search(build_index(frame), frame, 20, batch_size=1)
+    assert_rows(found, brute_force(usable, usable, 20))
 
 
 def test_no_vectors_or_no_queries(table):

@@ -8,7 +8,7 @@ virtual rehashing needs no other index for the larger radius.
 
 One more coordinate gives all vectors of a block the same length, so that the nearest is the one
 with the largest inner product. The index is cut into blocks by a hash of the id, so that equal
-vectors are spread out, and a task searches one block for one batch of queries.
+vectors are spread out, and a task searches one block for one batch of queries at a time.
 
 Rows are vec_id and embedding. A vector that is null, empty or zero, or has a null or non-finite
 component, takes no part, nor does a row without an id. Of the usable rows that share an id, the one
@@ -36,6 +36,7 @@ WINDOW = 1.7
 GROWTH = 1.25
 
 _VALUES_PER_BLOCK = 2**21
+_BATCHES_PER_STRIPE = 16
 _N_PROBES = 16
 _SMALLEST_RADIUS, _LARGEST_RADIUS = 1e-3, 2.0
 
@@ -77,21 +78,23 @@ def search(
     batches = map_groups(
         asked, ["batch", "width"], _pack_batch, "batch long, width int, ids binary, vectors binary"
     )
-    n_tiles = n_batches * index.n_blocks
-    n_tasks = min(n_tiles, 64 * queries.sparkSession.sparkContext.defaultParallelism)
+    # A block is far larger than a batch, so it is copied only once per stripe of batches.
+    n_cores = queries.sparkSession.sparkContext.defaultParallelism
+    for_all_cores = min(n_batches, math.ceil(2 * n_cores / index.n_blocks))
+    n_stripes = max(math.ceil(n_batches / _BATCHES_PER_STRIPE), for_all_cores)
+    n_tasks = min(n_stripes * index.n_blocks, 64 * n_cores)
 
     def tiled(side: DataFrame, other: str, count: int) -> DataFrame:
-        copies = side.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1))))
-        task = (F.col("batch") * index.n_blocks + F.col("block")) % n_tasks
+        copies = side.withColumn(other, F.expr(f"explode(sequence(0L, {count - 1}L))"))
+        task = (F.col("stripe") * index.n_blocks + F.col("block")) % n_tasks
         return copies.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
 
+    threshold = enough_collisions(index.n_projections, recall)
     found = map_cogroups(
-        tiled(index.blocks, "batch", n_batches),
-        tiled(batches, "block", index.n_blocks),
-        ["task", "batch", "block", "width"],
-        partial(
-            _search_tile, k=k, threshold=enough_collisions(index.n_projections, recall), seed=index.seed
-        ),
+        tiled(index.blocks, "stripe", n_stripes),
+        tiled(batches.withColumn("stripe", F.col("batch") % n_stripes), "block", index.n_blocks),
+        ["task", "stripe", "block", "width"],
+        partial(_search_tile, k=k, threshold=threshold, seed=index.seed),
         "query_id long, vec_id long, score double",
     )
     nearest = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
@@ -180,7 +183,7 @@ class Block:
             reaches = np.where(radii < _LARGEST_RADIUS, WINDOW * radii, np.inf).astype(np.float32)
             fresh = self.frequent(centres[:, waiting], reaches, threshold) & ~verified[waiting]
             verified[waiting] |= fresh
-            bounds = np.array([verify(query, _members(bits)) for query, bits in zip(waiting, fresh)])
+            bounds = np.array(list(map(verify, waiting, map(_members, fresh))))
             goes_on = (bounds > radii) & (radii < _LARGEST_RADIUS)
             waiting, radii = waiting[goes_on], np.minimum(bounds, radii * GROWTH)[goes_on]
         return rows, scores, int(np.bitwise_count(verified).sum()) + len(probes) * len(self.ids)
@@ -222,27 +225,30 @@ def _pack_batch(rows: pa.Table) -> Columns:
     return {"batch": rows["batch"][:1], "width": rows["width"][:1], "ids": ids, "vectors": vectors}
 
 
-def _search_tile(stored: pa.Table, batch: pa.Table, k: int, threshold: int, seed: int) -> Columns:
-    if not len(stored) or not len(batch):
+def _search_tile(stored: pa.Table, batches: pa.Table, k: int, threshold: int, seed: int) -> Columns:
+    if not len(stored) or not len(batches):
         return {}
 
-    def load(table: pa.Table, name: str, dtype: type) -> np.ndarray:
-        return np.frombuffer(table[name][0].as_py(), dtype)
+    def load(content: pa.BinaryScalar, dtype: type, *shape: int) -> np.ndarray:
+        return np.frombuffer(content.as_py(), dtype).reshape(shape)
 
-    ids, query_ids = load(stored, "ids", np.int64), load(batch, "ids", np.int64)
+    ids = load(stored["ids"][0], np.int64, -1)
     block = Block(
         ids,
-        load(stored, "vectors", np.float64).reshape(len(ids), -1),
-        load(stored, "values", np.float32).reshape(-1, len(ids)),
-        load(stored, "order", np.int32).reshape(-1, len(ids)),
+        load(stored["vectors"][0], np.float64, len(ids), -1),
+        load(stored["values"][0], np.float32, -1, len(ids)),
+        load(stored["order"][0], np.int32, -1, len(ids)),
     )
-    queries = load(batch, "vectors", np.float64).reshape(len(query_ids), -1)
-    rows, scores, _ = block.nearest(query_ids, queries, k, threshold, seed)
-    return {
-        "query_id": np.repeat(query_ids, list(map(len, rows))),
-        "vec_id": ids[np.concatenate(rows)],
-        "score": np.concatenate(scores),
-    }
+
+    def answer(asking: pa.BinaryScalar, vectors: pa.BinaryScalar) -> tuple[np.ndarray, ...]:
+        query_ids = load(asking, np.int64, -1)
+        queries = load(vectors, np.float64, len(query_ids), -1)
+        rows, scores, _ = block.nearest(query_ids, queries, k, threshold, seed)
+        owners = np.repeat(query_ids, list(map(len, rows)))
+        return owners, ids[np.concatenate(rows)], np.concatenate(scores)
+
+    answers = map(answer, batches["ids"], batches["vectors"])
+    return dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*answers))))
 
 
 def _directions(n_projections: int, width: int, seed: int) -> np.ndarray:
@@ -274,7 +280,8 @@ def _outside(order: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarr
 
 def _largest(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """The places of the ``k`` highest scores in order; a tie goes to the smaller id."""
-    places = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -np.inf))
+    lowest = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+    places = np.flatnonzero(scores >= lowest)
     return places[np.lexsort((ids[places], -scores[places]))[:k]]
 
 
