@@ -5,13 +5,12 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
-import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm import corpora
 from tests.llm.corpora import edited, prose
 from wordvote.llm import jaccard_join as module
-from wordvote.llm import queries, queries_sql
+from wordvote.llm import queries, queries_sql, set_groups
 from wordvote.llm.components import connected_components
 from wordvote.llm.jaccard_join import jaccard_join
 from wordvote.llm.set_groups import Group, similar_pairs
@@ -55,6 +54,25 @@ def test_small_groups_shards_and_broadcasts_change_nothing(docs, broadcast_budge
     assert_rows(joined, brute_force(families(), 3, "0.7"))
 
 
+def test_without_link_counts_a_cluster_costs_a_chain_of_meetings(docs, monkeypatch):
+    n_meetings, compare = [], set_groups._compare
+
+    def counted(groups, meetings, threshold):
+        n_meetings.append(meetings.count())
+        return compare(groups, meetings, threshold)
+
+    def with_gaps(i):
+        words = prose(200, "crowd").split(" ")
+        return " ".join(word for at, word in enumerate(words) if at not in (i % 97, 100 + i % 89))
+
+    monkeypatch.setattr(set_groups, "_compare", counted)
+    rows = families() + corpora.numbered(map(with_gaps, range(900)), first_id=1000)
+    joined = jaccard_join(docs(rows), group_size=10, count_links=False)
+    assert_rows(joined, [row[:3] for row in brute_force(rows)])
+    # The 90 groups of the crowd alone make 4005 pairs.
+    assert sum(n_meetings) < 300
+
+
 def test_no_rows(docs):
     assert jaccard_join(docs([])).collect() == []
 

@@ -17,18 +17,24 @@ def brute_force(rows, settings=Settings()):
     """What remains of each text when all paragraphs and all runs are compared directly."""
     texts, paragraphs, first_seen, removed = corpora.documents_of(rows), {}, {}, set()
     for doc_id, text in texts.items():
-        at, words, length = 0, corpora.words(text), settings.passage_words
+        at = 0
         for line in map(corpora.words, text.split("\n")):
             if len(line) >= settings.paragraph_words:
                 paragraphs[doc_id, at, at + len(line)] = corpora.shingle_set(line)
             at += len(line)
-        for at in range(len(words) - length + 1):
-            if first_seen.setdefault(hash(tuple(words[at : at + length])), doc_id) < doc_id:
-                removed.update((doc_id, word) for word in range(at, at + length))
     clusters = corpora.components(paragraphs, corpora.similar_pairs(paragraphs))
     for (doc_id, first, stop), (owner, *_) in clusters.items():
         removed.update((doc_id, word) for word in range(first, stop) if owner < doc_id)
 
+    as_paragraphs, length = set(removed), settings.passage_words
+    for doc_id, words in zip(texts, map(corpora.words, texts.values())):
+        for at in range(len(words) - length + 1):
+            run = range(at, at + length)
+            is_gone = all((doc_id, word) in as_paragraphs for word in run)
+            content = hash(tuple(words[at : at + length]))
+            if not is_gone and first_seen.setdefault(content, doc_id) < doc_id:
+                removed.update((doc_id, word) for word in run)
+
     def remaining(doc_id):
         lead, *parts = re.split(r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D])", texts[doc_id])
         return lead + "".join(part for at, part in enumerate(parts) if (doc_id, at) not in removed)

@@ -28,7 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.llm.documents import texts_of, with_first_of_equals, without
-from wordvote.llm.set_groups import GROUP_SIZE, SETS, as_fraction, is_similar, link_sets
+from wordvote.llm.set_groups import (
+    GROUP_SIZE,
+    SETS,
+    as_fraction,
+    count_tokens,
+    is_similar,
+    link_sets,
+)
 from wordvote.llm.words import set_digests, shingle_sets
 from wordvote.operators.checkpoints import materialize, measure
 from wordvote.operators.lookup import Lookup
@@ -48,19 +55,23 @@ SHINGLES_PER_SHARD = 2**20
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, group_size: int = GROUP_SIZE
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    group_size: int = GROUP_SIZE,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and n_links.
 
     Two documents link if their similarity is at least ``threshold``. ``component_id`` is the
     smallest id that links lead to, and ``n_links`` the exact number of documents linked directly.
+    Without ``count_links`` that column is left out, which makes huge clusters far cheaper.
     """
     exact = as_fraction(threshold)
     texts = texts_of(docs)
-    described, corpus = measure(
-        map_portions(texts, partial(_describe, width=width), "doc_id long, size long, digest binary"),
-        n_shingles=F.sum("size"),
-    )
+    describe = partial(_describe, width=width)
+    described = map_portions(texts, describe, "doc_id long, size long, digest binary")
+    described, corpus = measure(described, n_shingles=F.sum("size"))
     members = materialize(with_first_of_equals(described, "doc_id", ["digest"]).drop("digest"))
     copied = members.where(F.col("n_equals") > 1).select("doc_id", "first_id", "n_equals")
     distinct = (
@@ -70,26 +81,23 @@ def jaccard_join(
         .select("doc_id", "text", F.coalesce("n_equals", F.lit(1)).alias("weight"))
     )
     sets = materialize(_shared_shingles(distinct, corpus["n_shingles"], width, exact))
-    linked = _link_variants(sets, exact, group_size).withColumnRenamed("set_id", "first_id")
+    linked = _link_variants(sets, exact, group_size, count_links)
 
     has_words = F.col("size") > 0
     component_id = F.when(has_words, F.coalesce("component_id", "first_id"))
     n_links = F.when(has_words, F.col("n_equals") - 1 + F.zeroifnull("n_links"))
-    return (
-        Lookup.of(linked, "first_id")
-        .join(members, "left")
-        .select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.coalesce(component_id, "doc_id").alias("component_id"),
-            F.zeroifnull(n_links).alias("n_links"),
-        )
+    joined = Lookup.of(linked.withColumnRenamed("set_id", "first_id"), "first_id")
+    return joined.join(members, "left").select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce(component_id, "doc_id").alias("component_id"),
+        *([F.zeroifnull(n_links).alias("n_links")] if count_links else []),
     )
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the smallest id of each component, with all its columns."""
-    joined = jaccard_join(docs, width, threshold)
+    joined = jaccard_join(docs, width, threshold, count_links=False)
     return without(docs, joined.where(F.col("component_id") != F.col("doc_id")))
 
 
@@ -178,16 +186,18 @@ def _sets_of(batches: Batches, width: int) -> Ragged:
     return Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
 
 
-def _link_variants(sets: DataFrame, threshold: Fraction, group_size: int) -> DataFrame:
+def _link_variants(
+    sets: DataFrame, threshold: Fraction, group_size: int, count_links: bool
+) -> DataFrame:
     """For the sets with links: set_id, component_id and n_links.
 
     Variants have the same size and the same shared shingles. They have the same links to other
     sets, and are either all similar to each other or none.
     """
-    n_shared = (F.octet_length("tokens") / 8).cast("long")
-    mutual = is_similar(n_shared, F.col("size"), F.col("size"), threshold)
-    outlines = sets.select("set_id", "size", "weight", "digest", mutual.alias("mutual"), "tokens")
-    variants = with_first_of_equals(outlines, "set_id", ["digest", "size"], F.col("weight"))
+    mutual = is_similar(count_tokens(), F.col("size"), F.col("size"), threshold)
+    variants = with_first_of_equals(
+        sets.withColumn("mutual", mutual), "set_id", ["digest", "size"], F.col("weight")
+    )
 
     firsts = variants.where(F.col("set_id") == F.col("first_id"))
     keyed = map_portions(
@@ -196,17 +206,17 @@ def _link_variants(sets: DataFrame, threshold: Fraction, group_size: int) -> Dat
         SETS,
         by="tokens",
     )
-    linked = link_sets(keyed, threshold, group_size).withColumnRenamed("set_id", "first_id")
-    n_mutual = F.when(F.col("mutual"), F.col("n_equals") - F.col("weight"))
+    linked = link_sets(keyed, threshold, group_size, count_links)
+    n_mutual = F.when(F.col("mutual"), F.col("n_equals") - F.col("weight")).otherwise(0)
     return (
-        Lookup.of(linked, "first_id")
+        Lookup.of(linked.withColumnRenamed("set_id", "first_id"), "first_id")
         .join(variants.drop("tokens"), "left")
+        .where(F.col("component_id").isNotNull() | (n_mutual > 0))
         .select(
             "set_id",
             F.coalesce("component_id", "first_id").alias("component_id"),
-            (F.zeroifnull("n_links") + F.zeroifnull(n_mutual)).alias("n_links"),
+            (F.zeroifnull("n_links") + n_mutual).alias("n_links"),
         )
-        .where(F.col("n_links") > 0)
     )
 
 

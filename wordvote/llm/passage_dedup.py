@@ -10,6 +10,7 @@ any size is neither capped nor expanded into pairs.
 A passage that is pasted into the middle of different paragraphs leaves them dissimilar. So every
 run of ``passage_words`` words is also taken as a paragraph, with a signature of one MinHash value,
 which neighbouring runs mostly share. Runs that collide are verified to be the same word for word.
+One that is gone already with its paragraphs takes no part, so its next occurrence stays.
 
 Words are as in `wordvote.llm.jaccard_join`, and odd rows are treated as `wordvote.llm.documents`
 says. What repeats only within one document, or is shorter than both limits, is left alone.
@@ -42,7 +43,7 @@ class Settings:
 
     Paragraphs of at least ``paragraph_words`` repeat at a similarity of ``threshold``, over
     shingles of ``width`` words. A pair just at the threshold is found with a chance of ``recall``,
-    using at most ``max_hashes`` MinHash values. No repeat of ``passage_words`` is ever missed.
+    using at most ``max_hashes`` MinHash values. Runs of ``passage_words`` are all compared.
     """
 
     width: int = 5
@@ -91,8 +92,8 @@ def repeated_paragraphs(texts: DataFrame, settings: Settings) -> DataFrame:
         partial(_sign_paragraphs, settings=settings, shape=shape),
         "doc_id long, first int, stop int, digest binary, bands array<long>",
     )
-    signed = materialize(signed.withColumn("set_id", F.monotonically_increasing_id()), as_table=True)
-    paragraphs = with_first_of_equals(signed, "set_id", ["digest"])
+    numbered = signed.withColumn("set_id", F.monotonically_increasing_id())
+    paragraphs = with_first_of_equals(materialize(numbered, as_table=True), "set_id", ["digest"])
 
     distinct = paragraphs.where(F.col("set_id") == F.col("first_id"))
     place = ["doc_id", "first", "stop", "set_id"]
@@ -110,8 +111,8 @@ def repeated_paragraphs(texts: DataFrame, settings: Settings) -> DataFrame:
         partial(_paragraph_sets, width=settings.width, shape=shape),
         SETS,
     )
-    linked = link_sets(sets, threshold, settings.group_size)
-    clusters = Lookup.of(linked.select(F.col("set_id").alias("first_id"), "component_id"), "first_id")
+    linked = link_sets(sets, threshold, settings.group_size, count_links=False).drop("n_links")
+    clusters = Lookup.of(linked.withColumnRenamed("set_id", "first_id"), "first_id")
     clustered = (
         clusters.join(paragraphs, "left")
         .where(F.col("component_id").isNotNull() | (F.col("n_equals") > 1))
@@ -123,9 +124,10 @@ def repeated_paragraphs(texts: DataFrame, settings: Settings) -> DataFrame:
 def repeated_passages(texts: DataFrame, settings: Settings) -> DataFrame:
     """Like `repeated_paragraphs`, for runs of words that are not wholly in a text's ``spans``."""
     length = settings.passage_words
-    signed = map_portions(texts, partial(_sign_runs, length=length), "doc_id long, keys array<long>")
-    signed = materialize(signed).select("doc_id", F.explode("keys").alias("key"))
-    colliding = _colliding(signed).groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    sign = partial(_sign_runs, length=length)
+    signed = materialize(map_portions(texts, sign, "doc_id long, keys array<long>"))
+    colliding = _colliding(signed.select("doc_id", F.explode("keys").alias("key")))
+    colliding = colliding.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
     runs = map_portions(
         Lookup.of(colliding, "doc_id").join_unskewed(texts),
         partial(_colliding_runs, length=length),
@@ -139,9 +141,10 @@ def repeated_passages(texts: DataFrame, settings: Settings) -> DataFrame:
             "runs", lambda at, i: F.nvl(F.abs(F.get("runs", i + step) - at) > length, F.lit(True))
         )
 
+    stretches = F.inline(F.arrays_zip(apart_from(-1), apart_from(1))).alias("first", "last")
     return (
         repeats.agg(F.sort_array(F.collect_list("first")).alias("runs"))
-        .select("doc_id", F.inline(F.arrays_zip(apart_from(-1), apart_from(1))).alias("first", "last"))
+        .select("doc_id", stretches)
         .select("doc_id", "first", (F.col("last") + length).alias("stop"))
     )
 
@@ -271,7 +274,8 @@ def _spans_of(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarr
 
 
 def _is_removed(batch: pa.RecordBatch, words: Words) -> np.ndarray:
-    opened, closed = (np.bincount(at, minlength=len(words.starts) + 1) for at in _spans_of(batch, words))
+    n_places = len(words.starts) + 1
+    opened, closed = (np.bincount(at, minlength=n_places) for at in _spans_of(batch, words))
     return np.cumsum(opened - closed)[:-1] > 0
 
 

@@ -7,6 +7,10 @@ that this bound lets through. Their exact overlaps with all its members are one
 
 Two groups meet only if the caller's keys say that they may hold a similar pair. A meeting reports
 one row per linked set, never one per pair, and its work is bounded by the size of a group.
+
+Counting the links within a cluster of n near copies takes (n / group size) ** 2 / 2 meetings. If
+only components are wanted, such a cluster is found first, by a chain of meetings between its
+groups. Those then need not meet again, and the work is linear.
 """
 
 from __future__ import annotations
@@ -31,7 +35,9 @@ from wordvote.tasks import Batches, Columns, map_groups, map_partitions, n_parts
 # counts. ``weight`` is the number of links that a link to this set counts for. Two sets are
 # compared at least when one of the ``probes`` of one is among the ``marks`` of the other. All three
 # hold 64-bit hashes. The choice of ``family`` changes only the speed.
-SETS = "set_id long, size long, weight long, family long, tokens binary, probes binary, marks binary"
+SETS = (
+    "set_id long, size long, weight long, family long, tokens binary, probes binary, marks binary"
+)
 
 GROUP_SIZE = 512
 
@@ -39,41 +45,48 @@ _TOKENS_PER_MEMBER = 512
 _TOKENS_PER_TASK = 2**20
 _TOKENS_AT_ONCE = 2**12
 _GROUPS = (
-    "group_id long, n_members long, members binary, tokens binary, bits binary, "
-    "probes array<long>, marks array<long>"
+    "group_id long, family long, part long, cluster long, n_members long, "
+    "members binary, tokens binary, bits binary, probes array<long>, marks array<long>"
 )
 
 
-def link_sets(sets: DataFrame, threshold: Fraction, group_size: int = GROUP_SIZE) -> DataFrame:
+def link_sets(
+    sets: DataFrame, threshold: Fraction, group_size: int = GROUP_SIZE, count_links: bool = True
+) -> DataFrame:
     """For the `SETS` that are similar to another: set_id, component_id and weighted n_links.
 
-    A group has about ``group_size`` members at most, and fewer if they are large.
+    A group has about ``group_size`` members at most, and fewer if they are large. Without
+    ``count_links`` the components are just as exact, and n_links is null.
     """
-    groups = materialize(_form_groups(sets, group_size))
-    stored = groups.select("group_id", "n_members", F.struct("members", "tokens", "bits").alias("g"))
-    across = (
-        _meetings(groups)
-        .join(stored.select(F.col("group_id").alias("low"), F.col("g").alias("asking")), "low")
-        .join(stored.select(F.col("group_id").alias("high"), F.col("g").alias("asked")), "high")
-    )
-    within = stored.where(F.col("n_members") > 1).select(F.col("g").alias("asking"))
-    found = map_partitions(
-        across.select("asking", "asked").unionByName(within, allowMissingColumns=True),
-        partial(_meet, threshold=threshold),
-        "node long, other long, n_links long",
-    )
-    found = materialize(found)
+    sets, total = measure(sets, n_tokens=F.sum(count_tokens()))
+    n_tasks = n_parts(sets.sparkSession, total["n_tokens"], _TOKENS_PER_TASK)
+    crowded = _crowded_families(sets, group_size)
+    if count_links or not crowded.n_rows:
+        groups = _form_groups(crowded.join(sets, "left"), n_tasks)
+        links = _compare(groups, _sharing_a_key(*_keys(groups, "group_id")), threshold)
+    else:
+        groups = _form_groups(crowded.join(sets), n_tasks)
+        chained = _compare(groups, _chains(groups), threshold)
+        clusters = Lookup.of(connected_components(chained).toDF("set_id", "cluster"), "set_id")
+        sets = clusters.join_unskewed(sets, "left")
+        sets = sets.withColumn("family", F.coalesce("cluster", "family"))
+        groups = _form_groups(_crowded_families(sets, group_size).join(sets, "left"), n_tasks)
+        links = _compare(groups, _across_clusters(groups), threshold).unionByName(chained)
+
+    n_links = F.sum("n_links") if count_links else F.lit(None).cast("long")
     return (
-        found.drop("other")
-        .unionByName(connected_components(found), allowMissingColumns=True)
+        links.drop("other")
+        .unionByName(connected_components(links), allowMissingColumns=True)
         .groupBy(F.col("node").alias("set_id"))
-        .agg(
-            F.min(F.coalesce("component_id", "node")).alias("component_id"),
-            F.sum("n_links").alias("n_links"),
-        )
+        .agg(F.min(F.nvl("component_id", "node")).alias("component_id"), n_links.alias("n_links"))
     )
 
 
+def count_tokens() -> Column:
+    """How many hashes the column ``tokens`` holds."""
+    return (F.octet_length("tokens") / 8).cast("long")
+
+
 def as_fraction(threshold: float) -> Fraction:
     """A similarity threshold as the exact fraction that its digits stand for."""
     if not 0 < threshold <= 1:
@@ -101,8 +114,9 @@ class Group:
     def of(cls, members: np.ndarray, sets: Ragged) -> Group:
         """From three rows (ids, sizes and weights) and the tokens of each member."""
         tokens, places = np.unique(sets.values, return_inverse=True)
-        bits, owners = np.zeros((len(tokens), (len(sets) + 7) // 8), np.uint8), sets.rows
-        np.add.at(bits.ravel(), places * bits.shape[1] + owners // 8, (1 << owners % 8).astype("u1"))
+        bits = np.zeros((len(tokens), (len(sets) + 7) // 8), np.uint8)
+        byte, bit = np.divmod(sets.rows, 8)
+        np.add.at(bits.ravel(), places * bits.shape[1] + byte, (1 << bit).astype(np.uint8))
         return cls(*members, tokens, bits)
 
     @classmethod
@@ -119,7 +133,7 @@ class Group:
             yield np.unpackbits(bits, axis=1, count=len(self.ids), bitorder="little")
 
 
-def similar_pairs(asking: Group, asked: Group, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+def similar_pairs(asking: Group, asked: Group, threshold: Fraction) -> tuple[np.ndarray, ...]:
     """The member numbers, in each of two groups, of all similar pairs between them."""
     _, here, there = np.intersect1d(asking.tokens, asked.tokens, True, return_indices=True)
     bounds = sum(slab.sum(axis=0, dtype=np.int64) for slab in asking.incidence(here))
@@ -131,21 +145,28 @@ def similar_pairs(asking: Group, asked: Group, threshold: Fraction) -> tuple[np.
         (mine[:, queries].T.astype(np.float32) @ theirs.astype(np.float32)).astype(np.int64)
         for mine, theirs in zip(asking.incidence(here), asked.incidence(there))
     )
-    rows, members = is_similar(overlaps, asking.sizes[queries, None], asked.sizes, threshold).nonzero()
+    similar = is_similar(overlaps, asking.sizes[queries, None], asked.sizes, threshold)
+    rows, members = similar.nonzero()
     return queries[rows], members
 
 
-def _form_groups(sets: DataFrame, group_size: int) -> DataFrame:
-    n_tokens = (F.octet_length("tokens") / 8).cast("long")
-    sets, total = measure(sets, n_tokens=F.sum(n_tokens))
-    places = F.greatest(n_tokens / _TOKENS_PER_MEMBER, F.lit(1))
+def _crowded_families(sets: DataFrame, group_size: int) -> Lookup:
+    """The families that need several groups, with their ``n_groups``."""
+    places = F.greatest(count_tokens() / _TOKENS_PER_MEMBER, F.lit(1))
     families = sets.groupBy("family").agg(F.ceil(F.sum(places) / group_size).alias("n_groups"))
-    split = Lookup.of(families.where(F.col("n_groups") > 1), "family").join(sets, "left")
+    return Lookup.of(families.where(F.col("n_groups") > 1), "family")
 
-    n_tasks = n_parts(sets.sparkSession, total["n_tokens"], _TOKENS_PER_TASK)
-    group = F.xxhash64("family", F.pmod(F.xxhash64("set_id"), F.coalesce("n_groups", F.lit(1))))
-    dealt = split.withColumns({"group": group, "task": F.pmod(group, n_tasks)})
-    return map_groups(dealt, ["task"], _store_groups, _GROUPS)
+
+def _form_groups(sets: DataFrame, n_tasks: int) -> DataFrame:
+    """One row per ``part`` of a family. A group lies wholly within one ``cluster``, or in none."""
+    if "cluster" not in sets.columns:
+        sets = sets.withColumn("cluster", F.lit(None).cast("long"))
+    dealt = (
+        sets.withColumn("part", F.zeroifnull(F.pmod(F.xxhash64("set_id"), "n_groups")))
+        .withColumn("group", F.xxhash64("family", "part", "cluster"))
+        .withColumn("task", F.pmod("group", n_tasks))
+    )
+    return materialize(map_groups(dealt, ["task"], _store_groups, _GROUPS))
 
 
 def _store_groups(rows: pa.Table) -> Columns:
@@ -153,6 +174,7 @@ def _store_groups(rows: pa.Table) -> Columns:
     keys = rows["group"].to_numpy()
     order = np.lexsort((members[0], keys))
     parts = np.split(order, np.flatnonzero(first_of_runs(keys[order]))[1:])
+    leaders = order[first_of_runs(keys[order])]
     tokens = Ragged.from_binary(rows["tokens"], np.uint64)
     groups = [Group.of(members[:, part], tokens.take(part)) for part in parts]
 
@@ -163,6 +185,7 @@ def _store_groups(rows: pa.Table) -> Columns:
 
     return {
         "group_id": [group.ids[0] for group in groups],
+        **{name: rows[name].take(leaders) for name in ("family", "part", "cluster")},
         "n_members": list(map(len, parts)),
         "members": [members[:, part].tobytes() for part in parts],
         "tokens": [group.tokens.tobytes() for group in groups],
@@ -172,15 +195,48 @@ def _store_groups(rows: pa.Table) -> Columns:
     }
 
 
-def _meetings(groups: DataFrame) -> DataFrame:
-    """The pairs of groups, ``low`` and ``high``, in which a probe of one is a mark of the other."""
-    probes = groups.select(F.col("group_id").alias("probing"), F.explode("probes").alias("key"))
-    marks = groups.select(F.col("group_id").alias("marked"), F.explode("marks").alias("key"))
+def _keys(groups: DataFrame, owner: str) -> tuple[DataFrame, DataFrame]:
+    return (
+        groups.select(F.col(owner).alias("probing"), F.explode("probes").alias("key")),
+        groups.select(F.col(owner).alias("marked"), F.explode("marks").alias("key")),
+    )
+
+
+def _sharing_a_key(probes: DataFrame, marks: DataFrame) -> DataFrame:
+    """The pairs of owners, ``low`` and ``high``, in which a probe of one is a mark of the other."""
     hits = probes.join(marks, "key").where(F.col("probing") != F.col("marked"))
     low, high = F.least("probing", "marked"), F.greatest("probing", "marked")
     return hits.select(low.alias("low"), high.alias("high")).distinct()
 
 
+def _chains(groups: DataFrame) -> DataFrame:
+    """Each group with the next one of its family, and the families' first ones with each other."""
+    firsts = _sharing_a_key(*_keys(groups.where(F.col("part") == 0), "group_id"))
+    these = groups.select("family", "part", F.col("group_id").alias("low"))
+    those = groups.select("family", F.col("part") - 1, "group_id").toDF("family", "part", "high")
+    return these.join(those, ["family", "part"]).select("low", "high").unionByName(firsts)
+
+
+def _across_clusters(groups: DataFrame) -> DataFrame:
+    """Like `_sharing_a_key`, where all the groups of a cluster act as one."""
+    units = groups.withColumn("unit", F.coalesce("cluster", "group_id"))
+    pairs = _sharing_a_key(*(keys.distinct() for keys in _keys(units, "unit"))).toDF("one", "other")
+    members = units.select("unit", "group_id")
+    pairs = pairs.join(members.toDF("one", "low"), "one")
+    return pairs.join(members.toDF("other", "high"), "other").select("low", "high")
+
+
+def _compare(groups: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The links within each group and in each meeting: node, other and n_links."""
+    stored = groups.select("group_id", F.struct("members", "tokens", "bits"))
+    across = meetings.join(stored.toDF("low", "asking"), "low")
+    across = across.join(stored.toDF("high", "asked"), "high").select("asking", "asked")
+    within = groups.where(F.col("n_members") > 1).select(F.struct("members", "tokens", "bits"))
+    pairs = across.unionByName(within.toDF("asking"), allowMissingColumns=True)
+    meet = partial(_meet, threshold=threshold)
+    return materialize(map_partitions(pairs, meet, "node long, other long, n_links long"))
+
+
 def _meet(batches: Batches, threshold: Fraction) -> Iterator[Columns]:
     for batch in filter(len, batches):
         meetings = zip(batch["asking"], batch["asked"])
