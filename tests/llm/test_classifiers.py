@@ -108,7 +108,8 @@ def test_odd_rows_and_labels(docs, table, name):
     train, score = CLASSIFIERS[name]
     labels = [(i, i % 2) for i in range(-3, 12)] + [(0, 1), (1, None), (None, 1), (2, 7), (99, 0)]
     given = docs(corpora.odd_rows())
-    scores = rows_of(score(given, train(given, table(labels, LABELS))), "doc_id", "score", "predicted")
+    model = train(given, table(labels, LABELS))
+    scores = rows_of(score(given, model), "doc_id", "score", "predicted")
     assert sorted(row[0] for row in scores) == list(corpora.documents_of(corpora.odd_rows()))
     assert all(0 <= value <= 1 and predicted == (value >= 0.5) for _, value, predicted in scores)
     null_text, empty_text = (next(row[1] for row in scores if row[0] == i) for i in (-3, -2))
@@ -117,7 +118,12 @@ def test_odd_rows_and_labels(docs, table, name):
 
 @pytest.mark.parametrize(
     ("name", "labels", "expected"),
-    [("quality", [], 0.5), ("toxicity", [], 0.0), ("toxicity", [(0, 0)], 0.0), ("toxicity", [(0, 1)], 1.0)],
+    [
+        ("quality", [], 0.5),
+        ("toxicity", [], 0.0),
+        ("toxicity", [(0, 0)], 0.0),
+        ("toxicity", [(0, 1)], 1.0),
+    ],
 )
 def test_too_little_to_learn_from(docs, table, name, labels, expected):
     train, score = CLASSIFIERS[name]
@@ -144,7 +150,7 @@ def test_held_out_accuracy_of_quality(spark, data_dir):
 
 def test_held_out_accuracy_of_toxicity(spark, data_dir):
     groups = "toxic = 0", "toxic = 1 AND quality = 1", "toxic = 1"
-    *shares, with_junk = held_out_accuracy(spark, data_dir, queries.toxicity_scores, "toxic", *groups)
-    assert min(shares) >= 0.95
+    shares = held_out_accuracy(spark, data_dir, queries.toxicity_scores, "toxic", *groups)
+    assert min(shares[:2]) >= 0.95
     # Some junk is labelled toxic although no insult is left in its text.
-    assert with_junk >= 0.9
+    assert shares[2] >= 0.9

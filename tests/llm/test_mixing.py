@@ -36,7 +36,7 @@ def targets_of(mix):
 
 
 @pytest.mark.parametrize("many_sources", [False, True])
-def test_what_full_sources_cannot_take_is_reshared(docs, broadcast_budget, monkeypatch, many_sources):
+def test_the_excess_of_full_sources_is_reshared(docs, broadcast_budget, monkeypatch, many_sources):
     if many_sources:
         broadcast_budget(300)
         monkeypatch.setattr(ranking, "ONE_TASK_ROWS", 2)

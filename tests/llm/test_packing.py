@@ -18,7 +18,7 @@ def unpacked(result: packing.Packing) -> Counter:
     sequences = {row.sequence_id: row for row in result.sequences(pad_id=7).collect()}
     for row in sequences.values():
         lengths = [segment.length for segment in row.segments]
-        assert [segment.offset for segment in row.segments] == np.cumsum([0, *lengths[:-1]]).tolist()
+        assert [segment.offset for segment in row.segments] == [0, *np.cumsum(lengths[:-1])]
         assert len(lengths) <= result.limits.segments and sum(lengths) <= result.limits.tokens
         assert sum(segment.loss_tokens for segment in row.segments) <= result.limits.loss_tokens
         padding = np.frombuffer(row.ids, "<u4")[sum(lengths) :]
@@ -39,7 +39,9 @@ def test_every_odd_row_comes_back_whole(docs, encode, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_GROUP", 100)
     rows = corpora.odd_rows() + [(77, "the same again", None)] * 300
     expected = Counter(
-        (doc_id, ids, (1,) * len(ids)) for doc_id, text, _ in rows for ids in [(*encode(text).ids, 0)]
+        (doc_id, ids, (1,) * len(ids))
+        for doc_id, text, _ in rows
+        for ids in [(*encode(text).ids, 0)]
     )
     assert unpacked(pack_documents(docs(rows), tokenizer_file(), end_id=0)) == expected
 

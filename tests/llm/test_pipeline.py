@@ -24,7 +24,8 @@ def write_tables(tmp_path):
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, docs, write_tables, encode):
     clean = corpora.numbered((prose(100, i) for i in range(200)), 100)
-    toxic = corpora.numbered((f"{prose(20, -i)} blockhead {prose(9, (i, i))}" for i in range(1, 41)), 400)
+    insults = (f"{prose(20, -i)} blockhead {prose(9, (i, i))}" for i in range(1, 41))
+    toxic = corpora.numbered(insults, 400)
     copies = corpora.numbered([clean[0][1].replace(" ", "")] * 60, 500)
     near = corpora.numbered((edited(clean[1][1], 1, i) for i in range(60)), 600)
     rows = corpora.odd_rows() + clean + toxic + copies + near

@@ -51,7 +51,8 @@ def test_borders_in_the_middle_of_tokens(table, encode, rule):
 
 
 def test_gaps_overlaps_and_missing_sections(table):
-    parts = [("b", 4, 9), ("a", 2, 6), None, ("no end", 1, None), ("late", 11, 99), ("early", -5, 1)]
+    parts = [("b", 4, 9), ("a", 2, 6), None, ("no end", 1, None)]
+    parts += [("late", 11, 99), ("early", -5, 1)]
     rows = [(1, "one two three", parts), (2, "one", None), (3, None, [])]
     counts = attribute_tokens(table(rows, WITH_SECTIONS), tokenizer_file(), "parts")
     assert rows_of(counts, "doc_id", "section", "name", "start", "end", "n_tokens") == [
@@ -68,8 +69,9 @@ def test_gaps_overlaps_and_missing_sections(table):
 
 @pytest.mark.parametrize("tokenizer", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_fields_of_a_record(table, tokenizer):
-    records = table([(1, "the title", None, "a longer body")], "doc_id long, a string, b string, c string")
-    counts = attribute_tokens(join_fields(records, "abc", " "), tokenizer_file(tokenizer), "sections")
+    schema = "doc_id long, a string, b string, c string"
+    joined = join_fields(table([(1, "the title", None, "a longer body")], schema), "abc", " ")
+    counts = attribute_tokens(joined, tokenizer_file(tokenizer), "sections", rule="last")
     assert rows_of(counts.dropna(), "name", "n_tokens") == [("a", 2), ("b", 0), ("c", 3)]
 
 

@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     deal_by = ["node", "parent"]
     while True:
         n_blocks = max(1, math.ceil(found["n_links"] / edges_per_block))
-        blocks = links.select("node", "parent", F.pmod(F.xxhash64(*deal_by), n_blocks).alias("block"))
+        blocks = links.withColumn("block", F.pmod(F.xxhash64(*deal_by), n_blocks))
         stars = map_groups(blocks, ["block"], _contract, "node long, parent long")
         if n_blocks == 1:
             return stars.toDF("node", "component_id")

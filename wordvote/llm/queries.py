@@ -104,9 +104,8 @@ def placed_pieces(docs: DataFrame) -> DataFrame:
     """Pack documents within `LIMITS`; one row per piece, with a checksum in place of its ids."""
     packing = pack_documents(docs, tokenizer_file(), end_id=0, limits=LIMITS)
     pieces = packing.pieces.withColumn("ids_crc32", F.crc32("ids"))
-    return pieces.join(packing.placements, "piece_id").select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "example_id"
-    )
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return pieces.join(packing.placements, "piece_id").select(*columns, "example_id")
 
 
 def _labels(spark: SparkSession, table_dir: str, column: str) -> DataFrame:

@@ -95,7 +95,8 @@ class ToxicityModel:
         """The mean over each text's words and its end."""
         ids = word_ids(texts)
         before = _previous(ids)
-        backed_off = _look_up(self.words, ids.values, self.unknown) + _look_up(self.contexts, before, 0)
+        alone = _look_up(self.words, ids.values, self.unknown)
+        backed_off = alone + _look_up(self.contexts, before, 0)
         ratios = _look_up(self.pairs, before << 32 | ids.values, backed_off)
         return ids.holding(ratios).reduce() / ids.lengths
 
@@ -126,8 +127,8 @@ def train_toxicity(
     totals = {name: F.zeroifnull(F.sum(F.when(is_word, F.col(name)))) for name in _COUNTS[2:]}
     counts, totals = measure(summed, **totals)
     kept, their_words = _strongest(counts, evidence, settings)
-    model = _smooth(kept, their_words, np.array([totals[n] for n in _COUNTS[2:]]), settings.discount)
-    return _calibrated(model, examples)
+    varieties = np.array([totals[name] for name in _COUNTS[2:]])
+    return _calibrated(_smooth(kept, their_words, varieties, settings.discount), examples)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
