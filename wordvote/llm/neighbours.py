@@ -173,11 +173,12 @@ class Block:
             rows[query], scores[query] = seen[best], products[best]
             return distance(scores[query][-1], query) if len(best) == k else math.inf
 
-        # A few queries are answered exactly, and show the others at what radius to begin.
-        probes, waiting = np.split(np.arange(len(queries)), [_N_PROBES])
-        reached = [verify(query, np.arange(len(self.ids))) for query in probes]
-        usual = np.quantile(reached, 0.8, method="lower")
-        radii = np.full(len(waiting), np.clip(usual, _SMALLEST_RADIUS, _LARGEST_RADIUS))
+        # How far off the k-th neighbours of a few queries are shows at what radius to begin.
+        waiting = np.arange(len(queries))
+        probed = np.sort(queries[:_N_PROBES] @ self.vectors.T)[:, -k - 1 :][:, 0]
+        usual = np.quantile(list(map(distance, probed, waiting)), 0.8)
+        first_radius = max(usual, _SMALLEST_RADIUS) if len(self.ids) > k else _LARGEST_RADIUS
+        radii = np.full(len(queries), first_radius)
         verified = np.zeros((len(queries), _n_words(len(self.ids))), np.uint64)
         while len(waiting):
             reaches = np.where(radii < _LARGEST_RADIUS, WINDOW * radii, np.inf).astype(np.float32)
@@ -186,7 +187,7 @@ class Block:
             bounds = np.array(list(map(verify, waiting, map(_members, fresh))))
             goes_on = (bounds > radii) & (radii < _LARGEST_RADIUS)
             waiting, radii = waiting[goes_on], np.minimum(bounds, radii * GROWTH)[goes_on]
-        return rows, scores, int(np.bitwise_count(verified).sum()) + len(probes) * len(self.ids)
+        return rows, scores, int(np.bitwise_count(verified).sum())
 
 
 def _dealt_out(vectors: DataFrame, part: str, part_size: int) -> tuple[DataFrame, int]:
