@@ -50,14 +50,14 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return ids.join_unskewed(boxed, "anti").select("row.*")
 
 
-def labelled_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """The `texts_of` those documents that have a ``label`` of 0 or 1 in ``labels``, with it.
+def one_label_per_id(labels: DataFrame) -> Lookup:
+    """The ``label`` of each ``doc_id`` that has one of 0 or 1.
 
     Other labels, null included, are no labels. A document with both labels has label 1.
     """
-    usable = labels.where(F.col("label").cast("int").isin(0, 1))
-    given = usable.groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label"))
-    return Lookup.of(given, "doc_id").join_unskewed(texts)
+    label = F.col("label").cast("int")
+    given = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
+    return Lookup.of(given, "doc_id")
 
 
 def with_first_of_equals(

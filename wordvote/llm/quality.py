@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordvote.llm.documents import labelled_texts, texts_of
+from wordvote.llm.documents import one_label_per_id, texts_of
 from wordvote.llm.words import find_words
 from wordvote.operators.checkpoints import materialize, measure
 from wordvote.ragged import Ragged, offsets_of
@@ -73,11 +73,11 @@ def train_quality(
     docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
 ) -> QualityModel:
     """Learn from the documents that ``labels`` (doc_id, label) marks as good (1) or poor (0)."""
-    labelled = labelled_texts(texts_of(docs), labels)
-    draw = F.xxhash64(F.lit(settings.seed), "doc_id")
-    chosen = labelled.select("doc_id").orderBy(draw, "doc_id").limit(settings.max_examples)
+    texts, draw = texts_of(docs), F.xxhash64(F.lit(settings.seed), "doc_id")
+    labelled = one_label_per_id(labels).join_unskewed(texts.select("doc_id"))
+    chosen = labelled.orderBy(draw, "doc_id").limit(settings.max_examples)
     sample, size = measure(
-        labelled.join(F.broadcast(chosen), "doc_id", "semi"),
+        texts.join(F.broadcast(chosen), "doc_id"),
         by_rows=F.count("*") / EXAMPLES_PER_SHARD,
         by_bytes=F.zeroifnull(F.sum(F.octet_length("text"))) / TEXT_BYTES_PER_SHARD,
     )

@@ -36,9 +36,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordvote.llm.documents import labelled_texts, texts_of, without
+from wordvote.llm.documents import one_label_per_id, texts_of, without
 from wordvote.llm.words import WHITESPACE, find_words, scramble
-from wordvote.operators.checkpoints import measure
+from wordvote.operators.checkpoints import materialize, measure
 from wordvote.ragged import Ragged, first_of_runs
 from wordvote.tasks import (
     Batches,
@@ -105,7 +105,11 @@ def train_toxicity(
     docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
 ) -> ToxicityModel:
     """Learn from all documents that ``labels`` (doc_id, label) marks as toxic (1) or not (0)."""
-    examples = labelled_texts(_readable(docs), labels)
+    given = one_label_per_id(labels)
+    examples = given.join_unskewed(_readable(docs))
+    if not given.fits:
+        # They are read three times, and the join would shuffle the corpus each time.
+        examples = materialize(examples, as_table=True)
     by_class = dict(examples.groupBy("label").agg(F.sum(F.octet_length("text") + 1)).collect())
     n_bytes = sum(by_class.values())
     odds = by_class.get(1, 1) / by_class.get(0, 1)
