@@ -107,7 +107,8 @@ def test_a_large_model_is_joined_and_never_broadcast_whole(table, broadcast_budg
     corpus = table(samples.topical_corpus(["farm", "fuel"], 2_000))
     scorer = naive_bayes(fit(corpus))
     broadcast_budget(scorer.matrix.rows.n_bytes // 4)
-    assert "SortMergeJoin" in final_plan(scorer.predict(with_terms(corpus, "doc_id")))
+    plan = final_plan(scorer.predict(with_terms(materialize(corpus), "doc_id")))
+    assert "SortMergeJoin" in plan and "split(" not in plan
 
     few = with_terms(corpus.where("doc_id < 3"), "doc_id")
     narrowed = scorer.narrowed_to(few).predict(few)

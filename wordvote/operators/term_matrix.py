@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wordvote.operators.checkpoints import materialize
 from wordvote.operators.lookup import Lookup, probe_of
 
 BLOCK_SIZE = 64
@@ -79,11 +80,12 @@ class TermMatrix:
         ``in_parts`` is for a few huge documents that each come as many rows, to be added up.
         """
         keys = [*carried_columns(documents), "block"]
-        entries = _entries(documents, self.n_slots)
         if self.rows.fits:
-            sums = self._add_up(self.rows.join(entries, "left"), keys)
+            sums = self._add_up(self.rows.join(_entries(documents, self.n_slots), "left"), keys)
         else:
-            sums = self._multiply_large(entries, probe_of(documents), keys, in_parts)
+            # That plan goes over the terms twice, and texts should be tokenized only once.
+            tokenized = documents if in_parts else materialize(documents)
+            sums = self._multiply_large(tokenized, keys, in_parts)
         return (sums if in_parts else _one_copy(sums, keys)).select(*keys, "sums", "length")
 
     def product(self, documents: DataFrame) -> DataFrame:
@@ -92,13 +94,14 @@ class TermMatrix:
         return rows.withColumn("sums", F.slice("sums", 1, self.n_slots))
 
     def _multiply_large(
-        self, entries: DataFrame, probe: DataFrame, keys: Sequence[str], in_parts: bool
+        self, documents: DataFrame, keys: Sequence[str], in_parts: bool
     ) -> DataFrame:
         """Common terms, which are most of any text, are summed where the documents lie.
 
         Only rare terms travel to their weights, and come back once per document that has them.
         """
-        split = self.rows.split(_entries(probe, self.n_slots))
+        entries = _entries(documents, self.n_slots)
+        split = self.rows.split(_entries(probe_of(documents), self.n_slots))
         common = self._add_up(split.join_hot(entries, "left"), keys)
         common = common.withColumnRenamed("sums", "weights").select(
             "*", F.lit(1.0).alias("value"), _full_mask()
