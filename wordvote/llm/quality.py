@@ -52,6 +52,7 @@ class Settings:
     max_examples: int = 20_000
     bucket_bits: int = 18
     dimensions: int = 8
+    pair_distances: tuple[int, ...] = (1, 2, 3)
     char_ngrams: tuple[int, ...] = (2, 3, 4)
     epochs: int = 3
     min_steps: int = 150
@@ -111,16 +112,18 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def features(texts: pa.Array | pa.ChunkedArray, settings: Settings) -> Ragged:
     """The buckets of each text's words, end mark, word pairs and character n-grams.
 
-    A pair is hashed as the difference of its words' hashes. So all doubled words share a bucket,
-    and stammering is recognised whichever word it repeats.
+    A pair is hashed as the difference of its words' hashes. So all pairs of a word with itself
+    share a bucket, and stammering is recognised whichever words it repeats.
     """
     words = find_words(texts, fold_case=False)
     singles = words.hashes.holding(words.hashes.values.astype(np.uint32)).ending_in(_FACTOR)
-    sizes = settings.char_ngrams
-    by_text = [
-        [singles[row], np.diff(singles[row]), *_char_ngrams(words.letters[row], sizes)]
-        for row in range(len(singles))
-    ]
+
+    def parts_of(row: int) -> list[np.ndarray]:
+        own = singles[row]
+        pairs = (own[distance:] - own[:-distance] for distance in settings.pair_distances)
+        return [own, *pairs, *_char_ngrams(words.letters[row], settings.char_ngrams)]
+
+    by_text = list(map(parts_of, range(len(singles))))
     hashes = np.concatenate([part for parts in by_text for part in parts])
     lengths = [sum(map(len, parts)) for parts in by_text]
     return Ragged(hashes >> (32 - settings.bucket_bits), offsets_of(lengths))
