@@ -24,8 +24,8 @@ from wordvote.ragged import Ragged, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker's memory of words takes at most about 100 MB, and starts afresh when it is full.
-_SLOT_BITS = 23
+# A worker's memory of words takes about 60 MB at most, and starts afresh when it is full.
+_SLOT_BITS = 22
 _MAX_WORDS = 2_000_000
 _MAX_IDS = 10_000_000
 
@@ -77,7 +77,8 @@ class Encoder:
         words = Ragged(raw.values, _word_bounds(raw))
         entries = self._entries_of(words)
         ids = self._known.take(entries)
-        return Ragged(ids.values, ids.offsets[np.searchsorted(words.offsets, raw.offsets)])
+        first_words = np.searchsorted(words.offsets, raw.offsets)
+        return Ragged(ids.values.astype(ID_TYPE), ids.offsets[first_words])
 
     def spans(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
         """Where each token of each text starts and ends, in code points.
@@ -123,7 +124,8 @@ class Encoder:
         n_words = max(n_words, _MAX_WORDS) + 1
         self._slots = np.zeros(2**_SLOT_BITS, np.int32)
         self._hashes = np.zeros(n_words, np.uint64)
-        self._known = Ragged(np.empty(max(n_ids, _MAX_IDS), ID_TYPE), np.zeros(n_words + 1, int))
+        ids = np.empty(max(n_ids, _MAX_IDS), np.min_scalar_type(len(self._token_bytes)))
+        self._known = Ragged(ids, np.zeros(n_words + 1, np.int32))
         self._n_known = 1
 
     def _encode_word(self, word: str) -> list[int]:
