@@ -64,7 +64,7 @@ def test_output_is_replaced_only_on_request_and_may_be_empty(spark, docs, tmp_pa
         Shard(pa.BufferReader(bytes(64)))
 
 
-def test_the_query_gives_places_and_checksums(spark, data_dir, encode):
+def test_the_query_gives_each_place_and_crc(spark, data_dir, encode):
     table_dir = str(data_dir / "sf0.001")
     expected = stored(queries.read_documents(spark, table_dir).collect(), encode)
     checked = [(*place, zlib.crc32(ids)) for *place, ids in expected]
