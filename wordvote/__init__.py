@@ -4,7 +4,8 @@
     predictions = classify(documents, model)  # doc_id, text -> doc_id, predicted, ...
 
 The subpackages build on each other in this order: `functions` (column expressions), `operators`
-(DataFrame to DataFrame), `sources` (files), then `jobs`, `streaming` and `plans`.
+(DataFrame to DataFrame), `sources` (files), then `jobs`, `streaming` and `plans`. `tasks` and
+`ragged` serve the few operators that run NumPy code on the executors.
 """
 
 from wordvote.operators.classification import best_class, classify, score_documents, top_classes
