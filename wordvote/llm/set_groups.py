@@ -43,6 +43,7 @@ GROUP_SIZE = 512
 
 _TOKENS_PER_MEMBER = 512
 _TOKENS_PER_TASK = 2**20
+_LINKS_PER_TASK = 2**20
 _TOKENS_AT_ONCE = 2**12
 _GROUPS = (
     "group_id long, family long, part long, cluster long, n_members long, "
@@ -166,7 +167,8 @@ def _form_groups(sets: DataFrame, n_tasks: int) -> DataFrame:
         .withColumn("group", F.xxhash64("family", "part", "cluster"))
         .withColumn("task", F.pmod("group", n_tasks))
     )
-    return materialize(map_groups(dealt, ["task"], _store_groups, _GROUPS))
+    # The groups are read several times, and at most one partition per task holds any.
+    return materialize(map_groups(dealt, ["task"], _store_groups, _GROUPS)).coalesce(n_tasks)
 
 
 def _store_groups(rows: pa.Table) -> Columns:
@@ -234,7 +236,9 @@ def _compare(groups: DataFrame, meetings: DataFrame, threshold: Fraction) -> Dat
     within = groups.where(F.col("n_members") > 1).select(F.struct("members", "tokens", "bits"))
     pairs = across.unionByName(within.toDF("asking"), allowMissingColumns=True)
     meet = partial(_meet, threshold=threshold)
-    return materialize(map_partitions(pairs, meet, "node long, other long, n_links long"))
+    links = map_partitions(pairs, meet, "node long, other long, n_links long")
+    links, found = measure(links, n_rows=F.count("*"))
+    return links.coalesce(n_parts(groups.sparkSession, found["n_rows"], _LINKS_PER_TASK))
 
 
 def _meet(batches: Batches, threshold: Fraction) -> Iterator[Columns]:
