@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordvote.llm.id_sets import IdSet
 from wordvote.operators.lookup import Lookup
 
 
@@ -45,19 +46,16 @@ def or_empty(text: str | Column) -> Column:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not in ``unwanted``."""
-    ids = Lookup.of(unwanted.select("doc_id"), "doc_id")
-    boxed = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    return ids.join_unskewed(boxed, "anti").select("row.*")
+    return IdSet.of(unwanted).outside(one_row_per_id(docs))
 
 
-def one_label_per_id(labels: DataFrame) -> Lookup:
+def one_label_per_id(labels: DataFrame) -> IdSet:
     """The ``label`` of each ``doc_id`` that has one of 0 or 1.
 
     Other labels, null included, are no labels. A document with both labels has label 1.
     """
     label = F.col("label").cast("int")
-    given = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
-    return Lookup.of(given, "doc_id")
+    return IdSet.of(labels.where(label.isin(0, 1)), label=label == 1)
 
 
 def with_first_of_equals(

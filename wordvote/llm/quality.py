@@ -75,7 +75,7 @@ def train_quality(
 ) -> QualityModel:
     """Learn from the documents that ``labels`` (doc_id, label) marks as good (1) or poor (0)."""
     texts, draw = texts_of(docs), F.xxhash64(F.lit(settings.seed), "doc_id")
-    labelled = one_label_per_id(labels).join_unskewed(texts.select("doc_id"))
+    labelled = one_label_per_id(labels).inside(texts.select("doc_id"))
     chosen = labelled.orderBy(draw, "doc_id").limit(settings.max_examples)
     sample, size = measure(
         texts.join(F.broadcast(chosen), "doc_id"),

@@ -106,7 +106,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from all documents that ``labels`` (doc_id, label) marks as toxic (1) or not (0)."""
     given = one_label_per_id(labels)
-    examples = given.join_unskewed(_readable(docs))
+    examples = given.inside(_readable(docs))
     if not given.fits:
         # They are read three times, and the join would shuffle the corpus each time.
         examples = materialize(examples, as_table=True)
