@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.llm.documents import texts_of, with_first_of_equals, without
+from wordvote.llm.id_sets import IdSet, with_notes
 from wordvote.llm.set_groups import (
     GROUP_SIZE,
     SETS,
@@ -73,13 +74,7 @@ def jaccard_join(
     described = map_portions(texts, describe, "doc_id long, size long, digest binary")
     described, corpus = measure(described, n_shingles=F.sum("size"))
     members = materialize(with_first_of_equals(described, "doc_id", ["digest"]).drop("digest"))
-    copied = members.where(F.col("n_equals") > 1).select("doc_id", "first_id", "n_equals")
-    distinct = (
-        Lookup.of(copied, "doc_id")
-        .join_unskewed(texts, "left")
-        .where(F.coalesce("first_id", "doc_id") == F.col("doc_id"))
-        .select("doc_id", "text", F.coalesce("n_equals", F.lit(1)).alias("weight"))
-    )
+    distinct = _representatives(texts, members)
     sets = materialize(_shared_shingles(distinct, corpus["n_shingles"], width, exact))
     linked = _link_variants(sets, exact, group_size, count_links)
 
@@ -106,6 +101,16 @@ def _describe(batch: pa.RecordBatch, width: int) -> Columns:
     return {"doc_id": batch["doc_id"], "size": sets.lengths, "digest": set_digests(sets)}
 
 
+def _representatives(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The first of the texts with equal sets, and as its ``weight`` how many it stands for."""
+    is_first = F.col("first_id") == F.col("doc_id")
+    firsts = IdSet.of(members.where(~is_first)).outside(texts)
+    copied = members.where(is_first & (F.col("n_equals") > 1)).select("doc_id", "n_equals")
+    return with_notes(firsts, Lookup.of(copied, "doc_id"), "left").select(
+        "doc_id", "text", F.coalesce("n_equals", F.lit(1)).alias("weight")
+    )
+
+
 def _shared_shingles(
     texts: DataFrame, n_shingles: int | None, width: int, threshold: Fraction
 ) -> DataFrame:
