@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.llm.documents import texts_of, with_first_of_equals
+from wordvote.llm.id_sets import IdSet, with_notes
 from wordvote.llm.set_groups import GROUP_SIZE, SETS, as_fraction, link_sets
 from wordvote.llm.words import Words, find_words, scramble, set_digests, shingles
 from wordvote.operators.checkpoints import materialize
@@ -63,10 +64,10 @@ def remove_repeats(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     """
     texts = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
     paragraphs = Lookup.of(_by_document(repeated_paragraphs(texts, settings)), "doc_id")
-    passages = repeated_passages(paragraphs.join_unskewed(texts, "left"), settings)
+    passages = repeated_passages(with_notes(texts, paragraphs, "left"), settings)
     both = passages.unionByName(paragraphs.frame.select("doc_id", F.inline("spans")))
     cut = map_portions(
-        Lookup.of(_by_document(both), "doc_id").join_unskewed(texts, "left"),
+        with_notes(texts, Lookup.of(_by_document(both), "doc_id"), "left"),
         _cut,
         "doc_id long, text binary, n_removed long, removed_bytes long, "
         "removed array<struct<start: long, end: long>>",
@@ -92,10 +93,12 @@ def repeated_paragraphs(texts: DataFrame, settings: Settings) -> DataFrame:
         partial(_sign_paragraphs, settings=settings, shape=shape),
         "doc_id long, first int, stop int, digest binary, bands array<long>",
     )
-    numbered = signed.withColumn("set_id", F.monotonically_increasing_id())
-    paragraphs = with_first_of_equals(materialize(numbered, as_table=True), "set_id", ["digest"])
+    signed = signed.withColumn("set_id", F.monotonically_increasing_id())
+    signed = materialize(signed, as_table=True)
+    paragraphs = with_first_of_equals(signed.drop("bands"), "set_id", ["digest"])
 
-    distinct = paragraphs.where(F.col("set_id") == F.col("first_id"))
+    copies = IdSet.of(paragraphs.where(F.col("set_id") != F.col("first_id")), "set_id")
+    distinct = copies.outside(signed)
     place = ["doc_id", "first", "stop", "set_id"]
     # Grouped by their fullest bucket, the members of a large cluster fill a few groups.
     family = F.max(F.struct("n_rows", "key"))["key"].alias("family")
@@ -107,7 +110,7 @@ def repeated_paragraphs(texts: DataFrame, settings: Settings) -> DataFrame:
         .agg(F.collect_list(F.struct("first", "stop", "set_id", "family")).alias("spans"))
     )
     sets = map_portions(
-        Lookup.of(colliding, "doc_id").join_unskewed(texts),
+        with_notes(texts, Lookup.of(colliding, "doc_id")),
         partial(_paragraph_sets, width=settings.width, shape=shape),
         SETS,
     )
@@ -129,7 +132,7 @@ def repeated_passages(texts: DataFrame, settings: Settings) -> DataFrame:
     colliding = _colliding(signed.select("doc_id", F.explode("keys").alias("key")))
     colliding = colliding.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
     runs = map_portions(
-        Lookup.of(colliding, "doc_id").join_unskewed(texts),
+        with_notes(texts, Lookup.of(colliding, "doc_id")),
         partial(_colliding_runs, length=length),
         "doc_id long, first int, key long",
     )
