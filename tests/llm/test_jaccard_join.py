@@ -73,6 +73,14 @@ def test_without_link_counts_a_cluster_costs_a_chain_of_meetings(docs, monkeypat
     assert sum(n_meetings) < 300
 
 
+def test_without_link_counts_stars_of_many_groups_stay_whole(docs):
+    texts = [edited(prose(120, i % 4), 2 * (i >= 4), i) for i in range(280)]
+    random.Random(0).shuffle(texts)
+    rows = corpora.numbered(texts)
+    joined = jaccard_join(docs(rows), group_size=6, count_links=False)
+    assert_rows(joined, [row[:3] for row in brute_force(rows)])
+
+
 def test_no_rows(docs):
     assert jaccard_join(docs([])).collect() == []
 

@@ -68,8 +68,7 @@ def link_sets(
     else:
         groups = _form_groups(crowded.join(sets), n_tasks)
         chained = _compare(groups, _chains(groups), threshold)
-        clusters = Lookup.of(connected_components(chained).toDF("set_id", "cluster"), "set_id")
-        sets = clusters.join_unskewed(sets, "left")
+        sets = _clusters(chained).join_unskewed(sets, "left")
         sets = sets.withColumn("family", F.coalesce("cluster", "family"))
         groups = _form_groups(_crowded_families(sets, group_size).join(sets, "left"), n_tasks)
         links = _compare(groups, _across_clusters(groups), threshold).unionByName(chained)
@@ -219,6 +218,16 @@ def _chains(groups: DataFrame) -> DataFrame:
     return these.join(those, ["family", "part"]).select("low", "high").unionByName(firsts)
 
 
+def _clusters(links: DataFrame) -> Lookup:
+    """The ``cluster`` of every linked set, including the smallest one, after which it is named.
+
+    Left out, that set could lend its id to a group outside, which would then pass for the cluster.
+    """
+    both = F.explode(F.array("node", "component_id"))
+    members = connected_components(links).select(both, "component_id").distinct()
+    return Lookup.of(members.toDF("set_id", "cluster"), "set_id")
+
+
 def _across_clusters(groups: DataFrame) -> DataFrame:
     """Like `_sharing_a_key`, where all the groups of a cluster act as one."""
     units = groups.withColumn("unit", F.coalesce("cluster", "group_id"))
