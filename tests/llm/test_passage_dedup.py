@@ -82,6 +82,17 @@ def test_small_groups_and_broadcasts_change_nothing(docs, broadcast_budget):
     assert_rows(result.select("doc_id", "text"), brute_force(planted(), settings))
 
 
+def test_variants_that_resemble_only_a_later_hub_are_all_removed(docs):
+    hubs = [prose(49, ("hub", i)).split(" ") for i in range(6)]
+    variants = [[*hub[:at], f"edit{at}", *hub[at + 1 :]] for hub in hubs for at in range(4, 45)]
+    random.Random(0).shuffle(variants)
+    rows = corpora.numbered(map(" ".join, variants + hubs))
+    expected = brute_force(rows)
+    assert sum(bool(text) for _, text in expected) == len(hubs)
+    result = remove_repeats(docs(rows), Settings(group_size=4))
+    assert_rows(result.select("doc_id", "text"), expected)
+
+
 def test_no_rows(docs):
     assert remove_repeats(docs([])).collect() == []
 
