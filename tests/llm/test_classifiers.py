@@ -73,6 +73,25 @@ def test_words_and_phrases_are_caught_and_copies_taint_nothing(docs, table, monk
     assert_rows(scores.select("doc_id", "predicted"), enumerate(truth))
 
 
+def test_words_and_pairs_that_were_seen_once_carry_signal(docs, table):
+    known = [f"{prose(60, i // 2)} red fox" for i in range(20)]
+    known += ["so dear so fox so red so", "so oaf so fox red so so"]
+    given = docs(corpora.numbered([*known, "oaf", "dear", "fox red", "fox fox"]))
+    model = train_toxicity(given, table([(i, i % 2) for i in range(22)], LABELS))
+    ratios = dict(rows_of(score_toxicity(given, model), "doc_id", "log_ratio"))
+    toxic_word, ordinary_word, toxic_pair, unseen_pair = (ratios[i] for i in range(22, 26))
+    assert toxic_word > 0 > ordinary_word
+    assert toxic_pair > max(unseen_pair, 0)
+
+
+def test_an_insult_that_always_follows_the_same_words_is_caught(docs, table):
+    insults = ["you are kind you are", "you are vermin you are", "you are", "you are"]
+    given = docs(corpora.numbered(with_insults(i, insults[i % 4]) for i in range(300)))
+    truth = [(i, int(i % 4 == 1)) for i in range(300)]
+    scores = score_toxicity(given, train_toxicity(given, table(truth[:200], LABELS)))
+    assert_rows(scores.select("doc_id", "predicted"), truth)
+
+
 def test_the_toxicity_model_keeps_its_bound(docs, table):
     given = docs(corpora.numbered(with_insults(i, ["so", "blockhead"][i % 2]) for i in range(80)))
     labels = table([(i, i % 2) for i in range(80)], LABELS)

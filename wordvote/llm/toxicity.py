@@ -1,20 +1,21 @@
 """Toxicity as the ratio of two Kneser-Ney language models, one per class.
 
-Both are interpolated bigram models, counted over all labelled documents, and both end in the same
-backoff distribution. With D the discount, n the occurrences and N(w) the number of different words
-that were seen before w::
+Both are interpolated bigram models of all words and pairs in the labelled documents, and both back
+off to the same counts. With D the discount, n the occurrences, N(w) the number of different words
+that were seen before w, and t the trust in an expression's class counts::
 
-    P(w | v, class) = max(n(v w) - D, 0) / n(v)     + what is left * P(w | class)
-    P(w | class)    = max(N(w) - D, 0) / sum of N   + what is left * P(w)
+    P(w | v, class) = t * max(n(v w) - D, 0) / n(v)     + what is left * Q(w | v, class)
+    Q(w | v, class) = P(w | v)                          + what is left * P(w | class)
+    P(w | class)    = t * max(N(w) - D, 0) / sum of N   + what is left * P(w)
 
-The shared P(w) is made of the counts that the classes passed down. A class keeps its own count of a
-word or pair only given evidence that the classes differ in it, and otherwise passes all of it down.
-Rare and neutral expressions are thus equally likely in both classes, and their noise cannot drown
-a few insults. The evidence has to show in the variety of an expression's contexts too, so copies
-of one toxic document do not taint its harmless words.
+The shared P(w | v) and P(w) are made of the counts that the classes passed down. Trust is never 0,
+and grows to 1 with the evidence that the classes differ in the expression. So rare expressions
+count, but their noise cannot drown a few insults. The evidence has to show in the variety of an
+expression's contexts too, so copies of one toxic document hardly taint its harmless words.
 
 The log-likelihood ratio per word is turned into a probability by a logistic curve, which is fitted
-to the training documents. Scoring is one pass without a shuffle.
+to the training documents. The model is a table. Its most frequent expressions are sent to the
+executors, and the others are looked up by a join, which gives the same scores.
 
 Words are lower-cased, split at ASCII white space and punctuation, and known by 32-bit hashes. Odd
 rows are treated as `wordvote.llm.documents` says. An empty text is scored by its end alone. Without
@@ -23,6 +24,7 @@ examples of both classes, every document gets the share of toxic ones, or 0 if t
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -33,12 +35,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.llm.documents import one_label_per_id, texts_of, without
 from wordvote.llm.words import WHITESPACE, find_words, scramble
-from wordvote.operators.checkpoints import materialize, measure
+from wordvote.operators.checkpoints import materialize, measure, releasing_shuffles
+from wordvote.operators.lookup import Lookup, probe_of
 from wordvote.ragged import Ragged, first_of_runs
 from wordvote.tasks import (
     Batches,
@@ -51,23 +54,29 @@ from wordvote.tasks import (
 )
 
 TEXT_BYTES_PER_BUCKET = 2**23
+# A large model is joined a slice at a time, which saves disk and costs a pass over the texts each.
+EXPRESSIONS_PER_SLICE = 2**20
+MAX_SLICES = 4
 
 # An expression is a pair of word ids in one number. A single word has ANY_WORD before it.
 BOUNDARY, ANY_WORD = 0, 1
 
-# For the ordinary and the toxic class: occurrences, and the different words seen before.
+# For the ordinary and the toxic class: occurrences, and the different contexts they were seen in.
+_CLASSES = (0, 1)
 _COUNTS = ["n_0", "n_1", "variety_0", "variety_1"]
-_EXPRESSIONS = "expression long, " + ", ".join(f"{name} long" for name in _COUNTS)
+# Sums of multiples of these steps are exact, and so do not depend on the order of the rows.
+_TRUST_STEP = 2.0**-16
+_WEIGHT_STEP = 2.0**-40
 _RATIO_STEPS_PER_NAT = 2000
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How the models are smoothed and pruned.
+    """How the models are smoothed and sent.
 
-    A class keeps its own count of an expression if there are ``min_evidence`` nats of evidence that
-    one class uses it more than ``min_lift`` times as often as the other. ``max_expressions`` bounds
-    the model that executors are sent; beyond it, those with the least evidence are passed down.
+    An expression's class counts are wholly trusted if there are ``min_evidence`` nats of evidence
+    that one class uses it more than ``min_lift`` times as often as the other. Each missing nat
+    divides the trust by e. ``max_expressions`` bounds what executors are sent and changes no score.
     """
 
     discount: float = 0.75
@@ -78,28 +87,20 @@ class Settings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logarithms of toxic over ordinary probability, and the curve that makes them a score.
+    """A weight for every word and pair that was seen, and the curve that makes them a score.
 
-    A pair that is not in ``pairs`` has that of its second word in ``words``, or else ``unknown``,
-    plus that of the backoff weights of its first word in ``contexts``.
+    A text's logarithm of toxic over ordinary probability is the sum of the weights of its words and
+    pairs, plus ``unknown`` for each word. The frequent ones are in ``pairs`` and ``words``, and all
+    others in the tables ``rest`` (expression, weight), dealt out modulo the number of tables.
     """
 
     pairs: pd.Series
     words: pd.Series
-    contexts: pd.Series
+    rest: list[DataFrame]
     unknown: float
     slope: float = 1.0
     intercept: float = 0.0
 
-    def log_ratios(self, texts: pa.Array) -> np.ndarray:
-        """The mean over each text's words and its end."""
-        ids = word_ids(texts)
-        before = _previous(ids)
-        alone = _look_up(self.words, ids.values, self.unknown)
-        backed_off = alone + _look_up(self.contexts, before, 0)
-        ratios = _look_up(self.pairs, before << 32 | ids.values, backed_off)
-        return ids.holding(ratios).reduce() / ids.lengths
-
 
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
@@ -108,12 +109,12 @@ def train_toxicity(
     given = one_label_per_id(labels)
     examples = given.inside(_readable(docs))
     if not given.fits:
-        # They are read three times, and the join would shuffle the corpus each time.
+        # They are read several times, and the join would shuffle the corpus each time.
         examples = materialize(examples, as_table=True)
     by_class = dict(examples.groupBy("label").agg(F.sum(F.octet_length("text") + 1)).collect())
     n_bytes = sum(by_class.values())
     odds = by_class.get(1, 1) / by_class.get(0, 1)
-    evidence = partial(_evidence, odds=odds, min_lift=settings.min_lift)
+    trust = partial(_trust, odds=odds, settings=settings)
 
     n_buckets = n_parts(docs.sparkSession, n_bytes, TEXT_BYTES_PER_BUCKET)
     triples = map_portions(
@@ -121,24 +122,19 @@ def train_toxicity(
         partial(_count_triples, n_buckets=n_buckets),
         "bucket long, pairs binary, tags binary, counts binary",
     )
-    count_pairs = partial(_count_pairs, evidence=evidence, min_evidence=settings.min_evidence)
-    summed = (
-        map_groups(triples, ["bucket"], count_pairs, _EXPRESSIONS)
-        .groupBy("expression")
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-    )
-    is_word = F.shiftright("expression", 32) == ANY_WORD
-    totals = {name: F.zeroifnull(F.sum(F.when(is_word, F.col(name)))) for name in _COUNTS[2:]}
-    counts, totals = measure(summed, **totals)
-    kept, their_words = _strongest(counts, evidence, settings)
-    varieties = np.array([totals[name] for name in _COUNTS[2:]])
-    return _calibrated(_smooth(kept, their_words, varieties, settings.discount), examples)
+    count_pairs = partial(_count_pairs, trust=trust)
+    schema = "expression long, n_0 long, n_1 long, trust double"
+    with releasing_shuffles(docs.sparkSession):
+        pairs = materialize(map_groups(triples, ["bucket"], count_pairs, schema), as_table=True)
+        weights, unknown = _smooth(pairs, trust, settings.discount)
+        model = _split(weights, unknown, settings.max_expressions)
+    return _calibrated(model, examples)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per document: doc_id, score from 0 to 1, predicted (1 from 0.5 on) and log_ratio."""
     score = 1 / (1 + F.exp(-(F.col("log_ratio") * model.slope + model.intercept)))
-    return _with_log_ratio(_readable(docs), model, "doc_id").select(
+    return _with_log_ratio(_readable(docs), model).select(
         "doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "log_ratio"
     )
 
@@ -165,48 +161,55 @@ def _previous(ids: Ragged) -> np.ndarray:
     return shifted
 
 
-def _look_up(table: pd.Series, keys: np.ndarray, default: np.ndarray | float) -> np.ndarray:
-    places = table.index.get_indexer(keys)
-    found = np.flatnonzero(places >= 0)
-    values = np.full(len(keys), default, float)
-    values[found] = table.to_numpy()[places[found]]
-    return values
-
-
 def _count_triples(batch: pa.RecordBatch, n_buckets: int) -> Columns:
-    """Count pairs by a tag, which is 15 bits of the word before them and the class."""
+    """Count pairs by a tag of two halves, each of 15 bits and the class.
+
+    The upper is from the MinHash of their text, which near copies share, and the lower from the
+    word before them.
+    """
     ids = word_ids(batch["text"])
     before = ids.holding(_previous(ids))
-    pairs = before.values << 32 | ids.values
-    classes = np.repeat(batch["label"].to_numpy(), ids.lengths)
-    tags = (_previous(before) << 1 | classes).astype(np.uint16)
-
+    pairs, earlier = before.values << 32 | ids.values, _previous(before).view(np.uint64)
     spread = scramble(pairs.view(np.uint64))
-    order = np.argsort(spread >> 16 << 16 | tags)
+    texts = np.repeat(ids.holding(scramble(spread + earlier)).reduce(np.minimum), ids.lengths)
+    classes = np.repeat(batch["label"].to_numpy().astype(np.uint64), ids.lengths)
+    upper, lower = ((half << 1 | classes) & 0xFFFF for half in (texts, earlier))
+    tags = (upper << 16 | lower).astype(np.uint32)
+
+    order = np.argsort(spread >> 32 << 32 | tags)
     runs = np.flatnonzero(first_of_runs(pairs[order], tags[order]))
     counts, first = np.diff(runs, append=len(order)).astype(np.uint32), order[runs]
     buckets = (spread[first] >> 32) * np.uint64(n_buckets) >> 32
     return parcels("bucket", buckets, pairs=pairs[first], tags=tags[first], counts=counts)
 
 
-def _count_pairs(bucket: pa.Table, evidence: partial, min_evidence: float) -> Columns:
-    """The full counts of a bucket's telling pairs, and what all its pairs add to their words."""
+def _count_pairs(bucket: pa.Table, trust: partial) -> Columns:
+    """The class counts of all pairs in a bucket, and the trust in them.
+
+    A pair's variety is that of the words before it or of the texts it is in, whichever is greater.
+    Texts are counted by the inverse Simpson index, so a crowd of near copies stays close to one.
+    """
     pairs = Ragged.from_binary(bucket["pairs"], np.int64).values
-    tags = Ragged.from_binary(bucket["tags"], np.uint16).values
+    tags = Ragged.from_binary(bucket["tags"], np.uint32).values
     occurrences = Ragged.from_binary(bucket["counts"], np.uint32).values
     numbers, pairs = pd.factorize(pairs)
-    triples = np.sort(numbers << 16 | tags)
-    triples = triples[first_of_runs(triples)]
-    n = np.bincount(numbers << 1 | tags & 1, occurrences, 2 * len(pairs)).astype(np.int64)
-    variety = np.bincount(triples >> 16 << 1 | triples & 1, minlength=2 * len(pairs))
-    counts = np.stack([n[::2], n[1::2], variety[::2], variety[1::2]])
 
-    numbers, words = pd.factorize(pairs & 0xFFFFFFFF)
-    by_word = np.stack([np.bincount(numbers, row) for row in (*counts[:2], *(counts[:2] > 0))])
-    telling = evidence(counts) >= min_evidence
-    columns = np.hstack([counts[:, telling], by_word.astype(np.int64)])
-    expressions = np.append(pairs[telling], ANY_WORD << 32 | words)
-    return {"expression": expressions, **dict(zip(_COUNTS, columns))}
+    def by_class(keys: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(keys >> 16 << 1 | keys & 1, values, 2 * len(pairs)).reshape(-1, 2).T
+
+    places, in_texts = pd.factorize(numbers << 16 | tags >> 16)
+    per_text = np.bincount(places, occurrences)
+    n = by_class(in_texts, per_text)
+    n_texts = np.rint(n**2 / np.maximum(by_class(in_texts, per_text**2), 1))
+    variety = np.maximum(by_class(pd.unique(numbers << 16 | tags & 0xFFFF)), n_texts)
+    n_0, n_1 = n.astype(np.int64)
+    return {"expression": pairs, "n_0": n_0, "n_1": n_1, "trust": trust(np.vstack([n, variety]))}
+
+
+def _trust(counts: np.ndarray, odds: float, settings: Settings) -> np.ndarray:
+    """The share of each expression's discounted counts that the classes keep for themselves."""
+    missing = np.maximum(settings.min_evidence - _evidence(counts, odds, settings.min_lift), 0)
+    return np.ceil(np.exp(-missing) / _TRUST_STEP) * _TRUST_STEP
 
 
 def _evidence(counts: np.ndarray, odds: float, min_lift: float) -> np.ndarray:
@@ -231,74 +234,152 @@ def _evidence(counts: np.ndarray, odds: float, min_lift: float) -> np.ndarray:
     )
 
 
-def _strongest(
-    counts: DataFrame, evidence: partial, settings: Settings
-) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """The counts of the expressions that the classes keep, and those of all words within them."""
+def _smooth(pairs: DataFrame, trust: partial, discount: float) -> tuple[DataFrame, float]:
+    """Every expression with its ``weight`` and occurrences ``n``, and an unknown word's log ratio.
 
-    def weigh(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            weights = evidence(np.stack([batch[name].to_numpy() for name in _COUNTS]))
-            telling = weights >= settings.min_evidence
-            yield {"expression": batch["expression"].filter(telling), "evidence": weights[telling]}
-
-    ranked = map_partitions(counts, weigh, "expression long, evidence double")
-    kept = ranked.orderBy(F.desc("evidence"), "expression").limit(settings.max_expressions)
-    halves = F.shiftrightunsigned("expression", 32), F.col("expression").bitwiseAND(0xFFFFFFFF)
-    parts = F.array("expression", *(half + (ANY_WORD << 32) for half in halves))
-    needed = kept.select(F.posexplode(parts).alias("part", "expression")).groupBy("expression")
-    needed = needed.agg((F.min("part") == 0).alias("kept"))
-    found = counts.join(F.broadcast(needed), "expression").toArrow().to_pandas()
-    found = found.sort_values("expression")
-    is_word = found["expression"].to_numpy() >> 32 == ANY_WORD
-    words = found[is_word].set_index(found["expression"].to_numpy()[is_word] & 0xFFFFFFFF)
-    return found[~is_word].set_index("expression"), words
-
-
-def _smooth(
-    pairs: pd.DataFrame, words: pd.DataFrame, totals: np.ndarray, discount: float
-) -> ToxicityModel:
-    """Turn counts into the two models' probabilities; arrays have one column per class."""
-    variety = words[_COUNTS[2:]].to_numpy(float)
-    retained = np.maximum(variety - discount, 0) * words[["kept"]].to_numpy(float)
-    own = retained / np.maximum(totals, 1)
-    word_backoff = 1 - own.sum(axis=0)
-    # One count is set aside for unknown words.
-    shared = (variety - retained).sum(axis=1, keepdims=True) / (totals.sum() - retained.sum() + 1)
-    alone = own + word_backoff * shared
-
-    first = words.index.get_indexer(pairs.index.to_numpy() >> 32 & 0xFFFFFFFF)
-    second = words.index.get_indexer(pairs.index.to_numpy() & 0xFFFFFFFF)
-    # Every word is followed by another or by the boundary, so it opens as many pairs as it closes.
-    n_first = np.maximum(words[_COUNTS[:2]].to_numpy(float)[first], 1)
-    own = np.maximum(pairs[_COUNTS[:2]].to_numpy(float) - discount, 0) / n_first
-    pair_backoff = np.ones_like(alone)
-    np.subtract.at(pair_backoff, first, own)
-    together = own + pair_backoff[first] * alone[second]
-
-    def log_ratio(chances: np.ndarray) -> np.ndarray:
-        return np.log(chances[..., 1] / chances[..., 0])
-
-    return ToxicityModel(
-        pairs=pd.Series(log_ratio(together), pairs.index),
-        words=pd.Series(log_ratio(alone), words.index),
-        contexts=pd.Series(log_ratio(pair_backoff), words.index),
-        unknown=float(log_ratio(word_backoff)),
+    A word's weight covers backing off both to it and from it, since a text opens as many pairs with
+    it as it closes. A pair's weight is what its own counts add to that.
+    """
+    discounted = [F.greatest(F.col(f"n_{c}") - discount, F.lit(0.0)) for c in _CLASSES]
+    shares = {f"kept_{c}": discounted[c] * F.col("trust") for c in _CLASSES}
+    shares["passed"] = sum(discounted) * (1 - F.col("trust"))
+    pairs = pairs.select(
+        F.shiftrightunsigned("expression", 32).alias("first"),
+        F.col("expression").bitwiseAND(0xFFFFFFFF).alias("second"),
+        *pairs.columns[1:],
     )
+    words, unknown = _smooth_words(pairs.withColumns(shares), trust, discount)
+
+    firsts = words.select(F.col("word").alias("first"), "free_0", "free_1", "discounts")
+    seconds = words.select(F.col("word").alias("second"), "alone_0", "alone_1")
+    probe = probe_of(pairs)
+    for half, key in ((firsts, "first"), (seconds, "second")):
+        pairs = Lookup.of(half, key, as_table=True).join(pairs, probe=probe)
+
+    def backed_off(c: int) -> Column:
+        return F.log(f"alone_{c}") + F.zeroifnull(F.log(F.try_divide(f"free_{c}", f"n_{c}")))
 
+    def gain(c: int) -> Column:
+        own = F.zeroifnull(F.try_divide(f"kept_{c}", f"free_{c}"))
+        counted = own * (F.col("free_0") + F.col("free_1")) + F.col("passed")
+        return F.log1p(counted / F.col("discounts") / F.col(f"alone_{c}"))
 
-def _with_log_ratio(texts: DataFrame, model: ToxicityModel, key: str) -> DataFrame:
-    def score(batch: pa.RecordBatch, sent: Broadcast) -> Columns:
-        return {key: batch[key], "log_ratio": sent.value.log_ratios(batch["text"])}
+    def weighted(rows: DataFrame, first: Column, second: str, weight: Column) -> DataFrame:
+        return rows.select(
+            F.shiftleft(first.cast("long"), 32).bitwiseOR(F.col(second)).alias("expression"),
+            (F.rint(weight / _WEIGHT_STEP) * _WEIGHT_STEP).alias("weight"),
+            (F.col("n_0") + F.col("n_1")).alias("n"),
+        )
 
-    task = partial(score, sent=texts.sparkSession.sparkContext.broadcast(model))
-    return map_portions(texts.select(key, "text"), task, f"{key} long, log_ratio double")
+    of_words = weighted(words, F.lit(ANY_WORD), "word", backed_off(1) - backed_off(0) - unknown)
+    of_pairs = weighted(pairs.withColumns(shares), F.col("first"), "second", gain(1) - gain(0))
+    return of_words.unionByName(of_pairs), unknown
+
+
+def _smooth_words(pairs: DataFrame, trust: partial, discount: float) -> tuple[DataFrame, float]:
+    """One row per ``word``, and an unknown word's log ratio.
+
+    Per class, ``alone`` is the word's probability, and ``free`` the count that the pairs it opens
+    do not keep. Of both free counts, ``discounts`` are left once the shared pairs have had theirs.
+    """
+    closing = {f"n_{c}": F.col(f"n_{c}") for c in _CLASSES}
+    closing |= {f"variety_{c}": (F.col(f"n_{c}") > 0).cast("long") for c in _CLASSES}
+    opening = ["kept_0", "kept_1", "passed"]
+    halves = pairs.select("*", F.posexplode(F.array("first", "second")).alias("closes", "word"))
+    counts = halves.groupBy("word").agg(
+        *(F.sum(value * F.col("closes")).alias(name) for name, value in closing.items()),
+        *(F.sum(F.col(name) * (1 - F.col("closes"))).alias(name) for name in opening),
+    )
+
+    def weigh(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            trusted = trust(np.stack([batch[name].to_numpy() for name in _COUNTS]))
+            yield dict(zip(batch.column_names, batch.columns), trust=trusted)
+
+    variety = [F.col(f"variety_{c}") for c in _CLASSES]
+    retained = [F.greatest(each - discount, F.lit(0.0)) * F.col("trust") for each in variety]
+    words, sums = measure(
+        map_partitions(counts, weigh, f"{counts.schema.toDDL()}, trust double"),
+        as_table=True,
+        **{f"variety_{c}": F.zeroifnull(F.sum(variety[c])) for c in _CLASSES},
+        **{f"retained_{c}": F.zeroifnull(F.sum(retained[c])) for c in _CLASSES},
+    )
+    totals = [max(sums[f"variety_{c}"], 1) for c in _CLASSES]
+    backoff = [1 - sums[f"retained_{c}"] / totals[c] for c in _CLASSES]
+    # One count is set aside for unknown words.
+    n_shared = sum(sums[f"variety_{c}"] - sums[f"retained_{c}"] for c in _CLASSES) + 1
+    shared = (sum(variety) - sum(retained)) / n_shared
+    free = [F.col(f"n_{c}") - F.col(f"kept_{c}") for c in _CLASSES]
+    words = words.withColumns(
+        {f"alone_{c}": retained[c] / totals[c] + backoff[c] * shared for c in _CLASSES}
+        | {f"free_{c}": free[c] for c in _CLASSES}
+        | {"discounts": sum(free) - F.col("passed")}
+    )
+    return words, float(np.log(backoff[1] / backoff[0]))
+
+
+def _split(weights: DataFrame, unknown: float, max_expressions: int) -> ToxicityModel:
+    """Fetch the expressions above the lowest number of occurrences that keeps them few enough."""
+    weights = materialize(weights, as_table=True)
+    histogram = sorted(weights.groupBy("n").count().collect(), reverse=True)
+    occurrences, n_expressions = np.array(histogram, np.int64).reshape(-1, 2).T
+    too_rare = int(occurrences[np.cumsum(n_expressions) > max_expressions].max(initial=0))
+    frequent = weights.where(F.col("n") > too_rare).drop("n").toArrow()
+    sent = pd.Series(frequent["weight"].to_numpy(), frequent["expression"].to_numpy())
+    is_word = sent.index.to_numpy() >> 32 == ANY_WORD
+    rare, n_rare = weights.where(F.col("n") <= too_rare).drop("n"), n_expressions.sum() - len(sent)
+    n_slices = min(math.ceil(n_rare / EXPRESSIONS_PER_SLICE), MAX_SLICES)
+    rest = [rare.where(F.pmod("expression", n_slices) == number) for number in range(n_slices)]
+    return ToxicityModel(sent[~is_word], sent[is_word], rest, unknown)
+
+
+def _with_log_ratio(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """In place of each document's ``text``, the mean ``log_ratio`` over its words and its end."""
+    sent = texts.sparkSession.sparkContext.broadcast(pd.concat([model.pairs, model.words]))
+    others = texts.drop("text")
+    schema = f"{others.schema.toDDL()}, n_words long, total double"
+    sums = map_portions(texts, partial(_add_sent_weights, sent=sent), schema)
+    for number, weights in enumerate(model.rest):
+        find = partial(_not_sent, sent=sent, number=number, n_slices=len(model.rest))
+        wanted = map_portions(texts, find, "doc_id long, expression long")
+        found = wanted.join(weights.hint("merge"), "expression").groupBy("doc_id")
+        with releasing_shuffles(texts.sparkSession):
+            more = materialize(found.agg(F.sum("weight").alias("more")), as_table=True)
+        total = F.col("total") + F.zeroifnull("more")
+        sums = sums.join(more, "doc_id", "left").withColumn("total", total).drop("more")
+    log_ratio = F.col("total") / F.col("n_words") + model.unknown
+    return sums.select(*others.columns, log_ratio.alias("log_ratio"))
+
+
+def _expressions(texts: pa.Array) -> Ragged:
+    """Two for each word of a text and for its end: the pair that it closes, and itself."""
+    ids = word_ids(texts)
+    both = np.column_stack([_previous(ids) << 32 | ids.values, ANY_WORD << 32 | ids.values])
+    return Ragged(both.ravel(), 2 * ids.offsets)
+
+
+def _add_sent_weights(batch: pa.RecordBatch, sent: Broadcast) -> Columns:
+    expressions = _expressions(batch["text"])
+    places = expressions.holding(sent.value.index.get_indexer(expressions.values))
+    found = places.where(places.values >= 0)
+    return {name: batch[name] for name in batch.column_names if name != "text"} | {
+        "n_words": expressions.lengths // 2,
+        "total": found.holding(sent.value.to_numpy()[found.values]).reduce(),
+    }
+
+
+def _not_sent(batch: pa.RecordBatch, sent: Broadcast, number: int, n_slices: int) -> Columns:
+    """The expressions of each document that have to be looked up in one slice of the model."""
+    wanted = _expressions(batch["text"])
+    wanted = wanted.where(wanted.values % n_slices == number)
+    wanted = wanted.where(sent.value.index.get_indexer(wanted.values) < 0)
+    return {"doc_id": batch["doc_id"].take(wanted.rows), "expression": wanted.values}
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Fit the logistic curve by Newton's method, to a histogram of the examples' ratios."""
     step = F.round(F.asinh("log_ratio") * _RATIO_STEPS_PER_NAT).alias("step")
-    histogram = _with_log_ratio(examples, model, "label").groupBy(step, "label").count()
+    histogram = _with_log_ratio(examples, model).groupBy(step, "label").count()
     steps, labels, counts = np.array(sorted(histogram.collect()), float).reshape(-1, 3).T
     share = (labels @ counts) / max(counts.sum(), 1)
     if share in (0, 1):

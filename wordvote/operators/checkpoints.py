@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wordvote.session import scratch_folder, shared_folder, side_by_side
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(frame: DataFrame, as_table: bool = False) -> DataFrame:
     """Compute a frame once into the shared checkpoint folder, cutting its lineage.
@@ -38,3 +42,14 @@ def measure(
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return materialize(frame.observe(observation, *named), as_table), observation.get
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each action's shuffle files when it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
