@@ -100,6 +100,17 @@ def test_the_toxicity_model_keeps_its_bound(docs, table):
     assert_rows(score_toxicity(given, model).select("doc_id", "predicted"), labels.collect())
 
 
+def test_the_bound_and_small_broadcasts_change_no_score(docs, table, broadcast_budget, monkeypatch):
+    given = docs(corpora.numbered(with_insults(i, ["so", "blockhead"][i % 2]) for i in range(80)))
+    labels = table([(i, i % 2) for i in range(60)], LABELS)
+    expected = rows_of(score_toxicity(given, train_toxicity(given, labels)))
+    broadcast_budget(5000)
+    monkeypatch.setattr(toxicity, "EXPRESSIONS_PER_SLICE", 3000)
+    model = train_toxicity(given, labels, toxicity.Settings(max_expressions=5))
+    assert len(model.pairs) + len(model.words) <= 5 and len(model.rest) == 3
+    assert rows_of(score_toxicity(given, model)) == expected
+
+
 def test_quality_is_learned_from_parts_of_words_in_several_shards(docs, table, monkeypatch):
     monkeypatch.setattr(quality, "EXAMPLES_PER_SHARD", 100)
     rng = random.Random(0)
