@@ -72,6 +72,11 @@ class Ragged:
         lengths = self.offsets[1:][rows] - starts
         return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
 
+    def starting_with(self, value: int) -> Ragged:
+        """Each row with one more value at its start."""
+        longer = np.insert(self.values, self.offsets[:-1], value)
+        return Ragged(longer, self.offsets + np.arange(len(self.offsets)))
+
     def ending_in(self, value: int) -> Ragged:
         """Each row with one more value at its end."""
         longer = np.insert(self.values, self.offsets[1:], value)

@@ -49,10 +49,14 @@ def map_partitions(
 
 
 def map_portions(
-    frame: DataFrame, task: Callable[[pa.RecordBatch], Columns], schema: str, by: str = "text"
+    frame: DataFrame,
+    task: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    by: str = "text",
+    n_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
-    """Apply ``task`` to whole rows, about `PORTION_BYTES` of the column ``by`` at a time."""
-    return map_partitions(frame, lambda batches: map(task, portions(batches, by)), schema)
+    """Apply ``task`` to whole rows, about ``n_bytes`` of the column ``by`` at a time."""
+    return map_partitions(frame, lambda batches: map(task, portions(batches, by, n_bytes)), schema)
 
 
 def map_groups(
@@ -63,6 +67,18 @@ def map_groups(
     return frame.groupBy(*keys).applyInArrow(lambda rows: as_table(task(rows)), schema)
 
 
+def fold_groups(
+    frame: DataFrame, keys: Sequence[str], task: Callable[[Batches], Columns], schema: str
+) -> DataFrame:
+    """Like `map_groups` for a task that takes its group batch by batch, so any size will do."""
+    as_table = _table_maker(frame.sparkSession, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from as_table(task(batches)).to_batches()
+
+    return frame.groupBy(*keys).applyInArrow(run, schema)
+
+
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,
@@ -95,6 +111,11 @@ def parcels(key: str, keys: np.ndarray, /, **columns: np.ndarray) -> dict[str, A
     return {key: keys[offsets[:-1]], **packed}
 
 
+def order_of(numbers: np.ndarray) -> np.ndarray:
+    """The stable order of numbers that are not negative; in linear time if they fit 16 bits."""
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), stable=True)
+
+
 def n_parts(spark: SparkSession, total: int | None, per_part: int) -> int:
     """How many parts keep each within ``per_part``; up to 16 times more if cores would idle."""
     needed = (total or 1) / per_part
