@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 import re
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Iterable
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -48,54 +49,32 @@ def encodable(text: str | Column) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
-@lru_cache(maxsize=1)
+def count_ids(path: str) -> int:
+    """One more than the greatest id of a tokenizer file."""
+    return max(Tokenizer.from_file(path).get_vocab().values()) + 1
+
+
+@lru_cache(maxsize=2)
 def load_encoder(path: str) -> Encoder:
     """This worker's encoder for a tokenizer file, which every executor must be able to open."""
     return Encoder(path)
 
 
-class Encoder:
-    """Encodes batches of `encodable` texts."""
+class KnownWords:
+    """Encodes texts word by word, and passes only the words it has not met to ``encode_words``."""
 
-    def __init__(self, path: str):
-        # Spark gives each task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = True
-        self._merge = self._tokenizer.model.tokenize
-        self._by_word = _keeps_words_apart(self._tokenizer)
+    def __init__(self, encode_words: Callable[[Iterable[str]], Iterable[list[int]]], n_ids: int):
+        self._encode_words, self._id_type = encode_words, np.min_scalar_type(n_ids)
         self._forget(0, 0)
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text."""
-        if not self._by_word:
-            found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            return Ragged.of([encoding.ids for encoding in found], ID_TYPE)
-        raw = Ragged.from_binary(texts)
+    def encode(self, raw: Ragged) -> Ragged:
+        """The ids of each row of UTF-8 bytes."""
         words = Ragged(raw.values, _word_bounds(raw))
         entries = self._entries_of(words)
         ids = self._known.take(entries)
         first_words = np.searchsorted(words.offsets, raw.offsets)
         return Ragged(ids.values.astype(ID_TYPE), ids.offsets[first_words])
 
-    def spans(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
-        """Where each token of each text starts and ends, in code points.
-
-        A token that holds some of a character's bytes spans that whole character.
-        """
-        if not self._by_word:
-            found = self._tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)
-            pairs = Ragged.of([encoding.offsets for encoding in found], (np.int64, 2))
-            return pairs.holding(pairs.values[:, 0]), pairs.holding(pairs.values[:, 1])
-        raw, ids = Ragged.from_binary(texts), self.encode(texts)
-        begun = offsets_of(raw.values & 0xC0 != 0x80)
-        bounds = offsets_of(self._token_bytes[ids.values])
-        before = np.repeat(begun[raw.offsets[:-1]], ids.lengths)
-        starts, ends = begun[bounds[:-1] + 1] - 1, begun[bounds[1:]]
-        return ids.holding(starts - before), ids.holding(ends - before)
-
     def _entries_of(self, words: Ragged) -> np.ndarray:
         """Each word's row among the known words, after encoding those that were not known."""
         room = len(self._known.values) - self._known.offsets[self._n_known]
@@ -107,7 +86,7 @@ class Encoder:
         missing = np.flatnonzero(self._hashes.take(entries) != hashes)
         new, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
         unknown = words.take(missing[first]).to_binary().cast(pa.string())
-        ids = Ragged.of(list(map(self._encode_word, unknown.to_numpy(False))), ID_TYPE)
+        ids = Ragged.of(list(self._encode_words(unknown.to_numpy(False))), ID_TYPE)
 
         rows = self._n_known + np.arange(len(new))
         used = self._known.offsets[self._n_known]
@@ -124,10 +103,56 @@ class Encoder:
         n_words = max(n_words, _MAX_WORDS) + 1
         self._slots = np.zeros(2**_SLOT_BITS, np.int32)
         self._hashes = np.zeros(n_words, np.uint64)
-        ids = np.empty(max(n_ids, _MAX_IDS), np.min_scalar_type(len(self._token_bytes)))
+        ids = np.empty(max(n_ids, _MAX_IDS), self._id_type)
         self._known = Ragged(ids, np.zeros(n_words + 1, np.int32))
         self._n_known = 1
 
+
+class Encoder:
+    """Encodes batches of `encodable` texts."""
+
+    def __init__(self, path: str):
+        # Spark gives each task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = True
+        self._merge = self._tokenizer.model.tokenize
+        self._by_word = _keeps_words_apart(self._tokenizer)
+        self._words = KnownWords(partial(map, self._encode_word), len(self._token_bytes))
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        """The ids of each text."""
+        if not self._by_word:
+            found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            return Ragged.of([encoding.ids for encoding in found], ID_TYPE)
+        return self._words.encode(Ragged.from_binary(texts))
+
+    def spans(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
+        """Where each token of each text starts and ends, in code points.
+
+        A token that holds some of a character's bytes spans that whole character.
+        """
+        if not self._by_word:
+            found = self._tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)
+            pairs = Ragged.of([encoding.offsets for encoding in found], (np.int64, 2))
+            return pairs.holding(pairs.values[:, 0]), pairs.holding(pairs.values[:, 1])
+        raw, ids = Ragged.from_binary(texts), self.encode(texts)
+        begun = offsets_of(raw.values & 0xC0 != 0x80)
+        bounds = offsets_of(self._token_bytes[ids.values])
+        before = np.repeat(begun[raw.offsets[:-1]], ids.lengths)
+        starts, ends = begun[bounds[:-1] + 1] - 1, begun[bounds[1:]]
+        return ids.holding(starts - before), ids.holding(ends - before)
+
+    @cached_property
+    def spellings(self) -> pa.Array:
+        """The bytes that each id of a byte-level vocabulary stands for."""
+        latin = {point: byte for byte, point in enumerate(_SPELLING)}
+        tokens = map(self._tokenizer.id_to_token, range(len(self._token_bytes)))
+        spelled = [(token or "").translate(latin).encode("latin-1") for token in tokens]
+        return pa.array(spelled, pa.large_binary())
+
     def _encode_word(self, word: str) -> list[int]:
         """A plain word goes straight to the library's model, which takes a third of the time."""
         if not (plain := _PLAIN_WORD.fullmatch(word)):

@@ -37,12 +37,8 @@ def find_words(
     texts: pa.Array | pa.ChunkedArray, separators: str = WHITESPACE, fold_case: bool = True
 ) -> Words:
     """Split texts at runs of ASCII ``separators``. With ``fold_case``, A-Z count as a-z."""
-    upper = string.ascii_uppercase if fold_case else ""
-    table = bytes.maketrans(
-        (separators + upper).encode(), (" " * len(separators) + upper.lower()).encode()
-    )
     raw = Ragged.from_binary(texts)
-    letters = np.frombuffer(raw.values.tobytes().translate(table), np.uint8)
+    letters = _translated(raw.values, separators, fold_case)
 
     in_word = letters != ord(" ")
     continues = np.zeros(len(letters) + 1, bool)
@@ -54,6 +50,16 @@ def find_words(
     return Words(raw.holding(letters), starts, ends, hashes)
 
 
+def single_spaced(texts: pa.Array) -> pa.Array:
+    """Each text as its words with A-Z lower-cased, and one space before each word."""
+    raw = Ragged.from_binary(texts).starting_with(ord(" "))
+    letters = _translated(raw.values, WHITESPACE, fold_case=True)
+    is_kept = letters != ord(" ")
+    is_kept[:-1] |= is_kept[1:].copy()
+    n_dropped = np.searchsorted(np.flatnonzero(~is_kept), raw.offsets)
+    return Ragged(letters[is_kept], raw.offsets - n_dropped).to_binary().view(pa.string())
+
+
 def shingles(words: Ragged, width: int, keep_short: bool = True) -> Ragged:
     """The hash of every run of ``width`` values of each row, in order.
 
@@ -111,5 +117,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def _translated(data: np.ndarray, separators: str, fold_case: bool) -> np.ndarray:
+    """Bytes with a space for each separator, and with ``fold_case`` a-z for A-Z."""
+    upper = string.ascii_uppercase if fold_case else ""
+    table = bytes.maketrans(
+        (separators + upper).encode(), (" " * len(separators) + upper.lower()).encode()
+    )
+    return np.frombuffer(data.tobytes().translate(table), np.uint8)
+
+
 def _powers(base: np.uint64, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base))
