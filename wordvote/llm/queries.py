@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordvote.llm.alignment import align_documents, count_links
+from wordvote.llm.collocations import find_collocations, top_collocations
 from wordvote.llm.encoding import tokenizer_file
 from wordvote.llm.exact_dedup import find_copies
 from wordvote.llm.jaccard_join import jaccard_join
+from wordvote.llm.lm_scoring import encode_subwords, score_subwords, train_language_model
 from wordvote.llm.mixing import Recipe, plan_mix
 from wordvote.llm.neighbours import build_index, search
 from wordvote.llm.packing import Limits, pack_documents
@@ -20,6 +23,7 @@ from wordvote.llm.quality import score_quality, train_quality
 from wordvote.llm.token_counts import attribute_tokens
 from wordvote.llm.token_files import write_token_files
 from wordvote.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from wordvote.llm.unigrams import unigram_scores
 from wordvote.session import scratch_folder
 from wordvote.sources.tables import Tables, read_corpus, read_table
 
@@ -90,6 +94,35 @@ def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def strongest_collocations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each language's 2000 most tightly bound phrases, of those that occur at least 100 times."""
+    return top_collocations(find_collocations(read_documents(spark, table_dir)), 2000)
+
+
+def language_model_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's probability by word counts and by attention; neither saw a seventh."""
+    docs, held_out = read_documents(spark, table_dir), _fold(7) == 2
+    by_counts = unigram_scores(docs, ~held_out)
+    subwords = encode_subwords(docs, tokenizer_file())
+    by_attention = score_subwords(subwords, train_language_model(subwords.where(~held_out)))
+    return by_counts.join(by_attention, "doc_id").select(
+        "doc_id", held_out.alias("held_out"), *by_counts.columns[1:], "score", "n_ids"
+    )
+
+
+def token_alignments(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    docs = read_documents(spark, table_dir)
+    tokenizers = tokenizer_file(), tokenizer_file("piece_bpe_32k.model")
+    aligned = align_documents(docs, *tokenizers, count_links(docs, *tokenizers), digest)
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return aligned.select("doc_id", *counts, F.col("groups").alias("groups_sha256"))
+
+
 def read_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table ``documents``, with all its columns."""
     return read_corpus(spark, Tables(spark, table_dir).path("documents"))

@@ -50,3 +50,40 @@ SELECT doc_id, n_shingles,
        (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
 FROM sizes
 """
+
+STRONGEST_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), split AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
+), phrases AS (
+    SELECT lang, unnest([words[i:i + k - 1] FOR i IN range(1, len(words) - k + 2)]) AS words
+    FROM split, range(1, 6) AS lengths(k)
+), counts AS MATERIALIZED (
+    SELECT lang, words, count(*) AS a FROM phrases GROUP BY ALL HAVING count(*) >= 100
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM split GROUP BY lang
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM counts
+), candidates AS MATERIALIZED (
+    SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, cuts.a, head.a AS l, rest.a AS r,
+           n, (1000::HUGEINT * cuts.a * n // (head.a::HUGEINT * rest.a))::BIGINT AS score
+    FROM cuts JOIN totals USING (lang)
+    JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN counts rest ON rest.lang = cuts.lang AND rest.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM candidates
+WHERE NOT EXISTS (
+    FROM candidates longer
+    WHERE longer.lang = candidates.lang AND longer.a >= candidates.a
+      AND longer.phrase <> candidates.phrase
+      AND contains(' ' || longer.phrase || ' ', ' ' || candidates.phrase || ' ')
+)
+QUALIFY rank <= 2000
+"""
