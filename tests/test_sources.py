@@ -1,16 +1,20 @@
 """Versioned output, folder trees, SequenceFiles, and stored models and predictions."""
 
+import json
 from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.clientserver import ClientServerConnection
 from pyarrow import fs
+from pyspark import TaskContext
 
 import wordvote
 from tests import samples
 from tests.comparing import assert_model_of, assert_rows, rows_of
 from wordvote.jobs.classification import classify_with_stored_model
+from wordvote.jobs.exchange import pack_corpus
 from wordvote.operators.model import Model
 from wordvote.sources import folders, packs, versions
 from wordvote.sources.models import MODEL_SCHEMAS
@@ -75,19 +79,79 @@ def test_a_tree_is_read_with_exact_names_and_contents(spark, tmp_path):
     )
 
 
-def test_a_tree_is_read_alike_on_a_file_system_that_is_not_mounted(spark, tmp_path, monkeypatch):
-    root = samples.write_tree(tmp_path / "bucket", samples.ODD_FILES)
-    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    monkeypatch.setattr(folders, "open_tree", lambda *_: (store, "bucket"))
+@pytest.fixture
+def store(tmp_path, monkeypatch):
+    """Put a tree behind a client that is no mount. Gives the root and a reader of its listings.
+
+    A listing is the folder and the number of the task that asked for it, or None outside of tasks.
+    The first attempt at listing the folder ``flaky`` fails.
+    """
+    log, files = tmp_path / "listings", fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+
+    class Client(fs.FSSpecHandler):
+        def get_type_name(self):
+            return "store"
+
+        def get_file_info(self, paths):
+            return files.get_file_info(paths)
+
+        def get_file_info_selector(self, selector):
+            task = TaskContext.get()
+            if selector.base_dir.endswith("/flaky") and not task.attemptNumber():
+                raise ConnectionError("dropped by the test")
+            with log.open("a") as lines:
+                print(json.dumps([selector.base_dir, task and task.partitionId()]), file=lines)
+            return files.get_file_info(selector)
+
+        def open_input_stream(self, path):
+            return files.open_input_file(path)
+
+    def fill(tree):
+        root = samples.write_tree(tmp_path / "bucket", tree)
+        return root, lambda: [tuple(json.loads(line)) for line in log.read_text().splitlines()]
+
+    monkeypatch.setattr(folders, "open_tree", lambda *_: (fs.PyFileSystem(Client(None)), "bucket"))
+    return fill
+
+
+def test_a_tree_is_read_alike_on_a_file_system_that_is_not_mounted(spark, store, monkeypatch):
+    root, _ = store(samples.ODD_FILES)
     monkeypatch.setattr(folders, "_NAMES_PER_BATCH", 2)
-    listing = folders.list_files(spark, root)
-    assert len(listing.inputFiles()) > len(samples.ODD_FILES) / 2
-    files = folders.read_files(listing, root)
+    files = folders.read_files(folders.list_files(spark, root), root)
     assert {path: bytes(content) for path, content in files.collect()} == samples.ODD_FILES
     in_pack = [(path,) for path in samples.ODD_FILES if path.startswith("test/")]
     assert_rows(folders.list_files(spark, root, ["test"]), in_pack)
 
 
+def test_no_remote_file_name_passes_through_the_application(spark, store, tmp_path, monkeypatch):
+    labels = ["flaky", *"abcde", "big", "big", "big"]
+    tree = {f"training/{labels[i % 9]}/unseen{i}": b"rye" * (i % 2) for i in range(180)}
+    root, listings = store(tree)
+    said, send = [], ClientServerConnection.send_command
+
+    def overheard(connection, command):
+        said.extend([command, answer := send(connection, command)])
+        return answer
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ClientServerConnection, "send_command", overheard)
+        records = pack_corpus(spark, root, str(tmp_path / "packs"))
+    assert said and not any("unseen" in message for message in said)
+
+    tasks = dict(listings())
+    assert len(tasks) == len(listings()) == 2 + 7 and None not in tasks.values()
+    assert len({tasks[f"bucket/training/{label}"] for label in labels}) == 7
+    expected = [("training", f"{labels[i % 9]}:unseen{i}", "rye " * (i % 2)) for i in range(180)]
+    assert_rows(records, expected)
+
+
+def test_folders_that_can_hold_no_document_are_not_opened(spark, store):
+    root, listings = store({**samples.ODD_FILES, "training/a:b/x": b"", ".git/objects/x": b""})
+    assert folders.list_documents(spark, root, ["training", ".git"]).count() == 5
+    opened = {folder.removeprefix("bucket") for folder, _ in listings()}
+    assert opened == {"", "/training", "/training/farm", "/training/fuel", "/training/0% f+b"}
+
+
 def test_a_table_of_paths_replaces_the_listing_and_spreads_a_large_class(spark, table, tmp_path):
     tree = {f"training/{'big' if i % 10 else 'small'}/{i}": b"x" * (i % 2) for i in range(800)}
     root = samples.write_tree(tmp_path, {**tree, "training/big/unlisted": b"x"})

@@ -1,25 +1,26 @@
 """Folder trees of raw documents, laid out as ``root/pack/class/name``.
 
 Spark's own file sources would hold the whole listing in one process, skip files of zero bytes,
-which are documents here, and fail on a colon in a name. So the listing is a table, of which no
-process ever holds more than a page, and the executors read the files that it names. The root may be
-on any file system that ``pyarrow.fs`` opens: a shared mount, HDFS, S3, GCS, Azure.
+which are documents here, and fail on a colon in a name. So the listing is a table that executors
+make and executors read. The application itself only asks whether the root exists, and never sees
+the name of a file. The root may be on any file system that ``pyarrow.fs`` opens: a shared mount,
+HDFS, S3, GCS, Azure.
 
-A store lists one folder only as one sequence of pages. For folders of many millions of files, pass
-a table of ``paths`` (``file_path``, below the root) such as the store's inventory instead.
+One folder is one sequence of names, so one task lists it, though many then read its files. On a
+mount the names are streamed. Arrow's remote clients return a folder at once, at a few hundred bytes
+a name. For folders of many millions of files, pass a table of ``paths`` (``file_path``, below the
+root) such as the store's inventory, and nothing is listed.
 
 The task functions are nested so that they are shipped by value and need no install on executors.
 """
 
 from __future__ import annotations
 
-import json
 import math
 import os
 import re
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -30,9 +31,13 @@ from pyspark.sql import functions as F
 from wordvote.functions.keys import path_problem
 from wordvote.operators.checkpoints import measure
 from wordvote.operators.corpus import corpus_from_files
-from wordvote.session import scratch_folder, side_by_side
 from wordvote.sources import storage
 
+ANY_FOLDER = re.compile(".+", re.DOTALL)
+# A pack, or a class within one, that is not hidden and has no colon.
+DOCUMENT_FOLDER = re.compile("[^._/:][^/:]*(/[^._/:][^/:]*)?")
+
+LISTING_TASKS_PER_CORE = 4
 FILES_PER_TASK = 20_000
 # How many files of a remote store one task waits for at a time.
 READS_AT_ONCE = 16
@@ -51,33 +56,48 @@ def read_corpus_dir(
 def list_documents(
     spark: SparkSession, root: str, packs: Sequence[str] = (), paths: DataFrame | None = None
 ) -> DataFrame:
-    """Like `list_files`, without the hidden files and those at the wrong depth or with a colon."""
-    return list_files(spark, root, packs, paths).where(path_problem(F.col("file_path")).isNull())
+    """Like `list_files`, without the hidden files and those at the wrong depth or with a colon.
+
+    Folders that can hold no document, such as hidden ones, are not even opened.
+    """
+    listing = list_files(spark, root, packs, paths, opened=DOCUMENT_FOLDER)
+    return listing.where(path_problem(F.col("file_path")).isNull())
 
 
 def list_files(
-    spark: SparkSession, root: str, packs: Sequence[str] = (), paths: DataFrame | None = None
+    spark: SparkSession,
+    root: str,
+    packs: Sequence[str] = (),
+    paths: DataFrame | None = None,
+    opened: re.Pattern = ANY_FOLDER,
 ) -> DataFrame:
-    """The ``file_path`` of every file below a root, or below those of its ``packs`` if given."""
+    """The ``file_path`` of every file below a root, or below those of its ``packs`` if given.
+
+    A folder is entered only if its path below the root matches ``opened``.
+    """
     if paths is not None:
-        return _within(paths.select("file_path").dropna().distinct(), packs)
+        listing = paths.select("file_path").dropna().distinct()
+        pack = F.substring_index("file_path", "/", 1)
+        return listing.where(pack.isin(*packs)) if packs else listing
     file_system, base = open_tree(spark, root)
     if file_system.get_file_info(base).type != fs.FileType.Directory:
         raise FileNotFoundError(f"{root} is not a folder")
-    if isinstance(file_system, fs.LocalFileSystem):
-        return _list_mounted(spark, base, packs)
-    return _list_remote(spark, root, packs)
-
 
-def _list_mounted(spark: SparkSession, base: str, packs: Sequence[str]) -> DataFrame:
-    """Executors stream the names of the class folders, each folder in one task."""
+    def children(folder: str) -> Iterator[tuple[str, bool]]:
+        if isinstance(file_system, fs.LocalFileSystem):
+            return ((child.name, child.is_dir()) for child in os.scandir(f"{base}/{folder}"))
+        found = file_system.get_file_info(fs.FileSelector(f"{base}/{folder}".removesuffix("/")))
+        return ((child.base_name, child.type == fs.FileType.Directory) for child in found)
 
     def walk(file_path: str, is_folder: bool, depth: float) -> Iterator[dict]:
-        if is_folder and depth > 0:
-            for child in os.scandir(f"{base}/{file_path}"):
-                yield from walk(f"{file_path}/{child.name}".lstrip("/"), child.is_dir(), depth - 1)
-        else:
+        if not is_folder or depth == 0:
             yield {"file_path": file_path, "is_folder": is_folder}
+            return
+        for name, child_is_folder in children(file_path):
+            child = f"{file_path}/{name}".removeprefix("/")
+            is_wanted = file_path or not packs or name in packs
+            if is_wanted and (not child_is_folder or opened.fullmatch(child)):
+                yield from walk(child, child_is_folder, depth - 1)
 
     def descend(entries: DataFrame, depth: float) -> DataFrame:
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,39 +107,13 @@ def _list_mounted(spark: SparkSession, base: str, packs: Sequence[str]) -> DataF
 
         return entries.mapInArrow(task, "file_path string, is_folder boolean")
 
-    top = spark.sql("SELECT '' AS file_path, true AS is_folder")
-    class_folders = _within(descend(top, depth=2), packs)
-    dealt_out = class_folders.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    class_folders = descend(spark.sql("SELECT '' AS file_path, true AS is_folder"), depth=2)
+    # A store is slow to list, so folders are dealt more finely and no task queues many behind one.
+    per_core = 1 if isinstance(file_system, fs.LocalFileSystem) else LISTING_TASKS_PER_CORE
+    dealt_out = class_folders.repartition(per_core * spark.sparkContext.defaultParallelism)
     return descend(dealt_out, math.inf).select("file_path")
 
 
-def _list_remote(spark: SparkSession, root: str, packs: Sequence[str]) -> DataFrame:
-    """Hadoop's client can page a listing and Arrow's cannot. Each page is saved as it arrives."""
-    pages = scratch_folder(spark)
-    storage.make_folder(spark, pages)
-
-    def walk(path: str, is_folder: bool, depth: float) -> Iterator[tuple[str, bool]]:
-        if is_folder and depth > 0:
-            for name, child_is_folder in storage.children(spark, f"{root}/{path}"):
-                if path or not packs or name in packs:
-                    yield from walk(f"{path}/{name}".lstrip("/"), child_is_folder, depth - 1)
-        else:
-            yield path, is_folder
-
-    def save(number: int, start: tuple[str, bool]) -> None:
-        lines = (json.dumps({"file_path": path}) for path, _ in walk(*start, math.inf))
-        for page, content in enumerate(map("\n".join, batched(lines, _NAMES_PER_BATCH))):
-            storage.write_file(spark, f"{pages}/{number}-{page}.json", content.encode())
-
-    for class_folders in batched(enumerate(walk("", True, depth=2)), _NAMES_PER_BATCH):
-        side_by_side(spark, (partial(save, *each) for each in class_folders))
-    return spark.read.schema("file_path string").json(pages)
-
-
-def _within(entries: DataFrame, packs: Sequence[str]) -> DataFrame:
-    return entries.where(F.substring_index("file_path", "/", 1).isin(*packs)) if packs else entries
-
-
 def read_files(listing: DataFrame, root: str) -> DataFrame:
     """The ``file_path`` and ``content`` of the listed files. An unreadable file is an error.
 

@@ -5,7 +5,6 @@ There is deliberately no way to delete or rename anything here.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -21,15 +20,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def children(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool]]:
-    """Each name in a folder of any size and whether it is a folder, fetched a page at a time."""
-    file_system, path = _locate(spark, folder)
-    listing = file_system.listStatusIterator(path)
-    while listing.hasNext():
-        status = listing.next()
-        yield status.getPath().getName(), status.isDirectory()
-
-
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
     file_system, path = _locate(spark, location)
