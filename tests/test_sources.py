@@ -43,7 +43,7 @@ def test_output_of_a_stopped_run_is_never_read_and_blocks_nothing(spark, tmp_pat
         read_table(spark, path)
     write_table(spark.range(1), path)
     assert rows_of(read_table(spark, path)) == [(0,)]
-    assert versions.unused_folders(spark, path, lambda latest: [latest]) == [abandoned]
+    assert versions.unused_folders(spark, path) == [abandoned]
 
 
 def test_a_folder_of_other_files_is_left_alone(spark, tmp_path):

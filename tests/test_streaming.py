@@ -1,6 +1,6 @@
 """The streaming jobs, each stopped at the worst moment and started again.
 
-`run_in_two` ends the first run with an error just after its output is committed and before Spark
+`run_in_two` ends the first run with an error once its batch is wholly written and before Spark
 notes that, so the second run is given the same batch once more, followed by new rows.
 """
 
@@ -11,6 +11,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 import wordvote
 from tests import brute_force, samples
@@ -21,7 +22,7 @@ from wordvote.sources import storage, versions
 from wordvote.sources.tables import SCHEMAS, read_table
 from wordvote.streaming import corpus, learning, serving
 from wordvote.streaming.arrivals import read_arrivals
-from wordvote.streaming.ledger import Ledger
+from wordvote.streaming.outputs import BatchTable
 
 MARCH_8, MARCH_9, MARCH_11 = date(2025, 3, 8), date(2025, 3, 9), date(2025, 3, 11)
 
@@ -56,21 +57,22 @@ def out(tmp_path):
 def run_in_two(monkeypatch):
     def run(start, deliveries, stop_after_commit=True):
         """``deliveries`` gives each inbox the rows of the first and of the second run."""
-        make_marker = storage.make_marker
+        register = DataStreamWriter.foreachBatch
 
-        def stop(spark, location):
-            is_first_batch = "v00000001" in location
-            if stop_after_commit or not is_first_batch:
-                make_marker(spark, location)
-            if is_first_batch:
-                raise InterruptedError("stopped by the test")
+        def stop(*_, **__):
+            raise InterruptedError("stopped by the test")
+
+        def register_and_stop(writer, take):
+            return register(writer, lambda batch, batch_id: stop(take(batch, batch_id)))
 
         for box, (first, _) in deliveries.items():
             box.deliver(first)
         with monkeypatch.context() as patch, pytest.raises(
             StreamingQueryException, match="stopped by"
         ):
-            patch.setattr(storage, "make_marker", stop)
+            patch.setattr(DataStreamWriter, "foreachBatch", register_and_stop)
+            if not stop_after_commit:
+                patch.setattr(storage, "move_files", stop)
             start().awaitTermination()
         for box, (_, second) in deliveries.items():
             box.deliver(second)
@@ -165,35 +167,62 @@ def test_keys_are_kept_only_as_long_as_repeats_may_come(
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == keys_kept
 
 
-def test_merging_versions_keeps_every_count(spark, inbox, out, monkeypatch):
-    monkeypatch.setattr(versions, "MERGE_EVERY", 2)
+def test_saving_now_and_then_keeps_every_count(spark, inbox, out):
     records = inbox("packed_records")
     rows = [(i, "farm", f"rye word{i}") for i in range(7)]
     for i, label, text in rows:
         records.deliver([(f"{label}:{i}", text, "training")])
-    learning.stream_train(records.stream, out).awaitTermination()
-    assert versions.live_versions(7) == [0, 4, 6, 7]
+    learning.stream_train(records.stream, out, save_every=3).awaitTermination()
+    assert list(versions.committed_versions(spark, out)) == [3, 6, 7]
     model = learning.read_model(spark, out)
     assert_model_of(model, rows)
-    unused = versions.unused_folders(spark, out, versions.live_versions)
-    assert len(unused) == 4
-    assert not any(folder in file for folder in unused for file in model.term_counts.inputFiles())
+    assert len(versions.unused_folders(spark, out)) == 2
+    assert all(versions.resolve(spark, out) in file for file in model.term_counts.inputFiles())
+    changes = read_table(spark, f"{out}/count_changes").groupBy("label", "term").sum("n")
+    assert_rows(changes, model.term_counts.collect())
 
 
-def test_a_model_can_be_used_while_its_stream_runs(spark, inbox, out, monkeypatch):
-    monkeypatch.setattr(versions, "MERGE_EVERY", 2)
+def test_a_model_can_be_used_while_its_stream_runs(spark, inbox, out):
     records, rows = inbox("packed_records"), [(i, "farm", f"word{i}") for i in range(3)]
     for i, label, text in rows:
         records.deliver([(f"{label}:{i}", text, "training")])
-    query = learning.stream_train(records.stream, out, every="50 milliseconds")
+    query = learning.stream_train(records.stream, out, every="50 milliseconds", save_every=2)
     try:
         query.processAllAvailable()
-        assert_model_of(wordvote.load_model(spark, out), rows)
-        assert_rows(in_files(spark, f"{out}/merged", "vocabulary"), [("word0",), ("word1",)])
+        assert_model_of(learning.read_model(spark, out), rows)
+        assert_model_of(wordvote.load_model(spark, out), rows[:2])
+        assert_rows(in_files(spark, out, "vocabulary"), [("word0",), ("word1",)])
     finally:
         query.stop()
 
 
+def test_a_partition_that_was_half_in_place_is_finished_not_doubled(spark, out, monkeypatch):
+    def move_one_file(_, source, target, last):
+        name = max(name for name in os.listdir(source) if name.endswith(".parquet"))
+        os.renames(f"{source}/{name}", f"{target}/{name}")
+
+    table = BatchTable(spark, out, "id bigint")
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "move_files", move_one_file)
+        table.append(0, spark.range(6, numPartitions=3))
+    assert len(pq.read_table(out)) == 2 and table.read().collect() == []
+    for _ in range(2):
+        table.append(0, spark.range(6, numPartitions=2))
+        assert sorted(pq.read_table(out)["id"].to_pylist()) == list(range(6))
+    assert_rows(table.read(), [(i, 0) for i in range(6)])
+
+
+def test_any_reader_sees_each_prediction_once_after_ten_batches(spark, market_model, inbox, out):
+    queue = inbox("incoming_docs")
+    for doc_id in range(10):
+        queue.deliver([document(doc_id, "wheat"), document(0, "wheat")])
+    serving.stream_classify(queue.stream, market_model, out).awaitTermination()
+    folder, expected = f"{out}/predictions", [(i, "farm", i) for i in range(10)]
+    for frame in (spark.read.parquet(folder), read_table(spark, folder)):
+        assert_rows(frame.select("doc_id", "predicted", "batch_id"), expected)
+    assert sorted(pq.read_table(folder)["doc_id"].to_pylist()) == list(range(10))
+
+
 def test_a_late_older_change_undoes_nothing(spark, table, inbox, out, run_in_two):
     changes = inbox("corpus_changes")
     first = [
@@ -276,8 +305,7 @@ def test_reviews_count_whichever_row_comes_first(spark, market_model, inbox, out
     assert_rows(
         serving.read_review_accuracy(spark, out), [(MARCH_8, 2, 1, 0.5), (MARCH_11, 1, 0, 0.0)]
     )
-    waiting = Ledger(spark, out, serving.ACCURACY_TABLES).read("early_reviews")
-    assert rows_of(waiting, "doc_id") == [(99,)]
+    assert rows_of(serving.read_waiting_reviews(spark, out), "doc_id") == [(99,)]
 
 
 def test_counts_follow_the_latest_review(spark, inbox, out, run_in_two):
@@ -300,7 +328,28 @@ def test_counts_follow_the_latest_review(spark, inbox, out, run_in_two):
     assert_rows(in_files(spark, out, "term_counts"), counts)
     assert_rows(in_files(spark, out, "class_totals"), [("a", 3), ("b", 1)])
     assert_rows(in_files(spark, out, "vocabulary"), [(term,) for _, term, _ in counts])
-    assert not os.path.exists(f"{out}/{versions.STREAM_CHECKPOINT}/state")
+    state = spark.read.format("statestore").load(f"{out}/{versions.STREAM_CHECKPOINT}").collect()
+    assert sorted(row.key.doc_id for row in state) == [1, 2, 3, 4, 99]
+    assert not any(text in repr(state) for text in ("moved", "stays", "unreviewed"))
+
+
+def test_a_review_opens_only_the_partitions_of_its_document(spark, inbox, out, monkeypatch):
+    queue, reviews = inbox("incoming_docs"), inbox("label_reviews")
+    verdicts = [[(1, 0, "a", at(1))], [], [(2, 1, "b", at(1))], [(3, 1, "c", at(2))]]
+    for doc_id, rows in enumerate(verdicts):
+        queue.deliver([document(doc_id, f"word{doc_id}")])
+        reviews.deliver(rows)
+    opened, look_up = {}, BatchTable.look_up
+
+    def watched(table, wanted):
+        found = look_up(table, wanted)
+        opened[table.folder.split("/")[-1]] = {file.split("/")[-2] for file in found.inputFiles()}
+        return found
+
+    monkeypatch.setattr(BatchTable, "look_up", watched)
+    learning.stream_learn_from_reviews(queue.stream, reviews.stream, out).awaitTermination()
+    assert opened == {"documents": {"batch_id=1"}, "reviews": {"batch_id=2"}}
+    assert_model_of(wordvote.load_model(spark, out), [(0, "a", "word0"), (1, "c", "word1")])
 
 
 def test_later_documents_meet_the_model_that_reviews_have_taught(
@@ -312,8 +361,8 @@ def test_later_documents_meet_the_model_that_reviews_have_taught(
         queue: ([document(1, text)], [document(2, text), document(1, text), document(3, None)]),
         reviews: ([(1, 1, "metal", at(1))], [(2, 1, "mine", at(2))]),
     }
-    streams, training = (queue.stream, reviews.stream), table(MARKET_TRAINING)
-    run_in_two(lambda: learning.stream_classify_while_learning(*streams, training, out), deliveries)
+    given = queue.stream, reviews.stream, table(MARKET_TRAINING), out
+    run_in_two(lambda: learning.stream_classify_while_learning(*given, save_every=1), deliveries)
 
     at_first = brute_force.train(MARKET_TRAINING)
     taught = brute_force.train([*MARKET_TRAINING, (1, "metal", text)])
@@ -325,3 +374,17 @@ def test_later_documents_meet_the_model_that_reviews_have_taught(
     assert [row[1] for row in expected] == ["fuel", "metal", "fuel"]
     assert_rows(learning.read_live_predictions(spark, out), expected)
     assert_model_of(learning.read_model(spark, out), [*MARKET_TRAINING, (1, "mine", text)])
+
+
+def test_a_learning_model_is_prepared_once_for_each_save(spark, table, inbox, out, monkeypatch):
+    queue, reviews = inbox("incoming_docs"), inbox("label_reviews")
+    reviews.deliver([(1, 0, "metal", at(1))])
+    for doc_id in range(3):
+        queue.deliver([document(doc_id, "zinc zinc tin oil")])
+    prepared, prepare = [], learning.naive_bayes
+    monkeypatch.setattr(learning, "naive_bayes", lambda model: prepared.append(1) or prepare(model))
+    given = queue.stream, reviews.stream, table(MARKET_TRAINING), out
+    learning.stream_classify_while_learning(*given, save_every=2).awaitTermination()
+    live = learning.read_live_predictions(spark, out).drop("score")
+    assert_rows(live, [(0, "fuel", 0), (1, "fuel", 0), (2, "metal", 2)])
+    assert len(prepared) == 2

@@ -16,6 +16,7 @@ from wordvote.sources.models import load_model, save_model
 from wordvote.sources.tables import read_corpus, read_table, write_table
 from wordvote.streaming import corpus, learning, serving
 from wordvote.streaming.arrivals import read_arrivals
+from wordvote.streaming.outputs import SAVE_EVERY
 
 FileFormat = Literal["parquet", "sequencefile"]
 Unseen = Literal["laplace", "inverted"]
@@ -216,28 +217,41 @@ def stream_corpus_changes(
 
 
 @command
-def stream_train(spark: SparkSession, records: str, model: str, every: str = "") -> None:
+def stream_train(
+    spark: SparkSession, records: str, model: str, every: str = "", save_every: int = SAVE_EVERY
+) -> None:
     """Keep a model current while packed training records arrive."""
     stream = read_arrivals(spark, records, "packed_records")
-    learning.stream_train(stream, model, every).awaitTermination()
+    learning.stream_train(stream, model, every, save_every).awaitTermination()
 
 
 @command
 def stream_learn_from_reviews(
-    spark: SparkSession, documents: str, reviews: str, model: str, every: str = ""
+    spark: SparkSession,
+    documents: str,
+    reviews: str,
+    model: str,
+    every: str = "",
+    save_every: int = SAVE_EVERY,
 ) -> None:
     """Learn a model from arriving documents and their reviews."""
     streams = _documents(spark, documents), _reviews(spark, reviews)
-    learning.stream_learn_from_reviews(*streams, model, every).awaitTermination()
+    learning.stream_learn_from_reviews(*streams, model, every, save_every).awaitTermination()
 
 
 @command
 def stream_classify_while_learning(
-    spark: SparkSession, training: str, documents: str, reviews: str, output: str, every: str = ""
+    spark: SparkSession,
+    training: str,
+    documents: str,
+    reviews: str,
+    output: str,
+    every: str = "",
+    save_every: int = SAVE_EVERY,
 ) -> None:
     """Classify arriving documents with a model that their reviews keep updating."""
     inputs = _documents(spark, documents), _reviews(spark, reviews), read_table(spark, training)
-    learning.stream_classify_while_learning(*inputs, output, every).awaitTermination()
+    learning.stream_classify_while_learning(*inputs, output, every, save_every).awaitTermination()
 
 
 @command
@@ -312,10 +326,8 @@ def current(spark: SparkSession, output: str) -> None:
 @command
 def unused(spark: SparkSession, output: str) -> None:
     """Print the folders of an output that will not be read again. Nothing is deleted."""
-    for path in (output, f"{output}/{versions.MERGED}"):
-        in_use = versions.live_versions if versions.is_streamed(spark, path) else lambda n: [n]
-        for folder in versions.unused_folders(spark, path, in_use):
-            print(folder)
+    for folder in versions.unused_folders(spark, output):
+        print(folder)
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordvote.functions.keys import join_key, key_label, key_name, label_problem
-from wordvote.operators.model import Model, add_counts, class_totals, vocabulary
+from wordvote.operators.model import Model, class_totals, vocabulary
 from wordvote.session import side_by_side
 from wordvote.sources.sequence_files import (
     holds_sequence_files,
@@ -20,8 +20,8 @@ from wordvote.sources.sequence_files import (
     read_pairs,
     write_pairs,
 )
-from wordvote.sources.tables import added_rows, write_parquet, write_tables
-from wordvote.sources.versions import is_streamed, publish, resolve
+from wordvote.sources.tables import write_parquet, write_tables
+from wordvote.sources.versions import publish, resolve
 
 MODEL_SCHEMAS = {
     "term_counts": "label string, term string, n bigint",
@@ -61,15 +61,12 @@ def write_model(term_counts: DataFrame, folder: str, file_format: str = "parquet
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
-    """Read the current version of a saved or streamed model, in whichever format it is.
+    """Read the model that a job or a stream has last saved at a path, in whichever format it is.
 
     Programs with 32-bit counts let them wrap. Counts that are not positive are therefore left out
     and reported in ``ignored_counts``. If there are any, or a class total is not the sum of its
     counts, the totals and the vocabulary are rebuilt from the counts that remain.
     """
-    if is_streamed(spark, path):
-        parts = added_rows(spark, path, "term_counts", MODEL_SCHEMAS["term_counts"])
-        return Model.from_counts(add_counts(parts))
     model = read_model_tables(spark, resolve(spark, path))
     return model if _is_sound(model) else Model.from_stored(model.term_counts)
 

@@ -1,6 +1,6 @@
 """The few file-system calls the library needs, on any URI that Spark can open.
 
-There is deliberately no way to delete or rename anything here.
+There is deliberately no way to delete or replace anything here.
 """
 
 from __future__ import annotations
@@ -45,6 +45,17 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
 
 
+def move_files(spark: SparkSession, source: str, target: str, last: str) -> None:
+    """Move those files of a small folder into ``target`` that it lacks, ending with ``last``."""
+    file_system, folder = _locate(spark, target)
+    file_system.mkdirs(folder)
+    missing = set(child_names(spark, source)) - set(child_names(spark, target))
+    path = jvm_class(spark, "org.apache.hadoop.fs.Path")
+    for name in sorted(missing, key=lambda name: name == last):
+        if not file_system.rename(path(source, name), path(target, name)):
+            raise OSError(f"could not move {name} from {source} to {target}")
+
+
 def files_and_bytes(spark: SparkSession, location: str) -> tuple[int, int]:
     """How many files lie at or below a path, and their total size; zeros for a glob."""
     file_system, path = _locate(spark, location)

@@ -12,17 +12,15 @@ marker file::
 Readers follow the highest marker. So several tables change together, a job may read the output it
 is replacing, and a reader in mid-scan is never cut off. An output has one writer at a time.
 
-A streaming job commits a version per batch, whose large tables hold only what the batch adds. Every
-8th version also takes in the 7 before it, every 64th the 63 before it, and so on, which keeps the
-number of folders that a reader opens logarithmic in the number of batches. The job also publishes
-its results whole, as the output ``merged`` within its own and under the same version numbers.
+A streaming job numbers its versions by the batches they cover, and keeps its checkpoint and its
+appended tables beside them.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -31,10 +29,6 @@ from wordvote.sources import storage
 
 MARKERS = "_committed"
 STREAM_CHECKPOINT = "_checkpoint"
-MERGED = "merged"
-# Ends the folder name of a table that is stored in parts, so that nobody takes one for the whole.
-ADDED = "_added"
-MERGE_EVERY = 8
 _VERSION_NAME = re.compile(r"v(\d{8,})-[0-9a-f]{8}")
 
 
@@ -47,19 +41,17 @@ def committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
 def resolve(spark: SparkSession, path: str) -> str:
     """The folder to read for a path.
 
-    That is the current version if the path is an output, the part of that name in the current
-    version if its parent is one (``packs/training``), and otherwise the path itself.
+    That is the current version if the path is an output, and otherwise the path itself. If there
+    is nothing at the path but its parent is an output (``packs/training``), it is the part of that
+    name in the current version.
     """
     parent, _, name = path.rstrip("/").rpartition("/")
-    if _VERSION_NAME.fullmatch(name):
-        return path
     for output, part in ((path, ""), (parent, f"/{name}")):
-        if _is_output(spark, output):
+        if _is_output(spark, output) and not (part and storage.exists(spark, path)):
             versions = committed_versions(spark, output)
             if not versions:
                 raise FileNotFoundError(f"{output} holds no complete output")
-            merged = committed_versions(spark, f"{output}/{MERGED}")
-            return (versions | merged)[max(versions)] + part
+            return versions[max(versions)] + part
     return path
 
 
@@ -68,29 +60,16 @@ def is_streamed(spark: SparkSession, path: str) -> bool:
     return storage.exists(spark, f"{path}/{STREAM_CHECKPOINT}")
 
 
-def live_versions(latest: int) -> list[int]:
-    """The versions of a streamed output that hold all up to ``latest``. No other is read again."""
-    return [0] if latest == 0 else [*live_versions(latest - batches_in(latest)), latest]
-
-
-def batches_in(number: int) -> int:
-    """How many batches a version holds: the greatest power of `MERGE_EVERY` in its number."""
-    takes_in_others = number and number % MERGE_EVERY == 0
-    return MERGE_EVERY * batches_in(number // MERGE_EVERY) if takes_in_others else 1
-
-
-def unused_folders(spark: SparkSession, path: str, in_use: Callable[[int], list[int]]) -> list[str]:
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
     """The superseded and abandoned version folders of an output, for its owner to clear away.
 
-    ``in_use`` says which versions readers need, given the latest. A folder newer than the latest
-    is not listed, because a run may still be writing it.
+    A folder newer than the current one is not listed, because a run may still be writing it.
     """
     versions = committed_versions(spark, path)
     latest = max(versions, default=-1)
-    needed = {versions.get(number) for number in in_use(latest)} if versions else set()
     names = map(_VERSION_NAME.fullmatch, storage.child_names(spark, path))
     older = (f"{path.rstrip('/')}/{name[0]}" for name in names if name and int(name[1]) <= latest)
-    return [folder for folder in older if folder not in needed]
+    return [folder for folder in older if folder != versions[latest]]
 
 
 def check_writable(spark: SparkSession, path: str, overwrite: bool) -> None:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wordvote.operators.checkpoints import materialize
 from wordvote.session import is_single_machine
-from wordvote.sources.tables import SCHEMAS
-from wordvote.sources.versions import STREAM_CHECKPOINT
+from wordvote.sources import storage
+from wordvote.sources.tables import SCHEMAS, empty_table
+from wordvote.sources.versions import MARKERS, STREAM_CHECKPOINT, claim, is_streamed
 
 # Unless the session says otherwise, state lives in RocksDB: it grows with the stream, and Spark's
 # default store would keep all of it on the executors' heaps.
@@ -58,6 +61,52 @@ def without_repeats(stream: DataFrame, *keys: str, within: str | None = None) ->
     return expiring.dropDuplicatesWithinWatermark(list(keys)).drop("_arrived")
 
 
+def claim_for_stream(spark: SparkSession, path: str) -> None:
+    """Mark a path as the output of a streaming job, if it is that already or holds nothing."""
+    if not is_streamed(spark, path) and set(storage.child_names(spark, path)) - {MARKERS}:
+        # Spark would number its batches from 0 again, and they would be skipped as replays.
+        raise FileExistsError(f"{path} holds output but no checkpoint to resume from")
+    claim(spark, path)
+    storage.make_folder(spark, f"{path}/{STREAM_CHECKPOINT}")
+
+
+def for_each_batch(
+    streams: Sequence[DataFrame],
+    step: Callable[..., None],
+    path: str,
+    every: str | None,
+    save: Callable[[], None] = lambda: None,
+    save_every: int = 1,
+    stateful: bool = True,
+) -> StreamingQuery:
+    """Call ``step`` with the number of each batch and with its rows of each of the ``streams``.
+
+    A batch of ``stateful`` streams is first stored, so that Spark's state is updated exactly once
+    whatever the step reads. ``save`` is called after every ``save_every`` batches. Without
+    ``every``, the query works off what has arrived, saves, and is only then returned.
+    """
+    if save_every < 1:
+        raise ValueError("save_every must be at least 1")
+    spark = streams[0].sparkSession
+    boxed = (stream.select(F.struct("*").alias(f"_{at}")) for at, stream in enumerate(streams))
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), boxed)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        # The union moves the batch to the caller's session, where adaptive execution is on.
+        rows = empty_table(spark, batch.schema).unionByName(batch)
+        rows = materialize(rows) if stateful else rows
+        step(batch_id, *(rows.where(F.isnotnull(box)).select(f"{box}.*") for box in rows.columns))
+        if (batch_id + 1) % save_every == 0:
+            save()
+
+    claim_for_stream(spark, path)
+    query = start(spark, together.writeStream.outputMode("update").foreachBatch(take), path, every)
+    if not every:
+        query.awaitTermination()
+        save()
+    return query
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, path: str, every: str | None
 ) -> StreamingQuery:

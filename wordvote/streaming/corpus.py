@@ -13,14 +13,22 @@ from wordvote.operators.checkpoints import materialize
 from wordvote.operators.corpus import labelled
 from wordvote.operators.model import class_priors
 from wordvote.sources.tables import SCHEMAS
-from wordvote.streaming.arrivals import start
-from wordvote.streaming.ledger import Additions, Ledger, Table, summed
+from wordvote.streaming.arrivals import claim_for_stream, for_each_batch, start
+from wordvote.streaming.outputs import BatchTable, Totals, append_all, summed
+from wordvote.streaming.tracking import latest_events, previous_events, track_documents
 
 TAKEN = "taken"
 ARRIVED_FILES_SCHEMA = (
     "file_path string, pack string, label string, doc_name string, text string, status string"
 )
 
+_STATES = (
+    "doc_id bigint, "
+    "latest struct<changed_at: timestamp, change_id: bigint, label: string, n_tokens: bigint>"
+)
+# The corpus as it was before any change is kept like a batch that came before the first.
+_ORIGINALS = -1
+
 
 def stream_pack_files(files: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Clean raw files (file_path, content) as they arrive and append them to a corpus table.
@@ -50,57 +58,58 @@ def read_skipped_files(spark: SparkSession, path: str) -> DataFrame:
     return rows.where(F.col("status") != TAKEN).select("file_path", "status")
 
 
-CHANGING_CORPUS_TABLES = {
-    # Deleted documents stay here, so that a late older change cannot bring them back.
-    "documents": Table(
-        "doc_id bigint, changed_at timestamp, change_id bigint, label string, n_tokens bigint",
-        change_log.latest_states,
-    ),
-    "class_totals": Table(
-        "label string, n_docs bigint, n_tokens bigint, prior double",
-        lambda rows: class_priors(summed("label")(rows.drop("prior"))),
-        small=True,
-    ),
-    "rejected": Table(SCHEMAS["corpus_changes"], DataFrame.distinct),
-}
-
-
 def stream_corpus_changes(
     corpus: DataFrame, changes: DataFrame, path: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each class's documents, tokens and prior current while changes arrive in any order.
 
-    The corpus is read once, on the first start, and kept as a label and a length per document.
+    The corpus is read once, on the first start, and kept as a label and a length per document. A
+    deleted document stays in the state, so that a late older change cannot bring it back.
     """
+    spark = changes.sparkSession
+    totals, history = _class_totals(spark, path), BatchTable(spark, f"{path}/documents", _STATES)
 
-    def without_text(states: DataFrame) -> DataFrame:
-        return states.withColumn("n_tokens", count_tokens("text")).drop("text")
+    def as_events(states: DataFrame, name: str) -> DataFrame:
+        state = F.struct("changed_at", "change_id", "label", count_tokens("text").alias("n_tokens"))
+        return states.select("doc_id", state.alias(name))
 
-    def additions(signed: DataFrame) -> Additions:
-        signed = materialize(signed)
-        sign = F.col("sign")
-        moved = labelled(signed).select(
-            "label", sign.alias("n_docs"), (sign * F.col("n_tokens")).alias("n_tokens")
+    def counted(states: DataFrame, name: str, sign: int) -> DataFrame:
+        return labelled(states.select(f"{name}.*")).select(
+            "label", F.lit(sign).alias("n_docs"), (sign * F.col("n_tokens")).alias("n_tokens")
         )
-        return {"documents": change_log.new_states(signed), "class_totals": moved}
 
-    def step(batch: DataFrame) -> Additions:
-        revised = change_log.revisions(
-            ledger.parts("documents"), without_text(change_log.as_states(batch))
-        )
-        return {**additions(revised), "rejected": change_log.rejected_changes(batch)}
+    def step(batch_id: int, tracked: DataFrame, rejected: DataFrame) -> None:
+        replaced = previous_events(tracked, history, batch_id, otherwise=_ORIGINALS)
+        moves = counted(tracked, "latest", 1).unionByName(counted(replaced, "previous", -1))
+        additions = {history: latest_events(tracked, batch_id), _rejected(spark, path): rejected}
+        append_all(batch_id, additions)
+        totals.add(batch_id + 1, moves)
 
-    ledger = Ledger(changes.sparkSession, path, CHANGING_CORPUS_TABLES)
-    originals = without_text(change_log.initial_states(corpus)).withColumn("sign", F.lit(1))
-    ledger.seed(lambda: additions(originals))
-    return ledger.follow(changes, step, every)
+    claim_for_stream(spark, path)
+    originals = as_events(change_log.initial_states(corpus), "latest")
+    history.append(_ORIGINALS, originals.sortWithinPartitions("doc_id"))
+    totals.add(0, counted(history.read([_ORIGINALS]), "latest", 1))
+    tracked = track_documents(as_events(change_log.as_states(changes), "event"))
+    return for_each_batch([tracked, change_log.rejected_changes(changes)], step, path, every)
 
 
 def read_class_totals(spark: SparkSession, path: str) -> DataFrame:
     """What `stream_corpus_changes` keeps: label, n_docs, n_tokens and prior."""
-    return Ledger(spark, path, CHANGING_CORPUS_TABLES).read("class_totals")
+    return _class_totals(spark, path).saved()
 
 
 def read_rejected_changes(spark: SparkSession, path: str) -> DataFrame:
     """The changes of unknown kinds that `stream_corpus_changes` has set aside."""
-    return Ledger(spark, path, CHANGING_CORPUS_TABLES).read("rejected")
+    return _rejected(spark, path).read().drop("batch_id").distinct()
+
+
+def _class_totals(spark: SparkSession, path: str) -> Totals:
+    def combine(rows: DataFrame) -> DataFrame:
+        return class_priors(materialize(summed("label")(rows.drop("prior"))))
+
+    schema = "label string, n_docs bigint, n_tokens bigint, prior double"
+    return Totals(spark, path, "class_totals", schema, combine)
+
+
+def _rejected(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, f"{path}/rejected", SCHEMAS["corpus_changes"])

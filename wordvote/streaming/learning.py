@@ -1,83 +1,85 @@
 """Models that keep learning from a stream.
 
-All three tables of such a model are sums, its vocabulary included, which here carries each term's
-total. A batch adds signed counts to them in one commit, and whatever sums to 0 is gone. A run
-ends by writing them whole, as an ordinary saved model.
-
-None of these jobs keeps anything in Spark's state store. Texts and latest reviews lie in tables
-that are sorted by document, in which a batch looks up only the documents that it concerns.
+Each batch appends signed counts to the table ``path/count_changes``. Every ``save_every`` batches,
+and when a run ends, they are added to the model that is saved at the path, and whatever sums to 0
+is gone. That is an ordinary model, which every other job can load.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordvote.operators.checkpoints import materialize
-from wordvote.operators.classification import classify
+from wordvote.operators.classification import naive_bayes
 from wordvote.operators.corpus import labelled, unpack_records
-from wordvote.operators.lookup import rows_with_keys
 from wordvote.operators.model import (
     Model,
     add_counts,
     class_totals,
     count_terms,
-    counts_needed_by,
     signed_term_counts,
+    vocabulary,
 )
-from wordvote.sources.models import MODEL_SCHEMAS
+from wordvote.operators.scorer import Scorer
+from wordvote.sources.models import MODEL_SCHEMAS, read_model_tables
 from wordvote.sources.packs import TRAINING_PACK
-from wordvote.sources.tables import empty_table
-from wordvote.streaming.ledger import Additions, Ledger, Table, summed
-
-MODEL_TABLES = {
-    "term_counts": Table(MODEL_SCHEMAS["term_counts"], summed("label", "term")),
-    "class_totals": Table(MODEL_SCHEMAS["class_totals"], summed("label"), small=True),
-    "vocabulary": Table("term string, n bigint", summed("term")),
-}
-REVIEW_TABLES = {
-    **MODEL_TABLES,
-    "documents": Table("doc_id bigint, text string", sorted_by="doc_id"),
-    "reviews": Table(
-        "doc_id bigint, review struct<reviewed_at: timestamp, review_id: bigint, label: string>",
-        lambda rows: rows.groupBy("doc_id").agg(F.max("review").alias("review")),
-        sorted_by="doc_id",
-    ),
-}
-LIVE_TABLES = {
-    **REVIEW_TABLES,
-    "vocab_size": Table("vocab_size bigint", summed(), small=True),
-    "predictions": Table("doc_id bigint, predicted string, score double, model_version bigint"),
-}
+from wordvote.sources.versions import committed_versions
+from wordvote.streaming.arrivals import claim_for_stream, for_each_batch
+from wordvote.streaming.outputs import SAVE_EVERY, BatchTable, Totals, append_all
+from wordvote.streaming.serving import predict_batch
+from wordvote.streaming.tracking import (
+    first_deliveries,
+    latest_events,
+    previous_events,
+    track_documents,
+)
+
+_REVIEWS = "doc_id bigint, latest struct<reviewed_at: timestamp, review_id: bigint, label: string>"
+_PREDICTIONS = "doc_id bigint, predicted string, score double, model_version bigint"
 
 
 def read_model(spark: SparkSession, path: str) -> Model:
-    """The current model of any job of this module."""
-    ledger = Ledger(spark, path, MODEL_TABLES)
-    return Model(
-        ledger.read("term_counts"),
-        ledger.read("class_totals"),
-        ledger.read("vocabulary").select("term"),
-    )
+    """The model of any job of this module as of its last batch, whether that is saved or not."""
+    counts = _saved_counts(spark, path).current(_count_changes(spark, path))
+    return Model(counts, class_totals(counts), vocabulary(counts))
 
 
-def stream_train(records: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+def stream_train(
+    records: DataFrame, path: str, every: str | None = None, save_every: int = SAVE_EVERY
+) -> StreamingQuery:
     """Add packed records of the training pack to a model as they arrive. Repeats count again."""
+
+    def step(batch_id: int, corpus: DataFrame) -> None:
+        _count_changes(corpus.sparkSession, path).append(batch_id, count_terms(corpus))
+
     corpus = unpack_records(records.where(F.col("pack") == TRAINING_PACK)).select("label", "text")
-    ledger = Ledger(records.sparkSession, path, MODEL_TABLES)
-    return _follow(ledger, corpus, lambda batch: _model_additions(count_terms(batch)), every)
+    save = _saver(records.sparkSession, path)
+    return for_each_batch([corpus], step, path, every, save, save_every, stateful=False)
 
 
 def stream_learn_from_reviews(
-    documents: DataFrame, reviews: DataFrame, path: str, every: str | None = None
+    documents: DataFrame,
+    reviews: DataFrame,
+    path: str,
+    every: str | None = None,
+    save_every: int = SAVE_EVERY,
 ) -> StreamingQuery:
-    """Count each document under its latest review, and move its counts when that is overruled."""
-    ledger = Ledger(documents.sparkSession, path, REVIEW_TABLES)
-    stream = _deliveries_and_reviews(documents, reviews)
-    return _follow(ledger, stream, lambda batch: _learn(ledger, _news(ledger, batch)), every)
+    """Count each document under its latest review, and move its counts when that is overruled.
+
+    A review may come at any time, so every text is kept, in the table ``path/documents``.
+    """
+
+    def step(batch_id: int, deliveries: DataFrame, tracked: DataFrame) -> None:
+        _store_texts(path, batch_id, deliveries, tracked)
+        _learn(path, batch_id, tracked)
+
+    save = _saver(documents.sparkSession, path)
+    return for_each_batch(_reviewed(documents, reviews), step, path, every, save, save_every)
 
 
 def stream_classify_while_learning(
@@ -86,127 +88,93 @@ def stream_classify_while_learning(
     training: DataFrame,
     path: str,
     every: str | None = None,
+    save_every: int = SAVE_EVERY,
 ) -> StreamingQuery:
-    """Classify each new document with the newest model, which reviews keep updating.
+    """Classify each new document with the newest saved model, which reviews keep updating.
 
-    The model starts from ``training``, read on the first start only. A batch is classified before
-    its reviews are learned, so no prediction has seen its own document, and one commit holds both
-    the predictions and the new counts. ``model_version`` is the number of batches learned so far.
+    The model starts from ``training``, read on the first start only, and is prepared for scoring
+    once each time it is saved. A batch is classified before its reviews are learned, so no
+    prediction has seen its own document. ``model_version`` counts the batches in the model.
     """
-    ledger = Ledger(documents.sparkSession, path, LIVE_TABLES)
+    spark = documents.sparkSession
+    saved = _saved_counts(spark, path)
 
-    def step(batch: DataFrame) -> Additions:
-        news = _news(ledger, batch)
-        new = news.where(F.isnotnull("text")).select("doc_id", "text")
-        predictions = classify(new, _model_for(ledger, new), keep_unscored=True).select(
-            "doc_id", "predicted", "score", F.lit(ledger.version).alias("model_version")
+    @lru_cache(maxsize=1)
+    def scorer_of(version: int) -> Scorer:
+        return naive_bayes(read_model_tables(spark, committed_versions(spark, path)[version]))
+
+    def step(batch_id: int, deliveries: DataFrame, tracked: DataFrame) -> None:
+        new, version = _store_texts(path, batch_id, deliveries, tracked), saved.version()
+        predictions = predict_batch(scorer_of(version), new, "doc_id", keep_unscored=True).select(
+            "doc_id", "predicted", "score", F.lit(version).cast("bigint").alias("model_version")
         )
-        return {**_with_vocab_growth(ledger, _learn(ledger, news)), "predictions": predictions}
+        _predictions(spark, path).append(batch_id, predictions)
+        _learn(path, batch_id, tracked)
 
-    ledger.seed(lambda: _with_vocab_growth(ledger, _model_additions(count_terms(training))))
-    return _follow(ledger, _deliveries_and_reviews(documents, reviews), step, every)
+    claim_for_stream(spark, path)
+    saved.add(0, count_terms(training))
+    streams = _reviewed(documents, reviews)
+    return for_each_batch(streams, step, path, every, _saver(spark, path), save_every)
 
 
 def read_live_predictions(spark: SparkSession, path: str) -> DataFrame:
     """What `stream_classify_while_learning` has predicted; null while the model was empty."""
-    return Ledger(spark, path, LIVE_TABLES).read("predictions")
+    return _predictions(spark, path).read().drop("batch_id")
 
 
-def _follow(
-    ledger: Ledger, stream: DataFrame, step: Callable[[DataFrame], Additions], every: str | None
-) -> StreamingQuery:
-    def whole_model() -> Additions:
-        model = read_model(ledger.spark, ledger.path)
-        return {name: getattr(model, name) for name in MODEL_TABLES}
+def _saved_counts(spark: SparkSession, path: str) -> Totals:
+    derived = {"class_totals": class_totals, "vocabulary": vocabulary}
+    return Totals(spark, path, "term_counts", MODEL_SCHEMAS["term_counts"], add_counts, derived)
 
-    return ledger.follow(stream, step, every, whole_model)
 
+def _count_changes(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, f"{path}/count_changes", MODEL_SCHEMAS["term_counts"])
 
-def _deliveries_and_reviews(documents: DataFrame, reviews: DataFrame) -> DataFrame:
-    """One stream of doc_id and either a ``text`` or a ``review``."""
-    deliveries = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    verdicts = labelled(reviews).select(
-        "doc_id", F.struct("reviewed_at", "review_id", "label").alias("review")
-    )
-    return deliveries.unionByName(verdicts, allowMissingColumns=True)
 
+def _texts(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, f"{path}/documents", "doc_id bigint, text string")
 
-def _news(ledger: Ledger, batch: DataFrame) -> DataFrame:
-    """What a batch changes, per document: a ``text`` not stored yet, a ``review`` later than any
-    stored, and the classes that it is counted under ``before`` and ``after``. Each may be null.
 
-    Taking maxima makes order and repeats irrelevant, and folds a much-reviewed document map-side.
-    """
-    arrived = materialize(
-        batch.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("review").alias("review"))
-    )
-    history = ledger.parts("reviews").withColumnRenamed("review", "earlier").unionByName(
-        ledger.parts("documents").select("doc_id", F.lit(True).alias("stored")),
-        allowMissingColumns=True,
-    )
-    known = (
-        rows_with_keys(history, arrived.select("doc_id"))
-        .groupBy("doc_id")
-        .agg(F.max("stored").alias("stored"), F.max("earlier").alias("earlier"))
-    )
-    is_stored, latest = F.isnotnull("stored"), F.greatest("review", "earlier")
-    news = arrived.join(known, "doc_id", "left").select(
-        "doc_id",
-        F.when(~is_stored, F.col("text")).alias("text"),
-        F.nullif(latest, "earlier").alias("review"),
-        F.when(is_stored, F.col("earlier.label")).alias("before"),
-        F.when(is_stored | F.isnotnull("text"), latest["label"]).alias("after"),
-    )
-    return materialize(news)
-
-
-def _learn(ledger: Ledger, news: DataFrame) -> Additions:
-    """Store the news, and move the counts of each document whose class they change."""
-    moving = news.where("before IS DISTINCT FROM after")
-    of_old = moving.where(F.isnull("text")).drop("text")
-    old_texts = rows_with_keys(ledger.parts("documents"), of_old.select("doc_id"))
-    moves = (
-        moving.where(F.isnotnull("text"))
-        .unionByName(of_old.join(old_texts, "doc_id"))
-        .selectExpr("text", "stack(2, before, -1, after, 1) AS (label, sign)")
-    )
-    return {
-        **_model_additions(signed_term_counts(moves)),
-        "documents": news.where(F.isnotnull("text")).select("doc_id", "text"),
-        "reviews": news.where(F.isnotnull("review")).select("doc_id", "review"),
-    }
+def _predictions(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, f"{path}/predictions", _PREDICTIONS)
 
 
-def _model_additions(term_counts: DataFrame) -> Additions:
-    counts = materialize(term_counts)
-    return {
-        "term_counts": counts,
-        "class_totals": class_totals(counts),
-        "vocabulary": summed("term")(counts.select("term", "n")),
-    }
+def _saver(spark: SparkSession, path: str) -> Callable[[], None]:
+    return partial(_saved_counts(spark, path).catch_up, _count_changes(spark, path))
+
+
+def _reviewed(documents: DataFrame, reviews: DataFrame) -> list[DataFrame]:
+    """The deliveries, which pass the state store by, and the state of their reviews."""
+    verdicts = labelled(reviews).withColumn("event", F.struct("reviewed_at", "review_id", "label"))
+    return [documents.select("doc_id", "text"), track_documents(verdicts, documents)]
 
 
-def _with_vocab_growth(ledger: Ledger, additions: Additions) -> Additions:
-    """Add by how much V changes, looking only at the terms whose totals move."""
-    moved = materialize(additions["vocabulary"])
-    totals = (
-        rows_with_keys(ledger.parts("vocabulary"), moved.select("term"))
-        .withColumn("before", F.col("n"))
-        .unionByName(moved, allowMissingColumns=True)
-        .groupBy("term")
-        .agg(F.sum("before").alias("before"), F.sum("n").alias("after"))
+def _store_texts(path: str, batch_id: int, deliveries: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Keep the documents that are new in a batch, and return them as read back."""
+    texts, new = _texts(tracked.sparkSession, path), first_deliveries(deliveries, tracked, batch_id)
+    texts.append(batch_id, new.sortWithinPartitions("doc_id"))
+    return texts.read([batch_id])
+
+
+def _learn(path: str, batch_id: int, tracked: DataFrame) -> None:
+    """Move the counts of each delivered document whose class the batch changes."""
+    spark = tracked.sparkSession
+    history = BatchTable(spark, f"{path}/reviews", _REVIEWS)
+    counted = previous_events(tracked.where(F.col("delivered_in") < batch_id), history, batch_id)
+    delivered = tracked.where(F.isnotnull("delivered_in"))
+    classes = delivered.join(counted, "doc_id", "left").select(
+        "doc_id",
+        F.col("delivered_in").alias("batch_id"),
+        F.col("previous.label").alias("before"),
+        F.col("latest.label").alias("after"),
     )
-    growth = F.count_if(F.col("after") > 0) - F.count_if(F.col("before") > 0)
-    return {**additions, "vocabulary": moved, "vocab_size": totals.agg(growth.alias("vocab_size"))}
-
-
-def _model_for(ledger: Ledger, documents: DataFrame) -> Model:
-    """The current model with only the counts that some documents need; the rest is just scanned."""
-    counts = counts_needed_by(documents, ledger.parts("term_counts"))
-    size = ledger.read("vocab_size").first()
-    return Model(
-        add_counts(counts),
-        ledger.read("class_totals"),
-        empty_table(ledger.spark, MODEL_SCHEMAS["vocabulary"]),
-        unlisted_terms=size.vocab_size if size else 0,
+    moving = materialize(classes.where("before IS DISTINCT FROM after"))
+    texts = _texts(spark, path).look_up(moving.select("doc_id", "batch_id"))
+    moves = moving.join(texts, "doc_id").selectExpr(
+        "text", "stack(2, before, -1, after, 1) AS (label, sign)"
     )
+    additions = {
+        _count_changes(spark, path): signed_term_counts(moves),
+        history: latest_events(tracked, batch_id),
+    }
+    append_all(batch_id, additions)

@@ -6,7 +6,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,58 +19,15 @@ from wordvote.operators.checkpoints import materialize
 from wordvote.operators.classification import naive_bayes
 from wordvote.operators.corpus import frequency_table, labelled, with_terms
 from wordvote.operators.evaluation import is_right
-from wordvote.operators.lookup import Lookup, rows_with_keys
+from wordvote.operators.lookup import Lookup
 from wordvote.operators.model import Model
 from wordvote.operators.scorer import Scorer
-from wordvote.streaming.arrivals import without_repeats
-from wordvote.streaming.ledger import Additions, Ledger, Table, summed
+from wordvote.streaming.arrivals import for_each_batch, without_repeats
+from wordvote.streaming.outputs import SAVE_EVERY, BatchTable, Totals, summed
+from wordvote.streaming.tracking import earlier_batches, first_deliveries, track_documents
 
-
-def _merge_terms(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("term").agg(
-        F.sum("n_docs").alias("n_docs"),
-        F.sum("n_tokens").alias("n_tokens"),
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
-    )
-
-
-def _merge_accuracy(rows: DataFrame) -> DataFrame:
-    days = summed("review_day")(rows.drop("accuracy"))
-    return days.withColumn("accuracy", F.col("n_right") / F.col("n_reviews"))
-
-
-PREDICTION_TABLES = {
-    "predictions": Table("doc_id bigint, feed string, predicted string, score double")
-}
-CLASS_MIX_TABLES = {
-    "daily_counts": Table(
-        "event_day date, predicted string, n_docs bigint, n_late bigint",
-        summed("event_day", "predicted"),
-        small=True,
-    )
-}
-NEW_TERM_TABLES = {
-    "unknown_terms": Table(
-        "term string, n_docs bigint, n_tokens bigint, first_day date, last_day date", _merge_terms
-    )
-}
-ACCURACY_TABLES = {
-    "predictions": Table(
-        "doc_id bigint, queued_at timestamp, predicted string", sorted_by="doc_id"
-    ),
-    # Reviews that wait for their document. Once matched they are cancelled, and go at a merge.
-    "early_reviews": Table(
-        "doc_id bigint, label string, reviewed_at timestamp, n bigint",
-        summed("doc_id", "label", "reviewed_at"),
-        sorted_by="doc_id",
-    ),
-    "daily_accuracy": Table(
-        "review_day date, n_reviews bigint, n_right bigint, accuracy double",
-        _merge_accuracy,
-        small=True,
-    ),
-}
+_PREDICTIONS = "doc_id bigint, feed string, predicted string, score double"
+_TERMS = "term string, n_docs bigint, n_tokens bigint, first_day date, last_day date"
 
 
 def stream_classify(
@@ -78,22 +37,23 @@ def stream_classify(
     every: str | None = None,
     repeats_within: str | None = None,
 ) -> StreamingQuery:
-    """Write each document's class and score exactly once."""
+    """Write each document's class and score exactly once, to the table ``path/predictions``."""
     scorer = naive_bayes(model)
+    written = BatchTable(documents.sparkSession, f"{path}/predictions", _PREDICTIONS)
 
-    def step(batch: DataFrame) -> Additions:
-        predictions = _predict(scorer, materialize(batch), "doc_id", "feed")
-        return {"predictions": predictions.select("doc_id", "feed", "predicted", "score")}
+    def step(batch_id: int, batch: DataFrame) -> None:
+        predictions = predict_batch(scorer, batch, "doc_id", "feed")
+        written.append(batch_id, predictions.select("doc_id", "feed", "predicted", "score"))
 
     stream = without_repeats(
         documents.select("doc_id", "feed", "text"), "doc_id", within=repeats_within
     )
-    return Ledger(documents.sparkSession, path, PREDICTION_TABLES).follow(stream, step, every)
+    return for_each_batch([stream], step, path, every)
 
 
 def read_stream_predictions(spark: SparkSession, path: str) -> DataFrame:
     """What `stream_classify` has written: doc_id, feed, predicted and score."""
-    return Ledger(spark, path, PREDICTION_TABLES).read("predictions")
+    return BatchTable(spark, f"{path}/predictions", _PREDICTIONS).read().drop("batch_id")
 
 
 def stream_class_mix(
@@ -107,12 +67,12 @@ def stream_class_mix(
     """Count documents per class and UTC day of publication, correcting past days for latecomers."""
     scorer = naive_bayes(model)
 
-    def step(batch: DataFrame) -> Additions:
-        predictions = _predict(scorer, materialize(batch), "doc_id", "event_day", "is_late")
+    def step(batch_id: int, batch: DataFrame) -> None:
+        predictions = predict_batch(scorer, batch, "doc_id", "event_day", "is_late")
         counts = predictions.groupBy("event_day", "predicted").agg(
             F.count("*").alias("n_docs"), F.count_if("is_late").alias("n_late")
         )
-        return {"daily_counts": counts}
+        _daily_counts(batch.sparkSession, path).add(batch_id + 1, counts)
 
     delay = seconds_between("published_at", "queued_at")
     dated = documents.select(
@@ -121,13 +81,13 @@ def stream_class_mix(
         utc_day(F.coalesce("published_at", "queued_at")).alias("event_day"),
         (delay > late_after.total_seconds()).alias("is_late"),
     )
-    ledger = Ledger(documents.sparkSession, path, CLASS_MIX_TABLES)
-    return ledger.follow(without_repeats(dated, "doc_id", within=repeats_within), step, every)
+    stream = without_repeats(dated, "doc_id", within=repeats_within)
+    return for_each_batch([stream], step, path, every)
 
 
 def read_class_mix(spark: SparkSession, path: str) -> DataFrame:
     """What `stream_class_mix` keeps: event_day, predicted, n_docs and n_late."""
-    return Ledger(spark, path, CLASS_MIX_TABLES).read("daily_counts")
+    return _daily_counts(spark, path).saved()
 
 
 def stream_new_terms(
@@ -137,14 +97,18 @@ def stream_new_terms(
     every: str | None = None,
     repeats_within: str | None = None,
     min_docs: int = 3,
+    save_every: int = SAVE_EVERY,
 ) -> StreamingQuery:
     """Keep count of the terms that turn up in documents and are not in a vocabulary.
 
-    Those in at least ``min_docs`` documents are written as the table ``path/new_terms``.
+    Those in at least ``min_docs`` documents are saved as the table ``path/new_terms``, after every
+    ``save_every`` batches and when a run ends.
     """
     known = Lookup.of(vocabulary.select("term"), "term")
+    per_batch, totals = _unknown_terms(documents.sparkSession, path)
+    totals = replace(totals, derived={"new_terms": partial(_recurring, min_docs=min_docs)})
 
-    def step(batch: DataFrame) -> Additions:
+    def step(batch_id: int, batch: DataFrame) -> None:
         day = utc_day("queued_at")
         sightings = frequency_table(batch).select(
             "term",
@@ -154,22 +118,19 @@ def stream_new_terms(
             day.alias("last_day"),
         )
         terms = materialize(_merge_terms(sightings))
-        return {"unknown_terms": known.narrowed_to(terms).join_unskewed(terms, "anti")}
+        per_batch.append(batch_id, known.narrowed_to(terms).join_unskewed(terms, "anti"))
 
     stream = without_repeats(
         documents.select("doc_id", "queued_at", "text"), "doc_id", within=repeats_within
     )
-    spark = documents.sparkSession
-    return Ledger(spark, path, NEW_TERM_TABLES).follow(
-        stream, step, every, lambda: {"new_terms": read_new_terms(spark, path, min_docs)}
-    )
+    save = partial(totals.catch_up, per_batch)
+    return for_each_batch([stream], step, path, every, save, save_every)
 
 
 def read_new_terms(spark: SparkSession, path: str, min_docs: int = 3) -> DataFrame:
     """The terms that `stream_new_terms` has found in at least ``min_docs`` documents."""
-    return Ledger(spark, path, NEW_TERM_TABLES).read("unknown_terms").where(
-        F.col("n_docs") >= min_docs
-    )
+    per_batch, totals = _unknown_terms(spark, path)
+    return _recurring(totals.current(per_batch), min_docs)
 
 
 def stream_review_accuracy(
@@ -185,57 +146,96 @@ def stream_review_accuracy(
 
     A review is counted in the batch that brings the later of it and its document. A stream-stream
     join would do the same, but would gather all reviews of one document in one task's state.
+    ``repeats_within`` applies to the reviews; a document is remembered for good.
     """
-    scorer = naive_bayes(model)
-    ledger = Ledger(documents.sparkSession, path, ACCURACY_TABLES)
-    review_columns = ["doc_id", "label", "reviewed_at"]
-
-    def step(batch: DataFrame) -> Additions:
-        batch = materialize(batch)
-        predicted = _predict(
-            scorer, batch.where(F.isnull("review_id")), "doc_id", "queued_at", keep_unscored=True
+    scorer, spark = naive_bayes(model), documents.sparkSession
+    predictions, early_reviews = _review_tables(spark, path)
+
+    def step(batch_id: int, deliveries: DataFrame, verdicts: DataFrame, tracked: DataFrame) -> None:
+        new = first_deliveries(deliveries, tracked, batch_id)
+        predicted = predict_batch(scorer, new, "doc_id", "queued_at", keep_unscored=True)
+        predictions.append(batch_id, predicted.select("doc_id", "queued_at", "predicted"))
+        undelivered = tracked.where(F.isnull("delivered_in")).select("doc_id")
+        early_reviews.append(batch_id, Lookup.of(undelivered, "doc_id").join(verdicts, "semi"))
+
+        awaited = tracked.where(F.col("delivered_in") == batch_id)
+        now_due = early_reviews.look_up(
+            awaited.select("doc_id", F.explode(earlier_batches(batch_id)).alias("batch_id"))
         )
-        predictions = Lookup.of(predicted.select("doc_id", "queued_at", "predicted"), "doc_id")
-        new_reviews = batch.where(F.isnotnull("review_id"))
-        new_reviews = new_reviews.select(*review_columns, F.lit(1).cast("bigint").alias("n"))
-
-        earlier = rows_with_keys(ledger.parts("predictions"), new_reviews.select("doc_id"))
-        waited = rows_with_keys(ledger.parts("early_reviews"), predictions.frame.select("doc_id"))
-        now_due = summed(*review_columns)(waited)
-        known = Lookup.of(earlier.unionByName(predictions.frame).distinct(), "doc_id")
-        matched = known.join(new_reviews.unionByName(now_due), "left")
-
+        reviewed = tracked.dropna().select("doc_id", F.col("delivered_in").alias("batch_id"))
+        known = Lookup.of(predictions.look_up(reviewed), "doc_id")
         delay = seconds_between("queued_at", "reviewed_at")
         counts = (
-            matched.where(delay.between(0, reviewed_within.total_seconds()))
+            known.join(verdicts.unionByName(now_due))
+            .where(delay.between(0, reviewed_within.total_seconds()))
             .groupBy(utc_day("reviewed_at").alias("review_day"))
-            .agg(
-                F.sum("n").alias("n_reviews"),
-                F.sum(F.when(is_right(), F.col("n")).otherwise(0)).alias("n_right"),
-            )
+            .agg(F.count("*").alias("n_reviews"), F.count_if(is_right()).alias("n_right"))
         )
-        waiting = matched.where(F.isnull("queued_at")).select(*review_columns, "n")
-        return {
-            "predictions": predictions.frame,
-            "early_reviews": waiting.unionByName(now_due.withColumn("n", -F.col("n"))),
-            "daily_accuracy": counts,
-        }
-
-    both = documents.select("doc_id", "queued_at", "text").unionByName(
-        labelled(reviews), allowMissingColumns=True
-    )
-    return ledger.follow(
-        without_repeats(both, "doc_id", "review_id", within=repeats_within), step, every
-    )
+        _daily_accuracy(spark, path).add(batch_id + 1, counts)
+
+    distinct = without_repeats(labelled(reviews), "review_id", within=repeats_within)
+    streams = [
+        documents.select("doc_id", "queued_at", "text"),
+        distinct.select("doc_id", "label", "reviewed_at"),
+        track_documents(labelled(reviews).withColumnRenamed("review_id", "event"), documents),
+    ]
+    return for_each_batch(streams, step, path, every)
 
 
 def read_review_accuracy(spark: SparkSession, path: str) -> DataFrame:
     """What `stream_review_accuracy` keeps: review_day, n_reviews, n_right and accuracy."""
-    return Ledger(spark, path, ACCURACY_TABLES).read("daily_accuracy")
+    return _daily_accuracy(spark, path).saved()
 
 
-def _predict(
+def read_waiting_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """The reviews (doc_id, label, reviewed_at) whose document has still not been delivered."""
+    predictions, early_reviews = _review_tables(spark, path)
+    return early_reviews.read().drop("batch_id").join(predictions.read(), "doc_id", "anti")
+
+
+def predict_batch(
     scorer: Scorer, batch: DataFrame, *columns: str, keep_unscored: bool = False
 ) -> DataFrame:
+    """Like `Scorer.predict` for the texts of one batch, which never shuffles a large model."""
     documents = with_terms(batch, *columns)
     return scorer.narrowed_to(documents).predict(documents, keep_unscored)
+
+
+def _daily_counts(spark: SparkSession, path: str) -> Totals:
+    schema = "event_day date, predicted string, n_docs bigint, n_late bigint"
+    return Totals(spark, path, "daily_counts", schema, summed("event_day", "predicted"))
+
+
+def _unknown_terms(spark: SparkSession, path: str) -> tuple[BatchTable, Totals]:
+    totals = Totals(spark, path, "unknown_terms", _TERMS, _merge_terms)
+    return BatchTable(spark, f"{path}/sightings", _TERMS), totals
+
+
+def _merge_terms(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("term").agg(
+        F.sum("n_docs").alias("n_docs"),
+        F.sum("n_tokens").alias("n_tokens"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    )
+
+
+def _recurring(terms: DataFrame, min_docs: int) -> DataFrame:
+    return terms.where(F.col("n_docs") >= min_docs)
+
+
+def _review_tables(spark: SparkSession, path: str) -> list[BatchTable]:
+    schemas = {
+        "predictions": "doc_id bigint, queued_at timestamp, predicted string",
+        "early_reviews": "doc_id bigint, label string, reviewed_at timestamp",
+    }
+    return [BatchTable(spark, f"{path}/{name}", schema) for name, schema in schemas.items()]
+
+
+def _daily_accuracy(spark: SparkSession, path: str) -> Totals:
+    def combine(rows: DataFrame) -> DataFrame:
+        days = summed("review_day")(rows.drop("accuracy"))
+        return days.withColumn("accuracy", F.col("n_right") / F.col("n_reviews"))
+
+    schema = "review_day date, n_reviews bigint, n_right bigint, accuracy double"
+    return Totals(spark, path, "daily_accuracy", schema, combine)
