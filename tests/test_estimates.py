@@ -11,7 +11,7 @@ from pyspark.ml.linalg import Vectors
 
 from tests import brute_force, samples
 from tests.comparing import assert_rows, rows_of
-from wordvote.operators import shards, sketches
+from wordvote.operators import discovery, shards, sketches
 from wordvote.operators.calibration import fit_temperature
 from wordvote.operators.discovery import discover_classes
 from wordvote.operators.evaluation import bootstrap_macro_f1
@@ -240,3 +240,10 @@ def test_discovered_groups_are_the_planted_topics(table):
     sizes = Counter(row.group_id for row in found.values())
     assert all(row.group_docs == sizes[row.group_id] for row in found.values() if row.top_terms)
     assert discover_classes(table([])).isEmpty()
+
+
+def test_discovery_that_damping_has_brought_to_a_halt_has_not_settled(table, monkeypatch):
+    monkeypatch.setattr(discovery, "_HALF_PACE_AFTER", 1e-6)
+    documents = table(samples.topical_corpus(["farm", "fuel", "ship"], 90))
+    with pytest.raises(RuntimeError, match="not settled"):
+        discover_classes(documents, n_groups=6, max_iterations=3)

@@ -33,13 +33,14 @@ def discover_classes(
     tolerance: float = 0.02,
     n_top_terms: int = 10,
     seed: int = 0,
+    max_iterations: int = 300,
 ) -> DataFrame:
     """Sort documents (doc_id, text) into at most ``n_groups`` groups that could become classes.
 
     Gives per document its ``group_id`` and the ``confidence`` in it, and for people to name the
     group by, its size ``group_docs`` and its ``top_terms``. Every term counts, and only a document
-    without tokens has nulls. The fit ends once an iteration moves no more than the share
-    ``tolerance`` of the documents, which its falling pace makes certain.
+    without tokens has nulls. The fit ends once a full, undamped step would move no more than the
+    share ``tolerance`` of the documents. It raises if that takes over ``max_iterations``.
     """
     counted = with_terms(unlabelled, "doc_id", tokenizer=term_frequencies)
     documents, corpus = measure(
@@ -52,8 +53,9 @@ def discover_classes(
     shards = Shards(usable, corpus["n_entries"])
     seeds = _seeds(usable.where(F.col("n_tokens") >= F.lit(corpus["usual_length"])), n_groups, seed)
     mixture = _Mixture(*seeds, corpus["n_tokens"])
-    while corpus["n_tokens"] and mixture.step(shards) > tolerance:
-        pass
+    while corpus["n_tokens"] and (change := mixture.step(shards)) > tolerance:
+        if mixture.n_steps >= max_iterations:
+            raise RuntimeError(f"{change:.3g} of the documents had still not settled in a group")
 
     members = shards.read(mixture.result, "doc_id long, group_id int, confidence double")
     grouped = Lookup.of(members, "doc_id").join_unskewed(documents, "left")
@@ -70,7 +72,7 @@ class _Mixture:
         self.n_steps = 0
 
     def step(self, shards: Shards) -> float:
-        """Improve all beliefs once, and return the share of them that moved."""
+        """Improve all beliefs once, and return the share of them that a full step would move."""
         sums = shards.step(self._spread, self._update, 2 + len(self.seed_ids))
         self.group_tokens = sums[2:]
         self.n_steps += 1
@@ -107,9 +109,9 @@ class _Mixture:
 
         evidence = shard.per_document(log_lifts) * EFFECTIVE_LENGTH / lengths
         target = softmax(np.log1p(np.maximum(overall[:-1] - own, 0)) + evidence)
-        move = (target - before) / (1 + self.n_steps / _HALF_PACE_AFTER)
-        sums = [[np.abs(move).sum() / 2, len(shard)], ((before + move) * lengths).sum(axis=0)]
-        return {"beliefs": before + move}, np.concatenate(sums)
+        beliefs = before + (target - before) / (1 + self.n_steps / _HALF_PACE_AFTER)
+        sums = [[np.abs(target - before).sum() / 2, len(shard)], (beliefs * lengths).sum(axis=0)]
+        return {"beliefs": beliefs}, np.concatenate(sums)
 
 
 def _seeds(documents: DataFrame, n_groups: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
