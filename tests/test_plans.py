@@ -29,10 +29,18 @@ DEGENERATE = {
         "model_stats",
         "overall_metrics",
         "rescore_after_changes",
+        "retrain_and_release",
+        "trace_mistakes",
     ],
     "one_class": ["explain_predictions", "reject_thresholds", "roc_auc_by_class", "self_training"],
     "no_documents": ["estimate_class_shares", "overall_metrics", "roc_auc_by_class"],
-    "no_rows": ["compare_scoring_modes", "cross_validate", "learning_curve", "smoothing_sweep"],
+    "no_rows": [
+        "compare_scoring_modes",
+        "cross_validate",
+        "learning_curve",
+        "retrain_and_release",
+        "smoothing_sweep",
+    ],
 }
 # Those that score documents are run again with a broadcast budget that no model fits.
 SCORING = [
@@ -71,7 +79,7 @@ def test_query_matches_its_sql(comparisons, tables, name):
     comparisons[tables, name].result()
 
 
-def test_only_estimates_go_without_sql():
+def test_only_estimates_and_iterations_go_without_sql():
     assert QUERIES.keys() - STATEMENTS.keys() == {
         "approx_frequent_terms",
         "approx_margin_quantiles",
@@ -80,4 +88,5 @@ def test_only_estimates_go_without_sql():
         "discover_classes",
         "fit_temperature",
         "logistic_baseline",
+        "merge_similar_classes",
     }

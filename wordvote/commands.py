@@ -8,8 +8,9 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordvote.jobs import classification, exchange, maintenance
+from wordvote.jobs import classification, exchange, maintenance, release
 from wordvote.operators.audits import audit_corpus_files
+from wordvote.operators.class_tree import build_class_tree
 from wordvote.plans import corpora, incoming, models, predictions, quality
 from wordvote.sources import folders, versions
 from wordvote.sources.models import load_model, save_model
@@ -184,6 +185,31 @@ def prune(
     maintenance.prune_model(load_model(spark, model).term_counts, output, min_count, overwrite)
 
 
+@command
+def merge_classes(
+    spark: SparkSession, model: str, merges: int, output: str, overwrite: bool = False
+) -> None:
+    """Save a model in which the two most alike classes have been merged so many times."""
+    merged = build_class_tree(load_model(spark, model)).merged_model(merges)
+    save_model(merged, output, overwrite=overwrite)
+
+
+@command
+def retrain_and_release(
+    spark: SparkSession,
+    training: str,
+    changes: str,
+    documents: str,
+    reviews: str,
+    held_out: str,
+    output: str,
+    resume: bool = False,
+) -> None:
+    """Retrain on changes and reviews, release if no worse, and classify unreviewed documents."""
+    tables = (read_table(spark, path) for path in (training, changes, documents, reviews, held_out))
+    print(release.retrain_and_release(*tables, output, resume).folder)
+
+
 @command
 def query(
     spark: SparkSession,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wordvote.functions.keys import KEY_SEPARATOR
 from wordvote.jobs.exchange import write_packs_from_tree
 from wordvote.jobs.progress import Progress, log
+from wordvote.jobs.stages import run_stages
 from wordvote.operators.checkpoints import materialize
 from wordvote.operators.classification import check_scoring_mode, classify, classify_by_name
 from wordvote.operators.corpus import true_labels, unpack_records
@@ -26,7 +27,7 @@ from wordvote.sources.packs import (
 )
 from wordvote.sources.predictions import read_predictions, write_predictions
 from wordvote.sources.tables import read_corpus, read_table, write_table
-from wordvote.sources.versions import check_writable, committed_versions, publish, resolve
+from wordvote.sources.versions import check_writable, resolve
 
 
 class Run(NamedTuple):
@@ -162,16 +163,7 @@ def classify_folders(spark: SparkSession, root: str, output_path: str, resume: b
         "model": lambda folder: write_model(count_terms(corpus(TRAINING_PACK)), folder),
         "predictions": predict,
     }
-    last_run = max(committed_versions(spark, packs_path), default=0)
-    is_unfinished = last_run not in (0, *committed_versions(spark, f"{output_path}/predictions"))
-    number = last_run if resume and is_unfinished else last_run + 1
-    progress = Progress()
-    for name, write in stages.items():
-        path = f"{output_path}/{name}"
-        if number in committed_versions(spark, path):
-            continue
-        with progress.stage(name), publish(spark, path, overwrite=True, number=number) as folder:
-            write(folder)
+    progress = run_stages(spark, output_path, stages, resume)
     folder = resolve(spark, f"{output_path}/predictions")
     return Run(read_predictions(spark, folder), folder, progress)
 

@@ -20,6 +20,12 @@ def distinct_documents(incoming: DataFrame) -> DataFrame:
     return incoming.dropDuplicates(["doc_id"])
 
 
+def reviewed_labels(reviews: DataFrame) -> DataFrame:
+    """Per doc_id, the label of its latest review that gives one; a tie goes to the greater id."""
+    latest = F.max_by("label", F.struct("reviewed_at", "review_id"))
+    return labelled(reviews).groupBy("doc_id").agg(latest.alias("label"))
+
+
 def unknown_term_rates(incoming: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per ``queued_day`` and ``feed``: how much of the text lies outside a vocabulary."""
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordvote.jobs import release
 from wordvote.operators import adaptation, discovery, monitoring
 from wordvote.operators.classification import classify
 from wordvote.operators.vectors import training_terms
 from wordvote.plans.models import trained_model
+from wordvote.session import scratch_folder
 from wordvote.sources.tables import Tables
 
 
@@ -57,5 +59,15 @@ def discover_classes(spark: SparkSession, table_dir: str) -> DataFrame:
     return discovery.discover_classes(_queue(Tables(spark, table_dir)))
 
 
+def retrain_and_release(
+    spark: SparkSession, table_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The unreviewed documents' classes, by a retrained model unless that does worse on tests."""
+    names = "train_docs", "corpus_changes", "incoming_docs", "label_reviews", "test_docs"
+    tables = (Tables(spark, table_dir)[name] for name in names)
+    path = output_dir or scratch_folder(spark)
+    return release.retrain_and_release(*tables, path, resume=True).predictions
+
+
 def _queue(tables: Tables) -> DataFrame:
     return monitoring.distinct_documents(tables["incoming_docs"])

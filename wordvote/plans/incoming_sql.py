@@ -88,3 +88,25 @@ WITH queue AS MATERIALIZED ({sql.INCOMING}
 ), adopted_0 AS (SELECT doc_id, 0 AS adopted_round, label AS predicted FROM queue WHERE false
 ), {", ".join(map(_next_adopted, range(5)))}
 FROM adopted_5 UNION ALL SELECT doc_id, NULL, predicted FROM ({_waiting_predictions(5)})"""
+
+RETRAIN_AND_RELEASE = f"""
+WITH verdicts AS (
+    SELECT doc_id, arg_max(label, (reviewed_at, review_id)) AS verdict
+    FROM label_reviews WHERE label IS NOT NULL GROUP BY doc_id
+), corpora AS (
+    SELECT 'current' AS variant, label, text FROM train_docs
+    UNION ALL SELECT 'candidate', label, text FROM ({sql.CHANGED_CORPUS})
+    UNION ALL SELECT 'candidate', verdict, text FROM ({sql.INCOMING}) JOIN verdicts USING (doc_id)
+), both_models AS MATERIALIZED ({sql.counts("FROM corpora")}),
+held_out AS (SELECT unnest(['current', 'candidate']) AS variant, * FROM test_docs),
+decision AS MATERIALIZED (
+    SELECT count(*) FILTER (variant = 'current') AS current_right,
+        count(*) FILTER (variant = 'candidate') AS candidate_right,
+        if(candidate_right >= current_right, 'candidate', 'current') AS released
+    FROM ({sql.predictions("FROM held_out", "FROM both_models")}) WHERE predicted = label
+), backlog AS MATERIALIZED (
+    SELECT released AS variant, doc_id, label, text
+    FROM ({sql.INCOMING}) ANTI JOIN verdicts USING (doc_id), decision
+)
+SELECT doc_id, predicted, score, released, current_right, candidate_right
+FROM ({sql.predictions("FROM backlog", "FROM both_models")}), decision"""

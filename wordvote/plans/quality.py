@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordvote.operators import backtest, calibration, evaluation, validation
+from wordvote.operators import backtest, calibration, class_tree, evaluation, influence, validation
 from wordvote.operators.classification import classify, naive_bayes
 from wordvote.operators.corpus import labelled, with_terms
 from wordvote.operators.model import Model
@@ -92,6 +92,20 @@ def daily_retrain_backtest(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def merge_similar_classes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored model's classes merged step by step, with the test accuracy after each step."""
+    tables = Tables(spark, table_dir)
+    stored = Model.from_counts(stored_term_counts(tables))
+    return class_tree.merge_similar_classes(stored, tables["test_docs"])
+
+
+def trace_mistakes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How much each training document is to blame for the mistakes on the test documents."""
+    tables = Tables(spark, table_dir)
+    model = trained_model(tables)
+    return influence.trace_mistakes(tables["train_docs"], tables["test_docs"], model)
+
+
 class _HeldOut:
     """The labelled test documents under the model of the training documents."""
 

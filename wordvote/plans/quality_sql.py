@@ -180,3 +180,33 @@ WITH queue AS (SELECT doc_id, text, {sql.utc_day("queued_at")} AS queued_day FRO
 SELECT variant AS queued_day,
     (SELECT count(*) FROM added WHERE added.variant = s.variant) AS n_added, {_TALLY}
 FROM settings s LEFT JOIN ({_JUDGED}) USING (variant) GROUP BY variant"""
+
+TRACE_MISTAKES = f"""
+WITH counts AS MATERIALIZED ({sql.counts()}),
+sizes AS MATERIALIZED ({sql.classes("FROM counts")}),
+sides AS MATERIALIZED (
+    SELECT doc_id AS mistake, unnest([predicted, label]) AS label, unnest([1, -1]) AS sign,
+        len({sql.WHITESPACE_TOKENS}) AS size
+    FROM ({sql.predictions()}) JOIN test_docs USING (doc_id, label) SEMI JOIN sizes USING (label)
+    WHERE predicted <> label
+), trained AS (
+    SELECT doc_id, label, len({sql.WHITESPACE_TOKENS}) AS length FROM ({sql.TRAINING})
+), by_sizes AS (
+    SELECT doc_id, label, length = nc AS is_whole_class, count(mistake) AS n_mistakes,
+        fsum(sign * ln(nc / nullif(nc - length, 0)))
+            - fsum(sign * size * ln((nc + v) / (nc - length + v))) AS part
+    FROM trained LEFT JOIN sizes USING (label) LEFT JOIN sides USING (label) GROUP BY ALL
+), by_terms AS (
+    SELECT own.doc_id, fsum(sign * used.tf * ln((n + 1) / (n - own.tf + 1))) AS part
+    FROM ({sql.frequencies(sql.TRAINING)}) own JOIN counts USING (label, term)
+    JOIN (
+        SELECT sides.label, term, sign, tf
+        FROM sides JOIN ({sql.frequencies(sql.TEST)}) ON mistake = doc_id
+    ) used USING (label, term) GROUP BY ALL
+), summed AS (
+    SELECT *, coalesce(s.part, 0) + coalesce(t.part, 0) AS total
+    FROM by_sizes s LEFT JOIN by_terms t USING (doc_id)
+)
+SELECT doc_id, label, n_mistakes,
+    CASE WHEN is_whole_class THEN NULL WHEN abs(total) > 1e-6 THEN total ELSE 0 END AS blame
+FROM summed"""

@@ -92,6 +92,11 @@ def map_cogroups(
     return together.applyInArrow(lambda these, those: as_table(task(these, those)), schema)
 
 
+def local_table(spark: SparkSession, columns: Columns, schema: str) -> DataFrame:
+    """A small table from columns that the application holds; reading it needs no Python worker."""
+    return spark.createDataFrame(_table_maker(spark, schema)(columns))
+
+
 def portions(batches: Batches, by: str = "text", n_bytes: int = PORTION_BYTES) -> Batches:
     """Cut batches so that each holds at most ``n_bytes`` of a column, besides its last row."""
     for batch in batches:
