@@ -55,7 +55,7 @@ def discover_classes(
     mixture = _Mixture(*seeds, corpus["n_tokens"])
     while corpus["n_tokens"] and (change := mixture.step(shards)) > tolerance:
         if mixture.n_steps >= max_iterations:
-            raise RuntimeError(f"{change:.3g} of the documents had still not settled in a group")
+            raise ArithmeticError(f"not converged: {change:.3g} of the documents are still moving")
 
     members = shards.read(mixture.result, "doc_id long, group_id int, confidence double")
     grouped = Lookup.of(members, "doc_id").join_unskewed(documents, "left")
