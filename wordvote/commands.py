@@ -316,10 +316,12 @@ def stream_new_terms(
     output: str,
     every: str = "",
     repeats_within: str = "",
+    save_every: int = SAVE_EVERY,
 ) -> None:
     """Keep count of the terms in arriving documents that a saved model does not know."""
     inputs = _documents(spark, documents), load_model(spark, model).vocabulary
-    serving.stream_new_terms(*inputs, output, every, repeats_within).awaitTermination()
+    query = serving.stream_new_terms(*inputs, output, every, repeats_within, save_every=save_every)
+    query.awaitTermination()
 
 
 @command
