@@ -103,7 +103,8 @@ def test_invalid_text_has_no_tokens_and_an_empty_table_no_rows(docs):
     counts = count_links(invalid, *TOKENIZERS)
     assert counts.collect() == []
     assert_rows(align_documents(invalid, *TOKENIZERS, counts), [(1, 0, 0, 0, 0, "", 0, 0)])
-    assert align_documents(docs([]), *TOKENIZERS, count_links(docs([]), *TOKENIZERS)).collect() == []
+    none = docs([])
+    assert align_documents(none, *TOKENIZERS, count_links(none, *TOKENIZERS)).collect() == []
 
 
 def test_the_query_matches_brute_force(spark, data_dir, encode):

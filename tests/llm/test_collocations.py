@@ -47,7 +47,8 @@ def brute_force(rows, settings):
 def chatter(n_docs):
     """Few words in many orders, one phrase in every third text, and all kinds of separator."""
     rng = random.Random(0)
-    parts = ["the ", "The ", "of\t", "caf\xe9 ", "CAF\xc9 ", "\U0001f33e ", "～ ", ". ", "\v", "a-b!"]
+    parts = ["the ", "The ", "of\t", "caf\xe9 ", "CAF\xc9 ", "\U0001f33e ", "～ "]
+    parts += [". ", "\v", "a-b!"]
     for i in range(n_docs):
         text = "".join(rng.choices(parts, [9, 3, 5, 2, *[1] * 6], k=30)) + f"rare{i} of the"
         text += " all rights are hereby reserved now" * (i % 3 == 0)

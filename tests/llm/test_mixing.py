@@ -1,6 +1,7 @@
 """Mixing sources to target weights."""
 
 import itertools
+import math
 import re
 from collections import Counter
 
@@ -90,3 +91,10 @@ def test_the_query_reports_sizes_targets_and_words_taken(spark, table_dir):
         assert (size, source_size) == (len(corpora.words(given[doc_id].text)), sizes[source])
         assert target == pytest.approx(targets[source]) and taken in (0, size, 2 * size)
     assert sum(row.taken for row in result) == pytest.approx(1.5 * sizes.total(), rel=0.05)
+
+    # Each document's last copy is a draw, so a source may miss its target by a few deviations.
+    for source, target in targets.items():
+        own = [row for row in result if given[row.doc_id].source == source]
+        chance = target / sizes[source] % 1
+        deviation = math.sqrt(chance * (1 - chance) * sum(row.size**2 for row in own))
+        assert abs(sum(row.taken for row in own) - target) <= 3.5 * deviation + 1e-6

@@ -9,6 +9,7 @@ import pytest
 from tests.comparing import assert_rows
 from tests.llm import corpora
 from tests.llm.corpora import edited, prose
+from wordvote.llm import queries
 from wordvote.llm.passage_dedup import Settings, band_keys, remove_repeats, tune_bands
 from wordvote.llm.words import shingle_sets
 
@@ -109,3 +110,11 @@ def test_bands_reach_their_recall_just_at_the_threshold(recall, shape):
     assert found >= recall - 3 * (recall * (1 - recall) / len(longer)) ** 0.5
     with pytest.raises(ValueError, match="cannot reach"):
         tune_bands(0.1, recall, 4)
+
+
+def test_the_query_matches_brute_force(spark, data_dir):
+    table_dir = str(data_dir / "sf0.001")
+    result = queries.without_repeated_passages(spark, table_dir).collect()
+    expected = brute_force(queries.read_documents(spark, table_dir).collect())
+    assert_rows([(row.doc_id, row.text) for row in result], expected)
+    assert any(row.n_removed for row in result)

@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparing import assert_rows, final_plan, rows_of
 from tests.llm import corpora
+from wordvote.llm import queries
 from wordvote.llm.encoding import tokenizer_file
 from wordvote.llm.token_counts import RULES, attribute_tokens, join_fields
 
@@ -28,12 +29,21 @@ def brute_force(doc_id, encoding, sections, rule):
     ]
 
 
-def test_lines_of_odd_rows(docs, encode):
-    expected = []
-    for doc_id, text in corpora.documents_of(corpora.odd_rows()).items():
+def by_line(rows, encode):
+    for doc_id, text in corpora.documents_of(rows).items():
         lines = [("line", *line.span()) for line in re.finditer(r"[^\n]*\n|[^\n]+|\A\Z", text)]
-        expected += brute_force(doc_id, encode(text), lines, "most")
-    assert_rows(attribute_tokens(docs(corpora.odd_rows()), tokenizer_file()), expected)
+        yield from brute_force(doc_id, encode(text), lines, "most")
+
+
+def test_lines_of_odd_rows(docs, encode):
+    counts = attribute_tokens(docs(corpora.odd_rows()), tokenizer_file())
+    assert_rows(counts, by_line(corpora.odd_rows(), encode))
+
+
+def test_the_query_matches_brute_force(spark, data_dir, encode):
+    table_dir = str(data_dir / "sf0.001")
+    expected = by_line(queries.read_documents(spark, table_dir).collect(), encode)
+    assert_rows(queries.line_token_counts(spark, table_dir), expected)
 
 
 @pytest.mark.parametrize("rule", RULES)
