@@ -41,7 +41,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences. Copies of a document differ in ``example_id``."""
+    """Place every row's token ``ids`` in sequences. Copies of a document differ in ``example_id``.
+
+    `wordvote.llm.packing.gather_sequences` turns these pieces into rows to train on.
+    """
     return placed_pieces(docs)
 
 

@@ -22,7 +22,8 @@ def unpacked(result: packing.Packing) -> Counter:
         assert len(lengths) <= result.limits.segments and sum(lengths) <= result.limits.tokens
         assert sum(segment.loss_tokens for segment in row.segments) <= result.limits.loss_tokens
         padding = np.frombuffer(row.ids, "<u4")[sum(lengths) :]
-        assert padding.tolist() == [7] * (result.limits.tokens - sum(lengths))
+        is_padded = sum(lengths).bit_count() > 1
+        assert padding.tolist() == [7] * (result.limits.tokens - sum(lengths)) * is_padded
 
     examples = defaultdict(lambda: ([], []))
     for piece in result.pieces.join(result.placements, "piece_id").orderBy("start").collect():
@@ -70,6 +71,12 @@ def test_items_that_complement_each_other_are_paired():
     assert [demands[items].sum(axis=0).tolist() for items in bins] == [[100, 2, 40]] * 20
 
 
+@pytest.mark.parametrize(("n_words", "n_ids"), [(3, 4), (4, 1024)])
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(docs, n_words, n_ids):
+    packed = pack_documents(docs([(1, " a" * n_words, None)]), tokenizer_file(), end_id=0)
+    assert [len(row.ids) for row in packed.sequences().collect()] == [4 * n_ids]
+
+
 def test_no_rows_and_no_room(docs):
     assert not unpacked(pack_documents(docs([]), tokenizer_file(), end_id=0))
     with pytest.raises(ValueError):

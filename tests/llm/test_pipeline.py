@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -9,6 +10,7 @@ import corpus_pipeline
 from tests import samples
 from tests.llm import corpora
 from tests.llm.corpora import edited, prose
+from wordvote.llm.packing import gather_sequences
 from wordvote.operators.checkpoints import materialize
 
 
@@ -48,5 +50,19 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, docs, write_tables, en
     assert packed == {i: n * (len(encode(texts[i]).ids) + 1) for i, n in ids["mixing"].items()}
 
 
+def test_the_last_stage_holds_all_that_training_needs(spark, docs, encode):
+    rows = corpora.numbered(prose(40 * i, i) for i in range(30))
+    pieces = materialize(corpus_pipeline.STAGES[-1][1](spark, docs(rows), ""), as_table=True)
+    found = sorted(
+        (piece.doc_id, piece.start + at, int(token))
+        for sequence in gather_sequences(pieces, 1024).collect()
+        for piece in sequence.segments
+        for tokens in [np.frombuffer(sequence.ids, "<u4")[piece.offset :]]
+        for at, token in enumerate(tokens[: piece.length])
+    )
+    ids = {doc_id: [*encode(text).ids, 0] for doc_id, text, _ in rows}
+    assert found == [(i, at, token) for i in ids for at, token in enumerate(ids[i])]
+
+
 def test_empty_tables(spark, write_tables):
     assert corpus_pipeline.run(spark, write_tables([], [])).collect() == []

@@ -64,20 +64,27 @@ class Packing:
     limits: Limits
 
     def sequences(self, pad_id: int = 0) -> DataFrame:
-        """One row per sequence: sequence_id, its padded ``ids``, and its ``segments`` in order."""
-        segment = F.struct("offset", "length", "loss_tokens", "doc_id", "start", "ids")
-        gathered = (
-            self.pieces.join(self.placements, "piece_id")
-            .groupBy("sequence_id")
-            .agg(F.sort_array(F.collect_list(segment)).alias("segments"))
-        )
-        ids = F.aggregate("segments.ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
-        padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
-        return gathered.select(
-            "sequence_id",
-            F.rpad(ids, self.limits.tokens * ID_TYPE.itemsize, padding).alias("ids"),
-            F.transform("segments", lambda piece: piece.dropFields("ids")).alias("segments"),
-        )
+        """The pieces put together, as `gather_sequences` says."""
+        placed = self.pieces.join(self.placements, "piece_id")
+        return gather_sequences(placed, self.limits.tokens, pad_id)
+
+
+def gather_sequences(placed: DataFrame, n_tokens: int, pad_id: int = 0) -> DataFrame:
+    """From pieces with their places: sequence_id, its ``ids``, and its ``segments`` in order.
+
+    A sequence is padded to ``n_tokens`` unless its length is a power of two already.
+    """
+    segment = F.struct("offset", "length", "loss_tokens", "doc_id", "start", "ids")
+    in_order = F.sort_array(F.collect_list(segment)).alias("segments")
+    gathered = placed.groupBy("sequence_id").agg(in_order, F.sum("length").alias("length"))
+    ids = F.aggregate("segments.ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
+    length = F.when(F.bit_count("length") == 1, F.col("length").cast("int")).otherwise(n_tokens)
+    padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
+    return gathered.select(
+        "sequence_id",
+        F.rpad(ids, length * ID_TYPE.itemsize, padding).alias("ids"),
+        F.transform("segments", lambda piece: piece.dropFields("ids")).alias("segments"),
+    )
 
 
 def pack_documents(

@@ -43,7 +43,7 @@ def without_repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, table_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
-    return placed_pieces(read_documents(spark, table_dir))
+    return placed_pieces(read_documents(spark, table_dir)).drop("ids")
 
 
 def nearest_neighbours(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -134,11 +134,12 @@ def toxicity_model(docs: DataFrame, table_dir: str) -> ToxicityModel:
 
 
 def placed_pieces(docs: DataFrame) -> DataFrame:
-    """Pack documents within `LIMITS`; one row per piece, with a checksum in place of its ids."""
+    """Pack documents within `LIMITS`; one row per piece, with its ids and their checksum."""
     packing = pack_documents(docs, tokenizer_file(), end_id=0, limits=LIMITS)
     pieces = packing.pieces.withColumn("ids_crc32", F.crc32("ids"))
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    return pieces.join(packing.placements, "piece_id").select(*columns, "example_id")
+    placed = pieces.join(packing.placements, "piece_id")
+    return placed.select(*columns, "example_id", "loss_tokens", "ids")
 
 
 def _labels(spark: SparkSession, table_dir: str, column: str) -> DataFrame:
