@@ -1,6 +1,7 @@
 """Results that SQL cannot state, against brute force: sketches, fits, resampling and discovery."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -225,6 +226,21 @@ def test_the_logistic_baseline_is_close_to_a_fully_converged_fit(
     assert np.mean(close) >= 0.95
 
 
+def test_an_iteration_never_shuffles_the_matrix(table, monkeypatch):
+    plans, measure = [], shards.measure
+
+    def noting_the_plan(frame, **aggregates):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return measure(frame, **aggregates)
+
+    monkeypatch.setattr(shards, "measure", noting_the_plan)
+    monkeypatch.setattr(shards, "ENTRIES_PER_SHARD", 200)
+    with pytest.raises(ArithmeticError):
+        discover_classes(table(samples.topical_corpus("ab", 90)), tolerance=0, max_iterations=2)
+    to_the_matrix = re.findall("FlatMapCoGroupsInArrow.*?InMemoryTableScan", plans[-1], re.DOTALL)
+    assert len(to_the_matrix) == 2 and not any("Exchange" in path for path in to_the_matrix)
+
+
 def test_discovered_groups_are_the_planted_topics(table):
     planted = samples.topical_corpus(["bank", "farm", "fuel"], 240, length=30)
     odd = [(-1, None, None), (-2, None, "unique"), (-3, None, "the " * 5000)]

@@ -50,15 +50,16 @@ def discover_classes(
         usual_length=F.floor(F.expm1(F.avg(F.log1p("n_tokens")))),
     )
     usable = documents.where(F.col("n_tokens") > 0)
-    shards = Shards(usable, corpus["n_entries"])
     seeds = _seeds(usable.where(F.col("n_tokens") >= F.lit(corpus["usual_length"])), n_groups, seed)
     mixture = _Mixture(*seeds, corpus["n_tokens"])
-    while corpus["n_tokens"] and (change := mixture.step(shards)) > tolerance:
-        if mixture.n_steps >= max_iterations:
-            raise ArithmeticError(f"not converged: {change:.3g} of the documents are still moving")
-
-    members = shards.read(mixture.result, "doc_id long, group_id int, confidence double")
-    grouped = Lookup.of(members, "doc_id").join_unskewed(documents, "left")
+    with Shards(usable, corpus["n_entries"]) as shards:
+        while corpus["n_tokens"] and (change := mixture.step(shards)) > tolerance:
+            if mixture.n_steps >= max_iterations:
+                raise ArithmeticError(f"not converged: {change:.3g} of the documents still move")
+        fitted = shards.read(mixture.result, "doc_id long, group_id int, confidence double")
+        members = Lookup.of(fitted, "doc_id")
+
+    grouped = members.join_unskewed(documents, "left")
     groups = _describe(grouped.where(F.isnotnull("group_id")), corpus["n_entries"], n_top_terms)
     described = Lookup.of(groups, "group_id").join(grouped, "left")
     return described.select("doc_id", "group_id", "confidence", "group_docs", "top_terms")

@@ -55,12 +55,13 @@ def classify_logistic(
         _unit_length(_features(slots.join(labelled(training)), "doc_id", "slot")),
         n_entries=F.sum(F.size("terms") + 1),
     )
-    shards = Shards(examples, size["n_entries"])
     descent = _Descent(sum_by_place(shares, slots.n_rows), n_docs, 2 * penalty)
-    if n_docs and not any(descent.step(shards) <= tolerance for _ in range(max_iterations)):
-        raise ArithmeticError(f"the logistic fit has not converged in {max_iterations} iterations")
+    with Shards(examples, size["n_entries"]) as shards:
+        if n_docs and not any(descent.step(shards) <= tolerance for _ in range(max_iterations)):
+            raise ArithmeticError(f"the logistic fit has not converged in {max_iterations} steps")
+        fitted = shards.read(descent.result, "doc_id long, vector array<double>")
+        vectors = Lookup.of(fitted, "doc_id")
 
-    vectors = Lookup.of(shards.read(descent.result, "doc_id long, vector array<double>"), "doc_id")
     matrix = TermMatrix.from_documents(vectors.join_unskewed(examples), slots.n_rows)
     bias = F.get(constant_vector(descent.biases), F.col("slot").cast("int"))
     classes = slots.frame.select("label", bias.alias("bias"), F.lit(0.0).alias("slope"))

@@ -5,6 +5,9 @@ arrays, and so is its part of the fit's state. A step is a single Spark job: sha
 per document into a vector per term, those are totalled across shards, and each shard updates its
 state from the totals. A term travels once per shard however common it is, and after the first step
 only if several shards have it. Terms are known by 64-bit hashes.
+
+The matrix stays cached where it was dealt, and only the state moves. An executor that is lost gets
+its shards back from the checkpoint.
 """
 
 from __future__ import annotations
@@ -21,11 +24,12 @@ from pyspark.sql import functions as F
 
 from wordvote.operators.checkpoints import materialize, measure
 from wordvote.ragged import Ragged, first_of_runs
-from wordvote.tasks import Columns, map_cogroups, map_groups, n_parts, parcels
+from wordvote.tasks import Columns, local_table, map_cogroups, map_groups, n_parts, parcels
 
 ENTRIES_PER_SHARD = 2**20
 
 _ENTRIES_AT_ONCE = 2**13
+_ARRAYS = "shard int, arrays binary"
 _PARCEL = "terms binary, sums binary"
 # Stands for a term that every document has once.
 _EVERY_DOCUMENT = 0
@@ -71,7 +75,10 @@ Update = Callable[[Shard, np.ndarray, np.ndarray], tuple[Arrays, np.ndarray]]
 
 
 class Shards:
-    """Documents (doc_id, weighted ``terms`` and any numeric columns) and the state of a fit."""
+    """Documents (doc_id, weighted ``terms`` and any numeric columns) and the state of a fit.
+
+    Use it in a ``with`` block, for the length of which the matrix is cached.
+    """
 
     def __init__(self, documents: DataFrame, n_entries: int | None):
         self._count = n_parts(documents.sparkSession, n_entries, ENTRIES_PER_SHARD)
@@ -82,8 +89,16 @@ class Shards:
                 "terms": F.transform("terms.term", lambda term: F.xxhash64(term)),
             }
         )
-        self._fixed = materialize(map_groups(dealt, ["shard"], _build, "shard int, arrays binary"))
-        self._state = self._fixed.limit(0)
+        built = materialize(map_groups(dealt, ["shard"], _build, _ARRAYS))
+        self._fixed = self._by_shard(built)
+        self._state = local_table(built.sparkSession, {}, _ARRAYS)
+
+    def __enter__(self) -> Shards:
+        self._fixed.persist()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._fixed.unpersist()
 
     def step(self, spread: Spread, update: Update, n_sums: int) -> np.ndarray:
         """Replace the state, and return the total of the ``n_sums`` numbers that shards report.
@@ -91,17 +106,14 @@ class Shards:
         ``spread`` gives a vector per document. ``update`` is given their `Shard.per_term` over the
         whole corpus and their plain sum, and returns the new state and its numbers.
         """
-        shards = self._together()
         send = partial(_send, spread=spread, n_buckets=self._count)
-        sent = map_groups(shards, ["shard"], send, f"bucket int, {_PARCEL}, shard int")
+        sent = self._with_shards(self._state, send, f"bucket int, {_PARCEL}, shard int")
         buckets = sent.repartitionById(self._count, "bucket")
         totals = map_groups(buckets, ["bucket"], _add_up, f"shard int, {_PARCEL}")
-        updated = map_cogroups(
-            shards,
-            totals.repartitionById(self._count, "shard"),
-            ["shard"],
+        updated = self._with_shards(
+            totals.unionByName(self._state, allowMissingColumns=True),
             partial(_receive, spread=spread, update=update),
-            "shard int, arrays binary, sums array<double>",
+            f"{_ARRAYS}, sums array<double>",
         )
         sums = F.expr("array(" + ", ".join(f"sum(sums[{at}])" for at in range(n_sums)) + ")")
         state, reported = measure(updated, sums=F.array_join(sums, " ", "0"))
@@ -110,10 +122,16 @@ class Shards:
 
     def read(self, columns_of: Callable[[Shard], Columns], schema: str) -> DataFrame:
         """A table of what a function makes of each shard."""
-        return map_groups(self._together(), ["shard"], lambda rows: columns_of(_load(rows)), schema)
+        return self._with_shards(self._state, lambda *rows: columns_of(_load(*rows)), schema)
+
+    def _with_shards(self, rows: DataFrame, task: Callable, schema: str) -> DataFrame:
+        """Send rows to the shards that they name, and apply ``task`` to each shard and its rows."""
+        # Fresh aliases keep Spark from taking two uses of the matrix for a self-join.
+        matrix = self._fixed.toDF(*self._fixed.columns)
+        return map_cogroups(matrix, self._by_shard(rows), ["shard"], task, schema)
 
-    def _together(self) -> DataFrame:
-        return self._fixed.unionByName(self._state).repartitionById(self._count, "shard")
+    def _by_shard(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._count, "shard")
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -137,8 +155,8 @@ def _build(documents: pa.Table) -> Columns:
     return {"shard": documents["shard"][:1], "arrays": [_packed(arrays)]}
 
 
-def _send(rows: pa.Table, spread: Spread, n_buckets: int) -> Columns:
-    shard = _load(rows)
+def _send(rows: pa.Table, state: pa.Table, spread: Spread, n_buckets: int) -> Columns:
+    shard = _load(rows, state)
     vectors, travels = spread(shard), shard.state.get("travels", slice(None))
     terms = np.insert(shard.terms[travels], 0, _EVERY_DOCUMENT)
     sums = np.insert(shard.per_term(vectors)[travels], 0, vectors.sum(axis=0), axis=0)
@@ -158,8 +176,8 @@ def _add_up(bucket: pa.Table) -> Columns:
     return parcels("shard", senders[terms.rows[wanted]], terms=terms.values[wanted], sums=replies)
 
 
-def _receive(rows: pa.Table, replies: pa.Table, spread: Spread, update: Update) -> Columns:
-    shard, (terms, sums) = _load(rows), _opened(replies)
+def _receive(rows: pa.Table, received: pa.Table, spread: Spread, update: Update) -> Columns:
+    shard, (terms, sums) = _load(rows, received), _opened(received)
     is_term = terms.values != _EVERY_DOCUMENT
     travels = np.searchsorted(shard.terms, terms.values[is_term])
     totals = shard.per_term(spread(shard))
@@ -180,10 +198,11 @@ def _packed(arrays: Arrays) -> bytes:
     return content.getvalue()
 
 
-def _load(rows: pa.Table) -> Shard:
+def _load(*tables: pa.Table) -> Shard:
     def arrays() -> Iterator[tuple[str, np.ndarray]]:
-        for content in rows["arrays"].to_pylist():
-            yield from np.load(io.BytesIO(content)).items()
+        for rows in tables:
+            for content in rows["arrays"].drop_null().to_pylist():
+                yield from np.load(io.BytesIO(content)).items()
 
     state = dict(arrays())
     return Shard(*map(state.pop, ("rows", "places", "values", "terms")), state)
