@@ -7,7 +7,6 @@ is gone. That is an ordinary model, which every other job can load.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,6 @@ from wordvote.operators.model import (
 from wordvote.operators.scorer import Scorer
 from wordvote.sources.models import MODEL_SCHEMAS, read_model_tables
 from wordvote.sources.packs import TRAINING_PACK
-from wordvote.sources.versions import committed_versions
 from wordvote.streaming.arrivals import claim_for_stream, for_each_batch
 from wordvote.streaming.outputs import SAVE_EVERY, BatchTable, Totals, append_all
 from wordvote.streaming.serving import predict_batch
@@ -45,7 +43,8 @@ _PREDICTIONS = "doc_id bigint, predicted string, score double, model_version big
 
 def read_model(spark: SparkSession, path: str) -> Model:
     """The model of any job of this module as of its last batch, whether that is saved or not."""
-    counts = _saved_counts(spark, path).current(_count_changes(spark, path))
+    changes, saved = _counts(spark, path)
+    counts = saved.current(changes)
     return Model(counts, class_totals(counts), vocabulary(counts))
 
 
@@ -53,12 +52,13 @@ def stream_train(
     records: DataFrame, path: str, every: str | None = None, save_every: int = SAVE_EVERY
 ) -> StreamingQuery:
     """Add packed records of the training pack to a model as they arrive. Repeats count again."""
+    changes, saved = _counts(records.sparkSession, path)
 
     def step(batch_id: int, corpus: DataFrame) -> None:
-        _count_changes(corpus.sparkSession, path).append(batch_id, count_terms(corpus))
+        changes.append(batch_id, count_terms(corpus))
 
     corpus = unpack_records(records.where(F.col("pack") == TRAINING_PACK)).select("label", "text")
-    save = _saver(records.sparkSession, path)
+    save = partial(saved.catch_up, changes)
     return for_each_batch([corpus], step, path, every, save, save_every, stateful=False)
 
 
@@ -78,7 +78,8 @@ def stream_learn_from_reviews(
         _store_texts(path, batch_id, deliveries, tracked)
         _learn(path, batch_id, tracked)
 
-    save = _saver(documents.sparkSession, path)
+    changes, saved = _counts(documents.sparkSession, path)
+    save = partial(saved.catch_up, changes)
     return for_each_batch(_reviewed(documents, reviews), step, path, every, save, save_every)
 
 
@@ -97,11 +98,11 @@ def stream_classify_while_learning(
     prediction has seen its own document. ``model_version`` counts the batches in the model.
     """
     spark = documents.sparkSession
-    saved = _saved_counts(spark, path)
+    changes, saved = _counts(spark, path)
 
     @lru_cache(maxsize=1)
     def scorer_of(version: int) -> Scorer:
-        return naive_bayes(read_model_tables(spark, committed_versions(spark, path)[version]))
+        return naive_bayes(read_model_tables(spark, saved.folders[version]))
 
     def step(batch_id: int, deliveries: DataFrame, tracked: DataFrame) -> None:
         new, version = _store_texts(path, batch_id, deliveries, tracked), saved.version()
@@ -113,8 +114,8 @@ def stream_classify_while_learning(
 
     claim_for_stream(spark, path)
     saved.add(0, count_terms(training))
-    streams = _reviewed(documents, reviews)
-    return for_each_batch(streams, step, path, every, _saver(spark, path), save_every)
+    save = partial(saved.catch_up, changes)
+    return for_each_batch(_reviewed(documents, reviews), step, path, every, save, save_every)
 
 
 def read_live_predictions(spark: SparkSession, path: str) -> DataFrame:
@@ -122,13 +123,12 @@ def read_live_predictions(spark: SparkSession, path: str) -> DataFrame:
     return _predictions(spark, path).read().drop("batch_id")
 
 
-def _saved_counts(spark: SparkSession, path: str) -> Totals:
+def _counts(spark: SparkSession, path: str) -> tuple[BatchTable, Totals]:
+    """Each batch's signed counts, and the saved model."""
+    schema = MODEL_SCHEMAS["term_counts"]
     derived = {"class_totals": class_totals, "vocabulary": vocabulary}
-    return Totals(spark, path, "term_counts", MODEL_SCHEMAS["term_counts"], add_counts, derived)
-
-
-def _count_changes(spark: SparkSession, path: str) -> BatchTable:
-    return BatchTable(spark, f"{path}/count_changes", MODEL_SCHEMAS["term_counts"])
+    saved = Totals(spark, path, "term_counts", schema, add_counts, derived)
+    return BatchTable(spark, f"{path}/count_changes", schema), saved
 
 
 def _texts(spark: SparkSession, path: str) -> BatchTable:
@@ -139,10 +139,6 @@ def _predictions(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, f"{path}/predictions", _PREDICTIONS)
 
 
-def _saver(spark: SparkSession, path: str) -> Callable[[], None]:
-    return partial(_saved_counts(spark, path).catch_up, _count_changes(spark, path))
-
-
 def _reviewed(documents: DataFrame, reviews: DataFrame) -> list[DataFrame]:
     """The deliveries, which pass the state store by, and the state of their reviews."""
     verdicts = labelled(reviews).withColumn("event", F.struct("reviewed_at", "review_id", "label"))
@@ -173,8 +169,6 @@ def _learn(path: str, batch_id: int, tracked: DataFrame) -> None:
     moves = moving.join(texts, "doc_id").selectExpr(
         "text", "stack(2, before, -1, after, 1) AS (label, sign)"
     )
-    additions = {
-        _count_changes(spark, path): signed_term_counts(moves),
-        history: latest_events(tracked, batch_id),
-    }
+    changes, _ = _counts(spark, path)
+    additions = {changes: signed_term_counts(moves), history: latest_events(tracked, batch_id)}
     append_all(batch_id, additions)

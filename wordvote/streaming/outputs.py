@@ -8,9 +8,11 @@ written and keeps it, so nothing is doubled and nothing has to be deleted.
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,6 @@ from wordvote.sources.versions import committed_versions, publish
 # After how many batches a large table of sums is saved anew. A run that ends always saves it.
 SAVE_EVERY = 8
 
-_PARTITION = "batch_id="
 _COMPLETE = "_SUCCESS"
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -51,11 +52,13 @@ class BatchTable:
         storage.move_files(self.spark, written, partition, last=_COMPLETE)
 
     def count_batches(self) -> int:
-        """How many batches have been appended completely."""
-        names = storage.child_names(self.spark, self.folder)
-        begun = (int(name.removeprefix(_PARTITION)) for name in names if _PARTITION in name)
-        last = max([0, *begun])
-        return last + self._is_complete(self._partition(last))
+        """How many batches have been appended completely; found without listing them all."""
+
+        def is_missing(batch_id: int) -> bool:
+            return not self._is_complete(self._partition(batch_id))
+
+        beyond = next(2**power - 1 for power in count() if is_missing(2**power - 1))
+        return bisect_left(range(beyond), True, key=is_missing)
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of some batches, by default of all, with their ``batch_id``."""
@@ -72,7 +75,7 @@ class BatchTable:
         return (rows_with_keys(rows, wanted) if batch_ids else rows).drop("batch_id")
 
     def _partition(self, batch_id: int) -> str:
-        return f"{self.folder}/{_PARTITION}{batch_id}"
+        return f"{self.folder}/batch_id={batch_id}"
 
     def _is_complete(self, folder: str) -> bool:
         return storage.exists(self.spark, f"{folder}/{_COMPLETE}")
@@ -88,7 +91,8 @@ def append_all(batch_id: int, additions: Mapping[BatchTable, DataFrame]) -> None
 class Totals:
     """The table ``path/name``, whose version n is what ``combine`` makes of the first n batches.
 
-    The tables that are ``derived`` from it are saved in the same version, so all agree.
+    The tables that are ``derived`` from it are saved in the same version, so all agree. Versions
+    are listed once, so an object sees those that were there at its first use and its own.
     """
 
     spark: SparkSession
@@ -98,26 +102,32 @@ class Totals:
     combine: Transform
     derived: Mapping[str, Transform] = field(default_factory=dict)
 
+    @cached_property
+    def folders(self) -> dict[int, str]:
+        """The folder of each version."""
+        return committed_versions(self.spark, self.path)
+
     def version(self) -> int:
         """How many batches the saved table covers."""
-        return max(committed_versions(self.spark, self.path), default=0)
+        return max(self.folders, default=0)
 
-    def saved(self, version: int | None = None) -> DataFrame:
-        """The table as it was last saved, or in the given version; empty if it never was."""
-        folders = committed_versions(self.spark, self.path)
-        if not (folder := folders.get(max(folders, default=0) if version is None else version)):
+    def saved(self) -> DataFrame:
+        """The table as it was last saved; empty if it never was."""
+        if not self.folders:
             return empty_table(self.spark, self.schema)
+        folder = self.folders[self.version()]
         return self.spark.read.schema(self.schema).parquet(f"{folder}/{self.name}")
 
     def add(self, version: int, rows: DataFrame) -> None:
         """Save the table with more rows combined into it, unless that version is there."""
-        if version in committed_versions(self.spark, self.path):
+        if version in self.folders:
             return
         totals = self.combine(self.saved().unionByName(rows, allowMissingColumns=True))
         with publish(self.spark, self.path, overwrite=True, number=version) as folder:
             totals = write_parquet(totals, f"{folder}/{self.name}")
             if self.derived:
                 write_tables(folder, **{name: make(totals) for name, make in self.derived.items()})
+        self.folders[version] = folder
 
     def catch_up(self, changes: BatchTable) -> None:
         """Save the table with the batches of ``changes`` that it does not cover yet."""
@@ -126,10 +136,9 @@ class Totals:
 
     def current(self, changes: BatchTable) -> DataFrame:
         """What `catch_up` would save now."""
-        version = self.version()
-        if not (newer := range(version, changes.count_batches())):
-            return self.saved(version)
-        return self.combine(self.saved(version).unionByName(changes.read(newer).drop("batch_id")))
+        if not (newer := range(self.version(), changes.count_batches())):
+            return self.saved()
+        return self.combine(self.saved().unionByName(changes.read(newer).drop("batch_id")))
 
 
 def summed(*keys: str) -> Transform:

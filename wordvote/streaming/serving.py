@@ -65,14 +65,14 @@ def stream_class_mix(
     late_after: timedelta = timedelta(hours=1),
 ) -> StreamingQuery:
     """Count documents per class and UTC day of publication, correcting past days for latecomers."""
-    scorer = naive_bayes(model)
+    scorer, totals = naive_bayes(model), _daily_counts(documents.sparkSession, path)
 
     def step(batch_id: int, batch: DataFrame) -> None:
         predictions = predict_batch(scorer, batch, "doc_id", "event_day", "is_late")
         counts = predictions.groupBy("event_day", "predicted").agg(
             F.count("*").alias("n_docs"), F.count_if("is_late").alias("n_late")
         )
-        _daily_counts(batch.sparkSession, path).add(batch_id + 1, counts)
+        totals.add(batch_id + 1, counts)
 
     delay = seconds_between("published_at", "queued_at")
     dated = documents.select(
@@ -149,7 +149,7 @@ def stream_review_accuracy(
     ``repeats_within`` applies to the reviews; a document is remembered for good.
     """
     scorer, spark = naive_bayes(model), documents.sparkSession
-    predictions, early_reviews = _review_tables(spark, path)
+    (predictions, early_reviews), totals = _review_tables(spark, path), _daily_accuracy(spark, path)
 
     def step(batch_id: int, deliveries: DataFrame, verdicts: DataFrame, tracked: DataFrame) -> None:
         new = first_deliveries(deliveries, tracked, batch_id)
@@ -171,7 +171,7 @@ def stream_review_accuracy(
             .groupBy(utc_day("reviewed_at").alias("review_day"))
             .agg(F.count("*").alias("n_reviews"), F.count_if(is_right()).alias("n_right"))
         )
-        _daily_accuracy(spark, path).add(batch_id + 1, counts)
+        totals.add(batch_id + 1, counts)
 
     distinct = without_repeats(labelled(reviews), "review_id", within=repeats_within)
     streams = [
