@@ -3,20 +3,24 @@
 import math
 import random
 import re
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests import samples
 from tests.comparing import assert_rows, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import prose
-from wordvote.llm import quality, queries, toxicity
+from wordvote.llm import key_sums, quality, queries, toxicity
 from wordvote.llm.quality import score_quality, train_quality
 from wordvote.llm.toxicity import score_toxicity, train_toxicity
+from wordvote.llm.words import find_words
 
 LABELS = "doc_id long, label int"
 CLASSIFIERS = {
@@ -50,6 +54,69 @@ def kneser_ney(texts_by_class, discount=0.75):
     return lambda text: np.mean([math.log(chance(1, *p) / chance(0, *p)) for p in pairs_of(text)])
 
 
+def trusting_kneser_ney(texts_by_class, settings=toxicity.Settings()):
+    """The models with their trust in class counts, by the formulas and one count at a time."""
+    sizes = [sum(len(text.encode()) + 1 for text in texts) for texts in texts_by_class]
+    in_texts, contexts = (defaultdict(lambda: [Counter(), Counter()]) for _ in range(2))
+    for label, texts in enumerate(texts_by_class):
+        for text in texts:
+            words = ["", "", *text.split(), ""]
+            for before, first, second in zip(words, words[1:], words[2:]):
+                in_texts[first, second][label][text] += 1
+                contexts[first, second][label][before] += 1
+                contexts[second][label][first] += 1
+
+    def evidence(counts, label):
+        lifted = settings.min_lift * sizes[label]
+        shares = {label: lifted, 1 - label: sizes[1 - label]}
+        expected = [sum(counts) * shares[c] / sum(shares.values()) for c in (0, 1)]
+        ratio = sum(n * math.log(n / mean) for n, mean in zip(counts, expected) if n)
+        return ratio if counts[label] > expected[label] else 0
+
+    n, variety, kept, passed = {}, {}, defaultdict(lambda: [0, 0]), Counter()
+    for key, seen in contexts.items():
+        n[key] = [each.total() for each in seen]
+        spread = [t.total() ** 2 / max(sum(m * m for m in t.values()), 1) for t in in_texts[key]]
+        variety[key] = [max(len(each), round(texts)) for each, texts in zip(seen, spread)]
+        found = max(min(evidence(n[key], c), evidence(variety[key], c)) for c in (0, 1))
+        trust = math.ceil(min(1, math.exp(found - settings.min_evidence)) * 2**16) / 2**16
+        counts = variety[key] if isinstance(key, str) else n[key]
+        discounted = [max(count - settings.discount, 0) for count in counts]
+        kept[key] = [trust * count for count in discounted]
+        passed[key] = sum(counts if isinstance(key, str) else discounted) - sum(kept[key])
+    singles = [key for key in n if isinstance(key, str)]
+
+    def chance(label, first, second):
+        total = sum(variety[word][label] for word in singles)
+        shared = (passed[second] or 1) / (sum(passed[word] for word in singles) + 1)
+        left = total - sum(kept[word][label] for word in singles)
+        result = (kept[second][label] + left * shared) / total
+        if first in n:
+            opened = [key for key in n if isinstance(key, tuple) and key[0] == first]
+            free = [n[first][c] - sum(kept[pair][c] for pair in opened) for c in (0, 1)]
+            left = sum(free) - sum(passed[pair] for pair in opened)
+            result = (passed[first, second] + left * result) / sum(free)
+            if n[first][label]:
+                result = (kept[first, second][label] + free[label] * result) / n[first][label]
+        return result
+
+    def log_ratio(text):
+        pairs = pairwise(["", *text.split(), ""])
+        return np.mean([math.log(chance(1, *pair) / chance(0, *pair)) for pair in pairs])
+
+    return log_ratio
+
+
+def test_the_default_models_are_those_of_their_formulas(docs, table):
+    ordinary = [prose(20, i) for i in range(40)]
+    toxic = [f"{prose(9, -i)} {['oaf', 'go rot', 'so'][i % 3]} {prose(5, [i])}" for i in range(13)]
+    texts = [*ordinary, *toxic, "an oaf er", "go rot never seen", ""]
+    given = docs(corpora.numbered(texts))
+    model = train_toxicity(given, table([(i, int(i >= 40)) for i in range(53)], LABELS))
+    expected = enumerate(map(trusting_kneser_ney([ordinary, toxic]), texts))
+    assert_rows(score_toxicity(given, model).select("doc_id", "log_ratio"), expected)
+
+
 def test_unpruned_models_are_those_of_the_textbook(docs, table):
     by_class = [[prose(20, (label, i)) for i in range(15)] + [""] for label in (0, 1)]
     texts = [*by_class[0], *by_class[1], prose(30, "new"), "Never, SEEN an_er"]
@@ -96,7 +163,7 @@ def test_the_toxicity_model_keeps_its_bound(docs, table):
     given = docs(corpora.numbered(with_insults(i, ["so", "blockhead"][i % 2]) for i in range(80)))
     labels = table([(i, i % 2) for i in range(80)], LABELS)
     model = train_toxicity(given, labels, toxicity.Settings(min_evidence=0, max_expressions=5))
-    assert len(model.pairs) <= 5 and len(model.words) <= 10
+    assert len(model.weights.sent.value) <= 5
     assert_rows(score_toxicity(given, model).select("doc_id", "predicted"), labels.collect())
 
 
@@ -105,9 +172,11 @@ def test_the_bound_and_small_broadcasts_change_no_score(docs, table, broadcast_b
     labels = table([(i, i % 2) for i in range(60)], LABELS)
     expected = rows_of(score_toxicity(given, train_toxicity(given, labels)))
     broadcast_budget(5000)
-    monkeypatch.setattr(toxicity, "EXPRESSIONS_PER_SLICE", 3000)
+    sizes = {"KEYS_PER_BUCKET": 900, "REQUESTS_PER_TILE": 900, "REQUESTS_PER_SLICE": 6000}
+    for name, size in sizes.items():
+        monkeypatch.setattr(key_sums, name, size)
     model = train_toxicity(given, labels, toxicity.Settings(max_expressions=5))
-    assert len(model.pairs) + len(model.words) <= 5 and len(model.rest) == 3
+    assert len(model.weights.sent.value) <= 5 and model.weights.n_rest > 6000
     assert rows_of(score_toxicity(given, model)) == expected
 
 
@@ -133,6 +202,68 @@ def test_quality_is_learned_from_parts_of_words_in_several_shards(docs, table, m
     assert np.array_equal(again.embeddings, model.embeddings)
 
 
+def plain_features(text, settings):
+    """A text's buckets in Python integers. Only the hashes of whole words come from the library."""
+    factor, words = 0x9E3779B1, re.findall(r"[^\x20\x09-\x0D]+", text)
+    hashed = find_words(pa.array(words, pa.string()), fold_case=False)
+    hashes = [*hashed.hashes.values.tolist(), factor]
+    hashes += [b - a for gap in settings.pair_distances for a, b in zip(hashes, hashes[gap:])]
+    letters = " " + re.sub(r"[\x09-\x0D]", " ", text) + " "
+    for size in settings.char_ngrams:
+        for start in range(len(letters) - size + 1):
+            value = 0
+            for letter in letters[start : start + size]:
+                value = ((value ^ value >> 15) + ord(letter)) * factor % 2**32
+            hashes.append(value)
+    return [value % 2**32 >> (32 - settings.bucket_bits) for value in hashes]
+
+
+def test_quality_features_and_one_step_of_training_are_those_of_plain_python(docs, table):
+    texts, labels = [text or "" for text in corpora.ODD_TEXTS[:11]], [i % 2 for i in range(11)]
+    settings = quality.Settings(bucket_bits=7, epochs=1, min_steps=1)
+    buckets = [plain_features(text, settings) for text in texts]
+    assert quality.features(pa.array(texts), settings).to_lists().to_pylist() == buckets
+
+    # All embeddings start at 0, so every chance is one half and the output layer stays as it is.
+    output = np.random.default_rng(settings.seed).standard_normal((8, 2), np.float32).astype(float)
+    gradients = np.zeros((2**7, 8))
+    for own, label in zip(buckets, labels):
+        for bucket in own:
+            gradients[bucket] += (output[:, 1 - label] - output[:, label]) / 2 / len(own)
+    expected = [-settings.learning_rate * row / math.sqrt(0.1 + row @ row) for row in gradients]
+    given = docs(corpora.numbered(texts))
+    model = train_quality(given, table([*enumerate(labels)], LABELS), settings)
+    assert model.embeddings == pytest.approx(np.array(expected), abs=1e-3)
+    assert model.output == pytest.approx(output)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_with_labels_of_one_class_every_text_gets_that_quality(docs, table, label):
+    given = docs(corpora.numbered([prose(50, 0), prose(50, 1), None]))
+    model = train_quality(given, table([(0, label)], LABELS))
+    assert rows_of(score_quality(given, model), "predicted") == [(label,)] * 3
+
+
+@pytest.mark.parametrize(
+    ("query", "n_folds", "fold"), [(queries.quality_scores, 3, 1), (queries.toxicity_scores, 5, 0)]
+)
+def test_held_out_labels_change_no_score(spark, tmp_path_factory, query, n_folds, fold):
+    rows = corpora.numbered(with_insults(i, ["so", "blockhead"][i % 2]) for i in range(60))
+    held_out = {i: zlib.crc32(str(i).encode()) % n_folds == fold for i in range(60)}
+
+    def scores(flipped):
+        folder = tmp_path_factory.mktemp("tables")
+        labels = [(i, *[(i + flipped * held_out[i]) % 2] * 2) for i in range(60)]
+        pq.write_table(samples.arrow(rows, corpora.DOCUMENTS), folder / "documents.parquet")
+        labels = samples.arrow(labels, "doc_id long, quality int, toxic int")
+        pq.write_table(labels, folder / "labels.parquet")
+        return rows_of(query(spark, str(folder)))
+
+    as_given = scores(flipped=False)
+    assert dict(row[:2] for row in as_given) == held_out
+    assert scores(flipped=True) == as_given
+
+
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_odd_rows_and_labels(docs, table, name):
     train, score = CLASSIFIERS[name]

@@ -43,6 +43,10 @@ MAX_SLICES = 4
 
 # Keys are dealt out by their remainder of a prime, which depends on all their bits.
 _PRIME = 1_000_000_007
+_KEY_BYTES = 8
+# Keys that are still to be looked up are kept if they take no more than this share of their texts,
+# which then need not be read again.
+_KEPT_SHARE = 1 / 8
 
 # From a batch of doc_id and text: each document's keys, and any further columns about it.
 KeysOf = Callable[[pa.RecordBatch], tuple[Ragged, Columns]]
@@ -53,7 +57,6 @@ class KeyTable:
     """Numbers by key: the rows that are ``sent``, and the ``rest`` with a filter of its keys."""
 
     sent: Broadcast
-    n_sent: int
     rest: DataFrame
     n_rest: int
     in_rest: Broadcast
@@ -77,7 +80,7 @@ class KeyTable:
             n_rest = int(sizes.sum()) - len(sent)
             in_rest = BloomFilter.of(counted.where(~is_sent), n_rest)
         share = spark.sparkContext.broadcast
-        return cls(share(sent), len(sent), rows.where(~is_sent).drop("n"), n_rest, share(in_rest))
+        return cls(share(sent), rows.where(~is_sent).drop("n"), n_rest, share(in_rest))
 
     def sums(
         self,
@@ -93,21 +96,26 @@ class KeyTable:
         ``condensed`` expressions before any row is stored or shuffled.
         """
         values = self.rest.drop("key")
-        schema = f"doc_id long, {described}, {values.schema.toNullable().toDDL()}, n_open long"
+        schema = f"doc_id long, {described}, {values.schema.toNullable().toDDL()}"
         task = partial(_add_sent, keys_of=keys_of, sent=self.sent, in_rest=self.in_rest)
-        sums = map_portions(texts, task, schema).withColumns(dict(condensed or {}))
+        begun = map_portions(texts, task, f"{schema}, n_open long, open binary")
+        begun = begun.withColumns(dict(condensed or {}))
         if not self.n_rest:
-            return sums.drop("n_open")
+            return begun.drop("n_open", "open")
 
-        sums, size = measure(sums, n_open=F.sum("n_open"))
+        is_kept = F.octet_length("open") == _KEY_BYTES * F.col("n_open")
+        begun, size = measure(begun, n_open=F.sum("n_open"), all_kept=F.every(is_kept))
+        sums = begun.drop("n_open", "open")
         if not size["n_open"]:
-            return sums.drop("n_open")
+            return sums
+        if size["all_kept"]:
+            texts, keys_of = begun.select("doc_id", F.col("open").alias("text")), _kept_keys
         tiling = _Tiling.of(self.n_rest, size["n_open"])
         slices = (self._serve(texts, keys_of, tiling, number) for number in range(tiling.n_slices))
         totals = F.struct(*(F.sum(name).alias(name) for name in values.columns))
         more = reduce(DataFrame.unionByName, slices).groupBy("doc_id").agg(totals.alias("more"))
         whole = {name: F.col(name) + F.zeroifnull(f"more.{name}") for name in values.columns}
-        return sums.join(more, "doc_id", "left").withColumns(whole).drop("n_open", "more")
+        return sums.join(more, "doc_id", "left").withColumns(whole).drop("more")
 
     def _serve(self, texts: DataFrame, keys_of: KeysOf, tiling: _Tiling, number: int) -> DataFrame:
         """The sums over the keys of one slice of the rest, for the documents that have any."""
@@ -170,8 +178,14 @@ def _add_sent(
         name: found.holding(column.to_numpy().take(found.values)).reduce()
         for name, column in sent.value.items()
     }
-    n_open = unsent.where(in_rest.value.may_hold(unsent.values)).lengths
-    return {"doc_id": batch["doc_id"], **described, **sums, "n_open": n_open}
+    still_open = unsent.where(in_rest.value.may_hold(unsent.values))
+    are_few = still_open.values.nbytes <= _KEPT_SHARE * batch["text"].nbytes
+    kept = still_open.where(np.full(len(still_open.values), are_few)).to_binary()
+    return dict(doc_id=batch["doc_id"], **described, **sums, n_open=still_open.lengths, open=kept)
+
+
+def _kept_keys(batch: pa.RecordBatch) -> tuple[Ragged, Columns]:
+    return Ragged.from_binary(batch["text"], np.int64), {}
 
 
 def _ask(

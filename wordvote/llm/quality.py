@@ -8,7 +8,7 @@ without a shuffle.
 
 Case and punctuation are kept, since they tell much about quality. Odd rows are treated as
 `wordvote.llm.documents` says. An empty text is scored by its end mark alone. With no labelled
-document, every score is 0.5.
+document, every score is 0.5. With labels of one class only, every score leans to that class.
 """
 
 from __future__ import annotations

@@ -13,9 +13,12 @@ and grows to 1 with the evidence that the classes differ in the expression. So r
 count, but their noise cannot drown a few insults. The evidence has to show in the variety of an
 expression's contexts too, so copies of one toxic document hardly taint its harmless words.
 
-The log-likelihood ratio per word is turned into a probability by a logistic curve, which is fitted
-to the training documents. The model is a table. Its most frequent expressions are sent to the
-executors, and the others are looked up by a join, which gives the same scores.
+The log-likelihood ratio per word is turned into a probability by a logistic curve. A training
+document's own rare pairs would push its ratio towards its class, and the curve would then not fit
+new text. So it is fitted to leave-one-out ratios, in which each occurrence of an expression is
+weighed without itself in that expression's class counts.
+
+The model is a table of any size, which is applied as `wordvote.llm.key_sums` describes.
 
 Words are lower-cased, split at ASCII white space and punctuation, and known by 32-bit hashes. Odd
 rows are treated as `wordvote.llm.documents` says. An empty text is scored by its end alone. Without
@@ -24,21 +27,20 @@ examples of both classes, every document gets the share of toxic ones, or 0 if t
 
 from __future__ import annotations
 
-import math
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.llm.documents import one_label_per_id, texts_of, without
+from wordvote.llm.key_sums import KeyTable
 from wordvote.llm.words import WHITESPACE, find_words, scramble
 from wordvote.operators.checkpoints import materialize, measure, releasing_shuffles
 from wordvote.operators.lookup import Lookup, probe_of
@@ -54,9 +56,6 @@ from wordvote.tasks import (
 )
 
 TEXT_BYTES_PER_BUCKET = 2**23
-# A large model is joined a slice at a time, which saves disk and costs a pass over the texts each.
-EXPRESSIONS_PER_SLICE = 2**20
-MAX_SLICES = 4
 
 # An expression is a pair of word ids in one number. A single word has ANY_WORD before it.
 BOUNDARY, ANY_WORD = 0, 1
@@ -64,6 +63,8 @@ BOUNDARY, ANY_WORD = 0, 1
 # For the ordinary and the toxic class: occurrences, and the different contexts they were seen in.
 _CLASSES = (0, 1)
 _COUNTS = ["n_0", "n_1", "variety_0", "variety_1"]
+# The trust in those counts, and what it would be without one occurrence of either class.
+_TRUSTS = "trust float, trust_without_0 float, trust_without_1 float"
 # Sums of multiples of these steps are exact, and so do not depend on the order of the rows.
 _TRUST_STEP = 2.0**-16
 _WEIGHT_STEP = 2.0**-40
@@ -90,16 +91,13 @@ class ToxicityModel:
     """A weight for every word and pair that was seen, and the curve that makes them a score.
 
     A text's logarithm of toxic over ordinary probability is the sum of the weights of its words and
-    pairs, plus ``unknown`` for each word. The frequent ones are in ``pairs`` and ``words``, and all
-    others in the tables ``rest`` (expression, weight), dealt out modulo the number of tables.
+    pairs, plus ``unknown`` for each word.
     """
 
-    pairs: pd.Series
-    words: pd.Series
-    rest: list[DataFrame]
+    weights: KeyTable
     unknown: float
-    slope: float = 1.0
-    intercept: float = 0.0
+    slope: float
+    intercept: float
 
 
 def train_toxicity(
@@ -114,7 +112,7 @@ def train_toxicity(
     by_class = dict(examples.groupBy("label").agg(F.sum(F.octet_length("text") + 1)).collect())
     n_bytes = sum(by_class.values())
     odds = by_class.get(1, 1) / by_class.get(0, 1)
-    trust = partial(_trust, odds=odds, settings=settings)
+    trusts = partial(_trusts, odds=odds, settings=settings)
 
     n_buckets = n_parts(docs.sparkSession, n_bytes, TEXT_BYTES_PER_BUCKET)
     triples = map_portions(
@@ -122,19 +120,20 @@ def train_toxicity(
         partial(_count_triples, n_buckets=n_buckets),
         "bucket long, pairs binary, tags binary, counts binary",
     )
-    count_pairs = partial(_count_pairs, trust=trust)
-    schema = "expression long, n_0 long, n_1 long, trust double"
+    count_pairs = partial(_count_pairs, trusts=trusts)
+    schema = f"key long, n_0 long, n_1 long, {_TRUSTS}"
     with releasing_shuffles(docs.sparkSession):
         pairs = materialize(map_groups(triples, ["bucket"], count_pairs, schema), as_table=True)
-        weights, unknown = _smooth(pairs, trust, settings.discount)
-        model = _split(weights, unknown, settings.max_expressions)
-    return _calibrated(model, examples)
+        smoothing = _Smoothing(pairs, trusts, settings.discount)
+    left_out = smoothing.weights(settings.max_expressions, leave_one_out=True)
+    curve = _fit_curve(_log_ratios(examples, left_out, smoothing.unknown))
+    return ToxicityModel(smoothing.weights(settings.max_expressions), smoothing.unknown, *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per document: doc_id, score from 0 to 1, predicted (1 from 0.5 on) and log_ratio."""
     score = 1 / (1 + F.exp(-(F.col("log_ratio") * model.slope + model.intercept)))
-    return _with_log_ratio(_readable(docs), model).select(
+    return _log_ratios(_readable(docs), model.weights, model.unknown).select(
         "doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "log_ratio"
     )
 
@@ -183,7 +182,7 @@ def _count_triples(batch: pa.RecordBatch, n_buckets: int) -> Columns:
     return parcels("bucket", buckets, pairs=pairs[first], tags=tags[first], counts=counts)
 
 
-def _count_pairs(bucket: pa.Table, trust: partial) -> Columns:
+def _count_pairs(bucket: pa.Table, trusts: partial) -> Columns:
     """The class counts of all pairs in a bucket, and the trust in them.
 
     A pair's variety is that of the words before it or of the texts it is in, whichever is greater.
@@ -203,16 +202,22 @@ def _count_pairs(bucket: pa.Table, trust: partial) -> Columns:
     n_texts = np.rint(n**2 / np.maximum(by_class(in_texts, per_text**2), 1))
     variety = np.maximum(by_class(pd.unique(numbers << 16 | tags & 0xFFFF)), n_texts)
     n_0, n_1 = n.astype(np.int64)
-    return {"expression": pairs, "n_0": n_0, "n_1": n_1, "trust": trust(np.vstack([n, variety]))}
+    return {"key": pairs, "n_0": n_0, "n_1": n_1, **trusts(np.vstack([n, variety]))}
+
+
+def _trusts(counts: np.ndarray, odds: float, settings: Settings) -> Columns:
+    """The share of each expression's discounted counts that the classes keep, as `_TRUSTS`."""
 
+    def trust(left_out: list[int]) -> np.ndarray:
+        n = np.maximum(counts[:2] - np.array(left_out)[:, None], 0)
+        evidence = _evidence([*n, *np.minimum(counts[2:], n)], odds, settings.min_lift)
+        missing = np.maximum(settings.min_evidence - evidence, 0)
+        return np.ceil(np.exp(-missing) / _TRUST_STEP) * _TRUST_STEP
 
-def _trust(counts: np.ndarray, odds: float, settings: Settings) -> np.ndarray:
-    """The share of each expression's discounted counts that the classes keep for themselves."""
-    missing = np.maximum(settings.min_evidence - _evidence(counts, odds, settings.min_lift), 0)
-    return np.ceil(np.exp(-missing) / _TRUST_STEP) * _TRUST_STEP
+    return {"trust": trust([0, 0])} | {f"trust_without_{c}": trust([1 - c, c]) for c in _CLASSES}
 
 
-def _evidence(counts: np.ndarray, odds: float, min_lift: float) -> np.ndarray:
+def _evidence(counts: list[np.ndarray], odds: float, min_lift: float) -> np.ndarray:
     """The binomial log-likelihood ratio for a lift beyond ``min_lift``, in either direction.
 
     It is taken of the occurrences and of the variety of contexts, and the lesser counts.
@@ -234,156 +239,161 @@ def _evidence(counts: np.ndarray, odds: float, min_lift: float) -> np.ndarray:
     )
 
 
-def _smooth(pairs: DataFrame, trust: partial, discount: float) -> tuple[DataFrame, float]:
-    """Every expression with its ``weight`` and occurrences ``n``, and an unknown word's log ratio.
+class _Smoothing:
+    """The counts of all pairs and words, and the weights that follow from them.
 
-    A word's weight covers backing off both to it and from it, since a text opens as many pairs with
-    it as it closes. A pair's weight is what its own counts add to that.
+    Per word and class, ``alone`` is the word's probability, and ``free`` the count that the pairs
+    it opens do not keep. Of both free counts, ``discounts`` are left once the shared pairs have had
+    theirs. The weights are never stored, since they would take more room than the counts.
     """
-    discounted = [F.greatest(F.col(f"n_{c}") - discount, F.lit(0.0)) for c in _CLASSES]
-    shares = {f"kept_{c}": discounted[c] * F.col("trust") for c in _CLASSES}
-    shares["passed"] = sum(discounted) * (1 - F.col("trust"))
-    pairs = pairs.select(
-        F.shiftrightunsigned("expression", 32).alias("first"),
-        F.col("expression").bitwiseAND(0xFFFFFFFF).alias("second"),
-        *pairs.columns[1:],
-    )
-    words, unknown = _smooth_words(pairs.withColumns(shares), trust, discount)
-
-    firsts = words.select(F.col("word").alias("first"), "free_0", "free_1", "discounts")
-    seconds = words.select(F.col("word").alias("second"), "alone_0", "alone_1")
-    probe = probe_of(pairs)
-    for half, key in ((firsts, "first"), (seconds, "second")):
-        pairs = Lookup.of(half, key, as_table=True).join(pairs, probe=probe)
-
-    def backed_off(c: int) -> Column:
-        return F.log(f"alone_{c}") + F.zeroifnull(F.log(F.try_divide(f"free_{c}", f"n_{c}")))
-
-    def gain(c: int) -> Column:
-        own = F.zeroifnull(F.try_divide(f"kept_{c}", f"free_{c}"))
-        counted = own * (F.col("free_0") + F.col("free_1")) + F.col("passed")
-        return F.log1p(counted / F.col("discounts") / F.col(f"alone_{c}"))
-
-    def weighted(rows: DataFrame, first: Column, second: str, weight: Column) -> DataFrame:
-        return rows.select(
-            F.shiftleft(first.cast("long"), 32).bitwiseOR(F.col(second)).alias("expression"),
-            (F.rint(weight / _WEIGHT_STEP) * _WEIGHT_STEP).alias("weight"),
-            (F.col("n_0") + F.col("n_1")).alias("n"),
-        )
-
-    of_words = weighted(words, F.lit(ANY_WORD), "word", backed_off(1) - backed_off(0) - unknown)
-    of_pairs = weighted(pairs.withColumns(shares), F.col("first"), "second", gain(1) - gain(0))
-    return of_words.unionByName(of_pairs), unknown
 
-
-def _smooth_words(pairs: DataFrame, trust: partial, discount: float) -> tuple[DataFrame, float]:
-    """One row per ``word``, and an unknown word's log ratio.
-
-    Per class, ``alone`` is the word's probability, and ``free`` the count that the pairs it opens
-    do not keep. Of both free counts, ``discounts`` are left once the shared pairs have had theirs.
-    """
+    def __init__(self, pairs: DataFrame, trusts: partial, discount: float):
+        self._discount = discount
+        first, second = F.shiftrightunsigned("key", 32), F.col("key").bitwiseAND(0xFFFFFFFF)
+        self._pairs = pairs.withColumns({"first": first, "second": second})
+        words, sums = measure(
+            _count_words(self._pairs.withColumns(self._shares()), trusts),
+            as_table=True,
+            **{f"variety_{c}": F.zeroifnull(F.sum(f"variety_{c}")) for c in _CLASSES},
+            **{f"retained_{c}": F.zeroifnull(F.sum(self._retained(c))) for c in _CLASSES},
+        )
+        self._totals = [max(sums[f"variety_{c}"], 1) for c in _CLASSES]
+        self._backoff = [1 - sums[f"retained_{c}"] / self._totals[c] for c in _CLASSES]
+        # One count is set aside for unknown words.
+        self._n_shared = sum(sums[f"variety_{c}"] - sums[f"retained_{c}"] for c in _CLASSES) + 1
+        self.unknown = float(np.log(self._backoff[1] / self._backoff[0]))
+
+        free = {f"free_{c}": F.col(f"n_{c}") - F.col(f"kept_{c}") for c in _CLASSES}
+        shares = {f"free_share_{c}": F.try_divide(free[f"free_{c}"], f"n_{c}") for c in _CLASSES}
+        discounts = sum(free.values()) - F.col("passed")
+        self._words = words.withColumns({**free, **shares, "discounts": discounts})
+        firsts = self._words.select(F.col("word").alias("first"), *free, "discounts")
+        alone = (self._alone(c).alias(f"alone_{c}") for c in _CLASSES)
+        seconds = self._words.select(F.col("word").alias("second"), *alone)
+        self._halves = [Lookup.of(t, t.columns[0], as_table=True) for t in (firsts, seconds)]
+
+    def weights(self, max_sent: int, leave_one_out: bool = False) -> KeyTable:
+        """The ``weight`` of every expression; with ``leave_one_out``, for `_class_keys`.
+
+        A word's weight covers backing off both to it and from it, since a text opens as many pairs
+        with it as it closes. A pair's weight is what its own counts add to that.
+        """
+        view = _without_one if leave_one_out else _with_all
+        words, pairs = view(self._words), view(self._pairs)
+        counted = words.select("key", "n").unionByName(pairs.select("key", "n"))
+        probe = probe_of(pairs)
+        for half in self._halves:
+            pairs = half.join(pairs, probe=probe)
+
+        def backed_off(c: int) -> Column:
+            from_it = F.when(F.col(f"n_{c}") > 0, F.log(f"free_share_{c}")).otherwise(0)
+            return F.log(self._alone(c)) + from_it
+
+        def gain(c: int) -> Column:
+            own = F.zeroifnull(F.try_divide(f"kept_{c}", f"free_{c}"))
+            counts = own * (F.col("free_0") + F.col("free_1")) + F.col("passed")
+            return F.log1p(counts / F.col("discounts") / F.col(f"alone_{c}"))
+
+        def weighted(rows: DataFrame, weight: Column) -> DataFrame:
+            stepped = F.rint(weight / _WEIGHT_STEP) * _WEIGHT_STEP
+            return rows.select("key", "n", stepped.alias("weight"))
+
+        of_words = weighted(words, backed_off(1) - backed_off(0) - self.unknown)
+        of_pairs = weighted(pairs.withColumns(self._shares()), gain(1) - gain(0))
+        return KeyTable.of(of_words.unionByName(of_pairs), max_sent, counted)
+
+    def _discounted(self, count: str) -> Column:
+        return F.greatest(F.col(count) - self._discount, F.lit(0.0))
+
+    def _shares(self) -> dict[str, Column]:
+        """Of a pair's discounted counts, what each class has ``kept`` and what both ``passed``."""
+        counts, trust = [self._discounted(f"n_{c}") for c in _CLASSES], F.col("trust")
+        kept = {f"kept_{c}": counts[c] * trust for c in _CLASSES}
+        return kept | {"passed": sum(counts) * (1.0 - trust)}
+
+    def _retained(self, c: int) -> Column:
+        return self._discounted(f"variety_{c}") * F.col("trust")
+
+    def _alone(self, c: int) -> Column:
+        shared = sum(F.col(f"variety_{each}") - self._retained(each) for each in _CLASSES)
+        return self._retained(c) / self._totals[c] + self._backoff[c] * shared / self._n_shared
+
+
+def _count_words(pairs: DataFrame, trusts: partial) -> DataFrame:
+    """Per ``word``: its key, its class counts and their trust, and the shares of pairs it opens."""
     closing = {f"n_{c}": F.col(f"n_{c}") for c in _CLASSES}
     closing |= {f"variety_{c}": (F.col(f"n_{c}") > 0).cast("long") for c in _CLASSES}
     opening = ["kept_0", "kept_1", "passed"]
     halves = pairs.select("*", F.posexplode(F.array("first", "second")).alias("closes", "word"))
     counts = halves.groupBy("word").agg(
+        F.col("word").bitwiseOR(ANY_WORD << 32).alias("key"),
         *(F.sum(value * F.col("closes")).alias(name) for name, value in closing.items()),
         *(F.sum(F.col(name) * (1 - F.col("closes"))).alias(name) for name in opening),
     )
 
     def weigh(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            trusted = trust(np.stack([batch[name].to_numpy() for name in _COUNTS]))
-            yield dict(zip(batch.column_names, batch.columns), trust=trusted)
-
-    variety = [F.col(f"variety_{c}") for c in _CLASSES]
-    retained = [F.greatest(each - discount, F.lit(0.0)) * F.col("trust") for each in variety]
-    words, sums = measure(
-        map_partitions(counts, weigh, f"{counts.schema.toDDL()}, trust double"),
-        as_table=True,
-        **{f"variety_{c}": F.zeroifnull(F.sum(variety[c])) for c in _CLASSES},
-        **{f"retained_{c}": F.zeroifnull(F.sum(retained[c])) for c in _CLASSES},
-    )
-    totals = [max(sums[f"variety_{c}"], 1) for c in _CLASSES]
-    backoff = [1 - sums[f"retained_{c}"] / totals[c] for c in _CLASSES]
-    # One count is set aside for unknown words.
-    n_shared = sum(sums[f"variety_{c}"] - sums[f"retained_{c}"] for c in _CLASSES) + 1
-    shared = (sum(variety) - sum(retained)) / n_shared
-    free = [F.col(f"n_{c}") - F.col(f"kept_{c}") for c in _CLASSES]
-    words = words.withColumns(
-        {f"alone_{c}": retained[c] / totals[c] + backoff[c] * shared for c in _CLASSES}
-        | {f"free_{c}": free[c] for c in _CLASSES}
-        | {"discounts": sum(free) - F.col("passed")}
-    )
-    return words, float(np.log(backoff[1] / backoff[0]))
-
-
-def _split(weights: DataFrame, unknown: float, max_expressions: int) -> ToxicityModel:
-    """Fetch the expressions above the lowest number of occurrences that keeps them few enough."""
-    weights = materialize(weights, as_table=True)
-    histogram = sorted(weights.groupBy("n").count().collect(), reverse=True)
-    occurrences, n_expressions = np.array(histogram, np.int64).reshape(-1, 2).T
-    too_rare = int(occurrences[np.cumsum(n_expressions) > max_expressions].max(initial=0))
-    frequent = weights.where(F.col("n") > too_rare).drop("n").toArrow()
-    sent = pd.Series(frequent["weight"].to_numpy(), frequent["expression"].to_numpy())
-    is_word = sent.index.to_numpy() >> 32 == ANY_WORD
-    rare, n_rare = weights.where(F.col("n") <= too_rare).drop("n"), n_expressions.sum() - len(sent)
-    n_slices = min(math.ceil(n_rare / EXPRESSIONS_PER_SLICE), MAX_SLICES)
-    rest = [rare.where(F.pmod("expression", n_slices) == number) for number in range(n_slices)]
-    return ToxicityModel(sent[~is_word], sent[is_word], rest, unknown)
-
-
-def _with_log_ratio(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    """In place of each document's ``text``, the mean ``log_ratio`` over its words and its end."""
-    sent = texts.sparkSession.sparkContext.broadcast(pd.concat([model.pairs, model.words]))
-    others = texts.drop("text")
-    schema = f"{others.schema.toDDL()}, n_words long, total double"
-    sums = map_portions(texts, partial(_add_sent_weights, sent=sent), schema)
-    for number, weights in enumerate(model.rest):
-        find = partial(_not_sent, sent=sent, number=number, n_slices=len(model.rest))
-        wanted = map_portions(texts, find, "doc_id long, expression long")
-        found = wanted.join(weights.hint("merge"), "expression").groupBy("doc_id")
-        with releasing_shuffles(texts.sparkSession):
-            more = materialize(found.agg(F.sum("weight").alias("more")), as_table=True)
-        total = F.col("total") + F.zeroifnull("more")
-        sums = sums.join(more, "doc_id", "left").withColumn("total", total).drop("more")
-    log_ratio = F.col("total") / F.col("n_words") + model.unknown
-    return sums.select(*others.columns, log_ratio.alias("log_ratio"))
-
-
-def _expressions(texts: pa.Array) -> Ragged:
-    """Two for each word of a text and for its end: the pair that it closes, and itself."""
-    ids = word_ids(texts)
-    both = np.column_stack([_previous(ids) << 32 | ids.values, ANY_WORD << 32 | ids.values])
-    return Ragged(both.ravel(), 2 * ids.offsets)
+            trusted = trusts(np.stack([batch[name].to_numpy() for name in _COUNTS]))
+            yield dict(zip(batch.column_names, batch.columns), **trusted)
+
+    return map_partitions(counts, weigh, f"{counts.schema.toDDL()}, {_TRUSTS}")
+
 
+def _with_all(expressions: DataFrame) -> DataFrame:
+    return expressions.withColumn("n", F.col("n_0") + F.col("n_1"))
 
-def _add_sent_weights(batch: pa.RecordBatch, sent: Broadcast) -> Columns:
-    expressions = _expressions(batch["text"])
-    places = expressions.holding(sent.value.index.get_indexer(expressions.values))
-    found = places.where(places.values >= 0)
-    return {name: batch[name] for name in batch.column_names if name != "text"} | {
-        "n_words": expressions.lengths // 2,
-        "total": found.holding(sent.value.to_numpy()[found.values]).reduce(),
+
+def _without_one(expressions: DataFrame) -> DataFrame:
+    """Each expression once for each class that has it, with one occurrence of that class fewer.
+
+    An expression that occurs only once is then unknown, and has no row.
+    """
+    repeated = expressions.where(F.col("n_0") + F.col("n_1") > 1)
+    is_toxic = F.col("label") == 1
+    fewer = {c: F.col(f"n_{c}") - (F.col("label") == c).cast("long") for c in _CLASSES}
+    changed = {
+        "key": F.col("key").bitwiseXOR(-F.col("label")),
+        "n": F.when(is_toxic, F.col("n_1")).otherwise(F.col("n_0")),
+        "trust": F.when(is_toxic, F.col("trust_without_1")).otherwise(F.col("trust_without_0")),
+        **{f"n_{c}": fewer[c] for c in _CLASSES},
     }
+    if "variety_0" in expressions.columns:
+        changed |= {f"variety_{c}": F.least(f"variety_{c}", fewer[c]) for c in _CLASSES}
+    by_class = repeated.withColumn("label", F.explode(F.lit(list(_CLASSES))))
+    return by_class.withColumns(changed).where(F.col("n") > 0)
+
+
+def _keys(batch: pa.RecordBatch) -> tuple[Ragged, Columns]:
+    """Two expressions for each word of a text and for its end: the pair it closes, and itself."""
+    ids = word_ids(batch["text"])
+    both = np.column_stack([_previous(ids) << 32 | ids.values, ANY_WORD << 32 | ids.values])
+    return Ragged(both.ravel(), 2 * ids.offsets), {"n_words": ids.lengths}
+
+
+def _class_keys(batch: pa.RecordBatch) -> tuple[Ragged, Columns]:
+    """Like `_keys` for labelled texts. Those of toxic ones have all their bits flipped."""
+    keys, described = _keys(batch)
+    flips = np.repeat(-batch["label"].to_numpy(), keys.lengths)
+    return keys.holding(keys.values ^ flips), {**described, "label": batch["label"]}
 
 
-def _not_sent(batch: pa.RecordBatch, sent: Broadcast, number: int, n_slices: int) -> Columns:
-    """The expressions of each document that have to be looked up in one slice of the model."""
-    wanted = _expressions(batch["text"])
-    wanted = wanted.where(wanted.values % n_slices == number)
-    wanted = wanted.where(sent.value.index.get_indexer(wanted.values) < 0)
-    return {"doc_id": batch["doc_id"].take(wanted.rows), "expression": wanted.values}
+def _log_ratios(texts: DataFrame, weights: KeyTable, unknown: float) -> DataFrame:
+    """Each document's mean ``log_ratio`` over its words and its end, and its ``label`` if any."""
+    if "label" in texts.columns:
+        sums = weights.sums(texts, _class_keys, "n_words long, label int")
+    else:
+        sums = weights.sums(texts, _keys, "n_words long")
+    return sums.withColumn("log_ratio", F.col("weight") / F.col("n_words") + unknown)
 
 
-def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """Fit the logistic curve by Newton's method, to a histogram of the examples' ratios."""
+def _fit_curve(examples: DataFrame) -> tuple[float, float]:
+    """The logistic slope and intercept, by Newton's method on a histogram of the log ratios."""
     step = F.round(F.asinh("log_ratio") * _RATIO_STEPS_PER_NAT).alias("step")
-    histogram = _with_log_ratio(examples, model).groupBy(step, "label").count()
+    histogram = examples.groupBy(step, "label").count()
     steps, labels, counts = np.array(sorted(histogram.collect()), float).reshape(-1, 3).T
     share = (labels @ counts) / max(counts.sum(), 1)
     if share in (0, 1):
-        return replace(model, slope=0.0, intercept=float("inf") if share else float("-inf"))
+        return 0.0, float("inf") if share else float("-inf")
 
     ratios = np.sinh(steps / _RATIO_STEPS_PER_NAT)
     inputs = np.column_stack([ratios, np.ones(len(ratios))])
@@ -402,5 +412,5 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
         direction = np.linalg.lstsq(hessian, gradient)[0]
         better = min((curve - direction / 2**halvings for halvings in range(20)), key=loss)
         if loss(better) >= loss(curve) - 1e-9:
-            return replace(model, slope=float(curve[0]), intercept=float(curve[1]))
+            return float(curve[0]), float(curve[1])
         curve = better
