@@ -72,9 +72,7 @@ class Lookup:
         """
         if self.fits:
             return self.join_unskewed(facts, how)
-        split = self.split(probe_of(facts) if probe is None else probe)
-        hot = split.join_hot(split.hot_facts(facts), how)
-        return hot.unionByName(self.join_unskewed(split.cold_facts(facts), how))
+        return self.split(probe_of(facts) if probe is None else probe).join(facts, how)
 
     def join_unskewed(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Like `join`, for facts known to have few rows per key, which need no probing."""
@@ -107,6 +105,11 @@ class HotKeys:
     keys: DataFrame
     table: DataFrame
 
+    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Join all facts to the table, and shuffle only those whose key is not hot."""
+        cold = self.cold_facts(facts).join(self.table.hint("merge"), self.keys.columns, how)
+        return self.join_hot(self.hot_facts(facts), how).unionByName(cold)
+
     def join_hot(self, facts: DataFrame, how: str) -> DataFrame:
         """Join facts, where they are, to the table's rows for the hot keys."""
         rows = self.table.join(F.broadcast(self.keys), self.keys.columns, "semi")
