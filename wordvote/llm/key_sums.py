@@ -17,6 +17,7 @@ from functools import partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from wordvote.tasks import (
     Batches,
     Columns,
     map_cogroups,
+    map_groups,
     map_partitions,
     map_portions,
     order_of,
@@ -50,6 +52,7 @@ _KEPT_SHARE = 1 / 8
 
 # From a batch of doc_id and text: each document's keys, and any further columns about it.
 KeysOf = Callable[[pa.RecordBatch], tuple[Ragged, Columns]]
+Types = Mapping[str, np.dtype]
 
 
 @dataclass(frozen=True)
@@ -69,15 +72,9 @@ class KeyTable:
         costly, ``counted`` is a cheaper table with just the same ``key`` and ``n``.
         """
         spark, counted = rows.sparkSession, counted or rows
-        # Eight grades for each doubling, so there are no more than 512 in all.
-        grade = F.floor(8 * F.log2("n"))
-        histogram = counted.groupBy(grade).agg(F.max("n").alias("top"), F.count("*").alias("size"))
-        grades = sorted(histogram.select("top", "size").collect(), reverse=True)
-        tops, sizes = np.array(grades, np.int64).reshape(-1, 2).T
-        is_sent = F.col("n") > int(tops[np.cumsum(sizes) > max_sent].max(initial=0))
+        is_sent, n_rest = commonest(counted, max_sent)
         with releasing_shuffles(spark):
             sent = rows.where(is_sent).drop("n").toArrow().to_pandas().set_index("key")
-            n_rest = int(sizes.sum()) - len(sent)
             in_rest = BloomFilter.of(counted.where(~is_sent), n_rest)
         share = spark.sparkContext.broadcast
         return cls(share(sent), rows.where(~is_sent).drop("n"), n_rest, share(in_rest))
@@ -95,8 +92,8 @@ class KeyTable:
         is the schema of the further columns of ``keys_of``. Large ones can be replaced by
         ``condensed`` expressions before any row is stored or shuffled.
         """
-        values = self.rest.drop("key")
-        schema = f"doc_id long, {described}, {values.schema.toNullable().toDDL()}"
+        values = self.rest.drop("key").columns
+        schema = f"doc_id long, {described}, {self._value_fields}"
         task = partial(_add_sent, keys_of=keys_of, sent=self.sent, in_rest=self.in_rest)
         begun = map_portions(texts, task, f"{schema}, n_open long, open binary")
         begun = begun.withColumns(dict(condensed or {}))
@@ -104,22 +101,26 @@ class KeyTable:
             return begun.drop("n_open", "open")
 
         is_kept = F.octet_length("open") == _KEY_BYTES * F.col("n_open")
-        begun, size = measure(begun, n_open=F.sum("n_open"), all_kept=F.every(is_kept))
+        begun, size = measure(begun, as_table=True, n_open=F.sum("n_open"), kept=F.every(is_kept))
         sums = begun.drop("n_open", "open")
         if not size["n_open"]:
             return sums
-        if size["all_kept"]:
+        if size["kept"]:
             texts, keys_of = begun.select("doc_id", F.col("open").alias("text")), _kept_keys
         tiling = _Tiling.of(self.n_rest, size["n_open"])
         slices = (self._serve(texts, keys_of, tiling, number) for number in range(tiling.n_slices))
-        totals = F.struct(*(F.sum(name).alias(name) for name in values.columns))
+        totals = F.struct(*(F.sum(name).alias(name) for name in values))
         more = reduce(DataFrame.unionByName, slices).groupBy("doc_id").agg(totals.alias("more"))
-        whole = {name: F.col(name) + F.zeroifnull(f"more.{name}") for name in values.columns}
+        whole = {name: F.col(name) + F.zeroifnull(f"more.{name}") for name in values}
         return sums.join(more, "doc_id", "left").withColumns(whole).drop("more")
 
+    def release(self) -> None:
+        """Free what was sent to the executors. No sum of this table can be computed afterwards."""
+        self.sent.destroy()
+        self.in_rest.destroy()
+
     def _serve(self, texts: DataFrame, keys_of: KeysOf, tiling: _Tiling, number: int) -> DataFrame:
         """The sums over the keys of one slice of the rest, for the documents that have any."""
-        values = self.rest.drop("key")
         ask = partial(_ask, keys_of=keys_of, sent=self.sent, in_rest=self.in_rest)
         requests = map_portions(
             texts,
@@ -129,20 +130,35 @@ class KeyTable:
         buckets = map_partitions(
             self.rest.where(F.pmod("key", _PRIME) % tiling.n_slices == number),
             partial(_pack, tiling=tiling),
-            ", ".join(["bucket long", *(f"{name} binary" for name in self.rest.columns)]),
+            f"bucket long, {_packed(*self.rest.columns)}",
         )
         stripes = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tiling.n_stripes - 1)))
-        found = map_cogroups(
+        types = self.sent.value.dtypes.to_dict()
+        answers = map_cogroups(
             requests,
             buckets.withColumn("stripe", stripes),
             ["bucket", "stripe"],
-            partial(_answer, types=self.sent.value.dtypes.to_dict()),
-            f"doc_id long, {values.schema.toNullable().toDDL()}",
+            partial(_answer, tiling=tiling, types=types),
+            f"bucket long, {_packed('doc_ids', *types)}, stripe long",
         )
-        sums = found.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in values.columns))
+        schema = f"doc_id long, {self._value_fields}"
+        sums = map_groups(answers, ["bucket", "stripe"], partial(_add_answers, types=types), schema)
         with releasing_shuffles(texts.sparkSession):
             return materialize(sums, as_table=True)
 
+    @property
+    def _value_fields(self) -> str:
+        return self.rest.drop("key").schema.toNullable().toDDL()
+
+
+def commonest(counted: DataFrame, most: int) -> tuple[Column, int]:
+    """A lower bound on ``n`` that at most ``most`` rows meet, and how many rows fall short."""
+    # Eight grades for each doubling, so there are no more than 512 in all.
+    histogram = counted.groupBy(F.floor(8 * F.log2("n"))).agg(F.max("n"), F.count("*"))
+    _, tops, sizes = np.array(sorted(histogram.collect(), reverse=True), np.int64).reshape(-1, 3).T
+    too_rare = np.cumsum(sizes) > most
+    return F.col("n") > int(tops[too_rare].max(initial=0)), int(sizes[too_rare].sum())
+
 
 @dataclass(frozen=True)
 class _Tiling:
@@ -212,14 +228,34 @@ def _pack(batches: Batches, tiling: _Tiling) -> Iterator[Columns]:
         yield tiling.by_bucket(columns["key"], **columns)
 
 
-def _answer(requests: pa.Table, bucket: pa.Table, types: Mapping[str, np.dtype]) -> Columns:
+def _answer(requests: pa.Table, bucket: pa.Table, tiling: _Tiling, types: Types) -> Columns:
+    """A tile's sum for each document, in parcels that bring a stripe's documents together."""
     if not len(requests) or not len(bucket):
         return {}
-    index = pd.Index(Ragged.from_binary(bucket["key"], np.int64).values)
-    places = index.get_indexer(Ragged.from_binary(requests["keys"], np.int64).values)
-    doc_ids = Ragged.from_binary(requests["doc_ids"], np.int64).values[places >= 0]
-    places, firsts = places[places >= 0], np.flatnonzero(first_of_runs(doc_ids))
-    return {"doc_id": doc_ids[firsts]} | {
-        name: np.add.reduceat(Ragged.from_binary(bucket[name], kind).values.take(places), firsts)
+    index = pd.Index(_unpacked(bucket, "key"))
+    places = index.get_indexer(_unpacked(requests, "keys"))
+    places, doc_ids = places[places >= 0], _unpacked(requests, "doc_ids")[places >= 0]
+    firsts = np.flatnonzero(first_of_runs(doc_ids))
+    sums = {
+        name: np.add.reduceat(_unpacked(bucket, name, kind).take(places), firsts)
         for name, kind in types.items()
     }
+    spread = scramble(doc_ids[firsts].view(np.uint64)).view(np.int64)
+    answers = tiling.by_bucket(spread, doc_ids=doc_ids[firsts], **sums)
+    return answers | {"stripe": np.full(len(answers["bucket"]), requests["stripe"][0].as_py())}
+
+
+def _add_answers(answers: pa.Table, types: Types) -> Columns:
+    rows, doc_ids = pd.factorize(_unpacked(answers, "doc_ids"))
+    sums = {name: np.zeros(len(doc_ids), kind) for name, kind in types.items()}
+    for name, total in sums.items():
+        np.add.at(total, rows, _unpacked(answers, name, total.dtype))
+    return {"doc_id": doc_ids, **sums}
+
+
+def _packed(*names: str) -> str:
+    return ", ".join(f"{name} binary" for name in names)
+
+
+def _unpacked(rows: pa.Table, name: str, kind: DTypeLike = np.int64) -> np.ndarray:
+    return Ragged.from_binary(rows[name], kind).values

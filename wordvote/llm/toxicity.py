@@ -40,11 +40,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.llm.documents import one_label_per_id, texts_of, without
-from wordvote.llm.key_sums import KeyTable
+from wordvote.llm.key_sums import KeyTable, commonest
 from wordvote.llm.words import WHITESPACE, find_words, scramble
 from wordvote.operators.checkpoints import materialize, measure, releasing_shuffles
-from wordvote.operators.lookup import Lookup, probe_of
+from wordvote.operators.lookup import HotKeys
 from wordvote.ragged import Ragged, first_of_runs
+from wordvote.session import broadcast_budget
 from wordvote.tasks import (
     Batches,
     Columns,
@@ -69,6 +70,8 @@ _TRUSTS = "trust float, trust_without_0 float, trust_without_1 float"
 _TRUST_STEP = 2.0**-16
 _WEIGHT_STEP = 2.0**-40
 _RATIO_STEPS_PER_NAT = 2000
+# What a common word takes in the four hash tables that one join of pairs to words broadcasts.
+_BYTES_PER_HOT_WORD = 512
 
 
 @dataclass(frozen=True)
@@ -127,6 +130,7 @@ def train_toxicity(
         smoothing = _Smoothing(pairs, trusts, settings.discount)
     left_out = smoothing.weights(settings.max_expressions, leave_one_out=True)
     curve = _fit_curve(_log_ratios(examples, left_out, smoothing.unknown))
+    left_out.release()
     return ToxicityModel(smoothing.weights(settings.max_expressions), smoothing.unknown, *curve)
 
 
@@ -270,7 +274,10 @@ class _Smoothing:
         firsts = self._words.select(F.col("word").alias("first"), *free, "discounts")
         alone = (self._alone(c).alias(f"alone_{c}") for c in _CLASSES)
         seconds = self._words.select(F.col("word").alias("second"), *alone)
-        self._halves = [Lookup.of(t, t.columns[0], as_table=True) for t in (firsts, seconds)]
+        n_hot = broadcast_budget(words.sparkSession) // _BYTES_PER_HOT_WORD
+        is_hot, _ = commonest(_with_all(words), n_hot)
+        hot = materialize(_with_all(words).where(is_hot).select("word"))
+        self._halves = [HotKeys(hot.toDF(half.columns[0]), half) for half in (firsts, seconds)]
 
     def weights(self, max_sent: int, leave_one_out: bool = False) -> KeyTable:
         """The ``weight`` of every expression; with ``leave_one_out``, for `_class_keys`.
@@ -281,9 +288,8 @@ class _Smoothing:
         view = _without_one if leave_one_out else _with_all
         words, pairs = view(self._words), view(self._pairs)
         counted = words.select("key", "n").unionByName(pairs.select("key", "n"))
-        probe = probe_of(pairs)
         for half in self._halves:
-            pairs = half.join(pairs, probe=probe)
+            pairs = half.join(pairs)
 
         def backed_off(c: int) -> Column:
             from_it = F.when(F.col(f"n_{c}") > 0, F.log(f"free_share_{c}")).otherwise(0)
