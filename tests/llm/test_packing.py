@@ -3,10 +3,12 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import astuple
 
 import numpy as np
 import pytest
 
+from tests.comparing import assert_rows
 from tests.llm import corpora
 from wordvote.llm import packing, queries
 from wordvote.llm.encoding import tokenizer_file
@@ -92,3 +94,28 @@ def test_the_query_pads_little(spark, table_dir, encode):
     n_ids = sum(map(len, ids.values()))
     assert sum(piece.length for piece in pieces) == n_ids
     assert len({piece.sequence_id for piece in pieces}) * 1024 < 1.01 * n_ids
+
+
+def test_each_answer_is_paired_with_the_turn_before_it(table):
+    # The chat turns are made up for the test.
+    turns = [(1, 0, "system", "be kind"), (1, 1, None, "hi"), (1, 2, "assistant", "hello")] * 2
+    turns += [(1, 3, "assistant", None), (1, 4, "user", "bye"), (2, 2**63 - 1, "user", "last")]
+    turns += [(None, 1, "assistant", "lost"), (2, None, "assistant", "lost")]
+    schema = "conv_id long, turn long, role string, text string, doc_id string, prompt string"
+    assert_rows(packing.exchanges(table(turns, schema)), [(1, "hi", "hello"), (1, None, "")])
+    assert packing.exchanges(table([], schema)).collect() == []
+
+
+def test_packed_conversations_meet_each_of_their_limits(spark, table_dir, encode):
+    turns = spark.read.parquet(f"{table_dir}/conversations.parquet").collect()
+    demands = np.array(
+        [
+            np.sum([(piece.length, 1, piece.loss_tokens) for piece in row.segments], axis=0)
+            for row in queries.packed_conversations(spark, table_dir).collect()
+        ]
+    )
+    limits = np.array(astuple(queries.CHAT_LIMITS))
+    assert demands.max(axis=0).tolist() == limits.tolist()
+    answers = (turn.text for turn in turns if turn.role == "assistant")
+    assert demands[:, 2].sum() == sum(len(encode(text).ids) + 1 for text in answers)
+    assert len(demands) < 1.06 * max(demands.sum(axis=0) / limits)

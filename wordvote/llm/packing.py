@@ -95,6 +95,25 @@ def pack_documents(
     return pack_instructions(pairs, tokenizer, end_id, limits)
 
 
+def exchanges(conversations: DataFrame, answering: str = "assistant") -> DataFrame:
+    """From conv_id, turn, role and text: each answer as doc_id (its conv_id), prompt and response.
+
+    The prompt is the turn just before, or null if that is missing or an answer too. Of the rows of
+    one turn and side the greatest text counts, and rows without conv_id or turn are left out.
+    """
+    is_answer = F.col("role").eqNullSafe(answering)
+    answered_in = F.try_add("turn", (~is_answer).cast("int")).alias("answered_in")
+    return (
+        conversations.groupBy(F.col("conv_id").alias("doc_id"), answered_in)
+        .agg(
+            F.max(F.when(~is_answer, F.col("text"))).alias("prompt"),
+            F.max(F.when(is_answer, encodable("text"))).alias("response"),
+        )
+        .dropna(subset=["doc_id", "answered_in", "response"])
+        .drop("answered_in")
+    )
+
+
 def pack_instructions(
     examples: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits()
 ) -> Packing:

@@ -1,7 +1,8 @@
 """Each operator with production settings, over a folder of the standard tables.
 
-They are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic)
-and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
+They are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
+``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text), each as
+``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from wordvote.llm.jaccard_join import jaccard_join
 from wordvote.llm.lm_scoring import encode_subwords, score_subwords, train_language_model
 from wordvote.llm.mixing import Recipe, plan_mix
 from wordvote.llm.neighbours import build_index, search
-from wordvote.llm.packing import Limits, pack_documents
+from wordvote.llm.packing import Limits, exchanges, pack_documents, pack_instructions
 from wordvote.llm.passage_dedup import remove_repeats
 from wordvote.llm.quality import score_quality, train_quality
 from wordvote.llm.token_counts import attribute_tokens
@@ -29,6 +30,7 @@ from wordvote.sources.tables import Tables, read_corpus, read_table
 
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.5, max_rate=2.0)
 LIMITS = Limits(tokens=1024, segments=64, loss_tokens=1024)
+CHAT_LIMITS = Limits(tokens=1024, segments=4, loss_tokens=896)
 
 
 def near_copies(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -46,6 +48,12 @@ def packed_pieces(spark: SparkSession, table_dir: str) -> DataFrame:
     return placed_pieces(read_documents(spark, table_dir)).drop("ids")
 
 
+def packed_conversations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every answer with the turn before it, as sequences that keep all three `CHAT_LIMITS`."""
+    turns = read_table(spark, Tables(spark, table_dir).path("conversations"))
+    return pack_instructions(exchanges(turns), tokenizer_file(), 0, CHAT_LIMITS).sequences()
+
+
 def nearest_neighbours(spark: SparkSession, table_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the largest inner product."""
     vectors = read_table(spark, Tables(spark, table_dir).path("embeddings"))
