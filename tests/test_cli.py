@@ -80,6 +80,15 @@ def test_a_model_is_saved_maintained_and_used(spark, run, odd_dir, tmp_path):
     )
 
 
+def test_a_model_is_released_and_its_twin_classes_are_merged(spark, run, odd_dir, tmp_path, capsys):
+    names = "train_docs", "corpus_changes", "incoming_docs", "label_reviews", "test_docs"
+    run("retrain-and-release", *map(Tables(spark, odd_dir).path, names), tmp_path / "release")
+    assert "released" in spark.read.parquet(capsys.readouterr().out.strip()).columns
+    run("merge-classes", tmp_path / "release" / "current", 1, tmp_path / "merged")
+    totals = wordvote.load_model(spark, f"{tmp_path}/merged").class_totals
+    assert rows_of(totals.where("label LIKE 'twin%'")) == [("twin a", 8)]
+
+
 @pytest.mark.parametrize("command", [c for c in commands.COMMANDS if "stream" in c.__name__])
 def test_a_streaming_command_with_nothing_to_do_stops(
     run, market_model, odd_dir, tmp_path, command
