@@ -10,7 +10,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm import corpora
-from wordvote.llm import collocations, queries, queries_sql
+from wordvote.llm import collocations, queries, queries_sql, suffix_trees
 from wordvote.llm.collocations import Settings, find_collocations, top_collocations
 from wordvote.llm.suffix_trees import Cuts, Leaves
 from wordvote.llm.words import find_words
@@ -62,7 +62,8 @@ def chatter(n_docs):
         (Settings(min_count=9, max_words=3, covered_percent=40, leaves_per_group=2000), 600),
     ],
 )
-def test_every_count_and_score_whatever_the_budgets(docs, broadcast_budget, settings, budget):
+def test_every_count_whatever_the_budgets(docs, broadcast_budget, monkeypatch, settings, budget):
+    monkeypatch.setattr(suffix_trees, "CODED_WORDS", 12)
     broadcast_budget(budget)
     rows = list(chatter(300))
     found = find_collocations(docs(rows).withColumnRenamed("source", "lang"), settings)

@@ -25,7 +25,7 @@ from wordvote.llm.bloom import BloomFilter
 from wordvote.llm.documents import texts_of
 from wordvote.llm.suffix_trees import LEAVES_PER_GROUP, count_phrases
 from wordvote.llm.words import Words, find_words, hash_bytes, scramble
-from wordvote.operators.checkpoints import materialize, measure
+from wordvote.operators.checkpoints import materialize, measure, releasing_shuffles
 from wordvote.operators.lookup import Lookup
 from wordvote.operators.ranking import top_per_group
 from wordvote.ragged import Ragged, offsets_of, ranges
@@ -66,17 +66,12 @@ def find_collocations(docs: DataFrame, settings: Settings = Settings()) -> DataF
     the lowest score counts, and of equal ones the first. The arithmetic is exact.
     """
     texts = texts_of(docs, F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
-    words, totals, size = _frequent_words(texts, settings.min_count)
-    frequent = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(words, size["n_distinct"]))
-    phrases = count_phrases(
-        texts,
-        partial(_runs, frequent=frequent),
-        size["n_occurrences"],
-        settings.max_words,
-        settings.min_count,
-        settings.leaves_per_group,
-    )
-    phrases = materialize(phrases)
+    with releasing_shuffles(docs.sparkSession):
+        words, n_words, totals = _frequent_words(texts, settings.min_count)
+        frequent = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(words, n_words))
+        limits = settings.max_words, settings.min_count, settings.leaves_per_group
+        runs_of = partial(_runs, frequent=frequent)
+        phrases = materialize(count_phrases(texts, runs_of, words, *limits))
     counts = phrases.unionByName(words.select(F.array("key").alias("keys"), "n"))
     kept = _uncovered(phrases, settings).withColumnRenamed("n", "a")
     return _weakest_cuts(materialize(totals.join(_spelled(kept, words))), counts)
@@ -112,21 +107,18 @@ def _count_words(batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _frequent_words(texts: DataFrame, min_count: int) -> tuple[DataFrame, Lookup, dict[str, int]]:
-    """The frequent words (key, lang, word, n), each language's ``n``, and the former's size."""
+def _frequent_words(texts: DataFrame, min_count: int) -> tuple[DataFrame, int, Lookup]:
+    """The frequent words (key, lang, word, n), how many there are, and each language's ``n``."""
     schema = "key long, lang string, word binary, n long"
     counted = map_portions(texts, _count_words, schema, n_bytes=_PORTION_BYTES)
     words = counted.groupBy("key", "lang", "word").agg(F.sum("n").alias("n"))
     # The rare words of a language are needed only for its total, and become one row.
     is_frequent = F.col("n") >= min_count
     named = (F.when(is_frequent, F.col(name)).alias(name) for name in ("key", "word"))
-    words, size = measure(
-        words.groupBy("lang", *named).agg(F.sum("n").alias("n")),
-        n_distinct=F.count("key"),
-        n_occurrences=F.zeroifnull(F.sum(F.when(F.isnotnull("key"), F.col("n")))),
-    )
+    words = words.groupBy("lang", *named).agg(F.sum("n").alias("n"))
+    words, size = measure(words, n_frequent=F.count("key"))
     totals = Lookup.of(words.groupBy("lang").agg(F.sum("n").alias("n")), "lang")
-    return words.where(F.isnotnull("key")), totals, size
+    return words.where(F.isnotnull("key")), size["n_frequent"], totals
 
 
 def _runs(batch: pa.RecordBatch, frequent: Broadcast) -> Ragged:

@@ -7,8 +7,9 @@ groups that each fill the budget. One task builds the subtrees of one group, kno
 others, and reads each node's count from the total of the leaves below it. Only the nodes above the
 cuts are added up across groups.
 
-Two things keep the traffic down and change no count. Equal suffixes of one portion of the corpus
-travel as one leaf. And a suffix ends before its first rare word, as no frequent phrase has one.
+Three things keep the traffic down and change no count. Equal suffixes of one portion of the corpus
+travel as one leaf. A suffix ends before its first rare word, as no frequent phrase has one. And the
+commonest words travel as two bytes each.
 
 Words are known by 64-bit keys, in which their scope (such as the language) is included.
 """
@@ -16,7 +17,7 @@ Words are known by 64-bit keys, in which their scope (such as the language) is i
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,6 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordvote.llm.key_sums import commonest
 from wordvote.llm.words import scramble
 from wordvote.operators.checkpoints import materialize
 from wordvote.ragged import Ragged, first_of_runs, offsets_of
@@ -35,6 +37,7 @@ from wordvote.tasks import Batches, Columns, fold_groups, map_portions, order_of
 
 # A leaf takes about 150 bytes while its subtree is built.
 LEAVES_PER_GROUP = 2**20
+CODED_WORDS = 2**16 - 1
 
 _PORTION_BYTES = 2**21
 # Prefixes are sized and packed in cells, by their hash; a group has about so many of them.
@@ -43,6 +46,8 @@ _CELLS_PER_GROUP = 256
 _LARGEST_CELL = 1 / 4
 # The sizes of cells steer the plan only. They are taken from so many leaves for each group.
 _LEAVES_SEEN_PER_GROUP = 2**15
+# With more groups than this, a task builds several, one after the other.
+_MOST_TASKS = 2**17
 _NO_WORD, _EXTENDED = 0, -1
 
 # From a batch of documents: the keys of the words in each stretch that phrases can lie in.
@@ -52,21 +57,32 @@ RunsOf = Callable[[pa.RecordBatch], Ragged]
 def count_phrases(
     texts: DataFrame,
     runs_of: RunsOf,
-    n_words: int,
+    words: DataFrame,
     max_words: int,
     min_count: int,
     leaves_per_group: int = LEAVES_PER_GROUP,
 ) -> DataFrame:
     """The phrases of 2 to ``max_words`` words that occur ``min_count`` times: keys and n.
 
-    ``n_words`` is about how many words the runs of all the texts hold.
+    ``words`` has the ``key`` and the count ``n`` of the words that the runs are mostly made of.
     """
+    context, n_words = texts.sparkSession.sparkContext, words.agg(F.sum("n")).first()[0] or 0
     cuts = Cuts.plan(texts, runs_of, n_words, max_words, leaves_per_group)
-    send = partial(_send, runs_of=runs_of, cuts=texts.sparkSession.sparkContext.broadcast(cuts))
-    schema = "group long, counts binary, depths binary, lengths binary, words binary"
-    leaves = map_portions(texts, send, schema, n_bytes=_PORTION_BYTES)
-    build = partial(_build, depth=max_words, min_count=min_count, budget=leaves_per_group)
-    nodes = fold_groups(leaves, ["group"], build, "keys array<long>, n long")
+    common = words.where(commonest(words, CODED_WORDS)[0]).select("key").toArrow()["key"].to_numpy()
+    coded = context.broadcast(pd.Index(np.append(_NO_WORD, common).view(np.uint64)))
+
+    leaves = map_portions(
+        texts,
+        partial(_send, runs_of=runs_of, cuts=context.broadcast(cuts), coded=coded),
+        "group int, counts binary, depths binary, lengths binary, codes binary, others binary",
+        n_bytes=_PORTION_BYTES,
+    )
+    nodes = fold_groups(
+        leaves.repartitionById(min(int(cuts.groups.max()) + 1, _MOST_TASKS), "group"),
+        ["group"],
+        partial(_build, coded=coded, depth=max_words, min_count=min_count, budget=leaves_per_group),
+        "keys array<long>, n long",
+    )
     return nodes.groupBy("keys").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
@@ -164,7 +180,7 @@ def _size_cells(batch: pa.RecordBatch, runs_of: RunsOf, cuts: Broadcast, depth:
     return dict(zip(("cell", "n"), np.unique(cells[depths == depth], return_counts=True)))
 
 
-def _send(batch: pa.RecordBatch, runs_of: RunsOf, cuts: Broadcast) -> Columns:
+def _send(batch: pa.RecordBatch, runs_of: RunsOf, cuts: Broadcast, coded: Broadcast) -> Columns:
     leaves = Leaves.of(runs_of(batch), len(cuts.value.groups))
     depths, cells = cuts.value.locate(leaves)
     groups = cuts.value.groups[depths - 1, cells]
@@ -175,18 +191,22 @@ def _send(batch: pa.RecordBatch, runs_of: RunsOf, cuts: Broadcast) -> Columns:
     bounds = offsets_of(lengths)[np.append(np.flatnonzero(first_of_runs(groups)), len(groups))]
     counts = leaves.counts.astype(np.uint32)
     sent = parcels("group", groups, counts=counts, depths=depths[order], lengths=lengths)
-    return sent | {"words": Ragged(leaves.words.T[is_word.T], bounds).to_binary()}
+    words = Ragged(leaves.words.T[is_word.T], bounds)
+    codes = words.holding(np.maximum(coded.value.get_indexer(words.values), 0).astype(np.uint16))
+    return sent | {"codes": codes.to_binary(), "others": words.where(codes.values == 0).to_binary()}
 
 
-def _receive(batch: pa.RecordBatch, depth: int) -> tuple[Leaves, np.ndarray]:
+def _receive(batch: pa.RecordBatch, coded: Broadcast, depth: int) -> tuple[Leaves, np.ndarray]:
+    keys = coded.value.to_numpy().take(Ragged.from_binary(batch["codes"], np.uint16).values)
+    keys[keys == _NO_WORD] = Ragged.from_binary(batch["others"], np.uint64).values
     lengths = Ragged.from_binary(batch["lengths"]).values
     words = np.zeros((len(lengths), depth), np.uint64)
-    words[np.arange(depth) < lengths[:, None]] = Ragged.from_binary(batch["words"], "u8").values
+    words[np.arange(depth) < lengths[:, None]] = keys
     counts = Ragged.from_binary(batch["counts"], np.uint32).values.astype(np.int64)
     return Leaves(words.T, counts), Ragged.from_binary(batch["depths"]).values
 
 
-def _gather(batches: Batches, depth: int, budget: int) -> tuple[Leaves, np.ndarray]:
+def _gather(received: Iterable[tuple], budget: int) -> tuple[Leaves, np.ndarray]:
     """A group's leaves and the depths of their cuts.
 
     No cut can split one very common suffix, so leaves are merged whenever they overrun the budget.
@@ -197,9 +217,9 @@ def _gather(batches: Batches, depth: int, budget: int) -> tuple[Leaves, np.ndarr
         return Leaves(np.hstack(words), np.hstack(counts)), np.hstack(depths)
 
     parts, n_unmerged = [], 0
-    for batch in batches:
-        parts.append(_receive(batch, depth))
-        n_unmerged += len(parts[-1][1])
+    for leaves, depths in received:
+        parts.append((leaves, depths))
+        n_unmerged += len(depths)
         if n_unmerged > budget:
             leaves, depths = together()
             leaves, examples = leaves.merged()
@@ -207,12 +227,12 @@ def _gather(batches: Batches, depth: int, budget: int) -> tuple[Leaves, np.ndarr
     return together()
 
 
-def _build(batches: Batches, depth: int, min_count: int, budget: int) -> Columns:
+def _build(batches: Batches, coded: Broadcast, depth: int, min_count: int, budget: int) -> Columns:
     """Grow a group's subtrees level by level, and only below the nodes that are frequent.
 
     A node above a cut has leaves in other groups too, so its total is reported however small.
     """
-    leaves, cuts = _gather(batches, depth, budget)
+    leaves, cuts = _gather((_receive(batch, coded, depth) for batch in batches), budget)
     rows, paths = np.arange(len(cuts)), _extend(np.zeros(len(cuts), np.uint64), leaves.words[0])
     phrases, counts = [], []
     for level in range(2, depth + 1):
