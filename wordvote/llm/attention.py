@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 import math
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -25,6 +26,8 @@ from wordvote.tasks import order_of
 
 # Places that make their choice at the same node are multiplied together, so many at a time.
 _TILE = 32
+# The arrays for so many windows stay in the CPU's cache.
+_WINDOWS_AT_ONCE = 120
 # Logits are clipped to this, which keeps every sum of exponentials positive and finite.
 _LARGEST_LOGIT = 30
 _INITIAL_SCALE = 0.2
@@ -67,7 +70,8 @@ class Tree:
     """A canonical Huffman tree. Ids are ranked by depth, and each node covers a run of ``ranks``.
 
     Each of the ``levels`` has, for the last ranks (those that lie so deep), the branch that they
-    take there. Branch b belongs to node b // fan_out. The id that pads ranks after all others.
+    take there. Branch b belongs to node b // fan_out, and the last node is the root. The id that
+    pads ranks after all others.
     """
 
     ranks: np.ndarray
@@ -125,34 +129,32 @@ class Network:
 
     def log_chances(self, windows: np.ndarray) -> np.ndarray:
         """The natural log of the chance of each id that the windows predict; 0 for padding."""
-        hidden, _ = self._attend(windows)
-        return self._choose(hidden, windows)[0].reshape(len(windows), -1)
+        hidden = np.zeros((len(windows) + 1, self.shape.stride, self.shape.width), self.state.dtype)
+        at_root = [self._forward(windows[some], hidden[some])[0] for some in _chunks(len(windows))]
+        return np.vstack(at_root) + self._below_root(hidden, windows)[0]
 
     def gradients(self, windows: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """Per table of weights, the rows that the windows use and the gradient of their loss."""
-        hidden, (context, keys, own, queries, attention, mixed) = self._attend(windows)
-        _, of_sum, of_nodes = self._choose(hidden, windows, backward=True)
-        width, in_windows = self.shape.width, queries.shape
-
-        of_sum *= 1 - hidden[:-1] ** 2
-        of_mixed = (of_sum @ self.weights["value"].T).reshape(in_windows)
-        of_scores = of_mixed @ keys
-        of_scores -= np.einsum("wsd,wsd->ws", of_mixed, mixed)[..., None]
-        of_scores *= attention
-        of_queries = (of_scores @ context).reshape(-1, width)
-        of_context = attention.transpose(0, 2, 1) @ of_mixed
-        of_context += of_scores.transpose(0, 2, 1) @ queries
-        of_own = of_sum + of_queries @ self.weights["query"].T
-        of_context[:, -self.shape.stride :] += of_own.reshape(in_windows)
-
+        width, chunks = self.shape.width, _chunks(len(windows))
+        hidden = np.zeros((len(windows) + 1, self.shape.stride, width), self.state.dtype)
+        steps = [self._forward(windows[some], hidden[some])[1] for some in chunks]
+        _, (of_places, rows), nodes, of_nodes = self._below_root(hidden, windows, backward=True)
+
+        of_embeddings = _RowSums(windows[:, :-1], width, self.state.dtype)
+        shared = []
+        for some, step in zip(chunks, steps):
+            of_context, *others = self._backward(of_places.take(rows[some], axis=0), *step)
+            of_embeddings.add(windows[some, :-1], of_context)
+            shared.append(others)
+        of_root, of_value, of_query, of_scores = map(sum, zip(*shared))
         seen = self._distances >= 0
-        of_distances = np.bincount(self._distances[seen], of_scores.sum(axis=0)[seen])
+        of_distances = np.bincount(self._distances[seen], of_scores[seen])
         return {
-            "embeddings": _sum_by_row(windows[:, :-1].ravel(), of_context.reshape(-1, width)),
-            "query": (np.arange(width), own.T @ of_queries),
-            "value": (np.arange(width), mixed.reshape(-1, width).T @ of_sum),
+            "embeddings": (of_embeddings.rows, of_embeddings.sums),
+            "query": (np.arange(width), of_query),
+            "value": (np.arange(width), of_value),
             "distances": (np.arange(self.shape.window), of_distances[:, None]),
-            "nodes": of_nodes,
+            "nodes": (np.append(nodes, -1), np.vstack([of_nodes, of_root.ravel()])),
         }
 
     def learn(self, windows: np.ndarray, rate: float) -> None:
@@ -163,62 +165,111 @@ class Network:
             steps = rate * _PACES.get(name, 1) / np.sqrt(squares[rows] + _INITIAL_SQUARES)
             self.weights[name][rows] -= gradient * steps[:, None]
 
-    def _attend(self, windows: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-        """The h of every predicted place and one row of zeros, and the steps that led there."""
-        width, stride = self.shape.width, self.shape.stride
+    def _forward(self, windows: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """Fill in h. Gives the log chances at the root of the tree, and the steps on the way."""
+        width, stride, fan_out = self.shape.width, self.shape.stride, self.shape.fan_out
         context = self.weights["embeddings"].take(windows[:, :-1], axis=0)
-        own = context[:, -stride:].reshape(-1, width)
-        queries = (own @ self.weights["query"]).reshape(-1, stride, width)
+        own, keys = context[:, -stride:].reshape(-1, width), _transposed(context)
+        queries = (own @ self.weights["query"]).reshape(hidden.shape)
 
-        keys = _transposed(context)
         attention = _exponentials(queries @ keys)
-        nearness = _exponentials(self.weights["distances"][self._distances, 0])
-        attention *= np.where(self._distances >= 0, nearness, 0)
-        attention *= 1 / _row_sums(attention)[..., None]
-        mixed = attention @ context
-
-        hidden = np.zeros((len(own) + 1, width), own.dtype)
-        np.tanh(own + mixed.reshape(-1, width) @ self.weights["value"], out=hidden[:-1])
-        hidden[:-1, -1] = 1
-        return hidden, (context, keys, own, queries, attention, mixed)
-
-    def _choose(self, hidden: np.ndarray, windows: np.ndarray, backward: bool = False) -> tuple:
-        """Each place's log chance; going ``backward`` also the gradients of h and of the nodes."""
+        nearness = _exponentials(self.weights["distances"].take(self._distances))
+        attention *= nearness * (self._distances >= 0)
+        totals, mixed = _row_sums(attention, width), attention @ context
+        mixed /= totals
+        hidden = np.matmul(mixed, self.weights["value"], out=hidden).reshape(-1, width)
+        np.tanh(np.add(hidden, own, out=hidden), out=hidden)
+        hidden[:, -1] = 1
+
+        ranks, branches = self.tree.ranks.take(windows[:, -stride:]).ravel(), self.tree.levels[0]
+        is_id = ranks < len(branches)
+        chances = _softmax(hidden @ self.weights["nodes"][-1].reshape(width, fan_out))
+        taken = branches.take(ranks, mode="clip") - branches[0]
+        taken += np.arange(0, chances.size, fan_out)
+        log_chances = (np.log(chances.take(taken)) * is_id).reshape(-1, stride)
+        choices = chances, taken, is_id
+        return log_chances, (choices, hidden, mixed, totals, attention, queries, own, keys, context)
+
+    def _backward(self, of_sum: np.ndarray, choices: tuple, *steps: np.ndarray) -> tuple:
+        """From the gradient of h below the root: those of X, the root, V, Q and the scores."""
+        hidden, mixed, totals, attention, queries, own, keys, context = steps
+        (errors, taken, is_id), width = choices, self.shape.width
+        errors.ravel()[taken] -= 1
+        errors[np.flatnonzero(~is_id)] = 0
+        of_sum = of_sum.reshape(-1, width)
+        of_sum += errors @ _transposed(self.weights["nodes"][-1].reshape(width, -1))
+        of_sum *= 1 - hidden * hidden
+
+        of_mixed = (of_sum @ _transposed(self.weights["value"])).reshape(queries.shape)
+        of_mixed /= totals
+        of_scores = of_mixed @ keys
+        of_scores -= _row_sums(of_mixed * mixed, self.shape.window)
+        of_scores *= attention
+        of_queries = (of_scores @ context).reshape(-1, width)
+        of_context = attention.mT @ of_mixed
+        of_context += of_scores.mT @ queries
+        of_own = of_sum + of_queries @ _transposed(self.weights["query"])
+        of_context[:, -self.shape.stride :] += of_own.reshape(queries.shape)
+        of_value, of_query = mixed.reshape(-1, width).T @ of_sum, own.T @ of_queries
+        return of_context, hidden.T @ errors, of_value, of_query, of_scores.sum(axis=0)
+
+    def _below_root(self, hidden: np.ndarray, windows: np.ndarray, backward: bool = False) -> tuple:
+        """The log chance of each place's further choices. ``hidden`` must end in zeros.
+
+        Going ``backward`` also gives the gradients of h, with each place's row among them, and the
+        nodes that were passed with their gradients.
+        """
         width, fan_out, n_ids = self.shape.width, self.shape.fan_out, len(self.tree.ranks) - 1
-        ranks = self.tree.ranks.take(windows[:, -self.shape.stride :]).ravel()
-        order = order_of(ranks)[: np.count_nonzero(ranks < n_ids)]
-        ranks, log_chances = ranks[order], np.zeros(len(order) + 1, hidden.dtype)
-        of_hidden, of_nodes = np.zeros((len(log_chances) * backward, width), hidden.dtype), []
-
-        for level in self.tree.levels:
-            first = np.searchsorted(ranks, n_ids - len(level))
-            if first == len(ranks):
-                break
-            branches = level.take(ranks[first:] - (n_ids - len(level)))
-            nodes, slots, tiles = _tiled(branches // fan_out)
-            sources = np.full(tiles[-1] * _TILE, -1)
-            sources[slots] = order[first:]
-            inputs = hidden.take(sources, axis=0).reshape(-1, _TILE, width)
-            weights = self.weights["nodes"].take(np.repeat(nodes, np.diff(tiles)), axis=0)
-            weights = weights.reshape(-1, width, fan_out)
-
-            odds = _exponentials(inputs @ weights)
-            totals, taken = _row_sums(odds), slots * fan_out + branches % fan_out
-            log_chances[first:-1] += np.log(odds.take(taken) / totals.take(slots))
-            if backward:
-                odds *= 1 / totals[..., None]
-                odds.ravel()[taken] -= 1
-                of_inputs = (odds @ _transposed(weights)).reshape(-1, width)
-                of_hidden[first:-1] += of_inputs.take(slots, axis=0)
-                of_tiles = (inputs.transpose(0, 2, 1) @ odds).reshape(len(odds), -1)
-                of_nodes.append((nodes, np.add.reduceat(of_tiles, tiles[:-1])))
-
-        unsorted = np.full(len(hidden) - 1, -1)
-        unsorted[order] = np.arange(len(order))
+        ranks = self.tree.ranks.take(windows[:, -self.shape.stride :])
+        order = order_of(ranks.ravel())[: np.count_nonzero(ranks < n_ids)]
+        from_the_end = ranks.take(order) - n_ids
+        choices = [at.take(from_the_end[from_the_end >= -len(at)]) for at in self.tree.levels[1:]]
+        places = np.concatenate([order[:0], *(order[len(order) - len(at) :] for at in choices)])
+        branches = np.concatenate([order[:0], *choices])
+        owners = branches // fan_out
+
+        nodes, slots, tiles = _tiled(owners)
+        sources = np.full(tiles[-1] * _TILE, -1)
+        sources[slots] = places
+        inputs = hidden.reshape(-1, width).take(sources.reshape(-1, _TILE), axis=0)
+        weights = self.weights["nodes"].take(nodes, axis=0).reshape(-1, width, fan_out)
+        chances = _softmax(inputs @ weights.repeat(np.diff(tiles), axis=0))
+        taken = (slots - owners) * fan_out + branches
+        log_chances = np.bincount(places, np.log(chances.take(taken)), ranks.size)
+        log_chances = log_chances.reshape(ranks.shape)
         if not backward:
-            return (log_chances[unsorted],)
-        of_nodes = tuple(map(np.concatenate, zip(*of_nodes)))
-        return log_chances[unsorted], of_hidden.take(unsorted, axis=0), of_nodes
+            return (log_chances,)
+
+        errors = chances
+        errors.ravel()[taken] -= 1
+        of_inputs = errors @ _transposed(weights).repeat(np.diff(tiles), axis=0)
+        sizes = list(map(len, choices))
+        of_places = np.zeros((max(sizes, default=0) + 1, width), hidden.dtype)
+        for level in np.split(slots, np.cumsum(sizes, dtype=int)):
+            of_places[-1 - len(level) : -1] += of_inputs.reshape(-1, width).take(level, axis=0)
+        rows = np.full(ranks.shape, -1)
+        rows.ravel()[places[: len(of_places) - 1]] = np.arange(len(of_places) - 1)
+        of_tiles = inputs.mT @ errors
+        of_nodes = of_tiles.take(tiles[:-1], axis=0)
+        for node in np.flatnonzero(np.diff(tiles) > 1):
+            of_tiles[tiles[node] : tiles[node + 1]].sum(axis=0, out=of_nodes[node])
+        return log_chances, (of_places, rows), nodes, of_nodes.reshape(-1, width * fan_out)
+
+
+class _RowSums:
+    """The ``sums`` of vectors for some ``rows``. Numbers are added in pairs, as complex ones."""
+
+    def __init__(self, rows: np.ndarray, width: int, dtype: np.dtype):
+        self.rows = np.flatnonzero(np.bincount(rows.ravel()) > 0)
+        self.sums = np.zeros((len(self.rows), width), dtype)
+        self._pairs = self.sums.view(np.promote_types(dtype, np.complex64))
+        self._cells = np.arange(self._pairs.size).reshape(self._pairs.shape)
+        self._places = np.empty(self.rows.max(initial=0) + 1, np.int64)
+        self._places[self.rows] = np.arange(len(self.rows))
+
+    def add(self, rows: np.ndarray, vectors: np.ndarray) -> None:
+        cells = self._cells.take(self._places.take(rows), axis=0)
+        np.add.at(self._pairs.ravel(), cells.ravel(), vectors.ravel().view(self._pairs.dtype))
 
 
 def _huffman_depths(counts: np.ndarray, fan_out: int) -> np.ndarray:
@@ -247,24 +298,28 @@ def _tiled(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _transposed(matrices: np.ndarray) -> np.ndarray:
     """A copy, because small products are twice as fast with a right side that lies in rows."""
-    return matrices.transpose(0, 2, 1).copy()
+    return matrices.mT.copy()
 
 
 def _exponentials(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """As a product, because NumPy's own sum is slow over a short last axis."""
-    ones = np.ones(values.shape[-1], values.dtype)
-    return (values.reshape(-1, len(ones)) @ ones).reshape(values.shape[:-1])
+def _row_sums(values: np.ndarray, n_copies: int) -> np.ndarray:
+    """Copies of each sum, as a product: NumPy sums and broadcasts slowly along a short axis."""
+    return values @ _ones(values.shape[-1], n_copies, values.dtype)
+
+
+@cache
+def _ones(n_rows: int, n_columns: int, dtype: np.dtype) -> np.ndarray:
+    return np.ones((n_rows, n_columns), dtype)
+
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    odds = _exponentials(logits)
+    return np.divide(odds, _row_sums(odds, odds.shape[-1]), out=odds)
 
 
-def _sum_by_row(rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different rows, and the sum of the vectors of each. Numbers are added two at a time."""
-    is_used = np.bincount(rows) > 0
-    pairs = vectors.view(np.promote_types(vectors.dtype, np.complex64))
-    sums = np.zeros((np.count_nonzero(is_used), pairs.shape[1]), pairs.dtype)
-    cells = np.arange(sums.size).reshape(sums.shape).take((np.cumsum(is_used) - 1)[rows], axis=0)
-    np.add.at(sums.ravel(), cells.ravel(), pairs.ravel())
-    return np.flatnonzero(is_used), sums.view(vectors.dtype)
+def _chunks(n_windows: int) -> list[slice]:
+    starts = range(0, n_windows, _WINDOWS_AT_ONCE)
+    return [slice(start, min(start + _WINDOWS_AT_ONCE, n_windows)) for start in starts]
