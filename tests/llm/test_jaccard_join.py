@@ -5,6 +5,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm import corpora
@@ -13,7 +14,7 @@ from wordvote.llm import jaccard_join as module
 from wordvote.llm import queries, queries_sql, set_groups
 from wordvote.llm.components import connected_components
 from wordvote.llm.jaccard_join import jaccard_join
-from wordvote.llm.set_groups import Group, similar_pairs
+from wordvote.llm.set_groups import Group, Sketch, similar_pairs
 from wordvote.ragged import Ragged
 
 
@@ -81,6 +82,36 @@ def test_without_link_counts_stars_of_many_groups_stay_whole(docs):
     assert_rows(joined, [row[:3] for row in brute_force(rows)])
 
 
+@pytest.mark.parametrize("n_docs", [500, 2000])
+def test_stock_sentences_fetch_few_matrices(docs, monkeypatch, n_docs):
+    counts, promising = Counter(), set_groups._promising
+
+    def counted(groups, meetings, threshold):
+        kept = promising(groups, meetings, threshold)
+        counts.update(met=meetings.count(), fetched=kept.count())
+        return kept
+
+    monkeypatch.setattr(set_groups, "_promising", counted)
+    rng, stock = random.Random(0), [prose(15, ("stock", i)) for i in range(40)]
+    texts = [" ".join(rng.sample(stock, 8)) for _ in range(n_docs)]
+    rows = corpora.numbered(texts + [edited(text, 2, i) for i, text in enumerate(texts[:10])])
+    joined = jaccard_join(docs(rows), group_size=16, count_links=False)
+    assert_rows(joined, [row[:3] for row in brute_force(rows)])
+    assert counts["met"] > n_docs and 0 < counts["fetched"] <= 20
+
+
+def test_sketches_of_any_widths_rule_out_no_similar_pair():
+    rng = np.random.default_rng(0)
+    tokens, n_ruled_out = rng.integers(2**64, size=3000, dtype=np.uint64), 0
+    for size, shift, filler in rng.integers([5, 0, 1], [300, 60, 1500], (500, 3)):
+        one = Sketch.of(np.array([size]), Ragged.of([tokens[:size]], np.uint64))
+        others = Ragged.of([tokens[shift : size + shift], tokens[-filler:]], np.uint64)
+        may_link = one.may_link(Sketch.of(others.lengths, others), Fraction(4, 5))
+        assert may_link or 5 * (size - shift) < 4 * (size + shift)
+        n_ruled_out += not may_link
+    assert n_ruled_out > 300
+
+
 def test_no_rows(docs):
     assert jaccard_join(docs([])).collect() == []
 

@@ -5,8 +5,10 @@ split. A group stores the union of its tokens and one bit per member and token.
 more with any member of a group than with the group's union, so a group is opened only for the sets
 that this bound lets through. Their exact overlaps with all its members are one matrix product.
 
-Two groups meet only if the caller's keys say that they may hold a similar pair. A meeting reports
-one row per linked set, never one per pair, and its work is bounded by the size of a group.
+Two groups meet only if the caller's keys say that they may hold a similar pair. Texts made wholly
+of stock sentences share keys without being similar, so a meeting first compares sketches of about
+two bits a token, and fetches the matrices only if those leave a pair possible. It reports one row
+per linked set, never one per pair, and its work is bounded by the size of a group.
 
 Counting the links within a cluster of n near copies takes (n / group size) ** 2 / 2 meetings. If
 only components are wanted, such a cluster is found first, by a chain of meetings between its
@@ -22,7 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.llm.components import connected_components, smallest_reachable
@@ -45,9 +47,11 @@ _TOKENS_PER_MEMBER = 512
 _TOKENS_PER_TASK = 2**20
 _LINKS_PER_TASK = 2**20
 _TOKENS_AT_ONCE = 2**12
+_PARITIES_PER_TOKEN = 1.5
 _GROUPS = (
     "group_id long, family long, part long, cluster long, n_members long, "
-    "members binary, tokens binary, bits binary, probes array<long>, marks array<long>"
+    "members binary, tokens binary, bits binary, extents binary, parities binary, "
+    "probes array<long>, marks array<long>"
 )
 
 
@@ -64,7 +68,7 @@ def link_sets(
     crowded = _crowded_families(sets, group_size)
     if count_links or not crowded.n_rows:
         groups = _form_groups(crowded.join(sets, "left"), n_tasks)
-        links = _compare(groups, _sharing_a_key(*_keys(groups, "group_id")), threshold)
+        links = _compare(groups, _sharing_a_key(groups, F.col("group_id")), threshold)
     else:
         groups = _form_groups(crowded.join(sets), n_tasks)
         chained = _compare(groups, _chains(groups), threshold)
@@ -133,6 +137,45 @@ class Group:
             yield np.unpackbits(bits, axis=1, count=len(self.ids), bitorder="little")
 
 
+@dataclass(frozen=True)
+class Sketch:
+    """Per member of a group: its size and its number of tokens as ``extents``, and ``parities``.
+
+    Tokens are hashed to a power of two of bits, and each flips its own. So two sets differ in at
+    least as many tokens as their parities do in bits (Sandes, Teodoro and Melo, 2020).
+    """
+
+    extents: np.ndarray
+    parities: np.ndarray
+
+    @classmethod
+    def of(cls, sizes: np.ndarray, sets: Ragged) -> Sketch:
+        """From the size and the tokens of each member."""
+        n_bits = max(64, 2 ** int(_PARITIES_PER_TOKEN * sets.lengths.mean()).bit_length())
+        places = sets.rows * n_bits + (sets.values % n_bits).view(np.int64)
+        is_odd = np.bincount(places, minlength=len(sets) * n_bits) % 2 == 1
+        return cls(np.stack([sizes, sets.lengths]), np.packbits(is_odd).reshape(len(sets), -1))
+
+    @classmethod
+    def load(cls, extents: bytes, parities: bytes) -> Sketch:
+        """From the columns of a stored group."""
+        numbers = np.frombuffer(extents, np.int64).reshape(2, -1)
+        return cls(numbers, np.frombuffer(parities, np.uint8).reshape(numbers.shape[1], -1))
+
+    def may_link(self, other: Sketch, threshold: Fraction) -> bool:
+        """False only if no member is similar to a member of the other group."""
+        n_bytes = min(self.parities.shape[1], other.parities.shape[1])
+        n_different = 4 * n_bytes - self._signs(n_bytes) @ other._signs(n_bytes).T / 2
+        (sizes, counts), (other_sizes, other_counts) = self.extents[..., None], other.extents
+        bounds = (counts + other_counts - np.maximum(n_different, abs(counts - other_counts))) / 2
+        return bool(is_similar(bounds, sizes, other_sizes, threshold).any())
+
+    def _signs(self, n_bytes: int) -> np.ndarray:
+        """The parities as 1 and -1, folded to the width of a narrower sketch."""
+        layers = self.parities.reshape(len(self.parities), -1, n_bytes)
+        return 1 - np.float32(2) * np.unpackbits(np.bitwise_xor.reduce(layers, axis=1), axis=1)
+
+
 def similar_pairs(asking: Group, asked: Group, threshold: Fraction) -> tuple[np.ndarray, ...]:
     """The member numbers, in each of two groups, of all similar pairs between them."""
     _, here, there = np.intersect1d(asking.tokens, asked.tokens, True, return_indices=True)
@@ -178,6 +221,7 @@ def _store_groups(rows: pa.Table) -> Columns:
     leaders = order[first_of_runs(keys[order])]
     tokens = Ragged.from_binary(rows["tokens"], np.uint64)
     groups = [Group.of(members[:, part], tokens.take(part)) for part in parts]
+    sketches = [Sketch.of(members[1, part], tokens.take(part)) for part in parts]
 
     def united(name: str) -> pa.Array:
         hashes = Ragged.from_binary(rows[name], np.int64).take(order)
@@ -191,28 +235,46 @@ def _store_groups(rows: pa.Table) -> Columns:
         "members": [members[:, part].tobytes() for part in parts],
         "tokens": [group.tokens.tobytes() for group in groups],
         "bits": [group.bits.tobytes() for group in groups],
+        "extents": [sketch.extents.tobytes() for sketch in sketches],
+        "parities": [sketch.parities.tobytes() for sketch in sketches],
         "probes": united("probes"),
         "marks": united("marks"),
     }
 
 
-def _keys(groups: DataFrame, owner: str) -> tuple[DataFrame, DataFrame]:
-    return (
-        groups.select(F.col(owner).alias("probing"), F.explode("probes").alias("key")),
-        groups.select(F.col(owner).alias("marked"), F.explode("marks").alias("key")),
-    )
-
+def _sharing_a_key(groups: DataFrame, owner: Column) -> DataFrame:
+    """The pairs of owners, ``low`` and ``high``, in which a probe of one is a mark of the other.
 
-def _sharing_a_key(probes: DataFrame, marks: DataFrame) -> DataFrame:
-    """The pairs of owners, ``low`` and ``high``, in which a probe of one is a mark of the other."""
-    hits = probes.join(marks, "key").where(F.col("probing") != F.col("marked"))
-    low, high = F.least("probing", "marked"), F.greatest("probing", "marked")
-    return hits.select(low.alias("low"), high.alias("high")).distinct()
+    The owners of a mark are kept as bits, 64 to a row. They are numbered by how many marks they
+    have, so that those which share common keys also share rows.
+    """
+    keyed = groups.select(owner.alias("owner"), "probes", "marks")
+    sized = keyed.groupBy("owner").agg(F.sum(F.size("marks")).alias("n_marks"))
+    number = F.monotonically_increasing_id().alias("number")
+    numbers = Lookup.of(sized.orderBy("n_marks", "owner").select("owner", number), "owner")
+
+    marks = (
+        numbers.join(keyed.drop("probes"))
+        .select(F.explode("marks").alias("key"), "number")
+        .groupBy("key", (F.col("number") - F.col("number") % 64).alias("first"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(number % 64)))").alias("owners"))
+    )
+    probes = keyed.select(F.col("owner").alias("probing"), F.explode("probes").alias("key"))
+    hits = probes.distinct().join(marks, "key").groupBy("probing", "first")
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda at: F.getbit("owners", at) == 1)
+    pairs = (
+        hits.agg(F.bit_or("owners").alias("owners"))
+        .withColumn("place", F.explode(places))
+        .join(numbers.frame, F.col("number") == F.col("first") + F.col("place"))
+        .where(F.col("probing") != F.col("owner"))
+    )
+    low, high = F.least("probing", "owner"), F.greatest("probing", "owner")
+    return pairs.select(low.alias("low"), high.alias("high")).distinct()
 
 
 def _chains(groups: DataFrame) -> DataFrame:
     """Each group with the next one of its family, and the families' first ones with each other."""
-    firsts = _sharing_a_key(*_keys(groups.where(F.col("part") == 0), "group_id"))
+    firsts = _sharing_a_key(groups.where(F.col("part") == 0), F.col("group_id"))
     these = groups.select("family", "part", F.col("group_id").alias("low"))
     those = groups.select("family", F.col("part") - 1, "group_id").toDF("family", "part", "high")
     return these.join(those, ["family", "part"]).select("low", "high").unionByName(firsts)
@@ -231,17 +293,36 @@ def _clusters(links: DataFrame) -> Lookup:
 def _across_clusters(groups: DataFrame) -> DataFrame:
     """Like `_sharing_a_key`, where all the groups of a cluster act as one."""
     units = groups.withColumn("unit", F.coalesce("cluster", "group_id"))
-    pairs = _sharing_a_key(*(keys.distinct() for keys in _keys(units, "unit"))).toDF("one", "other")
+    pairs = _sharing_a_key(units, F.col("unit")).toDF("one", "other")
     members = units.select("unit", "group_id")
     pairs = pairs.join(members.toDF("one", "low"), "one")
     return pairs.join(members.toDF("other", "high"), "other").select("low", "high")
 
 
+def _both_sides(meetings: DataFrame, groups: DataFrame, *columns: str) -> DataFrame:
+    """Add some columns of the groups ``low`` and ``high``, as ``asking`` and ``asked``."""
+    stored = groups.select("group_id", F.struct(*columns))
+    with_asking = meetings.join(stored.toDF("low", "asking"), "low")
+    return with_asking.join(stored.toDF("high", "asked"), "high")
+
+
+def _promising(groups: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The meetings that the groups' sketches cannot rule out."""
+
+    def screen(batches: Batches) -> Iterator[Columns]:
+        for batch in filter(len, batches):
+            sides = (batch[name].to_pylist() for name in ("asking", "asked"))
+            kept = [Sketch.load(**a).may_link(Sketch.load(**b), threshold) for a, b in zip(*sides)]
+            yield {name: batch[name].filter(kept) for name in ("low", "high")}
+
+    sketched = _both_sides(meetings, groups, "extents", "parities")
+    return materialize(map_partitions(sketched, screen, "low long, high long"))
+
+
 def _compare(groups: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataFrame:
     """The links within each group and in each meeting: node, other and n_links."""
-    stored = groups.select("group_id", F.struct("members", "tokens", "bits"))
-    across = meetings.join(stored.toDF("low", "asking"), "low")
-    across = across.join(stored.toDF("high", "asked"), "high").select("asking", "asked")
+    promising = _promising(groups, meetings, threshold)
+    across = _both_sides(promising, groups, "members", "tokens", "bits").select("asking", "asked")
     within = groups.where(F.col("n_members") > 1).select(F.struct("members", "tokens", "bits"))
     pairs = across.unionByName(within.toDF("asking"), allowMissingColumns=True)
     meet = partial(_meet, threshold=threshold)
