@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tests.comparing import assert_rows
-from wordvote.llm import queries
+from wordvote.llm import neighbours, queries
+from wordvote.llm.cones import Cones, polar
 from wordvote.llm.neighbours import Block, build_index, enough_collisions, search
 
 VECTORS = "vec_id long, embedding array<double>, score string, block string"
@@ -59,16 +60,57 @@ def test_collisions_are_counted_exactly():
 
 
 def test_most_vectors_are_never_verified():
-    rng = np.random.default_rng(2)
-    centres = rng.normal(size=(100, 32))[rng.integers(100, size=4000)]
-    points = centres + 0.3 * rng.normal(size=centres.shape)
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points = clustered(4000, 100)
     block = Block.of(np.arange(4000), points, n_projections=128, seed=0)
     threshold = enough_collisions(128, recall=0.95)
     *_, n_verified = block.nearest(np.arange(800), points[:800], 10, threshold, seed=0)
     assert n_verified < 0.05 * 800 * 4000
 
 
+def clustered(n_vectors, n_clusters):
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(n_clusters, 32))[rng.integers(n_clusters, size=n_vectors)]
+    return polar(centres + 0.3 * rng.normal(size=centres.shape))[1]
+
+
+def test_clustered_queries_skip_most_blocks(table, monkeypatch, broadcast_budget):
+    n_visits, visit = [], neighbours._visit
+
+    def counted(index, visits, **settings):
+        n_visits.append(visits.count())
+        return visit(index, visits, **settings)
+
+    monkeypatch.setattr(neighbours, "_visit", counted)
+    points = clustered(4000, 60)
+    frame = table(list(enumerate(points.tolist())), VECTORS)
+    index = build_index(frame, block_size=250)
+    broadcast_budget(index.cone_bytes)
+    found = search(index, frame.where("vec_id % 20 = 0"), 20).collect()
+    assert recall_of(found, dict(enumerate(points)), 20) >= 0.95
+    assert index.n_blocks >= 16 and sum(n_visits) < 0.15 * 200 * index.n_blocks
+
+
+def test_one_long_vector_does_not_spoil_the_windows_of_the_others(table):
+    points = clustered(4000, 100)
+    points[7] *= 10
+    blocks = build_index(table(list(enumerate(points.tolist())), VECTORS)).blocks.orderBy("size")
+    alone, others = (np.frombuffer(row.ids, np.int64) for row in blocks.select("ids").collect())
+    assert alone.tolist() == [7]
+    block = Block.of(others, points[others], n_projections=128, seed=0)
+    threshold = enough_collisions(128, recall=0.95)
+    *_, n_verified = block.nearest(np.arange(800), points[:800], 10, threshold, seed=0)
+    assert n_verified < 0.05 * 800 * 4000
+
+
+def test_cones_bound_every_product():
+    rng = np.random.default_rng(3)
+    for n_vectors, width in [(1, 1), (2, 1), (5, 2), (300, 3), (300, 20)]:
+        vectors = rng.normal(1, size=(n_vectors, width)) * rng.lognormal(size=(n_vectors, 1))
+        units = polar(np.vstack([rng.normal(size=(200, width)), vectors, -vectors]))[1]
+        bounds = Cones.around(vectors, 4).highest(units).max(axis=1)
+        assert (bounds >= (units @ vectors.T).max(axis=1)).all()
+
+
 def test_odd_vectors_take_no_part(table):
     usable = {1: [1.0, 0.0], 2: [2.0, 0.0], 3: [2.0, 5.0], 4: [-1e-200, 0.0]}
     usable |= {5: [1.0], 6: [3.0], 7: [1.0] * 3}

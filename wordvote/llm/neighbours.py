@@ -7,8 +7,10 @@ best ones found lie within the radius that the windows stand for, the windows ar
 virtual rehashing needs no other index for the larger radius.
 
 One more coordinate gives all vectors of a block the same length, so that the nearest is the one
-with the largest inner product. The index is cut into blocks by a hash of the id, so that equal
-vectors are spread out, and a task searches one block for one batch of queries at a time.
+with the largest inner product. A block holds vectors of about one length and direction, and a crowd
+of equal ones is dealt over several. A query first searches the block that promises most. It then
+visits only those others whose `wordvote.llm.cones` could beat what it has found. That skipping
+loses nothing; vectors without any clusters just give it little to skip.
 
 Rows are vec_id and embedding. A vector that is null, empty or zero, or has a null or non-finite
 component, takes no part, nor does a row without an id. Of the usable rows that share an id, the one
@@ -18,51 +20,80 @@ with the greatest vector counts. Vectors are only compared with those of the sam
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordvote.llm.cones import Cones, fit_axes, nearest_axes, polar, slabs
 from wordvote.llm.documents import one_row_per_id
 from wordvote.operators.checkpoints import materialize, measure
+from wordvote.operators.lookup import Lookup
 from wordvote.operators.ranking import top_per_group
-from wordvote.tasks import Columns, map_cogroups, map_groups
+from wordvote.ragged import Ragged
+from wordvote.session import broadcast_budget
+from wordvote.tasks import Batches, Columns, map_cogroups, map_groups, map_partitions
 
 # A window reaches this many radii to either side, and a radius grows at most by this factor.
 WINDOW = 1.7
 GROWTH = 1.25
+CONES_PER_BLOCK = 32
+# The directions of the blocks are fitted to a sample that holds at most so many numbers.
+SAMPLE_VALUES = 2**22
 
 _VALUES_PER_BLOCK = 2**21
-_BATCHES_PER_STRIPE = 16
+_FEWEST_ROWS_PER_AXIS, _MOST_ROWS_PER_AXIS = 32, 256
+_BANDS_PER_DOUBLING = 4
+# A block is far larger than a batch of queries, so it is copied only once for so many of them.
+_BATCHES_PER_TILE = 16
+# A block sets a useful standard for the others only if it has several times the vectors asked for.
+_HOME_FACTOR = 4
 _N_PROBES = 16
 _SMALLEST_RADIUS, _LARGEST_RADIUS = 1e-3, 2.0
+_VECTORS = "vec_id long, embedding array<double>, width int"
 
 
 @dataclass(frozen=True)
 class Index:
-    """All usable vectors with their sorted projections, one row of ``blocks`` per block."""
+    """All usable vectors with their sorted projections and cones, one row per block."""
 
     blocks: DataFrame
     n_blocks: int
+    cone_bytes: int
     n_projections: int
     seed: int
 
 
 def build_index(
-    vectors: DataFrame, n_projections: int = 256, block_size: int = 8192, seed: int = 0
+    vectors: DataFrame,
+    n_projections: int = 256,
+    block_size: int = 8192,
+    seed: int = 0,
+    sample_values: int = SAMPLE_VALUES,
 ) -> Index:
     """Index every usable vector. More projections mean fewer candidates at the same recall."""
-    dealt, n_blocks = _dealt_out(vectors, "block", block_size)
-    blocks = map_groups(
-        dealt,
-        ["block", "width"],
-        partial(_index_block, n_projections=n_projections, seed=seed),
-        "block long, width int, ids binary, vectors binary, values binary, order binary",
+    usable, size = _usable(vectors)
+    axes = _sampled_axes(usable, size["n_rows"], block_size, sample_values // size["widest"], seed)
+    place = partial(_place_in_cells, axes=vectors.sparkSession.sparkContext.broadcast(axes))
+    cells = materialize(map_partitions(usable, place, f"{_VECTORS}, band long, axis long"))
+    blocks, total = measure(
+        map_groups(
+            _split(cells, ["width", "band", "axis"], block_size, "block"),
+            ["block"],
+            partial(_index_block, n_projections=n_projections, seed=seed),
+            "block long, width int, size long, cones binary, "
+            "ids binary, vectors binary, values binary, order binary",
+        ),
+        n_blocks=F.count("*"),
+        cone_bytes=F.zeroifnull(F.sum(F.octet_length("cones"))),
     )
-    return Index(materialize(blocks), n_blocks, n_projections, seed)
+    return Index(blocks, **total, n_projections=n_projections, seed=seed)
 
 
 def search(
@@ -74,29 +105,19 @@ def search(
     true neighbours is found with a chance of at least ``recall``, which sets how many collisions
     are enough. A query gets fewer than ``k`` rows only if the index has no more.
     """
-    asked, n_batches = _dealt_out(queries, "batch", batch_size)
-    batches = map_groups(
-        asked, ["batch", "width"], _pack_batch, "batch long, width int, ids binary, vectors binary"
-    )
-    # A block is far larger than a batch, so it is copied only once per stripe of batches.
-    n_cores = queries.sparkSession.sparkContext.defaultParallelism
-    for_all_cores = min(n_batches, math.ceil(2 * n_cores / index.n_blocks))
-    n_stripes = max(math.ceil(n_batches / _BATCHES_PER_STRIPE), for_all_cores)
-    n_tasks = min(n_stripes * index.n_blocks, 64 * n_cores)
-
-    def tiled(side: DataFrame, other: str, count: int) -> DataFrame:
-        copies = side.withColumn(other, F.expr(f"explode(sequence(0L, {count - 1}L))"))
-        task = (F.col("stripe") * index.n_blocks + F.col("block")) % n_tasks
-        return copies.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
-
     threshold = enough_collisions(index.n_projections, recall)
-    found = map_cogroups(
-        tiled(index.blocks, "stripe", n_stripes),
-        tiled(batches.withColumn("stripe", F.col("batch") % n_stripes), "block", index.n_blocks),
-        ["task", "stripe", "block", "width"],
-        partial(_search_tile, k=k, threshold=threshold, seed=index.seed),
-        "query_id long, vec_id long, score double",
-    )
+    visit = partial(_visit, index, k=k, threshold=threshold, batch_size=batch_size)
+    asked = _usable(queries)[0].withColumn("floor", F.lit(-math.inf))
+
+    offers = _route(index, asked, partial(_Directory.homes, least_size=_HOME_FACTOR * k))
+    homes = top_per_group(offers, ["vec_id"], [F.desc("promise"), "block"], 1, "rank")
+    at_home = materialize(visit(homes))
+    reached = at_home.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")))
+    with_floors = asked.drop("floor").join(reached.toDF("vec_id", "floor"), "vec_id", "left")
+    rivals = _route(index, with_floors.fillna({"floor": -math.inf}), _Directory.rivals)
+    elsewhere = visit(rivals.join(homes.select("vec_id", "block"), ["vec_id", "block"], "anti"))
+
+    found = at_home.unionByName(elsewhere)
     nearest = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return nearest.select("query_id", "rank", "vec_id", "score")
 
@@ -124,7 +145,7 @@ class Block:
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray, n_projections: int, seed: int) -> Block:
         """Scale the vectors into the unit ball, lift them onto the sphere, and project them."""
-        lengths = _lengths(vectors)
+        lengths, _ = polar(vectors)
         lift = np.sqrt(1 - (lengths / lengths.max()) ** 2)
         lifted = np.column_stack([vectors / lengths.max(), lift])
         values = _directions(n_projections, vectors.shape[1], seed) @ lifted.T.astype(np.float32)
@@ -152,12 +173,21 @@ class Block:
         return ~out
 
     def nearest(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, threshold: int, seed: int
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        threshold: int,
+        seed: int,
+        floors: np.ndarray | float = -math.inf,
     ) -> tuple[list[np.ndarray], list[np.ndarray], int]:
-        """Each query's best rows and their scores, and how many pairs had to be verified."""
-        lengths, longest = _lengths(queries), _lengths(self.vectors).max()
+        """Each query's best rows and their scores, and how many pairs had to be verified.
+
+        No window is widened to reach vectors that score below the query's floor.
+        """
+        (lengths, units), longest = polar(queries), polar(self.vectors)[0].max()
         directions = _directions(len(self.values), queries.shape[1], seed)[:, :-1]
-        centres = directions @ (queries / lengths[:, None]).T.astype(np.float32)
+        centres = directions @ units.T.astype(np.float32)
 
         def distance(score: float, query: int) -> float:
             return math.sqrt(max(0, 2 - 2 * score / lengths[query] / longest))
@@ -178,20 +208,21 @@ class Block:
         probed = np.sort(queries[:_N_PROBES] @ self.vectors.T)[:, -k - 1 :][:, 0]
         usual = np.quantile(list(map(distance, probed, waiting)), 0.8)
         first_radius = max(usual, _SMALLEST_RADIUS) if len(self.ids) > k else _LARGEST_RADIUS
-        radii = np.full(len(queries), first_radius)
+        limits = np.array(list(map(distance, np.broadcast_to(floors, len(queries)), waiting)))
+        radii = np.clip(limits, _SMALLEST_RADIUS, first_radius)
         verified = np.zeros((len(queries), _n_words(len(self.ids))), np.uint64)
         while len(waiting):
             reaches = np.where(radii < _LARGEST_RADIUS, WINDOW * radii, np.inf).astype(np.float32)
             fresh = self.frequent(centres[:, waiting], reaches, threshold) & ~verified[waiting]
             verified[waiting] |= fresh
-            bounds = np.array(list(map(verify, waiting, map(_members, fresh))))
+            bounds = np.minimum(list(map(verify, waiting, map(_members, fresh))), limits[waiting])
             goes_on = (bounds > radii) & (radii < _LARGEST_RADIUS)
             waiting, radii = waiting[goes_on], np.minimum(bounds, radii * GROWTH)[goes_on]
         return rows, scores, int(np.bitwise_count(verified).sum())
 
 
-def _dealt_out(vectors: DataFrame, part: str, part_size: int) -> tuple[DataFrame, int]:
-    """The usable vectors with their ``width`` and the number of a part, and the count of parts."""
+def _usable(vectors: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The usable vectors with their ``width``, about their number, and the greatest width."""
     rows = vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.col("embedding").cast("array<double>").alias("embedding"),
@@ -201,54 +232,155 @@ def _dealt_out(vectors: DataFrame, part: str, part_size: int) -> tuple[DataFrame
     usable = rows.where(is_finite & F.exists("embedding", lambda value: value != 0))
     usable, size = measure(
         usable.withColumn("width", F.size("embedding")),
-        by_rows=F.count("*") / part_size,
-        by_values=F.zeroifnull(F.sum("width")) / _VALUES_PER_BLOCK,
+        n_rows=F.count("*"),
+        widest=F.coalesce(F.max("width"), F.lit(1)),
     )
-    count = max(1, math.ceil(max(size.values())))
-    distinct = one_row_per_id(usable, "vec_id", "embedding")
-    return distinct.withColumn(part, F.pmod(F.xxhash64("vec_id"), count)), count
+    return one_row_per_id(usable, "vec_id", "embedding"), size
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), values.reshape(len(rows), -1)
+def _sampled_axes(
+    vectors: DataFrame, n_rows: int, block_size: int, most_rows: int, seed: int
+) -> dict[int, np.ndarray]:
+    """Per width, about one direction for each block, fitted to at most ``most_rows`` vectors."""
+    n_axes = math.ceil(n_rows / block_size) or 1
+    n_sampled = max(1, min(n_rows, n_axes * _MOST_ROWS_PER_AXIS, most_rows))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), max(n_rows, 1))
+    sample = vectors.where(draw < n_sampled).orderBy(draw, "vec_id").limit(n_sampled).toArrow()
+    step = max(math.ceil(len(sample) / n_axes), _FEWEST_ROWS_PER_AXIS)
+    directions = {width: polar(_matrix(rows))[1] for width, rows in _by_width(sample)}
+    return {width: fit_axes(units, units[::step]) for width, units in directions.items()}
+
+
+def _split(vectors: DataFrame, keys: list[str], most_rows: int, name: str) -> DataFrame:
+    """Deal the vectors of each key into parts of a bounded size, and name each part by a hash."""
+    load = F.greatest(F.count("*") / most_rows, F.sum("width") / _VALUES_PER_BLOCK)
+    sizes = Lookup.of(vectors.groupBy(*keys).agg(F.ceil(load).alias("n_parts")), *keys)
+    part = F.pmod(F.xxhash64("vec_id"), "n_parts")
+    return sizes.join(vectors).withColumn(name, F.xxhash64(*keys, part))
+
+
+def _by_width(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table]]:
+    for width in rows["width"].unique().to_pylist():
+        yield width, pa.table(rows.filter(pc.equal(rows["width"], width)))
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+
+
+def _columns(rows: pa.Table) -> dict[str, pa.ChunkedArray]:
+    return dict(zip(rows.column_names, rows.columns))
+
+
+def _place_in_cells(batches: Batches, axes: Broadcast) -> Iterator[Columns]:
+    for width, rows in (each for batch in batches for each in _by_width(batch)):
+        lengths, units = polar(_matrix(rows))
+        bands = np.rint(_BANDS_PER_DOUBLING * np.log2(np.nan_to_num(lengths))).astype(np.int64)
+        nearest = nearest_axes(units, axes.value.get(width, units[:1]))
+        yield _columns(rows) | {"band": bands, "axis": nearest}
 
 
 def _index_block(rows: pa.Table, n_projections: int, seed: int) -> Columns:
-    block = Block.of(*_matrix(rows), n_projections, seed)
-    stored = {name: [array.tobytes()] for name, array in vars(block).items()}
-    return {"block": rows["block"][:1], "width": rows["width"][:1], **stored}
+    rows = rows.sort_by("vec_id")
+    block = Block.of(rows["vec_id"].to_numpy(), _matrix(rows), n_projections, seed)
+    arrays = {"cones": Cones.around(block.vectors, CONES_PER_BLOCK).table, **vars(block)}
+    stored = {name: [array.tobytes()] for name, array in arrays.items()}
+    return {"block": rows["block"][:1], "width": rows["width"][:1], "size": [len(rows)], **stored}
+
+
+def _route(index: Index, queries: DataFrame, choose: Callable) -> DataFrame:
+    """Each query once for every ``block`` that is chosen for it, with the block's ``promise``.
+
+    The cones are sent to the queries, in as many pages as the broadcast budget asks for.
+    """
+    context = queries.sparkSession.sparkContext
+    page_bytes = max(1, broadcast_budget(queries.sparkSession) // 2)
+    n_pages = max(1, min(math.ceil(index.cone_bytes / page_bytes), index.n_blocks))
+
+    def on_page(number: int) -> DataFrame:
+        page = index.blocks.where(F.pmod("block", n_pages) == number)
+        summaries = _by_width(page.select("block", "width", "size", "cones").toArrow())
+        directories = {width: _Directory.of(width, blocks) for width, blocks in summaries}
+        task = partial(_send_queries, directories=context.broadcast(directories), choose=choose)
+        schema = f"{_VECTORS}, floor double, block long, promise double"
+        return materialize(map_partitions(queries, task, schema))
 
+    return reduce(DataFrame.unionByName, map(on_page, range(n_pages)))
 
-def _pack_batch(rows: pa.Table) -> Columns:
-    ids, vectors = ([array.tobytes()] for array in _matrix(rows))
-    return {"batch": rows["batch"][:1], "width": rows["width"][:1], "ids": ids, "vectors": vectors}
 
+@dataclass(frozen=True)
+class _Directory:
+    """Some ``blocks`` of one width: their sizes, all their cones, and each block's first cone.
 
-def _search_tile(stored: pa.Table, batches: pa.Table, k: int, threshold: int, seed: int) -> Columns:
-    if not len(stored) or not len(batches):
-        return {}
+    A choice gives the rows of the queries, the places of their blocks, and what those promise.
+    """
 
-    def load(content: pa.BinaryScalar, dtype: type, *shape: int) -> np.ndarray:
-        return np.frombuffer(content.as_py(), dtype).reshape(shape)
+    blocks: np.ndarray
+    sizes: np.ndarray
+    cones: Cones
+    firsts: np.ndarray
 
-    ids = load(stored["ids"][0], np.int64, -1)
+    @classmethod
+    def of(cls, width: int, blocks: pa.Table) -> _Directory:
+        stored = Ragged.from_binary(blocks["cones"], np.float64)
+        cones = Cones.load(stored.values, width)
+        firsts = stored.offsets[:-1] // cones.table.shape[1]
+        return cls(blocks["block"].to_numpy(), blocks["size"].to_numpy(), cones, firsts)
+
+    def homes(self, units: np.ndarray, _: np.ndarray, least_size: int) -> tuple[np.ndarray, ...]:
+        promises = np.maximum.reduceat(self.cones.typical(units), self.firsts, axis=1)
+        promises[:, self.sizes < least_size] = -np.inf
+        return np.arange(len(units)), promises.argmax(axis=1), promises.max(axis=1)
+
+    def rivals(self, units: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, ...]:
+        promises = np.maximum.reduceat(self.cones.highest(units), self.firsts, axis=1)
+        asking, chosen = np.nonzero(~(promises < floors[:, None]))
+        return asking, chosen, promises[asking, chosen]
+
+
+def _send_queries(batches: Batches, directories: Broadcast, choose: Callable) -> Iterator[Columns]:
+    for width, rows in (each for batch in batches for each in _by_width(batch)):
+        if directory := directories.value.get(width):
+            lengths, units = polar(_matrix(rows))
+            floors = rows["floor"].to_numpy() / lengths
+            for some in slabs(units, directory.cones.table):
+                asking, chosen, promises = choose(directory, units[some], floors[some])
+                sent = _columns(rows[some].take(asking))
+                yield sent | {"block": directory.blocks[chosen], "promise": promises}
+
+
+def _visit(index: Index, visits: DataFrame, k: int, threshold: int, batch_size: int) -> DataFrame:
+    """What each query finds in the blocks that it is sent to: query_id, vec_id and score."""
+    tiled = _split(visits, ["block"], batch_size * _BATCHES_PER_TILE, "tile")
+    tiles = materialize(tiled.select("block", "tile").distinct().toDF("block", "tile"))
+    copies = tiles.join(index.blocks.drop("cones"), "block")
+    task = partial(_search_tile, k=k, threshold=threshold, seed=index.seed, batch_size=batch_size)
+    return map_cogroups(copies, tiled, ["tile"], task, "query_id long, vec_id long, score double")
+
+
+def _search_tile(
+    stored: pa.Table, visits: pa.Table, k: int, threshold: int, seed: int, batch_size: int
+) -> Columns:
+    def load(name: str, dtype: type, *shape: int) -> np.ndarray:
+        return np.frombuffer(stored[name][0].as_py(), dtype).reshape(shape)
+
+    ids = load("ids", np.int64, -1)
     block = Block(
         ids,
-        load(stored["vectors"][0], np.float64, len(ids), -1),
-        load(stored["values"][0], np.float32, -1, len(ids)),
-        load(stored["order"][0], np.int32, -1, len(ids)),
+        load("vectors", np.float64, len(ids), -1),
+        load("values", np.float32, -1, len(ids)),
+        load("order", np.int32, -1, len(ids)),
     )
+    visits = visits.sort_by("vec_id")
 
-    def answer(asking: pa.BinaryScalar, vectors: pa.BinaryScalar) -> tuple[np.ndarray, ...]:
-        query_ids = load(asking, np.int64, -1)
-        queries = load(vectors, np.float64, len(query_ids), -1)
-        rows, scores, _ = block.nearest(query_ids, queries, k, threshold, seed)
+    def answer(start: int) -> tuple[np.ndarray, ...]:
+        batch = visits.slice(start, batch_size)
+        query_ids, floors = batch["vec_id"].to_numpy(), batch["floor"].to_numpy()
+        rows, scores, _ = block.nearest(query_ids, _matrix(batch), k, threshold, seed, floors)
         owners = np.repeat(query_ids, list(map(len, rows)))
         return owners, ids[np.concatenate(rows)], np.concatenate(scores)
 
-    answers = map(answer, batches["ids"], batches["vectors"])
+    answers = map(answer, range(0, len(visits), batch_size))
     return dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*answers))))
 
 
@@ -256,12 +388,6 @@ def _directions(n_projections: int, width: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((n_projections, width + 1), np.float32)
 
 
-def _lengths(vectors: np.ndarray) -> np.ndarray:
-    """Euclidean lengths, also of vectors whose squares would overflow or vanish."""
-    largest = np.abs(vectors).max(axis=1)
-    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
-
-
 def _outside(order: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
     """For each window of a sorted array, a bitmap of the vectors that are not in it.
 
