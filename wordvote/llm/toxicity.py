@@ -56,7 +56,8 @@ from wordvote.tasks import (
     parcels,
 )
 
-TEXT_BYTES_PER_BUCKET = 2**23
+# Counting a bucket takes about 27 bytes of memory for each byte of text behind it.
+TEXT_BYTES_PER_BUCKET = 2**21
 
 # An expression is a pair of word ids in one number. A single word has ANY_WORD before it.
 BOUNDARY, ANY_WORD = 0, 1
