@@ -63,10 +63,16 @@ class Packing:
     placements: DataFrame
     limits: Limits
 
+    def placed(self) -> DataFrame:
+        """The pieces with their placements. One that fills a sequence alone is not shuffled."""
+        is_full = F.col("length") == self.limits.tokens
+        alone = {"sequence_id": F.col("piece_id"), "offset": F.lit(0).cast("long")}
+        sharing = self.pieces.where(~is_full).join(self.placements, "piece_id")
+        return sharing.unionByName(self.pieces.where(is_full).withColumns(alone))
+
     def sequences(self, pad_id: int = 0) -> DataFrame:
         """The pieces put together, as `gather_sequences` says."""
-        placed = self.pieces.join(self.placements, "piece_id")
-        return gather_sequences(placed, self.limits.tokens, pad_id)
+        return gather_sequences(self.placed(), self.limits.tokens, pad_id)
 
 
 def gather_sequences(placed: DataFrame, n_tokens: int, pad_id: int = 0) -> DataFrame:

@@ -7,6 +7,8 @@ They are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,7 +148,7 @@ def placed_pieces(docs: DataFrame) -> DataFrame:
     packing = pack_documents(docs, tokenizer_file(), end_id=0, limits=LIMITS)
     pieces = packing.pieces.withColumn("ids_crc32", F.crc32("ids"))
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    placed = pieces.join(packing.placements, "piece_id")
+    placed = replace(packing, pieces=pieces).placed()
     return placed.select(*columns, "example_id", "loss_tokens", "ids")
 
 
