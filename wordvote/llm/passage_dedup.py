@@ -32,7 +32,7 @@ from wordvote.llm.documents import texts_of, with_first_of_equals
 from wordvote.llm.id_sets import IdSet, with_notes
 from wordvote.llm.set_groups import GROUP_SIZE, SETS, as_fraction, link_sets
 from wordvote.llm.words import Words, find_words, scramble, set_digests, shingles
-from wordvote.operators.checkpoints import materialize
+from wordvote.operators.checkpoints import materialize, releasing_shuffles
 from wordvote.operators.lookup import Lookup
 from wordvote.ragged import Ragged, first_of_runs, offsets_of, ranges
 from wordvote.tasks import Columns, map_portions
@@ -63,11 +63,13 @@ def remove_repeats(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     cut reaches from the start of a word up to the next word that stays, or to the end of the text.
     """
     texts = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
-    paragraphs = Lookup.of(_by_document(repeated_paragraphs(texts, settings)), "doc_id")
-    passages = repeated_passages(with_notes(texts, paragraphs, "left"), settings)
-    both = passages.unionByName(paragraphs.frame.select("doc_id", F.inline("spans")))
+    with releasing_shuffles(docs.sparkSession):
+        paragraphs = Lookup.of(_by_document(repeated_paragraphs(texts, settings)), "doc_id")
+        passages = repeated_passages(texts, paragraphs, settings)
+        both = passages.unionByName(paragraphs.frame.select("doc_id", F.inline("spans")))
+        cuts = Lookup.of(_by_document(both), "doc_id")
     cut = map_portions(
-        with_notes(texts, Lookup.of(_by_document(both), "doc_id"), "left"),
+        with_notes(texts, cuts, "left"),
         _cut,
         "doc_id long, text binary, n_removed long, removed_bytes long, "
         "removed array<struct<start: long, end: long>>",
@@ -124,15 +126,15 @@ def repeated_paragraphs(texts: DataFrame, settings: Settings) -> DataFrame:
     return _after_first_document(clustered)
 
 
-def repeated_passages(texts: DataFrame, settings: Settings) -> DataFrame:
-    """Like `repeated_paragraphs`, for runs of words that are not wholly in a text's ``spans``."""
+def repeated_passages(texts: DataFrame, gone: Lookup, settings: Settings) -> DataFrame:
+    """Like `repeated_paragraphs`, for runs of words that are not wholly in the spans ``gone``."""
     length = settings.passage_words
     sign = partial(_sign_runs, length=length)
-    signed = materialize(map_portions(texts, sign, "doc_id long, keys array<long>"))
-    colliding = _colliding(signed.select("doc_id", F.explode("keys").alias("key")))
+    signed = map_portions(with_notes(texts, gone, "left"), sign, "doc_id long, keys array<long>")
+    colliding = _colliding(materialize(signed).select("doc_id", F.explode("keys").alias("key")))
     colliding = colliding.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
     runs = map_portions(
-        with_notes(texts, Lookup.of(colliding, "doc_id")),
+        with_notes(texts, Lookup.of(gone.join_unskewed(colliding, "left"), "doc_id")),
         partial(_colliding_runs, length=length),
         "doc_id long, first int, key long",
     )
