@@ -44,7 +44,7 @@ def log_chance(network, ids, start_id):
         nearness = weights["distances"][:n_seen, 0][::-1]
         odds = np.exp(context @ (context[-1] @ weights["query"]) + nearness)
         hidden = np.tanh(context[-1] + odds / odds.sum() @ context @ weights["value"])
-        from_the_end = len(tree.ranks) - 1 - tree.ranks[wanted]
+        from_the_end = tree.n_ids - int(tree.ranks[wanted])
         for level in (level for level in tree.levels if len(level) >= from_the_end):
             node, branch = divmod(level[-from_the_end], shape.fan_out)
             logits = np.append(hidden[:-1], 1) @ weights["nodes"][node].reshape(shape.width, -1)

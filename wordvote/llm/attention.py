@@ -17,19 +17,20 @@ import heapq
 import math
 from dataclasses import dataclass
 from functools import cache
+from itertools import accumulate, pairwise, starmap
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from wordvote.ragged import Ragged, first_of_runs, offsets_of, ranges
-from wordvote.tasks import order_of
 
-# Places that make their choice at the same node are multiplied together, so many at a time.
-_TILE = 32
 # The arrays for so many windows stay in the CPU's cache.
-_WINDOWS_AT_ONCE = 120
-# Logits are clipped to this, which keeps every sum of exponentials positive and finite.
-_LARGEST_LOGIT = 30
+_WINDOWS_AT_ONCE = 140
+# BLAS has a kernel for products of up to so many multiplications, which is twice as fast.
+_SMALL_PRODUCT = 10**6
+# Logits are computed in bits, since powers of two are the faster. They are clipped to so many,
+# which keeps every sum of odds positive and finite.
+_BITS_PER_NAT, _MOST_BITS = 1 / math.log(2), 48
 _INITIAL_SCALE = 0.2
 # Added to the squared gradients, so that a row's first few sightings move it only a little.
 _INITIAL_SQUARES = 1.0
@@ -89,7 +90,13 @@ class Tree:
             levels.insert(0, branches + n_nodes * fan_out)
             n_nodes += branches[-1] // fan_out + 1
         taken = sum(np.bincount(at, counts[order][-len(at) :], n_nodes * fan_out) for at in levels)
-        return cls(np.append(np.argsort(order), len(order)), levels, taken.reshape(-1, fan_out))
+        ranks = np.append(np.argsort(order), len(order)).astype(np.min_scalar_type(len(order)))
+        return cls(ranks, levels, taken.reshape(-1, fan_out))
+
+    @property
+    def n_ids(self) -> int:
+        """How many ids there are, which is also the rank of the one that pads."""
+        return len(self.ranks) - 1
 
 
 class Network:
@@ -123,38 +130,45 @@ class Network:
             network.weights[name][:] = random.normal(0, _INITIAL_SCALE, network.weights[name].shape)
         network.weights["distances"][:, 0] = -np.abs(np.arange(shape.window) - 1) / 2
         shares = tree.branch_counts / tree.branch_counts.sum(axis=1, keepdims=True)
-        biases = np.log(np.maximum(shares, math.exp(-_LARGEST_LOGIT)))
+        biases = np.log(np.maximum(shares, 2.0**-_MOST_BITS))
         network.weights["nodes"][:, -shape.fan_out :] = biases
         return network
 
     def log_chances(self, windows: np.ndarray) -> np.ndarray:
         """The natural log of the chance of each id that the windows predict; 0 for padding."""
-        hidden = np.zeros((len(windows) + 1, self.shape.stride, self.shape.width), self.state.dtype)
-        at_root = [self._forward(windows[some], hidden[some])[0] for some in _chunks(len(windows))]
-        return np.vstack(at_root) + self._below_root(hidden, windows)[0]
+        ranks, hidden = self._targets(windows)
+        log_chances = np.empty(ranks.shape, hidden.dtype)
+        for some in _chunks(len(windows)):
+            self._attend(windows[some], hidden[some])
+            log_chances[some] = self._at_root(hidden[some], ranks[some]).log_chances()
+        below = _Descent(self, hidden, ranks)
+        np.add.at(log_chances.ravel(), below.places, below.choices.log_chances())
+        return log_chances * (ranks < self.tree.n_ids)
 
     def gradients(self, windows: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """Per table of weights, the rows that the windows use and the gradient of their loss."""
         width, chunks = self.shape.width, _chunks(len(windows))
-        hidden = np.zeros((len(windows) + 1, self.shape.stride, width), self.state.dtype)
-        steps = [self._forward(windows[some], hidden[some])[1] for some in chunks]
-        _, (of_places, rows), nodes, of_nodes = self._below_root(hidden, windows, backward=True)
+        ranks, hidden = self._targets(windows)
+        steps = [self._attend(windows[some], hidden[some]) for some in chunks]
+        below = _Descent(self, hidden, ranks)
+        of_places, rows, of_nodes = below.gradients()
 
-        of_embeddings = _RowSums(windows[:, :-1], width, self.state.dtype)
+        of_embeddings = _RowSums(windows[:, :-1], width, hidden.dtype)
         shared = []
         for some, step in zip(chunks, steps):
-            of_context, *others = self._backward(of_places.take(rows[some], axis=0), *step)
+            of_hidden = of_places.take(rows[some].ravel(), axis=0)
+            of_context, *others = self._backward(hidden[some], ranks[some], of_hidden, *step)
             of_embeddings.add(windows[some, :-1], of_context)
             shared.append(others)
         of_root, of_value, of_query, of_scores = map(sum, zip(*shared))
         seen = self._distances >= 0
-        of_distances = np.bincount(self._distances[seen], of_scores[seen])
+        of_distances = np.bincount(self._distances[seen], of_scores[seen]) * _BITS_PER_NAT
         return {
             "embeddings": (of_embeddings.rows, of_embeddings.sums),
-            "query": (np.arange(width), of_query),
+            "query": (np.arange(width), of_query * _BITS_PER_NAT),
             "value": (np.arange(width), of_value),
             "distances": (np.arange(self.shape.window), of_distances[:, None]),
-            "nodes": (np.append(nodes, -1), np.vstack([of_nodes, of_root.ravel()])),
+            "nodes": (np.append(below.nodes, -1), np.vstack([of_nodes, of_root.ravel()])),
         }
 
     def learn(self, windows: np.ndarray, rate: float) -> None:
@@ -165,95 +179,120 @@ class Network:
             steps = rate * _PACES.get(name, 1) / np.sqrt(squares[rows] + _INITIAL_SQUARES)
             self.weights[name][rows] -= gradient * steps[:, None]
 
-    def _forward(self, windows: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """Fill in h. Gives the log chances at the root of the tree, and the steps on the way."""
-        width, stride, fan_out = self.shape.width, self.shape.stride, self.shape.fan_out
+    def _targets(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rank of the id to predict at each place, and room for the place's h."""
+        ranks = self.tree.ranks.take(windows[:, -self.shape.stride :])
+        return ranks, np.empty((*ranks.shape, self.shape.width), self.state.dtype)
+
+    def _attend(self, windows: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Fill in h, and give the steps on the way."""
+        width, stride = self.shape.width, self.shape.stride
         context = self.weights["embeddings"].take(windows[:, :-1], axis=0)
         own, keys = context[:, -stride:].reshape(-1, width), _transposed(context)
-        queries = (own @ self.weights["query"]).reshape(hidden.shape)
+        queries = (own @ (self.weights["query"] * _BITS_PER_NAT)).reshape(hidden.shape)
 
-        attention = _exponentials(queries @ keys)
-        nearness = _exponentials(self.weights["distances"].take(self._distances))
+        attention = _odds(queries @ keys)
+        nearness = _odds(self.weights["distances"].take(self._distances) * _BITS_PER_NAT)
         attention *= nearness * (self._distances >= 0)
         totals, mixed = _row_sums(attention, width), attention @ context
         mixed /= totals
-        hidden = np.matmul(mixed, self.weights["value"], out=hidden).reshape(-1, width)
+        hidden = hidden.reshape(-1, width)
+        np.matmul(mixed.reshape(-1, width), self.weights["value"], out=hidden)
         np.tanh(np.add(hidden, own, out=hidden), out=hidden)
         hidden[:, -1] = 1
-
-        ranks, branches = self.tree.ranks.take(windows[:, -stride:]).ravel(), self.tree.levels[0]
-        is_id = ranks < len(branches)
-        chances = _softmax(hidden @ self.weights["nodes"][-1].reshape(width, fan_out))
-        taken = branches.take(ranks, mode="clip") - branches[0]
-        taken += np.arange(0, chances.size, fan_out)
-        log_chances = (np.log(chances.take(taken)) * is_id).reshape(-1, stride)
-        choices = chances, taken, is_id
-        return log_chances, (choices, hidden, mixed, totals, attention, queries, own, keys, context)
-
-    def _backward(self, of_sum: np.ndarray, choices: tuple, *steps: np.ndarray) -> tuple:
-        """From the gradient of h below the root: those of X, the root, V, Q and the scores."""
-        hidden, mixed, totals, attention, queries, own, keys, context = steps
-        (errors, taken, is_id), width = choices, self.shape.width
-        errors.ravel()[taken] -= 1
-        errors[np.flatnonzero(~is_id)] = 0
-        of_sum = of_sum.reshape(-1, width)
+        return mixed, totals, attention, queries, own, keys, context
+
+    def _at_root(self, hidden: np.ndarray, ranks: np.ndarray) -> _Choices:
+        root = self.weights["nodes"][-1].reshape(self.shape.width, -1) * _BITS_PER_NAT
+        logits, branches = hidden.reshape(-1, len(root)) @ root, self.tree.levels[0]
+        return _Choices(logits, branches.take(ranks, mode="clip") - branches[0])
+
+    def _backward(
+        self, hidden: np.ndarray, ranks: np.ndarray, of_sum: np.ndarray, *steps: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """From the gradient of h below the root: of X, root, V and, in bits, Q and scores."""
+        mixed, totals, attention, queries, own, keys, context = steps
+        errors, width = self._at_root(hidden, ranks).errors(), self.shape.width
+        errors[np.flatnonzero(ranks == self.tree.n_ids)] = 0
+        hidden = hidden.reshape(-1, width)
         of_sum += errors @ _transposed(self.weights["nodes"][-1].reshape(width, -1))
         of_sum *= 1 - hidden * hidden
 
         of_mixed = (of_sum @ _transposed(self.weights["value"])).reshape(queries.shape)
         of_mixed /= totals
+        of_context = attention.mT @ of_mixed
+        of_mixed *= 1 / _BITS_PER_NAT
         of_scores = of_mixed @ keys
-        of_scores -= _row_sums(of_mixed * mixed, self.shape.window)
+        of_scores -= _row_sums(np.multiply(of_mixed, mixed, out=of_mixed), self.shape.window)
         of_scores *= attention
         of_queries = (of_scores @ context).reshape(-1, width)
-        of_context = attention.mT @ of_mixed
         of_context += of_scores.mT @ queries
-        of_own = of_sum + of_queries @ _transposed(self.weights["query"])
-        of_context[:, -self.shape.stride :] += of_own.reshape(queries.shape)
         of_value, of_query = mixed.reshape(-1, width).T @ of_sum, own.T @ of_queries
+        of_sum += of_queries @ _transposed(self.weights["query"] * _BITS_PER_NAT)
+        of_context[:, -self.shape.stride :] += of_sum.reshape(queries.shape)
         return of_context, hidden.T @ errors, of_value, of_query, of_scores.sum(axis=0)
 
-    def _below_root(self, hidden: np.ndarray, windows: np.ndarray, backward: bool = False) -> tuple:
-        """The log chance of each place's further choices. ``hidden`` must end in zeros.
 
-        Going ``backward`` also gives the gradients of h, with each place's row among them, and the
-        nodes that were passed with their gradients.
-        """
-        width, fan_out, n_ids = self.shape.width, self.shape.fan_out, len(self.tree.ranks) - 1
-        ranks = self.tree.ranks.take(windows[:, -self.shape.stride :])
-        order = order_of(ranks.ravel())[: np.count_nonzero(ranks < n_ids)]
-        from_the_end = ranks.take(order) - n_ids
-        choices = [at.take(from_the_end[from_the_end >= -len(at)]) for at in self.tree.levels[1:]]
-        places = np.concatenate([order[:0], *(order[len(order) - len(at) :] for at in choices)])
-        branches = np.concatenate([order[:0], *choices])
+class _Choices:
+    """Softmaxes, one for each row of logits, and the branches that are taken."""
+
+    def __init__(self, logits: np.ndarray, branches: np.ndarray):
+        self._odds = _odds(logits)
+        self._taken = branches + np.arange(0, logits.size, logits.shape[1]).reshape(branches.shape)
+
+    def log_chances(self) -> np.ndarray:
+        totals = _row_sums(self._odds, 1).reshape(self._taken.shape)
+        return np.log(self._odds.take(self._taken) / totals)
+
+    def errors(self) -> np.ndarray:
+        """The gradient of the logits. It takes the place of the odds, so this can be asked once."""
+        self._odds /= _row_sums(self._odds, self._odds.shape[1])
+        np.subtract.at(self._odds.ravel(), self._taken.ravel(), self._odds.dtype.type(1))
+        return self._odds
+
+
+class _Descent:
+    """The ``choices`` below the root: level by level, and within a level by rank.
+
+    So the ``places`` that choose at one of the ``nodes`` lie together, and share one product.
+    """
+
+    def __init__(self, network: Network, hidden: np.ndarray, ranks: np.ndarray):
+        tree, width, fan_out = network.tree, network.shape.width, network.shape.fan_out
+        order = np.argsort(ranks, axis=None, stable=True)[: np.count_nonzero(ranks < tree.n_ids)]
+        from_the_end = ranks.take(order).astype(np.int64) - tree.n_ids
+        levels = [at[from_the_end[from_the_end.searchsorted(-len(at)) :]] for at in tree.levels[1:]]
+        self._shape, self._sizes = ranks.shape, [*map(len, levels), 0]
+        self.places = np.concatenate([order[len(order) - size :] for size in self._sizes])
+        branches = np.concatenate([*levels, order[:0]])
         owners = branches // fan_out
 
-        nodes, slots, tiles = _tiled(owners)
-        sources = np.full(tiles[-1] * _TILE, -1)
-        sources[slots] = places
-        inputs = hidden.reshape(-1, width).take(sources.reshape(-1, _TILE), axis=0)
-        weights = self.weights["nodes"].take(nodes, axis=0).reshape(-1, width, fan_out)
-        chances = _softmax(inputs @ weights.repeat(np.diff(tiles), axis=0))
-        taken = (slots - owners) * fan_out + branches
-        log_chances = np.bincount(places, np.log(chances.take(taken)), ranks.size)
-        log_chances = log_chances.reshape(ranks.shape)
-        if not backward:
-            return (log_chances,)
-
-        errors = chances
-        errors.ravel()[taken] -= 1
-        of_inputs = errors @ _transposed(weights).repeat(np.diff(tiles), axis=0)
-        sizes = list(map(len, choices))
-        of_places = np.zeros((max(sizes, default=0) + 1, width), hidden.dtype)
-        for level in np.split(slots, np.cumsum(sizes, dtype=int)):
-            of_places[-1 - len(level) : -1] += of_inputs.reshape(-1, width).take(level, axis=0)
-        rows = np.full(ranks.shape, -1)
-        rows.ravel()[places[: len(of_places) - 1]] = np.arange(len(of_places) - 1)
-        of_tiles = inputs.mT @ errors
-        of_nodes = of_tiles.take(tiles[:-1], axis=0)
-        for node in np.flatnonzero(np.diff(tiles) > 1):
-            of_tiles[tiles[node] : tiles[node + 1]].sum(axis=0, out=of_nodes[node])
-        return log_chances, (of_places, rows), nodes, of_nodes.reshape(-1, width * fan_out)
+        firsts = np.flatnonzero(first_of_runs(owners))
+        self.nodes = owners[firsts]
+        self._runs = list(starmap(slice, pairwise([*firsts.tolist(), len(owners)])))
+        self._weights = network.weights["nodes"][self.nodes].reshape(-1, width, fan_out)
+        self._inputs = hidden.reshape(-1, width).take(self.places, axis=0)
+        logits = np.empty((len(owners), fan_out), hidden.dtype)
+        for run, weights in zip(self._runs, self._weights * _BITS_PER_NAT):
+            np.matmul(self._inputs[run], weights, logits[run])
+        self.choices = _Choices(logits, branches - owners * fan_out)
+
+    def gradients(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Gradients of h, each place's row among them, and the gradients of the nodes."""
+        errors, (n_choices, width) = self.choices.errors(), self._inputs.shape
+        of_inputs = np.empty((n_choices + 1, width), errors.dtype)
+        of_nodes = np.empty_like(self._weights)
+        for run, weights, of_node in zip(self._runs, _transposed(self._weights), of_nodes):
+            np.matmul(errors[run], weights, of_inputs[run])
+            np.dot(self._inputs[run].T, errors[run], of_node)
+
+        # Each level holds the last places of the first one. Those that end at the root get zeros.
+        n_places, of_inputs[-1] = self._sizes[0], 0
+        for start, end in pairwise(accumulate(self._sizes)):
+            of_inputs[n_places - (end - start) : n_places] += of_inputs[start:end]
+        rows = np.full(self._shape, -1)
+        rows.ravel()[self.places[:n_places]] = np.arange(n_places)
+        return of_inputs, rows, of_nodes.reshape(-1, width * errors.shape[1])
 
 
 class _RowSums:
@@ -288,26 +327,26 @@ def _huffman_depths(counts: np.ndarray, fan_out: int) -> np.ndarray:
     return depths[: len(counts)]
 
 
-def _tiled(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For runs of equal nodes: those nodes, each place's slot, and each node's first tile."""
-    bounds = np.append(np.flatnonzero(first_of_runs(nodes)), len(nodes))
-    lengths = np.diff(bounds)
-    tiles = offsets_of(-(-lengths // _TILE))
-    return nodes[bounds[:-1]], ranges(tiles[:-1] * _TILE, lengths), tiles
-
-
 def _transposed(matrices: np.ndarray) -> np.ndarray:
     """A copy, because small products are twice as fast with a right side that lies in rows."""
     return matrices.mT.copy()
 
 
-def _exponentials(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+def _odds(logits: np.ndarray) -> np.ndarray:
+    """Two to the power of the logits, in their place."""
+    if max(logits.max(initial=0), -logits.min(initial=0)) > _MOST_BITS:
+        logits.clip(-_MOST_BITS, _MOST_BITS, out=logits)
+    return np.exp2(logits, out=logits)
 
 
 def _row_sums(values: np.ndarray, n_copies: int) -> np.ndarray:
     """Copies of each sum, as a product: NumPy sums and broadcasts slowly along a short axis."""
-    return values @ _ones(values.shape[-1], n_copies, values.dtype)
+    ones = _ones(values.shape[-1], n_copies, values.dtype)
+    rows, step = values.reshape(-1, len(ones)), max(1, _SMALL_PRODUCT // ones.size)
+    sums = np.empty((len(rows), n_copies), values.dtype)
+    for at in range(0, len(rows), step):
+        np.matmul(rows[at : at + step], ones, sums[at : at + step])
+    return sums.reshape(*values.shape[:-1], n_copies)
 
 
 @cache
@@ -315,11 +354,5 @@ def _ones(n_rows: int, n_columns: int, dtype: np.dtype) -> np.ndarray:
     return np.ones((n_rows, n_columns), dtype)
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    odds = _exponentials(logits)
-    return np.divide(odds, _row_sums(odds, odds.shape[-1]), out=odds)
-
-
 def _chunks(n_windows: int) -> list[slice]:
-    starts = range(0, n_windows, _WINDOWS_AT_ONCE)
-    return [slice(start, min(start + _WINDOWS_AT_ONCE, n_windows)) for start in starts]
+    return [slice(at, at + _WINDOWS_AT_ONCE) for at in range(0, n_windows, _WINDOWS_AT_ONCE)]

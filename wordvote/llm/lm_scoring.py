@@ -49,6 +49,7 @@ SHARDS_PER_SUM = 64
 
 # What an id that training never meets counts for, so that no text is impossible.
 _UNSEEN_COUNT = 0.1
+_IDS_SCORED_AT_ONCE = 2**16
 _CHANGES = "shard long, n_ids long, places binary, changes binary"
 
 
@@ -68,11 +69,6 @@ class Settings:
     learning_rate: float = 0.25
     seed: int = 0
 
-    @property
-    def batch_windows(self) -> int:
-        """How many windows go through the network at a time."""
-        return math.ceil(self.batch_ids / self.shape.stride)
-
 
 @dataclass(frozen=True)
 class Subwords:
@@ -177,7 +173,7 @@ def _learn_shard(shard: pa.Table, sent: Broadcast) -> Columns:
     model, settings = sent.value, sent.value.settings
     network = Network(settings.shape, model.tree, model.state.copy())
     windows = model.windows(shard.sort_by("doc_id")["ids"]).values
-    n_batches = math.ceil(len(windows) / settings.batch_windows)
+    n_batches = math.ceil(len(windows) * settings.shape.stride / settings.batch_ids)
     random = np.random.default_rng(settings.seed)
     for _ in range(1 if model.n_learned else math.ceil(settings.min_steps / n_batches)):
         for rows in np.array_split(random.permutation(len(windows)), n_batches):
@@ -209,7 +205,7 @@ def _opened(changes: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]
 def _score(batch: pa.RecordBatch, sent: Broadcast) -> Columns:
     model, settings = sent.value, sent.value.settings
     network, windows = Network(settings.shape, model.tree, model.state), model.windows(batch["ids"])
-    n_batches = math.ceil(len(windows.values) / settings.batch_windows)
+    n_batches = math.ceil(windows.values.size / _IDS_SCORED_AT_ONCE)
     batches = np.array_split(windows.values, n_batches)
     sums = np.concatenate([network.log_chances(some).sum(axis=1, dtype=float) for some in batches])
     return {
