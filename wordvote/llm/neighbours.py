@@ -352,8 +352,10 @@ def _send_queries(batches: Batches, directories: Broadcast, choose: Callable) ->
 def _visit(index: Index, visits: DataFrame, k: int, threshold: int, batch_size: int) -> DataFrame:
     """What each query finds in the blocks that it is sent to: query_id, vec_id and score."""
     tiled = _split(visits, ["block"], batch_size * _BATCHES_PER_TILE, "tile")
-    tiles = materialize(tiled.select("block", "tile").distinct().toDF("block", "tile"))
-    copies = tiles.join(index.blocks.drop("cones"), "block")
+    tiles = Lookup.of(tiled.groupBy("block").agg(F.collect_set("tile").alias("tiles")), "block")
+    copies = tiles.join_unskewed(index.blocks).select(
+        F.explode("tiles").alias("tile"), "ids", "vectors", "values", "order"
+    )
     task = partial(_search_tile, k=k, threshold=threshold, seed=index.seed, batch_size=batch_size)
     return map_cogroups(copies, tiled, ["tile"], task, "query_id long, vec_id long, score double")
 
