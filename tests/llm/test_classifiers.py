@@ -180,6 +180,27 @@ def test_the_bound_and_small_broadcasts_change_no_score(docs, table, broadcast_b
     assert rows_of(score_toxicity(given, model)) == expected
 
 
+def test_merging_a_crowded_bucket_changes_no_score(docs, table, monkeypatch):
+    ordinary = [f"{prose(9, i % 30)} you are {prose(5, [i % 30])}" for i in range(40)]
+    toxic = [f"{prose(9, -i)} you are {['oaf', 'so'][i % 2]} you are" for i in range(1, 21)]
+    given = docs(corpora.numbered([*ordinary, *toxic]))
+    labels = table([(i, int(i >= 40)) for i in range(60)], LABELS)
+    expected = rows_of(score_toxicity(given, train_toxicity(given, labels)))
+    monkeypatch.setattr(toxicity, "ENTRIES_AT_ONCE", 50)
+    assert rows_of(score_toxicity(given, train_toxicity(given, labels))) == expected
+
+
+def test_a_pair_in_millions_of_texts_takes_bounded_memory():
+    tags = np.random.default_rng(0).integers(2**32, size=(40, 50_000), dtype=np.uint32)
+    same = {"pairs": np.full(50_000, 7).tobytes(), "counts": np.full(50_000, 2**31, "u4").tobytes()}
+    batches = (pa.RecordBatch.from_pylist([{**same, "tags": some.tobytes()}]) for some in tags)
+    pairs, kept, counts = toxicity._gather(batches, budget=100_000)
+    assert len(pairs) <= 2**17 + 100_000
+    totals = np.bincount(tags.ravel() >> 16) * 2**31
+    assert np.array_equal(np.bincount(kept >> 16, counts), totals)
+    assert np.array_equal(np.unique(kept & 0xFFFF), np.unique(tags & 0xFFFF))
+
+
 def test_quality_is_learned_from_parts_of_words_in_several_shards(docs, table, monkeypatch):
     monkeypatch.setattr(quality, "EXAMPLES_PER_SHARD", 100)
     rng = random.Random(0)

@@ -49,15 +49,18 @@ from wordvote.session import broadcast_budget
 from wordvote.tasks import (
     Batches,
     Columns,
-    map_groups,
+    fold_groups,
     map_partitions,
     map_portions,
     n_parts,
     parcels,
+    portions,
 )
 
 # Counting a bucket takes about 27 bytes of memory for each byte of text behind it.
 TEXT_BYTES_PER_BUCKET = 2**21
+# Only a bucket with a very common pair has so many entries. They are merged as they arrive.
+ENTRIES_AT_ONCE = 2**19
 
 # An expression is a pair of word ids in one number. A single word has ANY_WORD before it.
 BOUNDARY, ANY_WORD = 0, 1
@@ -124,10 +127,10 @@ def train_toxicity(
         partial(_count_triples, n_buckets=n_buckets),
         "bucket long, pairs binary, tags binary, counts binary",
     )
-    count_pairs = partial(_count_pairs, trusts=trusts)
+    count_pairs = partial(_count_pairs, trusts=trusts, budget=ENTRIES_AT_ONCE)
     schema = f"key long, n_0 long, n_1 long, {_TRUSTS}"
     with releasing_shuffles(docs.sparkSession):
-        pairs = materialize(map_groups(triples, ["bucket"], count_pairs, schema), as_table=True)
+        pairs = materialize(fold_groups(triples, ["bucket"], count_pairs, schema), as_table=True)
         smoothing = _Smoothing(pairs, trusts, settings.discount)
     left_out = smoothing.weights(settings.max_expressions, leave_one_out=True)
     curve = _fit_curve(_log_ratios(examples, left_out, smoothing.unknown))
@@ -187,15 +190,38 @@ def _count_triples(batch: pa.RecordBatch, n_buckets: int) -> Columns:
     return parcels("bucket", buckets, pairs=pairs[first], tags=tags[first], counts=counts)
 
 
-def _count_pairs(bucket: pa.Table, trusts: partial) -> Columns:
+def _gather(bucket: Batches, budget: int) -> tuple[np.ndarray, ...]:
+    """A bucket's pairs, tags and counts, merged whenever ``budget`` more of them have come."""
+    types = {"pairs": np.int64, "tags": np.uint32, "counts": np.uint32}
+    parts, n_unmerged = [], 0
+    for batch in portions(bucket, "pairs", budget * np.dtype(np.int64).itemsize):
+        parts.append([Ragged.from_binary(batch[name], kind).values for name, kind in types.items()])
+        n_unmerged += len(parts[-1][0])
+        if n_unmerged > budget:
+            parts, n_unmerged = [_merged(*map(np.concatenate, zip(*parts)))], 0
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _merged(pairs: np.ndarray, tags: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """At most 2**17 entries of each pair, however often it occurs.
+
+    Counting needs only a pair's total under each upper half of a tag, and its different lower ones.
+    """
+    numbers = pd.factorize(pairs)[0] << 16
+    in_texts, contexts = numbers | tags >> 16, numbers | tags & 0xFFFF
+    has_total, totals = ~pd.Index(in_texts).duplicated(), np.zeros(len(pairs), np.int64)
+    totals[has_total] = np.bincount(pd.factorize(in_texts)[0], counts)
+    is_kept = has_total | ~pd.Index(contexts).duplicated()
+    return pairs[is_kept], tags[is_kept], totals[is_kept]
+
+
+def _count_pairs(bucket: Batches, trusts: partial, budget: int) -> Columns:
     """The class counts of all pairs in a bucket, and the trust in them.
 
     A pair's variety is that of the words before it or of the texts it is in, whichever is greater.
     Texts are counted by the inverse Simpson index, so a crowd of near copies stays close to one.
     """
-    pairs = Ragged.from_binary(bucket["pairs"], np.int64).values
-    tags = Ragged.from_binary(bucket["tags"], np.uint32).values
-    occurrences = Ragged.from_binary(bucket["counts"], np.uint32).values
+    pairs, tags, occurrences = _gather(bucket, budget)
     numbers, pairs = pd.factorize(pairs)
 
     def by_class(keys: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
