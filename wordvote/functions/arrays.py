@@ -21,11 +21,6 @@ def array_sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The inner product of two arrays of the same length."""
-    return array_sum(F.zip_with(left, right, lambda a, b: a * b))
-
-
 def plus(left: Column | str, right: Column | str, factor: Column | float = 1.0) -> Column:
     """``left + factor * right``, element by element."""
     return F.zip_with(left, right, lambda a, b: a + factor * b)

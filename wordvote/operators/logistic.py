@@ -1,37 +1,60 @@
 """Multinomial logistic regression on the same tokens, as a yardstick for the count-based models.
 
 Spark ML keeps the whole terms-by-classes matrix, many times over, in one process, which an
-unbounded vocabulary outgrows. Here the weights are a distributed table.
+unbounded vocabulary outgrows. Here every term has weights, in one of two blocks that take turns.
 
-The best weights are a combination of the training documents, so the fit keeps one row of
-``coefficients`` per document, and one product with the corpus and its transpose gives a gradient.
+A bounded number of *common* terms carry nearly all the curvature, and so need nearly all the
+iterations. Their weights are sent to the shards, and an iteration moves nothing but their gradient.
 Step lengths follow Barzilai and Borwein (1988). Scores are centred, which separates the weights
 from the unpenalised intercepts and brings the number of iterations down to about ten.
+
+The best weights of the other, *rare* terms are a combination of the training documents' errors, so
+the fit keeps one row of ``held`` errors per document. A step of dual ascent (Shalev-Shwartz and
+Zhang, 2013) moves those towards the present errors. Only such a step sends a vector per term
+through a shuffle, and a large corpus needs one or two.
+
+The documents to classify lie in the same shards, where they get scores and have no errors.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
+from functools import partial
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordvote.functions.arrays import bind, constant_vector, dot
-from wordvote.functions.text import damped_frequencies
-from wordvote.operators.checkpoints import measure
+from wordvote.functions.text import count_tokens, damped_frequencies
+from wordvote.operators.checkpoints import materialize
 from wordvote.operators.corpus import labelled, with_terms
+from wordvote.operators.decisions import (
+    as_predictions,
+    decide,
+    decisions_schema,
+    no_predictions,
+    one_copy_of_each,
+)
 from wordvote.operators.dense import sum_by_place
-from wordvote.operators.lookup import Lookup
 from wordvote.operators.model import class_sizes
-from wordvote.operators.scorer import Scorer, assign_slots
+from wordvote.operators.scorer import assign_slots
 from wordvote.operators.shards import Arrays, Shard, Shards, softmax
-from wordvote.operators.term_matrix import TermMatrix, restrict_terms
 from wordvote.tasks import Columns
 
+# How many terms are common. It steers how the fit gets there, not what it converges to.
+COMMON_TERMS = 2**13
+
 _FIRST_STEP = 0.5
 # Scales the intercepts' steps so that their curvature is close to that of a typical weight.
 _INTERCEPT_PACE = 3.0
 # The curvature of one document's loss, which outweighs the penalty's only in a tiny corpus.
 _DOCUMENT_CURVATURE = 0.1
+# The rare terms' vectors keep this many more bits than the tolerance can tell apart.
+_SPARE_BITS = 6
+# The slot of the documents to classify.
+_UNLABELLED = -1
+_TINY = 1e-30
 
 
 def classify_logistic(
@@ -50,106 +73,189 @@ def classify_logistic(
     """
     sizes, n_docs = class_sizes(training)
     slots = assign_slots(sizes.frame)
+    if not n_docs:
+        return no_predictions(documents, slots)
     shares = slots.frame.select("slot", F.col("class_docs") / n_docs).toDF("place", "value")
-    examples, size = measure(
-        _unit_length(_features(slots.join(labelled(training)), "doc_id", "slot")),
-        n_entries=F.sum(F.size("terms") + 1),
-    )
-    descent = _Descent(sum_by_place(shares, slots.n_rows), n_docs, 2 * penalty)
-    with Shards(examples, size["n_entries"]) as shards:
-        if n_docs and not any(descent.step(shards) <= tolerance for _ in range(max_iterations)):
-            raise ArithmeticError(f"the logistic fit has not converged in {max_iterations} steps")
-        fitted = shards.read(descent.result, "doc_id long, vector array<double>")
-        vectors = Lookup.of(fitted, "doc_id")
 
-    matrix = TermMatrix.from_documents(vectors.join_unskewed(examples), slots.n_rows)
-    bias = F.get(constant_vector(descent.biases), F.col("slot").cast("int"))
-    classes = slots.frame.select("label", bias.alias("bias"), F.lit(0.0).alias("slope"))
-    known = Lookup.of(matrix.rows.frame.where(F.col("block") == 0).select("term"), "term")
-    features = _unit_length(restrict_terms(_features(documents, "doc_id"), known))
-    return Scorer.from_matrix(classes, matrix).predict(features)
+    # A training document's id only deals it to a shard.
+    dealt_by = F.hash("doc_id", "text").try_cast(documents.schema["doc_id"].dataType)
+    examples = slots.join(labelled(training)).select(dealt_by.alias("doc_id"), "slot", "text")
+    asked = one_copy_of_each(documents, "doc_id").withColumn("slot", F.lit(_UNLABELLED))
+    corpus = examples.unionByName(asked)
+    features = with_terms(corpus, "doc_id", "slot", tokenizer=damped_frequencies)
+    n_tokens = corpus.agg(F.sum(count_tokens("text") + 1)).first()[0]
 
+    with Shards(features, n_tokens, slots.n_rows) as shards:
+        shards.step(_example_scales, _note_masses, 0)
+        descent = _Descent(
+            *_common_terms(shards), sum_by_place(shares, slots.n_rows), n_docs, 2 * penalty
+        )
+        if not any(descent.step(shards, tolerance) for _ in range(max_iterations)):
+            raise ArithmeticError(f"the logistic fit has not converged in {max_iterations} steps")
+        decisions = materialize(shards.read(descent.fit.result, decisions_schema(documents)))
+    return as_predictions(decisions, slots)
 
-class _Descent:
-    """Gradient descent. This object holds what is common to all documents, and is sent to tasks.
 
-    A shard's state has each document's ``coefficients`` and ``scores``, the last ``gradient`` of
-    the former, and that gradient's ``effect`` on the latter. The step along the gradient, of size
-    ``length``, is taken as the state is read, since its size is known only once that is written.
+class _Fit:
+    """The part of the model that is common to all documents, which is sent to the tasks.
+
+    A shard's state has each document's ``scale`` to unit length and each term's ``mass``, the sum
+    of its features. Once rare terms have weights, it also has the ``held`` errors that those are
+    made of, and the ``scores`` that they give.
     """
 
-    def __init__(self, class_shares: np.ndarray, n_docs: int, ridge: float):
-        self.class_shares, self.n_docs, self.ridge = class_shares, max(n_docs, 1), ridge
-        stiffness = max(1.0, _DOCUMENT_CURVATURE / (self.n_docs * ridge))
-        self.length, self.intercept_pace = _FIRST_STEP / stiffness, _INTERCEPT_PACE * stiffness
-        self.biases = np.log(class_shares)
-        self.mean_error = np.zeros(len(class_shares))
-        self.squared_gradient, self.n_steps = 0.0, 0
-
-    def step(self, shards: Shards) -> float:
-        """Find the next gradient and step size; return the gradient's length over the weights'."""
-        sums = shards.step(self._spread, self._update, 3 + 2 * len(self.biases))
-        (squared, overlap, squared_weights), earlier_error = sums[:3], self.mean_error
-        self.mean_error, mean_effect = np.split(sums[3:] / self.n_docs, 2)
-
-        intercept_move = self.intercept_pace * self.mean_error / self.class_shares
-        squared = max(squared + intercept_move @ self.mean_error / self.ridge, 0.0)
-        self._adapt_length(squared, overlap + intercept_move @ earlier_error / self.ridge)
-        self.biases = self.biases - self.length * (intercept_move - mean_effect)
-        return (squared / max(squared_weights, 1.0)) ** 0.5
+    def __init__(self, terms: np.ndarray, biases: np.ndarray, total_ridge: float):
+        self.terms, self.biases, self.total_ridge = terms, biases, total_ridge
+        self.weights = np.zeros((len(terms), len(biases)), np.float32)
 
     def result(self, shard: Shard) -> Columns:
-        """Each document's final coefficients."""
-        return {"doc_id": shard.state["doc_id"], "vector": list(self._advanced(shard)[0])}
-
-    def _advanced(self, shard: Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The coefficients, scores and errors after the pending step."""
-        coefficients = scores = np.zeros((len(shard), len(self.biases)))
-        if self.n_steps:
-            coefficients = shard.state["coefficients"] - self.length * shard.state["gradient"]
-            scores = shard.state["scores"] - self.length * shard.state["effect"]
-        errors = softmax(scores + self.biases)
-        errors[np.arange(len(shard)), shard.state["slot"]] -= 1
-        return coefficients.astype(float), scores, errors
-
-    def _spread(self, shard: Shard) -> np.ndarray:
-        """The gradient before it is centred, and ones, whose totals serve to centre its weights."""
-        coefficients, _, errors = self._advanced(shard)
-        uncentred = coefficients + errors / (self.n_docs * self.ridge)
-        return np.column_stack([uncentred, np.ones(len(shard))])
-
-    def _update(
-        self, shard: Shard, per_term: np.ndarray, overall: np.ndarray
+        """The decisions for the documents to classify."""
+        is_asked = shard.state["slot"] == _UNLABELLED
+        scores = self._scores(self._common(shard, is_asked))
+        return {"doc_id": shard.ids.filter(is_asked), **decide(scores[is_asked])}
+
+    def slopes(self, shard: Shard) -> np.ndarray:
+        """A shard's part of the sums that an iteration needs.
+
+        They are an upper bound on the rare weights' squared gradient, their squared length, and the
+        errors by class, first of all documents and then weighted by each common term's features.
+        """
+        common = self._common(shard, shard.state["slot"] != _UNLABELLED)
+        errors, held = self._errors(common), shard.state.get("held", 0)
+        rare_gradient = self._overlaps(shard) @ ((errors - held) ** 2).sum(axis=1)
+        rare_weights = -np.sum(held * shard.state.get("scores", 0), dtype=float)
+        squares = rare_gradient / self.total_ridge**2, rare_weights / self.total_ridge
+        per_term = common.per_term(errors * shard.state["scale"][:, None])
+        return np.concatenate([squares, errors.sum(axis=0), per_term.ravel()], dtype=np.float32)
+
+    def coefficients(self, shard: Shard) -> np.ndarray:
+        """What each document adds to the next weights of its rare terms, per unit of value."""
+        return self._next_held(shard) * shard.state["scale"][:, None] / -self.total_ridge
+
+    def with_rare_weights(
+        self, shard: Shard, weights: np.ndarray, _: np.ndarray
     ) -> tuple[Arrays, np.ndarray]:
-        coefficients, scores, errors = self._advanced(shard)
-        mean = overall[:-1] / overall[-1]
-        gradient = self._spread(shard)[:, :-1] - mean
-        weights = per_term[:, :-1] - per_term[:, -1:] * mean
-        effect = shard.per_document(lambda entries: weights[shard.places[entries]])
-
-        earlier = shard.state.get("gradient", 0)
-        pairs = (gradient, effect), (earlier, effect), (coefficients, scores)
-        sums = [[(a * b).sum() for a, b in pairs], errors.sum(axis=0), effect.sum(axis=0)]
-        state = dict(coefficients=coefficients, scores=scores, gradient=gradient, effect=effect)
-        return state, np.concatenate(sums)
-
-    def _adapt_length(self, squared: float, overlap: float) -> None:
-        progress = self.squared_gradient - overlap
-        change = self.squared_gradient - 2 * overlap + squared
-        if progress > 0 and change > 0:
-            self.length *= progress / change
+        """The state under the weights that all documents' `coefficients` add up to."""
+        scale, mass = shard.state["scale"], shard.state["mass"]
+        scores = self._rare(shard).times(weights) * scale[:, None]
+        return dict(scale=scale, mass=mass, held=self._next_held(shard), scores=scores), np.zeros(0)
+
+    def _next_held(self, shard: Shard) -> np.ndarray:
+        """The held errors, moved as far towards the present ones as is sure not to overshoot."""
+        errors = self._errors(self._common(shard, shard.state["slot"] != _UNLABELLED))
+        held = shard.state.get("held", 0)
+        squares = (errors - held) ** 2
+        chances = np.maximum(np.maximum(errors, held) + self._truth(shard), _TINY)
+        curvatures = squares.sum(axis=1) / np.maximum((squares / chances).sum(axis=1), _TINY)
+        damping = 1 + curvatures * self._overlaps(shard) / self.total_ridge
+        return held + (errors - held) / damping[:, None]
+
+    def _overlaps(self, shard: Shard) -> np.ndarray:
+        """Each document's inner product, over the rare terms, with the sum of all examples."""
+        rare = self._rare(shard)
+        products = rare.values * shard.state["mass"][rare.places]
+        return np.bincount(rare.rows, products, len(shard)) * shard.state["scale"]
+
+    def _errors(self, common: Shard) -> np.ndarray:
+        is_example = common.state["slot"][:, None] != _UNLABELLED
+        return (softmax(self._scores(common)) - self._truth(common)) * is_example
+
+    def _scores(self, common: Shard) -> np.ndarray:
+        scores = common.times(self.weights) * common.state["scale"][:, None]
+        return scores + common.state.get("scores", 0) + self.biases
+
+    def _truth(self, shard: Shard) -> np.ndarray:
+        return shard.state["slot"][:, None] == np.arange(len(self.biases))
+
+    def _common(self, shard: Shard, documents: np.ndarray) -> Shard:
+        """Some documents' entries of common terms, with the places that those have in the fit."""
+        kept = shard.only(np.isin(shard.terms, self.terms)[shard.places] & documents[shard.rows])
+        places = np.searchsorted(self.terms, shard.terms)[kept.places]
+        return replace(kept, places=places, terms=self.terms)
+
+    def _rare(self, shard: Shard) -> Shard:
+        return shard.only(~np.isin(shard.terms, self.terms)[shard.places])
+
+
+class _Descent:
+    """Gradient descent on the common weights, which gives way whenever the rare ones lag behind."""
+
+    def __init__(
+        self, terms: np.ndarray, masses: np.ndarray, shares: np.ndarray, n_docs: int, ridge: float
+    ):
+        self.fit = _Fit(terms, np.log(shares), n_docs * ridge)
+        self.means, self.shares, self.n_docs, self.ridge = masses / n_docs, shares, n_docs, ridge
+        stiffness = max(1.0, _DOCUMENT_CURVATURE / (n_docs * ridge))
+        self.length, self.intercept_pace = _FIRST_STEP / stiffness, _INTERCEPT_PACE * stiffness
+        self.earlier, self.n_steps, self.has_rare_weights = None, 0, False
+
+    def step(self, shards: Shards, tolerance: float) -> bool:
+        """Improve one block; return whether the gradient of both was within the tolerance."""
+        fit = self.fit
+        sums = shards.total(fit.slopes)
+        (rare_squared, rare_weights), errors = sums[:2], sums[2:].reshape(-1, len(self.shares))
+        gradient = fit.weights + (errors[1:] - np.outer(self.means, errors[0])) / fit.total_ridge
+        mean_error, paces = errors[0] / self.n_docs, self.intercept_pace / self.shares
+        whole = np.append(gradient, mean_error * np.sqrt(paces / self.ridge))
+
+        squared = whole @ whole
+        allowed = tolerance**2 * max(np.sum(fit.weights**2, dtype=float) + rare_weights, 1.0)
+        is_close = squared + rare_squared <= allowed
+        is_unfitted = rare_squared > 0 and not self.has_rare_weights
+        if is_unfitted if is_close else rare_squared > 4 * squared:
+            n_bits = _SPARE_BITS - math.floor(math.log2(np.clip(tolerance, _TINY, 1)))
+            rounded = partial(_rounded, n_bits=n_bits)
+            shards.step(fit.coefficients, fit.with_rare_weights, 0, rounded)
+            self.earlier, self.has_rare_weights = None, True
+            return False
+
+        self._adapt_length(whole)
+        fit.weights = (fit.weights - self.length * gradient).astype(np.float32)
+        fit.biases = fit.biases - self.length * (paces * mean_error - self.means @ gradient)
+        return is_close
+
+    def _adapt_length(self, gradient: np.ndarray) -> None:
+        if self.earlier is not None:
+            change = self.earlier - gradient
+            if (progress := self.earlier @ change) > 0:
+                self.length *= progress / (change @ change)
         # A slowly falling ceiling makes the descent converge even where those lengths would cycle.
         self.length = min(self.length, 20 / (20 + self.n_steps))
-        self.squared_gradient = squared
+        self.earlier = gradient
         self.n_steps += 1
 
 
-def _features(corpus: DataFrame, *columns: str) -> DataFrame:
-    return with_terms(corpus, *columns, tokenizer=damped_frequencies)
+def _unit_scales(shard: Shard) -> np.ndarray:
+    """The factor that gives each document's values unit length, or 0 if it has none."""
+    norms = np.sqrt(np.bincount(shard.rows, shard.values**2, len(shard)))
+    return np.divide(1, norms, out=np.zeros(len(shard)), where=norms > 0)
+
+
+def _example_scales(shard: Shard) -> np.ndarray:
+    return (_unit_scales(shard) * (shard.state["slot"] != _UNLABELLED))[:, None]
+
+
+def _note_masses(shard: Shard, masses: np.ndarray, _: np.ndarray) -> tuple[Arrays, np.ndarray]:
+    """A term without mass is in no training document, and is no part of a document's length."""
+    known = shard.only(masses[shard.places, 0] > 0)
+    return {"scale": _unit_scales(known), "mass": masses[:, 0]}, np.zeros(0)
+
+
+def _common_terms(shards: Shards) -> tuple[np.ndarray, np.ndarray]:
+    """The `COMMON_TERMS` of greatest mass in ascending order, and their masses."""
+    candidates = shards.read(partial(_heaviest, count=COMMON_TERMS), "term long, mass float")
+    chosen = candidates.distinct().orderBy(F.desc("mass"), "term").limit(COMMON_TERMS).toArrow()
+    terms, firsts = np.unique(chosen["term"].to_numpy().view("u8"), return_index=True)
+    return terms, chosen["mass"].to_numpy()[firsts].astype(float)
+
 
+def _heaviest(shard: Shard, count: int) -> Columns:
+    terms, masses = shard.terms.view("i8"), shard.state["mass"]
+    order = np.lexsort((terms, -masses))[: min(count, np.count_nonzero(masses))]
+    return {"term": terms[order], "mass": masses[order]}
 
-def _unit_length(documents: DataFrame) -> DataFrame:
-    def scaled(norm: Column) -> Column:
-        return F.transform("terms", lambda each: each.withField("value", each["value"] / norm))
 
-    return documents.withColumn("terms", bind(F.sqrt(dot("terms.value", "terms.value")), scaled))
+def _rounded(numbers: np.ndarray, n_bits: int) -> np.ndarray:
+    """Single-precision numbers with at most ``n_bits`` significant bits."""
+    fractions, exponents = np.frexp(numbers.astype(np.float32))
+    return np.ldexp(np.rint(np.ldexp(fractions, n_bits)), exponents - n_bits)

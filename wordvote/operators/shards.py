@@ -6,31 +6,33 @@ per document into a vector per term, those are totalled across shards, and each
 state from the totals. A term travels once per shard however common it is, and after the first step
 only if several shards have it. Terms are known by 64-bit hashes.
 
-The matrix stays cached where it was dealt, and only the state moves. An executor that is lost gets
-its shards back from the checkpoint.
+The matrix stays cached where it was dealt, and each new state moves there once. An executor that is
+lost gets its shards back from the checkpoint. A step's shuffle files go as soon as it ends.
 """
 
 from __future__ import annotations
 
-import io
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+import pickle
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordvote.operators.checkpoints import materialize, measure
-from wordvote.ragged import Ragged, first_of_runs
-from wordvote.tasks import Columns, local_table, map_cogroups, map_groups, n_parts, parcels
+from wordvote.operators.checkpoints import materialize, measure, releasing_shuffles
+from wordvote.ragged import first_of_runs
+from wordvote.tasks import Columns, map_cogroups, map_groups, n_parts
 
+# For vectors of `_USUAL_WIDTH`. Wider ones get smaller shards, narrower ones up to four times this.
 ENTRIES_PER_SHARD = 2**20
 
+_USUAL_WIDTH = 256
 _ENTRIES_AT_ONCE = 2**13
 _ARRAYS = "shard int, arrays binary"
-_PARCEL = "terms binary, sums binary"
 # Stands for a term that every document has once.
 _EVERY_DOCUMENT = 0
 
@@ -42,22 +44,32 @@ class Shard:
     """Entry i says that document ``rows[i]`` has ``values[i]`` of ``terms[places[i]]``.
 
     ``state`` holds the documents' other columns, and the arrays that the last step returned.
+    ``ids`` is the column doc_id as it came, nulls included.
     """
 
     rows: np.ndarray
     places: np.ndarray
     values: np.ndarray
     terms: np.ndarray
+    ids: pa.Array
     state: Arrays
 
     def __len__(self) -> int:
-        return len(self.state["doc_id"])
+        return len(self.ids)
+
+    def only(self, kept: np.ndarray) -> Shard:
+        """The same documents and terms, with just the entries for which ``kept`` is true."""
+        rows, places, values = self.rows[kept], self.places[kept], self.values[kept]
+        return replace(self, rows=rows, places=places, values=values)
 
     def per_term(self, vectors: np.ndarray) -> np.ndarray:
         """For each term, the sum of its values times its documents' vectors."""
-        columns = (self.values * column.take(self.rows) for column in vectors.T.copy())
-        sums = [np.bincount(self.places, column, len(self.terms)) for column in columns]
-        return np.array(sums, np.float32).T.copy()
+        sums = np.zeros((len(self.terms), vectors.shape[1]), self.values.dtype)
+        places, lengths = self.places.astype(np.intp), np.bincount(self.rows, minlength=len(self))
+        for at in np.flatnonzero(vectors.any(axis=0)):
+            weighted = self.values * vectors[:, at].repeat(lengths)
+            sums[:, at] = np.bincount(places, weighted, len(self.terms))
+        return sums
 
     def per_document(self, vectors_of: Callable[[slice], np.ndarray]) -> np.ndarray:
         """For each document, the sum of its values times a vector for each of its entries."""
@@ -69,66 +81,117 @@ class Shard:
             sums[self.rows[entries][firsts]] += np.add.reduceat(weighted, firsts)
         return sums
 
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """For each document, the sum of its values times its terms' rows of ``weights``.
+
+        Documents with equally many entries are multiplied together, as a stack of matrices.
+        """
+        sums = np.zeros((len(self), weights.shape[1]))
+        lengths = np.bincount(self.rows, minlength=len(self))
+        starts, order = np.cumsum(lengths) - lengths, np.argsort(lengths)
+        for alike in np.split(order, np.flatnonzero(first_of_runs(lengths[order]))[1:]):
+            length = lengths[alike[0]]
+            for rows in np.array_split(alike, 1 + (len(alike) - 1) * length // _ENTRIES_AT_ONCE):
+                entries = starts[rows, None] + np.arange(length)
+                stack = weights.take(self.places[entries], axis=0)
+                sums[rows] = (self.values[entries][:, None] @ stack)[:, 0]
+        return sums
+
 
 Spread = Callable[[Shard], np.ndarray]
 Update = Callable[[Shard, np.ndarray, np.ndarray], tuple[Arrays, np.ndarray]]
+Rounding = Callable[[np.ndarray], np.ndarray]
 
 
 class Shards:
     """Documents (doc_id, weighted ``terms`` and any numeric columns) and the state of a fit.
 
-    Use it in a ``with`` block, for the length of which the matrix is cached.
+    Use it in a ``with`` block, for the length of which the matrix is cached. ``n_entries`` may be
+    an upper bound, and ``width`` is the length of the fit's vectors.
     """
 
-    def __init__(self, documents: DataFrame, n_entries: int | None):
-        self._count = n_parts(documents.sparkSession, n_entries, ENTRIES_PER_SHARD)
+    _VALUES = "array<float>"
+
+    def __init__(self, documents: DataFrame, n_entries: int | None, width: int = _USUAL_WIDTH):
+        per_shard = ENTRIES_PER_SHARD * _USUAL_WIDTH // max(width, _USUAL_WIDTH // 4)
+        self._count = n_parts(documents.sparkSession, n_entries, per_shard)
         dealt = documents.withColumns(
             {
                 "shard": F.pmod(F.hash("doc_id"), self._count),
-                "values": F.col("terms.value").cast("array<float>"),
-                "terms": F.transform("terms.term", lambda term: F.xxhash64(term)),
+                "values": F.col("terms.value").cast(self._VALUES),
+                "terms": F.transform("terms.term", lambda term: self._key(term)),
             }
         )
-        built = materialize(map_groups(dealt, ["shard"], _build, _ARRAYS))
-        self._fixed = self._by_shard(built)
-        self._state = local_table(built.sparkSession, {}, _ARRAYS)
+        self._built = self._stored(dealt, _build)
+        self._fixed = self._by_shard(self._built)
+        self._state = self._by_shard(self._built.withColumn("arrays", F.lit(None).cast("binary")))
 
-    def __enter__(self) -> Shards:
-        self._fixed.persist()
+    def __enter__(self) -> Self:
+        _cached(self._fixed)
         return self
 
     def __exit__(self, *_) -> None:
         self._fixed.unpersist()
+        self._state.unpersist()
 
-    def step(self, spread: Spread, update: Update, n_sums: int) -> np.ndarray:
+    def step(
+        self, spread: Spread, update: Update, n_sums: int, rounded: Rounding = np.float32
+    ) -> np.ndarray:
         """Replace the state, and return the total of the ``n_sums`` numbers that shards report.
 
         ``spread`` gives a vector per document. ``update`` is given their `Shard.per_term` over the
-        whole corpus and their plain sum, and returns the new state and its numbers.
+        whole corpus and their plain sum, and returns the new state and its numbers. Vectors are
+        ``rounded`` before they travel or are stored, and the bits that this clears take no room.
         """
-        send = partial(_send, spread=spread, n_buckets=self._count)
-        sent = self._with_shards(self._state, send, f"bucket int, {_PARCEL}, shard int")
-        buckets = sent.repartitionById(self._count, "bucket")
-        totals = map_groups(buckets, ["bucket"], _add_up, f"shard int, {_PARCEL}")
+        send = partial(_send, spread=spread, rounded=rounded, n_buckets=self._count)
+        sent = self._with_shards(self._state, send, "bucket int, parcel binary, shard int")
+        totals = self._in_buckets(sent, partial(_add_up, rounded=rounded), "shard int")
         updated = self._with_shards(
-            totals.unionByName(self._state, allowMissingColumns=True),
-            partial(_receive, spread=spread, update=update),
+            self._by_shard(totals.unionByName(self._state, allowMissingColumns=True)),
+            partial(_receive, spread=spread, update=update, rounded=rounded),
             f"{_ARRAYS}, sums array<double>",
         )
         sums = F.expr("array(" + ", ".join(f"sum(sums[{at}])" for at in range(n_sums)) + ")")
-        state, reported = measure(updated, sums=F.array_join(sums, " ", "0"))
-        self._state = state.drop("sums")
+        with releasing_shuffles(updated.sparkSession):
+            state, reported = measure(updated, sums=F.array_join(sums, " ", "0"))
+        self._state.unpersist()
+        self._state = _cached(self._by_shard(state.drop("sums")))
         return np.array(reported["sums"].split(), float)
 
+    def total(self, numbers_of: Callable[[Shard], np.ndarray]) -> np.ndarray:
+        """The sum of one vector per shard, added up in pieces. No term and no state moves."""
+        cut = partial(_cut, numbers_of=numbers_of, n_buckets=self._count)
+        pieces = self._with_shards(self._state, cut, "bucket int, parcel binary, shard int")
+        with releasing_shuffles(pieces.sparkSession):
+            sums = self._in_buckets(pieces, _add_pieces, "bucket int").collect()
+        return np.concatenate([_unpacked(parcel)["sums"] for _, parcel in sorted(sums)])
+
     def read(self, columns_of: Callable[[Shard], Columns], schema: str) -> DataFrame:
         """A table of what a function makes of each shard."""
         return self._with_shards(self._state, lambda *rows: columns_of(_load(*rows)), schema)
 
+    def _key(self, term: Column) -> Column:
+        return F.xxhash64(term)
+
+    def _stored(self, rows: DataFrame, arrays_of: Callable[[pa.Table], Arrays]) -> DataFrame:
+        """One materialized row per shard, with the arrays that a function makes of its rows."""
+
+        def store(group: pa.Table) -> Columns:
+            arrays = arrays_of(group.drop_columns("shard"))
+            return {"shard": group["shard"][:1], "arrays": [_packed(arrays)]}
+
+        with releasing_shuffles(rows.sparkSession):
+            return materialize(map_groups(self._by_shard(rows), ["shard"], store, _ARRAYS))
+
     def _with_shards(self, rows: DataFrame, task: Callable, schema: str) -> DataFrame:
-        """Send rows to the shards that they name, and apply ``task`` to each shard and its rows."""
-        # Fresh aliases keep Spark from taking two uses of the matrix for a self-join.
-        matrix = self._fixed.toDF(*self._fixed.columns)
-        return map_cogroups(matrix, self._by_shard(rows), ["shard"], task, schema)
+        """Apply ``task`` to each shard and the rows that name it."""
+        # Fresh aliases keep Spark from taking two uses of a table for a self-join.
+        matrix, rows = (frame.toDF(*frame.columns) for frame in (self._fixed, rows))
+        return map_cogroups(matrix, rows, ["shard"], task, schema)
+
+    def _in_buckets(self, sent: DataFrame, task: Callable, key: str) -> DataFrame:
+        buckets = sent.repartitionById(self._count, "bucket")
+        return map_groups(buckets, ["bucket"], task, f"{key}, parcel binary")
 
     def _by_shard(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self._count, "shard")
@@ -140,69 +203,124 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _build(documents: pa.Table) -> Columns:
+def _cached(rows: DataFrame) -> DataFrame:
+    """Fill a cache at once: until then Spark does not know how it is dealt, and deals it again."""
+    rows.persist().count()
+    return rows
+
+
+def _build(documents: pa.Table) -> Arrays:
     documents = documents.sort_by("doc_id")
     lists = {name: documents[name].combine_chunks() for name in ("terms", "values")}
     terms, places = np.unique(lists["terms"].flatten().to_numpy().view("u8"), return_inverse=True)
-    others = documents.drop_columns(["shard", *lists])
-    arrays = {
+    others = documents.drop_columns(list(lists))
+    return {
         "rows": lists["terms"].value_parent_indices().to_numpy().astype(np.int32),
         "places": places.astype(np.int32),
         "values": lists["values"].flatten().to_numpy(),
         "terms": terms,
+        "ids": documents["doc_id"].combine_chunks(),
         **{name: others[name].to_numpy() for name in others.column_names},
     }
-    return {"shard": documents["shard"][:1], "arrays": [_packed(arrays)]}
 
 
-def _send(rows: pa.Table, state: pa.Table, spread: Spread, n_buckets: int) -> Columns:
+def _send(
+    rows: pa.Table, state: pa.Table, spread: Spread, rounded: Rounding, n_buckets: int
+) -> Columns:
     shard = _load(rows, state)
     vectors, travels = spread(shard), shard.state.get("travels", slice(None))
     terms = np.insert(shard.terms[travels], 0, _EVERY_DOCUMENT)
     sums = np.insert(shard.per_term(vectors)[travels], 0, vectors.sum(axis=0), axis=0)
-    sent = parcels("bucket", (terms >> 32) * np.uint64(n_buckets) >> 32, terms=terms, sums=sums)
-    return sent | {"shard": np.full(len(sent["bucket"]), rows["shard"][0].as_py())}
-
-
-def _add_up(bucket: pa.Table) -> Columns:
-    terms, sums = _opened(bucket)
-    _, places, n_shards = np.unique(terms.values, return_inverse=True, return_counts=True)
-    totals = np.zeros((len(n_shards), sums.shape[1]))
-    senders = bucket["shard"].to_numpy()
-    for parcel in np.argsort(senders):
-        totals[terms.holding(places)[parcel]] += terms.holding(sums)[parcel]
-    wanted = (n_shards[places] > 1) | (terms.values == _EVERY_DOCUMENT)
-    replies = totals.astype(np.float32)[places[wanted]]
-    return parcels("shard", senders[terms.rows[wanted]], terms=terms.values[wanted], sums=replies)
-
-
-def _receive(rows: pa.Table, received: pa.Table, spread: Spread, update: Update) -> Columns:
-    shard, (terms, sums) = _load(rows, received), _opened(received)
-    is_term = terms.values != _EVERY_DOCUMENT
-    travels = np.searchsorted(shard.terms, terms.values[is_term])
-    totals = shard.per_term(spread(shard))
-    totals[travels] = sums[is_term]
-    state, numbers = update(shard, totals, sums[~is_term][0])
-    kept = {name: array.astype(np.float32) for name, array in state.items()}
-    arrays = _packed({**kept, "travels": np.sort(travels)})
+    buckets, starts = np.unique((terms >> 32) * np.uint64(n_buckets) >> 32, return_index=True)
+    parts = zip(np.split(terms, starts[1:]), np.split(sums, starts[1:]))
+    parcels = [_packed({"terms": some, "sums": rounded(theirs)}) for some, theirs in parts]
+    return _addressed(rows, buckets, parcels)
+
+
+def _add_up(bucket: pa.Table, rounded: Rounding) -> Columns:
+    bucket = bucket.sort_by("shard")
+    parcels = list(map(_unpacked, bucket["parcel"].to_pylist()))
+    terms, n_shards = np.unique(np.concatenate([p["terms"] for p in parcels]), return_counts=True)
+    places = [np.searchsorted(terms, parcel["terms"]) for parcel in parcels]
+    totals = np.zeros((len(terms), parcels[0]["sums"].shape[1]))
+    for parcel, at in zip(parcels, places):
+        totals[at] += parcel.pop("sums")
+    is_wanted = (n_shards > 1) | (terms == _EVERY_DOCUMENT)
+    wanted = (at[is_wanted[at]] for at in places)
+    replies = [_packed({"terms": terms[at], "sums": rounded(totals[at])}) for at in wanted]
+    return {"shard": bucket["shard"], "parcel": replies}
+
+
+def _receive(
+    rows: pa.Table, received: pa.Table, spread: Spread, update: Update, rounded: Rounding
+) -> Columns:
+    shard = _load(rows, received)
+    parcels = list(map(_unpacked, received["parcel"].drop_null().to_pylist()))
+    travels = np.isin(shard.terms, np.concatenate([parcel["terms"] for parcel in parcels]))
+    totals = shard.only(~travels[shard.places]).per_term(spread(shard))
+    for parcel in parcels:
+        is_term, sums = parcel["terms"] != _EVERY_DOCUMENT, parcel.pop("sums")
+        totals[np.searchsorted(shard.terms, parcel["terms"][is_term])] = sums[is_term]
+        if not is_term.all():
+            overall = sums[~is_term][0]
+    state, numbers = update(shard, totals, overall)
+    kept = {name: rounded(array) if array.ndim > 1 else array for name, array in state.items()}
+    arrays = _packed({**kept, "travels": travels})
     return {"shard": rows["shard"][:1], "arrays": [arrays], "sums": [numbers.tolist()]}
 
 
-def _opened(received: pa.Table) -> tuple[Ragged, np.ndarray]:
-    terms = Ragged.from_binary(received["terms"], np.uint64)
-    return terms, Ragged.from_binary(received["sums"], "f4").values.reshape(len(terms.values), -1)
+def _cut(rows: pa.Table, state: pa.Table, numbers_of: Callable, n_buckets: int) -> Columns:
+    pieces = np.array_split(numbers_of(_load(rows, state)), n_buckets)
+    return _addressed(rows, np.arange(n_buckets), [_packed({"sums": piece}) for piece in pieces])
 
 
-def _packed(arrays: Arrays) -> bytes:
-    np.savez(content := io.BytesIO(), **arrays)
-    return content.getvalue()
+def _add_pieces(bucket: pa.Table) -> Columns:
+    parcels = map(_unpacked, bucket.sort_by("shard")["parcel"].to_pylist())
+    total = sum(parcel["sums"].astype(float) for parcel in parcels)
+    return {"bucket": bucket["bucket"][:1], "parcel": [_packed({"sums": total})]}
 
 
-def _load(*tables: pa.Table) -> Shard:
-    def arrays() -> Iterator[tuple[str, np.ndarray]]:
-        for rows in tables:
-            for content in rows["arrays"].drop_null().to_pylist():
-                yield from np.load(io.BytesIO(content)).items()
+def _addressed(sender: pa.Table, buckets: np.ndarray, parcels: list[bytes]) -> Columns:
+    senders = np.full(len(buckets), sender["shard"][0].as_py())
+    return {"bucket": buckets, "parcel": parcels, "shard": senders}
+
+
+@dataclass(frozen=True)
+class _Compressed:
+    """Numbers as all their first bytes, then all their second ones, which compresses far better."""
+
+    content: bytes
+    kind: np.dtype
+    shape: tuple[int, ...]
+
+    @classmethod
+    def of(cls, array: np.ndarray) -> _Compressed:
+        planes = array.ravel().view(np.uint8).reshape(-1, array.itemsize).T.ravel()
+        return cls(pa.compress(planes, "zstd", asbytes=True), array.dtype, array.shape)
+
+    def restored(self) -> np.ndarray:
+        array = np.empty(self.shape, self.kind)
+        planes = np.frombuffer(pa.decompress(self.content, array.nbytes, "zstd", True), np.uint8)
+        for at, plane in enumerate(planes.reshape(array.itemsize, -1)):
+            array.ravel().view(np.uint8)[at :: array.itemsize] = plane
+        return array
 
-    state = dict(arrays())
-    return Shard(*map(state.pop, ("rows", "places", "values", "terms")), state)
+
+def _packed(arrays: Mapping[str, Any]) -> bytes:
+    def is_numeric(array: Any) -> bool:
+        return isinstance(array, np.ndarray) and not array.dtype.hasobject
+
+    return pickle.dumps({n: _Compressed.of(a) if is_numeric(a) else a for n, a in arrays.items()})
+
+
+def _unpacked(content: bytes) -> dict[str, Any]:
+    arrays = pickle.loads(content)
+    return {n: a.restored() if isinstance(a, _Compressed) else a for n, a in arrays.items()}
+
+
+def _load(*tables: pa.Table) -> Shard:
+    state = {}
+    for rows in tables:
+        for content in rows["arrays"].drop_null().to_pylist():
+            state |= _unpacked(content)
+    return Shard(*map(state.pop, ("rows", "places", "values", "terms", "ids")), state)

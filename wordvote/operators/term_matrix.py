@@ -131,20 +131,6 @@ class TermMatrix:
         )
 
 
-def restrict_terms(documents: DataFrame, known: Lookup) -> DataFrame:
-    """Keep the weighted terms that are ``known``, each extended by its columns in that table."""
-    columns = carried_columns(documents)
-
-    def entries(rows: DataFrame) -> DataFrame:
-        return rows.select(*columns, F.inline("terms"))
-
-    kept = known.join(entries(documents), probe=entries(probe_of(documents)))
-    entry = F.struct("term", *(name for name in kept.columns if name not in (*columns, "term")))
-    with_empty = kept.unionByName(documents.select(*columns), allowMissingColumns=True)
-    terms = F.collect_list(F.when(F.isnotnull("term"), entry))
-    return with_empty.groupBy(*columns).agg(terms.alias("terms"))
-
-
 def join_blocks(blocks: DataFrame, keys: Sequence[str], n_slots: int) -> DataFrame:
     """One row per key, with the array columns of its blocks concatenated in slot order."""
     if count_blocks(n_slots) == 1:
