@@ -26,11 +26,6 @@ def plus(left: Column | str, right: Column | str, factor: Column | float = 1.0)
     return F.zip_with(left, right, lambda a, b: a + factor * b)
 
 
-def times(values: Column | str, factor: Column | float) -> Column:
-    """Every element multiplied by ``factor``."""
-    return bind(F.lit(factor), lambda by: F.transform(values, lambda value: value * by))
-
-
 def constant_vector(values: Iterable[float]) -> Column:
     """A literal array of doubles, passed to the JVM in one call and without loss."""
     items = ", ".join(f"'{float(value)!r}'" for value in values)

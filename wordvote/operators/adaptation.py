@@ -11,13 +11,20 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordvote.functions.arrays import constant_vector, times
-from wordvote.functions.scores import posteriors
+from wordvote.functions.arrays import constant_vector
 from wordvote.operators.checkpoints import materialize, materialize_all, measure
 from wordvote.operators.classification import NEGLIGIBLE_PROBABILITY, classify, naive_bayes
-from wordvote.operators.corpus import whitespace_tokens, with_terms
-from wordvote.operators.dense import sum_over_rows
-from wordvote.operators.lookup import Lookup, rows_with_keys
+from wordvote.operators.corpus import with_terms
+from wordvote.operators.counted import CountedShards, counts_in, lengths_in, log_likelihoods
+from wordvote.operators.decisions import (
+    as_predictions,
+    decide,
+    decisions_schema,
+    no_predictions,
+    one_copy_of_each,
+)
+from wordvote.operators.dense import sum_by_place, sum_over_rows
+from wordvote.operators.lookup import Lookup
 from wordvote.operators.model import (
     Model,
     add_class_totals,
@@ -28,8 +35,13 @@ from wordvote.operators.model import (
     counts_needed_by,
     vocabulary,
 )
-from wordvote.operators.scorer import Scorer, assign_slots
-from wordvote.operators.term_matrix import TermMatrix
+from wordvote.operators.scorer import assign_slots
+from wordvote.operators.shards import Arrays, Shard, Shards, softmax
+from wordvote.tasks import Columns
+
+# Expected counts are multiples of this. Since 1 is added to each, finer digits would be lost in the
+# rounding of a score anyway, and without them the many tiny posteriors take next to no room.
+_COUNT_STEP = 2.0**-44
 
 
 def em_with_unlabelled(model: Model, unlabelled: DataFrame, iterations: int = 5) -> DataFrame:
@@ -38,46 +50,52 @@ def em_with_unlabelled(model: Model, unlabelled: DataFrame, iterations: int = 5)
     Each iteration adds every document to every class in proportion to its posterior, on top of the
     labelled counts. V covers the terms of both kinds of documents from the start.
     """
-    unlabelled = materialize(unlabelled.select("doc_id", "text"))
-    documents = with_terms(unlabelled, "doc_id")
-    terms = materialize(vocabulary(whitespace_tokens(unlabelled)))
-    all_terms = vocabulary(terms.unionByName(model.vocabulary))
-    widened = Model(
-        rows_with_keys(model.term_counts, terms), materialize(model.class_totals), all_terms
-    )
-    scorer = naive_bayes(widened)
-
-    # Each term's labelled counts enter every iteration as one more document, of just that term.
-    log_counts = scorer.matrix.product(
-        terms.select(F.col("term").alias("word"), F.array("term").alias("terms"))
-    )
-    counts = F.transform("sums", F.expm1)
-    labelled = materialize(
-        log_counts.select(F.array("word").alias("terms"), counts.alias("vector"))
-    )
-
-    for _ in range(iterations):
-        evidence = scorer.evidence(documents).withColumn("vector", posteriors("scores"))
-        beliefs = evidence.select(
-            "doc_id", "length", F.col("classes.label").alias("labels"), "vector"
-        )
-        beliefs = Lookup.of(beliefs, "doc_id")
-        weighted = beliefs.join_unskewed(documents).select("terms", "vector").unionByName(labelled)
-        matrix = TermMatrix.from_documents(weighted, scorer.matrix.n_slots, log1p=True)
-        scorer = Scorer.from_matrix(_expected_classes(widened, beliefs.frame), matrix)
-    return scorer.predict(documents)
-
-
-def _expected_classes(model: Model, beliefs: DataFrame) -> DataFrame:
-    tokens = F.arrays_zip("labels", times("vector", F.col("length")))
-    added = beliefs.select(F.inline(tokens).alias("label", "n_tokens"))
-    totals = add_class_totals(model.class_totals, added)
-    totals, size = measure(totals, as_table=True, total_tokens=F.sum("n_tokens"))
-    return totals.select(
-        "label",
-        F.log(F.col("n_tokens") / size["total_tokens"]).alias("bias"),
-        (-F.log(F.col("n_tokens") + model.stats["vocab_size"])).alias("slope"),
-    )
+    unlabelled = one_copy_of_each(materialize(unlabelled.select("doc_id", "text")), "doc_id")
+    slots = assign_slots(model.class_totals)
+    if not slots.n_rows or unlabelled.isEmpty():
+        return no_predictions(unlabelled, slots)
+    cells = slots.join(model.term_counts).select("term", F.col("slot").cast("int"), "n")
+    tokens = slots.frame.select("slot", "n_tokens").toDF("place", "value")
+
+    with CountedShards(unlabelled, cells, model.vocabulary, slots.n_rows) as shards:
+        adapted = _Adapted(sum_by_place(tokens, slots.n_rows), shards.n_terms)
+        # The first step has no beliefs to add yet, and scores with the labelled counts alone.
+        for _ in range(iterations + 1):
+            adapted.step(shards)
+        decisions = materialize(shards.read(adapted.result, decisions_schema(unlabelled)))
+    return as_predictions(decisions, slots)
+
+
+class _Adapted:
+    """The classes' sizes, which tasks are sent; each document's ``beliefs`` lie in its shard."""
+
+    def __init__(self, labelled_tokens: np.ndarray, vocab_size: int):
+        self.labelled_tokens, self.vocab_size = labelled_tokens, vocab_size
+        self.class_tokens = labelled_tokens
+
+    def step(self, shards: Shards) -> None:
+        """Add the beliefs to the labelled counts, and replace them by that model's posteriors."""
+        added = shards.step(self._beliefs, self._update, len(self.class_tokens), _in_steps)
+        self.class_tokens = self.labelled_tokens + added
+
+    def result(self, shard: Shard) -> Columns:
+        """The decisions of the last step."""
+        names = "slot", "score", "margin", "confidence"
+        return {"doc_id": shard.ids, **{name: shard.state[name] for name in names}}
+
+    def _beliefs(self, shard: Shard) -> np.ndarray:
+        return shard.state.get("beliefs", np.zeros((len(shard), len(self.class_tokens))))
+
+    def _update(self, shard: Shard, counts: np.ndarray, _: np.ndarray) -> tuple[Arrays, np.ndarray]:
+        counts += counts_in(shard, len(self.class_tokens))
+        scores = log_likelihoods(shard, counts, self.class_tokens, self.vocab_size)
+        scores += np.log(self.class_tokens / self.class_tokens.sum())
+        beliefs = softmax(scores)
+        return {"beliefs": beliefs, **decide(scores)}, (beliefs * lengths_in(shard)[:, None]).sum(0)
+
+
+def _in_steps(counts: np.ndarray) -> np.ndarray:
+    return np.rint(counts / _COUNT_STEP) * _COUNT_STEP
 
 
 def self_training(

@@ -13,7 +13,7 @@ lost gets its shards back from the checkpoint. A step's shuffle files go as soon
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any, Self
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wordvote.operators.checkpoints import materialize, measure, releasing_shuffles
 from wordvote.ragged import first_of_runs
-from wordvote.tasks import Columns, map_cogroups, map_groups, n_parts
+from wordvote.tasks import Batches, Columns, map_cogroups, map_groups, map_partitions, n_parts
 
 # For vectors of `_USUAL_WIDTH`. Wider ones get smaller shards, narrower ones up to four times this.
 ENTRIES_PER_SHARD = 2**20
@@ -173,6 +173,10 @@ class Shards:
     def _key(self, term: Column) -> Column:
         return F.xxhash64(term)
 
+    def _terms(self) -> DataFrame:
+        """One row for each ``shard`` and the hash of each ``term`` that it has."""
+        return map_partitions(self._built, _list_terms, "shard int, term long")
+
     def _stored(self, rows: DataFrame, arrays_of: Callable[[pa.Table], Arrays]) -> DataFrame:
         """One materialized row per shard, with the arrays that a function makes of its rows."""
 
@@ -224,6 +228,13 @@ def _build(documents: pa.Table) -> Arrays:
     }
 
 
+def _list_terms(batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            terms = _unpacked(row["arrays"])["terms"]
+            yield {"shard": np.full(len(terms), row["shard"]), "term": terms.view("i8")}
+
+
 def _send(
     rows: pa.Table, state: pa.Table, spread: Spread, rounded: Rounding, n_buckets: int
 ) -> Columns:

@@ -56,19 +56,6 @@ class TermMatrix:
         rows = packed.where(F.col("cell") == 1).drop("cell")
         return cls(Lookup.of(rows, *keys), n_slots)
 
-    @classmethod
-    def from_documents(cls, documents: DataFrame, n_slots: int, log1p: bool = False) -> TermMatrix:
-        """The transposed product: a term's weights are the sum of its values times ``vector``.
-
-        ``vector`` is a column of the documents with one number per slot. With ``log1p``, the
-        weights are ln(1 + that sum).
-        """
-        sums = (f"sum(value * get(vector, block * {BLOCK_SIZE} + {at}))" for at in _places(n_slots))
-        weights = _array_of(f"log1p({each})" if log1p else each for each in sums)
-        entries = _entries(documents.select("vector", "terms"), n_slots).where(F.isnotnull("term"))
-        rows = entries.groupBy("term", "block").agg(_full_mask(), weights.alias("weights"))
-        return cls(Lookup.of(rows, "term", "block"), n_slots)
-
     def narrowed_to(self, documents: DataFrame) -> TermMatrix:
         """The part of the matrix that a small batch of documents needs."""
         return replace(self, rows=self.rows.narrowed_to(_entries(documents, self.n_slots)))
