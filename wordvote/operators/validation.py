@@ -7,9 +7,9 @@ scores with all of them in one plan.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,8 @@ from wordvote.functions.text import TOKENIZERS, term_frequencies
 from wordvote.operators.checkpoints import materialize
 from wordvote.operators.classification import UNSEEN_RULES, naive_bayes
 from wordvote.operators.corpus import labelled, whitespace_tokens, with_terms
+from wordvote.operators.counted import CountedShards, counts_in, log_likelihoods
+from wordvote.operators.decisions import best_slots, one_copy_of_each
 from wordvote.operators.evaluation import accuracy_by, is_right
 from wordvote.operators.lookup import Lookup, probe_of
 from wordvote.operators.model import (
@@ -29,10 +31,16 @@ from wordvote.operators.model import (
     fit,
     over_classes,
 )
-from wordvote.operators.scorer import Scorer
+from wordvote.operators.scorer import Scorer, assign_slots
+from wordvote.operators.shards import Shard
+from wordvote.tasks import Columns
 
 PRIOR_KINDS = ("tokens", "documents")
 
+_SLOTS = "label long, predicted long"
+# The slots of a label that no model knows, and of what a model without classes predicts.
+_NO_CLASS, _NO_PREDICTION = -1, -2
+
 
 def cross_validate(corpus: DataFrame, n_folds: int = 5) -> DataFrame:
     """Per ``fold`` of ids: accuracy under a model of the other folds, and that model's V."""
@@ -51,9 +59,7 @@ def learning_curve(
     training = labelled(training)
     subsets = {percent: F.pmod("doc_id", F.lit(100)) < percent for percent in percents}
     models = _fit_subsets(training, "train_percent", subsets)
-    models = replace(models, term_counts=counts_needed_by(held_out, models.term_counts))
-    documents = _for_each(with_terms(labelled(held_out), "doc_id", "label"), train_percent=percents)
-    predictions = naive_bayes(models).predict(documents, keep_unscored=True)
+    predictions = _predict_with_each(held_out, models, list(subsets))
     accuracy = accuracy_by(_with_settings(predictions, train_percent=percents), "train_percent")
     sizes = _count_subsets(training, [], subsets).select(
         _one_row_each({key: F.col(str(key)) for key in subsets}).alias("train_percent", "n_train")
@@ -202,6 +208,46 @@ def _fit_subsets(
     )
 
 
+def _predict_with_each(held_out: DataFrame, models: Model, keys: Sequence[int]) -> DataFrame:
+    """Per model of a family and labelled document, the slots of its ``label`` and ``predicted``."""
+    (name,) = models.by
+    classes = materialize(class_statistics(models))
+    slots = assign_slots(classes.select("label").distinct())
+    tokens, vocab_sizes = {key: np.zeros(slots.n_rows) for key in keys}, {}
+    for row in slots.join(classes).collect():
+        tokens[row[name]][row.slot], vocab_sizes[row[name]] = row.n_tokens, row.vocab_size
+
+    def predict(shard: Shard, key: int) -> np.ndarray:
+        if key not in vocab_sizes:
+            return np.full(len(shard), _NO_PREDICTION)
+        counts = counts_in(shard, len(tokens[key]), **{name: key})
+        with np.errstate(divide="ignore"):
+            priors = np.log(tokens[key] / tokens[key].sum())
+        return best_slots(priors + log_likelihoods(shard, counts, tokens[key], vocab_sizes[key]))
+
+    def predictions(shard: Shard) -> Columns:
+        return _one_after_another(shard, [name], {(key,): predict(shard, key) for key in keys})
+
+    return _beside_counts(held_out, models, slots).read(predictions, f"{name} int, {_SLOTS}")
+
+
+def _beside_counts(held_out: DataFrame, model: Model, slots: Lookup) -> CountedShards:
+    """The labelled documents in shards, each with the slot of its ``label``."""
+    documents = slots.join(one_copy_of_each(labelled(held_out), "doc_id", "label"), "left")
+    label = F.coalesce("slot", F.lit(_NO_CLASS)).alias("label")
+    cells = slots.join(model.term_counts).select(*model.by, "term", F.col("slot").cast("int"), "n")
+    return CountedShards(documents.select("doc_id", label, "text"), cells, cells, slots.n_rows)
+
+
+def _one_after_another(
+    shard: Shard, names: Sequence[str], predicted: Mapping[tuple, np.ndarray]
+) -> Columns:
+    """A shard's predictions under each setting as one table, with the settings' values in front."""
+    settings = {name: np.repeat(values, len(shard)) for name, values in zip(names, zip(*predicted))}
+    labels = np.tile(shard.state["label"], len(predicted))
+    return {**settings, "label": labels, "predicted": np.concatenate(list(predicted.values()))}
+
+
 def _count_subsets(rows: DataFrame, group: list[str], subsets: Mapping[int, Column]) -> DataFrame:
     """Per group: all rows ``n``, and those of each subset in a column named for its key."""
     counts = (F.count_if(condition).alias(str(key)) for key, condition in subsets.items())
