@@ -21,11 +21,6 @@ def array_sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def plus(left: Column | str, right: Column | str, factor: Column | float = 1.0) -> Column:
-    """``left + factor * right``, element by element."""
-    return F.zip_with(left, right, lambda a, b: a + factor * b)
-
-
 def constant_vector(values: Iterable[float]) -> Column:
     """A literal array of doubles, passed to the JVM in one call and without loss."""
     items = ", ".join(f"'{float(value)!r}'" for value in values)

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordvote.functions.arrays import plus
 from wordvote.functions.scores import best_label
 from wordvote.functions.text import TOKENIZERS, term_frequencies
 from wordvote.operators.checkpoints import materialize
@@ -23,14 +23,7 @@ from wordvote.operators.counted import CountedShards, counts_in, log_likelihoods
 from wordvote.operators.decisions import best_slots, one_copy_of_each
 from wordvote.operators.evaluation import accuracy_by, is_right
 from wordvote.operators.lookup import Lookup, probe_of
-from wordvote.operators.model import (
-    Model,
-    class_sizes,
-    class_statistics,
-    counts_needed_by,
-    fit,
-    over_classes,
-)
+from wordvote.operators.model import Model, class_sizes, class_statistics, fit, over_classes
 from wordvote.operators.scorer import Scorer, assign_slots
 from wordvote.operators.shards import Shard
 from wordvote.tasks import Columns
@@ -78,24 +71,22 @@ def smoothing_sweep(
     alphas = [float(alpha) for alpha in alphas]
     model = fit(training)
     sizes, n_docs = class_sizes(training)
-    alpha = F.col("alpha")
-    classes = _for_each(sizes.join_unskewed(class_statistics(model)), alpha=alphas).select(
-        "alpha",
-        "label",
-        F.log("prior").alias("bias"),
-        F.log(alpha / (F.col("n_tokens") + alpha * F.col("vocab_size"))).alias("slope"),
-        (F.log(F.col("class_docs") / n_docs) - F.log("prior")).alias("to_document_prior"),
-    )
-    needed = counts_needed_by(held_out, model.term_counts)
-    weights = _for_each(needed, alpha=alphas).withColumn("weight", F.log1p(F.col("n") / alpha))
-    documents = _for_each(with_terms(labelled(held_out), "doc_id", "label"), alpha=alphas)
-    evidence = Scorer.build(classes, weights, by=["alpha"]).evidence(documents)
-
-    scores = {"tokens": F.col("scores"), "documents": plus("scores", "classes.to_document_prior")}
-    winners = {kind: best_label("classes.label", scores[kind]) for kind in PRIOR_KINDS}
-    predictions = evidence.select(
-        "alpha", "label", _one_row_each(winners).alias("prior_kind", "predicted")
-    )
+    slots = assign_slots(sizes.join_unskewed(model.class_totals))
+    classes = slots.frame.toArrow().sort_by("slot")
+    tokens, vocab_size = classes["n_tokens"].to_numpy(), model.stats["vocab_size"]
+    shares = tokens / tokens.sum(), classes["class_docs"].to_numpy() / n_docs
+    priors = dict(zip(PRIOR_KINDS, np.log(shares)))
+
+    def predict(shard: Shard) -> Columns:
+        counts = counts_in(shard, len(tokens))
+        predicted = dict.fromkeys(product(alphas, priors), np.full(len(shard), _NO_PREDICTION))
+        for alpha in alphas if len(tokens) else ():
+            scores = log_likelihoods(shard, counts, tokens, vocab_size, alpha)
+            predicted |= {(alpha, kind): best_slots(priors[kind] + scores) for kind in priors}
+        return _one_after_another(shard, ["alpha", "prior_kind"], predicted)
+
+    shards = _beside_counts(held_out, model, slots)
+    predictions = shards.read(predict, f"alpha double, prior_kind string, {_SLOTS}")
     settings = _with_settings(predictions, alpha=alphas, prior_kind=PRIOR_KINDS)
     return accuracy_by(settings, "alpha", "prior_kind")
 
