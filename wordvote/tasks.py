@@ -30,6 +30,10 @@ Batches = Iterator[pa.RecordBatch]
 
 # Working arrays take some tens of bytes per byte of text, and at this size stay in the CPU's cache.
 PORTION_BYTES = 2**20
+# A batch on its way to Python is held several times outside the heap, and some of those buffers
+# outlive their task until a garbage collection. At Spark's 64 MB they add up to hundreds of MB.
+BATCH_BYTES = 4 * PORTION_BYTES
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _ARCHIVE = "wordvote-tasks.zip"
 _SHIPPING = threading.Lock()
@@ -142,8 +146,15 @@ def ship_package(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(location)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Have tasks get at most `BATCH_BYTES` at a time, unless the session has chosen a size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _table_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.Table]:
     """Turns a task's columns into a table of the schema; no columns at all mean no rows."""
     ship_package(spark)
+    _bound_batches(spark)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return lambda columns: pa.table(dict(columns), fields) if columns else fields.empty_table()
