@@ -37,13 +37,22 @@ from wordvote.operators.model import (
     over_classes,
     vocabulary,
 )
+from wordvote.operators.partitions import deal_by_class, deal_by_id, shuffling_into
 from wordvote.operators.scorer import Scorer
 
 
 def classify_with_bigrams(training: DataFrame, documents: DataFrame) -> DataFrame:
-    """Count each pair of neighbouring words as one more token, so that phrases matter."""
-    scorer = naive_bayes(fit(training, words_and_pairs))
-    return scorer.predict(with_terms(documents, "doc_id", tokenizer=words_and_pairs))
+    """Count each pair of neighbouring words as one more token, so that phrases matter.
+
+    Most pairs are rare, so their counts and weights are many times the size of the text. Tasks
+    are therefore sized by the amount of text, not by file splits or a fixed number of partitions.
+    """
+    training, training_parts = deal_by_class(training)
+    documents, document_parts = deal_by_id(documents)
+    with shuffling_into(training.sparkSession, at_least=training_parts + document_parts):
+        scorer = naive_bayes(fit(training, words_and_pairs))
+        tokenized = with_terms(documents, "doc_id", tokenizer=words_and_pairs)
+        return materialize(scorer.predict(tokenized))
 
 
 def classify_hashed_terms(
