@@ -44,6 +44,29 @@ def test_no_task_counts_much_more_than_its_part(spark, table, monkeypatch):
     assert spark.conf.get(partitions.PARTITIONS_SETTING) == before
 
 
+def test_small_partitions_are_not_merged_into_large_tasks(spark, table, monkeypatch):
+    models = []
+
+    def watched_fit(corpus, tokenizer):
+        models.append(fit(corpus, tokenizer))
+        return models[0]
+
+    monkeypatch.setattr(variants, "fit", watched_fit)
+    training = table(long_tailed_corpus(5, 2000, length=10))
+    before = spark.conf.get(partitions.MERGED_SIZE_SETTING)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    try:
+        classify_with_bigrams(training, training.limit(1)).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.parallelismFirst")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    tasks = models[0].term_counts.groupBy(F.spark_partition_id()).count().collect()
+    sizes = [task["count"] for task in tasks]
+    assert max(sizes) < sum(sizes) / 8
+    assert spark.conf.get(partitions.MERGED_SIZE_SETTING) == before
+
+
 @pytest.mark.parametrize("budget", [4_000, 10**8])
 def test_odd_rows_in_several_parts(table, broadcast_budget, budget):
     broadcast_budget(budget)

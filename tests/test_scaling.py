@@ -116,6 +116,19 @@ def test_a_large_model_is_joined_and_never_broadcast_whole(table, broadcast_budg
     assert_rows(narrowed, scorer.predict(few).collect())
 
 
+def test_rare_terms_are_sorted_once_and_never_held_in_a_hash_table(table, broadcast_budget):
+    corpus = [(1, "a", "x x y"), (2, "b", "y z z z"), (None, "b", "x new x"), (3, None, None)]
+    scorer = naive_bayes(fit(table(corpus)))
+    broadcast_budget(0)
+    predictions = scorer.predict(with_terms(table(corpus + corpus[:1]), "doc_id"))
+    plan = final_plan(predictions)
+    assert not re.search(r"HashAggregate\(keys=\[[^]]*term#", plan)
+    assert len(re.findall(r"Sort \[term#", plan)) == 2
+    model = brute_force.train(corpus)
+    expected = [(i, *brute_force.predict(model, text)) for i, _, text in corpus]
+    assert_rows(predictions.select("doc_id", "predicted", "score"), expected)
+
+
 @pytest.mark.parametrize("budget", [0, 10**8])
 def test_terms_that_are_not_valid_text_are_looked_up_like_any(table, broadcast_budget, budget):
     def corpus(rows):

classify_with_bigrams: hold less in each task

Symptom: tasks that count and look up word pairs outgrow their memory on a large corpus and spill to disk.
Evidence: the join of rare terms held 109 MB a task on 260,000 documents, in two hash tables and two sorts, and Spark was free to merge the text-sized partitions into ones of 64 MB.
Fix: repeats of a rare term are added up in the sort that the join needs anyway, and partitions are merged only up to the size of one part of the text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2112 -> 2004 s, shuffle 8.17 -> 8.31 GB, spill 0.50 -> 0.00 GB, read 0.46 -> 0.92 GB, longest task 81 -> 6 s, peak JVM execution memory of a task 940 -> 185 MB; at 6 GB of input CPU 8812 -> 7555 s, shuffle 40.34 -> 52.45 GB, spill 7.94 -> 0.00 GB, read 2.76 -> 5.54 GB, longest task 166 -> 6 s, peak JVM execution memory of a task 1778 -> 243 MB; with hot keys, at 1 GB of input CPU 1816 -> 1666 s, shuffle 8.17 -> 8.34 GB, spill 0.50 -> 0.00 GB, read 0.46 -> 0.92 GB, longest task 66 -> 5 s, peak JVM execution memory of a task 940 -> 185 MB.

@@ -12,12 +12,14 @@ from wordvote.operators.checkpoints import measure
 from wordvote.operators.corpus import labelled
 from wordvote.operators.lookup import Lookup
 from wordvote.operators.ranking import running_totals
+from wordvote.session import jvm_class
 from wordvote.tasks import n_parts
 
 # Counting words and pairs takes some tens of bytes of a task's memory per byte of text.
 TEXT_BYTES_PER_PART = 4 * 2**20
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+MERGED_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def deal_by_id(corpus: DataFrame) -> tuple[DataFrame, int]:
@@ -49,16 +51,21 @@ def deal_by_class(corpus: DataFrame) -> tuple[DataFrame, int]:
 
 @contextmanager
 def shuffling_into(spark: SparkSession, at_least: int) -> Iterator[None]:
-    """Give the shuffles that run in the block so many partitions, unless the session has more."""
-    before = spark.conf.get(PARTITIONS_SETTING)
-    if int(before) >= at_least:
-        yield
-        return
-    spark.conf.set(PARTITIONS_SETTING, at_least)
+    """Give the shuffles that run in the block so many partitions, unless the session has more.
+
+    Spark may merge them only up to the size of a part. Its default of 64 MB would put the work of
+    many parts back into one task.
+    """
+    before = {name: spark.conf.get(name) for name in (PARTITIONS_SETTING, MERGED_SIZE_SETTING)}
+    units = jvm_class(spark, "org.apache.spark.network.util.JavaUtils")
+    merged_size = units.byteStringAsBytes(before[MERGED_SIZE_SETTING])
+    spark.conf.set(PARTITIONS_SETTING, max(int(before[PARTITIONS_SETTING]), at_least))
+    spark.conf.set(MERGED_SIZE_SETTING, min(merged_size, TEXT_BYTES_PER_PART))
     try:
         yield
     finally:
-        spark.conf.set(PARTITIONS_SETTING, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _text_bytes() -> Column:

@@ -93,17 +93,28 @@ class TermMatrix:
         common = common.withColumnRenamed("sums", "weights").select(
             "*", F.lit(1.0).alias("value"), _full_mask()
         )
-        counted = (
-            split.cold_facts(entries)
-            .repartition(*self.rows.keys)
-            .groupBy(*keys, "term")
-            .agg(F.sum("value").alias("value"))
-        )
+        counted = self._once_per_document(split.cold_facts(entries), keys)
         rare = self.rows.join_unskewed(counted).drop("term")
         # A task sees a small document once or twice, and its partial sums would be wider rows.
         rare = rare if in_parts else rare.repartition(*keys)
         return self._add_up(common.unionByName(rare, allowMissingColumns=True), keys)
 
+    def _once_per_document(self, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add up the values of each document's term, in the order that joining the rows takes.
+
+        A window shares the join's sort, where grouping would hold the entries twice more.
+        """
+        documents = (name for name in keys if name not in self.rows.keys)
+        in_order = Window.partitionBy(*self.rows.keys, *documents).orderBy("value")
+        all_repeats = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        summed = entries.repartition(*self.rows.keys).select(
+            *keys,
+            "term",
+            F.sum("value").over(all_repeats).alias("value"),
+            F.row_number().over(in_order).alias("_repeat"),
+        )
+        return summed.where(F.col("_repeat") == 1).drop("_repeat")
+
     def _add_up(self, matched: DataFrame, keys: Sequence[str]) -> DataFrame:
         sums = _array_of(
             f"sum(value * {_weight(place)}) FILTER (WHERE {_has_weight(place)})"
