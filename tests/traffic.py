@@ -24,6 +24,15 @@ def bytes_moved(spark: SparkSession, work: Callable[[], DataFrame]) -> int:
     return so_far() - before
 
 
+def bytes_shuffled(spark: SparkSession, work: Callable[[], DataFrame]) -> int:
+    """The bytes of the shuffle files written to get a frame's rows."""
+    executor = jvm_class(spark, "org.apache.spark.executor.Executor")
+    written = executor.executorSourceLocalModeOnly().METRIC_SHUFFLE_BYTES_WRITTEN()
+    before = written.getCount()
+    work().collect()
+    return written.getCount() - before
+
+
 def long_tailed_corpus(n_classes: int, n_docs: int, seed: int = 0, length: int = 40) -> list[tuple]:
     """Rows of (doc_id, label, text) with a few common words and many rare ones, half by class."""
     rng = random.Random(seed)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordvote.functions.scores import TIE_TOLERANCE, best_label, best_positions, posteriors
@@ -14,6 +14,7 @@ from wordvote.operators.corpus import with_terms
 from wordvote.operators.lookup import Lookup
 from wordvote.operators.model import Model, class_statistics
 from wordvote.operators.scorer import Scorer
+from wordvote.operators.term_matrix import carried_columns, match_tallies
 
 UNSEEN_RULES = ("laplace", "inverted")
 # Probabilities below this are reported as 0.
@@ -49,6 +50,37 @@ def naive_bayes(model: Model, unseen: str = "laplace") -> Scorer:
     )
 
 
+class EveryRuleScorer(Scorer):
+    """Scores and predicts by every rule of `naive_bayes` at once, in one row per ``unseen`` rule.
+
+    The rules differ only in the sign of what a token adds to a class that never saw it. So one
+    lookup serves both if it also counts the tokens that each class has seen.
+    """
+
+    @classmethod
+    def of(cls, model: Model) -> Scorer:
+        """The scorer of a model."""
+        laplace = naive_bayes(model, "laplace")
+        tallies = match_tallies(laplace.matrix.n_slots)
+        return cls(laplace.class_blocks, laplace.matrix).tallying(**tallies)
+
+    def score(self, documents: DataFrame, in_parts: bool = False) -> DataFrame:
+        """Per document and ``unseen`` rule, the class ``labels`` and their ``scores``."""
+
+        def from_unseen(each: Column, matches: Column) -> Column:
+            copies = 1 if in_parts else F.col("copies")[0]
+            return each["slope"] * (F.col("length") - matches / copies)
+
+        unseen = F.zip_with("classes", F.slice("matches", 1, F.size("classes")), from_unseen)
+        inverted = F.zip_with("scores", unseen, lambda score, part: score - 2 * part)
+        by_rule = F.create_map(F.lit("laplace"), "scores", F.lit("inverted"), inverted)
+        return self.evidence(documents, in_parts).select(
+            *carried_columns(documents),
+            F.col("classes.label").alias("labels"),
+            F.explode(by_rule).alias("unseen", "scores"),
+        )
+
+
 def named_tokenizer(name: str) -> Tokenizer:
     """The tokenizer for scoring: ``whitespace``, as in training, or the legacy ``space``."""
     check_scoring_mode(tokenizer=name)

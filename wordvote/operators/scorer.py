@@ -40,6 +40,7 @@ class Scorer:
         weights: DataFrame,
         by: Sequence[str] = (),
         per_term: DataFrame | None = None,
+        term_columns: Sequence[str] = (),
     ) -> Scorer:
         """Build from ``classes`` (label, bias, slope) and ``weights`` (term, label, weight).
 
@@ -49,6 +50,8 @@ class Scorer:
         ``per_term`` (term, and one or both of mass and shared) gives what holds for a term in all
         classes. With ``mass``, a document's length counts each term that many times, and unlisted
         terms not at all. ``shared`` is a weight that the term adds to every class.
+
+        ``term_columns`` are columns of ``weights`` with one value per term, kept for `tallying`.
         """
         slots = assign_slots(classes, by)
         n_slots = slots.n_rows
@@ -56,11 +59,12 @@ class Scorer:
             n_slots = slots.frame.agg(F.max("slot")).first()[0] + 1
 
         columns = [*by, "term", "slot", "weight"]
-        cells = slots.join(weights.select(*by, "term", "label", "weight")).select(*columns)
+        cells = slots.join(weights.select(*by, "term", "label", "weight", *term_columns))
+        cells = cells.select(*columns, *term_columns)
         extras = tuple(n for n in ("mass", "shared") if per_term and n in per_term.columns)
         for slot, name in enumerate(extras, start=n_slots):
             extra = per_term.withColumns({"slot": F.lit(slot), "weight": F.col(name)})
-            cells = cells.unionByName(extra.select(*columns))
+            cells = cells.unionByName(extra.select(*columns, *term_columns))
         matrix = TermMatrix.from_cells(cells, n_slots + len(extras), by)
         return cls(_class_blocks(slots, by), matrix, extras)
 
@@ -73,6 +77,10 @@ class Scorer:
         """A scorer for a small batch only, which scans a large model instead of shuffling it."""
         return replace(self, matrix=self.matrix.narrowed_to(documents))
 
+    def tallying(self, **tallies: Sequence[str]) -> Scorer:
+        """A scorer whose `evidence` also holds the given tallies; see `TermMatrix`."""
+        return replace(self, matrix=replace(self.matrix, tallies=tallies))
+
     def evidence(self, documents: DataFrame, in_parts: bool = False) -> DataFrame:
         """Per document, its ``scores`` and their parts: ``classes``, ``sums`` and ``length``.
 
@@ -93,6 +101,7 @@ class Scorer:
             F.slice("sums", 1, F.size(classes)).alias("sums"),
             extras.get("mass", F.col("length")).alias("length"),
             extras.get("shared", F.lit(0.0)).alias("shared"),
+            *self.matrix.tallies,
         )
 
         def score(each: Column, weights: Column) -> Column:
@@ -115,7 +124,7 @@ class Scorer:
         if not keep_unscored:
             scored = scored.where(F.size("labels") > 0)
         return scored.select(
-            *carried_columns(documents),
+            *(name for name in scored.columns if name not in ("labels", "scores")),
             best_label("labels", "scores").alias("predicted"),
             F.array_max("scores").alias("score"),
             margin("scores").alias("margin"),

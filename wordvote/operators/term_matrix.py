@@ -13,8 +13,8 @@ is repeated counts once, and rows that differ only in their terms are an error.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,15 +32,24 @@ class TermMatrix:
 
     A row holds ``term``, ``block``, a bit ``mask`` of the block's slots that have a weight, and
     only those ``weights``. Most terms occur in one class, so most rows hold one number.
+
+    ``tallies`` are further sums over a document's terms, taken in the same lookup. Each names an
+    array with one sum per block and SQL expression. An expression may use the document's columns,
+    the term's ``value`` and its row; nulls add nothing. Every copy of a repeated row adds to them.
     """
 
     rows: Lookup
     n_slots: int
+    tallies: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @classmethod
     def from_cells(cls, cells: DataFrame, n_slots: int, by: Sequence[str] = ()) -> TermMatrix:
-        """Pack rows of ``term``, ``slot`` and ``weight``; one matrix per value of ``by``."""
+        """Pack rows of ``term``, ``slot`` and ``weight``; one matrix per value of ``by``.
+
+        Any other column must have one value per term, and stays in the term's rows.
+        """
         keys = [*by, "term", "block"]
+        others = [name for name in cells.columns if name not in (*keys, "slot", "weight")]
         # A window sorts once; grouping with `collect_list` would sort twice and then every list.
         in_order = Window.partitionBy(*keys).orderBy("slot")
         whole_row = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -49,6 +58,7 @@ class TermMatrix:
         weight = F.coalesce("weight", F.raise_error("a weight is null; is a count negative?"))
         packed = cells.withColumn("block", block_of("slot")).select(
             *keys,
+            *others,
             mask.over(whole_row).alias("mask"),
             F.collect_list(weight).over(whole_row).alias("weights"),
             F.row_number().over(in_order).alias("cell"),
@@ -73,7 +83,8 @@ class TermMatrix:
             # That plan goes over the terms twice, and texts should be tokenized only once.
             tokenized = documents if in_parts else materialize(documents)
             sums = self._multiply_large(tokenized, keys, in_parts)
-        return (sums if in_parts else _one_copy(sums, keys)).select(*keys, "sums", "length")
+        sums = sums if in_parts else _one_copy(sums, keys)
+        return sums.select(*keys, "sums", "length", *self.tallies)
 
     def product(self, documents: DataFrame) -> DataFrame:
         """Like `multiply`, with one row per document and exactly one of the ``sums`` per slot."""
@@ -93,7 +104,9 @@ class TermMatrix:
         common = common.withColumnRenamed("sums", "weights").select(
             "*", F.lit(1.0).alias("value"), _full_mask()
         )
-        counted = self._once_per_document(split.cold_facts(entries), keys)
+        counted = split.cold_facts(entries).select(*keys, "term", "value")
+        if not _is_weighted(documents):
+            counted = self._once_per_document(counted, keys)
         rare = self.rows.join_unskewed(counted).drop("term")
         # A task sees a small document once or twice, and its partial sums would be wider rows.
         rare = rare if in_parts else rare.repartition(*keys)
@@ -120,8 +133,17 @@ class TermMatrix:
             f"sum(value * {_weight(place)}) FILTER (WHERE {_has_weight(place)})"
             for place in _places(self.n_slots)
         )
+
+        def tally(name: str) -> Column:
+            amounts = self.tallies[name]
+            if name in matched.columns:
+                # Some of the rows are sums already.
+                amounts = [f"coalesce({name}[{at}], {each})" for at, each in enumerate(amounts)]
+            return _array_of(f"sum({each})" for each in amounts).alias(name)
+
         return matched.groupBy(*keys).agg(
             sums.alias("sums"),
+            *map(tally, self.tallies),
             F.zeroifnull(F.sum("length")).alias("length"),
             F.sum("_copies").alias("_copies"),
             F.min("_lowest_hash").alias("_lowest_hash"),
@@ -133,13 +155,13 @@ def join_blocks(blocks: DataFrame, keys: Sequence[str], n_slots: int) -> DataFra
     """One row per key, with the array columns of its blocks concatenated in slot order."""
     if count_blocks(n_slots) == 1:
         return blocks.drop("block")
-    values = [field for field in blocks.schema if field.name not in (*keys, "block")]
-    in_order = F.sort_array(F.collect_list(F.struct("block", *(field.name for field in values))))
+    values = [value for value in blocks.schema if value.name not in (*keys, "block")]
+    in_order = F.sort_array(F.collect_list(F.struct("block", *(value.name for value in values))))
 
-    def joined(field: T.StructField) -> Column:
-        parts = F.col("blocks")[field.name]
-        is_array = isinstance(field.dataType, T.ArrayType)
-        return (F.flatten(F.array_compact(parts)) if is_array else parts[0]).alias(field.name)
+    def joined(value: T.StructField) -> Column:
+        parts = F.col("blocks")[value.name]
+        is_array = isinstance(value.dataType, T.ArrayType)
+        return (F.flatten(F.array_compact(parts)) if is_array else parts[0]).alias(value.name)
 
     return blocks.groupBy(*keys).agg(in_order.alias("blocks")).select(*keys, *map(joined, values))
 
@@ -154,6 +176,19 @@ def block_of(slot: str) -> Column:
     return F.floor(F.col(slot) / BLOCK_SIZE).cast("int")
 
 
+def weight_in(slot: str) -> str:
+    """SQL for a row's weight in the slot that a column names; null if the row has none."""
+    place = f"int({slot} % {BLOCK_SIZE})"
+    has_it = f"block = {slot} div {BLOCK_SIZE} AND {_has_weight(place)}"
+    return f"if({has_it}, get(weights, bit_count(mask & ~shiftleft(-1L, {place}))), NULL)"
+
+
+def match_tallies(n_slots: int) -> dict[str, list[str]]:
+    """Tallies of the values that find a weight in each slot, and of the copies that add to them."""
+    matches = [f"if({_has_weight(place)}, value, NULL)" for place in _places(n_slots)]
+    return {"matches": matches, "copies": ["_copies"]}
+
+
 def count_blocks(n_slots: int) -> int:
     """How many blocks the slots take. Without slots there is still one, so documents survive."""
     return max(1, math.ceil(n_slots / BLOCK_SIZE))
@@ -167,7 +202,7 @@ def _full_mask() -> Column:
     return F.lit(-1).cast("bigint").alias("mask")
 
 
-def _has_weight(place: int) -> str:
+def _has_weight(place: int | str) -> str:
     return f"(mask & shiftleft(1L, {place})) != 0"
 
 
@@ -181,6 +216,11 @@ def _array_of(sums: Iterable[str]) -> Column:
     return F.expr("array(" + ", ".join(f"coalesce({each}, 0D)" for each in sums) + ")")
 
 
+def _is_weighted(documents: DataFrame) -> bool:
+    """Whether terms come with values, and so have been counted already."""
+    return isinstance(documents.schema["terms"].dataType.elementType, T.StructType)
+
+
 def _entries(documents: DataFrame, n_slots: int) -> DataFrame:
     """One row per document, block and term; a single null term stands for an empty document.
 
@@ -190,7 +230,7 @@ def _entries(documents: DataFrame, n_slots: int) -> DataFrame:
     blocks = F.sequence(F.lit(0), F.lit(count_blocks(n_slots) - 1))
     rows = documents.withColumn("_hash", F.hash("terms")).withColumn("block", F.explode(blocks))
     entries = rows.select("*", F.posexplode_outer("terms").alias("_place", "_entry"))
-    if isinstance(documents.schema["terms"].dataType.elementType, T.StructType):
+    if _is_weighted(documents):
         term, value = "_entry.term", "double(_entry.value)"
     else:
         term, value = "_entry", "double(_entry IS NOT NULL)"

@@ -7,25 +7,32 @@ scores with all of them in one plan.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordvote.functions.arrays import array_sum
 from wordvote.functions.scores import best_label
-from wordvote.functions.text import TOKENIZERS, term_frequencies
+from wordvote.functions.text import (
+    TOKENIZERS,
+    split_on_spaces,
+    split_on_whitespace,
+    term_frequencies,
+)
 from wordvote.operators.checkpoints import materialize
-from wordvote.operators.classification import UNSEEN_RULES, naive_bayes
+from wordvote.operators.classification import UNSEEN_RULES, EveryRuleScorer, naive_bayes
 from wordvote.operators.corpus import labelled, whitespace_tokens, with_terms
 from wordvote.operators.counted import CountedShards, counts_in, log_likelihoods
 from wordvote.operators.decisions import best_slots, one_copy_of_each
 from wordvote.operators.evaluation import accuracy_by, is_right
-from wordvote.operators.lookup import Lookup, probe_of
+from wordvote.operators.lookup import Lookup
 from wordvote.operators.model import Model, class_sizes, class_statistics, fit, over_classes
+from wordvote.operators.partitions import deal_by_id, shuffling_into
 from wordvote.operators.scorer import Scorer, assign_slots
 from wordvote.operators.shards import Shard
+from wordvote.operators.term_matrix import weight_in
 from wordvote.tasks import Columns
 
 PRIOR_KINDS = ("tokens", "documents")
@@ -92,68 +99,40 @@ def smoothing_sweep(
 
 
 def compare_scoring_modes(corpus: DataFrame, model: Model) -> DataFrame:
-    """Per ``unseen`` rule and ``tokenizer``: right predictions, and those unlike the default's."""
-    tokenized = (
-        with_terms(corpus, "doc_id", "label", tokenizer=split).withColumn("tokenizer", F.lit(name))
-        for name, split in TOKENIZERS.items()
-    )
-    documents = reduce(DataFrame.unionByName, tokenized)
-    per_rule = (
-        naive_bayes(model, rule)
-        .predict(documents, keep_unscored=True)
-        .withColumn("unseen", F.lit(rule))
-        for rule in UNSEEN_RULES
-    )
-    is_default = (F.col("unseen") == "laplace") & (F.col("tokenizer") == "whitespace")
-    per_document = (
-        reduce(DataFrame.unionByName, per_rule)
-        .groupBy("doc_id", "label")
-        .agg(
-            F.max(F.when(is_default, F.col("predicted"))).alias("default"),
-            F.collect_list(F.struct("unseen", "tokenizer", "predicted")).alias("modes"),
-        )
-    )
-    predictions = per_document.select("doc_id", "label", "default", F.inline("modes"))
-    return (
-        _with_settings(predictions, unseen=UNSEEN_RULES, tokenizer=list(TOKENIZERS))
-        .groupBy("unseen", "tokenizer")
-        .agg(
-            F.count("doc_id").alias("n_docs"),
-            F.count_if(is_right()).alias("n_right"),
-            F.count_if(~F.col("predicted").eqNullSafe(F.col("default"))).alias("n_changed"),
-        )
-    )
+    """Per ``unseen`` rule and ``tokenizer``: right predictions, and those unlike the default's.
+
+    One lookup of a document's terms serves both rules, and both tokenizers if they split it alike.
+    That takes two sums per document and class, so tasks are sized by the amount of text.
+    """
+    scorer = EveryRuleScorer.of(model)
+    corpus, parts = deal_by_id(corpus)
+    with shuffling_into(corpus.sparkSession, at_least=parts):
+        return materialize(_count_per_mode(_predict_per_tokenizer(corpus, scorer)))
 
 
 def leave_one_out(corpus: DataFrame) -> DataFrame:
     """Classify each labelled document by the model of all the others; ``suspect`` marks a miss.
 
     Nothing is retrained. Leaving a document out changes only its own class's counts of its terms,
-    that class's size, N, and V by the terms that no other document has; each is corrected for.
+    that class's size, N, and V by the terms that no other document has; each is corrected for,
+    in the one lookup of a document's terms that also scores it.
     """
     model = fit(corpus)
+    classes = class_statistics(model).withColumns({"bias": F.lit(0.0), "slope": F.lit(0.0)})
+    # Stored, so that no task holds this sort beside the one that packs the weights.
+    totalled = materialize(model.term_counts.withColumn("total", over_classes("n")))
+    counts = totalled.withColumn("weight", F.log1p("n"))
+    # A term's count in the document's own class, read back from its weight.
+    n = f"rint(expm1({weight_in('slot')}))"
+    scorer = Scorer.build(classes, counts, term_columns=["total"]).tallying(
+        own_sum=[f"value * log1p({n} - value)"],
+        own_terms=[f"double({n} = value AND total = value)"],
+    )
+    filed = assign_slots(model.class_totals.select("label")).join(labelled(corpus), "left")
     documents = materialize(
-        with_terms(labelled(corpus), "doc_id", "label", tokenizer=term_frequencies)
+        with_terms(filed, "doc_id", "label", "slot", tokenizer=term_frequencies)
     )
-
-    def entries(rows: DataFrame) -> DataFrame:
-        return rows.select("doc_id", "label", F.inline("terms"))
-
-    counts = Lookup.of(
-        model.term_counts.withColumn("term_total", over_classes("n")), "label", "term"
-    )
-    corrections = (
-        counts.join(entries(documents), probe=entries(probe_of(documents)))
-        .groupBy("doc_id")
-        .agg(
-            F.sum(F.col("value") * F.log1p(F.col("n") - F.col("value"))).alias("own_sum"),
-            F.count_if(F.col("term_total") == F.col("value")).alias("own_terms"),
-        )
-    )
-    classes = class_statistics(model).withColumns({"bias": F.lit(0.0), "slope": F.lit(0.0)})
-    scorer = Scorer.build(classes, model.term_counts.withColumn("weight", F.log1p("n")))
-    corrected = Lookup.of(corrections, "doc_id").join_unskewed(documents, "left")
-    evidence = scorer.evidence(corrected.fillna(0, ["own_sum", "own_terms"]))
+    evidence = _summed_per_id(scorer.evidence(documents), documents, "own_sum", "own_terms")
 
     def score(each: Column, weights: Column) -> Column:
         is_own, length = each["label"] == F.col("label"), F.col("length")
@@ -170,6 +149,58 @@ def leave_one_out(corpus: DataFrame) -> DataFrame:
     return predictions.withColumn("suspect", ~is_right())
 
 
+def _predict_per_tokenizer(corpus: DataFrame, scorer: Scorer) -> DataFrame:
+    """The predictions under each ``tokenizer``. A text that both split alike is scored once."""
+    names, name = F.lit(list(TOKENIZERS)), F.col("tokenizer")
+
+    def split(text: Column | str) -> Column:
+        return F.when(name == "space", split_on_spaces(text)).otherwise(split_on_whitespace(text))
+
+    # A row without a tokenizer stands for both.
+    differs = split_on_spaces("text") != split_on_whitespace("text")
+    ways = corpus.withColumn("tokenizer", F.explode_outer(F.when(differs, names)))
+    documents = with_terms(ways, "doc_id", "label", "tokenizer", tokenizer=split)
+    served = F.when(name.isNull(), names).otherwise(F.array(name))
+    return scorer.predict(documents, keep_unscored=True).withColumn("tokenizer", F.explode(served))
+
+
+def _count_per_mode(predictions: DataFrame) -> DataFrame:
+    is_default = (F.col("unseen") == "laplace") & (F.col("tokenizer") == "whitespace")
+    has_one_text = F.size("modes") == len(UNSEEN_RULES) * len(TOKENIZERS)
+    key = F.to_json(F.struct("doc_id", "label"))
+    complaint = F.concat(F.lit("different texts share the key "), key)
+    per_document = (
+        predictions.groupBy("doc_id", "label")
+        .agg(
+            F.max(F.when(is_default, F.col("predicted"))).alias("default"),
+            F.collect_list(F.struct("unseen", "tokenizer", "predicted")).alias("modes"),
+        )
+        .where(F.assert_true(has_one_text, complaint).isNull())
+    )
+    compared = per_document.select("doc_id", "label", "default", F.inline("modes"))
+    return (
+        _with_settings(compared, unseen=UNSEEN_RULES, tokenizer=list(TOKENIZERS))
+        .groupBy("unseen", "tokenizer")
+        .agg(
+            F.count("doc_id").alias("n_docs"),
+            F.count_if(is_right()).alias("n_right"),
+            F.count_if(~F.col("predicted").eqNullSafe(F.col("default"))).alias("n_changed"),
+        )
+    )
+
+
+def _summed_per_id(evidence: DataFrame, corpus: DataFrame, *tallies: str) -> DataFrame:
+    """Each tally as one number for all the rows of a ``doc_id``, and as 0 without an id.
+
+    The evidence is shuffled only if some id is filed under several labels.
+    """
+    sums = {name: F.when(F.isnull("doc_id"), 0.0).otherwise(array_sum(name)) for name in tallies}
+    ids = corpus.groupBy("doc_id").agg((F.min("label") != F.max("label")).alias("is_shared"))
+    if not ids.where("is_shared").isEmpty():
+        sums = {name: F.sum(each).over(Window.partitionBy("doc_id")) for name, each in sums.items()}
+    return evidence.withColumns(sums)
+
+
 def _fit_subsets(
     corpus: DataFrame, name: str, subsets: Mapping[int, Column], scores_the_rest: bool = False
 ) -> Model:
